@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfdrift.analytics.products import PRODUCT
-from shelfdrift.functions.text import word_sequence, words
+from shelfdrift.functions.text import trim, word_sequence, words
 from shelfdrift.operators.brands import tag_brands
 from shelfdrift.operators.joins import join_on
 from shelfdrift.operators.listings import CARD, SEARCH, has_price, normalize_missing, with_prices
@@ -13,6 +13,7 @@ from shelfdrift.operators.ranking import exact_medians
 from shelfdrift.operators.rows import filter_here
 from shelfdrift.operators.runs import RUN
 from shelfdrift.operators.snapshots import SHOP, SHOP_RUN, count_copies
+from shelfdrift.operators.spelling import within_one_edit
 from shelfdrift.sources.workspace import checkpoint
 
 
@@ -105,38 +106,18 @@ def ambiguous_listings(snapshots: DataFrame) -> DataFrame:
 
 
 def brand_misspellings(listings: DataFrame, brands: DataFrame, min_length: int = 5) -> DataFrame:
-    """Words of untagged titles within one edit of a one-word own brand.
-
-    Two words that close are equal once at most one character is deleted from each, so candidates
-    come from an equi-join on such deletions.
-    """
+    """Words of untagged titles within one edit of a one-word own brand."""
     entries = (
         brands.withColumn("words", word_sequence(F.col("brand")))
-        .where(F.size("words") == 1)
-        .select("brand", F.col("words")[0].alias("entry"))
-        .where(F.length("entry") >= min_length)
+        .where((F.size("words") == 1) & (F.length(trim(F.col("brand"))) >= min_length))
+        .select("brand", F.get("words", 0).alias("entry"))
     )
-    lengths = F.sequence(F.length("entry") - 1, F.length("entry") + 1)
     titles = tag_brands(listings.select("sku").distinct(), brands)
     vocabulary = (
         filter_here(titles, F.col("own_brand").isNull())
         .select(F.explode(words(F.col("sku"))).alias("word"))
-        .withColumn("length", F.length("word"))
-        .join(entries.select(F.explode(lengths).alias("length")), "length", "left_semi")
         .groupBy("word")
         .agg(F.count("*").alias("titles"))
     )
-    return (
-        _with_deletions(vocabulary, "word")
-        .join(_with_deletions(entries, "entry"), "shortened")
-        .select("brand", "word", F.levenshtein("entry", "word").alias("distance"), "titles")
-        .where(F.col("distance") <= 1)
-        .distinct()
-    )
-
-
-def _with_deletions(rows: DataFrame, name: str) -> DataFrame:
-    """One row for each way of deleting at most one character from a column, as ``shortened``."""
-    places = rows.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
-    shortened = F.concat(F.left(name, F.col("place") - 1), F.substr(name, F.col("place") + 1))
-    return places.withColumn("shortened", shortened).drop("place")
+    near = within_one_edit(vocabulary, "word", entries, "entry")
+    return near.select("brand", "word", "distance", "titles")

@@ -11,17 +11,9 @@ SPACE_CHARACTERS = (
     "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# How scrapers and spreadsheet exports write a missing value.
-MISSING_MARKS = ("", "nan")
-
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 
 
-def missing_as_null(text: Column) -> Column:
-    """Give missing values one form: null."""
-    return F.when(~text.isin(*MISSING_MARKS), text)
-
-
 def null_as_empty(text: Column) -> Column:
     """The text, or the empty string in place of null."""
     return F.coalesce(text, F.lit(""))

@@ -17,7 +17,7 @@ CELLS = 4096
 _MARKET = ["keyword", "unit"]
 
 
-def price_tiers(units: DataFrame, snapshots: DataFrame) -> DataFrame:
+def split_into_tiers(units: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each keyword's products with their median unit price and a ``tier`` from 1 to 3."""
     typical = exact_medians(units, [*PRODUCT, "unit"], "unit_price")
     products = checkpoint(

@@ -74,34 +74,23 @@ def value_changes(
 ) -> DataFrame:
     """Changes of price, offer or pack size, found by one join for all kinds.
 
-    Each side is first reduced to its distinct values. A present value then meets at most one equal
-    previous value, so the join produces little that the report does not show.
+    The previous side is first reduced to its distinct values. A present listing then meets at most
+    one equal value, so the join produces little that the report does not show.
     """
-    facets = F.array(
-        *(
-            F.struct(
-                F.lit(kind.label).alias("attr_changed"),
-                F.col(kind.held).cast("string").alias("held"),
-                F.col(kind.compared).cast("string").alias("value"),
-            )
-            for kind in kinds
-        )
-    )
+    per_kind = ", ".join(f"'{label}', string({held}), string({value})" for label, held, value in kinds)
+    facets = F.expr(f"stack({len(kinds)}, {per_kind}) AS (attr_changed, held, value)")
     name = [*scope, "keyword", "basepack"]
     match = [*name, "attr_changed", "held"]
     before = (
-        previous.select("*", F.inline(facets))
+        previous.select("*", facets)
         .groupBy(*match, F.col("value").alias("attr_previous"))
         .agg(F.sum("copies").alias("copies_before"))
     )
-    now = (
-        present.select("*", F.inline(facets))
-        .groupBy(*match, F.col("value").alias("attr_now"), "grammage", "own_brand", "report_time")
-        .agg(F.sum("copies").alias("copies_now"))
-    )
-    copies = (F.col("copies_before") * F.col("copies_now")).alias("copies")
+    now = present.select(*name, "grammage", "own_brand", "report_time", "copies", facets)
+    copies = (F.col("copies_before") * F.col("copies")).alias("copies")
     return (
         sliced_join(now, before, match, crowded_groups(present, name))
+        .withColumnRenamed("value", "attr_now")
         .where(~F.col("attr_previous").eqNullSafe(F.col("attr_now")))
         .select(*scope, *CHANGE, "report_time", copies)
     )

@@ -14,7 +14,7 @@ def join_on(
 ) -> DataFrame:
     """Join on same-named keys, where null equals null. Each key column appears once."""
     aliases = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     joined = left.join(right.withColumnsRenamed(aliases), equal, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})

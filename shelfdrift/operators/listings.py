@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.functions.prices import parse_price
-from shelfdrift.functions.text import missing_as_null
 from shelfdrift.functions.titles import derive_basepack, extract_grammage
 from shelfdrift.profiles import SHOPS, PriceField, profile_has
 
@@ -16,6 +15,8 @@ CARD = ["profile", "capture_id", "pos_in_pg"]
 SEARCH = ["source", "snapshot_date", "keyword"]
 PRICE_TEXTS = ["price", "price_if_discounted", "current_price", "original_price"]
 CARD_TEXTS = ["sku", "quantity", *PRICE_TEXTS, "buy_option", "offer", "rating", "reviews"]
+# How scrapers and spreadsheet exports write a missing value.
+MISSING_MARKS = ["", "nan"]
 
 
 def pool_listings(by_profile: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,8 +35,7 @@ def pool_listings(by_profile: Mapping[str, DataFrame]) -> DataFrame:
 
 def normalize_missing(rows: DataFrame, columns: list[str] = CARD_TEXTS) -> DataFrame:
     """Turn ``''`` and ``nan`` into null in those of ``columns`` that the rows have."""
-    present = [name for name in rows.columns if name in columns]
-    return rows.withColumns({name: missing_as_null(F.col(name)) for name in present})
+    return rows.replace(MISSING_MARKS, None, [name for name in rows.columns if name in columns])
 
 
 def with_prices(listings: DataFrame, bare: bool = False) -> DataFrame:

@@ -56,7 +56,7 @@ def clean_listings(listings: DataFrame, brands: DataFrame) -> DataFrame:
 
 def clean_sheet(sheet: DataFrame) -> DataFrame:
     """Last week's all-text sheet as snapshot rows, trusting its relevance and brand labels."""
-    priced = with_prices(normalize_missing(sheet, [*LISTING, *PRICE_TEXTS, "quantity"]), bare=True)
+    priced = with_prices(normalize_missing(sheet, sheet.drop(*SHOP).columns), bare=True)
     usable = _usable(priced, relevant=F.col("relevance") == "relevant")
     named = _split_titles(usable, name_beside_size=strip_quantity(F.col("sku"), F.col("quantity")))
     timed = named.withColumn("report_time", parse_report_time(F.col("report_time")))

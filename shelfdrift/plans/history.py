@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from shelfdrift.analytics import price_periods, products
 from shelfdrift.functions.dates import week_of
 from shelfdrift.operators import shelf, summaries
-from shelfdrift.operators.changes import change_history
 from shelfdrift.operators.runs import RUN
 from shelfdrift.operators.snapshots import SHOP_RUN, clean_listings, count_copies
-from shelfdrift.plans.inputs import listings_to_parse, read_brands, read_listings, snapshot_rows
+from shelfdrift.plans.inputs import (
+    all_changes,
+    listings_to_parse,
+    read_brands,
+    read_listings,
+    snapshot_rows,
+)
 from shelfdrift.plans.outputs import by_run, change_log_table, store_snapshots
 from shelfdrift.sources.keyed import ROWS
 from shelfdrift.sources.versions import VersionedFolder
@@ -47,7 +52,7 @@ def change_log_backfill(
 
     Only the runs from ``since`` to ``until`` are compared, returned and replaced.
     """
-    changes = _all_changes(spark, data_dir).where(_dated(since, until))
+    changes = all_changes(spark, data_dir).where(_dated(since, until))
     runs = read_listings(spark, data_dir).select(*SHOP_RUN).where(_dated(since, until))
     table = change_log_table(spark, output_folder(spark, output_dir, "history"))
     return table.replace(runs, {ROWS: by_run(changes)}).read(ROWS)
@@ -55,7 +60,7 @@ def change_log_backfill(
 
 def change_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the history's changes by week, kind and keyword, with every subtotal."""
-    return summaries.change_rollup(checkpoint(_all_changes(spark, data_dir)))
+    return summaries.change_rollup(checkpoint(all_changes(spark, data_dir)))
 
 
 def current_shelf_upsert(
@@ -97,10 +102,6 @@ def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return folder.publish({"periods": periods, "runs": runs}).read("periods")
 
 
-def _all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return change_history(checkpoint(count_copies(snapshot_rows(spark, data_dir).drop("sku"))))
-
-
 def _has_late_run(runs: DataFrame, stored_runs: DataFrame) -> bool:
     latest = stored_runs.groupBy("source").agg(F.max("snapshot_date").alias("latest"))
     pending = runs.join(stored_runs, RUN, "left_anti").join(latest, "source")

@@ -5,8 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfdrift.analytics import products
+from shelfdrift.operators.changes import change_history
 from shelfdrift.operators.listings import pool_listings
-from shelfdrift.operators.snapshots import clean_listings
+from shelfdrift.operators.snapshots import clean_listings, count_copies
 from shelfdrift.profiles import ALL_PROFILES
 from shelfdrift.sources.tables import read_for_parsing, read_table
 from shelfdrift.sources.workspace import checkpoint
@@ -42,6 +43,11 @@ def shared_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(snapshot_rows(spark, data_dir).drop("profile", "sku", "report_time"))
 
 
+def all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counted changes of every run against the run before it."""
+    return change_history(checkpoint(count_copies(snapshot_rows(spark, data_dir).drop("sku"))))
+
+
 def prices_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """One price per product, shop and date."""
     return products.product_prices(snapshot_rows(spark, data_dir))

@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfdrift.analytics import products
-from shelfdrift.models import price_levels
+from shelfdrift.models import price_levels, rival_brands
 from shelfdrift.models.drop_risk import drop_risks
 from shelfdrift.models.fair_price import fair_prices
-from shelfdrift.models.price_tiers import price_tiers as split_into_tiers
+from shelfdrift.models.post_themes import theme_shares, themed_posts
+from shelfdrift.models.price_tiers import split_into_tiers
 from shelfdrift.models.product_match import match_scores
 from shelfdrift.models.relevance import relevance_scores
-from shelfdrift.plans.inputs import prices_by_date, read_listings, shared_snapshots
-from shelfdrift.sources.tables import read_for_parsing, read_sheet
-from shelfdrift.sources.workspace import output_folder
+from shelfdrift.plans.inputs import (
+    all_changes,
+    prices_by_date,
+    read_brands,
+    read_listings,
+    shared_snapshots,
+)
+from shelfdrift.sources.tables import read_for_parsing, read_ledger, read_sheet
+from shelfdrift.sources.workspace import checkpoint, output_folder
 
 
 def relevance_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,5 +60,22 @@ def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_into_tiers(products.unit_prices(products.product_prices(snapshots)), snapshots)
 
 
+def post_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the themes of competitors' posts and their share per page and week."""
+    return theme_shares(themed_posts(read_ledger(spark, data_dir)))
+
+
+def rival_brand_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn competitor brand names from the titles that no own brand claims."""
+    return rival_brands.rival_brands(read_listings(spark, data_dir), read_brands(spark, data_dir))
+
+
+def changes_by_rival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break competitors' weekly changes down by the brands that were discovered."""
+    listings, brands = read_listings(spark, data_dir), read_brands(spark, data_dir)
+    spellings = rival_brands.rival_spellings(listings, brands)
+    return rival_brands.changes_by_rival(checkpoint(all_changes(spark, data_dir)), spellings)
+
+
 def _model_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_folder(spark, output_dir, 'model')}/models/{name}"

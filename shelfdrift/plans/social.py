@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfdrift.analytics import matching, social
 from shelfdrift.extraction import explode_cards
 from shelfdrift.functions.dates import week_of
+from shelfdrift.functions.posts import headline
 from shelfdrift.operators import ledger, posts
 from shelfdrift.plans.inputs import prices_by_date
 from shelfdrift.plans.ledger_store import LedgerStore
@@ -51,6 +52,18 @@ def merge_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return store.ledger()
 
 
+def unseen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every sighting of a post that the ledger does not know, without storing anything."""
+    return ledger.unseen_posts(_posts(spark, data_dir), read_ledger(spark, data_dir)).distinct()
+
+
+def select_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what each scanned page's last scan would announce, with a headline for each post."""
+    known, scans = read_ledger(spark, data_dir), read_table(spark, data_dir, "raw_posts")
+    merged = ledger.merge_ledger(known, ledger.added_posts(_posts(spark, data_dir), known), scans)
+    return ledger.select_new_posts(merged, scans).withColumn("headline", headline(F.col("post_text")))
+
+
 def ledger_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a complete ledger version for each week of scans, and report every week's totals."""
     store = LedgerStore(spark, data_dir, output_dir)

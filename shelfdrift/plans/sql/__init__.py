@@ -1,16 +1,13 @@
-"""What the jobs compute, stated as plain DuckDB SQL with no regard for scale.
+"""What the jobs compute, stated as plain DuckDB SQL over the input tables with no regard for scale.
 
 The tests compare each job with the file of its name. A file may select from any other file's name
-as if that were a table. SQL cannot parse HTML, so statements about captured pages start from the
-tables in :data:`PARSED_TABLES`, which whoever runs them must supply.
+as if that were a table.
 """
 
 import re
 from functools import cache
 from importlib.resources import files
 
-PARSED_TABLES = frozenset({"shop_cards", "social_articles", "social_covers"})
-
 
 def names() -> list[str]:
     """The names of all statements."""
@@ -19,15 +16,8 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """One complete statement, with everything that it builds on as common table expressions."""
-    bodies = _bodies()
-    steps = [step for step in _reads(name) if step in bodies] + [name]
-    expressions = ",\n".join(f"{step} AS MATERIALIZED (\n{bodies[step]})" for step in steps)
-    return f"WITH {expressions}\nSELECT * FROM {name}"
-
-
-def runs_on_input_tables(name: str) -> bool:
-    """Whether there is a statement of this name that needs nothing but the input tables."""
-    return name in _bodies() and PARSED_TABLES.isdisjoint(_reads(name))
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_bodies()[step]})" for step in _steps(name))
+    return f"WITH {steps}\nSELECT * FROM {name}"
 
 
 @cache
@@ -36,7 +26,8 @@ def _bodies() -> dict[str, str]:
     return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in found}
 
 
-def _reads(name: str) -> list[str]:
-    """All that a statement selects from, directly or not, each after what it selects from."""
-    direct = re.findall(r"\b(?:FROM|JOIN) (\w+)", _bodies().get(name, ""))
-    return list(dict.fromkeys(step for table in direct for step in [*_reads(table), table]))
+def _steps(name: str) -> list[str]:
+    """A statement and all those that it needs, each after the ones that it selects from."""
+    read = re.findall(r"\b(?:FROM|JOIN) (\w+)", _bodies()[name])
+    needed = [step for table in read if table in _bodies() for step in _steps(table)]
+    return list(dict.fromkeys([*needed, name]))

@@ -1,6 +1,6 @@
 """The weekly shelf job: this week's captured pages against last week's listings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -144,6 +144,50 @@ def preview_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.preview_changes(_read_week(spark, data_dir).changes())
 
 
+def changes_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count own-brand and competitor changes per shop, keyword and kind, one row each."""
+    counts = summaries.changes_by_keyword(_read_week(spark, data_dir).changes())
+    return counts.orderBy(*SHOP, *summaries.REPORT_ORDER)
+
+
+def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the week's changes at all shops in report order, without storing anything."""
+    return repeat_rows(_read_week(spark, data_dir).changes(), [*SHOP, *summaries.REPORT_ORDER])
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List only the week's changes of list price."""
+    return _one_kind(spark, data_dir, partial(changes.value_changes, kinds=[changes.PRICE]))
+
+
+def offer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List only the week's changes of offer price, including offers that start or end."""
+    return _one_kind(spark, data_dir, partial(changes.value_changes, kinds=[changes.OFFER]))
+
+
+def grammage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List only the products that changed pack size this week at the same list price."""
+    return _one_kind(spark, data_dir, partial(changes.value_changes, kinds=[changes.GRAMMAGE]))
+
+
+def new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List only the products that last week had under no keyword."""
+    return _one_kind(spark, data_dir, changes.new_listings)
+
+
+def dropped_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List only the products that this week has under no keyword."""
+    return _one_kind(spark, data_dir, changes.dropped_listings)
+
+
+def _one_kind(
+    spark: SparkSession, data_dir: str, find: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    week = _read_week(spark, data_dir)
+    found = find(week.previous, week.present)
+    return repeat_rows(changes.with_report_window(found, week.previous, week.present))
+
+
 def _change_report(
     spark: SparkSession, data_dir: str, output_dir: str | None, profile: str
 ) -> DataFrame:

@@ -126,4 +126,5 @@ def shop_profiles(names: Iterable[str]) -> list[ShopProfile]:
 
 def profile_has(trait: str) -> Column:
     """Whether a row's ``profile`` has one of the traits of :class:`ShopProfile`."""
-    return F.col("profile").isin([name for name, shop in SHOPS.items() if getattr(shop, trait)])
+    tests = [f"profile = '{name}'" for name, shop in SHOPS.items() if getattr(shop, trait)]
+    return F.expr(" OR ".join(tests) or "false")

@@ -14,6 +14,10 @@ SETTINGS = {
     # Join keys are long strings that are slow to sort, so partitions that fit are hashed.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and stream batches share much generated code. With one class loader and a larger cache
+    # it is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
