@@ -10,7 +10,6 @@ from shelfdrift.functions.text import null_as_empty, squeeze
 from shelfdrift.operators.joins import join_on
 from shelfdrift.operators.listings import CARD, with_prices
 from shelfdrift.operators.ranking import exact_medians, top_per_group
-from shelfdrift.operators.rows import filter_here
 from shelfdrift.operators.runs import RUN
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -123,7 +122,7 @@ def price_quantiles(listings: DataFrame) -> DataFrame:
     """The low, middle and high price paid per keyword and week, from mergeable sketches."""
     priced = with_prices(listings).withColumn("paid", paid_price())
     cards = (
-        filter_here(priced, F.col("paid") > 0)
+        priced.where(F.col("paid") > 0)
         .select(*CARD, "keyword", week_of("snapshot_date").alias("week"), "paid")
         .distinct()
     )

@@ -8,7 +8,7 @@ from shelfdrift.functions.prices import paid_price
 from shelfdrift.functions.text import squeeze
 from shelfdrift.functions.titles import measure
 from shelfdrift.operators.joins import join_on
-from shelfdrift.operators.rows import filter_here
+from shelfdrift.operators.rows import computed_once
 from shelfdrift.operators.runs import RUN, run_calendar
 from shelfdrift.sources.workspace import checkpoint
 
@@ -55,7 +55,8 @@ def unit_prices(prices: DataFrame) -> DataFrame:
         .withColumns({"unit": unit, "amount": amount})
         .drop("size")
     )
-    return filter_here(measured, F.col("amount") > 0).withColumns(
+    comparable = computed_once(measured, "unit", "amount").where(F.col("amount") > 0)
+    return comparable.withColumns(
         {
             f"unit_{name}": F.col(name).cast("double") / F.col("amount").cast("double")
             for name in ("price", "list_price")

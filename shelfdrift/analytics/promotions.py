@@ -12,7 +12,6 @@ from shelfdrift.operators.brands import tag_brands
 from shelfdrift.operators.joins import join_on
 from shelfdrift.operators.listings import with_pack_size, with_prices
 from shelfdrift.operators.ranking import exact_medians
-from shelfdrift.operators.rows import filter_here
 from shelfdrift.operators.runs import RUN, run_calendar
 from shelfdrift.sources.workspace import checkpoint
 
@@ -122,7 +121,7 @@ def unbadged_undercutting(
     """Cards without the mall badge that are priced far below the week's badged median price."""
     item = [*PRODUCT, "week"]
     sized = with_pack_size(_priced_cards(listings, "in_mall").drop("list_price").distinct())
-    sized = filter_here(sized, F.col("grammage") != NO_PACK_SIZE)
+    sized = sized.where(F.col("grammage") != NO_PACK_SIZE)
     cards = checkpoint(sized.withColumn("week", week_of("snapshot_date")))
     badged = exact_medians(cards.where(F.col("in_mall") == 1), item, "offer_price")
     cheap = join_on(cards.where(F.col("in_mall") == 0), badged, item).where(
@@ -136,5 +135,5 @@ def unbadged_undercutting(
 
 def _priced_cards(listings: DataFrame, *extra: str) -> DataFrame:
     priced = with_prices(listings.where(F.col("sku") != ""))
-    on_sale = filter_here(priced, F.col("offer_price") > 0)
+    on_sale = priced.where(F.col("offer_price") > 0)
     return on_sale.select(*_CARD_IN_RUN, "sku", "list_price", "offer_price", *extra)

@@ -69,8 +69,7 @@ def price_outliers(listings: DataFrame, factor: int = 3, min_cards: int = 3) ->
     """Cards whose list price is off their title's median in the shop by more than ``factor``."""
     title = ["source", "sku", "quantity"]
     price, median = F.col("list_price"), F.col("median")
-    priced = with_prices(normalize_missing(listings))
-    priced = filter_here(priced, F.col("sku").isNotNull() & price.isNotNull())
+    priced = with_prices(normalize_missing(listings)).dropna(subset=["sku", "list_price"])
     cards = checkpoint(priced.select(*CARD, *title, "snapshot_date", price).distinct())
     suspects = exact_medians(cards, title, "list_price").where(
         (F.col("size") >= min_cards)

@@ -77,7 +77,8 @@ def extract_grammage(title: Column) -> Column:
     The first unit family with a match wins, then its leftmost match. ``get`` is deleted
     beforehand, so that ``Buy 1 Get 1`` does not read as one gram.
     """
-    searched = F.regexp_replace(title, "(?i)get", "")
+    from_first_figure = F.regexp_extract(title, f"(?s){_FIGURE}.*", 0)
+    searched = F.regexp_replace(from_first_figure, "(?i)get", "")
 
     def leftmost(units: str) -> Column:
         unit = "|".join(units.split()).replace(".", r"[^\n]")

@@ -89,7 +89,7 @@ def value_changes(
     now = present.select(*name, "grammage", "own_brand", "report_time", "copies", facets)
     copies = (F.col("copies_before") * F.col("copies")).alias("copies")
     return (
-        sliced_join(now, before, match, crowded_groups(present, name))
+        sliced_join(now, before.hint("merge"), match, crowded_groups(present, name))
         .withColumnRenamed("value", "attr_now")
         .where(~F.col("attr_previous").eqNullSafe(F.col("attr_now")))
         .select(*scope, *CHANGE, "report_time", copies)

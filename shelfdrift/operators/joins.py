@@ -14,8 +14,10 @@ def join_on(
 ) -> DataFrame:
     """Join on same-named keys, where null equals null. Each key column appears once."""
     aliases = {key: f"_right_{key}" for key in keys}
-    equal = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    joined = left.join(right.withColumnsRenamed(aliases), equal, how)
+    # Sorting by a hash first spares a merge join most comparisons of long, alike strings.
+    tests = [f"xxhash64({', '.join(aliases)}) = xxhash64({', '.join(aliases.values())})"]
+    tests += [f"{key} <=> {alias}" for key, alias in aliases.items()]
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(tests)), how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
     return joined.drop(*aliases.values())

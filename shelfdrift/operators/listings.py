@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfdrift.functions.prices import parse_price
 from shelfdrift.functions.titles import derive_basepack, extract_grammage
+from shelfdrift.operators.rows import computed_once
 from shelfdrift.profiles import SHOPS, PriceField, profile_has
 
 # Rows that are equal in these columns are copies of one card.
@@ -60,7 +61,8 @@ def with_prices(listings: DataFrame, bare: bool = False) -> DataFrame:
         }
     )
     undiscounted = F.when(~profile_has("list_price_first"), F.col("offer_price"))
-    return shown.withColumn("list_price", F.coalesce("list_price", undiscounted))
+    priced = shown.withColumn("list_price", F.coalesce("list_price", undiscounted))
+    return computed_once(priced, "list_price", "offer_price")
 
 
 def has_price() -> Column:
@@ -71,5 +73,5 @@ def has_price() -> Column:
 
 def with_pack_size(listings: DataFrame) -> DataFrame:
     """Split ``sku`` into its pack size, ``grammage``, and the rest, ``basepack``."""
-    sized = listings.withColumn("grammage", extract_grammage(F.col("sku")))
+    sized = computed_once(listings.withColumn("grammage", extract_grammage(F.col("sku"))), "grammage")
     return sized.withColumn("basepack", derive_basepack(F.col("sku"), F.col("grammage")))

@@ -1,4 +1,4 @@
-"""Filtering after costly expressions, and carrying equal rows as one row with a count."""
+"""Evaluating costly expressions once, and carrying equal rows as one row with a count."""
 
 from collections.abc import Sequence
 
@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 COPIES_PER_CHUNK = 10_000
 
 
-def filter_here(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter at this point of the plan.
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters from evaluating some costly columns again; they become the last columns.
 
-    Spark pushes a plain filter towards the scan by copying the expressions that it mentions, which
-    parses every price and title twice. A filter on a generated column stays where it is.
+    Spark pushes a filter towards the scan by copying the expressions that it mentions, which would
+    parse a price once per mention. Nothing is pushed through the output of a generator.
     """
-    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+
+
+def filter_here(rows: DataFrame, condition: Column) -> DataFrame:
+    """Apply a costly filter at this point of the plan, and not to the more numerous rows below."""
+    return computed_once(rows.withColumn("_keep", condition), "_keep").where("_keep").drop("_keep")
 
 
 def repeat_rows(counted: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:

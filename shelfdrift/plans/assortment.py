@@ -16,7 +16,7 @@ from shelfdrift.sources.workspace import output_folder
 
 def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell real launches and discontinuations from products that flicker in and out."""
-    return assortment.product_lifecycle(prices_by_run(spark, data_dir))
+    return assortment.product_lifecycle(prices_by_run(spark, data_dir, branded=True))
 
 
 def launch_rollout(spark: SparkSession, data_dir: str) -> DataFrame:

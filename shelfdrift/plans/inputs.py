@@ -53,6 +53,10 @@ def prices_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_prices(snapshot_rows(spark, data_dir))
 
 
-def prices_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`prices_by_date` with each date's place among its shop's runs."""
-    return products.with_runs(prices_by_date(spark, data_dir))
+def prices_by_run(spark: SparkSession, data_dir: str, branded: bool = False) -> DataFrame:
+    """:func:`prices_by_date` with each date's place among its shop's runs.
+
+    Tagging brands is a third of the parsing, so ``is_own`` is only there if ``branded``.
+    """
+    prices = prices_by_date(spark, data_dir)
+    return products.with_runs(prices if branded else prices.drop("is_own"))

@@ -17,7 +17,7 @@ from shelfdrift.plans.inputs import (
 
 def product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the snapshots to one price per product, shop and run."""
-    return prices_by_run(spark, data_dir).select(
+    return prices_by_run(spark, data_dir, branded=True).select(
         *RUN, *PRODUCT, "run_no", "week", "price", "list_price", "on_offer", "is_own"
     )
 
@@ -31,7 +31,7 @@ def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each week's twenty largest list-price rises and cuts, own and competing."""
-    return pricing.top_price_moves(prices_by_run(spark, data_dir))
+    return pricing.top_price_moves(prices_by_run(spark, data_dir, branded=True))
 
 
 def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     size = files.size_in_bytes(spark, table_path(data_dir, name))
     splits = max(file_count, size // _SMALLEST_SPLIT_BYTES, 1)
     tasks = worthwhile_tasks(spark, size)
-    return table.repartition(tasks) if tasks >= 2 * splits else table
+    return table.repartition(tasks, "_metadata.row_index") if tasks >= 2 * splits else table
 
 
 def worthwhile_tasks(spark: SparkSession, size_in_bytes: int) -> int:

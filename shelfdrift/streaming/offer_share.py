@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfdrift.functions.prices import share_below
 from shelfdrift.operators.brands import tag_brands
 from shelfdrift.operators.listings import CARD, with_prices
-from shelfdrift.operators.rows import filter_here
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.workspace import checkpoint
 from shelfdrift.streaming.runtime import update_rows, updated_table
@@ -22,7 +21,7 @@ def follow_offer_share(
 ) -> StreamingQuery:
     """Keep discount counts per keyword for own brands and competitors, in windows from Mondays."""
     list_price, offer_price = F.col("list_price"), F.col("offer_price")
-    priced = filter_here(with_prices(listings), list_price > 0)
+    priced = with_prices(listings).where(list_price > 0)
     cards = tag_brands(priced, brands).select(
         *CARD,
         "report_time",
