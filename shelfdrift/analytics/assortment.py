@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfdrift.analytics.products import PRODUCT, SHOP_PRODUCT, run_by_run
 from shelfdrift.functions.dates import week_of
 from shelfdrift.functions.text import trim
-from shelfdrift.operators.joins import crowded_groups, join_on, sliced_join
+from shelfdrift.operators.joins import crowded_groups, join_on, large, sliced_join
 from shelfdrift.sources.workspace import checkpoint
 
 OUT_OF_STOCK = "out of stock"
@@ -103,11 +103,12 @@ def assortment_gaps(snapshots: DataFrame, min_shops: int = 2, min_percent: int =
     Shops are paired only with products that ``min_percent`` of them show, which keeps the pairs
     within a fixed multiple of the present shelf.
     """
-    last_sighting = F.max(F.struct("snapshot_date", F.col("own_brand").isNotNull().alias("is_own")))
+    last_seen = F.max("snapshot_date")
+    last_seen_as_own = F.max(F.when(F.col("own_brand").isNotNull(), F.col("snapshot_date")))
     sightings = checkpoint(
-        snapshots.groupBy(*SHOP_PRODUCT, "keyword")
-        .agg(last_sighting.alias("last"))
-        .select(*SHOP_PRODUCT, "keyword", "last.*")
+        snapshots.groupBy(*SHOP_PRODUCT, "keyword").agg(
+            last_seen.alias("snapshot_date"), last_seen_as_own.eqNullSafe(last_seen).alias("is_own")
+        )
     )
     latest = sightings.groupBy("source").agg(F.max("snapshot_date").alias("latest_run"))
     shelf = join_on(sightings, latest, ["source"]).where("snapshot_date = latest_run")
@@ -123,7 +124,7 @@ def assortment_gaps(snapshots: DataFrame, min_shops: int = 2, min_percent: int =
     expected = sliced_join(searches, common, ["keyword"], crowded_groups(searches, ["keyword"]))
     listed = sightings.groupBy(*SHOP_PRODUCT).agg(F.max("snapshot_date").alias("last_listed"))
     return (
-        join_on(expected, listed, SHOP_PRODUCT, "left")
+        join_on(expected, large(listed), SHOP_PRODUCT, "left")
         .where(~F.col("last_listed").eqNullSafe(F.col("latest_run")))
         .select("source", "keyword", *PRODUCT, showing, "shops_searched", "is_own", "last_listed")
     )

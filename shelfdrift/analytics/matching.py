@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shelfdrift.analytics.products import in_run
 from shelfdrift.functions.text import letter_trigrams, word_trigrams, words
 from shelfdrift.operators.components import connected_components
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import join_on, large
 from shelfdrift.operators.neighbours import neighbour_candidates
 from shelfdrift.operators.ranking import top_per_group
 from shelfdrift.operators.runs import RUN
 from shelfdrift.operators.similarity import (
+    connecting_pairs,
     similar_across,
     similar_pairs,
     token_sets,
@@ -60,18 +61,17 @@ def product_clusters(snapshots: DataFrame) -> DataFrame:
     wording = F.sort_array(words(F.col("basepack")))
     names = listed.select("basepack").distinct().withColumn("tokens", wording)
     sets = token_sets(names.select("tokens").distinct(), F.col("tokens"))
+    # These are the long names and the short ones that could be linked to one.
     long_enough = sets.where(F.col("size") > float(_SHORT_NAME * SAME_PRODUCT))
-    long_links = similar_pairs(long_enough, SAME_PRODUCT, larger_than=_SHORT_NAME).select(
-        *(F.col(f"{side}.set_id").alias(side) for side in "ab")
-    )
-    components = connected_components(_short_name_links(sets).unionByName(long_links))
+    links = _short_name_links(sets).unionByName(connecting_pairs(long_enough, SAME_PRODUCT))
+    components = connected_components(links)
     clustered = checkpoint(
-        names.join(sets, "tokens")
+        names.join(large(sets), "tokens")
         .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
         .select("basepack", F.coalesce("component", "set_id").alias("cluster"))
     )
     clusters = (
-        listed.join(clustered, "basepack")
+        listed.join(large(clustered), "basepack")
         .groupBy("cluster")
         .agg(
             F.min("basepack").alias("cluster_name"),
@@ -108,7 +108,7 @@ def _short_name_links(sets: DataFrame) -> DataFrame:
         .where(F.col("names") > 1)
     )
     return (
-        join_on(filed, hubs.hint("merge"), ["core"])
+        join_on(filed, large(hubs), ["core"])
         .where(_SHARED_PER_ODD_WORD * (F.col("odd") + F.col("hub.odd")) <= size - F.col("odd"))
         .select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"))
     )
@@ -125,23 +125,24 @@ def closest_titles(queries: DataFrame, catalogue: DataFrame, threshold: float =
         return rows.where(F.col("sku") != "").select("sku", F.lit(is_query).alias("is_query"))
 
     spellings = titles(queries, True).unionByName(titles(catalogue, False)).distinct()
-    trigrams = F.array_join(F.sort_array(letter_trigrams(F.col("sku"))), " ")
-    spellings = checkpoint(spellings.withColumn("trigrams", trigrams))
+    # Sets of numbers intersect several times faster than sets of strings.
+    trigrams = F.transform(letter_trigrams(F.col("sku")), lambda trigram: F.xxhash64(trigram))
+    spellings = checkpoint(spellings.withColumn("tokens", F.sort_array(trigrams)))
     distinct = (
-        spellings.where(F.col("trigrams") != "")
-        .groupBy("trigrams")
+        spellings.where(F.size("tokens") > 0)
+        .groupBy("tokens")
         .agg(F.min(F.when(~F.col("is_query"), F.col("sku"))).alias("match_sku"))
         .withColumn("is_query", F.col("match_sku").isNull())
     )
-    sets = token_sets(distinct, F.split("trigrams", " "))
-    same = sets.where(~F.col("is_query")).select("trigrams", "match_sku", F.lit(1.0))
+    sets = token_sets(distinct, F.col("tokens"))
+    same = sets.where(~F.col("is_query")).select("tokens", "match_sku", F.lit(1.0))
     scored = with_similarity(neighbour_candidates(sets), sets)
     nearest = (
         top_per_group(scored, ["a.set_id"], [F.desc("similarity"), "b.match_sku"], 1, "place")
         .where(F.col("similarity") >= threshold)
-        .select("a.trigrams", "b.match_sku", "similarity")
+        .select("a.tokens", "b.match_sku", "similarity")
     )
-    matched = spellings.where("is_query").join(nearest.union(same), "trigrams", "left")
+    matched = join_on(spellings.where("is_query"), large(nearest.union(same)), ["tokens"], "left")
     return matched.select("sku", "match_sku", "similarity")
 
 
@@ -157,12 +158,11 @@ def near_duplicate_posts(ledger: DataFrame, threshold: Fraction = Fraction(7, 10
         )
     )
     # Only the rarer text's pages are walked, so a text on every page is not listed once per pair.
-    rarer_pages = pairs.join(uses, F.col("rarer.post_text") == F.col("post_text")).withColumn(
-        "post_text", F.col("commoner.post_text")
-    )
+    rarer_pages = pairs.join(large(uses), F.col("rarer.post_text") == F.col("post_text"))
+    rarer_pages = rarer_pages.withColumn("post_text", F.col("commoner.post_text"))
     both_texts = ["rarer.post_text", "commoner.post_text"]
     return (
-        rarer_pages.join(uses.withColumn("has_both", F.lit(True)), uses.columns, "left")
+        rarer_pages.join(large(uses.withColumn("has_both", F.lit(True))), uses.columns, "left")
         .groupBy(
             F.least(*both_texts).alias("text_a"),
             F.greatest(*both_texts).alias("text_b"),

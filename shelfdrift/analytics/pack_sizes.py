@@ -19,7 +19,8 @@ def shrinkflation(
     """Packs that one run later gave way to a slightly smaller one that is dearer per unit."""
     pack = ["source", *_PACK]
     turnover = checkpoint(
-        units.groupBy(*pack, "snapshot_date", "run_no", "next_run")
+        units.repartition(*pack)
+        .groupBy(*pack, "snapshot_date", "run_no", "next_run")
         .agg(F.min("unit_list_price").alias("price"))
         .withColumns(
             {

@@ -7,7 +7,6 @@ from shelfdrift.analytics.products import PRODUCT, SHOP_PRODUCT, in_run, with_ke
 from shelfdrift.functions.dates import week_of
 from shelfdrift.functions.prices import MONEY, paid_price, share_below
 from shelfdrift.functions.text import null_as_empty, squeeze
-from shelfdrift.operators.joins import join_on
 from shelfdrift.operators.listings import CARD, with_prices
 from shelfdrift.operators.ranking import exact_medians, top_per_group
 from shelfdrift.operators.runs import RUN
@@ -80,15 +79,14 @@ def cross_shop_prices(prices: DataFrame) -> DataFrame:
         null_as_empty(squeeze(F.col("grammage"))).alias("pack"),
         "source",
     ).agg(F.min("price").alias("price"))
-    ranges = exact_medians(offers, item, "price").where(F.col("size") >= 2)
-    cheapest = offers.groupBy(*item).agg(F.min(F.struct("price", "source")).alias("cheapest"))
-    return join_on(ranges, cheapest, item).select(
+    ranges = exact_medians(offers, item, "price", at_lowest=["source"])
+    return ranges.where(F.col("size") >= 2).select(
         *item,
         F.col("size").alias("shops"),
         "lowest",
         F.col("median").cast("double").alias("median_price"),
         "highest",
-        F.col("cheapest.source").alias("cheapest_source"),
+        F.col("source").alias("cheapest_source"),
     )
 
 

@@ -7,7 +7,7 @@ from shelfdrift.functions.dates import week_of
 from shelfdrift.functions.prices import paid_price
 from shelfdrift.functions.text import squeeze
 from shelfdrift.functions.titles import measure
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import join_on, large
 from shelfdrift.operators.rows import computed_once
 from shelfdrift.operators.runs import RUN, run_calendar
 from shelfdrift.sources.workspace import checkpoint
@@ -44,7 +44,7 @@ def with_runs(prices: DataFrame) -> DataFrame:
 def with_keywords(prices: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Repeat each product's row for every keyword that found the product in that run."""
     key = [*RUN, *PRODUCT]
-    return join_on(prices, snapshots.select(*key, "keyword").distinct(), key)
+    return join_on(prices, large(snapshots.select(*key, "keyword").distinct()), key)
 
 
 def unit_prices(prices: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfdrift.functions.prices import share_below
 from shelfdrift.functions.text import trim
 from shelfdrift.functions.titles import NO_PACK_SIZE
 from shelfdrift.operators.brands import tag_brands
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import join_on, large
 from shelfdrift.operators.listings import with_pack_size, with_prices
 from shelfdrift.operators.ranking import exact_medians
 from shelfdrift.operators.runs import RUN, run_calendar
@@ -69,7 +69,7 @@ def inflated_discounts(listings: DataFrame, days: int = 30) -> DataFrame:
     return (
         cards.where(list_price > offer_price)
         .distinct()
-        .join(history, [*RUN, "sku"])
+        .join(large(history), [*RUN, "sku"])
         .where(list_price > F.col("highest_before"))
         .select(
             *cards.columns,
@@ -87,10 +87,8 @@ def offer_tag_changes(listings: DataFrame) -> DataFrame:
     seen = (
         listings.where(F.col("sku") != "")
         .select(*RUN, "sku", F.lower(trim(F.col("offer"))).alias("tag"))
-        .distinct()
         .join(run_calendar(listings), RUN)
     )
-    seen = checkpoint(seen)
 
     def event(name: str, offset: int, other_run: str, reported_on: str):
         described = F.struct(
@@ -107,11 +105,12 @@ def offer_tag_changes(listings: DataFrame) -> DataFrame:
     listed = seen.select(*title, F.col("snapshot_date").alias("other_run")).distinct()
     candidates = (
         seen.where(F.col("tag") != "")
+        .distinct()
         .withColumn("edges", edges)
         .select(*title, "tag", F.inline("edges"))
         .where(F.col("other_run").isNotNull())
     )
-    confirmed = join_on(candidates, listed, [*title, "other_run"], "left_semi")
+    confirmed = join_on(candidates, large(listed), [*title, "other_run"], "left_semi")
     return confirmed.select(*RUN, "sku", "tag", "event")
 
 
@@ -124,7 +123,7 @@ def unbadged_undercutting(
     sized = sized.where(F.col("grammage") != NO_PACK_SIZE)
     cards = checkpoint(sized.withColumn("week", week_of("snapshot_date")))
     badged = exact_medians(cards.where(F.col("in_mall") == 1), item, "offer_price")
-    cheap = join_on(cards.where(F.col("in_mall") == 0), badged, item).where(
+    cheap = join_on(cards.where(F.col("in_mall") == 0), large(badged), item).where(
         100 * F.col("offer_price") < below_percent * F.col("median")
     )
     mall_price = F.col("median").cast("double").alias("mall_price")

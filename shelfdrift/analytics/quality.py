@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfdrift.analytics.products import PRODUCT
 from shelfdrift.functions.text import trim, word_sequence, words
 from shelfdrift.operators.brands import tag_brands
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import broadcast_if_small, join_on
 from shelfdrift.operators.listings import CARD, SEARCH, has_price, normalize_missing, with_prices
 from shelfdrift.operators.paging import RESULT_PAGE
 from shelfdrift.operators.ranking import exact_medians
@@ -76,7 +76,7 @@ def price_outliers(listings: DataFrame, factor: int = 3, min_cards: int = 3) ->
         & ((F.col("highest") > factor * median) | (factor * F.col("lowest") < median))
     )
     return (
-        join_on(cards, suspects, title)
+        join_on(cards, broadcast_if_small(suspects), title)
         .where((price > factor * median) | (factor * price < median))
         .select(*CARD, *RUN, "sku", price, median.cast("double").alias("usual_price"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfdrift.functions.dates import week_of
 from shelfdrift.functions.posts import hashtags
 from shelfdrift.functions.text import first_word, trim
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import join_on, large
 from shelfdrift.operators.ranking import top_per_group
 
 POST = ["page_url", "post_url"]
@@ -84,7 +84,7 @@ def hashtag_trends(ledger: DataFrame, size: int = 20) -> DataFrame:
     """Each week's most used hashtags, with their use in the week before."""
     tagged = ledger.select(*POST, F.explode(hashtags(F.col("post_text"))).alias("hashtag"))
     weekly = (
-        join_on(tagged.distinct(), dated_posts(ledger), POST)
+        join_on(tagged.distinct(), large(dated_posts(ledger)), POST)
         .groupBy("week", "hashtag")
         .agg(F.count("*").alias("posts"), F.count_distinct("page_url").alias("pages"))
     )

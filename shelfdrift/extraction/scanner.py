@@ -5,6 +5,7 @@ ignored, and comments, scripts and styles hold neither elements nor text.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import lru_cache
 from html import unescape
@@ -32,6 +33,8 @@ _NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In attributes an entity needs its semicolon, so that "?a=1&copy=2" stays a query.
 _ENTITY = re.compile(r"&#?\w+;")
+# Eight digits already exceed every code point, and Python refuses to read thousands of them.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _REMEMBERED_TAGS = 4096
 
 Values = dict[str, str | int | None]
@@ -71,7 +74,7 @@ class PageScanner:
                 return None
             if field.attribute:
                 return self._tag(parts[start]).attributes.get(field.attribute)
-            return "".join(map(unescape, parts[start + 1 : ends.get(start) : 2]))
+            return "".join(map(_decode, parts[start + 1 : ends.get(start) : 2]))
 
         def values(fields: Mapping[str, Field], starts: dict[str, int]) -> Values:
             return {name: value(field, starts.get(name)) for name, field in fields.items()}
@@ -82,18 +85,18 @@ class PageScanner:
     def _locate(self, parts: list) -> tuple[list[dict[str, int]], dict[str, int], dict[int, int]]:
         """Where each card's and the page's fields start in ``parts``, and where elements end."""
         cards, page, ends = [], {}, {}
-        open_names, open_starts, open_cards = [], [], {}
+        stack, open_count, open_cards = [], defaultdict(int), {}
         for place in range(1, len(parts), 2):
             if parts[place] is None:
                 continue
             name, closes, has_content, _, is_card, in_card, in_page = self._tag(parts[place])
             if closes:
-                closing = open_names[-1:] == [name] or name in open_names
-                while closing:
-                    start = open_starts.pop()
-                    ends[start] = place
+                closed = None
+                while closed != name and open_count[name]:
+                    closed, start = stack.pop()
+                    open_count[closed] -= 1
                     open_cards.pop(start, None)
-                    closing = open_names.pop() != name
+                    ends[start] = place
                 continue
             for field in in_page:
                 page.setdefault(field, place)
@@ -107,8 +110,8 @@ class PageScanner:
                 if has_content:
                     open_cards[place] = cards[-1]
             if has_content:
-                open_names.append(name)
-                open_starts.append(place)
+                stack.append((name, place))
+                open_count[name] += 1
             else:
                 ends[place] = place
         return cards, page, ends
@@ -124,7 +127,7 @@ class PageScanner:
         attributes, read_to = {}, head.end()
         for found in _ATTRIBUTE.finditer(text, read_to):
             raw, read_to = found[2] or found[3] or found[4] or "", found.end()
-            attributes.setdefault(found[1].lower(), _ENTITY.sub(lambda e: unescape(e[0]), raw))
+            attributes.setdefault(found[1].lower(), _ENTITY.sub(lambda e: _decode(e[0]), raw))
         self_closing = text[read_to:].endswith("/")
 
         def matching(selectors: dict[str, Selector]) -> tuple[str, ...]:
@@ -139,3 +142,7 @@ class PageScanner:
             card_fields=matching(self._in_card),
             page_fields=matching(self._in_page),
         )
+
+
+def _decode(text: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfdrift.analytics.products import in_run, run_by_run
 from shelfdrift.functions.prices import review_count
-from shelfdrift.functions.text import squeeze
-from shelfdrift.models.training import score_terms, term
+from shelfdrift.models.training import classify, term
 from shelfdrift.operators.runs import RUN, run_calendar
 from shelfdrift.sources.workspace import checkpoint
 
@@ -20,29 +19,25 @@ def drop_risks(listings: DataFrame, model_dir: str) -> DataFrame:
     is an honest test.
     """
     runs_after = F.col("runs_after")
-    scored = score_terms(checkpoint(title_runs(listings)), runs_after >= 2, model_dir, penalty=10.0)
+    scored = classify(checkpoint(title_runs(listings)), runs_after >= 2, model_dir, penalty=10.0)
     return scored.where(runs_after < 2).select(
         *RUN, "sku", F.col("label").alias("dropped"), F.col("score").alias("risk")
     )
 
 
 def title_runs(listings: DataFrame) -> DataFrame:
-    """Each title and run with the ``terms`` that the stored model reads and, if known, the ``label``."""
-    in_search = listings.where(F.col("sku") != "").groupBy(*RUN, "sku", "keyword")
+    """Each title and run with the ``terms`` that the stored model reads, and its ``label``."""
     per_run = (
-        in_search.agg(
+        listings.where(F.col("sku") != "")
+        .groupBy(*RUN, "sku")
+        .agg(
             F.min("pg_no").alias("pg_no"),
             F.min("pos_in_pg").alias("pos_in_pg"),
             F.max("in_mall").alias("in_mall"),
             F.max(review_count(F.col("reviews"))).alias("reviews"),
             F.bool_or(F.col("original_price").isNotNull()).alias("discounted"),
-        )
-        .groupBy(*RUN, "sku")
-        .agg(
-            F.count("*").alias("keywords"),
-            F.bool_or(F.contains(squeeze(F.col("sku")), squeeze(F.col("keyword")))).alias("named"),
-            *(F.min(name).alias(name) for name in ("pg_no", "pos_in_pg")),
-            *(F.max(name).alias(name) for name in ("in_mall", "reviews", "discounted")),
+            F.bool_or(F.contains(F.lower("sku"), "keyword")).alias("named"),
+            (F.min(F.hash("keyword")) != F.max(F.hash("keyword"))).alias("several_keywords"),
         )
         .join(run_calendar(listings), RUN)
     )
@@ -52,7 +47,7 @@ def title_runs(listings: DataFrame) -> DataFrame:
     terms = F.array(
         term("page", _magnitude(F.col("pg_no"))),
         term("place", _magnitude(F.col("pos_in_pg"))),
-        term("keywords", _magnitude(F.col("keywords"))),
+        term("several keywords", F.col("several_keywords")),
         term("reviews", _magnitude(F.col("reviews"))),
         term("mall", F.col("in_mall")),
         term("discounted", F.col("discounted")),

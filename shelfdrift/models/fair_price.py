@@ -4,43 +4,45 @@ The logarithm of the price is modelled as one effect per word of the name, such
 category, plus a slope on the logarithm of the amount, since large packs are cheaper per unit.
 """
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.functions.text import words
-from shelfdrift.models.training import fit_and_store, hashed_terms, term
+from shelfdrift.models.training import fit_and_store, term
 from shelfdrift.operators.ranking import exact_medians
 from shelfdrift.sources.workspace import checkpoint
 
+# The amount enters as one term for each step of ten percent that it is off a usual amount.
+SIZE_STEP = 1.1
+USUAL_AMOUNT = 100.0
+
 _PACK = ["basepack", "unit", "amount"]
 
 
 def fair_prices(units: DataFrame, model_dir: str) -> DataFrame:
     """Predict each pack's median list price. Names of a length divisible by four are held out."""
-    packs = exact_medians(units, _PACK, "list_price").select(
-        *_PACK,
-        F.col("median").cast("double").alias("typical_price"),
-        (F.length("basepack") % 4 == 0).alias("held_out"),
+    packs = checkpoint(
+        exact_medians(units, _PACK, "list_price").select(
+            *_PACK,
+            F.col("median").cast("double").alias("typical_price"),
+            (F.length("basepack") % 4 == 0).alias("held_out"),
+        )
     )
-    examples = checkpoint(with_price_features(packs))
+    examples = with_price_terms(packs)
     training = examples.where(~F.col("held_out")).withColumn("label", F.log("typical_price"))
-    size, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return examples.select(*packs.columns, F.exp(F.lit(lowest or 0.0)).alias("fair_price"))
-    stages = [
-        hashed_terms("hashed"),
-        VectorAssembler(inputCols=["log_amount", "hashed"], outputCol="features"),
-        LinearRegression(regParam=1.0 / size, standardization=False, maxIter=40),
-    ]
-    predicted = fit_and_store(stages, training, model_dir).transform(examples)
+        return packs.withColumn("fair_price", F.exp(F.lit(lowest or 0.0)))
+    model = fit_and_store(LinearRegression(), training, model_dir, penalty=1.0)
     # A name stuffed with hundreds of words must not add up to a price that was never seen.
     plausible = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return predicted.select(*packs.columns, F.exp(plausible).alias("fair_price"))
+    return model.transform(examples).select(*packs.columns, F.exp(plausible).alias("fair_price"))
 
 
-def with_price_features(packs: DataFrame) -> DataFrame:
-    """Add the ``terms`` and ``log_amount`` that the stored model reads."""
-    terms = F.array_append(words(F.col("basepack")), term("unit", F.col("unit")))
-    return packs.withColumns({"terms": terms, "log_amount": F.log(F.col("amount").cast("double"))})
+def with_price_terms(packs: DataFrame) -> DataFrame:
+    """Add the ``terms`` that the stored model reads, from ``basepack``, ``unit`` and ``amount``."""
+    steps = F.round(F.log(SIZE_STEP, F.col("amount") / USUAL_AMOUNT)).cast("int")
+    size = F.array_repeat(term("larger", steps > 0), F.abs(steps))
+    unit = F.array(term("unit", F.col("unit")))
+    return packs.withColumn("terms", F.concat(words(F.col("basepack")), unit, size))

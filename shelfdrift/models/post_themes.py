@@ -5,8 +5,9 @@ out through the same words are then merged. That settles the number of themes an
 depend little on where k-means started.
 """
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, Window
@@ -21,9 +22,18 @@ CLUSTERS = 12
 # Clusters are one theme if their departures from the average post have at least this cosine.
 MERGE_COSINE = 0.3
 NAME_WORDS = 3
+# A group whose naming words make up more than this share of what sets it apart only shares a stock
+# phrase such as "stay tuned". Those words are dropped, and the posts are clustered once more.
+STOCK_PHRASE_SHARE = 0.75
 NO_THEME = "(no theme)"
 
 
+class _Theme(NamedTuple):
+    clusters: list[int]
+    words: list[str]
+    is_stock_phrase: bool
+
+
 def themed_posts(ledger: DataFrame, seed: int = 1) -> DataFrame:
     """Each post once, by its first text, with its ``week`` and a ``theme`` named by typical words."""
     first_text = F.min(F.struct("report_time", "post_text"))["post_text"]
@@ -36,18 +46,16 @@ def themed_posts(ledger: DataFrame, seed: int = 1) -> DataFrame:
     vocabulary = _shared_vocabulary(posts)
     if not vocabulary:
         return posts.select(*POST, "week", F.lit(NO_THEME).alias("theme"))
-    vectors = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts", binary=True),
-            Normalizer(inputCol="counts", outputCol="features"),
-        ]
-    ).transform(posts)
-    has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
-    model = KMeans(k=CLUSTERS, seed=seed, maxIter=15).fit(vectors.where(has_words))
-    centres = np.array(model.clusterCenters())
-    names = _theme_names(centres, np.array(model.summary.clusterSizes[: len(centres)]), vocabulary)
-    theme = F.when(has_words, F.get(F.lit(names), F.col("prediction"))).otherwise(NO_THEME)
-    return model.transform(vectors).select(*POST, "week", theme.alias("theme"))
+    clustered, themes = _cluster(posts, vocabulary, seed)
+    phrases = [theme for theme in themes if theme.is_stock_phrase]
+    if phrases and len(themes) - len(phrases) >= 2:
+        stock_words = {word for phrase in phrases for word in phrase.words}
+        remaining = [word for word in vocabulary if word not in stock_words]
+        clustered, themes = _cluster(posts, remaining or vocabulary, seed)
+    name = F.lit(NO_THEME)
+    for theme in themes:
+        name = F.when(F.col("cluster").isin(theme.clusters), ", ".join(theme.words)).otherwise(name)
+    return clustered.select(*POST, "week", name.alias("theme"))
 
 
 def theme_shares(themed: DataFrame) -> DataFrame:
@@ -74,20 +82,35 @@ def _shared_vocabulary(posts: DataFrame) -> list[str]:
     return [row["word"] for row in common.collect()]
 
 
-def _theme_names(centres: np.ndarray, sizes: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """Merge the most alike clusters while any are alike, and name each cluster after its theme."""
-    weights = np.maximum(sizes, 1)
+def _cluster(posts: DataFrame, vocabulary: list[str], seed: int) -> tuple[DataFrame, list[_Theme]]:
+    """The posts with their ``cluster``, null if they have none of the words, and the themes."""
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(posts))
+    has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
+    learner = KMeans(k=CLUSTERS, seed=seed, maxIter=10, solver="row")
+    model = learner.fit(vectors.where(has_words))
+    centres = np.array(model.clusterCenters())
+    weights = np.maximum(model.summary.clusterSizes[: len(centres)], 1)
+    cluster = F.when(has_words, F.col("prediction"))
+    clustered = model.transform(vectors).withColumn("cluster", cluster)
+    return clustered, _merge_alike(centres, weights, vocabulary)
+
+
+def _merge_alike(centres: np.ndarray, weights: np.ndarray, vocabulary: list[str]) -> list[_Theme]:
+    """Merge the two most alike groups of clusters for as long as any two are alike."""
     average = np.average(centres, axis=0, weights=weights)
-    themes = [[cluster] for cluster in range(len(centres))]
+    groups = [[cluster] for cluster in range(len(centres))]
     while True:
-        excess = np.array([np.average(centres[t], 0, weights[t]) - average for t in themes])
-        direction = excess / np.maximum(np.linalg.norm(excess, axis=1, keepdims=True), 1e-12)
-        cosines = np.triu(direction @ direction.T, k=1)
+        excess = np.array([np.average(centres[g], 0, weights[g]) - average for g in groups])
+        directions = excess / np.maximum(np.linalg.norm(excess, axis=1, keepdims=True), 1e-12)
+        cosines = np.triu(directions @ directions.T, k=1)
         if cosines.max() < MERGE_COSINE:
             break
         kept, merged = np.unravel_index(cosines.argmax(), cosines.shape)
-        themes[kept] += themes.pop(merged)
-    names = {}
-    for clusters, typical in zip(themes, np.argsort(-excess, kind="stable")[:, :NAME_WORDS]):
-        names |= dict.fromkeys(clusters, ", ".join(vocabulary[word] for word in typical))
-    return [names[cluster] for cluster in range(len(centres))]
+        groups[kept] += groups.pop(merged)
+    themes = []
+    for clusters, direction in zip(groups, directions):
+        typical = np.argsort(-direction, kind="stable")[:NAME_WORDS]
+        is_phrase = np.sum(direction[typical] ** 2) > STOCK_PHRASE_SHARE
+        themes.append(_Theme(clusters, [vocabulary[word] for word in typical], is_phrase))
+    return themes

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfdrift.analytics.products import PRODUCT, SHOP_PRODUCT
 from shelfdrift.operators.components import connected_components
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import join_on, large
 from shelfdrift.sources.workspace import as_table, checkpoint, side_by_side
 
 # The solver stops when the residuals of all shops add up to less than this.
@@ -35,7 +35,7 @@ def shop_price_levels(prices: DataFrame) -> DataFrame:
         )
         .withColumn("product", F.monotonically_increasing_id())
     )
-    observations = as_table(join_on(observed, products, PRODUCT).drop(*PRODUCT))
+    observations = as_table(join_on(observed, large(products), PRODUCT).drop(*PRODUCT))
     shared = observations.where(F.col("shops") > 1)
     links = shared.select(F.col("source").alias("a"), F.col("first_shop").alias("b"))
     effects, groups = side_by_side(

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.analytics.products import PRODUCT
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import join_on, large
 from shelfdrift.operators.ranking import exact_medians
 from shelfdrift.sources.workspace import checkpoint
 
-# A market's price range is cut into this many cells, and tiers are split between cells. A task
-# then sees a histogram of bounded size, however many products the keyword has.
+# A market with more products than this has its price range cut into this many cells, and tiers are
+# split between cells. A task thus sees a histogram of bounded size, however large the keyword.
 CELLS = 4096
 
 _MARKET = ["keyword", "unit"]
@@ -21,23 +21,25 @@ def split_into_tiers(units: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each keyword's products with their median unit price and a ``tier`` from 1 to 3."""
     typical = exact_medians(units, [*PRODUCT, "unit"], "unit_price")
     products = checkpoint(
-        join_on(snapshots.select("keyword", *PRODUCT).distinct(), typical, PRODUCT).select(
+        join_on(snapshots.select("keyword", *PRODUCT).distinct(), large(typical), PRODUCT).select(
             "keyword", *PRODUCT, "unit", F.col("median").alias("unit_price")
         )
     )
-    log_price = F.log("unit_price")
+    # Equal prices can differ in their last bits after division, and must not be told apart.
+    log_price = F.round(F.log("unit_price"), 9)
     ranges = products.groupBy(*_MARKET).agg(
-        F.min(log_price).alias("low"), (F.max(log_price) - F.min(log_price)).alias("span")
+        F.count("*").alias("size"),
+        F.min(log_price).alias("low"),
+        (F.max(log_price) - F.min(log_price)).alias("span"),
     )
     place = F.coalesce(F.try_divide(log_price - F.col("low"), "span"), F.lit(0.0))
-    placed = join_on(products, ranges, _MARKET).withColumns(
-        {"place": place, "cell": F.floor(place * CELLS)}
-    )
+    cell = F.when(F.col("size") <= CELLS, place).otherwise(F.floor(place * CELLS))
+    placed = join_on(products, ranges, _MARKET).withColumns({"place": place, "cell": cell})
     cuts = (
         placed.groupBy(*_MARKET, "cell")
         .agg(F.count("*").alias("products"), F.sum("place").alias("total"))
         .groupBy(*_MARKET)
-        .applyInArrow(_tier_starts, "keyword string, unit string, starts array<bigint>")
+        .applyInArrow(_tier_starts, "keyword string, unit string, starts array<double>")
     )
     tier = 1 + F.size(F.filter("starts", lambda start: start <= F.col("cell")))
     return join_on(placed, cuts, _MARKET).select(*products.columns, tier.alias("tier"))
@@ -67,5 +69,5 @@ def best_cuts(counts: np.ndarray, totals: np.ndarray) -> list[int]:
 def _tier_starts(market: tuple[pa.Scalar, ...], histogram: pa.Table) -> pa.Table:
     cells = histogram.sort_by("cell")
     cuts = best_cuts(cells["products"].to_numpy(), cells["total"].to_numpy())
-    starts = pa.array([cells["cell"].to_numpy()[cuts]], pa.list_(pa.int64()))
+    starts = pa.array([cells["cell"].to_numpy()[cuts]], pa.list_(pa.float64()))
     return pa.table({"keyword": [market[0]], "unit": [market[1]], "starts": starts})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfdrift.functions.text import squeeze, word_sequence, words
 from shelfdrift.functions.titles import NO_PACK_SIZE, is_relevant
-from shelfdrift.models.training import score_terms, term
+from shelfdrift.models.training import classify, term
 from shelfdrift.operators.listings import normalize_missing, with_pack_size
 from shelfdrift.sources.workspace import checkpoint
 
@@ -25,7 +25,7 @@ def relevance_scores(sheet: DataFrame, model_dir: str) -> DataFrame:
         .withColumn("held_out", F.length("sku") % 4 == 0)
     )
     examples = checkpoint(with_relevance_terms(pairs))
-    return score_terms(examples, ~F.col("held_out"), model_dir, penalty=1.0).drop("terms")
+    return classify(examples, ~F.col("held_out"), model_dir, penalty=1.0).drop("terms")
 
 
 def with_relevance_terms(pairs: DataFrame) -> DataFrame:

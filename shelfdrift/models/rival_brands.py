@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfdrift.functions.dates import week_of
 from shelfdrift.operators.brands import tag_brands
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import join_on, large
 from shelfdrift.operators.spelling import within_one_edit
 from shelfdrift.sources.workspace import checkpoint
 
@@ -62,7 +62,7 @@ def tag_rivals(rows: DataFrame, title: str, spellings: DataFrame) -> DataFrame:
     words = F.posexplode(_brand_words(F.col(title))).alias("place", "word")
     mentions = join_on(rows.select(title).distinct().select(title, words), spellings, ["word"])
     first = mentions.groupBy(title).agg(F.min_by("rival_brand", "place").alias("rival_brand"))
-    return join_on(rows, first, [title], "left")
+    return join_on(rows, large(first), [title], "left")
 
 
 def rival_brands(listings: DataFrame, brands: DataFrame) -> DataFrame:

@@ -1,54 +1,63 @@
-"""The steps that all stored models share."""
+"""The steps that all stored models share.
 
-from collections.abc import Sequence
+Each model is linear in the hashed ``terms`` of an example. Hashing needs no pass over the
+vocabulary, and a model's size does not grow with the data.
+"""
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.sources.versions import VersionedFolder
+from shelfdrift.sources.workspace import checkpoint
 
-# Terms are hashed into this many weights, so a model's size does not grow with the vocabulary.
 HASHED_FEATURES = 2**16
+MAX_STEPS = 30
+EXAMPLES_PER_TASK = 100_000
 
 
 def term(name: str, value: Column) -> Column:
-    """A categorical feature as a term, such as ``size=same``."""
-    return F.format_string(f"{name}=%s", value.cast("string"))
+    """A categorical feature as a term, such as ``size = true``, which no word can equal."""
+    return F.concat_ws("", F.lit(f"{name} = "), value.cast("string"))
 
 
-def hashed_terms(output: str = "features") -> HashingTF:
-    """The stage that turns the array column ``terms`` into a vector."""
-    return HashingTF(inputCol="terms", outputCol=output, numFeatures=HASHED_FEATURES, binary=True)
+def classify(examples: DataFrame, is_training: Column, model_dir: str, penalty: float) -> DataFrame:
+    """Add a ``score`` from 0 to 1 that ``label`` is 1. With nothing to learn from it is one half."""
+    training = examples.where(is_training & F.col("label").isin(0, 1))
+    model = fit_and_store(LogisticRegression(family="binomial"), training, model_dir, penalty)
+    if model is None:
+        return examples.withColumn("score", F.lit(0.5))
+    score = vector_to_array(F.col("probability"))[1].alias("score")
+    return model.transform(examples).select(*examples.columns, score)
 
 
 def fit_and_store(
-    stages: Sequence[Estimator | Transformer], training: DataFrame, model_dir: str
-) -> PipelineModel:
-    """Fit a model, store it as a new version and return it as loaded back from there."""
-    fitted = Pipeline(stages=list(stages)).fit(training)
+    learner: LogisticRegression | LinearRegression,
+    training: DataFrame,
+    model_dir: str,
+    penalty: float,
+) -> PipelineModel | None:
+    """Fit ``label`` on ``terms``, store the model as a new version and return it as loaded back.
+
+    Equal examples are fitted as one with a weight. ``penalty`` is the strength of the ridge penalty
+    in examples, so it fades as they grow. Without examples there is no model.
+    """
+    weighted = checkpoint(training.groupBy("terms", "label").agg(F.count("*").alias("weight")))
+    distinct, total = weighted.agg(F.count("*"), F.sum("weight")).first()
+    if not distinct:
+        return None
+    stages = [
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES),
+        learner.setParams(
+            weightCol="weight", regParam=penalty / total, standardization=False, maxIter=MAX_STEPS
+        ),
+    ]
+    fitted = Pipeline(stages=stages).fit(weighted.coalesce(math.ceil(distinct / EXAMPLES_PER_TASK)))
     path = VersionedFolder(training.sparkSession, model_dir).publish_model(fitted)
     return PipelineModel.load(path)
-
-
-def score_terms(
-    examples: DataFrame, is_training: Column, model_dir: str, penalty: float, max_steps: int = 30
-) -> DataFrame:
-    """Add a ``score`` from 0 to 1: a logistic model of ``label`` on ``terms``.
-
-    ``penalty`` is the strength of the ridge penalty in examples, so it fades as examples grow.
-    With nothing to learn from, every score is one half.
-    """
-    training = examples.where(is_training & F.col("label").isin(0, 1)).select("terms", "label")
-    size = training.count()
-    if size == 0:
-        return examples.withColumn("score", F.lit(0.5))
-    classifier = LogisticRegression(
-        family="binomial", regParam=penalty / size, standardization=False, maxIter=max_steps
-    )
-    model = fit_and_store([hashed_terms(), classifier], training, model_dir)
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    return model.transform(examples).select(*examples.columns, score)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfdrift.functions.text import word_sequence
 from shelfdrift.functions.titles import first_matching_brand
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import join_on, large
 
 MAX_INLINE_ENTRIES = 200
 
@@ -36,7 +36,7 @@ def tag_brands(
     if len(leading) > max_inline_entries:
         if listings.isStreaming:
             raise ValueError(f"a stream takes at most {max_inline_entries} dictionary entries")
-        return join_on(listings, _brands_by_title(listings, entries), ["sku"], "left")
+        return join_on(listings, large(_brands_by_title(listings, entries)), ["sku"], "left")
     ranked = [(entry["brand"], entry["first"], entry["second"]) for entry in leading]
     return (
         listings.withColumn("_lowered", F.lower("sku"))

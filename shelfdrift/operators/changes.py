@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfdrift.operators.joins import crowded_groups, join_on, sliced_join
+from shelfdrift.operators.joins import crowded_groups, join_on, large, sliced_join
 from shelfdrift.operators.runs import run_calendar
 from shelfdrift.operators.snapshots import SHOP, SHOP_RUN, count_copies
 
@@ -89,7 +89,7 @@ def value_changes(
     now = present.select(*name, "grammage", "own_brand", "report_time", "copies", facets)
     copies = (F.col("copies_before") * F.col("copies")).alias("copies")
     return (
-        sliced_join(now, before.hint("merge"), match, crowded_groups(present, name))
+        sliced_join(now, before, match, crowded_groups(present, name))
         .withColumnRenamed("value", "attr_now")
         .where(~F.col("attr_previous").eqNullSafe(F.col("attr_now")))
         .select(*scope, *CHANGE, "report_time", copies)
@@ -138,7 +138,7 @@ def _only_in(rows: DataFrame, other: DataFrame, scope: Sequence[str], label: str
     product = [*scope, "basepack", "grammage"]
     described = {"attr_changed": label, "attr_previous": NO_VALUE, "attr_now": NO_VALUE}
     return (
-        join_on(rows, other.select(*product).distinct(), product, "left_anti")
+        join_on(rows, large(other.select(*product).distinct()), product, "left_anti")
         .withColumns({name: F.lit(text) for name, text in described.items()})
         .select(*scope, *CHANGE, "report_time", "copies")
     )

@@ -1,14 +1,35 @@
-"""Equi-joins for keys that may be null or crowded."""
+"""Equi-joins for keys that may be null or crowded, and the choice of what to broadcast."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfdrift.sources.workspace import checkpoint
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SLICE = 500
 MAX_SLICES = 4096
 
 
+def large(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that it is shuffled and never broadcast.
+
+    The planner goes by compressed file sizes, which understate these tables many times over.
+    """
+    return rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure a lookup table, and mark it for broadcast if it fits or else as large.
+
+    Adaptive execution would find that out too, but only after shuffling the other side.
+    """
+    rows = checkpoint(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(rows) if (size or 0) <= max_bytes else large(rows)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -39,7 +60,7 @@ def sliced_join(
     copied to each slice. ``crowded`` comes from :func:`crowded_groups` on some or all of the keys.
     """
     if crowded.isEmpty():
-        return join_on(left, right, keys)
+        return join_on(left, large(right), keys)
     group = [name for name in crowded.columns if name != "slices"]
     slices = F.coalesce("slices", F.lit(1))
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -51,4 +72,4 @@ def sliced_join(
 
     salted = placed(left, F.pmod(F.hash(*left.columns), slices))
     copied = placed(right, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copied.drop(*keys).hint("merge"), "_slot").drop("_slot")
+    return salted.join(large(copied.drop(*keys)), "_slot").drop("_slot")

@@ -7,7 +7,8 @@ an unknown post is added by the first scan that shows it, and stays flagged if n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import join_on, large
+from shelfdrift.sources.workspace import checkpoint
 
 SCAN = ["page_url", "captured_at"]
 # A post's link is no part of its identity, so an edited post is announced again.
@@ -26,14 +27,14 @@ LEDGER = [
 
 def unseen_posts(posts: DataFrame, ledger: DataFrame) -> DataFrame:
     """The posts whose identity is not in the ledger."""
-    return join_on(posts, ledger.select(*IDENTITY).distinct(), IDENTITY, "left_anti")
+    return join_on(posts, large(ledger.select(*IDENTITY).distinct()), IDENTITY, "left_anti")
 
 
 def added_posts(posts: DataFrame, ledger: DataFrame) -> DataFrame:
     """The sightings that enter the ledger: all those of an unseen post in its earliest scan."""
-    unseen = unseen_posts(posts, ledger).distinct()
+    unseen = checkpoint(unseen_posts(posts, ledger).distinct())
     first_scans = unseen.groupBy(*IDENTITY).agg(F.min("captured_at").alias("captured_at"))
-    return join_on(unseen, first_scans, [*IDENTITY, "captured_at"], "left_semi")
+    return join_on(unseen, large(first_scans), [*IDENTITY, "captured_at"], "left_semi")
 
 
 def scan_log(scanned: DataFrame, added: DataFrame) -> DataFrame:

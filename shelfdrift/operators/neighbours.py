@@ -8,7 +8,7 @@ the deeper that bucket, so the candidates per query do not grow with the catalog
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfdrift.operators.joins import crowded_groups, sliced_join
+from shelfdrift.operators.joins import crowded_groups, large, sliced_join
 from shelfdrift.sources.workspace import checkpoint
 
 # A neighbour of similarity 0.6 shares a shallow bucket with probability 1 - (1 - 0.6 ** 3) ** 20,
@@ -23,14 +23,13 @@ def neighbour_candidates(sets: DataFrame) -> DataFrame:
     minima = ", ".join(f"min(hash(token, {seed}))" for seed in range(_SIGNATURE_LENGTH))
     signatures = checkpoint(
         sets.select("set_id", "is_query", F.explode("tokens").alias("token"))
-        .withColumn("token", F.xxhash64("token"))
         .groupBy("set_id", "is_query")
         .agg(F.expr(f"array({minima})").alias("signature"))
     )
     probes = _buckets(signatures.where("is_query"), "a_id")
     members = _buckets(signatures.where(~F.col("is_query")), "b_id").select("bucket", "b_id")
     deepest = checkpoint(
-        probes.join(members.select("bucket").distinct().hint("merge"), "bucket", "left_semi")
+        probes.join(large(members.select("bucket").distinct()), "bucket", "left_semi")
         .groupBy("a_id", "tree")
         .agg(F.max_by("bucket", "depth").alias("bucket"))
         .drop("tree")

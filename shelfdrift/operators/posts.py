@@ -9,6 +9,7 @@ from shelfdrift.extraction import parse_pages
 from shelfdrift.functions.dates import UTC_OFFSET, cut_to_minute, local_time, resolve_date
 from shelfdrift.functions.posts import canonical_url, compose_post_text, headline, pick_date_label
 from shelfdrift.functions.text import escape_html, null_as_empty
+from shelfdrift.operators.rows import computed_once
 from shelfdrift.profiles import SOCIAL_PAGE
 
 # The watchlist lists social pages under this source.
@@ -29,7 +30,7 @@ def to_posts(articles: DataFrame, utc_offset: timedelta = UTC_OFFSET) -> DataFra
     Articles without a link are placeholders and comments. This works row by row, also on streams.
     """
     seen_at = local_time(F.col("captured_at"), utc_offset)
-    return (
+    linked = (
         articles.select(
             "capture_id",
             "pos_in_pg",
@@ -44,6 +45,7 @@ def to_posts(articles: DataFrame, utc_offset: timedelta = UTC_OFFSET) -> DataFra
         .where(F.col("post_url") != "")
         .withColumn("post_date_refined", resolve_date(F.col("post_date"), seen_at))
     )
+    return computed_once(linked, "post_date_refined")
 
 
 def post_digest(added: DataFrame, pages: DataFrame) -> DataFrame:

@@ -17,13 +17,18 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= size)
 
 
-def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, group: Sequence[str], value: str, at_lowest: Sequence[str] = ()
+) -> DataFrame:
     """Per group, the exact ``median`` of a non-null value, with ``size``, ``lowest``, ``highest``.
 
     Rows are first counted per value, so a group is sorted as its price points, however many rows
-    it has. The median of decimals is a decimal and can be compared exactly.
+    it has. The median of decimals is a decimal and can be compared exactly. Each column of
+    ``at_lowest`` gives its smallest value among the rows with the lowest value.
     """
-    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("rows"))
+    histogram = rows.groupBy(*group, value).agg(
+        F.count("*").alias("rows"), *(F.min(name).alias(name) for name in at_lowest)
+    )
     ascending = Window.partitionBy(*group).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     balance = 2 * F.sum("rows").over(ascending) - F.sum("rows").over(whole)
@@ -37,5 +42,6 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
             F.sum("rows").alias("size"),
             F.min(value).alias("lowest"),
             F.max(value).alias("highest"),
+            *(F.min_by(name, value).alias(name) for name in at_lowest),
         )
     )

@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfdrift.operators.joins import broadcast_if_small
+
 RUN = ["source", "snapshot_date"]
 
 
 def run_calendar(rows: DataFrame, series: Sequence[str] = ("source",)) -> DataFrame:
-    """One row per series and ``snapshot_date``, placing the run among the series' other runs.
+    """A lookup table that places each ``snapshot_date`` of a series among the series' runs.
 
-    Adds ``run_no`` from 1, the dates ``previous_run`` and ``next_run``, and ``runs_after``. The
-    window sees one row per date, so a shop's size does not matter.
+    It has ``run_no`` from 1, the dates ``previous_run`` and ``next_run``, and ``runs_after``.
+    The window sees one row per date, so a shop's size does not matter.
     """
     by_date = Window.partitionBy(*series).orderBy("snapshot_date")
     whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     run_no = F.row_number().over(by_date)
-    return (
+    return broadcast_if_small(
         rows.select(*series, "snapshot_date")
         .distinct()
         .withColumns(

@@ -7,13 +7,14 @@ Duplicate Detection", 2008), so common tokens never bring sets together and no p
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfdrift.functions.text import jaccard
-from shelfdrift.operators.joins import crowded_groups, join_on, sliced_join
-from shelfdrift.operators.rows import filter_here
+from shelfdrift.operators.joins import crowded_groups, join_on, large, sliced_join
+from shelfdrift.operators.rows import computed_once
 from shelfdrift.sources.workspace import checkpoint
 
 
@@ -23,24 +24,45 @@ def token_sets(rows: DataFrame, tokens: Column) -> DataFrame:
     return checkpoint(numbered.withColumn("size", F.size("tokens")))
 
 
-def similar_pairs(sets: DataFrame, threshold: Fraction, larger_than: int = 0) -> DataFrame:
-    """Each pair ``a``, ``b`` of :func:`token_sets` whose ``similarity`` reaches the threshold.
+def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair ``a``, ``b`` of :func:`token_sets` whose ``similarity`` reaches the threshold."""
+    prefixes = _prefixes(sets, threshold)
+    return _verify(_ordered_candidates(prefixes, prefixes, threshold), sets, threshold)
 
-    ``larger_than`` asks only for the pairs in which a set has more tokens than that.
+
+def connecting_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ids ``a``, ``b`` of enough :func:`similar_pairs` to connect what all of them connect.
+
+    The sets under a crowded token are first compared with one of them, the hub. Those that match
+    it are connected already and skip each other, so a mass of near copies costs linear work.
     """
-    prefixes = _prefixes(sets, threshold, F.lit(True), within=())
-    # Its partner is at least as large, so the smaller set must meet it even earlier.
-    smaller = prefixes.where(_can_reach(threshold, F.col("remaining"), 2 * F.col("size")))
-    larger = prefixes.where(F.col("size") > larger_than)
-    in_order = F.struct("a.size", "a.set_id") < F.struct("b.size", "b.set_id")
-    return _verify(_candidates(smaller, larger, threshold).where(in_order), sets, threshold)
+    smaller = larger = prefixes = _prefixes(sets, threshold)
+    ids = [F.col(f"{side}.set_id").alias(side) for side in "ab"]
+    crowded, found = crowded_groups(prefixes, ["token"]), []
+    if not crowded.isEmpty():
+        hubs = (
+            join_on(prefixes, crowded, ["token"], "left_semi")
+            .groupBy("token")
+            .agg(F.min_by("set_id", F.xxhash64("set_id")).alias("b_id"))
+        )
+        probes = join_on(prefixes, hubs, ["token"], "left").withColumn("a_id", F.col("set_id"))
+        found.append(checkpoint(_verify(probes, sets, threshold).select(*ids)))
+        matches = found[0].toDF("a_id", "b_id").withColumn("matches_hub", F.lit(True))
+        probes = join_on(probes, large(matches), ["a_id", "b_id"], "left")
+        # A matching set looks under a second token, which only the other sets are filed under.
+        second_token = F.xxhash64("token")
+        token = F.when(F.col("matches_hub"), second_token).otherwise(F.col("token"))
+        others = probes.where(F.col("matches_hub").isNull()).withColumn("token", second_token)
+        smaller, larger = probes.withColumn("token", token), probes.unionByName(others)
+    candidates = _ordered_candidates(smaller, larger, threshold)
+    return reduce(DataFrame.union, [*found, _verify(candidates, sets, threshold).select(*ids)])
 
 
 def similar_across(
     sets: DataFrame, threshold: Fraction, is_left: Column, within: Sequence[str]
 ) -> DataFrame:
     """Similar pairs of a left set ``a`` and another set ``b`` that agree in ``within``."""
-    prefixes = _prefixes(sets, threshold, is_left, within)
+    prefixes = _prefixes(sets, threshold, is_left.alias("is_left"), within=within)
     left, right = prefixes.where("is_left"), prefixes.where(~F.col("is_left"))
     agree = F.struct(*(f"a.{c}" for c in within)) == F.struct(*(f"b.{c}" for c in within))
     return _verify(_candidates(left, right, threshold), sets, threshold).where(agree)
@@ -51,46 +73,47 @@ def with_similarity(id_pairs: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = id_pairs.select("a_id", "b_id").distinct()
     for side in "ab":
         rows = sets.select(F.col("set_id").alias(f"{side}_id"), F.struct("*").alias(side))
-        # Token arrays far outgrow the planner's estimate, so they must not be broadcast.
-        pairs = pairs.join(rows.hint("merge"), f"{side}_id")
-    return pairs.select("a", "b", jaccard(F.col("a.tokens"), F.col("b.tokens")).alias("similarity"))
+        pairs = pairs.join(large(rows), f"{side}_id")
+    similarity = jaccard(F.col("a.tokens"), F.col("b.tokens")).alias("similarity")
+    return computed_once(pairs.select("a", "b", similarity), "similarity")
 
 
 def _prefixes(
-    sets: DataFrame, threshold: Fraction, is_left: Column, within: Sequence[str]
+    sets: DataFrame, threshold: Fraction, *carried: Column, within: Sequence[str] = ()
 ) -> DataFrame:
     """Each set's rarest tokens, with the number of tokens ``remaining`` from each one on."""
     postings = sets.select("*", F.explode("tokens").alias("token")).select(
-        "set_id",
-        is_left.alias("is_left"),
-        "size",
-        F.xxhash64(*within, "token").alias("token"),
+        "set_id", "size", *carried, F.xxhash64(*within, "token").alias("token")
     )
     shared = postings.groupBy("token").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "token")
     return checkpoint(
-        join_on(postings, shared.hint("merge"), ["token"])
+        join_on(postings, large(shared), ["token"])
         .withColumn("remaining", F.row_number().over(commonest_first))
         .where(F.col("remaining") * threshold.denominator >= F.col("size") * threshold.numerator)
         .drop("count")
     )
 
 
+def _ordered_candidates(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each candidate pair once. The smaller set must meet its partner even earlier in its prefix."""
+    early = smaller.where(_can_reach(threshold, F.col("remaining"), 2 * F.col("size")))
+    return _candidates(early, larger, threshold).where("(a_size, a_id) < (b_size, b_id)")
+
+
 def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    entry = F.struct("set_id", "size", "remaining")
-    met = sliced_join(
-        left.select("token", entry.alias("a")),
-        right.select("token", entry.alias("b")),
-        ["token"],
-        crowded_groups(left, ["token"]),
-    )
-    most_shared = F.least("a.remaining", "b.remaining")
-    return met.where(_can_reach(threshold, most_shared, F.col("a.size") + F.col("b.size")))
+    def entries(prefixes: DataFrame, side: str) -> DataFrame:
+        named = prefixes.select("token", "set_id", "size", "remaining")
+        return named.toDF("token", f"{side}_id", f"{side}_size", f"{side}_remaining")
+
+    crowded = crowded_groups(left, ["token"])
+    met = sliced_join(entries(left, "a"), entries(right, "b"), ["token"], crowded)
+    most_shared = F.least("a_remaining", "b_remaining")
+    return met.where(_can_reach(threshold, most_shared, F.col("a_size") + F.col("b_size")))
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    id_pairs = candidates.select(*(F.col(f"{side}.set_id").alias(f"{side}_id") for side in "ab"))
-    return filter_here(with_similarity(id_pairs, sets), F.col("similarity") >= float(threshold))
+def _verify(id_pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    return with_similarity(id_pairs, sets).where(F.col("similarity") >= float(threshold))
 
 
 def _can_reach(threshold: Fraction, shared: Column, both_sizes: Column) -> Column:

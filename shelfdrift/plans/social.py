@@ -47,7 +47,7 @@ def merge_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Merge scanned articles into the stored ledger, flagging posts never seen before."""
     store = LedgerStore(spark, data_dir, output_dir)
     known = store.ledger()
-    added, scans = _additions(store.pending(read_table(spark, data_dir, "raw_posts")), known)
+    added, scans = _additions(store.pending(_articles(spark, data_dir)), known)
     store.publish(ledger.merge_ledger(known, added, scans), scans)
     return store.ledger()
 
@@ -68,7 +68,7 @@ def ledger_versions(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store a complete ledger version for each week of scans, and report every week's totals."""
     store = LedgerStore(spark, data_dir, output_dir)
     known = store.ledger()
-    added, scans = _additions(store.pending(read_table(spark, data_dir, "raw_posts")), known)
+    added, scans = _additions(store.pending(_articles(spark, data_dir)), known)
     scan_week = week_of(F.col("captured_at").cast("date")).alias("week")
     for (week,) in sorted(scans.select(scan_week).distinct().collect()):
         so_far = scan_week <= week
@@ -125,8 +125,12 @@ def posts_and_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.posts_and_promotions(every_post, prices_by_date(spark, data_dir))
 
 
+def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "raw_posts")
+
+
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return posts.to_posts(read_table(spark, data_dir, "raw_posts"))
+    return posts.to_posts(_articles(spark, data_dir))
 
 
 def _monitor(spark: SparkSession, data_dir: str, output_dir: str | None) -> LedgerStore:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfdrift.sources import files
@@ -12,6 +13,7 @@ from shelfdrift.sources.schemas import SCHEMAS
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
+    "lineSep": "\n",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -57,8 +59,11 @@ def worthwhile_tasks(spark: SparkSession, size_in_bytes: int) -> int:
 
 
 def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV exports of last week's sheet, every cell as text. A wrong header is an error."""
-    return spark.read.schema(SCHEMAS["previous_listings"]).options(**CSV_OPTIONS).csv(path)
+    """Read CSV exports of last week's sheet, every cell as text.
+
+    Others keep that sheet, so its columns are found by their headings, and further ones are ignored.
+    """
+    return _read_csv(spark, path).select(*StructType.fromDDL(SCHEMAS["previous_listings"]).names)
 
 
 def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +101,18 @@ def _stored_types(spark: SparkSession, data_dir: str, name: str) -> dict[str, st
     if files.exists(spark, path):
         return dict(spark.read.parquet(path).dtypes)
     if name == "previous_listings" and files.exists(spark, _sheet_csv_path(data_dir)):
-        return dict(spark.read.options(**CSV_OPTIONS).csv(_sheet_csv_path(data_dir)).dtypes)
+        return dict(_read_csv(spark, _sheet_csv_path(data_dir)).dtypes)
     raise ValueError(f"unexpected input: {path} does not exist")
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Windows line ends are removed here, since Spark would also rewrite those inside cells."""
+    cells = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=False)
+    last = cells.columns[-1]
+    if not last.endswith("\r"):
+        return cells
+    return cells.withColumn(last[:-1], F.regexp_replace(cells[-1], r"\r\z", "")).drop(last)
+
+
 def _sheet_csv_path(data_dir: str) -> str:
     return f"{data_dir}/previous_listings.csv"

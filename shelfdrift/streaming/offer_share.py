@@ -9,9 +9,13 @@ from shelfdrift.operators.brands import tag_brands
 from shelfdrift.operators.listings import CARD, with_prices
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.workspace import checkpoint
-from shelfdrift.streaming.runtime import update_rows, updated_table
+from shelfdrift.streaming.runtime import read_updated, update_rows
 
 _KEY = ["window_start", "keyword", "is_own"]
+_SCHEMA = (
+    "window_start date, keyword string, is_own boolean, cards bigint, discounted bigint, "
+    "mean_depth double"
+)
 # Windows are counted from 1 January 1970, which was four days before a Monday.
 _TO_MONDAY = "4 days"
 
@@ -45,7 +49,7 @@ def follow_offer_share(
 
 def read_offer_share(spark: SparkSession, output_dir: str) -> DataFrame:
     """All windows as known so far."""
-    return updated_table(spark, output_dir, _KEY).read()
+    return read_updated(spark, output_dir, _KEY, _SCHEMA)
 
 
 def _replace_windows(updated: DataFrame, _: KeyedFolder) -> tuple[DataFrame, dict]:

@@ -7,10 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfdrift.operators.listings import with_prices
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.workspace import checkpoint
-from shelfdrift.streaming.runtime import update_rows, updated_table
+from shelfdrift.streaming.runtime import read_updated, update_rows
 
 _TITLE = ["source", "sku"]
 _DAY = [*_TITLE, "snapshot_date"]
+_SCHEMA = (
+    "source string, sku string, snapshot_date date, previous_date date, "
+    "old_price decimal(18,2), new_price decimal(18,2)"
+)
 
 
 def follow_price_changes(
@@ -24,7 +28,7 @@ def follow_price_changes(
 
 def read_price_changes(spark: SparkSession, output_dir: str) -> DataFrame:
     """The dates on which a title's price differs from the date before, as known so far."""
-    days = updated_table(spark, output_dir, _TITLE).read()
+    days = read_updated(spark, output_dir, _TITLE, _SCHEMA)
     return days.where(F.col("old_price") != F.col("new_price"))
 
 

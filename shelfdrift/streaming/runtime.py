@@ -60,11 +60,6 @@ def read_appended(rows: DataFrame, output_dir: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{output_dir}/table")
 
 
-def updated_table(spark: SparkSession, output_dir: str, key: Sequence[str]) -> KeyedFolder:
-    """The table that :func:`update_rows` maintains."""
-    return KeyedFolder(spark, f"{output_dir}/table", key)
-
-
 def update_rows(
     rows: DataFrame, output_dir: str, key: Sequence[str], update: Update, every: str | None
 ) -> StreamingQuery:
@@ -74,7 +69,7 @@ def update_rows(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table = updated_table(batch.sparkSession, output_dir, key)
+        table = KeyedFolder(batch.sparkSession, f"{output_dir}/table", key)
         versions = table.live_versions()
         if versions and versions[0].labels["batch"] == batch_id:
             # The batch must still run, since that is what saves the stream's own state.
@@ -87,6 +82,12 @@ def update_rows(
     return _start(rows.writeStream.outputMode("update").foreachBatch(store), output_dir, every)
 
 
+def read_updated(spark: SparkSession, output_dir: str, key: Sequence[str], schema: str) -> DataFrame:
+    """What :func:`update_rows` has stored; before the first batch, no rows of the given schema."""
+    table = KeyedFolder(spark, f"{output_dir}/table", key)
+    return table.read() if table.live_versions() else spark.createDataFrame([], schema)
+
+
 def _start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
     """Run at the interval ``every``, or without one until the files at hand are done."""
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -16,13 +16,17 @@ from shelfdrift.functions.dates import microseconds
 from shelfdrift.operators.joins import join_on
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.workspace import checkpoint
-from shelfdrift.streaming.runtime import update_rows, updated_table
+from shelfdrift.streaming.runtime import read_updated, update_rows
 
 SESSION_GAP = timedelta(minutes=10)
 
 _KEY = ["source"]
 _SLOT = ["source", "slot"]
 _FETCHES = "fetches"
+_SCHEMA = (
+    "source string, started timestamp_ntz, ended timestamp_ntz, pages bigint, cards bigint, "
+    "elapsed_minutes double"
+)
 
 
 def follow_sessions(
@@ -37,7 +41,7 @@ def follow_sessions(
 
 def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
     """All sessions as known so far, the unfinished ones included."""
-    return updated_table(spark, output_dir, _KEY).read()
+    return read_updated(spark, output_dir, _KEY, _SCHEMA)
 
 
 def _redraw_sessions(cards: DataFrame, table: KeyedFolder, gap: int) -> tuple[DataFrame, dict]:
