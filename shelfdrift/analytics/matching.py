@@ -1,7 +1,5 @@
 """Texts that say the same thing in other words: product names, titles and campaign posts."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,26 +7,26 @@ from shelfdrift.analytics.products import in_run
 from shelfdrift.functions.text import letter_trigrams, word_trigrams, words
 from shelfdrift.operators.components import connected_components
 from shelfdrift.operators.joins import join_on, large
-from shelfdrift.operators.neighbours import neighbour_candidates
+from shelfdrift.operators.neighbours import nearest_neighbours
 from shelfdrift.operators.ranking import top_per_group
+from shelfdrift.operators.rows import across_tasks
 from shelfdrift.operators.runs import RUN
 from shelfdrift.operators.similarity import (
     connecting_pairs,
     similar_across,
     similar_pairs,
     token_sets,
-    with_similarity,
 )
 from shelfdrift.sources.workspace import checkpoint
 
 # Two names of one product share at least four words for each word that only one of them has.
 _SHARED_PER_ODD_WORD = 4
-SAME_PRODUCT = Fraction(_SHARED_PER_ODD_WORD, _SHARED_PER_ODD_WORD + 1)
+SAME_PRODUCT = _SHARED_PER_ODD_WORD / (_SHARED_PER_ODD_WORD + 1)
 # Up to this many words, a name has at most two odd words in any link.
 _SHORT_NAME = 3 * (_SHARED_PER_ODD_WORD + 1) - 1
 
 
-def renamed_listings(prices: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
+def renamed_listings(prices: DataFrame, threshold: float = 0.7) -> DataFrame:
     """For each dropped product, the most similarly named new one of the same size and list price."""
     leaves = F.when(in_run(1, "run_no").isNull(), F.col("next_run"))
     arrives = F.when(in_run(-1, "run_no").isNull() & (F.col("run_no") > 1), F.col("snapshot_date"))
@@ -59,16 +57,15 @@ def product_clusters(snapshots: DataFrame) -> DataFrame:
     """Group product names that are connected, however indirectly, by sharing 4/5 of their words."""
     listed = checkpoint(snapshots.select("basepack", "source").distinct())
     wording = F.sort_array(words(F.col("basepack")))
-    names = listed.select("basepack").distinct().withColumn("tokens", wording)
-    sets = token_sets(names.select("tokens").distinct(), F.col("tokens"))
+    sets = token_sets(across_tasks(listed.select("basepack").distinct(), "basepack"), wording)
     # These are the long names and the short ones that could be linked to one.
-    long_enough = sets.where(F.col("size") > float(_SHORT_NAME * SAME_PRODUCT))
+    long_enough = sets.where(F.col("size") > _SHORT_NAME * SAME_PRODUCT)
     links = _short_name_links(sets).unionByName(connecting_pairs(long_enough, SAME_PRODUCT))
     components = connected_components(links)
     clustered = checkpoint(
-        names.join(large(sets), "tokens")
-        .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("basepack", F.coalesce("component", "set_id").alias("cluster"))
+        sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+            "basepack", F.coalesce("component", "set_id").alias("cluster")
+        )
     )
     clusters = (
         listed.join(large(clustered), "basepack")
@@ -127,7 +124,8 @@ def closest_titles(queries: DataFrame, catalogue: DataFrame, threshold: float =
     spellings = titles(queries, True).unionByName(titles(catalogue, False)).distinct()
     # Sets of numbers intersect several times faster than sets of strings.
     trigrams = F.transform(letter_trigrams(F.col("sku")), lambda trigram: F.xxhash64(trigram))
-    spellings = checkpoint(spellings.withColumn("tokens", F.sort_array(trigrams)))
+    spellings = across_tasks(spellings, "sku").withColumn("tokens", F.sort_array(trigrams))
+    spellings = checkpoint(spellings)
     distinct = (
         spellings.where(F.size("tokens") > 0)
         .groupBy("tokens")
@@ -136,21 +134,16 @@ def closest_titles(queries: DataFrame, catalogue: DataFrame, threshold: float =
     )
     sets = token_sets(distinct, F.col("tokens"))
     same = sets.where(~F.col("is_query")).select("tokens", "match_sku", F.lit(1.0))
-    scored = with_similarity(neighbour_candidates(sets), sets)
-    nearest = (
-        top_per_group(scored, ["a.set_id"], [F.desc("similarity"), "b.match_sku"], 1, "place")
-        .where(F.col("similarity") >= threshold)
-        .select("a.tokens", "b.match_sku", "similarity")
-    )
+    nearest = nearest_neighbours(sets, threshold).select("a.tokens", "b.match_sku", "similarity")
     matched = join_on(spellings.where("is_query"), large(nearest.union(same)), ["tokens"], "left")
     return matched.select("sku", "match_sku", "similarity")
 
 
-def near_duplicate_posts(ledger: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
+def near_duplicate_posts(ledger: DataFrame, threshold: float = 0.7) -> DataFrame:
     """All pairs of post texts that share most three-word phrases, and how many pages use either."""
     uses = ledger.select("post_text", "page_url").distinct()
     texts = uses.groupBy("post_text").agg(F.count("*").alias("pages"))
-    sets = token_sets(texts, word_trigrams(F.col("post_text")))
+    sets = token_sets(across_tasks(texts, "post_text"), word_trigrams(F.col("post_text")))
     sides = [F.struct(f"{side}.pages", f"{side}.post_text") for side in "ab"]
     pairs = checkpoint(
         similar_pairs(sets, threshold).select(

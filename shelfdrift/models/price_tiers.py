@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.analytics.products import PRODUCT
-from shelfdrift.operators.joins import join_on, large
+from shelfdrift.operators.joins import broadcast_if_small, join_on, large
 from shelfdrift.operators.ranking import exact_medians
 from shelfdrift.sources.workspace import checkpoint
 
@@ -34,7 +34,8 @@ def split_into_tiers(units: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     place = F.coalesce(F.try_divide(log_price - F.col("low"), "span"), F.lit(0.0))
     cell = F.when(F.col("size") <= CELLS, place).otherwise(F.floor(place * CELLS))
-    placed = join_on(products, ranges, _MARKET).withColumns({"place": place, "cell": cell})
+    placed = join_on(products, broadcast_if_small(ranges), _MARKET)
+    placed = placed.withColumns({"place": place, "cell": cell})
     cuts = (
         placed.groupBy(*_MARKET, "cell")
         .agg(F.count("*").alias("products"), F.sum("place").alias("total"))
@@ -42,7 +43,8 @@ def split_into_tiers(units: DataFrame, snapshots: DataFrame) -> DataFrame:
         .applyInArrow(_tier_starts, "keyword string, unit string, starts array<double>")
     )
     tier = 1 + F.size(F.filter("starts", lambda start: start <= F.col("cell")))
-    return join_on(placed, cuts, _MARKET).select(*products.columns, tier.alias("tier"))
+    tiered = join_on(placed, broadcast_if_small(cuts), _MARKET)
+    return tiered.select(*products.columns, tier.alias("tier"))
 
 
 def best_cuts(counts: np.ndarray, totals: np.ndarray) -> list[int]:

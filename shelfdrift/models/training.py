@@ -19,7 +19,7 @@ from shelfdrift.sources.workspace import checkpoint
 
 HASHED_FEATURES = 2**16
 MAX_STEPS = 30
-EXAMPLES_PER_TASK = 100_000
+EXAMPLES_PER_TASK = 25_000
 
 
 def term(name: str, value: Column) -> Column:

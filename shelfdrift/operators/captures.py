@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfdrift.extraction import parse_pages
 from shelfdrift.functions.dates import UTC_OFFSET, cut_to_second, local_time
+from shelfdrift.operators.joins import join_on
 from shelfdrift.profiles import SHOPS
 
 PAGE = ["profile", "source", "snapshot_date", "keyword", "pg_no"]
@@ -16,7 +17,7 @@ PAGE = ["profile", "source", "snapshot_date", "keyword", "pg_no"]
 def watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The rows whose source and keyword are on the watchlist."""
     targets = watchlist.select("source", F.col("target").alias("keyword")).distinct()
-    return rows.join(targets, ["source", "keyword"], "left_semi")
+    return join_on(rows, targets, ["source", "keyword"], "left_semi")
 
 
 def parse_shop_pages(captures: DataFrame) -> DataFrame:

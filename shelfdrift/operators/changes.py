@@ -127,8 +127,7 @@ def with_report_window(
 ) -> DataFrame:
     """Turn changes into counted report rows. A change that no page showed ends with the window."""
     return (
-        count_copies(changes)
-        .join(report_windows(previous, present, scope), list(scope))
+        join_on(count_copies(changes), report_windows(previous, present, scope), scope)
         .withColumn("report_time_to", F.coalesce("report_time", "report_time_to"))
         .select(*scope, *CHANGE, "report_time_from", "report_time_to", "copies")
     )

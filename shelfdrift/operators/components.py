@@ -1,9 +1,9 @@
 """Connected components by randomised contraction.
 
-In each pass every node joins whichever of itself and its neighbours has the smallest hash, and the
-edges are rewritten between the groups. The graph shrinks by a constant share per pass whatever its
-shape, so even a long chain takes logarithmically many (Bögeholz et al., "In-database connected
-component analysis", 2020). A hub's neighbours are only aggregated, never listed.
+In each pass the nodes get a new random order, every node joins an early node nearby, and the edges
+are rewritten between the groups. The graph shrinks by a constant share per pass, so even a long
+chain takes logarithmically many (compare Bögeholz et al., "In-database connected component
+analysis", 2020). A hub's neighbours are only aggregated, never listed.
 """
 
 from functools import reduce
@@ -16,11 +16,11 @@ from shelfdrift.sources.workspace import as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` that the edges ``a``, ``b`` link to another with one of its ``component``."""
+    """Each ``node`` that the edges ``a``, ``b`` link to another, with a node of its ``component``."""
     passes = []
     edges = _simplified(edges)
     while not passes or not edges.isEmpty():
-        groups = _join_smallest_neighbour(edges, seed=len(passes))
+        groups = as_table(_nearby_groups(edges, seed=len(passes)))
         passes.append(groups)
         for end in "ab":
             edges = join_on(edges.withColumnRenamed(end, "node"), groups, ["node"])
@@ -34,18 +34,26 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return as_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _join_smallest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("smaller"))
+def _nearby_groups(edges: DataFrame, seed: int) -> DataFrame:
+    """A node joins its earliest neighbour or, if that is earlier, that neighbour's earliest one.
+
+    The second hop lets a whole star, the usual shape here, collapse in a single pass.
+    """
+    ranked = F.struct(F.xxhash64("neighbour", F.lit(seed)).alias("rank"), "neighbour")
+    earliest = (
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.min("smaller")["node"].alias("component"))
+        .agg(F.min(ranked).alias("first_hop"))
+    )
+    hops = earliest.withColumn("via", F.col("first_hop.neighbour"))
+    return join_on(hops, earliest.toDF("via", "second_hop"), ["via"]).select(
+        "node", F.least("first_hop", "second_hop")["neighbour"].alias("component")
     )
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Carry an earlier pass's groups on to the components that they ended up in."""
-    onward = later.select(F.col("node").alias("component"), F.col("component").alias("final"))
+    onward = later.toDF("component", "final")
     return join_on(earlier, onward, ["component"], "left").select(
         "node", F.coalesce("final", "component").alias("component")
     )

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfdrift.operators.rows import across_tasks
 from shelfdrift.sources.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -20,14 +21,12 @@ def large(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure a lookup table, and mark it for broadcast if it fits or else as large.
 
     Adaptive execution would find that out too, but only after shuffling the other side.
     """
-    rows = checkpoint(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else large(rows)
+    return _marked(*_measured(rows))
 
 
 def join_on(
@@ -44,14 +43,15 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The groups too large to be paired up in one task, with the ``slices`` to cut each into."""
+def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The groups too large to be paired up in one task, if any, with the ``slices`` for each."""
     slices = F.least(F.ceil(F.count("*") / ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
-    return rows.groupBy(*keys).agg(slices.alias("slices")).where(F.col("slices") > 1)
+    crowded, size = _measured(rows.groupBy(*keys).agg(slices.alias("slices")).where("slices > 1"))
+    return _marked(crowded, size) if size else None
 
 
 def sliced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame
+    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame | None
 ) -> DataFrame:
     """A many-to-many inner :func:`join_on` that spreads crowded groups over many tasks.
 
@@ -59,17 +59,26 @@ def sliced_join(
     a huge output. Here a crowded group's left rows are salted into slices, and its right rows are
     copied to each slice. ``crowded`` comes from :func:`crowded_groups` on some or all of the keys.
     """
-    if crowded.isEmpty():
+    if crowded is None:
         return join_on(left, large(right), keys)
     group = [name for name in crowded.columns if name != "slices"]
     slices = F.coalesce("slices", F.lit(1))
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def placed(side: DataFrame, slice_no) -> DataFrame:
+    def placed(side: DataFrame, slice_no: Column) -> DataFrame:
         sliced = join_on(side, crowded, group, "left").withColumn("_slice", slice_no)
         slot = F.struct(*keys, "_slice").alias("_slot")
-        return sliced.select(*side.columns, slot).repartition(tasks, "_slot")
+        return across_tasks(sliced.select(*side.columns, slot), "_slot")
 
     salted = placed(left, F.pmod(F.hash(*left.columns), slices))
     copied = placed(right, F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(large(copied.drop(*keys)), "_slot").drop("_slot")
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint of the rows and their size as JSON, which is about what they take in memory."""
+    rows = checkpoint(rows)
+    return rows, rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+
+
+def _marked(rows: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else large(rows)

@@ -42,16 +42,20 @@ def normalize_missing(rows: DataFrame, columns: list[str] = CARD_TEXTS) -> DataF
 def with_prices(listings: DataFrame, bare: bool = False) -> DataFrame:
     """Add ``list_price`` and ``offer_price``, read in the style of each row's profile.
 
-    With ``bare`` the price columns hold plain numbers, as in a sheet, and not card texts.
+    With ``bare`` the price columns hold plain numbers, as in a sheet, and not card texts. An
+    unknown profile is read like the last known one.
     """
     available = listings.columns
 
     def read(fields: Mapping[str, PriceField]) -> Column:
-        number = F.lit(None).cast("string")
-        for name, field in fields.items():
-            if field.column in available:
-                text = F.col(field.column) if bare else field.style(F.col(field.column))
-                number = F.when(F.col("profile") == name, text).otherwise(number)
+        texts = {
+            name: F.col(field.column) if bare else field.style(F.col(field.column))
+            for name, field in fields.items()
+            if field.column in available
+        }
+        _, number = texts.popitem()
+        for name, text in texts.items():
+            number = F.when(F.expr(f"profile = '{name}'"), text).otherwise(number)
         return parse_price(number)
 
     shown = listings.withColumns(

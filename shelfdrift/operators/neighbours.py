@@ -1,53 +1,81 @@
 """Approximate nearest neighbours of token sets, with a forest of MinHash buckets.
 
-Each tree files a set under ever longer stretches of its MinHash signature, and a query takes all
+Each tree files a set under ever longer stretches of its MinHash signature, and a query takes the
 members of the deepest bucket that has any (Bawa et al., "LSH Forest", 2005). The denser the data,
-the deeper that bucket, so the candidates per query do not grow with the catalogue.
+the deeper that bucket, so the candidates per query do not grow with the catalogue. The exception is
+a mass of near copies, which fills even deep buckets; queries that land there are searched exactly.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfdrift.operators.joins import crowded_groups, large, sliced_join
+from shelfdrift.operators.joins import join_on, large
+from shelfdrift.operators.ranking import top_per_group
+from shelfdrift.operators.similarity import similar_across, with_similarity
 from shelfdrift.sources.workspace import checkpoint
 
 # A neighbour of similarity 0.6 shares a shallow bucket with probability 1 - (1 - 0.6 ** 3) ** 20,
 # which is above 99 percent.
 TREES = 20
-DEPTHS = (3, 6, 12, 24, 60)
-_SIGNATURE_LENGTH = TREES * DEPTHS[0]
+DEPTHS = (3, 6, 12, 24)
+FULL_BUCKET = 100
+# A neighbour counts as nearest if no other is more similar by more than this.
+SLACK = 0.05
 
 
-def neighbour_candidates(sets: DataFrame) -> DataFrame:
-    """For each set ``a_id`` that ``is_query``, the other sets ``b_id`` likely to be its nearest."""
-    minima = ", ".join(f"min(hash(token, {seed}))" for seed in range(_SIGNATURE_LENGTH))
+def nearest_neighbours(sets: DataFrame, threshold: float) -> DataFrame:
+    """For each set ``a`` that ``is_query``, a nearest other set ``b`` at or above the threshold."""
+    minima = ", ".join(f"min(hash(token, {seed}))" for seed in range(TREES * DEPTHS[0]))
     signatures = checkpoint(
         sets.select("set_id", "is_query", F.explode("tokens").alias("token"))
         .groupBy("set_id", "is_query")
         .agg(F.expr(f"array({minima})").alias("signature"))
     )
-    probes = _buckets(signatures.where("is_query"), "a_id")
-    members = _buckets(signatures.where(~F.col("is_query")), "b_id").select("bucket", "b_id")
-    deepest = checkpoint(
-        probes.join(large(members.select("bucket").distinct()), "bucket", "left_semi")
-        .groupBy("a_id", "tree")
-        .agg(F.max_by("bucket", "depth").alias("bucket"))
-        .drop("tree")
+    members = _buckets(signatures.where("NOT is_query"), "b_id").select("bucket", "b_id")
+    filled = members.groupBy("bucket").agg(
+        (F.count("*") > FULL_BUCKET).alias("is_full"), F.min("b_id").alias("first_member")
     )
-    return sliced_join(deepest, members, ["bucket"], crowded_groups(deepest, ["bucket"]))
+    probes = join_on(_buckets(signatures.where("is_query"), "a_id"), large(filled), ["bucket"])
+    deepest = checkpoint(top_per_group(probes, ["a_id", "tree"], [F.desc("depth")], 1, "place"))
+    in_full = deepest.where("is_full").select("a_id", "first_member")
+    candidates = deepest.where("NOT is_full").join(large(members), "bucket").select("a_id", "b_id")
+    found = _most_similar(_as_ids(with_similarity(candidates.union(in_full), sets)))
+    if not in_full.isEmpty():
+        found = _improve_exactly(checkpoint(found), in_full, sets, threshold)
+    return with_similarity(found.where(F.col("similarity") >= threshold), sets)
 
 
 def _buckets(signatures: DataFrame, id_name: str) -> DataFrame:
     """Each tree reads the signature as a ring, starting at its own place."""
     stretch = F.slice("ring", F.col("tree") * DEPTHS[0] + 1, F.col("depth"))
+    bucket = F.xxhash64("tree", stretch).alias("bucket")
     return (
         signatures.withColumn("ring", F.concat("signature", "signature"))
         .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
         .withColumn("depth", F.explode(F.lit(list(DEPTHS))))
-        .select(
-            F.col("set_id").alias(id_name),
-            "tree",
-            "depth",
-            F.xxhash64("tree", stretch).alias("bucket"),
-        )
+        .select(F.col("set_id").alias(id_name), "tree", "depth", bucket)
     )
+
+
+def _improve_exactly(
+    found: DataFrame, queries: DataFrame, sets: DataFrame, threshold: float
+) -> DataFrame:
+    """Search all sets for ones that clearly beat what was found, a high bar that prunes well."""
+    so_far = F.col("similarity")
+    bar = F.when(so_far >= threshold, so_far + SLACK).otherwise(threshold).alias("bar")
+    bars = found.join(queries, "a_id", "left_semi").select(F.col("a_id").alias("set_id"), bar)
+    catalogue = sets.where("NOT is_query").withColumn("bar", F.lit(threshold))
+    searched = checkpoint(large(sets).join(bars, "set_id").unionByName(catalogue))
+    better = similar_across(searched, F.col("bar"), F.col("is_query"))
+    return _most_similar(found.unionByName(_as_ids(better)))
+
+
+def _as_ids(pairs: DataFrame) -> DataFrame:
+    """Narrow rows to rank. Ties go by a hash of the content, since ids differ from run to run."""
+    ids = pairs.select("a.set_id", "b.set_id", "similarity", F.xxhash64("b.tokens"))
+    return ids.toDF("a_id", "b_id", "similarity", "tie_break")
+
+
+def _most_similar(scored: DataFrame) -> DataFrame:
+    order = [F.desc("similarity"), "tie_break"]
+    return top_per_group(scored, ["a_id"], order, 1, "place").drop("place")

@@ -9,6 +9,7 @@ from shelfdrift.extraction import parse_pages
 from shelfdrift.functions.dates import UTC_OFFSET, cut_to_minute, local_time, resolve_date
 from shelfdrift.functions.posts import canonical_url, compose_post_text, headline, pick_date_label
 from shelfdrift.functions.text import escape_html, null_as_empty
+from shelfdrift.operators.joins import join_on
 from shelfdrift.operators.rows import computed_once
 from shelfdrift.profiles import SOCIAL_PAGE
 
@@ -21,7 +22,7 @@ def watched_social_pages(captures: DataFrame, watchlist: DataFrame) -> DataFrame
     social = watchlist.where(F.col("source") == SOCIAL_SOURCE)
     targets = social.select(F.col("target").alias("page_url")).distinct()
     parsed = parse_pages(captures.where(F.col("html") != ""), SOCIAL_PAGE)
-    return parsed.join(targets, "page_url", "left_semi").dropDuplicates(["capture_id"])
+    return join_on(parsed, targets, ["page_url"], "left_semi").dropDuplicates(["capture_id"])
 
 
 def to_posts(articles: DataFrame, utc_offset: timedelta = UTC_OFFSET) -> DataFrame:

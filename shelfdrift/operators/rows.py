@@ -1,4 +1,4 @@
-"""Evaluating costly expressions once, and carrying equal rows as one row with a count."""
+"""Placing costly per-row work in a plan, and carrying equal rows as one row with a count."""
 
 from collections.abc import Sequence
 
@@ -23,6 +23,14 @@ def filter_here(rows: DataFrame, condition: Column) -> DataFrame:
     return computed_once(rows.withColumn("_keep", condition), "_keep").where("_keep").drop("_keep")
 
 
+def across_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all shuffle partitions, ahead of work that is large for their size.
+
+    Adaptive execution merges small partitions unless their number is stated.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def repeat_rows(counted: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     """Emit each row as often as its ``copies`` says, sorted by ``order_by`` if that is given.
 

@@ -6,8 +6,6 @@ Duplicate Detection", 2008), so common tokens never bring sets together and no p
 """
 
 from collections.abc import Sequence
-from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +15,9 @@ from shelfdrift.operators.joins import crowded_groups, join_on, large, sliced_jo
 from shelfdrift.operators.rows import computed_once
 from shelfdrift.sources.workspace import checkpoint
 
+# Filters give way by this much, so that floating point cannot cost a pair right at the threshold.
+_LEEWAY = 1e-9
+
 
 def token_sets(rows: DataFrame, tokens: Column) -> DataFrame:
     """Give each row its distinct ``tokens``, their ``size`` and a ``set_id`` that stays fixed."""
@@ -24,48 +25,56 @@ def token_sets(rows: DataFrame, tokens: Column) -> DataFrame:
     return checkpoint(numbered.withColumn("size", F.size("tokens")))
 
 
-def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Each pair ``a``, ``b`` of :func:`token_sets` whose ``similarity`` reaches the threshold."""
-    prefixes = _prefixes(sets, threshold)
-    return _verify(_ordered_candidates(prefixes, prefixes, threshold), sets, threshold)
+    sets = sets.withColumn("threshold", F.lit(threshold))
+    prefixes = _prefixes(sets)
+    return _verify(_ordered_candidates(prefixes, prefixes), sets)
+
+
+def similar_across(
+    sets: DataFrame, threshold: float | Column, is_left: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """Similar pairs of a left set ``a`` and another set ``b`` that agree in ``within``.
+
+    The threshold may be a column that is higher for some left sets than for all the others.
+    """
+    sets = sets.withColumn("threshold", F.lit(threshold))
+    prefixes = _prefixes(sets, is_left.alias("is_left"), within=within)
+    pairs = _verify(_candidates(prefixes.where("is_left"), prefixes.where("NOT is_left")), sets)
+    return pairs.where(" AND ".join(f"a.{name} <=> b.{name}" for name in within) or "true")
 
 
-def connecting_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def connecting_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """The ids ``a``, ``b`` of enough :func:`similar_pairs` to connect what all of them connect.
 
     The sets under a crowded token are first compared with one of them, the hub. Those that match
     it are connected already and skip each other, so a mass of near copies costs linear work.
     """
-    smaller = larger = prefixes = _prefixes(sets, threshold)
-    ids = [F.col(f"{side}.set_id").alias(side) for side in "ab"]
-    crowded, found = crowded_groups(prefixes, ["token"]), []
-    if not crowded.isEmpty():
-        hubs = (
-            join_on(prefixes, crowded, ["token"], "left_semi")
-            .groupBy("token")
-            .agg(F.min_by("set_id", F.xxhash64("set_id")).alias("b_id"))
-        )
-        probes = join_on(prefixes, hubs, ["token"], "left").withColumn("a_id", F.col("set_id"))
-        found.append(checkpoint(_verify(probes, sets, threshold).select(*ids)))
-        matches = found[0].toDF("a_id", "b_id").withColumn("matches_hub", F.lit(True))
-        probes = join_on(probes, large(matches), ["a_id", "b_id"], "left")
-        # A matching set looks under a second token, which only the other sets are filed under.
-        second_token = F.xxhash64("token")
-        token = F.when(F.col("matches_hub"), second_token).otherwise(F.col("token"))
-        others = probes.where(F.col("matches_hub").isNull()).withColumn("token", second_token)
-        smaller, larger = probes.withColumn("token", token), probes.unionByName(others)
-    candidates = _ordered_candidates(smaller, larger, threshold)
-    return reduce(DataFrame.union, [*found, _verify(candidates, sets, threshold).select(*ids)])
-
-
-def similar_across(
-    sets: DataFrame, threshold: Fraction, is_left: Column, within: Sequence[str]
-) -> DataFrame:
-    """Similar pairs of a left set ``a`` and another set ``b`` that agree in ``within``."""
-    prefixes = _prefixes(sets, threshold, is_left.alias("is_left"), within=within)
-    left, right = prefixes.where("is_left"), prefixes.where(~F.col("is_left"))
-    agree = F.struct(*(f"a.{c}" for c in within)) == F.struct(*(f"b.{c}" for c in within))
-    return _verify(_candidates(left, right, threshold), sets, threshold).where(agree)
+    sets = sets.withColumn("threshold", F.lit(threshold))
+
+    def links(id_pairs: DataFrame) -> DataFrame:
+        return _verify(id_pairs, sets).select("a.set_id", "b.set_id").toDF("a", "b")
+
+    prefixes = _prefixes(sets)
+    crowded = crowded_groups(prefixes, ["token"])
+    if crowded is None:
+        return links(_ordered_candidates(prefixes, prefixes))
+    hubs = (
+        join_on(prefixes, crowded, ["token"], "left_semi")
+        .groupBy("token")
+        .agg(F.min_by("set_id", F.xxhash64("set_id")).alias("b_id"))
+    )
+    probes = join_on(prefixes, hubs, ["token"], "left").withColumn("a_id", F.col("set_id"))
+    to_hubs = checkpoint(links(probes))
+    matches = to_hubs.toDF("a_id", "b_id").withColumn("matches_hub", F.lit(True))
+    probes = checkpoint(join_on(probes, large(matches), ["a_id", "b_id"], "left"))
+    # A matching set looks under a second token, which only the other sets are filed under.
+    second_token = F.xxhash64("token")
+    looked_up = F.when(F.col("matches_hub"), second_token).otherwise(F.col("token"))
+    others = probes.where(F.col("matches_hub").isNull()).withColumn("token", second_token)
+    rest = _ordered_candidates(probes.withColumn("token", looked_up), probes.union(others))
+    return to_hubs.union(links(rest))
 
 
 def with_similarity(id_pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -78,43 +87,60 @@ def with_similarity(id_pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return computed_once(pairs.select("a", "b", similarity), "similarity")
 
 
-def _prefixes(
-    sets: DataFrame, threshold: Fraction, *carried: Column, within: Sequence[str] = ()
-) -> DataFrame:
-    """Each set's rarest tokens, with the number of tokens ``remaining`` from each one on."""
-    postings = sets.select("*", F.explode("tokens").alias("token")).select(
-        "set_id", "size", *carried, F.xxhash64(*within, "token").alias("token")
+def _prefixes(sets: DataFrame, *carried: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Each set's rarest shared tokens, with the number of tokens ``remaining`` from each one on.
+
+    Every token also flips one of the 64 ``bits`` of its set, so two sets differ in at least as many
+    tokens as their bits do.
+    """
+    bits = F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, hash(token) & 63))")
+    token = F.xxhash64(*within, "token").alias("token")
+    postings = (
+        sets.withColumn("bits", bits)
+        .withColumn("token", F.explode("tokens"))
+        .select("set_id", "size", "threshold", "bits", token, *carried)
     )
     shared = postings.groupBy("token").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "token")
+    remaining = F.col("remaining")
     return checkpoint(
         join_on(postings, large(shared), ["token"])
         .withColumn("remaining", F.row_number().over(commonest_first))
-        .where(F.col("remaining") * threshold.denominator >= F.col("size") * threshold.numerator)
+        .where(_can_reach(remaining, both_sizes=F.col("size") + remaining))
         .drop("count")
     )
 
 
-def _ordered_candidates(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each candidate pair once. The smaller set must meet its partner even earlier in its prefix."""
-    early = smaller.where(_can_reach(threshold, F.col("remaining"), 2 * F.col("size")))
-    return _candidates(early, larger, threshold).where("(a_size, a_id) < (b_size, b_id)")
+def _ordered_candidates(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """Each candidate pair once. The smaller set must meet its partner even earlier."""
+    early = smaller.where(_can_reach(F.col("remaining"), both_sizes=2 * F.col("size")))
+    return _candidates(early, larger).where("a_size < b_size OR (a_size = b_size AND a_id < b_id)")
+
 
+def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ids of the pairs that share a prefix token and that no cheap bound rules out."""
 
-def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    def entries(prefixes: DataFrame, side: str) -> DataFrame:
-        named = prefixes.select("token", "set_id", "size", "remaining")
-        return named.toDF("token", f"{side}_id", f"{side}_size", f"{side}_remaining")
+    def entry(side: str) -> list[str]:
+        described = (f"{name} AS {side}_{name}" for name in ("size", "remaining", "bits"))
+        return ["token", f"set_id AS {side}_id", *described]
 
-    crowded = crowded_groups(left, ["token"])
-    met = sliced_join(entries(left, "a"), entries(right, "b"), ["token"], crowded)
-    most_shared = F.least("a_remaining", "b_remaining")
-    return met.where(_can_reach(threshold, most_shared, F.col("a_size") + F.col("b_size")))
+    left, right = left.selectExpr(*entry("a"), "threshold"), right.selectExpr(*entry("b"))
+    both_sizes = F.col("a_size") + F.col("b_size")
+    early_enough = _can_reach(F.least("a_remaining", "b_remaining"), both_sizes)
+    keys, crowded = ["token"], crowded_groups(left, ["token"])
+    if crowded is not None:
+        # Ruling out whole classes of sets first keeps a crowded token from pairing their members.
+        keys = ["token", "b_size", "b_remaining"]
+        classes = right.select(*keys).distinct()
+        left = sliced_join(left, classes, ["token"], crowded).where(early_enough)
+    differing = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
+    alike_enough = _can_reach((both_sizes - differing) / 2, both_sizes)
+    return sliced_join(left, right, keys, crowded).where(early_enough & alike_enough)
 
 
-def _verify(id_pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    return with_similarity(id_pairs, sets).where(F.col("similarity") >= float(threshold))
+def _verify(id_pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    return with_similarity(id_pairs, sets).where(F.col("similarity") >= F.col("a.threshold"))
 
 
-def _can_reach(threshold: Fraction, shared: Column, both_sizes: Column) -> Column:
-    return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator
+def _can_reach(most_shared: Column, both_sizes: Column) -> Column:
+    return most_shared >= (F.col("threshold") - _LEEWAY) * (both_sizes - most_shared)

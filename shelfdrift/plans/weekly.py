@@ -37,8 +37,13 @@ class _Week:
     previous: DataFrame
     present: DataFrame
 
+    def sides(self) -> tuple[DataFrame, DataFrame]:
+        """The snapshots to compare. Pages of an unknown profile cannot be read, so it has none."""
+        return self.previous.where(F.col("profile").isin(*ALL_PROFILES)), self.present
+
     def changes(self) -> DataFrame:
-        return changes.change_log(self.previous, self.present)
+        """The counted changes of all five kinds."""
+        return changes.change_log(*self.sides())
 
 
 def weekly_shelf_run(
@@ -183,9 +188,8 @@ def dropped_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _one_kind(
     spark: SparkSession, data_dir: str, find: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    week = _read_week(spark, data_dir)
-    found = find(week.previous, week.present)
-    return repeat_rows(changes.with_report_window(found, week.previous, week.present))
+    sides = _read_week(spark, data_dir).sides()
+    return repeat_rows(changes.with_report_window(find(*sides), *sides))
 
 
 def _change_report(
@@ -233,4 +237,7 @@ def _stored_before(captures: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _of(profiles: Sequence[str], rows: DataFrame) -> DataFrame:
+    """With all profiles chosen, rows of unknown ones stay too, so that the totals reveal them."""
+    if set(profiles) == set(ALL_PROFILES):
+        return rows
     return rows.where(F.col("profile").isin(*profiles))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfdrift.functions.dates import microseconds
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import broadcast_if_small, join_on
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.workspace import checkpoint
 from shelfdrift.streaming.runtime import read_updated, update_rows
@@ -50,7 +50,7 @@ def _redraw_sessions(cards: DataFrame, table: KeyedFolder, gap: int) -> tuple[Da
     spans = cards.withColumns({"slot": slot, "started": time, "ended": time, "cards": F.lit(1)})
     arrived = fetches = checkpoint(spans.groupBy(*_SLOT, "capture_id").agg(*_span()))
     if table.live_versions():
-        touched = arrived.select(*_KEY).distinct()
+        touched = broadcast_if_small(arrived.select(*_KEY).distinct())
         fetches = arrived.unionByName(join_on(table.read(_FETCHES), touched, _KEY, "left_semi"))
     by_slot = Window.partitionBy("source").orderBy("slot")
     pause = microseconds(F.col("started")) - microseconds(F.lag("ended").over(by_slot))

@@ -1,12 +1,18 @@
-"""Exact answers to graph and least-squares problems, for small inputs."""
+"""Exact answers to similarity, graph and least-squares problems, for small inputs."""
 
 from collections.abc import Hashable, Iterable
+from functools import cache
 
 import numpy as np
 
 from tests.support.plain_jobs import grouped
 
 
+def title_similarity(left: str, right: str) -> float:
+    """The share of letter trigrams that two titles have in common."""
+    return len(_trigrams(left) & _trigrams(right)) / max(len(_trigrams(left) | _trigrams(right)), 1)
+
+
 def components(edges: Iterable[tuple[Hashable, Hashable]]) -> set[frozenset]:
     """The connected groups of nodes."""
     groups = set()
@@ -33,3 +39,9 @@ def exact_price_levels(prices: list[dict]) -> list[dict]:
     columns = ("source", "price_level", "products", "shared_products")
     rows = zip(shops, levels.tolist(), listed.tolist(), shared.tolist())
     return [dict(zip(columns, row)) for row in rows]
+
+
+@cache
+def _trigrams(title: str) -> frozenset:
+    letters = "".join(title.lower().split())
+    return frozenset(zip(letters, letters[1:], letters[2:]))

@@ -185,7 +185,7 @@ class _Maker(random.Random):
     def sheet(self) -> list[dict]:
         times = ["nan", None, "2024-1-15 9:30:05", "2024-02-30 09:30:05", "2024-01-15T09:30:05"]
         rows = []
-        for profile, sources in SOURCES.items():
+        for profile, sources in [*SOURCES.items(), ("kiosk", ["k1"])]:
             for source in self.choices([*sources[-2:], "closed"], k=150):
                 row = self.card(profile, sign="", names=WEEKLY_NAMES) | {
                     "profile": profile,

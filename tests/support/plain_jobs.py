@@ -93,7 +93,8 @@ def weekly_changes(data_dir: str) -> list[dict]:
     """The week's changes, from comparing every previous row of a shop with every present one."""
     before = grouped(previous_snapshot(data_dir), *SHOP)
     now = grouped(present_snapshot(data_dir), *SHOP)
-    changes = [change for shop in {*before, *now} for change in _compare(before[shop], now[shop])]
+    shops = [shop for shop in {*before, *now} if shop[0] in SHOPS]
+    changes = [change for shop in shops for change in _compare(before[shop], now[shop])]
     return _repeats_for_grocers_only(changes)
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from shelfdrift.models.price_tiers import best_cuts
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.exact import exact_price_levels
+from tests.support.exact import exact_price_levels, title_similarity
 from tests.support.expected import sql_result
 from tests.support.marks import on
 from tests.support.plain_jobs import grouped, pick
@@ -56,17 +56,14 @@ def test_quantiles_are_prices_of_nearly_the_right_rank(rows, data_dir):
 
 @on("similar_titles", folders=("sample", *LARGER_AND_ODD))
 def test_nearly_all_titles_get_their_best_match(rows, data_dir):
-    def trigrams(table: str) -> dict[str, set]:
-        titles = {row["sku"] for row in read_rows(data_dir, table) if row["sku"]}
-        letters = {title: "".join(title.lower().split()) for title in titles}
-        return {title: set(zip(text, text[1:], text[2:])) for title, text in letters.items()}
-
-    queries, catalogue = trigrams("darkstore_listings"), trigrams("marketplace_listings")
+    queries, catalogue = (
+        {row["sku"] for row in read_rows(data_dir, f"{profile}_listings") if row["sku"]}
+        for profile in ("darkstore", "marketplace")
+    )
     assert sorted(row["sku"] for row in rows) == sorted(queries)
     close_enough = []
     for row in rows:
-        own = queries[row["sku"]]
-        scores = {t: len(own & other) / max(len(own | other), 1) for t, other in catalogue.items()}
+        scores = {title: title_similarity(row["sku"], title) for title in catalogue}
         best, found = max(scores.values()), scores.get(row["match_sku"])
         assert row["similarity"] == found and (found is None or found >= 0.6)
         if best == 1:

@@ -8,14 +8,14 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from shelfdrift.analytics.matching import product_clusters
+from shelfdrift.analytics.matching import closest_titles, product_clusters
 from shelfdrift.analytics.pack_sizes import pack_size_lineage
 from shelfdrift.models.price_levels import shop_price_levels
-from shelfdrift.operators import joins
+from shelfdrift.operators import joins, neighbours
 from shelfdrift.operators.components import connected_components
 from shelfdrift.operators.similarity import similar_across, similar_pairs, token_sets
 from tests.support.compare import rows_of, tuples
-from tests.support.exact import components, exact_price_levels
+from tests.support.exact import components, exact_price_levels, title_similarity
 from tests.support.plain_jobs import grouped
 
 
@@ -57,8 +57,8 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, threshold, rows_per_slice
     def numbers(pairs) -> list[tuple]:
         return sorted(tuple(sorted(pair)) for pair in pairs.select("a.n", "b.n").collect())
 
-    assert numbers(similar_pairs(sets, threshold)) == expected
-    across = similar_across(sets, threshold, F.col("n") % 2 == 0, within=["block"])
+    assert numbers(similar_pairs(sets, float(threshold))) == expected
+    across = similar_across(sets, float(threshold), F.col("n") % 2 == 0, within=["block"])
     assert numbers(across) == [(i, j) for i, j in expected if (j - i) % 6 == 3]
 
 
@@ -80,6 +80,17 @@ def test_a_huge_group_of_near_copies_is_clustered_without_pairing_it(spark, shar
     assert tuples(product_clusters(names).groupBy("members").count()) == [(12_000, 12_000)]
 
 
+def test_titles_in_full_buckets_are_matched_exactly(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "FULL_BUCKET", 0)
+    chance = random.Random(4)
+    titles = ["Fine Black Tea " + "".join(chance.choices("abcde", k=9)) for _ in range(300)]
+    frames = [spark.createDataFrame(zip(part), "sku string") for part in (titles[:60], titles[60:])]
+    for row in closest_titles(*frames).collect():
+        best = max(title_similarity(row.sku, title) for title in titles[60:])
+        if best >= 0.6:
+            assert row.similarity == title_similarity(row.sku, row.match_sku) >= best - 0.05
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     edges = [*pairwise(range(200)), *((500, leaf) for leaf in range(501, 700)), (900, 901), (901, 900)]
     frame = spark.createDataFrame([*edges, (999, 999)], "a bigint, b bigint")
