@@ -37,7 +37,7 @@ def product_lifecycle(prices: DataFrame, quiet_runs: int = 3) -> DataFrame:
 
 
 def launch_rollout(prices: DataFrame, opening_runs: int = 2) -> DataFrame:
-    """How products spread week by week that no shop had in its first runs and several list later."""
+    """The weekly spread of products that several shops list, none of them in its first runs."""
     in_shop = Window.partitionBy(*SHOP_PRODUCT).orderBy("snapshot_date")
     week_before = F.col("week_before")
     weekly = (

@@ -27,7 +27,7 @@ _SHORT_NAME = 3 * (_SHARED_PER_ODD_WORD + 1) - 1
 
 
 def renamed_listings(prices: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """For each dropped product, the most similarly named new one of the same size and list price."""
+    """For each dropped product, the most alike new one of the same size and list price."""
     leaves = F.when(in_run(1, "run_no").isNull(), F.col("next_run"))
     arrives = F.when(in_run(-1, "run_no").isNull() & (F.col("run_no") > 1), F.col("snapshot_date"))
     moves = F.array(

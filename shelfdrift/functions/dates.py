@@ -57,7 +57,7 @@ def parse_report_time(text: Column) -> Column:
 
 
 def resolve_relative_date(label: Column, as_of: Column) -> Column:
-    """The date meant by a label such as ``5 h`` or ``2 d`` that was seen at local time ``as_of``."""
+    """The date meant by a label such as ``5 h`` or ``2 d``, seen at local time ``as_of``."""
     count, unit = (_label_part(label, _RELATIVE, group) for group in (1, 2))
     count = count.try_cast("int")
     unit_seconds = F.create_map(*(F.lit(item) for pair in UNIT_SECONDS.items() for item in pair))

@@ -1,4 +1,4 @@
-"""The list price that a product's name and pack size suggest, to judge launches and mispricing.
+"""The list price that a product's name and pack size suggest, to assess launches and mispricing.
 
 The logarithm of the price is modelled as one effect per word of the name, such as a brand or a
 category, plus a slope on the logarithm of the amount, since large packs are cheaper per unit.

@@ -35,7 +35,7 @@ class _Theme(NamedTuple):
 
 
 def themed_posts(ledger: DataFrame, seed: int = 1) -> DataFrame:
-    """Each post once, by its first text, with its ``week`` and a ``theme`` named by typical words."""
+    """Each post once, by its first text, with its ``week`` and a ``theme`` named by its words."""
     first_text = F.min(F.struct("report_time", "post_text"))["post_text"]
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]{3,}"), 0))
     posts = checkpoint(
@@ -75,7 +75,8 @@ def _shared_vocabulary(posts: DataFrame) -> list[str]:
         .count()
         .groupBy("word")
         .agg(F.sum("count").alias("posts"), F.max("count").alias("on_one_page"))
-        .where((F.col("posts") >= 2) & (F.col("on_one_page") <= most_from_one_page * F.col("posts")))
+        .where(F.col("posts") >= 2)
+        .where(F.col("on_one_page") <= most_from_one_page * F.col("posts"))
         .orderBy(F.desc("posts"), "word")
         .limit(VOCABULARY_SIZE)
     )
@@ -85,7 +86,8 @@ def _shared_vocabulary(posts: DataFrame) -> list[str]:
 def _cluster(posts: DataFrame, vocabulary: list[str], seed: int) -> tuple[DataFrame, list[_Theme]]:
     """The posts with their ``cluster``, null if they have none of the words, and the themes."""
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(posts))
+    to_unit_length = Normalizer(inputCol="counts", outputCol="features")
+    vectors = to_unit_length.transform(counter.transform(posts))
     has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
     learner = KMeans(k=CLUSTERS, seed=seed, maxIter=10, solver="row")
     model = learner.fit(vectors.where(has_words))

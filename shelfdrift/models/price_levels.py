@@ -20,7 +20,7 @@ MAX_STEPS = 2000
 
 
 def shop_price_levels(prices: DataFrame) -> DataFrame:
-    """Each shop's ``price_level``; shops connected by shared products have a geometric mean of 1."""
+    """Each shop's ``price_level``; shops linked by shared products have a geometric mean of 1."""
     observed = checkpoint(
         prices.groupBy(*SHOP_PRODUCT).agg(
             F.avg(F.log(F.col("list_price").cast("double"))).alias("log_price")
@@ -53,7 +53,7 @@ def shop_price_levels(prices: DataFrame) -> DataFrame:
 
 
 def _shop_effects(shared: DataFrame) -> DataFrame:
-    """Diagonally preconditioned conjugate gradients in the one-pass form of Chronopoulos and Gear."""
+    """Preconditioned conjugate gradients in the one-pass form of Chronopoulos and Gear (1989)."""
     residual, probe, response = F.col("residual"), F.col("probe"), F.col("response")
     state = shared.groupBy("source").agg(
         F.count("*").alias("products"),

@@ -28,7 +28,7 @@ def term(name: str, value: Column) -> Column:
 
 
 def classify(examples: DataFrame, is_training: Column, model_dir: str, penalty: float) -> DataFrame:
-    """Add a ``score`` from 0 to 1 that ``label`` is 1. With nothing to learn from it is one half."""
+    """Add the chance, ``score``, that ``label`` is 1; one half if there is nothing to learn."""
     training = examples.where(is_training & F.col("label").isin(0, 1))
     model = fit_and_store(LogisticRegression(family="binomial"), training, model_dir, penalty)
     if model is None:

@@ -77,7 +77,7 @@ def value_changes(
     The previous side is first reduced to its distinct values. A present listing then meets at most
     one equal value, so the join produces little that the report does not show.
     """
-    per_kind = ", ".join(f"'{label}', string({held}), string({value})" for label, held, value in kinds)
+    per_kind = ", ".join(f"'{k.label}', string({k.held}), string({k.compared})" for k in kinds)
     facets = F.expr(f"stack({len(kinds)}, {per_kind}) AS (attr_changed, held, value)")
     name = [*scope, "keyword", "basepack"]
     match = [*name, "attr_changed", "held"]

@@ -16,7 +16,7 @@ from shelfdrift.sources.workspace import as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that the edges ``a``, ``b`` link to another, with a node of its ``component``."""
+    """Each ``node`` that edges ``a``, ``b`` link to another, and the name of its ``component``."""
     passes = []
     edges = _simplified(edges)
     while not passes or not edges.isEmpty():

@@ -77,5 +77,6 @@ def has_price() -> Column:
 
 def with_pack_size(listings: DataFrame) -> DataFrame:
     """Split ``sku`` into its pack size, ``grammage``, and the rest, ``basepack``."""
-    sized = computed_once(listings.withColumn("grammage", extract_grammage(F.col("sku"))), "grammage")
+    sized = listings.withColumn("grammage", extract_grammage(F.col("sku")))
+    sized = computed_once(sized, "grammage")
     return sized.withColumn("basepack", derive_basepack(F.col("sku"), F.col("grammage")))

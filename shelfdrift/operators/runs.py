@@ -1,8 +1,9 @@
 """The calendar of a shop's runs. Shops are scraped on different days and sometimes miss a week."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfdrift.operators.joins import broadcast_if_small
@@ -10,6 +11,12 @@ from shelfdrift.operators.joins import broadcast_if_small
 RUN = ["source", "snapshot_date"]
 
 
+def dated_between(since: date | None, until: date | None) -> Column:
+    """Whether a row's run lies in a range of dates, ends included; a missing end is open."""
+    day = F.col("snapshot_date")
+    return (day >= since if since else F.lit(True)) & (day <= until if until else F.lit(True))
+
+
 def run_calendar(rows: DataFrame, series: Sequence[str] = ("source",)) -> DataFrame:
     """A lookup table that places each ``snapshot_date`` of a series among the series' runs.
 

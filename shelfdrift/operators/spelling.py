@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def within_one_edit(left: DataFrame, left_word: str, right: DataFrame, right_word: str) -> DataFrame:
+def within_one_edit(
+    left: DataFrame, left_word: str, right: DataFrame, right_word: str
+) -> DataFrame:
     """Join rows whose words have a Levenshtein ``distance`` of 0 or 1.
 
     Two words that close are equal once at most one character is deleted from each, so candidates

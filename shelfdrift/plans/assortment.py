@@ -10,8 +10,7 @@ from shelfdrift.plans.inputs import (
     read_listings,
     snapshot_rows,
 )
-from shelfdrift.sources.versions import VersionedFolder
-from shelfdrift.sources.workspace import output_folder
+from shelfdrift.sources.versions import versioned_output
 
 
 def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def approx_assortment_size(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate the distinct titles per keyword and week from stored, mergeable sketches."""
-    folder = VersionedFolder(spark, f"{output_folder(spark, output_dir, 'titles')}/title_sketches")
+    folder = versioned_output(spark, output_dir, "title_sketches")
     stored = folder.publish({"sketches": assortment.title_sketches(read_listings(spark, data_dir))})
     return assortment.assortment_size(stored.read("sketches"))
 

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfdrift.analytics import price_periods, products
 from shelfdrift.functions.dates import week_of
 from shelfdrift.operators import shelf, summaries
-from shelfdrift.operators.runs import RUN
+from shelfdrift.operators.runs import RUN, dated_between
 from shelfdrift.operators.snapshots import SHOP_RUN, clean_listings, count_copies
 from shelfdrift.plans.inputs import (
     all_changes,
@@ -19,7 +19,7 @@ from shelfdrift.plans.inputs import (
 )
 from shelfdrift.plans.outputs import by_run, change_log_table, store_snapshots
 from shelfdrift.sources.keyed import ROWS
-from shelfdrift.sources.versions import VersionedFolder
+from shelfdrift.sources.versions import versioned_output
 from shelfdrift.sources.workspace import as_table, checkpoint, output_folder
 
 
@@ -34,9 +34,9 @@ def build_snapshots(
 
     Only the runs from ``since`` to ``until`` are built, returned and replaced.
     """
-    cards = listings_to_parse(spark, data_dir).where(_dated(since, until))
+    cards = listings_to_parse(spark, data_dir).where(dated_between(since, until))
     snapshots = count_copies(clean_listings(cards, read_brands(spark, data_dir)))
-    runs = read_listings(spark, data_dir).where(_dated(since, until))
+    runs = read_listings(spark, data_dir).where(dated_between(since, until))
     output_dir = output_folder(spark, output_dir, "history")
     return store_snapshots(output_dir, runs, snapshots, cards).read(ROWS)
 
@@ -52,8 +52,8 @@ def change_log_backfill(
 
     Only the runs from ``since`` to ``until`` are compared, returned and replaced.
     """
-    changes = all_changes(spark, data_dir).where(_dated(since, until))
-    runs = read_listings(spark, data_dir).select(*SHOP_RUN).where(_dated(since, until))
+    changes = all_changes(spark, data_dir, until).where(dated_between(since, until))
+    runs = read_listings(spark, data_dir).select(*SHOP_RUN).where(dated_between(since, until))
     table = change_log_table(spark, output_folder(spark, output_dir, "history"))
     return table.replace(runs, {ROWS: by_run(changes)}).read(ROWS)
 
@@ -66,8 +66,8 @@ def change_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_shelf_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the snapshots, a calendar week at a time, into a table of each listing's latest state."""
-    folder = VersionedFolder(spark, f"{output_folder(spark, output_dir, 'history')}/shelf")
+    """Merge the snapshots, one week at a time, into a table of each listing's latest state."""
+    folder = versioned_output(spark, output_dir, "shelf")
     weekly = snapshot_rows(spark, data_dir).withColumn("week", week_of("snapshot_date"))
     staged = as_table(weekly.drop("sku", "own_brand").hint("rebalance", "week"), ["week"])
     weeks = [row["week"] for row in staged.select("week").distinct().collect()]
@@ -85,7 +85,7 @@ def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Runs that ``output_dir`` already holds are not read again. If a run turns up that is older
     than a stored one of its shop, the periods are rebuilt from all listings.
     """
-    folder = VersionedFolder(spark, f"{output_folder(spark, output_dir, 'history')}/price_history")
+    folder = versioned_output(spark, output_dir, "price_history")
     listings, brands = listings_to_parse(spark, data_dir), read_brands(spark, data_dir)
     runs = read_listings(spark, data_dir).select(*RUN).distinct()
 
@@ -106,8 +106,3 @@ def _has_late_run(runs: DataFrame, stored_runs: DataFrame) -> bool:
     latest = stored_runs.groupBy("source").agg(F.max("snapshot_date").alias("latest"))
     pending = runs.join(stored_runs, RUN, "left_anti").join(latest, "source")
     return not pending.where(F.col("snapshot_date") < F.col("latest")).isEmpty()
-
-
-def _dated(since: date | None, until: date | None) -> Column:
-    day = F.col("snapshot_date")
-    return (day >= since if since else F.lit(True)) & (day <= until if until else F.lit(True))

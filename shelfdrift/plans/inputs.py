@@ -1,12 +1,14 @@
 """The steps from a data folder to the frames that many jobs start from."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfdrift.analytics import products
 from shelfdrift.operators.changes import change_history
 from shelfdrift.operators.listings import pool_listings
+from shelfdrift.operators.runs import dated_between
 from shelfdrift.operators.snapshots import clean_listings, count_copies
 from shelfdrift.profiles import ALL_PROFILES
 from shelfdrift.sources.tables import read_for_parsing, read_table
@@ -17,7 +19,8 @@ def read_listings(
     spark: SparkSession, data_dir: str, profiles: Iterable[str] = ALL_PROFILES
 ) -> DataFrame:
     """The listing history of some profiles as one table."""
-    return pool_listings({name: read_table(spark, data_dir, f"{name}_listings") for name in profiles})
+    tables = {name: read_table(spark, data_dir, f"{name}_listings") for name in profiles}
+    return pool_listings(tables)
 
 
 def listings_to_parse(
@@ -43,9 +46,10 @@ def shared_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(snapshot_rows(spark, data_dir).drop("profile", "sku", "report_time"))
 
 
-def all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counted changes of every run against the run before it."""
-    return change_history(checkpoint(count_copies(snapshot_rows(spark, data_dir).drop("sku"))))
+def all_changes(spark: SparkSession, data_dir: str, until: date | None = None) -> DataFrame:
+    """The counted changes of every run, up to a date if given, against the run before it."""
+    snapshots = snapshot_rows(spark, data_dir).where(dated_between(None, until))
+    return change_history(checkpoint(count_copies(snapshots.drop("sku"))))
 
 
 def prices_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

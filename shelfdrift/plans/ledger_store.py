@@ -1,15 +1,14 @@
-"""The stored ledger of posts. Each version holds the whole ledger and the scans that it applied."""
+"""The stored ledger of posts. Each version holds the whole ledger and all scans applied so far."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfdrift.operators.joins import broadcast_if_small
 from shelfdrift.operators.ledger import SCAN
 from shelfdrift.sources.tables import read_ledger
-from shelfdrift.sources.versions import VersionedFolder
-from shelfdrift.sources.workspace import output_folder
+from shelfdrift.sources.versions import stack_versions, versioned_output
 
 _LOG = logging.getLogger(__name__)
 
@@ -19,29 +18,34 @@ class LedgerStore:
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
         self._initial = read_ledger(spark, data_dir)
-        self._folder = VersionedFolder(spark, f"{output_folder(spark, output_dir, 'posts')}/ledger")
+        self._folder = versioned_output(spark, output_dir, "ledger")
 
     def ledger(self) -> DataFrame:
         """The latest complete ledger."""
         latest = self._folder.latest()
         return latest.read("ledger") if latest else self._initial
 
+    def scans(self) -> DataFrame | None:
+        """Every applied scan, with the posts that it ``added`` and the ``version`` that took it."""
+        latest = self._folder.latest()
+        return latest.read("scans") if latest else None
+
     def pending(self, rows: DataFrame) -> DataFrame:
-        """The rows of scans that no complete version has applied."""
-        applied = self.across_versions("scans")
-        return rows if applied is None else rows.join(applied, SCAN, "left_anti")
+        """The rows of scans that have not been applied."""
+        applied = self.scans()
+        if applied is None:
+            return rows
+        return rows.join(broadcast_if_small(applied), SCAN, "left_anti")
 
     def publish(self, ledger: DataFrame, scans: DataFrame, **tables: DataFrame) -> None:
         """Store the ledger after ``scans`` together with any tables that belong to that step."""
+        scans = scans.withColumn("version", F.lit(self._folder.next_number()))
+        if (applied := self.scans()) is not None:
+            scans = applied.unionByName(scans).hint("rebalance")
         version = self._folder.publish({"ledger": ledger, "scans": scans, **tables})
         if _LOG.isEnabledFor(logging.INFO):
             _LOG.info("the ledger in %s has %d rows", version.path, version.read("ledger").count())
 
-    def across_versions(self, name: str) -> DataFrame | None:
-        """A table from all versions that have it, with their ``version``; none if there are none."""
-        frames = [
-            version.read(name).withColumn("version", F.lit(version.number))
-            for version in self._folder.versions()
-            if name in version.tables
-        ]
-        return reduce(DataFrame.unionByName, frames) if frames else None
+    def across_versions(self, name: str) -> DataFrame:
+        """A table from all the versions that have it, each row with its ``version``."""
+        return stack_versions(self._folder.versions(), name)

@@ -15,8 +15,8 @@ from shelfdrift.operators.listings import (
 )
 from shelfdrift.plans.inputs import listings_to_parse, read_brands, read_listings
 from shelfdrift.profiles import GROCER, MARKETPLACE
-from shelfdrift.sources.versions import VersionedFolder
-from shelfdrift.sources.workspace import checkpoint, output_folder
+from shelfdrift.sources.versions import versioned_output
+from shelfdrift.sources.workspace import checkpoint
 
 
 def accumulate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def novelty_cutoff(spark: SparkSession, data_dir: str, output_dir: str | None =
     """End each marketplace search at its first stale page, and store the cards before it."""
     listings = read_listings(spark, data_dir, ["marketplace"])
     novelty = checkpoint(paging.page_novelty(listings))
-    folder = VersionedFolder(spark, f"{output_folder(spark, output_dir, 'cutoff')}/kept_cards")
+    folder = versioned_output(spark, output_dir, "kept_cards")
     folder.publish({"cards": paging.on_kept_pages(listings, novelty).distinct()})
     return paging.novelty_report(listings, novelty)
 

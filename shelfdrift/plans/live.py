@@ -31,7 +31,7 @@ def stream_new_posts(
     articles = _stream(spark, data_dir, "raw_posts", output_dir, arrivals)
     posts = first_sightings(articles, read_ledger(spark, data_dir))
     runtime.append_rows(posts, output_dir, every).awaitTermination()
-    return runtime.read_appended(posts, output_dir)
+    return runtime.read_appended(spark, output_dir, posts.schema)
 
 
 def stream_capture_ingest(
@@ -47,7 +47,7 @@ def stream_capture_ingest(
     watchlist = read_table(spark, data_dir, "watchlist")
     cards = priced_cards(captures, watchlist, read_brands(spark, data_dir))
     runtime.append_rows(cards, output_dir, every).awaitTermination()
-    return runtime.read_appended(cards, output_dir)
+    return runtime.read_appended(spark, output_dir, cards.schema)
 
 
 def stream_price_changes(

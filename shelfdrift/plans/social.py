@@ -11,8 +11,8 @@ from shelfdrift.operators import ledger, posts
 from shelfdrift.plans.inputs import prices_by_date
 from shelfdrift.plans.ledger_store import LedgerStore
 from shelfdrift.sources.tables import read_for_parsing, read_ledger, read_table
-from shelfdrift.sources.versions import VersionedFolder
-from shelfdrift.sources.workspace import checkpoint, output_folder
+from shelfdrift.sources.versions import versioned_output
+from shelfdrift.sources.workspace import checkpoint
 
 _WEEKLY_TOTALS = "week date, scans bigint, added bigint, ledger_rows bigint, flagged_new bigint"
 
@@ -61,7 +61,8 @@ def select_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each scanned page's last scan would announce, with a headline for each post."""
     known, scans = read_ledger(spark, data_dir), read_table(spark, data_dir, "raw_posts")
     merged = ledger.merge_ledger(known, ledger.added_posts(_posts(spark, data_dir), known), scans)
-    return ledger.select_new_posts(merged, scans).withColumn("headline", headline(F.col("post_text")))
+    announced = ledger.select_new_posts(merged, scans)
+    return announced.withColumn("headline", headline(F.col("post_text")))
 
 
 def ledger_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,7 +75,7 @@ def ledger_versions(spark: SparkSession, data_dir: str, output_dir: str | None =
         so_far = scan_week <= week
         merged = ledger.merge_ledger(known, added.where(so_far), scans.where(so_far))
         store.publish(merged, scans.where(scan_week == week))
-    applied = store.across_versions("scans")
+    applied = store.scans()
     if applied is None:
         return spark.createDataFrame([], _WEEKLY_TOTALS)
     weeks = applied.groupBy(scan_week).agg(
@@ -91,9 +92,8 @@ def ledger_versions(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def compact_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a copy of the ledger with one row per post and text; the ledger stays as it is."""
-    output_dir = output_folder(spark, output_dir, "posts")
     compacted = ledger.compact_ledger(LedgerStore(spark, data_dir, output_dir).ledger())
-    folder = VersionedFolder(spark, f"{output_dir}/compacted_ledger")
+    folder = versioned_output(spark, output_dir, "compacted_ledger")
     return folder.publish({"posts": compacted}).read("posts")
 
 
@@ -135,9 +135,9 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _monitor(spark: SparkSession, data_dir: str, output_dir: str | None) -> LedgerStore:
     store = LedgerStore(spark, data_dir, output_dir)
-    captures = store.pending(read_for_parsing(spark, data_dir, "social_captures"))
+    captures = read_for_parsing(spark, data_dir, "social_captures")
     watchlist = read_table(spark, data_dir, "watchlist")
-    pages = checkpoint(posts.watched_social_pages(captures, watchlist))
+    pages = checkpoint(posts.watched_social_pages(store.pending(captures), watchlist))
     known = store.ledger()
     added, scans = _additions(explode_cards(pages), known, scanned=pages)
     outbox = posts.post_digest(added, pages)

@@ -24,7 +24,7 @@ from shelfdrift.plans.outputs import snapshot_table, store_report, store_snapsho
 from shelfdrift.profiles import ALL_PROFILES, shop_profiles
 from shelfdrift.sources.keyed import ROWS
 from shelfdrift.sources.tables import check_schemas, read_for_parsing, read_sheet, read_table
-from shelfdrift.sources.versions import VersionedFolder
+from shelfdrift.sources.versions import versioned_output
 from shelfdrift.sources.workspace import checkpoint, checkpoint_all, output_folder, side_by_side
 
 
@@ -126,7 +126,7 @@ def load_previous_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count own-brand and competitor changes per keyword and kind, and store the sheet as CSV."""
     counted = checkpoint(_read_week(spark, data_dir).changes())
-    folder = VersionedFolder(spark, f"{output_folder(spark, output_dir, 'pivot')}/summaries")
+    folder = versioned_output(spark, output_dir, "summaries")
     folder.publish({"summary": summary_sheet(counted)})
     return summaries.change_pivot(counted)
 
@@ -140,7 +140,7 @@ def change_digest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write each shop's weekly message to an outbox table. Nothing is sent."""
     week = _read_week(spark, data_dir)
     digest = summaries.change_digest(summaries.change_summary(week.changes()), week.pages)
-    folder = VersionedFolder(spark, f"{output_folder(spark, output_dir, 'digest')}/digests")
+    folder = versioned_output(spark, output_dir, "digests")
     return folder.publish({"outbox": digest}).read("outbox")
 
 

@@ -5,13 +5,12 @@ stop cannot leave a key missing, and a key whose new content is empty loses its
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfdrift.sources.versions import Output, Version, VersionedFolder
+from shelfdrift.sources.versions import Output, Version, VersionedFolder, stack_versions
 
 ROWS = "rows"
 _COVERED = "covered"
@@ -42,8 +41,8 @@ class KeyedFolder:
         newest, *older = versions
         if not older:
             return newest.read(name)
-        replacements = _stack(versions[:-1], _COVERED).alias("later")
-        stored = _stack(older, name).alias("stored")
+        replacements = stack_versions(versions[:-1], _COVERED).alias("later")
+        stored = stack_versions(older, name).alias("stored")
         replaced = [F.col(f"stored.{column}") == F.col(f"later.{column}") for column in self.key]
         replaced.append(F.col("stored.version") < F.col("later.version"))
         kept = stored.join(replacements, replaced, "left_anti").drop("version")
@@ -61,12 +60,13 @@ class KeyedFolder:
     def compact(self) -> None:
         """Rewrite the present content as one version, after which older ones are not read."""
         versions = self.live_versions()
-        if len(versions) > 1:
-            names = [name for name in versions[0].tables if name != _COVERED]
-            tables = {name: self.read(name).hint("rebalance", *self.key) for name in names}
-            self.folder.publish(tables, **versions[0].labels)
-
-
-def _stack(versions: Sequence[Version], name: str) -> DataFrame:
-    frames = [each.read(name).withColumn("version", F.lit(each.number)) for each in versions]
-    return reduce(DataFrame.unionByName, frames)
+        if len(versions) < 2:
+            return
+        tables = {}
+        for name, described in versions[0].tables.items():
+            if name != _COVERED:
+                folders = described["partition_by"]
+                rows = self.read(name).hint("rebalance", *self.key)
+                rows = rows.sortWithinPartitions(*folders, *self.key)
+                tables[name] = Output(rows, partition_by=folders)
+        self.folder.publish(tables, **versions[0].labels)

@@ -61,7 +61,7 @@ def worthwhile_tasks(spark: SparkSession, size_in_bytes: int) -> int:
 def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV exports of last week's sheet, every cell as text.
 
-    Others keep that sheet, so its columns are found by their headings, and further ones are ignored.
+    Others keep that sheet, so columns are found by their headings and further ones are ignored.
     """
     return _read_csv(spark, path).select(*StructType.fromDDL(SCHEMAS["previous_listings"]).names)
 

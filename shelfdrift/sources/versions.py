@@ -7,18 +7,19 @@ loses only the unfinished one. A folder has one writer at a time.
 
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfdrift.sources import files
 from shelfdrift.sources.tables import CSV_OPTIONS
-from shelfdrift.sources.workspace import side_by_side
+from shelfdrift.sources.workspace import output_folder, side_by_side
 
 MANIFEST = "_MANIFEST.json"
 
@@ -38,6 +39,11 @@ class Output:
         writer = self.rows.write.format(self.format).options(**_FORMAT_OPTIONS[self.format])
         writer.partitionBy(*self.partition_by).save(path)
 
+    def description(self) -> dict[str, Any]:
+        """What the manifest records about the table."""
+        schema = self.rows.schema.jsonValue()
+        return {"format": self.format, "partition_by": list(self.partition_by), "schema": schema}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -76,9 +82,13 @@ class VersionedFolder:
         """The newest complete version, if there is one."""
         return next(self.versions(), None)
 
+    def next_number(self) -> int:
+        """The number that the next version gets, which skips those of unfinished ones."""
+        return max(self._numbers(), default=0) + 1
+
     def publish(self, tables: Mapping[str, DataFrame | Output], **labels: Any) -> Version:
         """Store tables as the next version; they become visible together."""
-        number = self._next_number()
+        number = self.next_number()
         path = self._path(number)
         outputs = {
             name: table if isinstance(table, Output) else Output(table)
@@ -86,15 +96,12 @@ class VersionedFolder:
         }
         writes = [partial(output.write, f"{path}/{name}") for name, output in outputs.items()]
         side_by_side(self.spark, writes)
-        described = {
-            name: {"format": output.format, "schema": output.rows.schema.jsonValue()}
-            for name, output in outputs.items()
-        }
+        described = {name: output.description() for name, output in outputs.items()}
         return self._complete(number, tables=described, labels=labels)
 
     def publish_model(self, model: MLWritable) -> str:
         """Store a trained model as the next version and return the path to load it from."""
-        number = self._next_number()
+        number = self.next_number()
         model.save(f"{self._path(number)}/model")
         return f"{self._complete(number, tables={}, labels={}).path}/model"
 
@@ -103,12 +110,24 @@ class VersionedFolder:
         files.publish_text(self.spark, f"{path}/{MANIFEST}", json.dumps(manifest))
         return Version(self.spark, path, number, **manifest)
 
-    def _next_number(self) -> int:
-        return max(self._numbers(), default=0) + 1
-
     def _numbers(self) -> list[int]:
         names = files.child_names(self.spark, self.root)
         return [int(name[1:]) for name in names if re.fullmatch("v[0-9]{6,}", name)]
 
     def _path(self, number: int) -> str:
         return f"{self.root}/v{number:06d}"
+
+
+def stack_versions(versions: Iterable[Version], name: str) -> DataFrame:
+    """A table from all the given versions that have it, each row with its ``version`` number."""
+    frames = [
+        version.read(name).withColumn("version", F.lit(version.number))
+        for version in versions
+        if name in version.tables
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def versioned_output(spark: SparkSession, output_dir: str | None, name: str) -> VersionedFolder:
+    """A job's named output, in the caller's folder or else in a fresh one."""
+    return VersionedFolder(spark, f"{output_folder(spark, output_dir, name)}/{name}")

@@ -33,7 +33,7 @@ def read_price_changes(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _reprice_titles(offers: DataFrame, table: KeyedFolder) -> tuple[DataFrame, dict]:
-    """Rework the whole series of each touched title, since a late price also affects the next date."""
+    """Rework each touched title's whole series, since a late price also affects the next date."""
     arrived = days = checkpoint(_lowest_per_day(offers))
     if table.live_versions():
         known = table.read().join(arrived, _TITLE, "left_semi")

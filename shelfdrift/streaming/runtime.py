@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfdrift.sources import files
 from shelfdrift.sources.keyed import KeyedFolder
@@ -16,6 +17,7 @@ from shelfdrift.sources.versions import VersionedFolder
 FILES_PER_BATCH = 1000
 # An updated table is compacted when a reader would have to combine this many versions.
 MAX_LIVE_VERSIONS = 16
+_BYTES_PER_STATE_PARTITION = 4 * 1024 * 1024
 
 # Takes a batch and the stored table; returns the keys it touched and their new rows by table name.
 Update = Callable[[DataFrame, KeyedFolder], tuple[DataFrame, dict[str, DataFrame]]]
@@ -38,15 +40,16 @@ def replay_table(
     ``parts_dir``, where a restart finds them again.
     """
     folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
-    file_count = len(rows.inputFiles())
+    file_count, size = len(rows.inputFiles()), files.size_in_bytes(spark, folder)
+    tasks = worthwhile_tasks(spark, size // batches)
     if file_count < max(batches, 2):
-        batch_bytes = files.size_in_bytes(spark, folder) // batches
-        file_count = batches * worthwhile_tasks(spark, batch_bytes)
+        file_count = batches * tasks
         cuts = VersionedFolder(spark, parts_dir)
         version = cuts.latest() or cuts.publish({table: rows.repartition(file_count)})
         folder = f"{version.path}/{table}"
+    session = _with_fewer_partitions(spark, max(tasks, size // _BYTES_PER_STATE_PARTITION))
     files_per_batch = min(math.ceil(file_count / batches), FILES_PER_BATCH)
-    return arriving_files(spark, folder, table, files_per_batch)
+    return arriving_files(session, folder, table, files_per_batch)
 
 
 def append_rows(rows: DataFrame, output_dir: str, every: str | None) -> StreamingQuery:
@@ -55,9 +58,9 @@ def append_rows(rows: DataFrame, output_dir: str, every: str | None) -> Streamin
     return _start(writer, output_dir, every)
 
 
-def read_appended(rows: DataFrame, output_dir: str) -> DataFrame:
-    """What :func:`append_rows` has stored of the stream ``rows``, in complete batches."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output_dir}/table")
+def read_appended(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
+    """What :func:`append_rows` has stored in complete batches."""
+    return spark.read.schema(schema).parquet(f"{output_dir}/table")
 
 
 def update_rows(
@@ -82,7 +85,9 @@ def update_rows(
     return _start(rows.writeStream.outputMode("update").foreachBatch(store), output_dir, every)
 
 
-def read_updated(spark: SparkSession, output_dir: str, key: Sequence[str], schema: str) -> DataFrame:
+def read_updated(
+    spark: SparkSession, output_dir: str, key: Sequence[str], schema: str
+) -> DataFrame:
     """What :func:`update_rows` has stored; before the first batch, no rows of the given schema."""
     table = KeyedFolder(spark, f"{output_dir}/table", key)
     return table.read() if table.live_versions() else spark.createDataFrame([], schema)
@@ -92,3 +97,14 @@ def _start(writer: DataStreamWriter, output_dir: str, every: str | None) -> Stre
     """Run at the interval ``every``, or without one until the files at hand are done."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
+
+
+def _with_fewer_partitions(spark: SparkSession, at_most: int) -> SparkSession:
+    """A session for a stream of known size, as every partition commits state in every batch."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    setting = "spark.sql.shuffle.partitions"
+    session.conf.set(setting, min(int(spark.conf.get(setting)), at_most))
+    return session
