@@ -30,7 +30,8 @@ def exact_price_levels(prices: list[dict]) -> list[dict]:
     for sightings in grouped(prices, "basepack", "grammage").values():
         by_shop = grouped(sightings, "source")
         places = [shops.index(source) for (source,) in by_shop]
-        logs = np.array([np.log([float(r["list_price"]) for r in s]).mean() for s in by_shop.values()])
+        asked = [[float(row["list_price"]) for row in runs] for runs in by_shop.values()]
+        logs = np.array([np.log(in_shop).mean() for in_shop in asked])
         matrix[np.ix_(places, places)] += np.eye(len(places)) - 1 / len(places)
         target[places] += logs - logs.mean()
         listed[places] += 1

@@ -109,7 +109,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         match_labels=maker.match_labels(),
         pages=[
             {"page_id": 1, "html": None},
-            {"page_id": 2, "html": "<a>x</a><ARTICLE><article><h1>A &amp; B<article><div class=ad>"},
+            {"page_id": 2, "html": "<a>x</a><ARTICLE><article><h1>A&amp;B<article><div class=ad>"},
         ],
         **{name: maker.with_repeats(rows) for name, rows in repeatable.items()},
     )
@@ -159,7 +159,8 @@ class _Maker(random.Random):
                 continue
             for keyword, pg_no in product(KEYWORDS, page_numbers):
                 if self.random() < 0.7:
-                    delay = timedelta(minutes=10 * self.randrange(9), microseconds=self.randrange(2))
+                    minutes, microseconds = 10 * self.randrange(9), self.randrange(2)
+                    delay = timedelta(minutes=minutes, microseconds=microseconds)
                     moment = datetime.combine(day, time(17, 30)) + delay
                     yield {
                         "capture_id": next(self._ids),
@@ -242,13 +243,14 @@ class _Maker(random.Random):
         cover = '<img data-imgperflogname="profileCoverPhoto" src="/c.jpg?a=1&amp;b=2">'
         body = self.choice(["", cover]) + "<main>"
         for article in scan["articles"]:
-            link = f'<a class="lk ts"{_render(attributes, article)}>{article["link_text"] or ""}</a>'
+            label = article["link_text"] or ""
+            link = f'<a class="lk ts"{_render(attributes, article)}>{label}</a>'
             body += f'<div role="article">{link}{_render(fields, article)}'
             body += self.usually("</div>", [""])
         return self.usually(body, [None, ""])
 
     def ledger(self) -> list[dict]:
-        days = [None, date(2023, 12, 17), date(2023, 12, 24), date(2023, 12, 26), date(2023, 12, 28)]
+        days = [None, *(date(2023, 12, day) for day in (17, 24, 26, 28))]
         return [
             {
                 "post_text": f"{self.choice(CAPTIONS) or ''}\n".replace("'", ""),

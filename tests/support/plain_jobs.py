@@ -98,7 +98,7 @@ def weekly_changes(data_dir: str) -> list[dict]:
     return _repeats_for_grocers_only(changes)
 
 
-def apply_scans(ledger: list[dict], scans: dict[tuple, list[dict]]) -> tuple[list[dict], list[dict]]:
+def apply_scans(ledger: list[dict], scans: dict[tuple, list]) -> tuple[list[dict], list[dict]]:
     """The final ledger and the added posts, given articles by ``(captured_at, page_url)``."""
     ledger, added = [dict(row) for row in ledger], []
     for (_, page_url), articles in sorted(scans.items()):

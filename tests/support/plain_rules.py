@@ -80,7 +80,7 @@ def label_date(label: str, seen: datetime) -> date | None:
                 year = seen.year - int(number)
                 last_day = calendar.monthrange(year, seen.month)[1]
                 return date(year, seen.month, min(seen.day, last_day))
-            case [day, month, *year] if re.fullmatch("[0-9]{1,2}( [0-9]{4})?", " ".join([day, *year])):
+            case [day, month, *year] if re.fullmatch(r"(?a)\d\d? \w+( \d{4})?", " ".join(tokens)):
                 return date(int(year[0]) if year else seen.year, months.index(month), int(day))
     except ValueError:
         return None

@@ -100,7 +100,8 @@ def test_a_large_count_is_repeated_exactly_by_several_tasks(spark):
 
 
 def test_a_search_ends_at_its_first_stale_or_missing_page(spark, tmp_path):
-    pages = {1: ["soap A", "soap B"], 2: ["soap B", "soap C", "x"], 3: ["soap A", None], 4: ["soap D"]}
+    shown = [["soap A", "soap B"], ["soap B", "soap C", "x"], ["soap A", None], ["soap D"]]
+    pages = dict(enumerate(shown, 1))
     cards = [card(title, pg_no=pg_no) for pg_no, titles in pages.items() for title in titles]
     cards += [card(f"tea {pg_no}", keyword="tea", pg_no=pg_no) for pg_no in (1, 3)]
     data_dir = write_tables(tmp_path / "in", marketplace_listings=cards)

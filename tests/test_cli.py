@@ -47,5 +47,6 @@ def test_a_new_site_needs_only_a_selector_file(spark, tmp_path):
     spec = {"card": "li", "fields": {"name": "a", "link": {"selector": "a", "attribute": "href"}}}
     (tmp_path / "site.json").write_text(json.dumps(spec))
     result = f"{tmp_path}/result"
-    main(["extract_with_selectors", data_dir, "--spec", f"{tmp_path}/site.json", "--result", result])
+    options = ["--spec", f"{tmp_path}/site.json", "--result", result]
+    main(["extract_with_selectors", data_dir, *options])
     assert tuples(spark.read.parquet(result)) == [(1, 1, "Tea", "/tea"), (1, 2, None, None)]

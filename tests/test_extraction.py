@@ -21,7 +21,8 @@ SPEC = PageSpec(
 )
 FRAGMENTS = [
     *['<div class="card">', "<DIV class='a card'>", "<div class=cards>", '<div class="card"/>'],
-    *["</div>", "</DIV >", "<p class=name>", "</p>", "<b>", "</b>", "<h1>", "</h1>", "<br>", "</br>"],
+    *["</div>", "</DIV >", "<p class=name>", "</p>"],
+    *["<b>", "</b>", "<h1>", "</h1>", "<br>", "</br>"],
     *['<a rel="x y" href="?a&amp;b>">', '<a rel="x y" href=/a/>', '<a rel="x">', "</a>"],
     *['<i style="url(&quot;/mall.png&quot;)">', '<i style="/small.png">', "<!DOCTYPE html>"],
     *["<!-- <div class=card> -->", "<script>'<p class=name></p>'</script>", "<style>a>b{}</style>"],

@@ -75,7 +75,7 @@ def test_a_very_long_title_is_read_to_its_end(spark):
 
 
 @few_large_examples
-@given(texts_of(*"1 20 ৫ . + ± g G k l ml ltr pc set GeT x 🔥".split(), " ", "  ", "\xa0", "\n", "\r"))
+@given(texts_of(*"1 20 ৫ . + ± g G k l ml ltr pc set GeT x 🔥".split(), "  ", *" \xa0\n\r"))
 def test_pack_size_agrees_with_plain_python(spark, batch):
     check(spark, name_and_size, {title: rules.pack_size(title) for title in batch})
 

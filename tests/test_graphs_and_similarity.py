@@ -1,4 +1,4 @@
-"""The iterative and pair-finding operators against brute force, on shapes that are hard for them."""
+"""The iterative and pair-finding operators against brute force, on hard shapes of data."""
 
 import random
 from decimal import Decimal
@@ -66,7 +66,7 @@ def test_clusters_of_short_and_long_names_are_exact(spark):
     family = families_of_sets(2) + [frozenset(map(str, range(n, n + 9))) for n in range(40)]
     names = [" ".join(sorted(words)) for words in family]
     links = [(names[i], names[j]) for i, j in alike(family, Fraction(4, 5))]
-    listed = spark.createDataFrame([(name, "shop") for name in names], "basepack string, source string")
+    listed = spark.createDataFrame(zip(names), "basepack string").withColumn("source", F.lit("a"))
     found = partition(product_clusters(listed), "basepack", "cluster_name")
     assert found == components([*links, *zip(names, names)])
 
@@ -92,7 +92,8 @@ def test_titles_in_full_buckets_are_matched_exactly(spark, monkeypatch):
 
 
 def test_components_of_a_chain_a_star_and_a_loop(spark):
-    edges = [*pairwise(range(200)), *((500, leaf) for leaf in range(501, 700)), (900, 901), (901, 900)]
+    star = [(500, leaf) for leaf in range(501, 700)]
+    edges = [*pairwise(range(200)), *star, (900, 901), (901, 900)]
     frame = spark.createDataFrame([*edges, (999, 999)], "a bigint, b bigint")
     assert partition(connected_components(frame), "node", "component") == components(edges)
 

@@ -33,7 +33,8 @@ def scores(result, *key: str, name: str = "score") -> dict:
 
 
 def rewritten(folder: Path, data_dir: str, table: str, change) -> str:
-    return write_tables(folder, **{table: [row | change(row) for row in read_rows(data_dir, table)]})
+    changed = [row | change(row) for row in read_rows(data_dir, table)]
+    return write_tables(folder, **{table: changed})
 
 
 @on("relevance_model", "product_match_model", "drop_risk_model", folders=("larger", "odd"))
@@ -104,7 +105,8 @@ def test_drop_risk_does_not_look_at_the_last_run(spark, rows, data_dir, tmp_path
 
     spoilt = rewritten(tmp_path, data_dir, "marketplace_listings", spoil)
     again = learning.drop_risk_model(spark, spoilt).dropna()
-    expected = scores([row for row in rows if row["dropped"] is not None], "source", "sku", name="risk")
+    known = [row for row in rows if row["dropped"] is not None]
+    expected = scores(known, "source", "sku", name="risk")
     assert scores(again, "source", "sku", name="risk") == pytest.approx(expected, abs=1e-6)
 
 
@@ -129,7 +131,8 @@ def test_fair_prices_beat_the_median_without_held_out_prices(spark, rows, tmp_pa
     assert np.abs(fair - typical).mean() < 0.35 * np.abs(median - typical).mean()
 
     pack = ("basepack", "unit", "amount")
-    spoilt = [row | {"list_price": 1.0 if row["held_out"] else row["typical_price"]} for row in rows]
+    spoilt = [row | {"list_price": 1.0} for row in parts[(True,)]]
+    spoilt += [row | {"list_price": row["typical_price"]} for row in parts[(False,)]]
     schema = "basepack string, unit string, amount decimal(18,6), list_price double"
     again = fair_prices(spark.createDataFrame(spoilt, schema), str(tmp_path))
     expected = scores(rows, *pack, name="fair_price")
@@ -168,14 +171,15 @@ def test_theme_shares_cover_every_post(rows, data_dir):
 
 
 def test_planted_rival_brands_are_found_behind_filler_and_typing_errors(spark, tmp_path):
-    forms = ["{} Rose Soap {}g", "Imported {} Mint Soap {}g", "🔥 {} Soap {} ml", "Soap {1}g by {0} "]
+    forms = ["{} Rose Soap {}g", "Fresh {} Mint Soap {}g", "🔥 {} Soap {} ml", "Soap {1}g by {0} "]
     titles = [
         form.format(brand, size)
         for brand in ("Lumo", "Zestova", "KIROVEL")
         for form in forms
         for size in (50, 75)
     ]
-    cards = [card(title, price="৳ 5") for title in [*titles, "Zestva Rose Soap", "Oneoff Soap", None]]
+    titles += ["Zestva Rose Soap", "Oneoff Soap", None]
+    cards = [card(title, price="৳ 5") for title in titles]
     cards.append(card("Zestva Rose Soap", day=date(2024, 1, 8), price="৳ 6"))
     brands = [{"priority": 1, "brand": "Lumo"}]
     data_dir = write_tables(tmp_path, grocer_listings=cards, brands=brands)

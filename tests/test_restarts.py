@@ -87,7 +87,8 @@ def test_next_week_is_compared_with_the_stored_snapshot(spark, out, tmp_path):
     next_week = week(WEEKS[1], 60)
     for _ in range(2):
         weekly.weekly_shelf_run(spark, next_week, out, against_stored=True)
-        assert tuples(stored_detail(spark, out), "attr_previous", "attr_now") == [("50.00", "60.00")]
+        changes = tuples(stored_detail(spark, out), "attr_previous", "attr_now")
+        assert changes == [("50.00", "60.00")]
 
 
 def test_unusable_cards_are_set_aside_with_their_reason(spark, odd, out):
@@ -150,7 +151,7 @@ def test_added_runs_give_the_price_history_of_a_rebuild(spark, folders, out, tmp
     assert_same_rows(history.price_history(spark, whole, out), sql_result(sample, "price_history"))
 
 
-def test_the_monitor_applies_no_scan_twice_and_repeats_no_message(spark, odd, out, tmp_path, caplog):
+def test_the_monitor_repeats_no_scan_and_no_message(spark, odd, out, tmp_path, caplog):
     ledger, messages = plain.social_monitor(odd)
     early = part_of(odd, tmp_path / "in", ["social_captures"], lambda r: r["captured_at"].day == 26)
     social.social_post_monitor(spark, early, out)

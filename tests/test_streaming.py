@@ -60,7 +60,7 @@ def test_forgetting_posts_bounds_the_state(spark, site):
         articles = runtime.arriving_files(spark, site.arrivals, "raw_posts")
         posts = first_sightings(articles, read_ledger(spark, site.data_dir), forget_after="9 days")
         runtime.append_rows(posts, site.out, every=None).awaitTermination()
-    announced = tuples(runtime.read_appended(posts, site.out), "post_text")
+    announced = tuples(runtime.read_appended(spark, site.out, posts.schema), "post_text")
     assert announced == [("a\n",), ("a\n",), ("b\n",)]
 
 
@@ -113,7 +113,8 @@ def test_offer_windows_take_late_cards_and_ignore_repeats(site):
     columns = ("window_start", "cards", "discounted", "mean_depth")
     before, discounted = MONDAY - timedelta(7), card(price="৳ 8", price_if_discounted="৳ 6")
     site.deliver("grocer_listings", discounted)
-    assert site.run(live.stream_offer_share, *columns) == [(before, 1, 1, 0.25), (MONDAY, 1, 1, 0.25)]
+    both_windows = [(before, 1, 1, 0.25), (MONDAY, 1, 1, 0.25)]
+    assert site.run(live.stream_offer_share, *columns) == both_windows
     site.deliver("grocer_listings", discounted, card(day=MONDAY - timedelta(1), price="৳ 8"))
     assert site.run(live.stream_offer_share, *columns) == [
         (before - timedelta(7), 1, 0, None),
