@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from shelfdrift.functions.text import SPACE
 
-# How far the shops' local time is ahead of the UTC of the captures.
-UTC_OFFSET = timedelta(hours=6)
-
 # Units of relative labels such as "5 h". Years ("y") go by the calendar instead.
 UNIT_SECONDS = {"s": 1, "m": 60, "h": 3600, "d": 86400, "w": 604800}
 
@@ -24,7 +21,7 @@ _RELATIVE = rf"\A{SPACE}*+([0-9]{{1,3}}){SPACE}++([smhdwy]){SPACE}*+\z"
 _CALENDAR = rf"\A{SPACE}*+([0-9]{{1,2}}){SPACE}++([a-z]++)(?:{SPACE}++([0-9]{{4}}))?{SPACE}*+\z"
 
 
-def local_time(captured_at: Column, utc_offset: timedelta = UTC_OFFSET) -> Column:
+def local_time(captured_at: Column, utc_offset: timedelta) -> Column:
     """The local wall-clock time of a UTC capture time."""
     return captured_at + _seconds(F.lit(int(utc_offset.total_seconds())))
 

@@ -6,7 +6,7 @@ gradients without ever forming their matrix, which would pair all shops that sha
 step is one pass over the observations, and only three sums leave the cluster.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.analytics.products import PRODUCT, SHOP_PRODUCT
@@ -61,18 +61,12 @@ def _shop_effects(shared: DataFrame) -> DataFrame:
         F.sum(F.col("log_price") - F.col("mean")).alias("residual"),
         *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_response")),
     )
+    sums = [F.sum(F.abs(residual)), F.sum(probe * residual), F.sum(probe * response)]
     last_norm, step = float("inf"), 1.0
     for _ in range(MAX_STEPS):
-        sums = Observation()
-        state = as_table(
-            _with_response(state.withColumn("probe", residual / F.col("diagonal")), shared).observe(
-                sums,
-                F.sum(F.abs(residual)).alias("error"),
-                F.sum(probe * residual).alias("norm"),
-                F.sum(probe * response).alias("curvature"),
-            )
-        )
-        error, norm, curvature = (sums.get[name] for name in ("error", "norm", "curvature"))
+        state = state.withColumn("probe", residual / F.col("diagonal"))
+        state = as_table(_with_response(state, shared))
+        error, norm, curvature = state.agg(*sums).first()
         if error is None or error < TOLERANCE:
             return state.select("source", "effect")
         carry = norm / last_norm

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.extraction import parse_pages
-from shelfdrift.functions.dates import UTC_OFFSET, cut_to_second, local_time
+from shelfdrift.functions.dates import cut_to_second, local_time
 from shelfdrift.operators.joins import join_on
-from shelfdrift.profiles import SHOPS
+from shelfdrift.sources.settings import SiteSettings
 
 PAGE = ["profile", "source", "snapshot_date", "keyword", "pg_no"]
 
@@ -20,23 +20,16 @@ def watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     return join_on(rows, targets, ["source", "keyword"], "left_semi")
 
 
-def parse_shop_pages(captures: DataFrame) -> DataFrame:
-    """Replace each capture's ``html`` by its ``cards``, read with its profile's selectors."""
-    return parse_pages(captures, {name: shop.page for name, shop in SHOPS.items()})
-
-
-def select_pages(
-    captures: DataFrame, watchlist: DataFrame, utc_offset: timedelta = UTC_OFFSET
-) -> DataFrame:
+def select_pages(captures: DataFrame, watchlist: DataFrame, sites: SiteSettings) -> DataFrame:
     """Per watched page, its latest fetch that has HTML, and the number of ``attempts`` at it."""
     fetches = watched(captures.withColumn("html_chars", F.length("html")).drop("html"), watchlist)
     fetches = fetches.select(*PAGE, "capture_id", "captured_at", "html_chars").distinct()
     usable = fetches.withColumn("usable", F.col("html_chars") > 0)
-    return _latest_usable(usable, ["html_chars"], utc_offset)
+    return _latest_usable(usable, ["html_chars"], sites.utc_offset)
 
 
 def select_parsed_pages(
-    captures: DataFrame, watchlist: DataFrame, utc_offset: timedelta = UTC_OFFSET
+    captures: DataFrame, watchlist: DataFrame, sites: SiteSettings
 ) -> DataFrame:
     """The pages of :func:`select_pages`, each with its ``cards``.
 
@@ -44,8 +37,9 @@ def select_parsed_pages(
     less than shuffling all HTML to find out which they are.
     """
     usable = (F.col("html") != "").alias("usable")
-    fetches = parse_shop_pages(captures.select(*PAGE, "capture_id", "captured_at", "html", usable))
-    return _latest_usable(watched(fetches, watchlist), ["cards"], utc_offset).drop("attempts")
+    pages = captures.select(*PAGE, "capture_id", "captured_at", "html", usable)
+    fetches = watched(parse_pages(pages, sites.shop_pages), watchlist)
+    return _latest_usable(fetches, ["cards"], sites.utc_offset).drop("attempts")
 
 
 def _latest_usable(fetches: DataFrame, content: Sequence[str], utc_offset: timedelta) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfdrift.operators.rows import across_tasks
+from shelfdrift.operators.rows import across_tasks, filter_here
 from shelfdrift.sources.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -64,14 +64,17 @@ def sliced_join(
     group = [name for name in crowded.columns if name != "slices"]
     slices = F.coalesce("slices", F.lit(1))
 
-    def placed(side: DataFrame, slice_no: Column) -> DataFrame:
+    def placed(side: DataFrame, slice_no: Column, name: str) -> DataFrame:
         sliced = join_on(side, crowded, group, "left").withColumn("_slice", slice_no)
-        slot = F.struct(*keys, "_slice").alias("_slot")
-        return across_tasks(sliced.select(*side.columns, slot), "_slot")
-
-    salted = placed(left, F.pmod(F.hash(*left.columns), slices))
-    copied = placed(right, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(large(copied.drop(*keys)), "_slot").drop("_slot")
+        slot = F.struct(*keys, "_slice")
+        hashed = sliced.select(*side.columns, slot.alias(name), F.xxhash64(slot).alias("_hash"))
+        return across_tasks(hashed, "_hash")
+
+    salted = placed(left, F.pmod(F.hash(*left.columns), slices), "_left")
+    copied = placed(right, F.explode(F.sequence(F.lit(0), slices - 1)), "_right")
+    # Joining on the hash alone keeps that placement; the keys themselves are checked afterwards.
+    joined = salted.join(large(copied.drop(*keys)), "_hash")
+    return filter_here(joined, F.col("_left") == F.col("_right")).drop("_hash", "_left", "_right")
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:

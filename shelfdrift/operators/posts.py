@@ -1,36 +1,36 @@
 """From articles on competitors' social pages to posts, and from new posts to messages."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.extraction import parse_pages
-from shelfdrift.functions.dates import UTC_OFFSET, cut_to_minute, local_time, resolve_date
+from shelfdrift.functions.dates import cut_to_minute, local_time, resolve_date
 from shelfdrift.functions.posts import canonical_url, compose_post_text, headline, pick_date_label
 from shelfdrift.functions.text import escape_html, null_as_empty
 from shelfdrift.operators.joins import join_on
 from shelfdrift.operators.rows import computed_once
-from shelfdrift.profiles import SOCIAL_PAGE
+from shelfdrift.sources.settings import SiteSettings
 
 # The watchlist lists social pages under this source.
 SOCIAL_SOURCE = "social"
 
 
-def watched_social_pages(captures: DataFrame, watchlist: DataFrame) -> DataFrame:
+def watched_social_pages(
+    captures: DataFrame, watchlist: DataFrame, sites: SiteSettings
+) -> DataFrame:
     """Each capture of a watched page that has HTML, once, with its ``cards`` and ``cover_url``."""
     social = watchlist.where(F.col("source") == SOCIAL_SOURCE)
     targets = social.select(F.col("target").alias("page_url")).distinct()
-    parsed = parse_pages(captures.where(F.col("html") != ""), SOCIAL_PAGE)
+    parsed = parse_pages(captures.where(F.col("html") != ""), sites.social_page)
     return join_on(parsed, targets, ["page_url"], "left_semi").dropDuplicates(["capture_id"])
 
 
-def to_posts(articles: DataFrame, utc_offset: timedelta = UTC_OFFSET) -> DataFrame:
+def to_posts(articles: DataFrame, sites: SiteSettings) -> DataFrame:
     """The articles that have a permalink, with one text, a date label and the date that it means.
 
     Articles without a link are placeholders and comments. This works row by row, also on streams.
     """
-    seen_at = local_time(F.col("captured_at"), utc_offset)
+    seen_at = local_time(F.col("captured_at"), sites.utc_offset)
     linked = (
         articles.select(
             "capture_id",

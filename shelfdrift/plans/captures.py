@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfdrift.extraction import Field, PageSpec, extract_cards, parse_pages
 from shelfdrift.operators.captures import select_pages
-from shelfdrift.profiles import DARKSTORE, GROCER, MARKETPLACE, SOCIAL_PAGE, ShopProfile
+from shelfdrift.sources.settings import read_settings
 from shelfdrift.sources.tables import read_for_parsing, read_table
 
 ARTICLE_PAGE = PageSpec(
@@ -18,35 +18,36 @@ ARTICLE_PAGE = PageSpec(
 def scan_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the result pages to process: watched keywords only, one usable fetch per page."""
     captures = read_table(spark, data_dir, "shop_captures")
-    return select_pages(captures, read_table(spark, data_dir, "watchlist"))
+    watchlist = read_table(spark, data_dir, "watchlist")
+    return select_pages(captures, watchlist, read_settings(spark, data_dir))
 
 
 def extract_grocer_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse grocer pages into cards with name, quantity, prices and button text."""
-    return _shop_cards(spark, data_dir, GROCER)
+    return _shop_cards(spark, data_dir, "grocer")
 
 
 def extract_marketplace_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse marketplace pages into cards with title, prices, voucher, rating and badges."""
-    return _shop_cards(spark, data_dir, MARKETPLACE)
+    return _shop_cards(spark, data_dir, "marketplace")
 
 
 def extract_darkstore_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse darkstore pages into cards with title, prices and offer tag."""
-    return _shop_cards(spark, data_dir, DARKSTORE)
+    return _shop_cards(spark, data_dir, "darkstore")
 
 
 def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse social pages into articles with page name, date label, link, caption and hashtags."""
-    articles = extract_cards(read_for_parsing(spark, data_dir, "social_captures"), SOCIAL_PAGE)
-    return articles.select(
-        "capture_id", "pos_in_pg", "page_url", *SOCIAL_PAGE.fields, "captured_at"
-    )
+    spec = read_settings(spark, data_dir).social_page
+    articles = extract_cards(read_for_parsing(spark, data_dir, "social_captures"), spec)
+    return articles.select("capture_id", "pos_in_pg", "page_url", *spec.fields, "captured_at")
 
 
 def extract_cover_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cover image of every captured social page."""
-    parsed = parse_pages(read_for_parsing(spark, data_dir, "social_captures"), SOCIAL_PAGE)
+    spec = read_settings(spark, data_dir).social_page
+    parsed = parse_pages(read_for_parsing(spark, data_dir, "social_captures"), spec)
     return parsed.select("capture_id", "page_url", "cover_url").distinct()
 
 
@@ -59,8 +60,9 @@ def extract_with_selectors(
     return cards.select("page_id", "pos_in_pg", *spec.fields, *spec.page_fields)
 
 
-def _shop_cards(spark: SparkSession, data_dir: str, shop: ShopProfile) -> DataFrame:
+def _shop_cards(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
+    spec = read_settings(spark, data_dir).shop_pages[profile]
     captures = read_for_parsing(spark, data_dir, "shop_captures")
-    pages = captures.where(F.col("profile") == shop.name)
-    cards = extract_cards(pages.select("capture_id", "source", "keyword", "html"), shop.page)
-    return cards.select("capture_id", "pos_in_pg", "source", "keyword", *shop.page.fields)
+    pages = captures.where(F.col("profile") == profile)
+    cards = extract_cards(pages.select("capture_id", "source", "keyword", "html"), spec)
+    return cards.select("capture_id", "pos_in_pg", "source", "keyword", *spec.fields)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfdrift.operators.listings import pool_listings
 from shelfdrift.plans.inputs import read_brands
+from shelfdrift.sources.settings import read_settings
 from shelfdrift.sources.tables import read_ledger, read_table
 from shelfdrift.sources.workspace import output_folder
 from shelfdrift.streaming import runtime
@@ -29,7 +30,7 @@ def stream_new_posts(
     """Announce each competitor post once, the first time it is seen, across restarts."""
     output_dir = output_folder(spark, output_dir, "new-posts")
     articles = _stream(spark, data_dir, "raw_posts", output_dir, arrivals)
-    posts = first_sightings(articles, read_ledger(spark, data_dir))
+    posts = first_sightings(articles, read_ledger(spark, data_dir), read_settings(spark, data_dir))
     runtime.append_rows(posts, output_dir, every).awaitTermination()
     return runtime.read_appended(spark, output_dir, posts.schema)
 
@@ -44,8 +45,8 @@ def stream_capture_ingest(
     """Turn shop pages into priced, brand-tagged cards as they arrive, each exactly once."""
     output_dir = output_folder(spark, output_dir, "cards")
     captures = _stream(spark, data_dir, "shop_captures", output_dir, arrivals)
-    watchlist = read_table(spark, data_dir, "watchlist")
-    cards = priced_cards(captures, watchlist, read_brands(spark, data_dir))
+    watchlist, brands = read_table(spark, data_dir, "watchlist"), read_brands(spark, data_dir)
+    cards = priced_cards(captures, watchlist, brands, read_settings(spark, data_dir))
     runtime.append_rows(cards, output_dir, every).awaitTermination()
     return runtime.read_appended(spark, output_dir, cards.schema)
 

@@ -10,6 +10,7 @@ from shelfdrift.functions.posts import headline
 from shelfdrift.operators import ledger, posts
 from shelfdrift.plans.inputs import prices_by_date
 from shelfdrift.plans.ledger_store import LedgerStore
+from shelfdrift.sources.settings import read_settings
 from shelfdrift.sources.tables import read_for_parsing, read_ledger, read_table
 from shelfdrift.sources.versions import versioned_output
 from shelfdrift.sources.workspace import checkpoint
@@ -47,7 +48,9 @@ def merge_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Merge scanned articles into the stored ledger, flagging posts never seen before."""
     store = LedgerStore(spark, data_dir, output_dir)
     known = store.ledger()
-    added, scans = _additions(store.pending(_articles(spark, data_dir)), known)
+    articles = store.pending(_articles(spark, data_dir))
+    found = posts.to_posts(articles, read_settings(spark, data_dir))
+    added, scans = _additions(found, known, scanned=articles)
     store.publish(ledger.merge_ledger(known, added, scans), scans)
     return store.ledger()
 
@@ -69,7 +72,9 @@ def ledger_versions(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store a complete ledger version for each week of scans, and report every week's totals."""
     store = LedgerStore(spark, data_dir, output_dir)
     known = store.ledger()
-    added, scans = _additions(store.pending(_articles(spark, data_dir)), known)
+    articles = store.pending(_articles(spark, data_dir))
+    found = posts.to_posts(articles, read_settings(spark, data_dir))
+    added, scans = _additions(found, known, scanned=articles)
     scan_week = week_of(F.col("captured_at").cast("date")).alias("week")
     for (week,) in sorted(scans.select(scan_week).distinct().collect()):
         so_far = scan_week <= week
@@ -130,24 +135,24 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return posts.to_posts(_articles(spark, data_dir))
+    return posts.to_posts(_articles(spark, data_dir), read_settings(spark, data_dir))
 
 
 def _monitor(spark: SparkSession, data_dir: str, output_dir: str | None) -> LedgerStore:
     store = LedgerStore(spark, data_dir, output_dir)
     captures = read_for_parsing(spark, data_dir, "social_captures")
-    watchlist = read_table(spark, data_dir, "watchlist")
-    pages = checkpoint(posts.watched_social_pages(store.pending(captures), watchlist))
+    watchlist, sites = read_table(spark, data_dir, "watchlist"), read_settings(spark, data_dir)
+    pages = checkpoint(posts.watched_social_pages(store.pending(captures), watchlist, sites))
     known = store.ledger()
-    added, scans = _additions(explode_cards(pages), known, scanned=pages)
+    added, scans = _additions(posts.to_posts(explode_cards(pages), sites), known, scanned=pages)
     outbox = posts.post_digest(added, pages)
     store.publish(ledger.merge_ledger(known, added, scans), scans, outbox=outbox)
     return store
 
 
 def _additions(
-    articles: DataFrame, known: DataFrame, scanned: DataFrame | None = None
+    found: DataFrame, known: DataFrame, scanned: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The posts that articles add to a ledger, and each scan with the number that it added."""
-    added = checkpoint(ledger.added_posts(posts.to_posts(articles), known))
-    return added, checkpoint(ledger.scan_log(articles if scanned is None else scanned, added))
+    """The found posts that enter a ledger, and each scan with the number that it added."""
+    added = checkpoint(ledger.added_posts(found, known))
+    return added, checkpoint(ledger.scan_log(scanned, added))

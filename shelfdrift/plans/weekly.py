@@ -23,6 +23,7 @@ from shelfdrift.plans.inputs import read_brands
 from shelfdrift.plans.outputs import snapshot_table, store_report, store_snapshots, summary_sheet
 from shelfdrift.profiles import ALL_PROFILES, shop_profiles
 from shelfdrift.sources.keyed import ROWS
+from shelfdrift.sources.settings import read_settings
 from shelfdrift.sources.tables import check_schemas, read_for_parsing, read_sheet, read_table
 from shelfdrift.sources.versions import versioned_output
 from shelfdrift.sources.workspace import checkpoint, checkpoint_all, output_folder, side_by_side
@@ -218,7 +219,8 @@ def _read_week(
 
 def _selected_pages(spark: SparkSession, data_dir: str, profiles: Sequence[str]) -> DataFrame:
     captures = _of(profiles, read_for_parsing(spark, data_dir, "shop_captures"))
-    return select_parsed_pages(captures, read_table(spark, data_dir, "watchlist"))
+    watchlist = read_table(spark, data_dir, "watchlist")
+    return select_parsed_pages(captures, watchlist, read_settings(spark, data_dir))
 
 
 def _stored_before(captures: DataFrame, output_dir: str) -> DataFrame:

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from shelfdrift.extraction import explode_cards
+from shelfdrift.extraction import explode_cards, parse_pages
 from shelfdrift.operators.brands import tag_brands
-from shelfdrift.operators.captures import parse_shop_pages, watched
+from shelfdrift.operators.captures import watched
 from shelfdrift.operators.listings import SEARCH, with_prices
+from shelfdrift.sources.settings import SiteSettings
 
 
-def priced_cards(captures: DataFrame, watchlist: DataFrame, brands: DataFrame) -> DataFrame:
+def priced_cards(
+    captures: DataFrame, watchlist: DataFrame, brands: DataFrame, sites: SiteSettings
+) -> DataFrame:
     """A stream of the cards of watched pages; a capture that is delivered again adds nothing.
 
     Pages are parsed before anything is shuffled, and the state holds one id per capture.
     """
-    parsed = parse_shop_pages(captures.select("capture_id", "profile", *SEARCH, "html"))
+    pages = captures.select("capture_id", "profile", *SEARCH, "html")
+    parsed = parse_pages(pages, sites.shop_pages)
     cards = explode_cards(watched(parsed, watchlist).dropDuplicates(["capture_id"]))
     return tag_brands(with_prices(cards), brands).select(
         "capture_id",

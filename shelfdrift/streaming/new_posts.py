@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from shelfdrift.operators.ledger import IDENTITY, unseen_posts
 from shelfdrift.operators.posts import to_posts
+from shelfdrift.sources.settings import SiteSettings
 
 
 def first_sightings(
-    articles: DataFrame, ledger: DataFrame, forget_after: str | None = None
+    articles: DataFrame, ledger: DataFrame, sites: SiteSettings, forget_after: str | None = None
 ) -> DataFrame:
     """A stream with one row per post that neither the ledger nor an earlier batch had.
 
     The state holds one key per post for ever. ``forget_after``, such as ``90 days``, bounds it at
     a price: older scans are ignored, and a post that is still shown by then is announced again.
     """
-    posts = unseen_posts(to_posts(articles), ledger)
+    posts = unseen_posts(to_posts(articles, sites), ledger)
     if forget_after:
         timed = posts.withColumn("seen_at", F.col("captured_at").cast("timestamp"))
         first = timed.withWatermark("seen_at", forget_after).dropDuplicatesWithinWatermark(IDENTITY)

@@ -2,7 +2,7 @@
 
 Time is cut into slots as long as the gap that ends a session, so no session ends inside a slot.
 Sessions are then found among a shop's slots, whose number the calendar bounds, and not among its
-cards, and a late card can still join two sessions into one.
+cards. A batch rewrites only the sessions that it touches, and a late card can join two into one.
 """
 
 from datetime import timedelta
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfdrift.functions.dates import microseconds
-from shelfdrift.operators.joins import broadcast_if_small, join_on
+from shelfdrift.operators.joins import broadcast_if_small
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.workspace import checkpoint
 from shelfdrift.streaming.runtime import read_updated, update_rows
 
 SESSION_GAP = timedelta(minutes=10)
 
-_KEY = ["source"]
+# A session is stored under its first slot, and each page fetch under its own.
 _SLOT = ["source", "slot"]
 _FETCHES = "fetches"
 _SCHEMA = (
@@ -36,39 +36,47 @@ def follow_sessions(
     card = ["capture_id", "pos_in_pg"]
     cards = listings.select(*card, "source", "report_time").dropDuplicates(card)
     update = partial(_redraw_sessions, gap=gap // timedelta(microseconds=1))
-    return update_rows(cards, output_dir, _KEY, update, every)
+    return update_rows(cards, output_dir, _SLOT, update, every)
 
 
 def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
     """All sessions as known so far, the unfinished ones included."""
-    return read_updated(spark, output_dir, _KEY, _SCHEMA)
+    return read_updated(spark, output_dir, _SLOT, _SCHEMA).drop("slot")
 
 
 def _redraw_sessions(cards: DataFrame, table: KeyedFolder, gap: int) -> tuple[DataFrame, dict]:
     time = F.col("report_time")
-    slot = F.floor((microseconds(time) - F.pmod(microseconds(time), F.lit(gap))) / gap)
+    slot = microseconds(time) - F.pmod(microseconds(time), F.lit(gap))
     spans = cards.withColumns({"slot": slot, "started": time, "ended": time, "cards": F.lit(1)})
-    arrived = fetches = checkpoint(spans.groupBy(*_SLOT, "capture_id").agg(*_span()))
+    arrived = checkpoint(spans.groupBy(*_SLOT, "capture_id").agg(*_span()))
+    fetches = arrived.withColumn("is_new", F.lit(True))
     if table.live_versions():
-        touched = broadcast_if_small(arrived.select(*_KEY).distinct())
-        fetches = arrived.unionByName(join_on(table.read(_FETCHES), touched, _KEY, "left_semi"))
+        fetches = fetches.unionByName(table.read(_FETCHES).withColumn("is_new", F.lit(False)))
+    slots = broadcast_if_small(_slots_of_touched_sessions(fetches, gap))
+    touched = fetches.join(slots, _SLOT)
+    elapsed = microseconds(F.col("ended")) - microseconds(F.col("started"))
+    sessions = (
+        touched.groupBy("source", "session")
+        .agg(F.min("slot").alias("slot"), *_span(), F.count_distinct("capture_id").alias("pages"))
+        .select(*_SLOT, "started", "ended", "pages", "cards")
+        .withColumn("elapsed_minutes", elapsed / 60_000_000)
+    )
+    return touched, {ROWS: sessions, _FETCHES: touched.select(*arrived.columns)}
+
+
+def _slots_of_touched_sessions(fetches: DataFrame, gap: int) -> DataFrame:
+    """Each slot with its ``session`` number, for the sessions that have a new fetch."""
     by_slot = Window.partitionBy("source").orderBy("slot")
     pause = microseconds(F.col("started")) - microseconds(F.lag("ended").over(by_slot))
-    numbered = (
+    return (
         fetches.groupBy(*_SLOT)
-        .agg(*_span())
+        .agg(*_span(), F.bool_or("is_new").alias("is_new"))
         .withColumn("starts_session", pause > gap)
-        .select(*_SLOT, F.count_if("starts_session").over(by_slot).alias("session"))
-    )
-    elapsed = microseconds(F.col("ended")) - microseconds(F.col("started"))
-    sessions = (
-        join_on(fetches, numbered, _SLOT)
-        .groupBy("source", "session")
-        .agg(*_span(), F.count_distinct("capture_id").alias("pages"))
-        .select("source", "started", "ended", "pages", "cards")
-        .withColumn("elapsed_minutes", elapsed / 60_000_000)
+        .withColumn("session", F.count_if("starts_session").over(by_slot))
+        .withColumn("is_new", F.bool_or("is_new").over(Window.partitionBy("source", "session")))
+        .where("is_new")
+        .select(*_SLOT, "session")
     )
-    return arrived, {ROWS: sessions, _FETCHES: fetches}
 
 
 def _span() -> list[Column]:

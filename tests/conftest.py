@@ -18,10 +18,14 @@ from tests.support.tables import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        # Without checksum files, Hadoop starts far fewer helper processes for local files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Tiny jobs end before optimised machine code would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

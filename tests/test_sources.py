@@ -1,7 +1,8 @@
 """Reading inputs and storing outputs."""
 
 import csv
-from datetime import date
+import json
+from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
 
@@ -9,15 +10,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfdrift.plans.weekly import load_previous_snapshot
+from shelfdrift.plans.weekly import ingest_captures, load_previous_snapshot
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
+from shelfdrift.sources.settings import SiteSettings
 from shelfdrift.sources.tables import check_schemas, read_ledger, read_sheet
 from shelfdrift.sources.versions import Output, VersionedFolder
 from shelfdrift.sources.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.plain_jobs import previous_snapshot
 from tests.support.stops import stopped_at
-from tests.support.tables import read_rows, write_tables
+from tests.support.tables import card, read_rows, write_tables
 
 
 def write_csv(path: Path, rows: list[dict], columns: list[str] | None = None, **style) -> None:
@@ -62,6 +64,26 @@ def test_schema_faults_are_all_named(spark, tmp_path):
         check_schemas(spark, f"{data_dir}/nowhere", ["watchlist"])
 
 
+def test_site_settings_change_selectors_and_local_time(spark, tmp_path):
+    html = "<li class=tile><h2>Soap</h2><div class=price>৳ 5</div></li>"
+    capture = card(profile="grocer", html=html, captured_at=datetime(2024, 1, 1))
+    watchlist = [{"source": "shop", "target": "soap"}]
+    data_dir = write_tables(tmp_path, shop_captures=[capture], watchlist=watchlist)
+    changes = {"utc_offset_hours": 5.5, "grocer": {"card": "li.tile", "fields": {"sku": "h2"}}}
+    (tmp_path / "sites.json").write_text(json.dumps(changes))
+    snapshot = tuples(ingest_captures(spark, data_dir), "sku", "list_price", "report_time")
+    assert snapshot == [("Soap", 5, datetime(2024, 1, 1, 5, 30))]
+
+
+@pytest.mark.parametrize(
+    "config",
+    [{"bakery": {}}, {"grocer": {"fields": {"title": "h2"}}}, {"social": {"cards": "article"}}],
+)
+def test_misspelt_site_settings_are_rejected(config):
+    with pytest.raises(ValueError):
+        SiteSettings.from_config(config)
+
+
 def test_readers_skip_a_half_written_version(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     assert folder.latest() is None

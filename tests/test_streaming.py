@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 
 from shelfdrift.plans import live
+from shelfdrift.sources.settings import read_settings
 from shelfdrift.sources.tables import read_ledger
 from shelfdrift.streaming import runtime
 from shelfdrift.streaming.new_posts import first_sightings
@@ -55,10 +56,11 @@ def test_a_post_is_announced_once_however_late_it_recurs(site):
 
 
 def test_forgetting_posts_bounds_the_state(spark, site):
+    ledger, sites = read_ledger(spark, site.data_dir), read_settings(spark, site.data_dir)
     for caption, days_later in [("a", 0), ("b", 50), ("a", 51)]:
         site.deliver("raw_posts", article(caption, days_later))
         articles = runtime.arriving_files(spark, site.arrivals, "raw_posts")
-        posts = first_sightings(articles, read_ledger(spark, site.data_dir), forget_after="9 days")
+        posts = first_sightings(articles, ledger, sites, forget_after="9 days")
         runtime.append_rows(posts, site.out, every=None).awaitTermination()
     announced = tuples(runtime.read_appended(spark, site.out, posts.schema), "post_text")
     assert announced == [("a\n",), ("a\n",), ("b\n",)]
