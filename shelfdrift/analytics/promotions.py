@@ -1,6 +1,6 @@
 """Offers: how long and deep they run, which are not what they claim, and who undercuts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfdrift.analytics.products import PRODUCT, SHOP_PRODUCT, in_run, run_by_run
@@ -82,7 +82,10 @@ def inflated_discounts(listings: DataFrame, days: int = 30) -> DataFrame:
 
 
 def offer_tag_changes(listings: DataFrame) -> DataFrame:
-    """Vouchers and tags that ``started`` or ``ended`` on a title listed in two consecutive runs."""
+    """Vouchers and tags that ``started`` or ``ended`` on a title listed in two consecutive runs.
+
+    A tag that is absent from a neighbouring run counts only if the title itself is in that run.
+    """
     title = ["source", "sku"]
     seen = (
         listings.where(F.col("sku") != "")
@@ -90,7 +93,7 @@ def offer_tag_changes(listings: DataFrame) -> DataFrame:
         .join(run_calendar(listings), RUN)
     )
 
-    def event(name: str, offset: int, other_run: str, reported_on: str):
+    def event(name: str, offset: int, other_run: str, reported_on: str) -> Column:
         described = F.struct(
             F.lit(name).alias("event"),
             F.col(other_run).alias("other_run"),

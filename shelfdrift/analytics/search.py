@@ -1,6 +1,6 @@
 """Visibility and demand: who holds the search results, and what they are made of."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfdrift.functions.dates import week_of
@@ -25,7 +25,7 @@ def share_of_search(listings: DataFrame, brands: DataFrame) -> DataFrame:
         F.col("own_brand").isNotNull().alias("is_branded"),
     )
 
-    def weight(counted):
+    def weight(counted: Column) -> Column:
         return F.sum(F.when(counted, 1 / F.col("position")).otherwise(0.0))
 
     return (

@@ -14,6 +14,11 @@ SETTINGS = {
     # Join keys are long strings that are slow to sort, so partitions that fit are hashed.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams never forget a key, so their state must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs and stream batches share much generated code. With one class loader and a larger cache
     # it is compiled once.
     "spark.sql.artifact.isolation.enabled": "false",

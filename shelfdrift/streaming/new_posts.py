@@ -16,10 +16,11 @@ def first_sightings(
     The state holds one key per post for ever. ``forget_after``, such as ``90 days``, bounds it at
     a price: older scans are ignored, and a post that is still shown by then is announced again.
     """
-    posts = unseen_posts(to_posts(articles, sites), ledger)
+    posts = to_posts(articles, sites)
     if forget_after:
         timed = posts.withColumn("seen_at", F.col("captured_at").cast("timestamp"))
         first = timed.withWatermark("seen_at", forget_after).dropDuplicatesWithinWatermark(IDENTITY)
     else:
         first = posts.dropDuplicates(IDENTITY)
-    return first.select(*IDENTITY, "post_url", "post_date", "report_time")
+    # Only first sightings meet the ledger, so a post seen very often does not skew that join.
+    return unseen_posts(first, ledger).select(*IDENTITY, "post_url", "post_date", "report_time")

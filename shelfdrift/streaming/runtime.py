@@ -41,15 +41,13 @@ def replay_table(
     """
     folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
     file_count, size = len(rows.inputFiles()), files.size_in_bytes(spark, folder)
-    tasks = worthwhile_tasks(spark, size // batches)
     if file_count < max(batches, 2):
-        file_count = batches * tasks
+        file_count = batches * worthwhile_tasks(spark, size // batches)
         cuts = VersionedFolder(spark, parts_dir)
         version = cuts.latest() or cuts.publish({table: rows.repartition(file_count)})
         folder = f"{version.path}/{table}"
-    session = _with_fewer_partitions(spark, max(tasks, size // _BYTES_PER_STATE_PARTITION))
     files_per_batch = min(math.ceil(file_count / batches), FILES_PER_BATCH)
-    return arriving_files(session, folder, table, files_per_batch)
+    return arriving_files(_sized_for(spark, size), folder, table, files_per_batch)
 
 
 def append_rows(rows: DataFrame, output_dir: str, every: str | None) -> StreamingQuery:
@@ -99,12 +97,18 @@ def _start(writer: DataStreamWriter, output_dir: str, every: str | None) -> Stre
     return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
 
 
-def _with_fewer_partitions(spark: SparkSession, at_most: int) -> SparkSession:
-    """A session for a stream of known size, as every partition commits state in every batch."""
+def _sized_for(spark: SparkSession, size_in_bytes: int) -> SparkSession:
+    """The session, or a copy with fewer shuffle partitions if the stream cannot fill them.
+
+    State partitions are never merged, and even an empty one commits files in every batch.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    enough = max(cores, size_in_bytes // _BYTES_PER_STATE_PARTITION)
+    if int(spark.conf.get(setting)) <= 2 * enough:
+        return spark
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if session.conf.isModifiable(key):
             session.conf.set(key, value)
-    setting = "spark.sql.shuffle.partitions"
-    session.conf.set(setting, min(int(spark.conf.get(setting)), at_most))
+    session.conf.set(setting, enough)
     return session

@@ -62,7 +62,9 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, threshold, rows_per_slice
     assert numbers(across) == [(i, j) for i, j in expected if (j - i) % 6 == 3]
 
 
-def test_clusters_of_short_and_long_names_are_exact(spark):
+@pytest.mark.parametrize("rows_per_slice", [joins.ROWS_PER_SLICE, 3])
+def test_clusters_of_short_and_long_names_are_exact(spark, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", rows_per_slice)
     family = families_of_sets(2) + [frozenset(map(str, range(n, n + 9))) for n in range(40)]
     names = [" ".join(sorted(words)) for words in family]
     links = [(names[i], names[j]) for i, j in alike(family, Fraction(4, 5))]

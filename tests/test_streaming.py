@@ -133,6 +133,16 @@ def test_a_replay_takes_several_batches_and_can_be_repeated(spark, folders, tmp_
     assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 3
 
 
+def test_a_small_replay_uses_few_partitions_and_leaves_the_session_alone(spark, folders, tmp_path):
+    setting, roomy = "spark.sql.shuffle.partitions", spark.newSession()
+    roomy.conf.set(setting, "5000")
+    roomy.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    session = runtime.replay_table(roomy, folders["odd"], "raw_posts", str(tmp_path)).sparkSession
+    assert int(session.conf.get(setting)) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert roomy.conf.get(setting) == "5000"
+
+
 @pytest.mark.parametrize("follow", [live.stream_new_posts, live.stream_price_changes])
 def test_a_stream_may_start_before_any_file_has_landed(site, follow):
     (site.folder / "arrivals").mkdir()
