@@ -22,16 +22,18 @@ CLUSTERS = 12
 # Clusters are one theme if their departures from the average post have at least this cosine.
 MERGE_COSINE = 0.3
 NAME_WORDS = 3
-# A group whose naming words make up more than this share of what sets it apart only shares a stock
-# phrase such as "stay tuned". Those words are dropped, and the posts are clustered once more.
-STOCK_PHRASE_SHARE = 0.75
+# If a few words make up most of what sets a group apart, it only shares a stock phrase such as
+# "stay tuned". Those words are dropped, and the posts are clustered again.
+STOCK_WORD_SHARE = 0.15
+STOCK_PHRASE_SHARE = 0.7
+MAX_FITS = 3
 NO_THEME = "(no theme)"
 
 
 class _Theme(NamedTuple):
     clusters: list[int]
     words: list[str]
-    is_stock_phrase: bool
+    stock_words: list[str]
 
 
 def themed_posts(ledger: DataFrame, seed: int = 1) -> DataFrame:
@@ -46,12 +48,13 @@ def themed_posts(ledger: DataFrame, seed: int = 1) -> DataFrame:
     vocabulary = _shared_vocabulary(posts)
     if not vocabulary:
         return posts.select(*POST, "week", F.lit(NO_THEME).alias("theme"))
-    clustered, themes = _cluster(posts, vocabulary, seed)
-    phrases = [theme for theme in themes if theme.is_stock_phrase]
-    if phrases and len(themes) - len(phrases) >= 2:
-        stock_words = {word for phrase in phrases for word in phrase.words}
-        remaining = [word for word in vocabulary if word not in stock_words]
-        clustered, themes = _cluster(posts, remaining or vocabulary, seed)
+    for _ in range(MAX_FITS):
+        clustered, themes = _cluster(posts, vocabulary, seed)
+        stock_words = {word for theme in themes for word in theme.stock_words}
+        vocabulary = [word for word in vocabulary if word not in stock_words]
+        real_themes = sum(not theme.stock_words for theme in themes)
+        if not stock_words or not vocabulary or real_themes < 2:
+            break
     name = F.lit(NO_THEME)
     for theme in themes:
         name = F.when(F.col("cluster").isin(theme.clusters), ", ".join(theme.words)).otherwise(name)
@@ -113,6 +116,9 @@ def _merge_alike(centres: np.ndarray, weights: np.ndarray, vocabulary: list[str]
     themes = []
     for clusters, direction in zip(groups, directions):
         typical = np.argsort(-direction, kind="stable")[:NAME_WORDS]
-        is_phrase = np.sum(direction[typical] ** 2) > STOCK_PHRASE_SHARE
-        themes.append(_Theme(clusters, [vocabulary[word] for word in typical], is_phrase))
+        shares = np.maximum(direction, 0) ** 2
+        dominant = np.flatnonzero(shares > STOCK_WORD_SHARE)
+        stock = dominant if shares[dominant].sum() > STOCK_PHRASE_SHARE else []
+        naming, stock_words = ([vocabulary[word] for word in part] for part in (typical, stock))
+        themes.append(_Theme(clusters, naming, stock_words))
     return themes

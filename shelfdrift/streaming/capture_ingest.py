@@ -7,6 +7,7 @@ from shelfdrift.operators.brands import tag_brands
 from shelfdrift.operators.captures import watched
 from shelfdrift.operators.listings import SEARCH, with_prices
 from shelfdrift.sources.settings import SiteSettings
+from shelfdrift.streaming.repeats import once_per_key
 
 
 def priced_cards(
@@ -18,7 +19,7 @@ def priced_cards(
     """
     pages = captures.select("capture_id", "profile", *SEARCH, "html")
     parsed = parse_pages(pages, sites.shop_pages)
-    cards = explode_cards(watched(parsed, watchlist).dropDuplicates(["capture_id"]))
+    cards = explode_cards(watched(once_per_key(parsed, ["capture_id"]), watchlist))
     return tag_brands(with_prices(cards), brands).select(
         "capture_id",
         "pos_in_pg",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfdrift.operators.ledger import IDENTITY, unseen_posts
 from shelfdrift.operators.posts import to_posts
 from shelfdrift.sources.settings import SiteSettings
+from shelfdrift.streaming.repeats import once_per_key, thin_repeats
 
 
 def first_sightings(
@@ -18,9 +19,10 @@ def first_sightings(
     """
     posts = to_posts(articles, sites)
     if forget_after:
-        timed = posts.withColumn("seen_at", F.col("captured_at").cast("timestamp"))
+        seen_at = F.col("captured_at").cast("timestamp")
+        timed = thin_repeats(posts, IDENTITY).withColumn("seen_at", seen_at)
         first = timed.withWatermark("seen_at", forget_after).dropDuplicatesWithinWatermark(IDENTITY)
     else:
-        first = posts.dropDuplicates(IDENTITY)
+        first = once_per_key(posts, IDENTITY)
     # Only first sightings meet the ledger, so a post seen very often does not skew that join.
     return unseen_posts(first, ledger).select(*IDENTITY, "post_url", "post_date", "report_time")

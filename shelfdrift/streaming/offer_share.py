@@ -9,6 +9,7 @@ from shelfdrift.operators.brands import tag_brands
 from shelfdrift.operators.listings import CARD, with_prices
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.workspace import checkpoint
+from shelfdrift.streaming.repeats import once_per_key
 from shelfdrift.streaming.runtime import read_updated, update_rows
 
 _KEY = ["window_start", "keyword", "is_own"]
@@ -34,7 +35,7 @@ def follow_offer_share(
         F.when(offer_price < list_price, share_below(list_price, offer_price)).alias("depth"),
     )
     shares = (
-        cards.dropDuplicates(CARD)
+        once_per_key(cards, CARD)
         .groupBy(F.window("report_time", "14 days", "7 days", _TO_MONDAY), "keyword", "is_own")
         .agg(
             F.count("*").alias("cards"),

@@ -16,6 +16,7 @@ from shelfdrift.functions.dates import microseconds
 from shelfdrift.operators.joins import broadcast_if_small
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.workspace import checkpoint
+from shelfdrift.streaming.repeats import once_per_key
 from shelfdrift.streaming.runtime import read_updated, update_rows
 
 SESSION_GAP = timedelta(minutes=10)
@@ -34,7 +35,7 @@ def follow_sessions(
 ) -> StreamingQuery:
     """Keep each shop's sessions: stretches of cards with no pause longer than ``gap``."""
     card = ["capture_id", "pos_in_pg"]
-    cards = listings.select(*card, "source", "report_time").dropDuplicates(card)
+    cards = once_per_key(listings.select(*card, "source", "report_time"), card)
     update = partial(_redraw_sessions, gap=gap // timedelta(microseconds=1))
     return update_rows(cards, output_dir, _SLOT, update, every)
 

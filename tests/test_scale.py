@@ -14,6 +14,7 @@ from shelfdrift.operators.ranking import exact_medians, top_per_group
 from shelfdrift.operators.snapshots import count_copies
 from shelfdrift.plans import captures, history, inputs, outputs
 from shelfdrift.sources.tables import read_for_parsing
+from shelfdrift.streaming.repeats import thin_repeats
 from tests.support.compare import tuples
 from tests.support.tables import MONDAY, card, write_rows, write_tables
 
@@ -125,6 +126,13 @@ def test_a_huge_search_is_ranked_by_many_tasks(skewed):
     assert largest_task_share(ranked) < 0.2
 
 
+def test_a_streams_hot_key_is_thinned_before_the_shuffle(skewed, capsys):
+    thinned = thin_repeats(skewed, ["key"])
+    assert "Exchange" not in plan_of(thinned, capsys)
+    counts = dict(tuples(thinned.groupBy("key").count()))
+    assert counts["hot"] == 12 and len(counts) == skewed.select("key").distinct().count()
+
+
 def test_leaders_are_chosen_before_the_shuffle(skewed, capsys):
     plan = plan_of(top_per_group(skewed, ["key"], ["id"], 3, "place"), capsys)
     assert re.search(r"row_number\(\), 3, Partial", plan)
