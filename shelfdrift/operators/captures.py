@@ -22,10 +22,10 @@ def watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def select_pages(captures: DataFrame, watchlist: DataFrame, sites: SiteSettings) -> DataFrame:
     """Per watched page, its latest fetch that has HTML, and the number of ``attempts`` at it."""
-    fetches = watched(captures.withColumn("html_chars", F.length("html")).drop("html"), watchlist)
-    fetches = fetches.select(*PAGE, "capture_id", "captured_at", "html_chars").distinct()
+    html_chars = F.length("html").alias("html_chars")
+    fetches = captures.select(*PAGE, "capture_id", "captured_at", html_chars).distinct()
     usable = fetches.withColumn("usable", F.col("html_chars") > 0)
-    return _latest_usable(usable, ["html_chars"], sites.utc_offset)
+    return watched(_latest_usable(usable, ["html_chars"], sites.utc_offset), watchlist)
 
 
 def select_parsed_pages(
@@ -38,8 +38,8 @@ def select_parsed_pages(
     """
     usable = (F.col("html") != "").alias("usable")
     pages = captures.select(*PAGE, "capture_id", "captured_at", "html", usable)
-    fetches = watched(parse_pages(pages, sites.shop_pages), watchlist)
-    return _latest_usable(fetches, ["cards"], sites.utc_offset).drop("attempts")
+    latest = _latest_usable(parse_pages(pages, sites.shop_pages), ["cards"], sites.utc_offset)
+    return watched(latest, watchlist).drop("attempts")
 
 
 def _latest_usable(fetches: DataFrame, content: Sequence[str], utc_offset: timedelta) -> DataFrame:

@@ -7,7 +7,7 @@ an unknown post is added by the first scan that shows it, and stays flagged if n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfdrift.operators.joins import join_on, large
+from shelfdrift.operators.joins import broadcast_if_small, join_on, large
 from shelfdrift.sources.workspace import checkpoint
 
 SCAN = ["page_url", "captured_at"]
@@ -52,8 +52,8 @@ def merge_ledger(ledger: DataFrame, added: DataFrame, scans: DataFrame) -> DataF
     rows = ledger.unionByName(added, allowMissingColumns=True)
     from_last_scan = F.col("captured_at").eqNullSafe(F.col("last_scan")).cast("int")
     if_new = F.when(F.col("last_scan").isNull(), F.col("if_new")).otherwise(from_last_scan)
-    flagged = join_on(rows, last_scans, ["page_url"], "left").withColumn("if_new", if_new)
-    return flagged.select(*LEDGER)
+    rows = join_on(rows, broadcast_if_small(last_scans), ["page_url"], "left")
+    return rows.withColumn("if_new", if_new).select(*LEDGER)
 
 
 def select_new_posts(ledger: DataFrame, scans: DataFrame) -> DataFrame:

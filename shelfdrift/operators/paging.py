@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfdrift.functions.titles import is_relevant
+from shelfdrift.operators.joins import join_on
 from shelfdrift.operators.listings import SEARCH
 from shelfdrift.operators.rows import filter_here
 
@@ -62,4 +63,4 @@ def novelty_report(cards: DataFrame, novelty: DataFrame) -> DataFrame:
 
 def on_kept_pages(rows: DataFrame, novelty: DataFrame) -> DataFrame:
     """The rows that come before the end of their search."""
-    return rows.join(novelty.where("kept").select(*RESULT_PAGE), RESULT_PAGE, "left_semi")
+    return join_on(rows, novelty.where("kept").select(*RESULT_PAGE), RESULT_PAGE, "left_semi")

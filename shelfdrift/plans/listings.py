@@ -71,7 +71,7 @@ def novelty_cutoff(spark: SparkSession, data_dir: str, output_dir: str | None =
     listings = read_listings(spark, data_dir, ["marketplace"])
     novelty = checkpoint(paging.page_novelty(listings))
     folder = versioned_output(spark, output_dir, "kept_cards")
-    folder.publish({"cards": paging.on_kept_pages(listings, novelty).distinct()})
+    folder.publish({"cards": paging.on_kept_pages(listings.distinct(), novelty)})
     return paging.novelty_report(listings, novelty)
 
 
