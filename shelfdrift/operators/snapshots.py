@@ -21,8 +21,8 @@ from shelfdrift.operators.listings import (
     normalize_missing,
     with_prices,
 )
-from shelfdrift.operators.paging import on_kept_pages, page_novelty
-from shelfdrift.operators.rows import filter_here
+from shelfdrift.operators.paging import RESULT_PAGE, on_kept_pages, page_novelty
+from shelfdrift.operators.rows import across_tasks, filter_here
 from shelfdrift.profiles import profile_has
 
 SHOP = ["profile", "source"]
@@ -42,7 +42,8 @@ LISTING = [
 def cards_until_search_ends(pages: DataFrame) -> DataFrame:
     """The cards of parsed pages, without the pages that follow the end of a paged search."""
     paged = pages.where(profile_has("paged"))
-    kept = on_kept_pages(paged, page_novelty(explode_cards(paged)))
+    # The join needs this partitioning anyway; stating it keeps the cleaning that follows parallel.
+    kept = on_kept_pages(across_tasks(paged, *RESULT_PAGE), page_novelty(explode_cards(paged)))
     return explode_cards(kept.unionByName(pages.where(~profile_has("paged"))))
 
 

@@ -52,7 +52,7 @@ def change_log_backfill(
 
     Only the runs from ``since`` to ``until`` are compared, returned and replaced.
     """
-    changes = all_changes(spark, data_dir, until).where(dated_between(since, until))
+    changes = all_changes(spark, data_dir, since, until)
     runs = read_listings(spark, data_dir).select(*SHOP_RUN).where(dated_between(since, until))
     table = change_log_table(spark, output_folder(spark, output_dir, "history"))
     return table.replace(runs, {ROWS: by_run(changes)}).read(ROWS)

@@ -4,12 +4,13 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfdrift.analytics import products
 from shelfdrift.operators.changes import change_history
 from shelfdrift.operators.listings import pool_listings
 from shelfdrift.operators.runs import dated_between
-from shelfdrift.operators.snapshots import clean_listings, count_copies
+from shelfdrift.operators.snapshots import SHOP, clean_listings, count_copies
 from shelfdrift.profiles import ALL_PROFILES
 from shelfdrift.sources.tables import read_for_parsing, read_table
 from shelfdrift.sources.workspace import checkpoint
@@ -46,10 +47,18 @@ def shared_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(snapshot_rows(spark, data_dir).drop("profile", "sku", "report_time"))
 
 
-def all_changes(spark: SparkSession, data_dir: str, until: date | None = None) -> DataFrame:
-    """The counted changes of every run, up to a date if given, against the run before it."""
-    snapshots = snapshot_rows(spark, data_dir).where(dated_between(None, until))
-    return change_history(checkpoint(count_copies(snapshots.drop("sku"))))
+def all_changes(
+    spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """The counted changes of every run in a range of dates against the run before it."""
+    snapshots, earliest = snapshot_rows(spark, data_dir).drop("sku"), since
+    if since:
+        # Older runs are only asked which of them comes last, which needs no title to be split.
+        older = snapshots.where(F.col("snapshot_date") < since)
+        last_runs = older.groupBy(*SHOP).agg(F.max("snapshot_date").alias("day"))
+        earliest = last_runs.agg(F.min("day")).first()[0] or since
+    needed = checkpoint(count_copies(snapshots.where(dated_between(earliest, until))))
+    return change_history(needed).where(dated_between(since, until))
 
 
 def prices_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
