@@ -1,20 +1,18 @@
 """How prices move over time and compare between brands and shops."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfdrift.analytics.products import PRODUCT, SHOP_PRODUCT, in_run, with_keywords
 from shelfdrift.functions.dates import week_of
-from shelfdrift.functions.prices import MONEY, paid_price, share_below
+from shelfdrift.functions.prices import paid_price, share_below
 from shelfdrift.functions.text import null_as_empty, squeeze
 from shelfdrift.operators.listings import CARD, with_prices
-from shelfdrift.operators.ranking import exact_medians, top_per_group
+from shelfdrift.operators.ranking import exact_medians, percentiles, top_per_group
 from shelfdrift.operators.runs import RUN
 
-QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-# The quantile sketch errs in rank by at most one part in this many.
-SKETCH_ACCURACY = 1000
-
 
 def top_price_moves(prices: DataFrame, size: int = 20) -> DataFrame:
     """Each week's largest relative rises and cuts of list price, for own brands and competitors."""
@@ -116,26 +114,16 @@ def rival_price_response(
     ).where(F.col("own_cuts") > 0)
 
 
-def price_quantiles(listings: DataFrame) -> DataFrame:
-    """The low, middle and high price paid per keyword and week, from mergeable sketches."""
+def price_quantiles(listings: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
+    """The low, middle and high price paid per keyword and week."""
     priced = with_prices(listings).withColumn("paid", paid_price())
     cards = (
         priced.where(F.col("paid") > 0)
         .select(*CARD, "keyword", week_of("snapshot_date").alias("week"), "paid")
         .distinct()
     )
-    sketch = F.percentile_approx(
-        F.col("paid").cast("double"), list(QUANTILES.values()), SKETCH_ACCURACY
-    )
-    groups = cards.groupBy("keyword", "week").agg(
-        F.count("*").alias("prices"), sketch.alias("estimates"), F.max("paid").alias("highest")
-    )
-    # The sketch works in doubles, which can lift the very largest prices out of the decimal range.
-    estimates = [
-        F.least(F.col("estimates")[place].try_cast(MONEY), "highest").alias(name)
-        for place, name in enumerate(QUANTILES)
-    ]
-    return groups.select("keyword", "week", "prices", *estimates)
+    quantiles = percentiles(cards, ["keyword", "week"], "paid", percents)
+    return quantiles.withColumnRenamed("size", "prices")
 
 
 def _exact_ratio(numerator: Column, denominator: Column) -> Column:

@@ -26,22 +26,40 @@ def exact_medians(
     it has. The median of decimals is a decimal and can be compared exactly. Each column of
     ``at_lowest`` gives its smallest value among the rows with the lowest value.
     """
-    histogram = rows.groupBy(*group, value).agg(
-        F.count("*").alias("rows"), *(F.min(name).alias(name) for name in at_lowest)
-    )
-    ascending = Window.partitionBy(*group).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    balance = 2 * F.sum("rows").over(ascending) - F.sum("rows").over(whole)
-    lower_middle = F.min(F.when(F.col("balance") >= 0, F.col(value)))
-    upper_middle = F.min(F.when(F.col("balance") > 0, F.col(value)))
+    lower_middle = F.min(F.when(2 * F.col("rank") >= F.col("size"), F.col(value)))
+    upper_middle = F.min(F.when(2 * F.col("rank") > F.col("size"), F.col(value)))
     return (
-        histogram.withColumn("balance", balance)
+        _ranked_values(rows, group, value, at_lowest)
         .groupBy(*group)
         .agg(
             ((lower_middle + upper_middle) / 2).alias("median"),
-            F.sum("rows").alias("size"),
+            F.max("size").alias("size"),
             F.min(value).alias("lowest"),
             F.max(value).alias("highest"),
             *(F.min_by(name, value).alias(name) for name in at_lowest),
         )
     )
+
+
+def percentiles(
+    rows: DataFrame, group: Sequence[str], value: str, percents: Sequence[int]
+) -> DataFrame:
+    """Per group, its ``size`` and the exact percentiles ``p10`` and so on, each a real value."""
+    reached = {percent: 100 * F.col("rank") >= percent * F.col("size") for percent in percents}
+    columns = [F.min(F.when(test, F.col(value))).alias(f"p{p}") for p, test in reached.items()]
+    ranked = _ranked_values(rows, group, value)
+    return ranked.groupBy(*group).agg(F.max("size").alias("size"), *columns)
+
+
+def _ranked_values(
+    rows: DataFrame, group: Sequence[str], value: str, smallest_of: Sequence[str] = ()
+) -> DataFrame:
+    """Each distinct value with its group's ``size`` and, as ``rank``, the rows at or below it."""
+    histogram = rows.groupBy(*group, value).agg(
+        F.count("*").alias("rows"), *(F.min(name).alias(name) for name in smallest_of)
+    )
+    ascending = Window.partitionBy(*group).orderBy(value)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return histogram.withColumns(
+        {"rank": F.sum("rows").over(ascending), "size": F.sum("rows").over(whole)}
+    )

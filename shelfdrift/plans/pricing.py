@@ -59,7 +59,7 @@ def rival_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the low, middle and high price paid under each keyword and week."""
+    """Give the low, middle and high price paid under each keyword and week."""
     return pricing.price_quantiles(listings_to_parse(spark, data_dir))
 
 

@@ -35,6 +35,7 @@ ODD_TITLES = [None, "", "nan", " \t", "100g", "Soap not found", "3 in 1 Lotion S
 SIZES = ["100g", "100g", "90g", "100 G", "80 gm", "0.1kg", "1 ltr", "১০০g", "0g", "2 pcs", "", None]
 AMOUNTS = ["50", "50", "50.00", "45", "47.5", "60", "20", "1,250.005", "0"]
 ODD_AMOUNTS = [None, "", "nan", "৫০", "50-60", "5e1", "-5", ".5", " 50 ", "9" * 17, "free"]
+ODD_AMOUNTS += ["1234567890123456.78", "9999999999999999.99"]
 KEYWORDS = ["soap", "soap tea", "", "Tea", "an"]
 LABELS = [
     *["5 h", "2 d", "1 W", "30 m", "59 s", "1 y", "5\xa0h", "1000 d", "5h", "Just now", "", None],
