@@ -12,8 +12,11 @@ from shelfdrift.llm import (
     decontamination,
     language_id,
     line_dedup,
+    lm_scoring,
     mixing,
     near_dedup,
+    substring_dedup,
+    vector_search,
 )
 from shelfdrift.llm.tables import read_corpus_table
 from shelfdrift.sources.workspace import as_table
@@ -31,6 +34,12 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner products."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language; a third of the documents is held out of training."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -41,6 +50,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return substring_dedup.remove_repeats(documents).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability; a tenth of the documents is held out of training."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = fold(10).eqNullSafe(0)
+    model = lm_scoring.fit_language_model(documents.where(~held_out))
+    train_tokens = F.lit(int(model.class_tokens.sum())).cast("long")
+    return lm_scoring.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        train_tokens.alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150 % of the corpus takes from each document."""
     documents = read_corpus_table(spark, data_dir, "documents")
