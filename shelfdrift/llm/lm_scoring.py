@@ -65,7 +65,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The table of all ``token`` counts, each class's tokens and distinct tokens, and the network."""
+    """All ``token`` counts, each class's tokens and distinct tokens, and the network."""
 
     counts: DataFrame
     lexicon: Lexicon
@@ -125,7 +125,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches.small_batches(parts, "text", _SLICE_BYTES):
             tokens, offsets = _tokens(batch["text"])
             places, classes = lexicon.look_up(tokens)
-            logs = [network.log_probabilities(*run) for run in _examples(classes, offsets, shape[1])]
+            runs = _examples(classes, offsets, shape[1])
+            logs = [network.log_probabilities(*run) for run in runs]
             per_share = np.concatenate(logs) / math.log(10) - log_class_sizes[classes]
             rare = np.flatnonzero(places < 0)
             yield pa.record_batch(

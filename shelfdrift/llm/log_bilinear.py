@@ -1,8 +1,8 @@
 """A log-bilinear language model over numbered symbols, trained by noise-contrastive estimation.
 
 The vectors of the preceding symbols, each through the matrix of its place, add up to a prediction;
-its product with a symbol's output vector, plus a bias, is that symbol's score (Mnih and Teh, "A fast
-and simple algorithm for training neural probabilistic language models", 2012).
+its product with a symbol's output vector, plus a bias, is that symbol's score (Mnih and Teh, "A
+fast and simple algorithm for training neural probabilistic language models", 2012).
 """
 
 import numpy as np

@@ -1,4 +1,4 @@
-"""Finding credentials in texts: generous patterns propose, and a random forest removes false alarms.
+"""Finding credentials: generous patterns propose, and a random forest removes false alarms.
 
 The forest learns from findings that someone has labelled. It sees a candidate's length, how often
 its characters change between classes, how much of it is dictionary words, the parts of its path and

@@ -8,9 +8,9 @@ anchor: no repeat can then lie across two shards.
 Before any text is shuffled, pieces whose anchor occurs only once are left out, and equal pieces,
 known by a 128-bit digest, are reduced to one that is repeated as a whole. Wherever an anchor still
 has a piece in doubt, its pieces are suffix-sorted (:mod:`shelfdrift.llm.induced_sort`), and
-neighbouring suffixes with a common prefix of ``min_bytes`` are the repeats. An anchor with very many
-different pieces, as at the edge of a common passage, is first cut again with longer anchors; in the
-end an anchor is the whole window and has one piece only, so no shard is hot.
+neighbouring suffixes with a common prefix of ``min_bytes`` are the repeats. An anchor with very
+many different pieces, as at the edge of a common passage, is first cut again with longer anchors;
+in the end an anchor is the whole window and has one piece only, so no shard is hot.
 """
 
 from collections.abc import Iterator
@@ -64,8 +64,8 @@ def remove_repeats(
     an exclusive ``stop``. ``kept`` is binary, since a span may end inside a character.
 
     Suffix sorting spills to ``spill_dir``, a folder that every executor can open as a path. It
-    defaults to the shared folder if that is a mounted one; if there is neither, each shard is sorted
-    in about forty times ``shard_bytes`` of memory.
+    defaults to the shared folder if that is a mounted one; if there is neither, each shard is
+    sorted in about forty times ``shard_bytes`` of memory.
 
     A null text is empty. Every row counts, also one that is repeated or has no id. Other columns
     pass through unless they are named like a result, and an empty table gives an empty result.

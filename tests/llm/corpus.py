@@ -26,7 +26,7 @@ def prose(chance: random.Random, words: int, letters: str = "abcdefghijklmnopé"
 
 
 def odd_rows(chance: random.Random) -> list[tuple]:
-    """Null and empty texts, rows without an id, a repeated row, a reused id and a very long text."""
+    """Null and empty texts, rows without an id, a repeated row, a reused id, a very long text."""
     twice = prose(chance, 120)
     return [
         (9001, None),

@@ -78,7 +78,7 @@ def test_a_rerun_on_other_partitions_and_without_broadcasts_agrees(sized, mixed,
 
 def test_odd_rows_with_a_table_of_weights(spark):
     given = [(*row, "kept") for row in odd_rows(random.Random(1))] + [(1, "a b c", "unlisted")]
-    weights = spark.createDataFrame([("kept", 1.0), ("absent", 9.0)], "source string, weight double")
+    weights = spark.createDataFrame([("kept", 1.0), ("absent", 9.0)], ["source", "weight"])
     result = mix_sources(documents(spark, given, SOURCED), weights, budget=3.0)
     assert not runs_python(result)
     for row in (rows := result.collect()):

@@ -63,7 +63,8 @@ def test_recall_over_many_shards_with_unequal_lengths_and_a_hot_vector(spark):
     matrix[::3] = 5 * matrix[0]
     vectors = documents(spark, list(enumerate(matrix.tolist())), VECTORS)
     settings = SearchSettings(block_values=600, leaf_size=4)
-    found = found_by_query(nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, 5, settings))
+    queries = vectors.where("vec_id % 20 = 0")
+    found = found_by_query(nearest_neighbours(queries, vectors, 5, settings))
     hits = 0
     for query in range(0, 900, 20):
         scores = (matrix * matrix[query]).cumsum(axis=1)[:, -1]
