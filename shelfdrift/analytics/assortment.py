@@ -121,7 +121,9 @@ def assortment_gaps(snapshots: DataFrame, min_shops: int = 2, min_percent: int =
     common = join_on(shown.where(showing >= min_shops), searched, ["keyword"]).where(
         100 * showing >= min_percent * F.col("shops_searched")
     )
-    expected = sliced_join(searches, common, ["keyword"], crowded_groups(searches, ["keyword"]))
+    common = checkpoint(common)
+    crowded = crowded_groups(searches, ["keyword"], common)
+    expected = sliced_join(searches, common, ["keyword"], crowded)
     listed = sightings.groupBy(*SHOP_PRODUCT).agg(F.max("snapshot_date").alias("last_listed"))
     return (
         join_on(expected, large(listed), SHOP_PRODUCT, "left")

@@ -48,7 +48,7 @@ def shrinkflation(
     old_amount, new_amount = F.col("old_amount"), F.col("new_amount")
     rise = (F.col("price") / F.col("old_price") - 1).alias("unit_price_rise")
     return (
-        sliced_join(old, new, match, crowded_groups(old, match))
+        sliced_join(old, new, match, crowded_groups(old, match, new))
         .where((new_amount < old_amount) & (100 * new_amount >= min_size_percent * old_amount))
         .where(F.col("price") > min_price_ratio * F.col("old_price"))
         .select(*RUN, *_LINE, old_amount, new_amount, rise)

@@ -1,6 +1,6 @@
 """Equi-joins for keys that may be null or crowded, and the choice of what to broadcast."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return _marked(*_measured(rows))
 
 
+def matched_around(
+    step: Callable[[DataFrame], DataFrame], rows: DataFrame, wanted: DataFrame
+) -> DataFrame:
+    """Apply a step that makes bulky rows small, and keep those that match a row of ``wanted``.
+
+    If ``wanted`` can be broadcast, the other rows are spared the step. If not, the step comes
+    first, so that the bulky rows are never shuffled.
+    """
+    wanted, size = _measured(wanted)
+    if size <= MAX_BROADCAST_BYTES:
+        return step(join_on(rows, F.broadcast(wanted), wanted.columns, "left_semi"))
+    return join_on(step(rows), large(wanted), wanted.columns, "left_semi")
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -43,10 +57,22 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The groups too large to be paired up in one task, if any, with the ``slices`` for each."""
-    slices = F.least(F.ceil(F.count("*") / ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
-    crowded, size = _measured(rows.groupBy(*keys).agg(slices.alias("slices")).where("slices > 1"))
+def crowded_groups(
+    rows: DataFrame, keys: Sequence[str], partners: DataFrame | None = None
+) -> DataFrame | None:
+    """The groups too large to be paired up in one task, if any, with the ``slices`` for each.
+
+    A group is as crowded as its larger side, and ``cuts_left`` tells whether ``rows`` is that side.
+    """
+    sides = rows.select(*keys, F.lit(True).alias("_is_left"))
+    if partners is not None:
+        sides = sides.union(partners.select(*keys, F.lit(False)))
+    left, right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    slices = F.least(F.ceil(F.greatest(left, right) / ROWS_PER_SLICE), F.lit(MAX_SLICES))
+    sized = sides.groupBy(*keys).agg(
+        slices.cast("int").alias("slices"), (left >= right).alias("cuts_left")
+    )
+    crowded, size = _measured(sized.where("slices > 1"))
     return _marked(crowded, size) if size else None
 
 
@@ -56,24 +82,25 @@ def sliced_join(
     """A many-to-many inner :func:`join_on` that spreads crowded groups over many tasks.
 
     Adaptive execution splits a partition by the size of its input and so misses a small input with
-    a huge output. Here a crowded group's left rows are salted into slices, and its right rows are
+    a huge output. Here a crowded group's larger side is salted into slices, and its other side is
     copied to each slice. ``crowded`` comes from :func:`crowded_groups` on some or all of the keys.
     """
     if crowded is None:
         return join_on(left, large(right), keys)
-    group = [name for name in crowded.columns if name != "slices"]
-    slices = F.coalesce("slices", F.lit(1))
+    group = crowded.drop("slices", "cuts_left").columns
+    slices, cuts_left = F.coalesce("slices", F.lit(1)), F.coalesce("cuts_left", F.lit(True))
 
-    def placed(side: DataFrame, slice_no: Column, name: str) -> DataFrame:
+    def placed(side: DataFrame, is_cut: Column, name: str) -> DataFrame:
+        salted = F.array(F.pmod(F.hash(*side.columns), slices))
+        slice_no = F.explode(F.when(is_cut, salted).otherwise(F.sequence(F.lit(0), slices - 1)))
         sliced = join_on(side, crowded, group, "left").withColumn("_slice", slice_no)
         slot = F.struct(*keys, "_slice")
         hashed = sliced.select(*side.columns, slot.alias(name), F.xxhash64(slot).alias("_hash"))
         return across_tasks(hashed, "_hash")
 
-    salted = placed(left, F.pmod(F.hash(*left.columns), slices), "_left")
-    copied = placed(right, F.explode(F.sequence(F.lit(0), slices - 1)), "_right")
+    left, right = placed(left, cuts_left, "_left"), placed(right, ~cuts_left, "_right")
     # Joining on the hash alone keeps that placement; the keys themselves are checked afterwards.
-    joined = salted.join(large(copied.drop(*keys)), "_hash")
+    joined = left.join(large(right.drop(*keys)), "_hash")
     return filter_here(joined, F.col("_left") == F.col("_right")).drop("_hash", "_left", "_right")
 
 

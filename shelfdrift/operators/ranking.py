@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfdrift.operators.joins import broadcast_if_small, join_on
+from shelfdrift.sources.workspace import checkpoint
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int, name: str
@@ -17,12 +20,35 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= size)
 
 
+def with_running_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str
+) -> DataFrame:
+    """Add each group's total weight as ``size``, and as ``rank`` that up to and with each row.
+
+    Rows are cut into ranges of about equal size. They are summed inside their range and shifted by
+    the totals of the ranges before, so a huge group is sorted by many tasks.
+    """
+    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    ranged, part = checkpoint(ranged), [*group, "_range"]
+    ranges = Window.partitionBy(*group)
+    offsets = ranged.groupBy(*part).agg(F.sum(weight).alias("_total"))
+    offsets = offsets.select(
+        *part,
+        (F.sum("_total").over(ranges.orderBy("_range")) - F.col("_total")).alias("_before"),
+        F.sum("_total").over(ranges).alias("size"),
+    )
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = join_on(ranged, broadcast_if_small(offsets), part)
+    rank = F.col("_before") + F.sum(weight).over(so_far)
+    return placed.withColumn("rank", rank).drop("_range", "_before")
+
+
 def exact_medians(
     rows: DataFrame, group: Sequence[str], value: str, at_lowest: Sequence[str] = ()
 ) -> DataFrame:
     """Per group, the exact ``median`` of a non-null value, with ``size``, ``lowest``, ``highest``.
 
-    Rows are first counted per value, so a group is sorted as its price points, however many rows
+    Rows are first counted per value, so only a group's price points are sorted, however many rows
     it has. The median of decimals is a decimal and can be compared exactly. Each column of
     ``at_lowest`` gives its smallest value among the rows with the lowest value.
     """
@@ -58,8 +84,4 @@ def _ranked_values(
     histogram = rows.groupBy(*group, value).agg(
         F.count("*").alias("rows"), *(F.min(name).alias(name) for name in smallest_of)
     )
-    ascending = Window.partitionBy(*group).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return histogram.withColumns(
-        {"rank": F.sum("rows").over(ascending), "size": F.sum("rows").over(whole)}
-    )
+    return with_running_total(histogram, group, [value], "rows")

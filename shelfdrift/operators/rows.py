@@ -31,16 +31,30 @@ def across_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def repeat_rows(counted: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+def repeat_rows(
+    counted: DataFrame, order_by: Sequence[str] = (), counting: str | None = None
+) -> DataFrame:
     """Emit each row as often as its ``copies`` says, sorted by ``order_by`` if that is given.
 
-    Rows are sorted before they multiply, and a large count is cut into chunks that the sort can
-    hand to different tasks.
+    A large count is cut into chunks, which go to different tasks before they multiply. The column
+    named by ``counting`` rises by one from each copy to the next.
     """
     columns = [name for name in counted.columns if name != "copies"]
     starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_CHUNK))
     chunks = counted.withColumn("_start", F.explode(starts))
     if order_by:
         chunks = chunks.orderBy(*dict.fromkeys([*order_by, *columns, "_start"]))
+    else:
+        chunks = across_tasks(chunks, *columns, "_start")
     size = F.least(F.col("copies") - F.col("_start"), F.lit(COPIES_PER_CHUNK)).cast("int")
-    return chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).select(*columns)
+    rows = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(0), size - 1)))
+    if counting:
+        rows = rows.withColumn(counting, F.col(counting) + F.col("_start") + F.col("_copy"))
+    return rows.select(*columns)
+
+
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that tells bags of rows apart by two 64-bit sums, whatever their order."""
+    values = [*columns, *(F.isnull(name) for name in columns)]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(28, 0)")) for seed in range(2))
+    return F.concat_ws(" ", *sums).alias("fingerprint")

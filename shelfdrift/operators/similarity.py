@@ -127,7 +127,7 @@ def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
     left, right = left.selectExpr(*entry("a"), "threshold"), right.selectExpr(*entry("b"))
     both_sizes = F.col("a_size") + F.col("b_size")
     early_enough = _can_reach(F.least("a_remaining", "b_remaining"), both_sizes)
-    keys, crowded = ["token"], crowded_groups(left, ["token"])
+    keys, crowded = ["token"], crowded_groups(left, ["token"], right)
     if crowded is not None:
         # Ruling out whole classes of sets first keeps a crowded token from pairing their members.
         keys = ["token", "b_size", "b_remaining"]
