@@ -4,38 +4,88 @@ This is a dynamic partition overwrite without its three drawbacks: it needs no f
 stop cannot leave a key missing, and a key whose new content is empty loses its old rows too.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfdrift.sources import files
 from shelfdrift.sources.versions import Output, Version, VersionedFolder, stack_versions
 
 ROWS = "rows"
 _COVERED = "covered"
+# A compacted version is labelled with the number of the oldest version that it stands for.
+_REACHES = "reaches"
 
 
 class KeyedFolder:
     """Versions that each hold the rows of some keys; for every key the newest one counts.
 
-    Key columns are never null. A filter on them is pushed down to the files of each version.
+    Key columns are never null. A filter on them is pushed down to the files of each version, and
+    one on those in ``folders`` opens no other file.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, root: str, key: Sequence[str], folders: Sequence[str] = ()
+    ):
         self.folder = VersionedFolder(spark, root)
-        self.key = list(key)
+        self.key, self.folders = list(key), list(folders)
 
     def replace(
         self, covered: DataFrame, tables: Mapping[str, DataFrame | Output], **labels: Any
     ) -> Version:
         """Make ``tables`` the whole content of every key that occurs in ``covered``."""
-        keys = covered.select(*self.key).distinct()
-        return self.folder.publish({**tables, _COVERED: keys}, **labels)
+        tables = {**tables, _COVERED: covered.select(*self.key).distinct()}
+        if self.folders:
+            tables = {
+                name: Output(rows.hint("rebalance", *self.folders), partition_by=self.folders)
+                for name, rows in tables.items()
+            }
+        return self.folder.publish(tables, **labels)
 
     def read(self, name: str = ROWS) -> DataFrame:
         """The present content of a table."""
+        return self._content(self.live_versions(), name)
+
+    def keys(self) -> DataFrame:
+        """Every key that was ever written, even without rows."""
+        return self.read(_COVERED)
+
+    def live_versions(self) -> list[Version]:
+        """The versions that a reader needs, newest first: those not compacted into a later one."""
+        live, versions = [], self.folder.versions()
+        while version := next(versions, None):
+            live.append(version)
+            if _REACHES in version.labels:
+                versions = self.folder.versions(before=version.labels[_REACHES])
+        return live
+
+    def compact(self, max_ratio: float = math.inf) -> None:
+        """Rewrite the newest versions, at least two, as one; after that they are not read.
+
+        An older version joins in unless it is over ``max_ratio`` times the size of all newer ones.
+        With a small ratio, a row is rewritten only logarithmically often as the table grows.
+        """
         versions = self.live_versions()
+        if len(versions) < 2:
+            return
+        sizes = [files.size_in_bytes(self.folder.spark, version.path) for version in versions]
+        count = 2
+        while count < len(versions) and sizes[count] <= max_ratio * sum(sizes[:count]):
+            count += 1
+        tables, oldest = {}, versions[count - 1]
+        for name, described in versions[0].tables.items():
+            folders = described["partition_by"]
+            rows = self._content(versions[:count], name)
+            rows = rows.hint("rebalance", *self.folders or self.key)
+            rows = rows.sortWithinPartitions(*folders, *self.key)
+            tables[name] = Output(rows, partition_by=folders)
+        reach = {_REACHES: oldest.labels.get(_REACHES, oldest.number)}
+        self.folder.publish(tables, **{**versions[0].labels, **reach})
+
+    def _content(self, versions: list[Version], name: str) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"no complete version in {self.folder.root}")
         newest, *older = versions
@@ -47,26 +97,3 @@ class KeyedFolder:
         replaced.append(F.col("stored.version") < F.col("later.version"))
         kept = stored.join(replacements, replaced, "left_anti").drop("version")
         return newest.read(name).unionByName(kept)
-
-    def live_versions(self) -> list[Version]:
-        """The versions that a reader needs, newest first: those since the last compaction."""
-        versions = []
-        for version in self.folder.versions():
-            versions.append(version)
-            if _COVERED not in version.tables:
-                break
-        return versions
-
-    def compact(self) -> None:
-        """Rewrite the present content as one version, after which older ones are not read."""
-        versions = self.live_versions()
-        if len(versions) < 2:
-            return
-        tables = {}
-        for name, described in versions[0].tables.items():
-            if name != _COVERED:
-                folders = described["partition_by"]
-                rows = self.read(name).hint("rebalance", *self.key)
-                rows = rows.sortWithinPartitions(*folders, *self.key)
-                tables[name] = Output(rows, partition_by=folders)
-        self.folder.publish(tables, **versions[0].labels)

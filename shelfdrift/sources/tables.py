@@ -36,6 +36,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of past results, which is empty if it does not exist yet."""
+    if files.exists(spark, table_path(data_dir, name)):
+        return read_table(spark, data_dir, name)
+    return spark.createDataFrame([], SCHEMAS[name])
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table ahead of costly per-row work.
 
@@ -43,10 +50,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     shuffled.
     """
     table = read_table(spark, data_dir, name)
-    file_count = len(table.inputFiles())
-    if 2 * file_count > spark.sparkContext.defaultParallelism:
-        return table
-    size = files.size_in_bytes(spark, table_path(data_dir, name))
+    file_count, size = files.count_and_size(spark, table_path(data_dir, name))
     splits = max(file_count, size // _SMALLEST_SPLIT_BYTES, 1)
     tasks = worthwhile_tasks(spark, size)
     return table.repartition(tasks, "_metadata.row_index") if tasks >= 2 * splits else table
@@ -75,9 +79,7 @@ def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the history of posts, which is empty before the first scan."""
-    if files.exists(spark, table_path(data_dir, "post_ledger")):
-        return read_table(spark, data_dir, "post_ledger")
-    return spark.createDataFrame([], SCHEMAS["post_ledger"])
+    return read_if_present(spark, data_dir, "post_ledger")
 
 
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:

@@ -6,9 +6,10 @@ loses only the unfinished one. A folder has one writer at a time.
 """
 
 import json
+import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import Any
 
@@ -33,11 +34,12 @@ class Output:
     rows: DataFrame
     format: str = "parquet"
     partition_by: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, path: str) -> None:
         """Write the rows to a path that must not exist yet."""
         writer = self.rows.write.format(self.format).options(**_FORMAT_OPTIONS[self.format])
-        writer.partitionBy(*self.partition_by).save(path)
+        writer.options(**self.options).partitionBy(*self.partition_by).save(path)
 
     def description(self) -> dict[str, Any]:
         """What the manifest records about the table."""
@@ -70,11 +72,11 @@ class VersionedFolder:
     spark: SparkSession
     root: str
 
-    def versions(self) -> Iterator[Version]:
-        """The complete versions, newest first."""
+    def versions(self, before: float = math.inf) -> Iterator[Version]:
+        """The complete versions, or those below a number, newest first."""
         for number in sorted(self._numbers(), reverse=True):
             path = self._path(number)
-            if files.exists(self.spark, f"{path}/{MANIFEST}"):
+            if number < before and files.exists(self.spark, f"{path}/{MANIFEST}"):
                 manifest = json.loads(files.read_text(self.spark, f"{path}/{MANIFEST}"))
                 yield Version(self.spark, path, number, **manifest)
 
