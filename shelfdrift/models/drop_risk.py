@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 
 from shelfdrift.analytics.products import in_run, run_by_run
 from shelfdrift.functions.prices import review_count
-from shelfdrift.models.training import classify, term
+from shelfdrift.models.training import Fitting, classify, term
 from shelfdrift.operators.runs import RUN, run_calendar
 from shelfdrift.sources.workspace import checkpoint
 
 _TITLE = ["source", "sku"]
 
 
-def drop_risks(listings: DataFrame, model_dir: str) -> DataFrame:
+def drop_risks(listings: DataFrame, model_dir: str, fitting: Fitting = Fitting()) -> DataFrame:
     """Rate the titles of each shop's last two runs with a model of all earlier runs.
 
     A title's terms only look back, and no shop's last run is learned from, so the run before it
     is an honest test.
     """
     runs_after = F.col("runs_after")
-    scored = classify(checkpoint(title_runs(listings)), runs_after >= 2, model_dir, penalty=10.0)
+    examples = checkpoint(title_runs(listings))
+    scored = classify(examples, runs_after >= 2, model_dir, fitting, penalty=10.0)
     return scored.where(runs_after < 2).select(
         *RUN, "sku", F.col("label").alias("dropped"), F.col("score").alias("risk")
     )

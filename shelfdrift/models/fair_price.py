@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.functions.text import words
-from shelfdrift.models.training import fit_and_store, term
+from shelfdrift.models.training import Fitting, fit_and_store, term
 from shelfdrift.operators.ranking import exact_medians
 from shelfdrift.sources.workspace import checkpoint
 
@@ -20,7 +20,7 @@ USUAL_AMOUNT = 100.0
 _PACK = ["basepack", "unit", "amount"]
 
 
-def fair_prices(units: DataFrame, model_dir: str) -> DataFrame:
+def fair_prices(units: DataFrame, model_dir: str, fitting: Fitting = Fitting()) -> DataFrame:
     """Predict each pack's median list price. Names of a length divisible by four are held out."""
     packs = checkpoint(
         exact_medians(units, _PACK, "list_price").select(
@@ -34,7 +34,7 @@ def fair_prices(units: DataFrame, model_dir: str) -> DataFrame:
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return packs.withColumn("fair_price", F.exp(F.lit(lowest or 0.0)))
-    model = fit_and_store(LinearRegression(), training, model_dir, penalty=1.0)
+    model = fit_and_store(LinearRegression(), training, model_dir, fitting, penalty=1.0)
     # A name stuffed with hundreds of words must not add up to a price that was never seen.
     plausible = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return model.transform(examples).select(*packs.columns, F.exp(plausible).alias("fair_price"))

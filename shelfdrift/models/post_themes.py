@@ -2,23 +2,24 @@
 
 Posts are clustered by their words into more groups than there are themes, and groups that stand
 out through the same words are then merged. That settles the number of themes and makes the result
-depend little on where k-means started.
+depend little on where k-means started. Words are hashed into features, so all of them count however
+many there are.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfdrift.analytics.social import POST
 from shelfdrift.functions.dates import week_of
+from shelfdrift.operators.joins import large
 from shelfdrift.sources.workspace import checkpoint
 
-VOCABULARY_SIZE = 4096
-CLUSTERS = 12
 # Clusters are one theme if their departures from the average post have at least this cosine.
 MERGE_COSINE = 0.3
 NAME_WORDS = 3
@@ -26,18 +27,33 @@ NAME_WORDS = 3
 # "stay tuned". Those words are dropped, and the posts are clustered again.
 STOCK_WORD_SHARE = 0.15
 STOCK_PHRASE_SHARE = 0.7
-MAX_FITS = 3
+# A word belongs to a page, as its brand name does, if the other pages together use it less than
+# this share as often as they would by their number of posts.
+SHARED_WORD_RATE = 0.4
 NO_THEME = "(no theme)"
 
+_LOG = logging.getLogger(__name__)
+
 
 class _Theme(NamedTuple):
     clusters: list[int]
-    words: list[str]
-    stock_words: list[str]
-
-
-def themed_posts(ledger: DataFrame, seed: int = 1) -> DataFrame:
-    """Each post once, by its first text, with its ``week`` and a ``theme`` named by its words."""
+    typical_features: list[int]
+    stock_features: list[int]
+
+
+def themed_posts(
+    ledger: DataFrame,
+    clusters: int = 12,
+    features: int = 2**16,
+    tolerance: float = 0.01,
+    max_steps: int = 200,
+    seed: int = 1,
+) -> DataFrame:
+    """Each post once, by its first text, with its ``week`` and a ``theme`` named by its words.
+
+    K-means runs until none of the ``clusters`` centres moves by more than ``tolerance``, and is
+    repeated until no group is a mere stock phrase.
+    """
     first_text = F.min(F.struct("report_time", "post_text"))["post_text"]
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]{3,}"), 0))
     posts = checkpoint(
@@ -45,20 +61,20 @@ def themed_posts(ledger: DataFrame, seed: int = 1) -> DataFrame:
         .agg(week_of(F.min("post_date_refined")).alias("week"), first_text.alias("text"))
         .select(*POST, "week", words.alias("words"))
     )
-    vocabulary = _shared_vocabulary(posts)
-    if not vocabulary:
-        return posts.select(*POST, "week", F.lit(NO_THEME).alias("theme"))
-    for _ in range(MAX_FITS):
-        clustered, themes = _cluster(posts, vocabulary, seed)
-        stock_words = {word for theme in themes for word in theme.stock_words}
-        vocabulary = [word for word in vocabulary if word not in stock_words]
-        real_themes = sum(not theme.stock_words for theme in themes)
-        if not stock_words or not vocabulary or real_themes < 2:
+    # HashingTF places an integer where ``hash`` does, which ties features back to words.
+    term = F.hash("word")
+    placed = {"term": term, "feature": F.pmod(F.hash(term), F.lit(features))}
+    uses = checkpoint(_shared_word_uses(posts).withColumns(placed))
+    learner = KMeans(k=clusters, seed=seed, tol=tolerance, maxIter=max_steps, solver="row")
+    named = posts.select(*POST, F.lit(NO_THEME).alias("theme"))
+    while not uses.isEmpty():
+        clustered, themes = _cluster(uses, learner, features)
+        stock = [feature for theme in themes for feature in theme.stock_features]
+        if not stock or sum(not theme.stock_features for theme in themes) < 2:
+            named = _named(clustered, themes, uses)
             break
-    name = F.lit(NO_THEME)
-    for theme in themes:
-        name = F.when(F.col("cluster").isin(theme.clusters), ", ".join(theme.words)).otherwise(name)
-    return clustered.select(*POST, "week", name.alias("theme"))
+        uses = uses.where(~F.col("feature").isin(stock))
+    return posts.drop("words").join(large(named), POST, "left").fillna({"theme": NO_THEME})
 
 
 def theme_shares(themed: DataFrame) -> DataFrame:
@@ -68,40 +84,59 @@ def theme_shares(themed: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("posts") / total)
 
 
-def _shared_vocabulary(posts: DataFrame) -> list[str]:
-    """The commonest words that no single page dominates, as a page does with its own brand name."""
-    several_pages = posts.select("page_url").distinct().limit(3).count() == 3
-    most_from_one_page = 0.6 if several_pages else 1.0
-    common = (
-        posts.select("page_url", F.explode("words").alias("word"))
-        .groupBy("word", "page_url")
+def _shared_word_uses(posts: DataFrame) -> DataFrame:
+    """One row per post and ``word``, for the words that recur and that belong to no one page."""
+    uses = posts.select(*POST, F.explode("words").alias("word"))
+    elsewhere = 1 - F.count("*") / max(posts.count(), 1)
+    pages = posts.groupBy("page_url").agg(elsewhere.alias("elsewhere"))
+    needed = F.col("count") / (1 - SHARED_WORD_RATE * F.col("elsewhere"))
+    shared = (
+        uses.groupBy("word", "page_url")
         .count()
+        .join(large(pages), "page_url")
         .groupBy("word")
-        .agg(F.sum("count").alias("posts"), F.max("count").alias("on_one_page"))
-        .where(F.col("posts") >= 2)
-        .where(F.col("on_one_page") <= most_from_one_page * F.col("posts"))
-        .orderBy(F.desc("posts"), "word")
-        .limit(VOCABULARY_SIZE)
+        .agg(F.sum("count").alias("posts"), F.max(needed).alias("needed"))
+        .where("posts >= 2 AND posts >= needed")
     )
-    return [row["word"] for row in common.collect()]
-
-
-def _cluster(posts: DataFrame, vocabulary: list[str], seed: int) -> tuple[DataFrame, list[_Theme]]:
-    """The posts with their ``cluster``, null if they have none of the words, and the themes."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    to_unit_length = Normalizer(inputCol="counts", outputCol="features")
-    vectors = to_unit_length.transform(counter.transform(posts))
-    has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
-    learner = KMeans(k=CLUSTERS, seed=seed, maxIter=10, solver="row")
-    model = learner.fit(vectors.where(has_words))
+    return uses.join(large(checkpoint(shared)), "word", "left_semi")
+
+
+def _cluster(uses: DataFrame, learner: KMeans, features: int) -> tuple[DataFrame, list[_Theme]]:
+    """The posts that have words with their cluster as ``prediction``, and the themes."""
+    terms = uses.groupBy(*POST).agg(F.collect_list("term").alias("terms"))
+    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=features).transform(terms)
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts)
+    vectors = checkpoint(vectors.select(*POST, "features").sortWithinPartitions(*POST))
+    model = learner.fit(vectors)
+    if model.summary.numIter >= learner.getMaxIter():
+        _LOG.warning("the clusters had not settled after %d steps", learner.getMaxIter())
     centres = np.array(model.clusterCenters())
     weights = np.maximum(model.summary.clusterSizes[: len(centres)], 1)
-    cluster = F.when(has_words, F.col("prediction"))
-    clustered = model.transform(vectors).withColumn("cluster", cluster)
-    return clustered, _merge_alike(centres, weights, vocabulary)
+    return model.transform(vectors), _merge_alike(centres, weights)
+
+
+def _named(clustered: DataFrame, themes: list[_Theme], uses: DataFrame) -> DataFrame:
+    """Name each theme by the words that its own posts most often mean by its typical features."""
+    numbers = sorted((cluster, no) for no, theme in enumerate(themes) for cluster in theme.clusters)
+    theme_no = F.get(F.lit([no for _, no in numbers]), "prediction")
+    themed = clustered.select(*POST, theme_no.alias("no"))
+    typical = [feature for theme in themes for feature in theme.typical_features]
+    commonest = (
+        themed.join(large(uses.where(F.col("feature").isin(typical))), POST)
+        .groupBy("no", "feature", "word")
+        .count()
+        .groupBy("no", "feature")
+        .agg(F.max(F.struct("count", "word"))["word"])
+    )
+    words = {(no, feature): word for no, feature, word in commonest.collect()}
+    names = [
+        ", ".join(filter(None, (words.get((no, feature)) for feature in theme.typical_features)))
+        for no, theme in enumerate(themes)
+    ]
+    return themed.select(*POST, F.get(F.lit(names), "no").alias("theme"))
 
 
-def _merge_alike(centres: np.ndarray, weights: np.ndarray, vocabulary: list[str]) -> list[_Theme]:
+def _merge_alike(centres: np.ndarray, weights: np.ndarray) -> list[_Theme]:
     """Merge the two most alike groups of clusters for as long as any two are alike."""
     average = np.average(centres, axis=0, weights=weights)
     groups = [[cluster] for cluster in range(len(centres))]
@@ -115,10 +150,9 @@ def _merge_alike(centres: np.ndarray, weights: np.ndarray, vocabulary: list[str]
         groups[kept] += groups.pop(merged)
     themes = []
     for clusters, direction in zip(groups, directions):
-        typical = np.argsort(-direction, kind="stable")[:NAME_WORDS]
+        typical = np.lexsort((-average, -direction))[:NAME_WORDS]
         shares = np.maximum(direction, 0) ** 2
         dominant = np.flatnonzero(shares > STOCK_WORD_SHARE)
-        stock = dominant if shares[dominant].sum() > STOCK_PHRASE_SHARE else []
-        naming, stock_words = ([vocabulary[word] for word in part] for part in (typical, stock))
-        themes.append(_Theme(clusters, naming, stock_words))
+        stock = dominant.tolist() if shares[dominant].sum() > STOCK_PHRASE_SHARE else []
+        themes.append(_Theme(clusters, typical.tolist(), stock))
     return themes

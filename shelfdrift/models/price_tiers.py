@@ -1,4 +1,12 @@
-"""Budget, middle and premium tiers: the best three-way split of each market's log unit prices."""
+"""Budget, middle and premium tiers: the best three-way split of each market's log unit prices.
+
+A task sees a market only as a histogram, and splits it between cells. A cut inside a cell of n
+products and width w could lower the root of the cost by at most ``sqrt(4 * n) * w``. Cells for
+which that is not negligible are cut finer until none is left, which proves the cost to be within 3
+% of the least possible, at any size and with any outliers.
+"""
+
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -6,45 +14,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.analytics.products import PRODUCT
-from shelfdrift.operators.joins import broadcast_if_small, join_on, large
+from shelfdrift.operators.joins import join_on, large
 from shelfdrift.operators.ranking import exact_medians
-from shelfdrift.sources.workspace import checkpoint
+from shelfdrift.sources.workspace import as_table
 
-# A market with more products than this has its price range cut into this many cells, and tiers are
-# split between cells. A task thus sees a histogram of bounded size, however large the keyword.
-CELLS = 4096
+# Each pass adds about this many cells to a market that needs more.
+CELLS_PER_PASS = 4096
+NEGLIGIBLE_COST_SHARE = 1 / 40_000
 
 _MARKET = ["keyword", "unit"]
+_VERDICT = "keyword string, unit string, cell long, low double, high double, tier int, parts int"
 
 
 def split_into_tiers(units: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each keyword's products with their median unit price and a ``tier`` from 1 to 3."""
     typical = exact_medians(units, [*PRODUCT, "unit"], "unit_price")
-    products = checkpoint(
-        join_on(snapshots.select("keyword", *PRODUCT).distinct(), large(typical), PRODUCT).select(
-            "keyword", *PRODUCT, "unit", F.col("median").alias("unit_price")
-        )
-    )
+    products = join_on(snapshots.select("keyword", *PRODUCT).distinct(), large(typical), PRODUCT)
+    return with_tiers(products.selectExpr("keyword", *PRODUCT, "unit", "median AS unit_price"))
+
+
+def with_tiers(products: DataFrame) -> DataFrame:
+    """Add the ``tier`` of each ``unit_price`` within its keyword and unit."""
+    price, low, high = F.col("log_price"), F.col("low"), F.col("high")
     # Equal prices can differ in their last bits after division, and must not be told apart.
-    log_price = F.round(F.log("unit_price"), 9)
-    ranges = products.groupBy(*_MARKET).agg(
-        F.count("*").alias("size"),
-        F.min(log_price).alias("low"),
-        (F.max(log_price) - F.min(log_price)).alias("span"),
-    )
-    place = F.coalesce(F.try_divide(log_price - F.col("low"), "span"), F.lit(0.0))
-    cell = F.when(F.col("size") <= CELLS, place).otherwise(F.floor(place * CELLS))
-    placed = join_on(products, broadcast_if_small(ranges), _MARKET)
-    placed = placed.withColumns({"place": place, "cell": cell})
-    cuts = (
-        placed.groupBy(*_MARKET, "cell")
-        .agg(F.count("*").alias("products"), F.sum("place").alias("total"))
-        .groupBy(*_MARKET)
-        .applyInArrow(_tier_starts, "keyword string, unit string, starts array<double>")
-    )
-    tier = 1 + F.size(F.filter("starts", lambda start: start <= F.col("cell")))
-    tiered = join_on(placed, broadcast_if_small(cuts), _MARKET)
-    return tiered.select(*products.columns, tier.alias("tier"))
+    log_price = F.round(F.log("unit_price"), 9).alias("log_price")
+    unsettled, tiered = as_table(products.select("*", log_price, F.expr("0L AS cell"))), []
+    while not tiered or not unsettled.isEmpty():
+        cells = unsettled.groupBy(*_MARKET, "cell").agg(
+            F.count("*").alias("products"),
+            F.avg(price).alias("mean"),
+            F.var_pop(price).alias("variance"),
+            F.min(price).alias("low"),
+            F.max(price).alias("high"),
+        )
+        verdicts = cells.groupBy(*_MARKET).applyInArrow(_judge_cells, _VERDICT)
+        judged = as_table(join_on(unsettled, large(verdicts), [*_MARKET, "cell"]))
+        tiered.append(judged.where("tier IS NOT NULL").select(*products.columns, "tier"))
+        part = F.floor(F.try_divide(price - low, high - low) * F.col("parts"))
+        finer = judged.where("tier IS NULL").withColumn("cell", F.xxhash64("cell", part))
+        unsettled = finer.select(*unsettled.columns)
+    return reduce(DataFrame.union, tiered)
 
 
 def best_cuts(counts: np.ndarray, totals: np.ndarray) -> list[int]:
@@ -68,8 +77,18 @@ def best_cuts(counts: np.ndarray, totals: np.ndarray) -> list[int]:
     return list(max(map(best_with, range(1, cells - 1)))[1:])
 
 
-def _tier_starts(market: tuple[pa.Scalar, ...], histogram: pa.Table) -> pa.Table:
-    cells = histogram.sort_by("cell")
-    cuts = best_cuts(cells["products"].to_numpy(), cells["total"].to_numpy())
-    starts = pa.array([cells["cell"].to_numpy()[cuts]], pa.list_(pa.float64()))
-    return pa.table({"keyword": [market[0]], "unit": [market[1]], "starts": starts})
+def _judge_cells(histogram: pa.Table) -> pa.Table:
+    """A market's cells with their ``tier`` or, until that is proven, ``parts`` to cut each in."""
+    cells = histogram.sort_by("low")
+    counts, means, variances, lows, highs = (
+        cells[name].to_numpy() for name in ("products", "mean", "variance", "low", "high")
+    )
+    means = means - np.average(means, weights=counts)
+    tiers = np.searchsorted(best_cuts(counts, counts * means), np.arange(len(counts)), "right")
+    centres = np.bincount(tiers, counts * means) / np.bincount(tiers, counts)
+    cost = counts @ (variances + (means - centres[tiers]) ** 2)
+    coarse = counts * (highs - lows) ** 2 > NEGLIGIBLE_COST_SHARE * cost
+    parts = coarse * max(2, CELLS_PER_PASS // max(1, coarse.sum()))
+    proven = pa.array(tiers + 1, pa.int32(), np.full(len(tiers), coarse.any()))
+    placed = cells.select([*_MARKET, "cell", "low", "high"]).append_column("tier", proven)
+    return placed.append_column("parts", pa.array(parts, pa.int32()))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfdrift.functions.text import jaccard, letter_trigrams, squeeze, words
 from shelfdrift.functions.titles import derive_basepack, extract_grammage, measure
-from shelfdrift.models.training import classify, term
+from shelfdrift.models.training import Fitting, classify, term
 from shelfdrift.sources.workspace import checkpoint
 
 
-def match_scores(pairs: DataFrame, model_dir: str) -> DataFrame:
+def match_scores(pairs: DataFrame, model_dir: str, fitting: Fitting = Fitting()) -> DataFrame:
     """Score every pair. Those whose ``pair_id`` is a multiple of five are held out."""
     examples = with_match_terms(pairs).select(
         "pair_id",
@@ -21,7 +21,7 @@ def match_scores(pairs: DataFrame, model_dir: str) -> DataFrame:
         (F.col("pair_id") % 5 == 0).alias("held_out"),
         "terms",
     )
-    scored = classify(checkpoint(examples), ~F.col("held_out"), model_dir, penalty=1.0)
+    scored = classify(checkpoint(examples), ~F.col("held_out"), model_dir, fitting, penalty=1.0)
     return scored.withColumnRenamed("label", "same_product").drop("terms")
 
 

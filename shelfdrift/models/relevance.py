@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfdrift.functions.text import squeeze, word_sequence, words
 from shelfdrift.functions.titles import NO_PACK_SIZE, is_relevant
-from shelfdrift.models.training import classify, term
+from shelfdrift.models.training import Fitting, classify, term
 from shelfdrift.operators.listings import normalize_missing, with_pack_size
 from shelfdrift.sources.workspace import checkpoint
 
 
-def relevance_scores(sheet: DataFrame, model_dir: str) -> DataFrame:
+def relevance_scores(sheet: DataFrame, model_dir: str, fitting: Fitting = Fitting()) -> DataFrame:
     """Score every keyword and title. Titles whose length is a multiple of four are held out."""
     vote = F.when(F.col("relevance") == "relevant", 1).when(F.col("relevance") == "irrelevant", 0)
     pairs = (
@@ -25,7 +25,7 @@ def relevance_scores(sheet: DataFrame, model_dir: str) -> DataFrame:
         .withColumn("held_out", F.length("sku") % 4 == 0)
     )
     examples = checkpoint(with_relevance_terms(pairs))
-    return classify(examples, ~F.col("held_out"), model_dir, penalty=1.0).drop("terms")
+    return classify(examples, ~F.col("held_out"), model_dir, fitting, penalty=1.0).drop("terms")
 
 
 def with_relevance_terms(pairs: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Titles start with their brand, though often behind filler such as ``Imported``. Filler, scents and
 categories give themselves away by being just as usual in own-brand titles. A title's first word
-that is none of these is its lead, and a brand is a word that leads most titles that hold it.
+that is none of these is its lead, and a brand is a word that leads most titles that hold it. A
+lead one edit from a commoner word of the dictionary is a misspelt own brand, and no rival.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,8 @@ GENERIC_RATE = 0.1
 MISSPELLING_RATIO = 5
 MIN_TITLES = 3
 
-# Two to thirty letters that touch no digit, which rules out pack sizes.
-_WORD = r"(?<![\p{L}\p{M}\p{N}'])\p{L}[\p{L}\p{M}']{1,29}+(?![\p{L}\p{M}\p{N}'])"
+# Two or more letters that touch no digit, which rules out pack sizes.
+_WORD = r"(?<![\p{L}\p{M}\p{N}'])\p{L}[\p{L}\p{M}']++(?![\p{L}\p{M}\p{N}'])"
 
 
 def rival_spellings(listings: DataFrame, brands: DataFrame) -> DataFrame:
@@ -45,6 +46,14 @@ def rival_spellings(listings: DataFrame, brands: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("led"))
         .where(2 * F.col("led") > F.col("titles"))
     )
+    own_words = (
+        uses.where("is_own")
+        .join(brands.select(F.explode(_brand_words(F.col("brand"))).alias("word")), "word", "semi")
+        .groupBy(F.col("word").alias("own_word"))
+        .agg(F.count("*").alias("own_titles"))
+    )
+    own_typos = within_one_edit(leads, "word", own_words, "own_word").where("led < own_titles")
+    leads = checkpoint(leads.join(large(own_typos), "word", "left_anti"))
     names = leads.where(F.col("led") >= MIN_TITLES).select(
         F.col("word").alias("name"), F.col("led").alias("name_led")
     )

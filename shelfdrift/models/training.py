@@ -4,7 +4,9 @@ Each model is linear in the hashed ``terms`` of an example. Hashing needs no pas
 vocabulary, and a model's size does not grow with the data.
 """
 
+import logging
 import math
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,20 +19,35 @@ from pyspark.sql import functions as F
 from shelfdrift.sources.versions import VersionedFolder
 from shelfdrift.sources.workspace import checkpoint
 
-HASHED_FEATURES = 2**16
-MAX_STEPS = 30
 EXAMPLES_PER_TASK = 25_000
 
+_LOG = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Fitting:
+    """How closely to fit. Training stops once a step improves the loss by under ``tolerance``.
+
+    ``max_steps`` only guards against a fit that never settles; reaching it is logged.
+    """
+
+    features: int = 2**16
+    tolerance: float = 1e-5
+    max_steps: int = 1000
+
 
 def term(name: str, value: Column) -> Column:
     """A categorical feature as a term, such as ``size = true``, which no word can equal."""
     return F.concat_ws("", F.lit(f"{name} = "), value.cast("string"))
 
 
-def classify(examples: DataFrame, is_training: Column, model_dir: str, penalty: float) -> DataFrame:
+def classify(
+    examples: DataFrame, is_training: Column, model_dir: str, fitting: Fitting, penalty: float
+) -> DataFrame:
     """Add the chance, ``score``, that ``label`` is 1; one half if there is nothing to learn."""
     training = examples.where(is_training & F.col("label").isin(0, 1))
-    model = fit_and_store(LogisticRegression(family="binomial"), training, model_dir, penalty)
+    learner = LogisticRegression(family="binomial")
+    model = fit_and_store(learner, training, model_dir, fitting, penalty)
     if model is None:
         return examples.withColumn("score", F.lit(0.5))
     score = vector_to_array(F.col("probability"))[1].alias("score")
@@ -41,6 +58,7 @@ def fit_and_store(
     learner: LogisticRegression | LinearRegression,
     training: DataFrame,
     model_dir: str,
+    fitting: Fitting,
     penalty: float,
 ) -> PipelineModel | None:
     """Fit ``label`` on ``terms``, store the model as a new version and return it as loaded back.
@@ -53,11 +71,17 @@ def fit_and_store(
     if not distinct:
         return None
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=fitting.features),
         learner.setParams(
-            weightCol="weight", regParam=penalty / total, standardization=False, maxIter=MAX_STEPS
+            weightCol="weight",
+            regParam=penalty / total,
+            standardization=False,
+            tol=fitting.tolerance,
+            maxIter=fitting.max_steps,
         ),
     ]
     fitted = Pipeline(stages=stages).fit(weighted.coalesce(math.ceil(distinct / EXAMPLES_PER_TASK)))
+    if fitted.stages[-1].summary.totalIterations >= fitting.max_steps:
+        _LOG.warning("the model in %s had not settled after %d steps", model_dir, fitting.max_steps)
     path = VersionedFolder(training.sparkSession, model_dir).publish_model(fitted)
     return PipelineModel.load(path)

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours of token sets, with a forest of MinHash buckets.
 
-Each tree files a set under ever longer stretches of its MinHash signature, and a query takes the
-members of the deepest bucket that has any (Bawa et al., "LSH Forest", 2005). The denser the data,
-the deeper that bucket, so the candidates per query do not grow with the catalogue. The exception is
-a mass of near copies, which fills even deep buckets; queries that land there are searched exactly.
+Each tree files a set under ever longer stretches of its MinHash signature, and a query takes one
+member, chosen by its content, of the deepest bucket that has any (Bawa et al., "LSH Forest", 2005).
+The best of those sets a bar for an exact search, which then only has to look for clearly better
+sets and so prunes well. Candidates per query therefore do not grow with a bucket's size.
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,6 @@ from shelfdrift.sources.workspace import checkpoint
 # which is above 99 percent.
 TREES = 20
 DEPTHS = (3, 6, 12, 24)
-FULL_BUCKET = 100
 # A neighbour counts as nearest if no other is more similar by more than this.
 SLACK = 0.05
 
@@ -26,22 +25,18 @@ SLACK = 0.05
 def nearest_neighbours(sets: DataFrame, threshold: float) -> DataFrame:
     """For each set ``a`` that ``is_query``, a nearest other set ``b`` at or above the threshold."""
     minima = ", ".join(f"min(hash(token, {seed}))" for seed in range(TREES * DEPTHS[0]))
+    content = F.xxhash64("tokens").alias("content")
     signatures = checkpoint(
-        sets.select("set_id", "is_query", F.explode("tokens").alias("token"))
-        .groupBy("set_id", "is_query")
+        sets.select("set_id", "is_query", content, F.explode("tokens").alias("token"))
+        .groupBy("set_id", "is_query", "content")
         .agg(F.expr(f"array({minima})").alias("signature"))
     )
-    members = _buckets(signatures.where("NOT is_query"), "b_id").select("bucket", "b_id")
-    filled = members.groupBy("bucket").agg(
-        (F.count("*") > FULL_BUCKET).alias("is_full"), F.min("b_id").alias("first_member")
-    )
-    probes = join_on(_buckets(signatures.where("is_query"), "a_id"), large(filled), ["bucket"])
-    deepest = checkpoint(top_per_group(probes, ["a_id", "tree"], [F.desc("depth")], 1, "place"))
-    in_full = deepest.where("is_full").select("a_id", "first_member")
-    candidates = deepest.where("NOT is_full").join(large(members), "bucket").select("a_id", "b_id")
-    found = _most_similar(_as_ids(with_similarity(candidates.union(in_full), sets)))
-    if not in_full.isEmpty():
-        found = _improve_exactly(checkpoint(found), in_full, sets, threshold)
+    members = _buckets(signatures.where("NOT is_query"), "b_id")
+    chosen = members.groupBy("bucket").agg(F.min_by("b_id", "content").alias("b_id"))
+    probes = join_on(_buckets(signatures.where("is_query"), "a_id"), large(chosen), ["bucket"])
+    deepest = probes.groupBy("a_id", "tree").agg(F.max_by("b_id", "depth").alias("b_id"))
+    found = checkpoint(_most_similar(_as_ids(with_similarity(deepest, sets))))
+    found = _improve_exactly(found, sets, threshold)
     return with_similarity(found.where(F.col("similarity") >= threshold), sets)
 
 
@@ -53,19 +48,15 @@ def _buckets(signatures: DataFrame, id_name: str) -> DataFrame:
         signatures.withColumn("ring", F.concat("signature", "signature"))
         .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
         .withColumn("depth", F.explode(F.lit(list(DEPTHS))))
-        .select(F.col("set_id").alias(id_name), "tree", "depth", bucket)
+        .select(F.col("set_id").alias(id_name), "content", "tree", "depth", bucket)
     )
 
 
-def _improve_exactly(
-    found: DataFrame, queries: DataFrame, sets: DataFrame, threshold: float
-) -> DataFrame:
+def _improve_exactly(found: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Search all sets for ones that clearly beat what was found, a high bar that prunes well."""
-    so_far = F.col("similarity")
-    bar = F.when(so_far >= threshold, so_far + SLACK).otherwise(threshold).alias("bar")
-    bars = found.join(queries, "a_id", "left_semi").select(F.col("a_id").alias("set_id"), bar)
-    catalogue = sets.where("NOT is_query").withColumn("bar", F.lit(threshold))
-    searched = checkpoint(large(sets).join(bars, "set_id").unionByName(catalogue))
+    raised = F.least(F.col("similarity") + SLACK, F.lit(1.0)).alias("bar")
+    bars = found.where(F.col("similarity") >= threshold).select(F.expr("a_id AS set_id"), raised)
+    searched = checkpoint(sets.join(large(bars), "set_id", "left").fillna({"bar": threshold}))
     better = similar_across(searched, F.col("bar"), F.col("is_query"))
     return _most_similar(found.unionByName(_as_ids(better)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfdrift.analytics.matching import closest_titles, product_clusters
 from shelfdrift.analytics.pack_sizes import pack_size_lineage
 from shelfdrift.models.price_levels import shop_price_levels
-from shelfdrift.operators import joins, neighbours
+from shelfdrift.operators import joins
 from shelfdrift.operators.components import connected_components
 from shelfdrift.operators.similarity import similar_across, similar_pairs, token_sets
 from tests.support.compare import rows_of, tuples
@@ -82,12 +82,13 @@ def test_a_huge_group_of_near_copies_is_clustered_without_pairing_it(spark, shar
     assert tuples(product_clusters(names).groupBy("members").count()) == [(12_000, 12_000)]
 
 
-def test_titles_in_full_buckets_are_matched_exactly(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "FULL_BUCKET", 0)
+def test_titles_in_full_buckets_are_matched_exactly_whatever_the_partitions(spark):
     chance = random.Random(4)
     titles = ["Fine Black Tea " + "".join(chance.choices("abcde", k=9)) for _ in range(300)]
     frames = [spark.createDataFrame(zip(part), "sku string") for part in (titles[:60], titles[60:])]
-    for row in closest_titles(*frames).collect():
+    matches = sorted(closest_titles(*frames).collect())
+    assert matches == sorted(closest_titles(*(rows.repartition(5) for rows in frames)).collect())
+    for row in matches:
         best = max(title_similarity(row.sku, title) for title in titles[60:])
         if best >= 0.6:
             assert row.similarity == title_similarity(row.sku, row.match_sku) >= best - 0.05

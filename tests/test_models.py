@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +12,11 @@ from pyspark.ml import PipelineModel
 
 from shelfdrift.models.fair_price import fair_prices
 from shelfdrift.models.post_themes import NO_THEME, themed_posts
-from shelfdrift.models.relevance import with_relevance_terms
+from shelfdrift.models.price_tiers import with_tiers
+from shelfdrift.models.relevance import relevance_scores, with_relevance_terms
+from shelfdrift.models.training import Fitting
 from shelfdrift.plans import learning
-from shelfdrift.sources.tables import read_ledger
+from shelfdrift.sources.tables import read_ledger, read_sheet
 from tests.support.compare import area_under_curve, assert_same_rows, rows_of, tuples
 from tests.support.expected import sql_result
 from tests.support.marks import on
@@ -198,3 +201,54 @@ def test_planted_rival_brands_are_found_behind_filler_and_typing_errors(spark, t
 def test_rivals_changes_add_up_to_all_competitor_changes(rows, data_dir):
     log = sql_result(data_dir, "change_log_backfill")
     assert sum(row["changes"] for row in rows) == sum(row["own_brand"] is None for row in log)
+
+
+def test_a_fit_runs_until_it_settles_and_says_so_if_it_cannot(spark, folders, tmp_path, caplog):
+    sheet = read_sheet(spark, folders["sample"])
+    relevance_scores(sheet, str(tmp_path))
+    assert "not settled" not in caplog.text
+    relevance_scores(sheet, str(tmp_path), Fitting(max_steps=2))
+    assert "not settled after 2 steps" in caplog.text
+
+
+def test_a_theme_is_found_although_thousands_of_words_are_commoner(spark, tmp_path):
+    # The posts are made up: each of 4,200 filler words is in 30 of them, each topic word in 20.
+    filler = ["".join(letters) for letters in product("bcdfghjkl", repeat=4)][:4200]
+    topic, chance = "contest win prize winner quiz draw guess selfie".split(), random.Random(6)
+    words = [word for _ in range(30) for word in chance.sample(filler, len(filler))]
+    texts = [" ".join(topic)] * 20 + [" ".join(words[at::300]) for at in range(300)]
+    ledger = [
+        {"page_url": f"page {number % 5}", "post_url": str(number), "post_text": text}
+        for number, text in enumerate(texts)
+    ]
+    posts = read_ledger(spark, write_tables(tmp_path, post_ledger=ledger))
+    themes = dict(tuples(themed_posts(posts), "post_url", "theme"))
+    assert all(set(themes[str(number)].split(", ")) < set(topic) for number in range(20))
+
+
+@pytest.mark.parametrize("size", [4096, 4097, 50_000])
+def test_an_outlier_does_not_merge_close_tiers_at_any_size(spark, size):
+    price = "CASE WHEN id = 0 THEN 1e5 WHEN id % 2 = 0 THEN 10.02d ELSE 10d END AS unit_price"
+    products = spark.range(size).selectExpr("'soap' AS keyword", "'g' AS unit", price)
+    assert tuples(with_tiers(products).distinct(), "unit_price", "tier") == [
+        (10, 1),
+        (10.02, 2),
+        (1e5, 3),
+    ]
+
+
+def test_a_misspelt_own_brand_is_no_rival_and_a_long_name_is_one(spark, tmp_path):
+    long_name = "Z" + "estova" * 7
+    sizes = {"Lumovera": 9, "Lumover": 4, long_name: 4}
+    cards = [card(f"{brand} Soap {size}g") for brand in sizes for size in range(sizes[brand])]
+    brands = [{"priority": 1, "brand": "Lumovera"}]
+    data_dir = write_tables(tmp_path, grocer_listings=cards, brands=brands)
+    assert tuples(learning.rival_brand_discovery(spark, data_dir), "rival_brand") == [(long_name,)]
+
+
+@on("rival_brand_discovery", folders=LARGER)
+def test_most_rivals_that_have_a_social_page_are_found(rows, data_dir):
+    names = {row["page"] for row in read_rows(data_dir, "post_ledger")}
+    with_page = {name.split()[0].lower() for name in names if name and name.strip()}
+    found = {row["rival_brand"].lower() for row in rows}
+    assert len(with_page & found) >= 0.8 * len(with_page)
