@@ -30,30 +30,32 @@ def unseen_posts(posts: DataFrame, ledger: DataFrame) -> DataFrame:
     return join_on(posts, large(ledger.select(*IDENTITY).distinct()), IDENTITY, "left_anti")
 
 
-def added_posts(posts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The sightings that enter the ledger: all those of an unseen post in its earliest scan."""
-    unseen = checkpoint(unseen_posts(posts, ledger).distinct())
+def added_posts(posts: DataFrame, ledger: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The sightings that enter the ledger: all those of an unseen post in its earliest scan.
+
+    ``earlier`` is the result for scans that arrived before. It is included, except where a late
+    scan turns out to have shown a post first.
+    """
+    unseen = unseen_posts(posts, ledger).distinct()
+    if earlier is not None:
+        unseen = unseen.unionByName(earlier, allowMissingColumns=True)
+    unseen = checkpoint(unseen)
     first_scans = unseen.groupBy(*IDENTITY).agg(F.min("captured_at").alias("captured_at"))
     return join_on(unseen, large(first_scans), [*IDENTITY, "captured_at"], "left_semi")
 
 
-def scan_log(scanned: DataFrame, added: DataFrame) -> DataFrame:
-    """Each scan that occurs in ``scanned``, with the number of posts that it ``added``."""
-    counts = added.groupBy(*SCAN).agg(F.count("*").alias("added"))
-    return scanned.select(*SCAN).distinct().join(counts, SCAN, "left").fillna({"added": 0})
-
-
 def merge_ledger(ledger: DataFrame, added: DataFrame, scans: DataFrame) -> DataFrame:
     """The ledger after ``scans``, given their :func:`added_posts`.
 
-    A scan clears its page's flags even if it found no post; unscanned pages keep theirs.
+    A scan clears its page's flags even if it found no post; unscanned pages keep theirs. Added rows
+    keep the ``captured_at`` of their scan.
     """
     last_scans = scans.groupBy("page_url").agg(F.max("captured_at").alias("last_scan"))
     rows = ledger.unionByName(added, allowMissingColumns=True)
     from_last_scan = F.col("captured_at").eqNullSafe(F.col("last_scan")).cast("int")
     if_new = F.when(F.col("last_scan").isNull(), F.col("if_new")).otherwise(from_last_scan)
     rows = join_on(rows, broadcast_if_small(last_scans), ["page_url"], "left")
-    return rows.withColumn("if_new", if_new).select(*LEDGER)
+    return rows.withColumn("if_new", if_new).select(*LEDGER, "captured_at")
 
 
 def select_new_posts(ledger: DataFrame, scans: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """From articles on competitors' social pages to posts, and from new posts to messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.extraction import parse_pages
@@ -18,14 +18,14 @@ SOCIAL_SOURCE = "social"
 def watched_social_pages(
     captures: DataFrame, watchlist: DataFrame, sites: SiteSettings
 ) -> DataFrame:
-    """Each capture of a watched page that has HTML, once, with its ``cards`` and ``cover_url``."""
+    """Each capture of a watched page that has HTML, with its ``cards`` and ``cover_url``."""
     social = watchlist.where(F.col("source") == SOCIAL_SOURCE)
     targets = social.select(F.col("target").alias("page_url")).distinct()
     parsed = parse_pages(captures.where(F.col("html") != ""), sites.social_page)
-    return join_on(parsed, targets, ["page_url"], "left_semi").dropDuplicates(["capture_id"])
+    return join_on(parsed, targets, ["page_url"], "left_semi")
 
 
-def to_posts(articles: DataFrame, sites: SiteSettings) -> DataFrame:
+def to_posts(articles: DataFrame, sites: SiteSettings, *carried: str) -> DataFrame:
     """The articles that have a permalink, with one text, a date label and the date that it means.
 
     Articles without a link are placeholders and comments. This works row by row, also on streams.
@@ -42,6 +42,7 @@ def to_posts(articles: DataFrame, sites: SiteSettings) -> DataFrame:
             "page_url",
             cut_to_minute(seen_at).alias("report_time"),
             "captured_at",
+            *carried,
         )
         .where(F.col("post_url") != "")
         .withColumn("post_date_refined", resolve_date(F.col("post_date"), seen_at))
@@ -49,14 +50,24 @@ def to_posts(articles: DataFrame, sites: SiteSettings) -> DataFrame:
     return computed_once(linked, "post_date_refined")
 
 
+def page_name() -> Column:
+    """The name on the first of a captured page's ``cards``."""
+    return null_as_empty(F.get("cards", 0)["page"])
+
+
+def message_item() -> Column:
+    """A post's line in a message: its headline, and its date label as a link."""
+    shown = [headline(F.col("post_text")), F.col("post_url"), F.col("post_date")]
+    return F.format_string('<br>%s [<a href="%s">%s</a>]', *map(escape_html, shown))
+
+
+def message_content() -> list[Column]:
+    """Aggregates over one capture's posts, which that one page bounds: their count and items."""
+    items = F.sort_array(F.collect_list(F.struct("pos_in_pg", message_item().alias("html"))))
+    return [F.count("*").alias("new_posts"), F.array_join(items["html"], "").alias("items_html")]
+
+
 def post_digest(added: DataFrame, pages: DataFrame) -> DataFrame:
     """One message per capture that added posts, listing them in page order."""
-    shown = [headline(F.col("post_text")), F.col("post_url"), F.col("post_date")]
-    item = F.format_string('<br>%s [<a href="%s">%s</a>]', *map(escape_html, shown))
-    # The list is bounded by the articles of one captured page.
-    items = F.sort_array(F.collect_list(F.struct("pos_in_pg", item.alias("html"))))
-    lists = added.groupBy("capture_id").agg(
-        F.count("*").alias("new_posts"), F.array_join(items["html"], "").alias("items_html")
-    )
-    page_name = null_as_empty(F.get("cards", 0)["page"]).alias("page")
-    return pages.select("capture_id", "page_url", page_name, "cover_url").join(lists, "capture_id")
+    heads = pages.select("capture_id", "page_url", page_name().alias("page"), "cover_url")
+    return heads.join(added.groupBy("capture_id").agg(*message_content()), "capture_id")

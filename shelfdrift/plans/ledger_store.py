@@ -1,18 +1,36 @@
-"""The stored ledger of posts. Each version holds the whole ledger and all scans applied so far."""
+"""The stored ledger of posts.
+
+Each version holds the whole ledger, all scans so far and, on every added row, the time of its scan.
+Scans may therefore arrive in any order over any number of runs, and give the ledger of one run.
+"""
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfdrift.operators.joins import broadcast_if_small
-from shelfdrift.operators.ledger import SCAN
+from shelfdrift.operators.ledger import LEDGER, SCAN, added_posts, merge_ledger, unseen_posts
 from shelfdrift.sources.tables import read_ledger
 from shelfdrift.sources.versions import stack_versions, versioned_output
+from shelfdrift.sources.workspace import checkpoint_all
 
 _LOG = logging.getLogger(__name__)
 
 
+class Merge(NamedTuple):
+    """The rows from before any scan, those that all scans so far add, and those scans.
+
+    ``announced`` is the added posts that no earlier run knew of.
+    """
+
+    inherited: DataFrame
+    added: DataFrame
+    scans: DataFrame
+    announced: DataFrame
+
+
 class LedgerStore:
     """The versions in an output folder, which continue the ledger of a data folder."""
 
@@ -23,28 +41,50 @@ class LedgerStore:
     def ledger(self) -> DataFrame:
         """The latest complete ledger."""
         latest = self._folder.latest()
-        return latest.read("ledger") if latest else self._initial
-
-    def scans(self) -> DataFrame | None:
-        """Every applied scan, with the posts that it ``added`` and the ``version`` that took it."""
-        latest = self._folder.latest()
-        return latest.read("scans") if latest else None
+        return latest.read("ledger").select(*LEDGER) if latest else self._initial
 
     def pending(self, rows: DataFrame) -> DataFrame:
-        """The rows of scans that have not been applied."""
-        applied = self.scans()
-        if applied is None:
+        """The rows of scans that the store does not have."""
+        if not (latest := self._folder.latest()):
             return rows
-        return rows.join(broadcast_if_small(applied), SCAN, "left_anti")
-
-    def publish(self, ledger: DataFrame, scans: DataFrame, **tables: DataFrame) -> None:
-        """Store the ledger after ``scans`` together with any tables that belong to that step."""
-        scans = scans.withColumn("version", F.lit(self._folder.next_number()))
-        if (applied := self.scans()) is not None:
-            scans = applied.unionByName(scans).hint("rebalance")
-        version = self._folder.publish({"ledger": ledger, "scans": scans, **tables})
+        return rows.join(broadcast_if_small(latest.read("scans")), SCAN, "left_anti")
+
+    def merge(self, found: DataFrame, scanned: DataFrame) -> Merge:
+        """Combine what is stored with further scans and the posts found in them.
+
+        Each scan comes with the first ``version`` that took it in, which is null for the new ones.
+        """
+        inherited, earlier = self._initial, None
+        scans = scanned.select(*SCAN, F.lit(None).cast("int").alias("version")).distinct()
+        if latest := self._folder.latest():
+            rows = latest.read("ledger")
+            if "deferred" in latest.tables:
+                rows = rows.unionByName(latest.read("deferred"), allowMissingColumns=True)
+            inherited, earlier = (rows.where(f"captured_at IS {x}") for x in ("NULL", "NOT NULL"))
+            scans = scans.unionByName(latest.read("scans"))
+        added, scans = checkpoint_all(added_posts(found, inherited, earlier), scans)
+        announced = added if earlier is None else unseen_posts(added, earlier)
+        return Merge(inherited, added, scans, announced)
+
+    def publish(self, merge: Merge, so_far: Column | None = None, **tables: DataFrame) -> Merge:
+        """Store the merged ledger together with any tables that belong to that step.
+
+        With ``so_far``, a test of ``captured_at``, it is the ledger after those scans only. The
+        others wait in the version, and in the merge that is returned.
+        """
+        applied = F.lit(True) if so_far is None else so_far
+        if so_far is not None:
+            columns = [name for name in LEDGER if name != "if_new"]
+            tables["deferred"] = merge.added.where(~so_far).select(*columns, "captured_at")
+        taken_by = F.when(applied, F.coalesce("version", F.lit(self._folder.next_number())))
+        tables["scans"] = merge.scans.withColumn("version", taken_by).hint("rebalance")
+        tables["ledger"] = merge_ledger(
+            merge.inherited, merge.added.where(applied), merge.scans.where(applied)
+        )
+        version = self._folder.publish(tables)
         if _LOG.isEnabledFor(logging.INFO):
             _LOG.info("the ledger in %s has %d rows", version.path, version.read("ledger").count())
+        return merge._replace(scans=version.read("scans"))
 
     def across_versions(self, name: str) -> DataFrame:
         """A table from all the versions that have it, each row with its ``version``."""

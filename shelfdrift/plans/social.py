@@ -1,6 +1,8 @@
 """Jobs that follow competitors' social pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfdrift.analytics import matching, social
@@ -9,7 +11,7 @@ from shelfdrift.functions.dates import week_of
 from shelfdrift.functions.posts import headline
 from shelfdrift.operators import ledger, posts
 from shelfdrift.plans.inputs import prices_by_date
-from shelfdrift.plans.ledger_store import LedgerStore
+from shelfdrift.plans.ledger_store import LedgerStore, Merge
 from shelfdrift.sources.settings import read_settings
 from shelfdrift.sources.tables import read_for_parsing, read_ledger, read_table
 from shelfdrift.sources.versions import versioned_output
@@ -47,11 +49,7 @@ def resolve_post_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge scanned articles into the stored ledger, flagging posts never seen before."""
     store = LedgerStore(spark, data_dir, output_dir)
-    known = store.ledger()
-    articles = store.pending(_articles(spark, data_dir))
-    found = posts.to_posts(articles, read_settings(spark, data_dir))
-    added, scans = _additions(found, known, scanned=articles)
-    store.publish(ledger.merge_ledger(known, added, scans), scans)
+    store.publish(_merge_articles(spark, data_dir, store))
     return store.ledger()
 
 
@@ -64,35 +62,35 @@ def select_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each scanned page's last scan would announce, with a headline for each post."""
     known, scans = read_ledger(spark, data_dir), read_table(spark, data_dir, "raw_posts")
     merged = ledger.merge_ledger(known, ledger.added_posts(_posts(spark, data_dir), known), scans)
-    announced = ledger.select_new_posts(merged, scans)
+    announced = ledger.select_new_posts(merged, scans).drop("captured_at")
     return announced.withColumn("headline", headline(F.col("post_text")))
 
 
 def ledger_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a complete ledger version for each week of scans, and report every week's totals."""
+    """Store a complete ledger version for each week of scans, and report every week's totals.
+
+    A late scan makes its week and all later ones be stored again.
+    """
     store = LedgerStore(spark, data_dir, output_dir)
-    known = store.ledger()
-    articles = store.pending(_articles(spark, data_dir))
-    found = posts.to_posts(articles, read_settings(spark, data_dir))
-    added, scans = _additions(found, known, scanned=articles)
+    merge = _merge_articles(spark, data_dir, store)
     scan_week = week_of(F.col("captured_at").cast("date")).alias("week")
-    for (week,) in sorted(scans.select(scan_week).distinct().collect()):
-        so_far = scan_week <= week
-        merged = ledger.merge_ledger(known, added.where(so_far), scans.where(so_far))
-        store.publish(merged, scans.where(scan_week == week))
-    applied = store.scans()
-    if applied is None:
+    complete = F.when(F.count("version") == F.count("*"), F.max("version")).alias("version")
+    weeks = sorted(merge.scans.groupBy(scan_week).agg(complete).collect())
+    if not weeks:
         return spark.createDataFrame([], _WEEKLY_TOTALS)
-    weeks = applied.groupBy(scan_week).agg(
-        F.count("*").alias("scans"),
-        F.sum("added").alias("added"),
-        F.max("version").alias("version"),
-    )
+    if due := _weeks_to_store(weeks):
+        settled = F.when(scan_week < due[0], F.col("version"))
+        merge = merge._replace(scans=merge.scans.withColumn("version", settled))
+    for week in due:
+        merge = store.publish(merge, so_far=scan_week <= week)
+    totals = merge.scans.groupBy(scan_week).agg(F.count("*").alias("scans"), complete)
+    added = merge.added.groupBy(scan_week).agg(F.count("*").alias("added"))
     sizes = store.across_versions("ledger").groupBy("version")
     sizes = sizes.agg(
         F.count("*").alias("ledger_rows"), F.count_if(F.col("if_new") == 1).alias("flagged_new")
     )
-    return weeks.join(sizes, "version", "left").drop("version").fillna(0)
+    totals = totals.join(added, "week", "left").join(sizes, "version", "left")
+    return totals.drop("version").fillna(0)
 
 
 def compact_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,17 +140,22 @@ def _monitor(spark: SparkSession, data_dir: str, output_dir: str | None) -> Ledg
     store = LedgerStore(spark, data_dir, output_dir)
     captures = read_for_parsing(spark, data_dir, "social_captures")
     watchlist, sites = read_table(spark, data_dir, "watchlist"), read_settings(spark, data_dir)
-    pages = checkpoint(posts.watched_social_pages(store.pending(captures), watchlist, sites))
-    known = store.ledger()
-    added, scans = _additions(posts.to_posts(explode_cards(pages), sites), known, scanned=pages)
-    outbox = posts.post_digest(added, pages)
-    store.publish(ledger.merge_ledger(known, added, scans), scans, outbox=outbox)
+    pages = posts.watched_social_pages(store.pending(captures), watchlist, sites)
+    pages = checkpoint(pages.dropDuplicates(["capture_id"]))
+    merge = store.merge(posts.to_posts(explode_cards(pages), sites), scanned=pages)
+    store.publish(merge, outbox=posts.post_digest(merge.announced, pages))
     return store
 
 
-def _additions(
-    found: DataFrame, known: DataFrame, scanned: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The found posts that enter a ledger, and each scan with the number that it added."""
-    added = checkpoint(ledger.added_posts(found, known))
-    return added, checkpoint(ledger.scan_log(scanned, added))
+def _merge_articles(spark: SparkSession, data_dir: str, store: LedgerStore) -> Merge:
+    articles = store.pending(_articles(spark, data_dir))
+    return store.merge(posts.to_posts(articles, read_settings(spark, data_dir)), scanned=articles)
+
+
+def _weeks_to_store(weeks: list[Row]) -> list[date]:
+    """The weeks from the first one on that has no complete version of its own."""
+    versions = [row["version"] for row in weeks]
+    for place, version in enumerate(versions):
+        if version is None or any(later and later <= version for later in versions[place + 1 :]):
+            return [row["week"] for row in weeks[place:]]
+    return []
