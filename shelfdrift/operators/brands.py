@@ -19,8 +19,8 @@ def tag_brands(
 ) -> DataFrame:
     """Add ``own_brand`` for each ``sku``.
 
-    A dictionary of up to ``max_inline_entries`` becomes an expression, which needs no shuffle and
-    works on streams. A larger one is joined.
+    A dictionary of up to ``max_inline_entries`` becomes an expression, which needs no shuffle. A
+    larger one is joined, so a stream is tagged batch by batch.
     """
     entries = (
         brands.withColumn("words", word_sequence(F.col("brand")))
@@ -34,8 +34,6 @@ def tag_brands(
     )
     leading = entries.orderBy(F.desc("priority")).limit(max_inline_entries + 1).collect()
     if len(leading) > max_inline_entries:
-        if listings.isStreaming:
-            raise ValueError(f"a stream takes at most {max_inline_entries} dictionary entries")
         return join_on(listings, large(_brands_by_title(listings, entries)), ["sku"], "left")
     ranked = [(entry["brand"], entry["first"], entry["second"]) for entry in leading]
     return (

@@ -12,9 +12,8 @@ from shelfdrift.plans.inputs import read_brands
 from shelfdrift.sources.settings import read_settings
 from shelfdrift.sources.tables import read_ledger, read_table
 from shelfdrift.sources.workspace import output_folder
-from shelfdrift.streaming import runtime
-from shelfdrift.streaming.capture_ingest import priced_cards
-from shelfdrift.streaming.new_posts import first_sightings
+from shelfdrift.streaming import new_posts, runtime
+from shelfdrift.streaming.capture_ingest import follow_cards, read_cards
 from shelfdrift.streaming.offer_share import follow_offer_share, read_offer_share
 from shelfdrift.streaming.price_changes import follow_price_changes, read_price_changes
 from shelfdrift.streaming.scrape_sessions import follow_sessions, read_sessions
@@ -30,9 +29,26 @@ def stream_new_posts(
     """Announce each competitor post once, the first time it is seen, across restarts."""
     output_dir = output_folder(spark, output_dir, "new-posts")
     articles = _stream(spark, data_dir, "raw_posts", output_dir, arrivals)
-    posts = first_sightings(articles, read_ledger(spark, data_dir), read_settings(spark, data_dir))
-    runtime.append_rows(posts, output_dir, every).awaitTermination()
-    return runtime.read_appended(spark, output_dir, posts.schema)
+    ledger, sites = read_ledger(spark, data_dir), read_settings(spark, data_dir)
+    new_posts.follow_new_posts(articles, ledger, sites, output_dir, every).awaitTermination()
+    return new_posts.read_new_posts(spark, output_dir)
+
+
+def stream_post_messages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    arrivals: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Turn arriving social pages into messages that announce each new post once; list the posts."""
+    output_dir = output_folder(spark, output_dir, "post-messages")
+    captures = _stream(spark, data_dir, "social_captures", output_dir, arrivals)
+    watchlist, ledger = read_table(spark, data_dir, "watchlist"), read_ledger(spark, data_dir)
+    sites = read_settings(spark, data_dir)
+    query = new_posts.follow_post_messages(captures, watchlist, ledger, sites, output_dir, every)
+    query.awaitTermination()
+    return new_posts.read_message_items(spark, output_dir)
 
 
 def stream_capture_ingest(
@@ -46,9 +62,9 @@ def stream_capture_ingest(
     output_dir = output_folder(spark, output_dir, "cards")
     captures = _stream(spark, data_dir, "shop_captures", output_dir, arrivals)
     watchlist, brands = read_table(spark, data_dir, "watchlist"), read_brands(spark, data_dir)
-    cards = priced_cards(captures, watchlist, brands, read_settings(spark, data_dir))
-    runtime.append_rows(cards, output_dir, every).awaitTermination()
-    return runtime.read_appended(spark, output_dir, cards.schema)
+    sites = read_settings(spark, data_dir)
+    follow_cards(captures, watchlist, brands, sites, output_dir, every).awaitTermination()
+    return read_cards(spark, output_dir)
 
 
 def stream_price_changes(

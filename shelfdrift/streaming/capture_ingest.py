@@ -1,32 +1,47 @@
 """Turn shop pages into priced, brand-tagged cards as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfdrift.extraction import explode_cards, parse_pages
 from shelfdrift.operators.brands import tag_brands
 from shelfdrift.operators.captures import watched
 from shelfdrift.operators.listings import SEARCH, with_prices
 from shelfdrift.sources.settings import SiteSettings
+from shelfdrift.sources.workspace import checkpoint
 from shelfdrift.streaming.repeats import once_per_key
+from shelfdrift.streaming.runtime import append_rows, read_appended
 
+_SCHEMA = (
+    "capture_id bigint, pos_in_pg int, profile string, source string, snapshot_date date, "
+    "keyword string, sku string, list_price decimal(18,2), offer_price decimal(18,2), "
+    "own_brand string"
+)
 
-def priced_cards(
-    captures: DataFrame, watchlist: DataFrame, brands: DataFrame, sites: SiteSettings
-) -> DataFrame:
-    """A stream of the cards of watched pages; a capture that is delivered again adds nothing.
+
+def follow_cards(
+    captures: DataFrame,
+    watchlist: DataFrame,
+    brands: DataFrame,
+    sites: SiteSettings,
+    output_dir: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Store the cards of watched pages; a capture that is delivered again adds nothing.
 
     Pages are parsed before anything is shuffled, and the state holds one id per capture.
     """
-    pages = captures.select("capture_id", "profile", *SEARCH, "html")
-    parsed = parse_pages(pages, sites.shop_pages)
-    cards = explode_cards(watched(once_per_key(parsed, ["capture_id"]), watchlist))
-    return tag_brands(with_prices(cards), brands).select(
-        "capture_id",
-        "pos_in_pg",
-        "profile",
-        *SEARCH,
-        "sku",
-        "list_price",
-        "offer_price",
-        "own_brand",
-    )
+    columns = StructType.fromDDL(_SCHEMA).names
+
+    def priced_cards(parsed: DataFrame, _: int) -> dict[str, DataFrame]:
+        cards = explode_cards(watched(checkpoint(parsed), watchlist))
+        return {"cards": tag_brands(with_prices(cards), brands).select(*columns)}
+
+    pages = parse_pages(captures.select("capture_id", "profile", *SEARCH, "html"), sites.shop_pages)
+    return append_rows(once_per_key(pages, ["capture_id"]), output_dir, priced_cards, every)
+
+
+def read_cards(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All cards so far."""
+    return read_appended(spark, output_dir, "cards", _SCHEMA)

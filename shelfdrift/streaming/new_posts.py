@@ -1,28 +1,139 @@
-"""Announce each competitor post once, the first time it is seen."""
+"""Announce each competitor post once, the first time it is seen.
 
-from pyspark.sql import DataFrame
+The stream's state holds a 256-bit digest of every post. The ledger's digests enter it with the
+first batch, so no later batch reads the ledger; posts that others add to the ledger later are not
+seen.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from shelfdrift.operators.ledger import IDENTITY, unseen_posts
-from shelfdrift.operators.posts import to_posts
+from shelfdrift.extraction import explode_cards
+from shelfdrift.operators import posts as social
+from shelfdrift.operators.joins import large
+from shelfdrift.operators.ledger import IDENTITY, LEDGER
 from shelfdrift.sources.settings import SiteSettings
-from shelfdrift.streaming.repeats import once_per_key, thin_repeats
+from shelfdrift.sources.versions import VersionedFolder
+from shelfdrift.sources.workspace import checkpoint
+from shelfdrift.streaming.repeats import thin_repeats
+from shelfdrift.streaming.runtime import append_rows, read_appended
+
+_POST = (
+    "page_url string, post_text string, post_date_refined date, post_url string, "
+    "post_date string, report_time timestamp_ntz"
+)
+_MESSAGE = (
+    "capture_id bigint, page_url string, page string, cover_url string, new_posts bigint, "
+    "items_html string"
+)
 
 
-def first_sightings(
-    articles: DataFrame, ledger: DataFrame, sites: SiteSettings, forget_after: str | None = None
-) -> DataFrame:
-    """A stream with one row per post that neither the ledger nor an earlier batch had.
+def follow_new_posts(
+    articles: DataFrame,
+    ledger: DataFrame,
+    sites: SiteSettings,
+    output_dir: str,
+    every: str | None = None,
+    forget_after: str | None = None,
+) -> StreamingQuery:
+    """Store one sighting of each post that neither the ledger nor an earlier batch had.
 
-    The state holds one key per post for ever. ``forget_after``, such as ``90 days``, bounds it at
-    a price: older scans are ignored, and a post that is still shown by then is announced again.
+    The state grows for ever. ``forget_after``, such as ``90 days``, bounds it at a price: older
+    scans are ignored, and a post that is still shown by then is announced again.
     """
-    posts = to_posts(articles, sites)
-    if forget_after:
-        seen_at = F.col("captured_at").cast("timestamp")
-        timed = thin_repeats(posts, IDENTITY).withColumn("seen_at", seen_at)
-        first = timed.withWatermark("seen_at", forget_after).dropDuplicatesWithinWatermark(IDENTITY)
-    else:
-        first = once_per_key(posts, IDENTITY)
-    # Only first sightings meet the ledger, so a post seen very often does not skew that join.
-    return unseen_posts(first, ledger).select(*IDENTITY, "post_url", "post_date", "report_time")
+    known = _KnownPosts(ledger, output_dir)
+
+    def new_posts(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        return {"posts": _as_ledger_rows(known.unseen(checkpoint(batch), batch_id))}
+
+    first = known.first_sightings(social.to_posts(articles, sites), forget_after)
+    return append_rows(first, output_dir, new_posts, every)
+
+
+def follow_post_messages(
+    captures: DataFrame,
+    watchlist: DataFrame,
+    ledger: DataFrame,
+    sites: SiteSettings,
+    output_dir: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Store the new posts of captured pages, and a message for each capture that announces some.
+
+    Of the captures in one batch, the earliest announces a post. The state only tells which posts
+    are new, so the batch also brings all its sightings to choose from.
+    """
+    known = _KnownPosts(ledger, output_dir)
+
+    def messages(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        batch = checkpoint(batch)
+        new = known.unseen(batch.where("post_text IS NULL"), batch_id)
+        sightings = batch.where("post_text IS NOT NULL").join(large(new), "digest", "left_semi")
+        first = F.min_by(F.struct("*"), F.struct("captured_at", "capture_id", "pos_in_pg"))
+        announced = checkpoint(sightings.groupBy("digest").agg(first.alias("one")).select("one.*"))
+        head = ["capture_id", "page_url", F.col("page_name").alias("page"), "cover_url"]
+        outbox = announced.groupBy(*head).agg(*social.message_content())
+        return {"posts": _as_ledger_rows(announced), "outbox": outbox}
+
+    pages = social.watched_social_pages(captures, watchlist, sites)
+    articles = explode_cards(pages.withColumn("page_name", social.page_name()))
+    posts = social.to_posts(articles, sites, "page_name", "cover_url")
+    first = known.first_sightings(posts).select("digest", "capture_id")
+    both = posts.select("*", _digest()).unionByName(first, allowMissingColumns=True)
+    return append_rows(both, output_dir, messages, every)
+
+
+def read_new_posts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The posts announced so far."""
+    return read_appended(spark, output_dir, "posts", _POST)
+
+
+def read_outbox(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The messages of :func:`follow_post_messages` so far."""
+    return read_appended(spark, output_dir, "outbox", _MESSAGE)
+
+
+def read_message_items(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each announced post with its line and the message that has it."""
+    posts = read_appended(spark, output_dir, "posts", f"{_POST}, capture_id bigint, pos_in_pg int")
+    item = social.message_item().alias("item_html")
+    return posts.join(large(read_outbox(spark, output_dir)), ["capture_id", "page_url"]).select(
+        *IDENTITY, "capture_id", "pos_in_pg", item, "page", "cover_url", "new_posts"
+    )
+
+
+class _KnownPosts:
+    """The digests of the ledger as it was when the stream first started."""
+
+    def __init__(self, ledger: DataFrame, output_dir: str):
+        folder = VersionedFolder(ledger.sparkSession, f"{output_dir}/known")
+        digests = ledger.groupBy(_digest()).agg(F.max("report_time").alias("captured_at"))
+        self._stored = folder.latest() or folder.publish({"digests": digests})
+        self._schema = digests.schema
+
+    def first_sightings(self, posts: DataFrame, forget_after: str | None = None) -> DataFrame:
+        """A stream with one row per ``digest``, the ledger's included; see :meth:`unseen`."""
+        reader = posts.sparkSession.readStream.schema(self._schema)
+        rows = thin_repeats(posts.select("*", _digest()), ["digest"]).unionByName(
+            reader.parquet(f"{self._stored.path}/digests"), allowMissingColumns=True
+        )
+        if not forget_after:
+            return rows.dropDuplicates(["digest"])
+        timed = rows.withColumn("seen_at", F.col("captured_at").cast("timestamp"))
+        timed = timed.withWatermark("seen_at", forget_after)
+        return timed.dropDuplicatesWithinWatermark(["digest"])
+
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The first sightings that are not the ledger's, which only the first batch can have."""
+        if batch_id:
+            return batch
+        return batch.join(large(self._stored.read("digests")), "digest", "left_anti")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.to_json(F.struct(*IDENTITY)), 256)).alias("digest")
+
+
+def _as_ledger_rows(posts: DataFrame) -> DataFrame:
+    return posts.withColumn("if_new", F.lit(1)).select(*LEDGER, "capture_id", "pos_in_pg")

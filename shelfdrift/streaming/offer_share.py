@@ -1,5 +1,7 @@
 """A rolling two-week view of how many listings are discounted, and how deeply."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from shelfdrift.streaming.runtime import read_updated, update_rows
 _KEY = ["window_start", "keyword", "is_own"]
 _SCHEMA = (
     "window_start date, keyword string, is_own boolean, cards bigint, discounted bigint, "
-    "mean_depth double"
+    "total_depth double"
 )
 # Windows are counted from 1 January 1970, which was four days before a Monday.
 _TO_MONDAY = "4 days"
@@ -27,32 +29,37 @@ def follow_offer_share(
     """Keep discount counts per keyword for own brands and competitors, in windows from Mondays."""
     list_price, offer_price = F.col("list_price"), F.col("offer_price")
     priced = with_prices(listings).where(list_price > 0)
-    cards = tag_brands(priced, brands).select(
-        *CARD,
-        "report_time",
-        "keyword",
-        F.col("own_brand").isNotNull().alias("is_own"),
-        F.when(offer_price < list_price, share_below(list_price, offer_price)).alias("depth"),
-    )
-    shares = (
-        once_per_key(cards, CARD)
-        .groupBy(F.window("report_time", "14 days", "7 days", _TO_MONDAY), "keyword", "is_own")
-        .agg(
-            F.count("*").alias("cards"),
-            F.count("depth").alias("discounted"),
-            F.avg("depth").alias("mean_depth"),
-        )
-        .withColumn("window_start", F.col("window.start").cast("date"))
-        .select(*_KEY, "cards", "discounted", "mean_depth")
-    )
-    return update_rows(shares, output_dir, _KEY, _replace_windows, every)
+    depth = F.when(offer_price < list_price, share_below(list_price, offer_price))
+    cards = priced.select(*CARD, "report_time", "keyword", "sku", depth.alias("depth"))
+    update = partial(_add_to_windows, brands=brands)
+    return update_rows(once_per_key(cards, CARD), output_dir, _KEY, update, every)
 
 
 def read_offer_share(spark: SparkSession, output_dir: str) -> DataFrame:
     """All windows as known so far."""
-    return read_updated(spark, output_dir, _KEY, _SCHEMA)
+    windows = read_updated(spark, output_dir, _KEY, _SCHEMA)
+    mean_depth = F.try_divide("total_depth", "discounted")
+    return windows.withColumn("mean_depth", mean_depth).drop("total_depth")
 
 
-def _replace_windows(updated: DataFrame, _: KeyedFolder) -> tuple[DataFrame, dict]:
-    updated = checkpoint(updated)
-    return updated, {ROWS: updated.hint("rebalance")}
+def _add_to_windows(
+    cards: DataFrame, table: KeyedFolder, brands: DataFrame
+) -> tuple[DataFrame, dict]:
+    """The stored table has one row per week, keyword and side, however many cards there were."""
+    window = F.window("report_time", "14 days", "7 days", _TO_MONDAY)
+    totals = arrived = checkpoint(
+        tag_brands(checkpoint(cards), brands)
+        .withColumn("window_start", window["start"].cast("date"))
+        .withColumn("is_own", F.col("own_brand").isNotNull())
+        .groupBy(*_KEY)
+        .agg(
+            F.count("*").alias("cards"),
+            F.count("depth").alias("discounted"),
+            F.sum("depth").alias("total_depth"),
+        )
+    )
+    if table.live_versions():
+        both = arrived.unionByName(table.read().join(arrived, _KEY, "left_semi"))
+        sums = (F.sum(name).alias(name) for name in arrived.drop(*_KEY).columns)
+        totals = both.groupBy(*_KEY).agg(*sums)
+    return arrived, {ROWS: totals}

@@ -7,9 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfdrift.operators.listings import with_prices
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.workspace import checkpoint
-from shelfdrift.streaming.runtime import read_updated, update_rows
+from shelfdrift.streaming.runtime import (
+    BUCKET,
+    in_buckets_of,
+    read_updated,
+    shop_bucket,
+    update_rows,
+)
 
-_TITLE = ["source", "sku"]
+_TITLE = [BUCKET, "source", "sku"]
 _DAY = [*_TITLE, "snapshot_date"]
 _SCHEMA = (
     "source string, sku string, snapshot_date date, previous_date date, "
@@ -21,7 +27,7 @@ def follow_price_changes(
     listings: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each title's lowest price per date, beside that of the date before."""
-    priced = with_prices(listings.where(F.col("sku") != ""))
+    priced = with_prices(listings.where(F.col("sku") != "")).select("*", shop_bucket())
     offers = priced.select(*_DAY, F.col("offer_price").alias("new_price"))
     return update_rows(offers, output_dir, _TITLE, _reprice_titles, every)
 
@@ -36,7 +42,7 @@ def _reprice_titles(offers: DataFrame, table: KeyedFolder) -> tuple[DataFrame, d
     """Rework each touched title's whole series, since a late price also affects the next date."""
     arrived = days = checkpoint(_lowest_per_day(offers))
     if table.live_versions():
-        known = table.read().join(arrived, _TITLE, "left_semi")
+        known = table.read().where(in_buckets_of(arrived)).join(arrived, _TITLE, "left_semi")
         days = _lowest_per_day(arrived.unionByName(known.select(*arrived.columns)))
     by_date = Window.partitionBy(*_TITLE).orderBy("snapshot_date")
     series = days.select(

@@ -3,22 +3,29 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from shelfdrift.operators.joins import broadcast_if_small
 from shelfdrift.sources import files
 from shelfdrift.sources.keyed import KeyedFolder
 from shelfdrift.sources.schemas import SCHEMAS
 from shelfdrift.sources.tables import read_table, table_path, worthwhile_tasks
-from shelfdrift.sources.versions import VersionedFolder
+from shelfdrift.sources.versions import Output, VersionedFolder, stack_versions
 
 # Bounds a batch, and with it the rows that any one key can send to one task.
 FILES_PER_BATCH = 1000
-# An updated table is compacted when a reader would have to combine this many versions.
+# An updated table's newest versions are compacted when a reader would have to combine this many.
 MAX_LIVE_VERSIONS = 16
+# An updated table whose key starts with this column lies in a folder for each of its values.
+BUCKET = "bucket"
+BUCKETS = 256
 _BYTES_PER_STATE_PARTITION = 4 * 1024 * 1024
+_BYTES_PER_FILE = 128 * 1024 * 1024
 
+# Takes a batch and its number; returns the rows to append by table name.
+Append = Callable[[DataFrame, int], dict[str, DataFrame]]
 # Takes a batch and the stored table; returns the keys it touched and their new rows by table name.
 Update = Callable[[DataFrame, KeyedFolder], tuple[DataFrame, dict[str, DataFrame]]]
 
@@ -36,65 +43,104 @@ def replay_table(
 ) -> DataFrame:
     """Stream all of a stored table in a few batches, to build a live table from history.
 
-    A table with enough files is streamed where it lies. One with fewer is first cut into more, in
-    ``parts_dir``, where a restart finds them again.
+    The table's files are cut into even parts in ``parts_dir``, which records them. A later run cuts
+    only the files that were added or changed since, and the stream goes on with those.
     """
-    folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
-    file_count, size = len(rows.inputFiles()), files.size_in_bytes(spark, folder)
-    if file_count < max(batches, 2):
-        file_count = batches * worthwhile_tasks(spark, size // batches)
-        cuts = VersionedFolder(spark, parts_dir)
-        version = cuts.latest() or cuts.publish({table: rows.repartition(file_count)})
-        folder = f"{version.path}/{table}"
-    files_per_batch = min(math.ceil(file_count / batches), FILES_PER_BATCH)
-    return arriving_files(_sized_for(spark, size), folder, table, files_per_batch)
+    rows, parts = read_table(spark, data_dir, table), VersionedFolder(spark, parts_dir)
+    size = files.size_in_bytes(spark, table_path(data_dir, table))
+    per_batch = max(worthwhile_tasks(spark, size // batches), size // batches // _BYTES_PER_FILE)
+    marks = (f"_metadata.file_{mark}" for mark in ("path", "size", "modification_time"))
+    uncut = rows.select("*", F.struct(*marks).alias("file"))
+    if started := parts.latest():
+        cut = broadcast_if_small(stack_versions(parts.versions(), "files"))
+        uncut = uncut.join(cut, "file", "left_anti")
+    if (count := uncut.count()) or not started:
+        even = {"maxRecordsPerFile": str(math.ceil(count / batches / per_batch))}
+        cut = uncut.select("file").distinct()
+        parts.publish({table: Output(uncut.drop("file"), options=even), "files": cut})
+    session, per_batch = _sized_for(spark, size), min(per_batch, FILES_PER_BATCH)
+    return arriving_files(session, f"{parts_dir}/v*/{table}", table, per_batch)
+
+
+def append_rows(
+    rows: DataFrame, output_dir: str, append: Append, every: str | None
+) -> StreamingQuery:
+    """After every batch, add to the tables that :func:`read_appended` reads, to all at once."""
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        _batches(batch.sparkSession, output_dir).publish(append(batch, batch_id), batch=batch_id)
 
-def append_rows(rows: DataFrame, output_dir: str, every: str | None) -> StreamingQuery:
-    """Append a stream to the table that :func:`read_appended` reads."""
-    writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/table")
-    return _start(writer, output_dir, every)
+    return _start(rows, output_dir, store, every)
 
 
-def read_appended(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
-    """What :func:`append_rows` has stored in complete batches."""
-    return spark.read.schema(schema).parquet(f"{output_dir}/table")
+def read_appended(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
+    """Some columns of what :func:`append_rows` has stored in complete batches."""
+    paths = [f"{version.path}/{name}" for version in _batches(spark, output_dir).versions()]
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def update_rows(
     rows: DataFrame, output_dir: str, key: Sequence[str], update: Update, every: str | None
 ) -> StreamingQuery:
-    """After every batch, replace the stored rows of the keys that the batch touched.
-
-    Each version records its batch, so a batch that Spark repeats after a stop is stored only once.
-    """
+    """After every batch, replace the stored rows of the keys that the batch touched."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table = KeyedFolder(batch.sparkSession, f"{output_dir}/table", key)
-        versions = table.live_versions()
-        if versions and versions[0].labels["batch"] == batch_id:
-            # The batch must still run, since that is what saves the stream's own state.
-            batch.write.format("noop").mode("append").save()
-            return
+        table = _updated_table(batch.sparkSession, output_dir, key)
         table.replace(*update(batch, table), batch=batch_id)
-        if len(versions) + 1 >= MAX_LIVE_VERSIONS:
-            table.compact()
+        if len(table.live_versions()) >= MAX_LIVE_VERSIONS:
+            table.compact(max_ratio=2)
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(store), output_dir, every)
+    return _start(rows, output_dir, store, every)
 
 
 def read_updated(
     spark: SparkSession, output_dir: str, key: Sequence[str], schema: str
 ) -> DataFrame:
     """What :func:`update_rows` has stored; before the first batch, no rows of the given schema."""
-    table = KeyedFolder(spark, f"{output_dir}/table", key)
-    return table.read() if table.live_versions() else spark.createDataFrame([], schema)
+    table = _updated_table(spark, output_dir, key)
+    return table.read().drop(BUCKET) if table.live_versions() else spark.createDataFrame([], schema)
+
+
+def shop_bucket() -> Column:
+    """The folder of a row's shop. Shops are scraped one by one, so a batch touches few folders."""
+    return F.pmod(F.hash("source"), F.lit(BUCKETS)).alias(BUCKET)
+
+
+def in_buckets_of(rows: DataFrame) -> Column:
+    """A filter that opens only the folders which these rows belong in."""
+    return F.col(BUCKET).isin([row[BUCKET] for row in rows.select(BUCKET).distinct().collect()])
+
 
+def _batches(spark: SparkSession, output_dir: str) -> VersionedFolder:
+    return VersionedFolder(spark, f"{output_dir}/table")
+
+
+def _updated_table(spark: SparkSession, output_dir: str, key: Sequence[str]) -> KeyedFolder:
+    return KeyedFolder(spark, f"{output_dir}/table", key, [BUCKET] if BUCKET in key else [])
+
+
+def _start(
+    rows: DataFrame, output_dir: str, store: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    """Run at the interval ``every``, or without one until the files at hand are done.
+
+    Each version records its batch, so a batch that Spark repeats after a stop is stored only once.
+    """
+
+    def store_once(batch: DataFrame, batch_id: int) -> None:
+        latest = _batches(batch.sparkSession, output_dir).latest()
+        if latest and latest.labels["batch"] == batch_id:
+            # The batch must still run, since that is what saves the stream's own state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            # A stateful stream turns this off for its own plan, which its batches would inherit.
+            batch.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
+            store(batch, batch_id)
 
-def _start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
-    """Run at the interval ``every``, or without one until the files at hand are done."""
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
+    writer = rows.writeStream.foreachBatch(store_once).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{output_dir}/progress").start()
 
 
 def _sized_for(spark: SparkSession, size_in_bytes: int) -> SparkSession:

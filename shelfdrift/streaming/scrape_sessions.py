@@ -17,12 +17,18 @@ from shelfdrift.operators.joins import broadcast_if_small
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.workspace import checkpoint
 from shelfdrift.streaming.repeats import once_per_key
-from shelfdrift.streaming.runtime import read_updated, update_rows
+from shelfdrift.streaming.runtime import (
+    BUCKET,
+    in_buckets_of,
+    read_updated,
+    shop_bucket,
+    update_rows,
+)
 
 SESSION_GAP = timedelta(minutes=10)
 
 # A session is stored under its first slot, and each page fetch under its own.
-_SLOT = ["source", "slot"]
+_SLOT = [BUCKET, "source", "slot"]
 _FETCHES = "fetches"
 _SCHEMA = (
     "source string, started timestamp_ntz, ended timestamp_ntz, pages bigint, cards bigint, "
@@ -35,7 +41,7 @@ def follow_sessions(
 ) -> StreamingQuery:
     """Keep each shop's sessions: stretches of cards with no pause longer than ``gap``."""
     card = ["capture_id", "pos_in_pg"]
-    cards = once_per_key(listings.select(*card, "source", "report_time"), card)
+    cards = once_per_key(listings.select(*card, "source", "report_time", shop_bucket()), card)
     update = partial(_redraw_sessions, gap=gap // timedelta(microseconds=1))
     return update_rows(cards, output_dir, _SLOT, update, every)
 
@@ -52,12 +58,13 @@ def _redraw_sessions(cards: DataFrame, table: KeyedFolder, gap: int) -> tuple[Da
     arrived = checkpoint(spans.groupBy(*_SLOT, "capture_id").agg(*_span()))
     fetches = arrived.withColumn("is_new", F.lit(True))
     if table.live_versions():
-        fetches = fetches.unionByName(table.read(_FETCHES).withColumn("is_new", F.lit(False)))
+        known = table.read(_FETCHES).where(in_buckets_of(arrived))
+        fetches = fetches.unionByName(known.withColumn("is_new", F.lit(False)))
     slots = broadcast_if_small(_slots_of_touched_sessions(fetches, gap))
     touched = fetches.join(slots, _SLOT)
     elapsed = microseconds(F.col("ended")) - microseconds(F.col("started"))
     sessions = (
-        touched.groupBy("source", "session")
+        touched.groupBy(BUCKET, "source", "session")
         .agg(F.min("slot").alias("slot"), *_span(), F.count_distinct("capture_id").alias("pages"))
         .select(*_SLOT, "started", "ended", "pages", "cards")
         .withColumn("elapsed_minutes", elapsed / 60_000_000)

@@ -3,14 +3,14 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from shelfdrift.plans import live
 from shelfdrift.sources.settings import read_settings
 from shelfdrift.sources.tables import read_ledger
-from shelfdrift.streaming import runtime
-from shelfdrift.streaming.new_posts import first_sightings
+from shelfdrift.streaming import new_posts, runtime
 from tests.support.compare import tuples
 from tests.support.stops import stopped_at
 from tests.support.tables import MONDAY, card, write_rows, write_tables
@@ -48,6 +48,15 @@ def article(caption: str, days_later: int = 0) -> dict:
     return card() | {"page_url": "page", "href": "/1", "caption": caption, "captured_at": seen}
 
 
+def spoil(folder: str, pattern: str) -> dict[Path, bytes]:
+    """Make Parquet files unreadable, to show that they are not read; return what they held."""
+    contents = {path: path.read_bytes() for path in Path(folder).glob(pattern)}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"spoilt by the test")
+    return contents
+
+
 def test_a_post_is_announced_once_however_late_it_recurs(site):
     site.deliver("raw_posts", article("a"), article("a"), article("known"))
     assert site.run(live.stream_new_posts, "post_text") == [("a\n",)]
@@ -60,9 +69,9 @@ def test_forgetting_posts_bounds_the_state(spark, site):
     for caption, days_later in [("a", 0), ("b", 50), ("a", 51)]:
         site.deliver("raw_posts", article(caption, days_later))
         articles = runtime.arriving_files(spark, site.arrivals, "raw_posts")
-        posts = first_sightings(articles, ledger, sites, forget_after="9 days")
-        runtime.append_rows(posts, site.out, every=None).awaitTermination()
-    announced = tuples(runtime.read_appended(spark, site.out, posts.schema), "post_text")
+        query = new_posts.follow_new_posts(articles, ledger, sites, site.out, forget_after="9 days")
+        query.awaitTermination()
+    announced = tuples(new_posts.read_new_posts(spark, site.out), "post_text")
     assert announced == [("a\n",), ("a\n",), ("b\n",)]
 
 
@@ -147,3 +156,76 @@ def test_a_small_replay_uses_few_partitions_and_leaves_the_session_alone(spark,
 def test_a_stream_may_start_before_any_file_has_landed(site, follow):
     (site.folder / "arrivals").mkdir()
     assert site.run(follow) == []
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_repeated_replay_takes_in_a_file_that_was_added_since(spark, tmp_path, files):
+    for number in range(files + 1):
+        path = tmp_path / "raw_posts.parquet" / f"{number}.parquet"
+        write_rows(path, "raw_posts", [article(str(number))])
+        if number + 1 >= files:
+            posts = live.stream_new_posts(spark, str(tmp_path), f"{tmp_path}/out")
+            assert tuples(posts, "post_text") == [(f"{n}\n",) for n in range(number + 1)]
+
+
+def test_streams_tag_with_a_dictionary_of_a_thousand_brands(site):
+    brands = [{"priority": number, "brand": f"Make{number}x"} for number in range(1000)]
+    write_rows(Path(site.data_dir, "brands.parquet"), "brands", brands)
+    titles = ["make0x Soap", "Make7x and Make999x Soap", "Other Soap"]
+    cards = (f"<div class=product><div class=name>{title}</div></div>" for title in titles)
+    site.deliver("shop_captures", card(profile="grocer", html="".join(cards)))
+    tags = site.run(live.stream_capture_ingest, "pos_in_pg", "own_brand")
+    assert tags == [(1, "Make0x"), (2, "Make999x"), (3, None)]
+
+    listings = [card(title, price="৳ 8") for title in titles]
+    write_rows(Path(site.data_dir, "grocer_listings.parquet"), "grocer_listings", listings)
+    shares = live.stream_offer_share(site.spark, site.data_dir)
+    assert set(tuples(shares, "is_own", "cards")) == {(False, 1), (True, 2)}
+
+
+def test_only_the_first_batch_reads_the_ledger(site):
+    site.deliver("raw_posts", article("a"))
+    site.run(live.stream_new_posts)
+    spoil(site.data_dir, "post_ledger.parquet")
+    spoil(site.out, "known/**/*.parquet")
+    site.deliver("raw_posts", article("known"), article("b"))
+    assert site.run(live.stream_new_posts, "post_text") == [("a\n",), ("b\n",)]
+
+
+@pytest.mark.parametrize(
+    "follow, table, expected",
+    [
+        (live.stream_price_changes, "darkstore_listings", ["busy"]),
+        (live.stream_scrape_sessions, "marketplace_listings", ["busy", "busy", "quiet"]),
+    ],
+)
+def test_a_batch_opens_no_stored_file_of_other_shops(site, follow, table, expected):
+    site.deliver(table, *(card(source=shop, current_price="Tk 5") for shop in ("busy", "quiet")))
+    site.run(follow)
+    (quiet,) = site.spark.sql("SELECT 'quiet' AS source").select(runtime.shop_bucket()).first()
+    contents = spoil(site.out, f"table/**/bucket={quiet}/*.parquet")
+    site.deliver(table, card(day=MONDAY + timedelta(7), source="busy", current_price="Tk 6"))
+    follow(site.spark, site.data_dir, site.out, site.arrivals)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert site.run(follow, "source") == [(shop,) for shop in expected]
+
+
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_messages_survive_a_stop_and_a_late_capture_repeats_nothing(site, after_publishing):
+    def capture(capture_id: int, days_later: int, *captions: str) -> dict:
+        post = '<div role="article"><a class="lk ts" href="/p">?</a><div class="tx cap">{}</div>'
+        html = "".join(f"{post.format(caption)}</div>" for caption in captions)
+        seen = NINE + timedelta(days_later)
+        return {"capture_id": capture_id, "page_url": "page", "captured_at": seen, "html": html}
+
+    watched = [{"source": "social", "target": "page"}]
+    write_rows(Path(site.data_dir, "watchlist.parquet"), "watchlist", watched)
+    site.deliver("social_captures", capture(1, 5, "c", "a"), capture(2, 4, "known", "b", "a", "a"))
+    with stopped_at("table/v000001", after_publishing):
+        site.run(live.stream_post_messages)
+    site.deliver("social_captures", capture(3, -900, "a", "known", "d"), capture(1, 5, "c", "a"))
+    items = site.run(live.stream_post_messages, "post_text", "capture_id", "pos_in_pg", "new_posts")
+    assert items == [("a\n", 2, 3, 2), ("b\n", 2, 2, 2), ("c\n", 1, 1, 1), ("d\n", 3, 3, 1)]
+    outbox = dict(tuples(new_posts.read_outbox(site.spark, site.out), "capture_id", "items_html"))
+    assert outbox[2] == '<br>b\n [<a href="/p">?</a>]<br>a\n [<a href="/p">?</a>]'
