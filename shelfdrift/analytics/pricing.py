@@ -9,9 +9,11 @@ from shelfdrift.analytics.products import PRODUCT, SHOP_PRODUCT, in_run, with_ke
 from shelfdrift.functions.dates import week_of
 from shelfdrift.functions.prices import paid_price, share_below
 from shelfdrift.functions.text import null_as_empty, squeeze
+from shelfdrift.operators.joins import join_on, large
 from shelfdrift.operators.listings import CARD, with_prices
 from shelfdrift.operators.ranking import exact_medians, percentiles, top_per_group
 from shelfdrift.operators.runs import RUN
+from shelfdrift.sources.workspace import checkpoint
 
 
 def top_price_moves(prices: DataFrame, size: int = 20) -> DataFrame:
@@ -114,6 +116,41 @@ def rival_price_response(
     ).where(F.col("own_cuts") > 0)
 
 
+def repricing_waves(prices: DataFrame, weeks: int = 3, min_shops: int = 3) -> DataFrame:
+    """Stretches of weeks in which at least half of a product's shops moved its list price one way.
+
+    That marks a maker's repricing and not a shop's own move. A stretch begins in a week with such a
+    move; of overlapping ones, that with the most shops counts, and then the earliest.
+    """
+    old, new, start = F.col("old_price"), F.col("list_price"), F.col("start")
+    starts = F.array(*(F.date_sub("week", 7 * back) for back in range(weeks)))
+    compared = prices.withColumn("old_price", in_run(-1, "list_price")).where(old.isNotNull())
+    compared = checkpoint(compared.select(*SHOP_PRODUCT, "week", old, new))
+    compared = compared.withColumn("start", F.explode(starts))
+    moves = compared.where(old != new).withColumns(
+        {"direction": F.when(new > old, "rise").otherwise("cut"), "change": -share_below(old, new)}
+    )
+    wave = [*PRODUCT, "direction", "start"]
+    moved = moves.groupBy(*wave).agg(
+        F.count_distinct("source").alias("shops_moved"), F.min("week").alias("week")
+    )
+    moved = moved.where((F.col("week") == start) & (F.col("shops_moved") >= min_shops))
+    seen = compared.groupBy(*PRODUCT, start).agg(F.count_distinct("source").alias("shops_compared"))
+
+    strength, reach = F.struct("shops_moved", (-F.unix_date(start)).alias("early")), 7 * (weeks - 1)
+    by_start = Window.partitionBy(*PRODUCT, "direction").orderBy(F.unix_date(start))
+    waves = checkpoint(
+        join_on(moved, large(seen), [*PRODUCT, "start"])
+        .where("2 * shops_moved >= shops_compared")
+        .withColumn("strongest", F.max(strength).over(by_start.rangeBetween(-reach, reach)))
+        .where(strength == F.col("strongest"))
+    )
+    medians = exact_medians(join_on(moves, large(waves), wave, "left_semi"), wave, "change")
+    return join_on(waves, large(medians), wave).selectExpr(
+        *PRODUCT, "direction", "week", "shops_moved", "shops_compared", "median AS median_change"
+    )
+
+
 def price_quantiles(listings: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """The low, middle and high price paid per keyword and week."""
     priced = with_prices(listings).withColumn("paid", paid_price())

@@ -8,12 +8,16 @@ from shelfdrift.functions.prices import review_count
 from shelfdrift.functions.text import words
 from shelfdrift.functions.titles import is_relevant
 from shelfdrift.operators.brands import tag_brands
-from shelfdrift.operators.joins import crowded_groups, join_on, sliced_join
-from shelfdrift.operators.listings import CARD, SEARCH, normalize_missing
+from shelfdrift.operators.joins import crowded_groups, join_on, large, sliced_join
+from shelfdrift.operators.listings import CARD, SEARCH, normalize_missing, with_prices
 from shelfdrift.operators.paging import RESULT_PAGE, with_position
+from shelfdrift.operators.rows import fingerprint
 from shelfdrift.operators.runs import run_calendar
 from shelfdrift.sources.workspace import checkpoint
 
+# A discount is in the last band whose percentage it exceeds.
+DISCOUNT_BANDS = {"light": 0, "medium": 10, "deep": 25}
+
 
 def share_of_search(listings: DataFrame, brands: DataFrame) -> DataFrame:
     """Own brands' share of each search's relevant cards: plain, in the top ten and by 1 / rank."""
@@ -79,11 +83,21 @@ def keyword_overlap(listings: DataFrame) -> DataFrame:
     def side(rows: DataFrame, suffix: str) -> DataFrame:
         return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("keyword", "titles")})
 
+    # Titles with the same set of keywords are counted first, and one of them forms the pairs.
+    examples = (
+        found.groupBy(*title)
+        .agg(fingerprint("keyword"), F.count("*").alias("keywords"))
+        .where("keywords > 1")
+        .groupBy("source", "fingerprint")
+        .agg(F.min("sku").alias("sku"), F.count("*").alias("alike"))
+    )
+    sets = checkpoint(join_on(found, large(examples.drop("fingerprint")), title))
+    crowded = crowded_groups(sets, title)
     shared = (
-        sliced_join(side(found, "a"), side(found, "b"), title, crowded_groups(found, title))
+        sliced_join(side(sets, "a"), side(sets.drop("alike"), "b"), title, crowded)
         .where(F.col("keyword_a") < F.col("keyword_b"))
         .groupBy("source", "keyword_a", "keyword_b")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("alike").alias("shared"))
     )
     for suffix in "ab":
         shared = join_on(shared, side(sizes, suffix), ["source", f"keyword_{suffix}"])
@@ -125,3 +139,41 @@ def review_growth(listings: DataFrame) -> DataFrame:
     gained = F.col("review_count") - F.lag("review_count").over(by_date)
     days = F.datediff("snapshot_date", F.lag("snapshot_date").over(by_date))
     return daily.withColumns({"gained": gained, "per_day": gained / days})
+
+
+def promotion_uplift(listings: DataFrame, brands: DataFrame) -> DataFrame:
+    """Per own brand and discount band, how many times faster titles gather reviews than usually.
+
+    Each title is compared only with its own undiscounted weeks, and titles are pooled as in the
+    Mantel-Haenszel rate ratio, so best sellers that are always on offer do not pass for an effect.
+    """
+    title = ["source", "sku"]
+    day = [*title, "snapshot_date"]
+    listed, offered = F.col("list_price"), F.col("offer_price")
+    exceeded = (100 * (listed - offered) > percent * listed for percent in DISCOUNT_BANDS.values())
+    level = sum(test.cast("int") for test in exceeded)
+    priced = with_prices(listings).where((listed > 0) & (offered > 0))
+    levels = priced.groupBy(*day).agg(F.max(level).alias("level"))
+
+    of_title = Window.partitionBy(*title)
+    earlier = F.lag("snapshot_date").over(of_title.orderBy("snapshot_date"))
+    intervals = review_growth(listings).withColumn("days", F.datediff("snapshot_date", earlier))
+    sums = ("gained", "days")
+    plain = {f"plain_{name}": F.when(F.col("level") == 0, F.col(name)) for name in sums}
+    compared = (
+        intervals.where("gained >= 0")
+        .join(large(levels), day)
+        .groupBy(*title, "level")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .withColumns({name: F.max(value).over(of_title) for name, value in plain.items()})
+        .where("level > 0 AND plain_days IS NOT NULL")
+    )
+    all_days = F.col("days") + F.col("plain_days")
+    on_offer = F.sum(F.col("gained") * F.col("plain_days") / all_days)
+    usually = F.sum(F.col("plain_gained") * F.col("days") / all_days)
+    band = F.element_at(F.lit(list(DISCOUNT_BANDS)), F.col("level")).alias("band")
+    return (
+        tag_brands(compared, brands)
+        .groupBy("own_brand", band)
+        .agg(F.count("*").alias("titles"), F.try_divide(on_offer, usually).alias("uplift"))
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfdrift.analytics import pack_sizes, pricing, products, promotions
+from shelfdrift.analytics import pack_sizes, pricing, products, promotions, search
 from shelfdrift.analytics.products import PRODUCT
 from shelfdrift.operators.runs import RUN
 from shelfdrift.plans.inputs import (
@@ -58,6 +58,11 @@ def rival_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.rival_price_response(prices, snapshots)
 
 
+def repricing_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell a maker's repricing, which most shops follow within three weeks, from single moves."""
+    return pricing.repricing_waves(prices_by_run(spark, data_dir))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the low, middle and high price paid under each keyword and week."""
     return pricing.price_quantiles(listings_to_parse(spark, data_dir))
@@ -78,6 +83,12 @@ def promo_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promo_episodes(prices_by_run(spark, data_dir))
 
 
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how much faster marketplace titles gather reviews at each depth of discount."""
+    listings = listings_to_parse(spark, data_dir, ["marketplace"])
+    return search.promotion_uplift(listings, read_brands(spark, data_dir))
+
+
 def inflated_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose marketplace discounts from a price that was not charged in the last thirty days."""
     return promotions.inflated_discounts(listings_to_parse(spark, data_dir, ["marketplace"]))
