@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfdrift.analytics.products import SHOP_PRODUCT
-from shelfdrift.operators.joins import join_on
+from shelfdrift.analytics.products import SHOP_PRODUCT, with_runs
+from shelfdrift.operators.joins import broadcast_if_small, join_on
+from shelfdrift.operators.runs import RUN
 
 _PRICES = ["price", "list_price"]
 _PERIOD = [*SHOP_PRODUCT, "valid_from", "valid_to", *_PRICES, "runs"]
@@ -31,6 +32,30 @@ def extend_periods(periods: DataFrame, newer_prices: DataFrame) -> DataFrame:
     return periods.where(~is_open).unionByName(recent)
 
 
+def revise_periods(
+    periods: DataFrame, their_runs: DataFrame, revised_runs: DataFrame, prices: DataFrame
+) -> DataFrame:
+    """Give some runs, old or new, these prices, with the result of a full rebuild.
+
+    Where a revised run does not follow all of its shop's known ones, that shop's periods are first
+    unfolded into the prices of single runs again.
+    """
+    day, dates = F.col("snapshot_date"), F.col("dates")
+    calendars = their_runs.groupBy("source").agg(F.collect_set(day).alias("dates"))
+    earliest = revised_runs.groupBy("source").agg(F.min(day).alias("earliest"))
+    reopened = calendars.join(earliest, "source").where(F.col("earliest") <= F.array_max(dates))
+    reopened = broadcast_if_small(reopened)
+    unfolded = (
+        periods.join(reopened, "source")
+        .withColumn("snapshot_date", F.explode(dates))
+        .where(day >= F.col("valid_from"))
+        .where(F.col("valid_to").isNull() | (day < F.col("valid_to")))
+        .join(revised_runs, RUN, "left_anti")
+    )
+    newer = with_runs(prices.unionByName(unfolded.select(*prices.columns)))
+    return extend_periods(periods.join(reopened, "source", "left_anti"), newer)
+
+
 def _one_period_per_run(prices: DataFrame) -> DataFrame:
     bounds = {"valid_from": F.col("snapshot_date"), "valid_to": F.col("next_run")}
     return prices.withColumns({**bounds, "runs": F.lit(1).cast("bigint")}).select(*_PERIOD)

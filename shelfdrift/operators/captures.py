@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.extraction import parse_pages
 from shelfdrift.functions.dates import cut_to_second, local_time
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import join_on, matched_around
 from shelfdrift.sources.settings import SiteSettings
 
 PAGE = ["profile", "source", "snapshot_date", "keyword", "pg_no"]
@@ -16,8 +17,7 @@ PAGE = ["profile", "source", "snapshot_date", "keyword", "pg_no"]
 
 def watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The rows whose source and keyword are on the watchlist."""
-    targets = watchlist.select("source", F.col("target").alias("keyword")).distinct()
-    return join_on(rows, targets, ["source", "keyword"], "left_semi")
+    return join_on(rows, _targets(watchlist).distinct(), ["source", "keyword"], "left_semi")
 
 
 def select_pages(captures: DataFrame, watchlist: DataFrame, sites: SiteSettings) -> DataFrame:
@@ -33,13 +33,18 @@ def select_parsed_pages(
 ) -> DataFrame:
     """The pages of :func:`select_pages`, each with its ``cards``.
 
-    Parsing comes first. Few fetches are unwatched or superseded, and parsing those in vain costs
-    less than shuffling all HTML to find out which they are.
+    Unwatched pages are not parsed. Superseded fetches are: they are few, and parsing them in vain
+    costs less than shuffling all HTML to find out which they are.
     """
     usable = (F.col("html") != "").alias("usable")
     pages = captures.select(*PAGE, "capture_id", "captured_at", "html", usable)
-    latest = _latest_usable(parse_pages(pages, sites.shop_pages), ["cards"], sites.utc_offset)
-    return watched(latest, watchlist).drop("attempts")
+    parse = partial(parse_pages, specs=sites.shop_pages)
+    parsed = matched_around(parse, pages, _targets(watchlist))
+    return _latest_usable(parsed, ["cards"], sites.utc_offset).drop("attempts")
+
+
+def _targets(watchlist: DataFrame) -> DataFrame:
+    return watchlist.select("source", F.col("target").alias("keyword"))
 
 
 def _latest_usable(fetches: DataFrame, content: Sequence[str], utc_offset: timedelta) -> DataFrame:

@@ -3,17 +3,28 @@
 Snapshots have no unique key, since several sellers can list one title, and every pair of a
 previous and a present listing counts. Inputs and results therefore carry ``copies`` (see
 :func:`~shelfdrift.operators.snapshots.count_copies`): counts are multiplied instead of rows.
+
+Every kind of change stays within one product name, so both snapshots are shuffled once, by name,
+and each name's few listings are compared in place. A name with too many listings for that on either
+side is compared by joins that spread it over many tasks, with the same result.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfdrift.operators.joins import crowded_groups, join_on, large, sliced_join
+from shelfdrift.operators.joins import (
+    broadcast_if_small,
+    crowded_groups,
+    join_on,
+    large,
+    sliced_join,
+)
 from shelfdrift.operators.runs import run_calendar
 from shelfdrift.operators.snapshots import SHOP, SHOP_RUN, count_copies
+from shelfdrift.sources.workspace import checkpoint_all
 
 
 class ValueChange(NamedTuple):
@@ -30,6 +41,7 @@ GRAMMAGE = ValueChange("grammage", held="list_price", compared="grammage")
 NEW = "new in results"
 DROPPED = "dropped from results"
 NO_VALUE = "-"
+VALUE_CHANGES = (PRICE, OFFER, GRAMMAGE)
 
 CHANGE = [
     "keyword",
@@ -40,22 +52,39 @@ CHANGE = [
     "attr_now",
     "own_brand",
 ]
+_LISTING = "keyword grammage list_price offer_price own_brand report_time copies".split()
 
 
-def change_log(previous: DataFrame, present: DataFrame, scope: Sequence[str] = SHOP) -> DataFrame:
+def change_log(
+    previous: DataFrame, present: DataFrame, scope: Sequence[str] = SHOP, itemised: bool = True
+) -> DataFrame:
     """All five kinds of change within each scope, stamped with the period that they cover.
 
-    Kinds overlap: a resized product is a pack-size change, a new product and a dropped one.
+    Kinds overlap: a resized product is a pack-size change, a new product and a dropped one. A
+    caller that only counts passes ``itemised=False``: crowded names are then not paired up, and
+    the result lacks the two values, so equal rows may recur.
     """
-    changes = (
-        value_changes(previous, present, scope)
-        .unionByName(new_listings(previous, present, scope))
-        .unionByName(dropped_listings(previous, present, scope))
+    name = [*scope, "basepack"]
+    crowded = crowded_groups(present, name, previous)
+    if crowded is None:
+        changes = _compared_in_place(previous, present, name)
+    else:
+        few, many = (
+            [join_on(side, crowded, name, how) for side in (previous, present)]
+            for how in ("left_anti", "left_semi")
+        )
+        spread = _compared_by_joins(*checkpoint_all(*many), scope, itemised)
+        changes = _compared_in_place(*few, name).unionByName(spread)
+    # A change that no page showed ends with the period.
+    stamped = (
+        join_on(changes, _periods(previous, present, scope), scope)
+        .withColumn("report_time_to", F.coalesce("report_time", "report_time_to"))
+        .select(*scope, *CHANGE, "report_time_from", "report_time_to", "copies")
     )
-    return with_report_window(changes, previous, present, scope)
+    return stamped if itemised else stamped.drop("attr_previous", "attr_now")
 
 
-def change_history(snapshots: DataFrame) -> DataFrame:
+def change_history(snapshots: DataFrame, itemised: bool = True) -> DataFrame:
     """The :func:`change_log` of every run against its shop's run before, all in one plan."""
     calendar = run_calendar(snapshots, SHOP).select(*SHOP_RUN, "previous_run", "next_run")
     dated = snapshots.join(calendar, SHOP_RUN)
@@ -63,74 +92,125 @@ def change_history(snapshots: DataFrame) -> DataFrame:
     previous = dated.where(F.col("next_run").isNotNull()).withColumn(
         "snapshot_date", F.col("next_run")
     )
-    return change_log(previous, present, SHOP_RUN)
+    return change_log(previous, present, SHOP_RUN, itemised)
 
 
-def value_changes(
-    previous: DataFrame,
-    present: DataFrame,
-    scope: Sequence[str] = SHOP,
-    kinds: Sequence[ValueChange] = (PRICE, OFFER, GRAMMAGE),
-) -> DataFrame:
-    """Changes of price, offer or pack size, found by one join for all kinds.
+def changes_of_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """The :func:`change_log` of some runs against the ``previous_date`` of their shops, if any."""
+    calendar = run_calendar(snapshots, SHOP).join(runs, SHOP_RUN, "left_semi")
+    pairs = broadcast_if_small(calendar.selectExpr(*SHOP_RUN, "previous_run AS previous_date"))
+    earlier = snapshots.withColumnRenamed("snapshot_date", "previous_date")
+    previous, present = checkpoint_all(
+        count_copies(earlier.join(pairs, [*SHOP, "previous_date"])),
+        count_copies(snapshots.join(pairs, SHOP_RUN)),
+    )
+    return pairs.join(change_log(previous, present, SHOP_RUN), SHOP_RUN)
 
-    The previous side is first reduced to its distinct values. A present listing then meets at most
-    one equal value, so the join produces little that the report does not show.
-    """
+
+def facets(kinds: Sequence[ValueChange] = VALUE_CHANGES) -> Column:
+    """A listing once per kind: ``attr_changed``, and as text what is ``held`` and the ``value``."""
     per_kind = ", ".join(f"'{k.label}', string({k.held}), string({k.compared})" for k in kinds)
-    facets = F.expr(f"stack({len(kinds)}, {per_kind}) AS (attr_changed, held, value)")
-    name = [*scope, "keyword", "basepack"]
-    match = [*name, "attr_changed", "held"]
-    before = (
-        previous.select("*", facets)
-        .groupBy(*match, F.col("value").alias("attr_previous"))
-        .agg(F.sum("copies").alias("copies_before"))
+    return F.expr(f"stack({len(kinds)}, {per_kind}) AS (attr_changed, held, value)")
+
+
+def _compared_in_place(previous: DataFrame, present: DataFrame, name: list[str]) -> DataFrame:
+    def described(listing: Column, label: str, values: list[Column], copies: Column) -> Column:
+        seen_at = F.lit(None).cast("timestamp_ntz") if label == DROPPED else listing["report_time"]
+        return F.struct(
+            *(listing[column].alias(column) for column in ("keyword", "grammage", "own_brand")),
+            F.lit(label).alias("attr_changed"),
+            values[0].cast("string").alias("attr_previous"),
+            values[1].cast("string").alias("attr_now"),
+            seen_at.alias("report_time"),
+            copies.alias("copies"),
+        )
+
+    def revalued(kind: ValueChange) -> Column:
+        def against(new: Column) -> Column:
+            differing = F.filter(
+                "before",
+                lambda old: ~old[kind.compared].eqNullSafe(new[kind.compared])
+                & old[kind.held].eqNullSafe(new[kind.held])
+                & old["keyword"].eqNullSafe(new["keyword"]),
+            )
+
+            def change(old: Column) -> Column:
+                values = [old[kind.compared], new[kind.compared]]
+                return described(new, kind.label, values, old["copies"] * new["copies"])
+
+            return F.transform(differing, change)
+
+        return F.flatten(F.transform("now", against))
+
+    def only_in(side: str, other: str, label: str) -> Column:
+        def unmatched(listing: Column) -> Column:
+            return ~F.exists(other, lambda seen: seen["grammage"].eqNullSafe(listing["grammage"]))
+
+        return F.transform(
+            F.filter(side, unmatched),
+            lambda listing: described(listing, label, [F.lit(NO_VALUE)] * 2, listing["copies"]),
+        )
+
+    tagged = previous.select(*name, F.struct(*_LISTING).alias("before")).unionByName(
+        present.select(*name, F.struct(*_LISTING).alias("now")), allowMissingColumns=True
     )
-    now = present.select(*name, "grammage", "own_brand", "report_time", "copies", facets)
-    copies = (F.col("copies_before") * F.col("copies")).alias("copies")
-    return (
-        sliced_join(now, before, match, crowded_groups(present, name))
-        .withColumnRenamed("value", "attr_now")
-        .where(~F.col("attr_previous").eqNullSafe(F.col("attr_now")))
-        .select(*scope, *CHANGE, "report_time", copies)
+    names = tagged.repartition(*name).groupBy(*name)
+    names = names.agg(*(F.collect_list(side).alias(side) for side in ("before", "now")))
+    found = F.concat(
+        *map(revalued, VALUE_CHANGES),
+        only_in("now", "before", NEW),
+        only_in("before", "now", DROPPED),
     )
+    return count_copies(names.select(*name, F.inline(found)))
 
 
-def new_listings(previous: DataFrame, present: DataFrame, scope: Sequence[str] = SHOP) -> DataFrame:
-    """Present listings of products that the previous snapshot has under no keyword."""
-    return _only_in(present, previous, scope, NEW)
-
-
-def dropped_listings(
-    previous: DataFrame, present: DataFrame, scope: Sequence[str] = SHOP
+def _compared_by_joins(
+    previous: DataFrame, present: DataFrame, scope: Sequence[str], itemised: bool
 ) -> DataFrame:
-    """Previous listings of products that the present snapshot has under no keyword."""
-    unseen = F.lit(None).cast("timestamp_ntz")
-    return _only_in(previous, present, scope, DROPPED).withColumn("report_time", unseen)
-
+    """The previous side is first reduced to its distinct values.
 
-def report_windows(
-    previous: DataFrame, present: DataFrame, scope: Sequence[str] = SHOP
-) -> DataFrame:
-    """Per scope, the period from its earliest previous listing to its latest present one."""
-    starts = previous.select(*scope, F.col("report_time").alias("start"))
-    ends = present.select(*scope, F.col("report_time").alias("end"))
-    return (
-        starts.unionByName(ends, allowMissingColumns=True)
-        .groupBy(*scope)
-        .agg(F.min("start").alias("report_time_from"), F.max("end").alias("report_time_to"))
+    A present listing then meets at most one equal value, so a join produces little that the report
+    does not show.
+    """
+    match = [*scope, "keyword", "basepack", "attr_changed", "held"]
+    before = count_copies(previous.select("*", facets()).select(*match, "value", "copies"))
+    shown = [*match, "value", "grammage", "own_brand", "report_time", "copies"]
+    before, now = checkpoint_all(before, count_copies(present.select("*", facets()).select(shown)))
+    dropped = _only_in(previous, present, scope, DROPPED).withColumn("report_time", F.lit(None))
+    turnover = count_copies(_only_in(present, previous, scope, NEW).unionByName(dropped))
+    return turnover.unionByName((_paired if itemised else _tallied)(before, now, match))
+
+
+def _paired(before: DataFrame, now: DataFrame, match: list[str]) -> DataFrame:
+    before = before.withColumnsRenamed({"value": "attr_previous", "copies": "copies_before"})
+    return count_copies(
+        sliced_join(now, before, match, crowded_groups(now, match, before))
+        .withColumnRenamed("value", "attr_now")
+        .where(~F.col("attr_previous").eqNullSafe(F.col("attr_now")))
+        .withColumn("copies", F.col("copies_before") * F.col("copies"))
+        .drop("held", "copies_before")
     )
 
 
-def with_report_window(
-    changes: DataFrame, previous: DataFrame, present: DataFrame, scope: Sequence[str] = SHOP
-) -> DataFrame:
-    """Turn changes into counted report rows. A change that no page showed ends with the window."""
-    return (
-        join_on(count_copies(changes), report_windows(previous, present, scope), scope)
-        .withColumn("report_time_to", F.coalesce("report_time", "report_time_to"))
-        .select(*scope, *CHANGE, "report_time_from", "report_time_to", "copies")
+def _tallied(before: DataFrame, now: DataFrame, match: list[str]) -> DataFrame:
+    """Count each listing's changes as all previous values less the equal one.
+
+    Only a size that one page shows at several prices is still paired, since it could reach the same
+    previous size by more than one of them.
+    """
+    listing = now.drop("held", "copies").columns
+    ambiguous = now.groupBy(*listing).count().where("count > 1")
+    totals = before.groupBy(*match).agg(F.sum("copies").alias("all"))
+    counted = join_on(join_on(now, large(ambiguous), listing, "left_anti"), large(totals), match)
+    equal = large(before.withColumnRenamed("copies", "equal"))
+    tallies = (
+        join_on(counted, equal, [*match, "value"], "left")
+        .withColumn("copies", F.col("copies") * (F.col("all") - F.coalesce("equal", F.lit(0))))
+        .where("copies > 0")
+        .drop("held", "value", "all", "equal")
     )
+    pairs = _paired(before, join_on(now, large(ambiguous), listing, "left_semi"), match)
+    return pairs.unionByName(tallies, allowMissingColumns=True)
 
 
 def _only_in(rows: DataFrame, other: DataFrame, scope: Sequence[str], label: str) -> DataFrame:
@@ -141,3 +221,14 @@ def _only_in(rows: DataFrame, other: DataFrame, scope: Sequence[str], label: str
         .withColumns({name: F.lit(text) for name, text in described.items()})
         .select(*scope, *CHANGE, "report_time", "copies")
     )
+
+
+def _periods(previous: DataFrame, present: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Per scope, the period from its earliest previous listing to its latest present one."""
+    starts = previous.select(*scope, F.col("report_time").alias("start"))
+    ends = present.select(*scope, F.col("report_time").alias("end"))
+    return (
+        starts.unionByName(ends, allowMissingColumns=True)
+        .groupBy(*scope)
+        .agg(F.min("start").alias("report_time_from"), F.max("end").alias("report_time_to"))
+    )

@@ -1,5 +1,7 @@
 """Snapshots: the usable listings of a run, typed and split into product name and pack size."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,9 @@ from shelfdrift.operators.listings import (
     with_prices,
 )
 from shelfdrift.operators.paging import RESULT_PAGE, on_kept_pages, page_novelty
-from shelfdrift.operators.rows import across_tasks, filter_here
+from shelfdrift.operators.rows import across_tasks, computed_once, filter_here
 from shelfdrift.profiles import profile_has
+from shelfdrift.sources.workspace import checkpoint
 
 SHOP = ["profile", "source"]
 SHOP_RUN = [*SHOP, "snapshot_date"]
@@ -39,6 +42,17 @@ LISTING = [
 ]
 
 
+class SortedCards(NamedTuple):
+    """All runs that had cards, their counted snapshots, and the counted cards that were unusable.
+
+    A rejected card lacks a title or a readable price, as its ``reason`` says.
+    """
+
+    runs: DataFrame
+    snapshots: DataFrame
+    rejected: DataFrame
+
+
 def cards_until_search_ends(pages: DataFrame) -> DataFrame:
     """The cards of parsed pages, without the pages that follow the end of a paged search."""
     paged = pages.where(profile_has("paged"))
@@ -49,28 +63,55 @@ def cards_until_search_ends(pages: DataFrame) -> DataFrame:
 
 def clean_listings(listings: DataFrame, brands: DataFrame) -> DataFrame:
     """The relevant listings that have a title and a price, as snapshot rows; repeats stay."""
-    relevant = is_relevant(F.col("keyword"), F.col("sku"))
-    usable = _usable(with_prices(normalize_missing(listings)), relevant)
-    named = _split_titles(usable, name_beside_size=trim(F.col("sku")))
-    return tag_brands(named, brands).select(*SHOP_RUN, *LISTING)
+    usable = filter_here(with_prices(normalize_missing(listings)), _is_usable(_fits_keyword()))
+    return tag_brands(name_cards(usable), brands).select(*SHOP_RUN, *LISTING)
+
+
+def sort_cards(listings: DataFrame, brands: DataFrame) -> SortedCards:
+    """Parse each card once, for a job that stores both its snapshots and what they leave out."""
+    reason = F.when(F.col("sku").isNull(), "no title").when(~has_price(), "no readable price")
+    price_texts = [name for name in PRICE_TEXTS if name in listings.columns]
+    card = ["capture_id", "pos_in_pg", "keyword", "sku", *price_texts, reason.alias("reason")]
+    judged = with_prices(normalize_missing(listings)).withColumns(
+        {
+            "rejected": F.when(reason.isNotNull(), F.struct(*card)),
+            "sku": F.when(_is_usable(_fits_keyword()), F.col("sku")),
+        }
+    )
+    tagged = tag_brands(name_cards(computed_once(judged, "sku")), brands)
+    cards = checkpoint(
+        tagged.groupBy(*SHOP_RUN, *LISTING, "rejected").agg(F.count("*").alias("copies"))
+    )
+    copies = F.when(profile_has("keeps_repeats"), F.col("copies")).otherwise(1).alias("copies")
+    rejected = cards.where("rejected IS NOT NULL").select(*SHOP_RUN, "rejected.*", "copies")
+    return SortedCards(
+        cards.select(*SHOP_RUN),
+        cards.where("sku IS NOT NULL").select(*SHOP_RUN, *LISTING, copies),
+        rejected.select(*CARD, *SEARCH, "sku", *price_texts, "reason", "copies"),
+    )
 
 
 def clean_sheet(sheet: DataFrame) -> DataFrame:
     """Last week's all-text sheet as snapshot rows, trusting its relevance and brand labels."""
-    priced = with_prices(normalize_missing(sheet, sheet.drop(*SHOP).columns), bare=True)
-    usable = _usable(priced, relevant=F.col("relevance") == "relevant")
-    named = _split_titles(usable, name_beside_size=strip_quantity(F.col("sku"), F.col("quantity")))
+    priced = with_prices(normalize_sheet(sheet), bare=True)
+    named = name_sheet_rows(filter_here(priced, _is_usable(F.col("relevance") == "relevant")))
     timed = named.withColumn("report_time", parse_report_time(F.col("report_time")))
     return timed.select(*SHOP, *LISTING)
 
 
-def rejected_listings(listings: DataFrame) -> DataFrame:
-    """The cards that lack a title or a readable price, each with the ``reason``."""
-    reason = F.when(F.col("sku").isNull(), "no title").when(~has_price(), "no readable price")
-    judged = with_prices(normalize_missing(listings)).withColumn("reason", reason)
-    price_texts = [name for name in PRICE_TEXTS if name in listings.columns]
-    rejected = filter_here(judged, F.col("reason").isNotNull())
-    return rejected.select(*CARD, *SEARCH, "sku", *price_texts, "reason")
+def normalize_sheet(sheet: DataFrame) -> DataFrame:
+    """A sheet with null in every missing cell."""
+    return normalize_missing(sheet, sheet.drop(*SHOP).columns)
+
+
+def name_cards(cards: DataFrame) -> DataFrame:
+    """Add ``basepack`` and ``grammage`` to cards."""
+    return _split_titles(cards, name_beside_size=trim(F.col("sku")))
+
+
+def name_sheet_rows(sheet: DataFrame) -> DataFrame:
+    """Add ``basepack`` and ``grammage`` to a sheet, whose grocer titles end in their quantity."""
+    return _split_titles(sheet, name_beside_size=strip_quantity(F.col("sku"), F.col("quantity")))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -83,9 +124,12 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.drop("copies").columns).agg(copies.alias("copies"))
 
 
-def _usable(priced: DataFrame, relevant: Column) -> DataFrame:
-    wanted = profile_has("trusts_search") | relevant
-    return filter_here(priced, F.col("sku").isNotNull() & has_price() & wanted)
+def _fits_keyword() -> Column:
+    return is_relevant(F.col("keyword"), F.col("sku"))
+
+
+def _is_usable(relevant: Column) -> Column:
+    return F.col("sku").isNotNull() & has_price() & (profile_has("trusts_search") | relevant)
 
 
 def _split_titles(listings: DataFrame, name_beside_size: Column) -> DataFrame:

@@ -37,40 +37,40 @@ def changes_by_keyword(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*SHOP, *REPORT_ORDER).agg(*_own_and_other())
 
 
-def change_pivot(changes: DataFrame) -> DataFrame:
+def change_pivot(changes: DataFrame, scope: Sequence[str] = SHOP) -> DataFrame:
     """One row per shop and keyword with a column pair per kind, null where the kind is absent."""
     cells = [
         cell
         for label, prefix in PIVOT_PREFIXES.items()
         for cell in _own_and_other(prefix, F.col("attr_changed") == label)
     ]
-    return changes.groupBy(*SHOP, "keyword").agg(*cells)
+    return changes.groupBy(*scope, "keyword").agg(*cells)
 
 
-def change_summary(changes: DataFrame) -> DataFrame:
+def change_summary(changes: DataFrame, scope: Sequence[str] = SHOP) -> DataFrame:
     """Own-brand and competitor changes per shop and kind, with the period that they cover."""
     period = [F.max(name).alias(name) for name in ("report_time_from", "report_time_to")]
-    return changes.groupBy(*SHOP, "attr_changed").agg(*_own_and_other(), *period)
+    return changes.groupBy(*scope, "attr_changed").agg(*_own_and_other(), *period)
 
 
-def change_digest(summary: DataFrame, pages: DataFrame) -> DataFrame:
+def change_digest(summary: DataFrame, pages: DataFrame, scope: Sequence[str] = SHOP) -> DataFrame:
     """A message for every shop that has pages: a dated subject and its summary as an HTML table."""
     cells = [escape_html(null_as_empty(F.col(name).cast("string"))) for name in DIGEST_HEADINGS]
     table_row = F.format_string("<tr>" + "<td>%s</td>" * len(cells) + "</tr>", *cells)
-    tables = summary.groupBy(*SHOP).agg(
+    tables = summary.groupBy(*scope).agg(
         F.count("*").alias("kinds"),
         F.sum(F.col("changes_own") + F.col("changes_other")).alias("changes"),
         # A shop has one summary row per kind, so at most five.
         F.array_join(F.sort_array(F.collect_list(table_row)), "").alias("table_rows"),
     )
-    days = pages.groupBy(*SHOP).agg(F.max("report_time").cast("date").alias("day"))
+    days = pages.groupBy(*scope).agg(F.max("report_time").cast("date").alias("day"))
     header = "".join(f"<th>{heading}</th>" for heading in DIGEST_HEADINGS.values())
     subject = F.format_string("CI %s: %s", "source", F.date_format("day", "dd-MMM-yy"))
     body = F.format_string(f"<table><tr>{header}</tr>%s</table>", "table_rows")
     return (
-        days.join(tables, SHOP, "left")
+        days.join(tables, list(scope), "left")
         .fillna({"kinds": 0, "changes": 0, "table_rows": ""})
-        .select(*SHOP, subject.alias("subject"), "kinds", "changes", body.alias("body_html"))
+        .select(*scope, subject.alias("subject"), "kinds", "changes", body.alias("body_html"))
     )
 
 

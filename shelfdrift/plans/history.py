@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 from shelfdrift.analytics import price_periods, products
 from shelfdrift.functions.dates import week_of
 from shelfdrift.operators import shelf, summaries
+from shelfdrift.operators.joins import broadcast_if_small
+from shelfdrift.operators.rows import fingerprint
 from shelfdrift.operators.runs import RUN, dated_between
-from shelfdrift.operators.snapshots import SHOP_RUN, clean_listings, count_copies
-from shelfdrift.plans.inputs import (
-    all_changes,
-    listings_to_parse,
-    read_brands,
-    read_listings,
-    snapshot_rows,
-)
+from shelfdrift.operators.snapshots import SHOP_RUN, clean_listings, sort_cards
+from shelfdrift.plans.inputs import all_changes, listings_to_parse, read_brands, read_listings
 from shelfdrift.plans.outputs import by_run, change_log_table, store_snapshots
 from shelfdrift.sources.keyed import ROWS
 from shelfdrift.sources.versions import versioned_output
@@ -34,11 +30,10 @@ def build_snapshots(
 
     Only the runs from ``since`` to ``until`` are built, returned and replaced.
     """
-    cards = listings_to_parse(spark, data_dir).where(dated_between(since, until))
-    snapshots = count_copies(clean_listings(cards, read_brands(spark, data_dir)))
-    runs = read_listings(spark, data_dir).where(dated_between(since, until))
+    listings = listings_to_parse(spark, data_dir).where(dated_between(since, until))
+    cards = sort_cards(listings, read_brands(spark, data_dir))
     output_dir = output_folder(spark, output_dir, "history")
-    return store_snapshots(output_dir, runs, snapshots, cards).read(ROWS)
+    return store_snapshots(output_dir, cards.runs, cards).read(ROWS)
 
 
 def change_log_backfill(
@@ -60,49 +55,54 @@ def change_log_backfill(
 
 def change_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the history's changes by week, kind and keyword, with every subtotal."""
-    return summaries.change_rollup(checkpoint(all_changes(spark, data_dir)))
+    return summaries.change_rollup(checkpoint(all_changes(spark, data_dir, itemised=False)))
 
 
 def current_shelf_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the snapshots, one week at a time, into a table of each listing's latest state."""
+    """Merge the snapshots, one week at a time, into a table of each listing's latest state.
+
+    A week is merged again only if its listings have changed since.
+    """
     folder = versioned_output(spark, output_dir, "shelf")
-    weekly = snapshot_rows(spark, data_dir).withColumn("week", week_of("snapshot_date"))
-    staged = as_table(weekly.drop("sku", "own_brand").hint("rebalance", "week"), ["week"])
-    weeks = [row["week"] for row in staged.select("week").distinct().collect()]
-    version = folder.latest()
-    for week in sorted(weeks) or [None]:
-        stored = version.read("shelf") if version else None
-        merged = shelf.merge_into_shelf(stored, staged.where(F.col("week") == week))
-        version = folder.publish({"shelf": merged})
+    version, listings = folder.latest(), read_listings(spark, data_dir)
+    merged_weeks = version.labels.get("weeks", {}) if version else {}
+    week = week_of("snapshot_date").cast("string").alias("week")
+    contents = listings.groupBy(week).agg(fingerprint(*listings.columns)).collect()
+    due = {day: content for day, content in sorted(contents) if merged_weeks.get(day) != content}
+    if due or not version:
+        cards = listings_to_parse(spark, data_dir).where(week.isin(list(due)))
+        weekly = clean_listings(cards, read_brands(spark, data_dir)).withColumn("week", week)
+        staged = as_table(weekly.drop("sku", "own_brand").hint("rebalance", "week"), ["week"])
+        for day in due or [""]:
+            stored = version.read("shelf") if version else None
+            merged = shelf.merge_into_shelf(stored, staged.where(F.col("week") == day))
+            merged_weeks = merged_weeks | {day: due.get(day)}
+            version = folder.publish({"shelf": merged}, weeks=merged_weeks)
     return shelf.with_listed(version.read("shelf"))
 
 
 def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each product's prices as stored validity periods.
 
-    Runs that ``output_dir`` already holds are not read again. If a run turns up that is older
-    than a stored one of its shop, the periods are rebuilt from all listings.
+    Only runs that are new, or whose listings have changed as by a late page, are parsed. They
+    replace what ``output_dir`` holds for them; stored runs that the data no longer has stay.
     """
     folder = versioned_output(spark, output_dir, "price_history")
-    listings, brands = listings_to_parse(spark, data_dir), read_brands(spark, data_dir)
-    runs = read_listings(spark, data_dir).select(*RUN).distinct()
-
-    def prices(cards: DataFrame) -> DataFrame:
-        return products.with_runs(products.product_prices(clean_listings(cards, brands)))
-
-    stored = folder.latest()
-    if stored and not _has_late_run(runs, stored.read("runs")):
-        newer = listings.join(stored.read("runs"), RUN, "left_anti")
-        periods = price_periods.extend_periods(stored.read("periods"), prices(newer))
-        runs = runs.union(stored.read("runs")).distinct()
+    stored, listings = folder.latest(), read_listings(spark, data_dir)
+    runs = listings.groupBy(*RUN).agg(fingerprint(*listings.columns))
+    if stored:
+        runs = runs.join(stored.read("runs"), runs.columns, "left_anti")
+    due = broadcast_if_small(runs)
+    cards = listings_to_parse(spark, data_dir).join(due, RUN, "left_semi")
+    prices = products.product_prices(clean_listings(cards, read_brands(spark, data_dir)))
+    prices = checkpoint(prices.select(*RUN, *products.PRODUCT, "price", "list_price"))
+    runs = due.join(prices.select(*RUN, F.lit(True).alias("priced")).distinct(), RUN, "left")
+    if stored:
+        periods, known = stored.read("periods"), stored.read("runs")
+        periods = price_periods.revise_periods(periods, known.where("priced"), due, prices)
+        runs = runs.unionByName(known.join(due, RUN, "left_anti"))
     else:
-        periods = price_periods.price_periods(prices(listings))
+        periods = price_periods.price_periods(products.with_runs(prices))
     return folder.publish({"periods": periods, "runs": runs}).read("periods")
-
-
-def _has_late_run(runs: DataFrame, stored_runs: DataFrame) -> bool:
-    latest = stored_runs.groupBy("source").agg(F.max("snapshot_date").alias("latest"))
-    pending = runs.join(stored_runs, RUN, "left_anti").join(latest, "source")
-    return not pending.where(F.col("snapshot_date") < F.col("latest")).isEmpty()

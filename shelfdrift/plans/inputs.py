@@ -1,6 +1,6 @@
 """The steps from a data folder to the frames that many jobs start from."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from shelfdrift.operators.changes import change_history
 from shelfdrift.operators.listings import pool_listings
 from shelfdrift.operators.runs import dated_between
 from shelfdrift.operators.snapshots import SHOP, clean_listings, count_copies
+from shelfdrift.plans.outputs import listing_archive
 from shelfdrift.profiles import ALL_PROFILES
 from shelfdrift.sources.tables import read_for_parsing, read_table
 from shelfdrift.sources.workspace import checkpoint
@@ -19,16 +20,15 @@ from shelfdrift.sources.workspace import checkpoint
 def read_listings(
     spark: SparkSession, data_dir: str, profiles: Iterable[str] = ALL_PROFILES
 ) -> DataFrame:
-    """The listing history of some profiles as one table."""
-    tables = {name: read_table(spark, data_dir, f"{name}_listings") for name in profiles}
-    return pool_listings(tables)
+    """The listing history of some profiles as one table, from the folder's archive, if any."""
+    return pool_listings({name: _history(spark, data_dir, name, read_table) for name in profiles})
 
 
 def listings_to_parse(
     spark: SparkSession, data_dir: str, profiles: Iterable[str] = ALL_PROFILES
 ) -> DataFrame:
     """:func:`read_listings` for a job that parses every card before its first shuffle."""
-    tables = {name: read_for_parsing(spark, data_dir, f"{name}_listings") for name in profiles}
+    tables = {name: _history(spark, data_dir, name, read_for_parsing) for name in profiles}
     return pool_listings(tables)
 
 
@@ -48,7 +48,11 @@ def shared_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_changes(
-    spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    since: date | None = None,
+    until: date | None = None,
+    itemised: bool = True,
 ) -> DataFrame:
     """The counted changes of every run in a range of dates against the run before it."""
     snapshots, earliest = snapshot_rows(spark, data_dir).drop("sku"), since
@@ -58,7 +62,7 @@ def all_changes(
         last_runs = older.groupBy(*SHOP).agg(F.max("snapshot_date").alias("day"))
         earliest = last_runs.agg(F.min("day")).first()[0] or since
     needed = checkpoint(count_copies(snapshots.where(dated_between(earliest, until))))
-    return change_history(needed).where(dated_between(since, until))
+    return change_history(needed, itemised).where(dated_between(since, until))
 
 
 def prices_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +77,12 @@ def prices_by_run(spark: SparkSession, data_dir: str, branded: bool = False) ->
     """
     prices = prices_by_date(spark, data_dir)
     return products.with_runs(prices if branded else prices.drop("is_own"))
+
+
+def _history(
+    spark: SparkSession, data_dir: str, profile: str, read: Callable[..., DataFrame]
+) -> DataFrame:
+    archive = listing_archive(spark, data_dir, profile)
+    if archive.live_versions():
+        return archive.read()
+    return read(spark, data_dir, f"{profile}_listings")

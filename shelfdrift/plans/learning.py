@@ -74,7 +74,8 @@ def changes_by_rival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break competitors' weekly changes down by the brands that were discovered."""
     listings, brands = read_listings(spark, data_dir), read_brands(spark, data_dir)
     spellings = rival_brands.rival_spellings(listings, brands)
-    return rival_brands.changes_by_rival(checkpoint(all_changes(spark, data_dir)), spellings)
+    changes = checkpoint(all_changes(spark, data_dir, itemised=False))
+    return rival_brands.changes_by_rival(changes, spellings)
 
 
 def _model_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from shelfdrift.operators import summaries
 from shelfdrift.operators.rows import repeat_rows
-from shelfdrift.operators.snapshots import SHOP, SHOP_RUN, rejected_listings
+from shelfdrift.operators.runs import RUN
+from shelfdrift.operators.snapshots import SHOP, SHOP_RUN, SortedCards
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.versions import Output, Version, VersionedFolder
 
 REJECTED = "rejected"
+_SNAPSHOT = (
+    "profile string, source string, snapshot_date date, keyword string, sku string, "
+    "basepack string, grammage string, list_price decimal(18,2), offer_price decimal(18,2), "
+    "own_brand string, report_time timestamp_ntz"
+)
 
 
 def snapshot_table(spark: SparkSession, output_dir: str) -> KeyedFolder:
@@ -25,19 +31,32 @@ def change_log_table(spark: SparkSession, output_dir: str) -> KeyedFolder:
     return KeyedFolder(spark, f"{output_dir}/change_log", SHOP_RUN)
 
 
+def run_report_table(spark: SparkSession, output_dir: str) -> KeyedFolder:
+    """Each run's ``detail``, ``summary`` and ``outbox``, by shop and run."""
+    return KeyedFolder(spark, f"{output_dir}/run_reports", SHOP_RUN)
+
+
+def listing_archive(spark: SparkSession, folder: str, profile: str) -> KeyedFolder:
+    """A profile's raw listings by run, with the columns of its listing table."""
+    return KeyedFolder(spark, f"{folder}/archive/{profile}_listings", RUN)
+
+
 def by_run(counted: DataFrame) -> Output:
     """A folder per date, sorted by shop: reading one shop's run skips all other row groups."""
     rows = repeat_rows(counted, ["snapshot_date", "source"])
     return Output(rows, partition_by=["snapshot_date"])
 
 
-def store_snapshots(
-    output_dir: str, runs: DataFrame, snapshots: DataFrame, cards: DataFrame
-) -> Version:
-    """Replace ``runs`` by their counted snapshots, and set their unusable ``cards`` aside."""
-    rejected = rejected_listings(cards).hint("rebalance")
-    table = snapshot_table(runs.sparkSession, output_dir)
-    return table.replace(runs, {ROWS: by_run(snapshots), REJECTED: rejected})
+def store_snapshots(output_dir: str, runs: DataFrame, cards: SortedCards) -> Version:
+    """Replace ``runs`` by their snapshots, and set their unusable cards aside."""
+    tables = {ROWS: by_run(cards.snapshots), REJECTED: repeat_rows(cards.rejected, SHOP_RUN)}
+    return snapshot_table(runs.sparkSession, output_dir).replace(runs, tables)
+
+
+def stored_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All stored snapshots; none before the first has been stored."""
+    table = snapshot_table(spark, output_dir)
+    return table.read() if table.live_versions() else spark.createDataFrame([], _SNAPSHOT)
 
 
 def load_snapshot(spark: SparkSession, output_dir: str, source: str, day: date) -> DataFrame:

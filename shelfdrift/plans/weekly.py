@@ -1,51 +1,69 @@
 """The weekly shelf job: this week's captured pages against last week's listings."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfdrift.operators import changes, summaries
+from shelfdrift.extraction import explode_cards
+from shelfdrift.operators import changes, summaries, triage
 from shelfdrift.operators.captures import select_parsed_pages
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import broadcast_if_small, join_on
+from shelfdrift.operators.listings import normalize_missing, pool_listings
 from shelfdrift.operators.rows import repeat_rows
 from shelfdrift.operators.snapshots import (
     SHOP,
     SHOP_RUN,
+    SortedCards,
     cards_until_search_ends,
-    clean_listings,
     clean_sheet,
     count_copies,
+    name_cards,
+    name_sheet_rows,
+    normalize_sheet,
+    sort_cards,
 )
+from shelfdrift.plans import outputs
 from shelfdrift.plans.inputs import read_brands
-from shelfdrift.plans.outputs import snapshot_table, store_report, store_snapshots, summary_sheet
+from shelfdrift.plans.listings import accumulate_listings
+from shelfdrift.plans.outputs import store_report, store_snapshots, stored_snapshots, summary_sheet
 from shelfdrift.profiles import ALL_PROFILES, shop_profiles
+from shelfdrift.sources import sheets
 from shelfdrift.sources.keyed import ROWS
 from shelfdrift.sources.settings import read_settings
-from shelfdrift.sources.tables import check_schemas, read_for_parsing, read_sheet, read_table
-from shelfdrift.sources.versions import versioned_output
+from shelfdrift.sources.tables import (
+    check_schemas,
+    read_for_parsing,
+    read_if_present,
+    read_sheet,
+    read_table,
+)
+from shelfdrift.sources.versions import Output, versioned_output
 from shelfdrift.sources.workspace import checkpoint, checkpoint_all, output_folder, side_by_side
 
 
 @dataclass(frozen=True)
 class _Week:
-    """The selected pages, their cards and both counted snapshots, each computed once."""
+    """The selected pages, their cards and last week's counted snapshot, each computed once."""
 
     pages: DataFrame
-    cards: DataFrame
+    cards: SortedCards
     previous: DataFrame
-    present: DataFrame
 
     def sides(self) -> tuple[DataFrame, DataFrame]:
         """The snapshots to compare. Pages of an unknown profile cannot be read, so it has none."""
-        return self.previous.where(F.col("profile").isin(*ALL_PROFILES)), self.present
+        return self.previous.where(F.col("profile").isin(*ALL_PROFILES)), self.cards.snapshots
 
     def changes(self) -> DataFrame:
         """The counted changes of all five kinds."""
         return changes.change_log(*self.sides())
 
+    def tallies(self) -> DataFrame:
+        """The changes without their values, for a job that only counts them."""
+        return changes.change_log(*self.sides(), itemised=False)
+
 
 def weekly_shelf_run(
     spark: SparkSession,
@@ -57,7 +75,8 @@ def weekly_shelf_run(
     """Run the weekly job for all shops, store reports and snapshots, and total each shop.
 
     With ``against_stored``, last week is the snapshot that an earlier run left in ``output_dir``
-    and no sheet is needed. Either way the job can be repeated or restarted with the same result.
+    and no sheet is needed; in the first week everything is new. Either way the job can be repeated
+    or restarted with the same result.
     """
     profiles = [shop.name for shop in shop_profiles(profiles)]
     sheet = [] if against_stored else ["previous_listings"]
@@ -73,14 +92,14 @@ def weekly_shelf_run(
     _, report = side_by_side(
         spark,
         [
-            partial(store_snapshots, output_dir, captured, week.present, week.cards),
+            partial(store_snapshots, output_dir, captured, week.cards),
             lambda: store_report(output_dir, profiles, checkpoint(week.changes()), week.pages),
         ],
     )
     counted = [
         week.pages.select(*SHOP, F.lit(1).alias("pages")),
         week.previous.select(*SHOP, F.col("copies").alias("previous_rows")),
-        week.present.select(*SHOP, F.col("copies").alias("present_rows")),
+        week.cards.snapshots.select(*SHOP, F.col("copies").alias("present_rows")),
         report.read("detail").select(*SHOP, F.lit(1).alias("changes")),
         captured.select(*SHOP),
         last_week.select(*SHOP),
@@ -89,6 +108,92 @@ def weekly_shelf_run(
     return rows.groupBy(*SHOP).agg(*(F.sum(name).alias(name) for name in rows.drop(*SHOP).columns))
 
 
+def weekly_run_from_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each captured run and report its changes against its shop's latest run before.
+
+    No sheet is needed: runs of the listing tables, if there are any, are stored first unless
+    ``output_dir`` has them. A shop's first run is all new. Reports are kept by run, so a rerun
+    replaces only its own.
+    """
+    output_dir, brands = output_folder(spark, output_dir, "weekly"), read_brands(spark, data_dir)
+    _store_history(spark, data_dir, output_dir)
+    pages = checkpoint(_selected_pages(spark, data_dir, ALL_PROFILES))
+    cards = sort_cards(cards_until_search_ends(pages), brands)
+    # A scrape that gave no usable card is no run, and must not wipe out a stored one.
+    runs = broadcast_if_small(cards.snapshots.select(*SHOP_RUN).distinct())
+    pages, rejected = (rows.join(runs, SHOP_RUN, "left_semi") for rows in (pages, cards.rejected))
+    store_snapshots(output_dir, runs, cards._replace(rejected=rejected))
+
+    found = checkpoint(changes.changes_of_runs(stored_snapshots(spark, output_dir), runs))
+    summary = summaries.change_summary(found, SHOP_RUN)
+    report = {
+        "detail": repeat_rows(found, [*SHOP_RUN, *summaries.REPORT_ORDER]),
+        "summary": summaries.change_pivot(found, SHOP_RUN),
+        "outbox": summaries.change_digest(summary, pages, SHOP_RUN),
+    }
+    return outputs.run_report_table(spark, output_dir).replace(runs, report).read("detail")
+
+
+def archive_captured_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the captured week's full cards to an archive of listings, and return the whole archive.
+
+    The archive starts as a copy of the listing tables, if there are any, and a captured run
+    replaces its stored rows. Jobs over listings read the archive when given ``output_dir`` as their
+    data.
+    """
+    output_dir = output_folder(spark, output_dir, "archive")
+    cards = explode_cards(checkpoint(_selected_pages(spark, data_dir, ALL_PROFILES)))
+
+    def extend(profile: str) -> None:
+        archive = outputs.listing_archive(spark, output_dir, profile)
+        history = read_if_present(spark, data_dir, f"{profile}_listings")
+        captured = cards.where(F.col("profile") == profile).select(*history.columns)
+        for rows in [captured] if archive.live_versions() else [history, captured]:
+            archive.replace(rows, {ROWS: Output(rows, partition_by=["snapshot_date"])})
+
+    side_by_side(spark, [partial(extend, profile) for profile in ALL_PROFILES])
+    return accumulate_listings(spark, output_dir)
+
+
+def export_change_sheets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each shop's detail and summary as CSV for spreadsheets, and read the detail back.
+
+    A scanned shop without changes gets files with only the headings.
+    """
+    week = _read_week(spark, data_dir)
+    found = checkpoint(week.changes())
+    shops = checkpoint(found.select(*SHOP).union(week.pages.select(*SHOP)).distinct())
+    pivot = summaries.change_pivot(found).withColumn("copies", F.lit(1))
+    export = {
+        "detail": sheets.shop_sheets(found, shops, summaries.REPORT_ORDER),
+        "summary": sheets.shop_sheets(pivot, shops, ["keyword"]),
+    }
+    version = versioned_output(spark, output_dir, "sheets").publish(export)
+    return sheets.read_sheets(f"{version.path}/detail", shops, found.drop(*SHOP, "copies").columns)
+
+
+def change_triage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each of the week's changes a verdict, and store real ones apart from artefacts."""
+    week = _read_week(spark, data_dir)
+    shown_before = name_sheet_rows(normalize_sheet(read_sheet(spark, data_dir)))
+    shown_now = name_cards(normalize_missing(explode_cards(week.pages)))
+    judged = triage.with_verdicts(week.changes(), *week.sides(), shown_before, shown_now)
+    judged = checkpoint(judged)
+    stands, order = F.col("verdict") == triage.STANDS, [*SHOP, *summaries.REPORT_ORDER]
+    tables = {
+        "standing": repeat_rows(judged.where(stands), order),
+        "set_aside": repeat_rows(judged.where(~stands), order),
+    }
+    version = versioned_output(spark, output_dir, "triage").publish(tables)
+    return version.read("standing").union(version.read("set_aside"))
+
+
 def grocer_change_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -113,10 +218,10 @@ def darkstore_change_report(
 def ingest_captures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return every shop's present snapshot, setting unusable cards aside."""
     cards = cards_until_search_ends(checkpoint(_selected_pages(spark, data_dir, ALL_PROFILES)))
-    present = count_copies(clean_listings(cards, read_brands(spark, data_dir)))
+    cards = sort_cards(cards, read_brands(spark, data_dir))
     runs = read_table(spark, data_dir, "shop_captures")
     output_dir = output_folder(spark, output_dir, "ingest")
-    return store_snapshots(output_dir, runs, present, cards).read(ROWS)
+    return store_snapshots(output_dir, runs, cards).read(ROWS)
 
 
 def load_previous_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +231,7 @@ def load_previous_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count own-brand and competitor changes per keyword and kind, and store the sheet as CSV."""
-    counted = checkpoint(_read_week(spark, data_dir).changes())
+    counted = checkpoint(_read_week(spark, data_dir).tallies())
     folder = versioned_output(spark, output_dir, "summaries")
     folder.publish({"summary": summary_sheet(counted)})
     return summaries.change_pivot(counted)
@@ -134,13 +239,13 @@ def change_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count own-brand and competitor changes per shop and kind, with the period covered."""
-    return summaries.change_summary(_read_week(spark, data_dir).changes())
+    return summaries.change_summary(_read_week(spark, data_dir).tallies())
 
 
 def change_digest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each shop's weekly message to an outbox table. Nothing is sent."""
     week = _read_week(spark, data_dir)
-    digest = summaries.change_digest(summaries.change_summary(week.changes()), week.pages)
+    digest = summaries.change_digest(summaries.change_summary(week.tallies()), week.pages)
     folder = versioned_output(spark, output_dir, "digests")
     return folder.publish({"outbox": digest}).read("outbox")
 
@@ -152,7 +257,7 @@ def preview_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changes_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count own-brand and competitor changes per shop, keyword and kind, one row each."""
-    counts = summaries.changes_by_keyword(_read_week(spark, data_dir).changes())
+    counts = summaries.changes_by_keyword(_read_week(spark, data_dir).tallies())
     return counts.orderBy(*SHOP, *summaries.REPORT_ORDER)
 
 
@@ -163,34 +268,31 @@ def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List only the week's changes of list price."""
-    return _one_kind(spark, data_dir, partial(changes.value_changes, kinds=[changes.PRICE]))
+    return _one_kind(spark, data_dir, changes.PRICE.label)
 
 
 def offer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List only the week's changes of offer price, including offers that start or end."""
-    return _one_kind(spark, data_dir, partial(changes.value_changes, kinds=[changes.OFFER]))
+    return _one_kind(spark, data_dir, changes.OFFER.label)
 
 
 def grammage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List only the products that changed pack size this week at the same list price."""
-    return _one_kind(spark, data_dir, partial(changes.value_changes, kinds=[changes.GRAMMAGE]))
+    return _one_kind(spark, data_dir, changes.GRAMMAGE.label)
 
 
 def new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List only the products that last week had under no keyword."""
-    return _one_kind(spark, data_dir, changes.new_listings)
+    return _one_kind(spark, data_dir, changes.NEW)
 
 
 def dropped_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List only the products that this week has under no keyword."""
-    return _one_kind(spark, data_dir, changes.dropped_listings)
+    return _one_kind(spark, data_dir, changes.DROPPED)
 
 
-def _one_kind(
-    spark: SparkSession, data_dir: str, find: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    sides = _read_week(spark, data_dir).sides()
-    return repeat_rows(changes.with_report_window(find(*sides), *sides))
+def _one_kind(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    return repeat_rows(_read_week(spark, data_dir).changes().where(F.col("attr_changed") == label))
 
 
 def _change_report(
@@ -212,9 +314,8 @@ def _read_week(
         previous = clean_sheet(_of(profiles, read_sheet(spark, data_dir)))
     pages = _selected_pages(spark, data_dir, profiles)
     pages, previous = checkpoint_all(pages, count_copies(previous))
-    cards = cards_until_search_ends(pages)
-    present = checkpoint(count_copies(clean_listings(cards, read_brands(spark, data_dir))))
-    return _Week(pages, cards, previous, present)
+    cards = sort_cards(cards_until_search_ends(pages), read_brands(spark, data_dir))
+    return _Week(pages, cards, previous)
 
 
 def _selected_pages(spark: SparkSession, data_dir: str, profiles: Sequence[str]) -> DataFrame:
@@ -223,9 +324,20 @@ def _selected_pages(spark: SparkSession, data_dir: str, profiles: Sequence[str])
     return select_parsed_pages(captures, watchlist, read_settings(spark, data_dir))
 
 
+def _store_history(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Store the snapshots of those runs in the listing tables that ``output_dir`` lacks."""
+    tables = {name: read_if_present(spark, data_dir, f"{name}_listings") for name in ALL_PROFILES}
+    history, stored = pool_listings(tables), outputs.snapshot_table(spark, output_dir)
+    if stored.live_versions():
+        history = history.join(broadcast_if_small(stored.keys()), SHOP_RUN, "left_anti")
+    if not history.isEmpty():
+        cards = sort_cards(history, read_brands(spark, data_dir))
+        store_snapshots(output_dir, cards.runs, cards)
+
+
 def _stored_before(captures: DataFrame, output_dir: str) -> DataFrame:
     """Each captured shop's latest stored snapshot from before its captures."""
-    stored = snapshot_table(captures.sparkSession, output_dir).read()
+    stored = stored_snapshots(captures.sparkSession, output_dir)
     starts = captures.groupBy(*SHOP).agg(F.min("snapshot_date").alias("this_run"))
     latest = (
         stored.select(*SHOP_RUN)

@@ -35,16 +35,21 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class Folders(dict):
+    """Data folders by name. Only a test that asks for a given sample needs ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        scale = {"sample": "sf0.001", "larger": "sf0.01"}[name]
+        return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory) -> dict[str, str]:
-    """The data folders by name: two given samples, and odd and empty tables built here."""
-    given = os.environ["TEST_DATA_DIR"]
-    return {
-        "sample": f"{given}/sf0.001",
-        "larger": f"{given}/sf0.01",
-        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def folders(tmp_path_factory) -> Folders:
+    """The given ``sample`` and ``larger``, and ``odd`` and ``empty`` tables built here."""
+    return Folders(
+        odd=write_odd_tables(tmp_path_factory.mktemp("odd")),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ from itertools import product
 
 from shelfdrift.profiles import SHOPS, SOCIAL_PAGE
 from tests.support import plain_rules as rules
+from tests.support.expected import sql_result
 from tests.support.plain_html import cards_of
 from tests.support.tables import read_rows
 
@@ -98,6 +99,55 @@ def weekly_changes(data_dir: str) -> list[dict]:
     return _repeats_for_grocers_only(changes)
 
 
+def captured_cards(data_dir: str) -> list[dict]:
+    """Every card of the selected pages of known profiles, with null for missing texts."""
+    pages = [page for page in selected_pages(data_dir) if page["profile"] in SHOPS]
+    return [
+        card | _nulled({name: card[name] for name in SHOPS[page["profile"]].page.fields})
+        for page in pages
+        for card in cards_of(page, SHOPS[page["profile"]].page)
+    ]
+
+
+def changes_against_history(data_dir: str) -> list[dict]:
+    """Each captured run's changes against the latest earlier run of its shop."""
+    added = grouped(present_snapshot(data_dir), *SHOP, "snapshot_date")
+    runs = grouped(sql_result(data_dir, "build_snapshots"), *SHOP, "snapshot_date") | added
+    changes = []
+    for (*shop, day), now in added.items():
+        last = max((then for *other, then in runs if other == shop and then < day), default=None)
+        dates = {"snapshot_date": day, "previous_date": last}
+        changes += [change | dates for change in _compare(runs.get((*shop, last), []), now)]
+    return _repeats_for_grocers_only(changes)
+
+
+def triaged_changes(data_dir: str) -> list[dict]:
+    """The week's changes, each checked against all rows of its shop."""
+    sheet = [row for row in map(_nulled, read_rows(data_dir, "previous_listings")) if row["sku"]]
+    shown = {
+        "new in results": [_named(r, r["sku"].replace(r["quantity"] or "", "")) for r in sheet],
+        "dropped from results": [_named(c, c["sku"]) for c in captured_cards(data_dir) if c["sku"]],
+    }
+
+    def alike(rows: list[dict], change: dict, *columns: str) -> list[dict]:
+        return [row for row in rows if all(row[c] == change[c] for c in (*SHOP, *columns))]
+
+    def verdict(change: dict) -> str:
+        if (kind := change["attr_changed"]) in shown:
+            if alike(shown[kind], change, "basepack", "grammage"):
+                return "filtered out"
+            return "stands" if alike(shown[kind], change, "keyword") else "search missing"
+        value = {"price": "list_price", "offer price": "offer_price", "grammage": "grammage"}[kind]
+        for side in (previous_snapshot(data_dir), present_snapshot(data_dir)):
+            rows = alike(side, change, *{"keyword", "basepack", "grammage"} - {value})
+            values = {None if row[value] is None else str(row[value]) for row in rows}
+            if not {change["attr_previous"], change["attr_now"]} <= values:
+                return "stands"
+        return "side by side"
+
+    return [change | {"verdict": verdict(change)} for change in weekly_changes(data_dir)]
+
+
 def apply_scans(ledger: list[dict], scans: dict[tuple, list]) -> tuple[list[dict], list[dict]]:
     """The final ledger and the added posts, given articles by ``(captured_at, page_url)``."""
     ledger, added = [dict(row) for row in ledger], []

@@ -1,11 +1,14 @@
 """The snapshot comparison and the end of a search, on cases worked out by hand."""
 
+import random
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from shelfdrift.operators import joins
 from shelfdrift.operators.changes import DROPPED, NEW, change_log
 from shelfdrift.operators.joins import ROWS_PER_SLICE
 from shelfdrift.operators.rows import COPIES_PER_CHUNK, repeat_rows
@@ -26,12 +29,12 @@ def listing(name, size="100g", listed=50, offer=50, keyword="soap") -> tuple:
     return name, size, Decimal(listed), offer and Decimal(offer), keyword
 
 
-def compare(spark, previous, present, profile="marketplace"):
+def compare(spark, previous, present, profile="marketplace", itemised=True):
     sides = [
         spark.createDataFrame([(*row, profile, "shop", None, time) for row in rows], SCHEMA)
         for rows, time in [(previous, THEN), (present, NOW)]
     ]
-    return change_log(*map(count_copies, sides))
+    return change_log(*map(count_copies, sides), itemised=itemised)
 
 
 def described(changes) -> list[tuple]:
@@ -80,7 +83,7 @@ def test_an_empty_side_leaves_its_end_of_the_window_open(spark):
     assert tuples(compare(spark, [listing("A")], []), *window) == [(DROPPED, THEN, None)]
 
 
-def test_a_crowded_product_is_spread_over_tasks_and_loses_no_pair(spark):
+def test_a_crowded_product_loses_no_pair(spark):
     size = 3 * ROWS_PER_SLICE
     present = [listing("A", listed=price) for price in range(size)] + [listing("B", listed=7)]
     previous = [listing("A", listed=price) for price in range(20)] + [listing("B")]
@@ -89,6 +92,22 @@ def test_a_crowded_product_is_spread_over_tasks_and_loses_no_pair(spark):
     assert kinds == {("A", "price", 1): 20 * size - 20, ("B", "price", 1): 1}
 
 
+@pytest.mark.parametrize("profile", ["grocer", "marketplace"])
+def test_crowded_names_give_the_same_changes_and_the_same_counts(spark, monkeypatch, profile):
+    chance = random.Random(0)
+    options = ["AAAAAABC", ["1g", "2g", "3g", None], [5, 6, 7, 8], [4, 5, None], ["soap", "tea"]]
+    previous, present = ([listing(*map(chance.choice, options)) for _ in range(60)] for _ in "ab")
+    previous, present = [*previous, listing("A", "old")], [*present, listing("A", "new")]
+    in_place = compare(spark, previous, present, profile)
+
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 15)
+    assert tuples(compare(spark, previous, present, profile)) == tuples(in_place)
+    tallies = compare(spark, previous, present, profile, itemised=False)
+    columns = tallies.drop("copies").columns
+    totals = [tuples(changes.groupBy(*columns).sum("copies")) for changes in (tallies, in_place)]
+    assert totals[0] == totals[1]
+
+
 def test_a_large_count_is_repeated_exactly_by_several_tasks(spark):
     copies = 8 * COPIES_PER_CHUNK + 1
     session = spark.newSession()

@@ -8,6 +8,7 @@ from shelfdrift.profiles import SHOPS, SOCIAL_PAGE
 from tests.support import plain_jobs as plain
 from tests.support import plain_rules as rules
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.expected import sql_result
 from tests.support.marks import on
 from tests.support.plain_html import cards_of, read_page
 from tests.support.plain_jobs import IDENTITY, SHOP, distinct, grouped, pick
@@ -200,3 +201,50 @@ def test_streamed_cards(rows, data_dir):
         for card in cards_of(capture, SHOPS[capture["profile"]].page)
     ]
     assert_same_rows(rows, pick(cards, *rows[0]))
+
+
+@on("archive_captured_listings")
+def test_archive_of_history_and_captured_cards(rows, data_dir):
+    run, history = (*SHOP, "snapshot_date"), sql_result(data_dir, "accumulate_listings")
+    cards = [
+        {name: card.get(name) for name in history[0]}
+        | ({} if card["profile"] == "marketplace" else {"pg_no": 1})
+        for card in plain.captured_cards(data_dir)
+    ]
+    runs = grouped(history, *run) | grouped(cards, *run)
+    assert_same_rows(rows, [row for stored in runs.values() for row in stored])
+
+
+@on("weekly_run_from_history")
+def test_changes_against_the_stored_history(rows, data_dir):
+    assert_same_rows(rows, plain.changes_against_history(data_dir))
+
+
+@on("change_triage")
+def test_verdicts(rows, data_dir):
+    assert len({row["verdict"] for row in rows}) > 2
+    assert_same_rows(rows, plain.triaged_changes(data_dir))
+
+
+@on("export_change_sheets")
+def test_sheets_read_back_as_the_report(rows, data_dir):
+    def cell(value) -> str | None:
+        text = "" if value is None else str(value)
+        return f"'{text}" if re.match("(?s)[=+@]|-.", text) else text or None
+
+    changes = plain.weekly_changes(data_dir)
+    cells = [{name: cell(row[name]) for name in row} | pick([row], *SHOP)[0] for row in changes]
+    assert_same_rows(pick(rows, *changes[0]), cells)
+    for shop, lines in grouped(rows, *SHOP).items():
+        order = tuples(grouped(changes, *SHOP)[shop], "keyword", "attr_changed")
+        expected = [(no, cell(keyword), kind) for no, (keyword, kind) in enumerate(order, 1)]
+        assert tuples(lines, "row_no", "keyword", "attr_changed") == expected
+
+
+@on("stream_post_messages")
+def test_live_messages_announce_each_unknown_post_once(rows, data_dir):
+    known = set(tuples(read_rows(data_dir, "post_ledger"), *IDENTITY))
+    unknown = set(tuples(plain.social_monitor(data_dir)[0], *IDENTITY)) - known
+    assert Counter(tuples(rows, *IDENTITY)) == Counter(unknown)
+    for items in grouped(rows, "capture_id").values():
+        assert {item["new_posts"] for item in items} == {len(items)}

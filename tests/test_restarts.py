@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfdrift.plans import history, outputs, social, weekly
+from shelfdrift.plans import assortment, history, outputs, quality, social, weekly
 from shelfdrift.plans.ledger_store import LedgerStore
 from shelfdrift.profiles import ALL_PROFILES
 from tests.support import plain_jobs as plain
@@ -55,8 +55,14 @@ def test_the_weekly_job_completes_after_a_stop_and_a_rerun_replaces_it(spark, od
     weekly.weekly_shelf_run(spark, odd, out)
     assert_same_rows(stored_detail(spark, out), plain.weekly_changes(odd))
     assert_same_rows(outputs.snapshot_table(spark, out).read(), plain.present_snapshot(odd))
-    for table in ("summary", "outbox"):
-        assert not outputs.load_report(spark, out, "grocer", table).isEmpty()
+    for table, job in [("summary", weekly.change_pivot), ("outbox", weekly.change_digest)]:
+        # An empty keyword is an empty cell, which is read back as null.
+        expected = job(spark, odd).where("profile = 'grocer'").replace("", None)
+        assert_same_rows(outputs.load_report(spark, out, "grocer", table), expected)
+    parts = sorted(Path(out).glob("reports/v000002/detail/*.parquet"))
+    order = ("profile", "source", "keyword", "attr_changed")
+    stored = [row for part in parts for row in pq.read_table(part, columns=order).to_pylist()]
+    assert [tuple(row.values()) for row in stored] == tuples(plain.weekly_changes(odd), *order)
 
     weekly.weekly_shelf_run(spark, write_tables(tmp_path / "quiet"), out, profiles=["grocer"])
     others = [row for row in plain.weekly_changes(odd) if row["profile"] != "grocer"]
@@ -83,7 +89,8 @@ def test_next_week_is_compared_with_the_stored_snapshot(spark, out, tmp_path):
             watchlist=[{"source": "shop", "target": "soap"}],
         )
 
-    weekly.ingest_captures(spark, week(WEEKS[0], 50), out)
+    weekly.weekly_shelf_run(spark, week(WEEKS[0], 50), out, against_stored=True)
+    assert tuples(stored_detail(spark, out), "attr_changed") == [("new in results",)]
     next_week = week(WEEKS[1], 60)
     for _ in range(2):
         weekly.weekly_shelf_run(spark, next_week, out, against_stored=True)
@@ -137,6 +144,9 @@ def test_weeks_merge_into_the_shelf_in_any_order_and_twice(spark, odd, out, tmp_
         history.current_shelf_upsert(spark, odd, out)
     shelf = history.current_shelf_upsert(spark, odd, out)
     assert_same_rows(shelf, sql_result(odd, "current_shelf_upsert"))
+    versions = set(Path(out, "shelf").iterdir())
+    assert_same_rows(history.current_shelf_upsert(spark, odd, out), shelf)
+    assert set(Path(out, "shelf").iterdir()) == versions
 
 
 @pytest.mark.parametrize("left_out", [range(49, 99), range(14, 21)], ids=["newest", "late"])
@@ -172,3 +182,87 @@ def test_ledger_versions_continue_after_the_last_complete_week(spark, odd, out):
         totals = social.ledger_versions(spark, odd, out)
         assert_same_rows(totals, sql_result(odd, "ledger_versions"))
     assert_same_rows(LedgerStore(spark, odd, out).ledger(), sql_result(odd, "merge_ledger"))
+
+
+def test_a_late_page_of_a_stored_run_gives_the_rebuilt_price_history(spark, out, tmp_path):
+    first = [card(day=day, price="৳ 50") for day in WEEKS[:2]]
+    late = [card(day=WEEKS[1], price="৳ 40"), card("Other Soap", WEEKS[1], price="৳ 7")]
+    newest = [card(day=WEEKS[2], price="৳ 40")]
+    history.price_history(spark, write_tables(tmp_path / "1", grocer_listings=first), out)
+    recent = write_tables(tmp_path / "2", grocer_listings=first[1:] + late + newest)
+    whole = write_tables(tmp_path / "3", grocer_listings=first + late + newest)
+    for data_dir in (recent, whole):
+        periods = history.price_history(spark, data_dir, out)
+        assert_same_rows(periods, sql_result(whole, "price_history"))
+
+
+def test_scans_out_of_order_give_the_ledger_and_totals_of_one_run(spark, odd, out, tmp_path):
+    times = sorted({row["captured_at"] for row in read_rows(odd, "raw_posts")})
+    middle = times[len(times) // 2]
+    later = part_of(odd, tmp_path / "in", ["raw_posts"], lambda row: row["captured_at"] >= middle)
+    social.merge_ledger(spark, later, f"{out}/merged")
+    merged = social.merge_ledger(spark, odd, f"{out}/merged")
+    assert_same_rows(merged, sql_result(odd, "merge_ledger"))
+
+    social.ledger_versions(spark, later, out)
+    earlier = part_of(odd, tmp_path / "late", ["raw_posts"], lambda r: r["captured_at"] < middle)
+    second_new_version = len(list(Path(out, "ledger").iterdir())) + 2
+    with stopped_at(f"ledger/v{second_new_version:06d}"):
+        social.ledger_versions(spark, earlier, out)
+    totals = social.ledger_versions(spark, earlier, out)
+    assert_same_rows(totals, sql_result(odd, "ledger_versions"))
+    assert_same_rows(LedgerStore(spark, odd, out).ledger(), merged)
+
+
+def test_late_captures_correct_the_ledger_and_repeat_no_message(spark, odd, out, tmp_path):
+    later = part_of(odd, tmp_path / "in", ["social_captures"], lambda r: r["captured_at"].day != 26)
+    sent = rows_of(social.post_digest(spark, later, out))
+    ledger, _ = plain.social_monitor(odd)
+    outbox = rows_of(social.post_digest(spark, odd, out))
+    assert_same_rows(LedgerStore(spark, odd, out).ledger(), ledger)
+    known = plain.grouped(plain.social_monitor(later)[0], *plain.IDENTITY)
+    news = [row for row in tuples(ledger, *plain.IDENTITY) if row not in known]
+    assert all(message in outbox for message in sent)
+    assert sum(message["new_posts"] for message in outbox if message not in sent) == len(news)
+
+
+def test_two_weeks_go_from_pages_into_an_empty_folder(spark, out, tmp_path):
+    def week(day: date, price: int, reviews: int) -> str:
+        html = (
+            f'<div class=gridItem--k3><div id=id-title>Soap</div><span class=currency--q7>{price}'
+            f"</span><span class=rating__review--z5>({reviews})</span></div>"
+        )
+        capture = card(day=day, profile="marketplace", html=html)
+        tables = {
+            "shop_captures": [capture | {"captured_at": capture["report_time"]}],
+            "watchlist": [{"source": "shop", "target": "soap"}],
+            "brands": [],
+        }
+        for name, rows in tables.items():
+            write_rows(tmp_path / str(day) / f"{name}.parquet", name, rows)
+        return str(tmp_path / str(day))
+
+    first, second = week(WEEKS[0], 50, 10), week(WEEKS[2], 60, 24)
+    for job, stop in [
+        (weekly.archive_captured_listings, "marketplace_listings/v000003"),
+        (weekly.weekly_run_from_history, "run_reports/v000002"),
+    ]:
+        job(spark, first, out)
+        with stopped_at(stop):
+            job(spark, second, out)
+        job(spark, second, out)
+
+    reports = outputs.run_report_table(spark, out)
+    assert tuples(reports.read("detail"), "snapshot_date", "previous_date", "attr_changed") == [
+        (WEEKS[0], None, "new in results"),
+        (WEEKS[2], WEEKS[0], "offer price"),
+        (WEEKS[2], WEEKS[0], "price"),
+    ]
+    assert tuples(reports.read("summary"), "new_other", "price_other") == [(None, 1), (1, None)]
+    assert tuples(reports.read("outbox"), "subject", "changes") == [
+        ("CI shop: 01-Jan-24", 1),
+        ("CI shop: 15-Jan-24", 2),
+    ]
+    assert tuples(assortment.review_growth(spark, out), "gained") == [(None,), (14,)]
+    health = quality.selector_health(spark, out)
+    assert tuples(health, "snapshot_date") == [(WEEKS[0],), (WEEKS[2],)]

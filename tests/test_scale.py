@@ -7,16 +7,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfdrift.operators import joins
+from shelfdrift.operators import changes, joins
 from shelfdrift.operators.changes import change_log
 from shelfdrift.operators.paging import with_position
-from shelfdrift.operators.ranking import exact_medians, top_per_group
+from shelfdrift.operators.ranking import exact_medians, top_per_group, with_running_total
+from shelfdrift.operators.rows import repeat_rows
 from shelfdrift.operators.snapshots import count_copies
 from shelfdrift.plans import captures, history, inputs, outputs
 from shelfdrift.sources.tables import read_for_parsing
 from shelfdrift.streaming.repeats import thin_repeats
 from tests.support.compare import tuples
-from tests.support.tables import MONDAY, card, write_rows, write_tables
+from tests.support.tables import MONDAY, card, read_rows, write_rows, write_tables
 
 ROWS = 90_000
 
@@ -27,7 +28,8 @@ def plan_of(frame: DataFrame, capsys) -> str:
 
 
 def largest_task_share(frame: DataFrame) -> float:
-    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    whole_rows = frame.select(F.hash("*"), F.spark_partition_id().alias("task"))
+    tasks = whole_rows.toArrow()["task"]
     return max(entry["counts"].as_py() for entry in tasks.value_counts()) / len(tasks)
 
 
@@ -66,11 +68,15 @@ def test_later_filters_do_not_parse_prices_again(spark, folders, capsys):
     assert "regexp_extract" in plan and not re.search("Condition : .*regexp_extract", plan)
 
 
-def test_pages_are_filtered_in_the_scan_and_html_is_not_shuffled(spark, folders, capsys):
-    plan = plan_of(captures.extract_grocer_cards(spark, folders["sample"]), capsys)
-    assert "EqualTo(profile,grocer)" in plan
-    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
-    assert shuffled and not any("html" in columns for columns in shuffled)
+def test_the_scan_filters_pages_and_html_is_not_shuffled(spark, folders, tmp_path, capsys):
+    pages = read_rows(folders["larger"], "shop_captures")
+    for part in range(spark.sparkContext.defaultParallelism):
+        write_rows(tmp_path / "shop_captures.parquet" / f"{part}.parquet", "shop_captures", pages)
+    for data_dir in (folders["sample"], str(tmp_path)):
+        plan = plan_of(captures.extract_grocer_cards(spark, data_dir), capsys)
+        assert "EqualTo(profile,grocer)" in plan
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+        assert shuffled and not any("html" in columns for columns in shuffled)
 
 
 def test_the_comparison_uses_only_equi_joins(spark, folders, capsys):
@@ -116,6 +122,57 @@ def test_a_many_to_many_join_spreads_a_hot_keys_output(cluster_like, skewed):
     assert joined.count() == 5 * ROWS // 3 and largest_task_share(joined) < 0.2
 
 
+def one_product_at(session, prices: int) -> DataFrame:
+    return session.range(prices).selectExpr(
+        *("'marketplace' AS profile", "'shop' AS source", "'soap' AS keyword", "'A' AS basepack"),
+        *("'1g' AS grammage", "decimal(id) AS list_price", "decimal(5) AS offer_price"),
+        *("'own' AS own_brand", "TIMESTAMP_NTZ '2024-01-01' AS report_time", "1L AS copies"),
+    )
+
+
+@pytest.mark.parametrize("sizes", [(20_000, 500), (500, 20_000)])
+def test_pairs_of_prices_are_spread_whichever_week_is_crowded(cluster_like, monkeypatch, sizes):
+    cluster_like.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    formed = []
+
+    def watched(*arguments) -> DataFrame:
+        formed.append(joins.sliced_join(*arguments))
+        return formed[-1]
+
+    monkeypatch.setattr(changes, "sliced_join", watched)
+    sides = [one_product_at(cluster_like, size) for size in sizes]
+    change_log(*sides)
+    assert largest_task_share(formed.pop()) < 0.2
+
+    counted = change_log(*sides, itemised=False).groupBy("attr_changed").sum("copies")
+    assert tuples(counted) == [("price", 20_000 * 500 - 500)]
+    assert formed.pop().count() <= min(sizes)
+
+
+def test_millions_of_copies_of_one_row_are_made_by_many_tasks(cluster_like):
+    cluster_like.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    repeated = repeat_rows(cluster_like.sql("SELECT 'row' AS name, 3000001L AS copies"))
+    assert repeated.count() == 3_000_001 and largest_task_share(repeated) < 0.2
+
+
+def test_a_hot_group_of_distinct_values_is_ranked_by_many_tasks(skewed):
+    ranked = with_running_total(skewed.withColumn("rows", F.lit(1)), ["key"], ["id"], "rows")
+    assert ranked.where(f"key = 'hot' AND (rank != id / 3 + 1 OR size != {ROWS // 3})").isEmpty()
+    assert largest_task_share(ranked) < 0.25
+
+
+def test_unwanted_pages_are_spared_parsing_unless_that_shuffles_them(skewed, monkeypatch):
+    def step(rows: DataFrame) -> DataFrame:
+        given.append(rows.count())
+        return rows.drop("load")
+
+    given, wanted = [], skewed.sparkSession.sql("SELECT 'hot' AS key")
+    for limit in (1000, 0):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+        assert joins.matched_around(step, skewed, wanted).count() == ROWS // 3
+    assert given == [ROWS // 3, ROWS]
+
+
 def test_a_huge_search_is_ranked_by_many_tasks(skewed):
     cards = skewed.selectExpr(
         *("'shop' AS source", "DATE '2024-01-01' AS snapshot_date", "'marketplace' AS profile"),
