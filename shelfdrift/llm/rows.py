@@ -13,7 +13,8 @@ from shelfdrift.sources.workspace import as_table
 
 ROW_KEY = ["_id", "_version"]
 ROW_KEY_TYPES = "_id long, _version int"
-MAX_BROADCAST_IDS = 4_000_000
+# Spark's hash table takes about 64 bytes for an id.
+MAX_BROADCAST_IDS = MAX_BROADCAST_BYTES // 64
 
 
 def row_key() -> list[Column]:
