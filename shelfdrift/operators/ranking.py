@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfdrift.operators.joins import broadcast_if_small, join_on
+from shelfdrift.operators.joins import broadcast_if_small, crowded_groups, join_on
 from shelfdrift.sources.workspace import checkpoint
 
 
@@ -25,22 +25,31 @@ def with_running_total(
 ) -> DataFrame:
     """Add each group's total weight as ``size``, and as ``rank`` that up to and with each row.
 
-    Rows are cut into ranges of about equal size. They are summed inside their range and shifted by
-    the totals of the ranges before, so a huge group is sorted by many tasks.
+    Crowded groups are cut into ranges of about equal size. Their rows are summed inside their range
+    and shifted by the totals of the ranges before, so a huge group is sorted by many tasks.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    ranged, part = checkpoint(ranged), [*group, "_range"]
-    ranges = Window.partitionBy(*group)
-    offsets = ranged.groupBy(*part).agg(F.sum(weight).alias("_total"))
-    offsets = offsets.select(
-        *part,
-        (F.sum("_total").over(ranges.orderBy("_range")) - F.col("_total")).alias("_before"),
-        F.sum("_total").over(ranges).alias("size"),
+
+    def summed(part: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+        ordered, first = Window.partitionBy(*keys).orderBy(*by), Window.unboundedPreceding
+        ends = {"rank": Window.currentRow, "size": Window.unboundedFollowing}
+        frames = {name: ordered.rowsBetween(first, last) for name, last in ends.items()}
+        return part.withColumns({name: F.sum(weight).over(frames[name]) for name in frames})
+
+    rows = checkpoint(rows)
+    crowded = crowded_groups(rows, group)
+    if crowded is None:
+        return summed(rows, group, order)
+    few, many = (join_on(rows, crowded, group, how) for how in ("left_anti", "left_semi"))
+    ranged = many.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    ranged, in_range = checkpoint(ranged), [*group, "_range"]
+    ranges = summed(ranged.groupBy(*in_range).agg(F.sum(weight).alias(weight)), group, ["_range"])
+    offsets = ranges.select(*in_range, (F.col("rank") - F.col(weight)).alias("_before"), "size")
+    shifted = (
+        join_on(summed(ranged, in_range, order).drop("size"), broadcast_if_small(offsets), in_range)
+        .withColumn("rank", F.col("_before") + F.col("rank"))
+        .drop("_range", "_before")
     )
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    placed = join_on(ranged, broadcast_if_small(offsets), part)
-    rank = F.col("_before") + F.sum(weight).over(so_far)
-    return placed.withColumn("rank", rank).drop("_range", "_before")
+    return summed(few, group, order).unionByName(shifted)
 
 
 def exact_medians(
