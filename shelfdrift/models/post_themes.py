@@ -152,6 +152,7 @@ def _merge_alike(centres: np.ndarray, weights: np.ndarray) -> list[_Theme]:
     for clusters, direction in zip(groups, directions):
         typical = np.lexsort((-average, -direction))[:NAME_WORDS]
         shares = np.maximum(direction, 0) ** 2
+        shares /= max(shares.sum(), 1e-12)
         dominant = np.flatnonzero(shares > STOCK_WORD_SHARE)
         stock = dominant.tolist() if shares[dominant].sum() > STOCK_PHRASE_SHARE else []
         themes.append(_Theme(clusters, typical.tolist(), stock))

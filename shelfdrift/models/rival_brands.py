@@ -20,6 +20,8 @@ GENERIC_RATE = 0.1
 # A lead is a misspelling if a brand one edit away leads at least this many times as many titles.
 MISSPELLING_RATIO = 5
 MIN_TITLES = 3
+# A generic word is part of a brand's name if it stands before it in this share of its titles.
+TWO_WORD_SHARE = 0.8
 
 # Two or more letters that touch no digit, which rules out pack sizes.
 _WORD = r"(?<![\p{L}\p{M}\p{N}'])\p{L}[\p{L}\p{M}']++(?![\p{L}\p{M}\p{N}'])"
@@ -31,19 +33,27 @@ def rival_spellings(listings: DataFrame, brands: DataFrame) -> DataFrame:
     titles = checkpoint(tagged.select("sku", F.col("own_brand").isNotNull().alias("is_own")))
     own, other = F.count_if("is_own"), F.count_if(~F.col("is_own"))
     own_titles, other_titles = titles.agg(own, other).first()
-    uses = titles.select("*", F.posexplode(_brand_words(F.col("sku"))).alias("place", "word"))
+    uses = (
+        titles.withColumn("words", _brand_words(F.col("sku")))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .withColumn("before", F.get("words", F.col("place") - 1))
+    )
     usual_in_own = own / max(own_titles, 1) >= GENERIC_RATE * other / max(other_titles, 1)
     telling = (
         uses.groupBy("word")
         .agg(other.alias("titles"), usual_in_own.alias("generic"))
         .where(~F.col("generic"))
     )
+    inseparable = F.max("count") >= TWO_WORD_SHARE * F.sum("count")
+    companion = F.when(inseparable, F.max_by("before", "count"))
     leads = checkpoint(
         join_on(uses.where(~F.col("is_own")), telling, ["word"])
         .groupBy("sku")
-        .agg(F.min(F.struct("place", "word", "titles")).alias("lead"))
-        .groupBy("lead.word", "lead.titles")
-        .agg(F.count("*").alias("led"))
+        .agg(F.min(F.struct("place", "word", "titles", "before")).alias("lead"))
+        .groupBy("lead.word", "lead.titles", "lead.before")
+        .count()
+        .groupBy("word", "titles")
+        .agg(F.sum("count").alias("led"), F.concat_ws(" ", companion, "word").alias("spelled"))
         .where(2 * F.col("led") > F.col("titles"))
     )
     own_words = (
@@ -55,14 +65,14 @@ def rival_spellings(listings: DataFrame, brands: DataFrame) -> DataFrame:
     own_typos = within_one_edit(leads, "word", own_words, "own_word").where("led < own_titles")
     leads = checkpoint(leads.join(large(own_typos), "word", "left_anti"))
     names = leads.where(F.col("led") >= MIN_TITLES).select(
-        F.col("word").alias("name"), F.col("led").alias("name_led")
+        F.col("word").alias("name"), F.col("led").alias("name_led"), "spelled"
     )
     misspelt = (F.col("name_led") >= MISSPELLING_RATIO * F.col("led")) & (F.length("name") >= 5)
     return (
-        within_one_edit(leads, "word", names, "name")
+        within_one_edit(leads.drop("spelled"), "word", names, "name")
         .where((F.col("distance") == 0) | misspelt)
         .groupBy("word")
-        .agg(F.initcap(F.max(F.struct("name_led", "name"))["name"]).alias("rival_brand"))
+        .agg(F.initcap(F.max(F.struct("name_led", "spelled"))["spelled"]).alias("rival_brand"))
     )
 
 

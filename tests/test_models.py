@@ -237,18 +237,19 @@ def test_an_outlier_does_not_merge_close_tiers_at_any_size(spark, size):
     ]
 
 
-def test_a_misspelt_own_brand_is_no_rival_and_a_long_name_is_one(spark, tmp_path):
+def test_a_misspelt_own_brand_is_no_rival_but_long_and_two_word_names_are(spark, tmp_path):
     long_name = "Z" + "estova" * 7
-    sizes = {"Lumovera": 9, "Lumover": 4, long_name: 4}
+    sizes = {"Lumovera": 9, "Lumover": 4, "Dew Clean": 9, "Dew Kirovel": 4, long_name: 4}
     cards = [card(f"{brand} Soap {size}g") for brand in sizes for size in range(sizes[brand])]
-    brands = [{"priority": 1, "brand": "Lumovera"}]
+    brands = [{"priority": 1, "brand": "Lumovera"}, {"priority": 2, "brand": "Dew Clean"}]
     data_dir = write_tables(tmp_path, grocer_listings=cards, brands=brands)
-    assert tuples(learning.rival_brand_discovery(spark, data_dir), "rival_brand") == [(long_name,)]
+    found = tuples(learning.rival_brand_discovery(spark, data_dir), "rival_brand")
+    assert found == [("Dew Kirovel",), (long_name,)]
 
 
 @on("rival_brand_discovery", folders=LARGER)
 def test_most_rivals_that_have_a_social_page_are_found(rows, data_dir):
     names = {row["page"] for row in read_rows(data_dir, "post_ledger")}
     with_page = {name.split()[0].lower() for name in names if name and name.strip()}
-    found = {row["rival_brand"].lower() for row in rows}
+    found = {row["rival_brand"].split()[0].lower() for row in rows}
     assert len(with_page & found) >= 0.8 * len(with_page)
