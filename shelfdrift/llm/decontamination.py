@@ -22,6 +22,7 @@ from shelfdrift.sources.workspace import as_table
 # A word is a run of ASCII letters, digits and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BYTES_PER_WORD = 24
+_BYTES_PER_FILE = 64 * 1024 * 1024
 
 
 def find_contamination(
@@ -47,24 +48,28 @@ def find_contamination(
     """
     if not 0 < containment_percent <= 100 or not 0 < shingle_words <= window_words:
         raise ValueError("containment must be 1 to 100 percent, and a shingle must fit a window")
-    windows = as_table(_windows(benchmark, window_words, shingle_words))
-    widths, window_bytes = windows.agg(
-        F.collect_set("width"),
-        F.sum(F.octet_length(F.concat_ws("", "words")) + _BYTES_PER_WORD * (F.size("words") + 2)),
+    items = as_table(_tokenised(benchmark.select("item_id", "text")).where(F.size("words") > 0))
+    widths, item_bytes = items.agg(
+        F.collect_set(F.least(F.size("words"), F.lit(shingle_words))),
+        F.sum(F.octet_length(F.concat_ws("", "words")) + _BYTES_PER_WORD * F.size("words")),
     ).first()
-    lookup = partial(join_side, measured_bytes=window_bytes or 0)
+    # No word is in more windows than a window has words, which bounds all the benchmark's tables.
+    window_bytes = window_words * (item_bytes or 0)
+    lookup = partial(join_side, measured_bytes=window_bytes)
 
-    texts = keyed_texts(documents)
-    shingles = as_table(_window_shingles(windows, shingle_words))
+    def stored(rows: DataFrame) -> DataFrame:
+        return as_table(rows.repartition(1 + window_bytes // _BYTES_PER_FILE))
+
+    texts, windows = keyed_texts(documents), stored(_windows(items, window_words, shingle_words))
+    shingles = stored(_window_shingles(windows, shingle_words))
     matches = _corpus_shingles(texts, sorted(widths) or [shingle_words])
     matches = as_table(matches.join(lookup(shingles.select("shingle")), "shingle", "left_semi"))
 
     start = F.col("position") - F.col("offset")
     candidates = as_table(
-        matches.join(lookup(as_table(_prefixes(shingles, matches, containment_percent))), "shingle")
+        matches.join(lookup(stored(_prefixes(shingles, matches, containment_percent))), "shingle")
         .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
         .select(*ROW_KEY, start.alias("start"), "window")
-        .distinct()
     )
     occurrences = (
         candidates.join(large(_passages(texts, candidates, window_words)), [*ROW_KEY, "start"])
@@ -112,8 +117,7 @@ def _needed(shingles: Column, percent: int) -> Column:
     return F.ceil(shingles * percent / 100).cast("int")
 
 
-def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    items = _tokenised(benchmark.select("item_id", "text")).where(F.size("words") > 0)
+def _windows(items: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
     runs = items.select("item_id", F.posexplode(_runs(window_words)).alias("position", "run"))
     words = F.array_compact(F.array("run.*"))
     windows = runs.withColumn("words", words).where(
@@ -156,14 +160,14 @@ def _prefixes(shingles: DataFrame, matches: DataFrame, percent: int) -> DataFram
 
 def _passages(texts: DataFrame, candidates: DataFrame, window_words: int) -> DataFrame:
     """The words from each candidate's ``start`` on; only those documents are split again."""
-    starts = as_table(candidates.groupBy(*ROW_KEY).agg(F.collect_set("start").alias("starts")))
+    starts = candidates.groupBy(*ROW_KEY).agg(F.collect_set("start").alias("starts"))
     passages = F.transform(
         "starts",
         lambda start: F.struct(
             start.alias("start"), F.slice("words", start + 1, window_words).alias("passage")
         ),
     )
-    wanted = narrowed(texts, starts).join(large(starts), ROW_KEY)
+    wanted = narrowed(texts, candidates).dropDuplicates(ROW_KEY).join(large(starts), ROW_KEY)
     return _tokenised(wanted).select(*ROW_KEY, F.inline(passages))
 
 
