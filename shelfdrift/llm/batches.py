@@ -57,8 +57,12 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def hashes_of(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string: the sum of a random value for each byte at its place."""
-    data, offsets = bytes_of(strings)
-    return segment_sums(mixed((places(np.diff(offsets)) << 8 | data).view(np.uint64)), offsets)
+    hashes = np.zeros(len(strings), np.uint64)
+    for part in slices(strings):
+        data, offsets = bytes_of(strings[part])
+        placed = places(np.diff(offsets)) << 8 | data
+        hashes[part] = segment_sums(mixed(placed.view(np.uint64)), offsets)
+    return hashes
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
