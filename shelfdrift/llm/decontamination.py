@@ -19,8 +19,9 @@ from shelfdrift.operators.joins import large
 from shelfdrift.operators.rows import computed_once
 from shelfdrift.sources.workspace import as_table
 
-# A word is a run of ASCII letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and anything beyond ASCII. The separators are listed one
+# by one, because Java then tests a character by one table lookup and not range after range.
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 _BYTES_PER_WORD = 24
 _BYTES_PER_FILE = 64 * 1024 * 1024
 
