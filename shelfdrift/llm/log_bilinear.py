@@ -17,7 +17,8 @@ class LogBilinear:
     """All weights are views of the one vector ``parameters``, so models are easy to average."""
 
     def __init__(self, parameters: np.ndarray, symbols: int, context: int, width: int) -> None:
-        self.parameters = parameters
+        # An unpickled array has a copy of its type, with which ``np.add.at`` is much slower.
+        self.parameters = parameters = parameters.view(parameters.dtype.type)
         self.shape = symbols, context, width
         inputs, outputs, self.bias, mixing = np.split(
             parameters, np.cumsum([symbols * width, symbols * width, symbols])
