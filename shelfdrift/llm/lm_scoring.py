@@ -34,6 +34,7 @@ MAX_BROADCAST_TOKEN_BYTES = 64
 # Each pass trains on so many sixteenths of the documents. The short ones come first, so that the
 # partitions agree on what the dimensions mean before they learn on their own for long.
 _PASSES = ((0, 1), (1, 4), (4, 16))
+_RANKED_PER_KEPT = 25
 _SLICE_BYTES = 2 << 20
 _COUNTING_BYTES = 16 << 20
 _TOKENS_AT_ONCE = 1 << 19
@@ -92,9 +93,7 @@ def fit_language_model(
     counted = texts.mapInArrow(_count, "token string, count long").groupBy("token")
     counts = as_table(counted.agg(F.sum("count").alias("count")))
 
-    short = counts.where(F.octet_length("token") <= MAX_BROADCAST_TOKEN_BYTES)
-    order = F.col("token") != END, F.desc("count"), F.col("token")
-    common = short.orderBy(*order).limit(max(broadcast_tokens, classes // 2)).toArrow()
+    common = _commonest(counts, max(broadcast_tokens, classes // 2))
     lexicon = Lexicon(common["token"].combine_chunks(), common["count"].to_numpy(), classes)
 
     tokens, types = _class_sizes(counts, lexicon)
@@ -200,6 +199,17 @@ def _count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"token": pa.array([END], words.type), "count": [len(texts)]})
 
 
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """The end and then the commonest short tokens; those left out are joined, at no loss.
+
+    Only tokens with a least share of the text are ranked, which bounds their number.
+    """
+    least = (counts.agg(F.sum("count")).first()[0] or 0) // (_RANKED_PER_KEPT * limit)
+    is_end, short = F.col("token") == END, F.octet_length("token") <= MAX_BROADCAST_TOKEN_BYTES
+    ranked = counts.where(is_end | short & (F.col("count") > least))
+    return ranked.orderBy(~is_end, F.desc("count"), "token").limit(limit).toArrow()
+
+
 def _class_sizes(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     owners = slice(lexicon.classes // 2)
     short = Lexicon(lexicon.tokens[owners], lexicon.counts[owners], lexicon.classes)
