@@ -28,7 +28,7 @@ def across_tasks(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution merges small partitions unless their number is stated.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def repeat_rows(
@@ -43,7 +43,10 @@ def repeat_rows(
     starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_CHUNK))
     chunks = counted.withColumn("_start", F.explode(starts))
     if order_by:
-        chunks = chunks.orderBy(*dict.fromkeys([*order_by, *columns, "_start"]))
+        order = list(dict.fromkeys([*order_by, *columns, "_start"]))
+        cores = chunks.sparkSession.sparkContext.defaultParallelism
+        ranges = min(_shuffle_partitions(chunks), 2 * cores)
+        chunks = chunks.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     else:
         chunks = across_tasks(chunks, *columns, "_start")
     size = F.least(F.col("copies") - F.col("_start"), F.lit(COPIES_PER_CHUNK)).cast("int")
@@ -58,3 +61,7 @@ def fingerprint(*columns: str) -> Column:
     values = [*columns, *(F.isnull(name) for name in columns)]
     sums = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(28, 0)")) for seed in range(2))
     return F.concat_ws(" ", *sums).alias("fingerprint")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -110,9 +110,7 @@ def test_crowded_names_give_the_same_changes_and_the_same_counts(spark, monkeypa
 
 def test_a_large_count_is_repeated_exactly_by_several_tasks(spark):
     copies = 8 * COPIES_PER_CHUNK + 1
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    counted = session.createDataFrame([("b", copies), ("a", 2)], "name string, copies bigint")
+    counted = spark.createDataFrame([("b", copies), ("a", 2)], "name string, copies bigint")
     repeated = repeat_rows(counted, ["name"]).withColumn("task", F.spark_partition_id()).collect()
     assert [row.name for row in repeated] == ["a"] * 2 + ["b"] * copies
     assert len({row.task for row in repeated}) > 2
