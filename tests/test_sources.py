@@ -125,6 +125,18 @@ def test_a_write_replaces_just_the_keys_it_covers(spark, tmp_path):
     assert tuples(table.read()) == expected[2:]
 
 
+def test_small_versions_are_compacted_without_rewriting_a_large_one(spark, tmp_path):
+    table = KeyedFolder(spark, str(tmp_path), ["id"])
+    rows = spark.range(50_000).selectExpr("id", "xxhash64(id) AS value")
+    table.replace(rows, {ROWS: rows})
+    for emptied in range(3):
+        table.replace(spark.range(emptied, emptied + 1), {ROWS: rows.limit(0)})
+        if emptied:
+            table.compact(max_ratio=2)
+    assert [version.number for version in table.live_versions()] == [6, 1]
+    assert tuples(table.read().selectExpr("min(id)", "count(*)")) == [(3, 50_000 - 3)]
+
+
 def test_scratch_goes_to_the_shared_folder(spark):
     assert output_folder(spark, None, "job").startswith(spark.conf.get(CHECKPOINT_SETTING))
     assert output_folder(spark, None, "job") != output_folder(spark, None, "job")
