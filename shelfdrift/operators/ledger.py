@@ -47,21 +47,24 @@ def added_posts(posts: DataFrame, ledger: DataFrame, earlier: DataFrame | None =
 def merge_ledger(ledger: DataFrame, added: DataFrame, scans: DataFrame) -> DataFrame:
     """The ledger after ``scans``, given their :func:`added_posts`.
 
-    A scan clears its page's flags even if it found no post; unscanned pages keep theirs. Added rows
-    keep the ``captured_at`` of their scan.
+    A scan clears its page's flags even if it found no post; unscanned pages keep theirs. So that
+    the merge can be redone, added rows keep the ``captured_at`` of their scan, and the others have
+    their old flag as ``was_new``.
     """
     last_scans = scans.groupBy("page_url").agg(F.max("captured_at").alias("last_scan"))
     rows = ledger.unionByName(added, allowMissingColumns=True)
     from_last_scan = F.col("captured_at").eqNullSafe(F.col("last_scan")).cast("int")
     if_new = F.when(F.col("last_scan").isNull(), F.col("if_new")).otherwise(from_last_scan)
     rows = join_on(rows, broadcast_if_small(last_scans), ["page_url"], "left")
-    return rows.withColumn("if_new", if_new).select(*LEDGER, "captured_at")
+    flagged = rows.withColumns({"if_new": if_new, "was_new": F.col("if_new")})
+    return flagged.select(*LEDGER, "captured_at", "was_new")
 
 
 def select_new_posts(ledger: DataFrame, scans: DataFrame) -> DataFrame:
     """The flagged rows of the scanned pages: what there is to announce."""
     pages = scans.select("page_url").distinct()
-    return join_on(ledger.where(F.col("if_new") == 1), pages, ["page_url"], "left_semi")
+    flagged = ledger.where(F.col("if_new") == 1).select(*LEDGER)
+    return join_on(flagged, pages, ["page_url"], "left_semi")
 
 
 def compact_ledger(ledger: DataFrame) -> DataFrame:

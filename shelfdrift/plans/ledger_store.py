@@ -57,7 +57,7 @@ class LedgerStore:
         inherited, earlier = self._initial, None
         scans = scanned.select(*SCAN, F.lit(None).cast("int").alias("version")).distinct()
         if latest := self._folder.latest():
-            rows = latest.read("ledger")
+            rows = latest.read("ledger").withColumn("if_new", F.col("was_new"))
             if "deferred" in latest.tables:
                 rows = rows.unionByName(latest.read("deferred"), allowMissingColumns=True)
             inherited, earlier = (rows.where(f"captured_at IS {x}") for x in ("NULL", "NOT NULL"))

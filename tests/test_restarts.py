@@ -60,7 +60,7 @@ def test_the_weekly_job_completes_after_a_stop_and_a_rerun_replaces_it(spark, od
         expected = job(spark, odd).where("profile = 'grocer'").replace("", None)
         assert_same_rows(outputs.load_report(spark, out, "grocer", table), expected)
     parts = sorted(Path(out).glob("reports/v000002/detail/*.parquet"))
-    order = ("profile", "source", "keyword", "attr_changed")
+    order = ["profile", "source", "keyword", "attr_changed"]
     stored = [row for part in parts for row in pq.read_table(part, columns=order).to_pylist()]
     assert [tuple(row.values()) for row in stored] == tuples(plain.weekly_changes(odd), *order)
 
@@ -214,6 +214,19 @@ def test_scans_out_of_order_give_the_ledger_and_totals_of_one_run(spark, odd, ou
     assert_same_rows(LedgerStore(spark, odd, out).ledger(), merged)
 
 
+def test_a_week_that_is_stored_again_has_the_flags_that_later_scans_cleared(spark, out, tmp_path):
+    def scan(page: str, day: date) -> dict:
+        article = card(day=day, page_url=page, href="/1", caption=str(day))
+        return article | {"captured_at": article["report_time"]}
+
+    known = [card(page_url="b", post_text="old", post_url="/0", if_new=1)]
+    scans = [scan("a", WEEKS[1]), scan("b", WEEKS[1]), scan("a", WEEKS[0])]
+    for count in (2, 3):
+        data_dir = write_tables(tmp_path / str(count), post_ledger=known, raw_posts=scans[:count])
+        totals = social.ledger_versions(spark, data_dir, out)
+    assert tuples(totals) == [(WEEKS[0], 1, 1, 2, 2), (WEEKS[1], 2, 2, 4, 2)]
+
+
 def test_late_captures_correct_the_ledger_and_repeat_no_message(spark, odd, out, tmp_path):
     later = part_of(odd, tmp_path / "in", ["social_captures"], lambda r: r["captured_at"].day != 26)
     sent = rows_of(social.post_digest(spark, later, out))
