@@ -2,11 +2,12 @@
 
 One more coordinate gives all vectors the same length, so the largest inner product is the smallest
 distance. After a Gaussian projection to m dimensions, a squared distance is the true one times a
-chi-square variable with m degrees of freedom. A query therefore visits the kd-tree's leaves in the
-order of their projected distance, verifies their vectors, and stops once the next leaf is so far
-that a vector nearer than its k-th best would lie there only with a small probability (Sun et al.,
-"SRS: solving c-approximate nearest neighbor queries in high dimensional Euclidean space with a tiny
-index", 2014). The more the neighbours stand out from the rest, the earlier that is.
+chi-square variable with m degrees of freedom. A query draws its projected neighbours from a
+kd-tree, nearest leaf first, and verifies them on the original vectors. It stops at the projected
+distance beyond which a vector nearer than its k-th best would lie only with a small probability
+(Sun et al., "SRS: solving c-approximate nearest neighbor queries in high dimensional Euclidean
+space with a tiny index", 2014). The more the neighbours stand out from the rest, the earlier that
+is.
 
 Vectors are dealt into shards and queries into blocks, both of bounded size. Each block searches
 each shard, and the shards' best are merged.
@@ -29,6 +30,7 @@ from shelfdrift.sources.workspace import as_table
 
 _ROUNDING = 1e-12
 _PAIRS_AT_ONCE = 1 << 18
+_VALUES_IN_CACHE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class SearchSettings:
     """
 
     projections: int = 8
-    confidence: float = 0.95
+    confidence: float = 0.97
     leaf_size: int = 64
     block_values: int = 2_000_000
     seed: int = 0
@@ -103,8 +105,8 @@ class ProjectionIndex:
         gaussian = np.random.default_rng(settings.seed).normal(size=shape)
         self.projection = gaussian[1:]
         filler = np.sqrt(1 - (lengths / self.longest) ** 2)
-        projected = vectors @ self.projection / self.longest + np.outer(filler, gaussian[0])
-        self.tree = KdTree(projected, settings.leaf_size)
+        self.points = vectors @ self.projection / self.longest + np.outer(filler, gaussian[0])
+        self.tree = KdTree(self.points, settings.leaf_size)
         self.stretch = chi_square_quantile(settings.projections, settings.confidence)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
@@ -121,16 +123,16 @@ class _Search:
     def __init__(self, index: ProjectionIndex, ids: np.ndarray, queries: np.ndarray, k: int):
         self.index, self.ids, self.queries = index, ids, queries
         self.lengths = np.linalg.norm(queries, axis=1)
+        self.points = queries @ index.projection / self.lengths[:, None]
         self.rows, self.scores = np.full((len(ids), k), -1), np.full((len(ids), k), -np.inf)
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        tree = self.index.tree
-        points = self.queries @ self.index.projection / self.lengths[:, None]
+        tree, points = self.index.tree, self.points
         home = tree.home_leaves(points)
         self._verify(np.arange(len(points)), home)
         who, leaves, gaps = tree.leaves_within(points, self._stopping_radii())
         turns = places(np.bincount(who))
-        # The test is repeated after 1, 2, 4, ... leaves, which keeps the matrix products large.
+        # The radii are tightened after 1, 2, 4, ... leaves, which keeps each step large.
         for start, stop in pairwise([0, *(2**level for level in range(tree.depth + 1))]):
             due = np.flatnonzero((start <= turns) & (turns < stop) & (leaves != home[who]))
             due = due[gaps[due] <= self._stopping_radii()[who[due]]]
@@ -145,22 +147,32 @@ class _Search:
         return self.index.stretch * (kth_squared_distance + _ROUNDING)
 
     def _verify(self, who: np.ndarray, leaves: np.ndarray) -> None:
+        """Compute the products with those vectors of the leaves that the test does not rule out."""
         index, order = self.index, np.argsort(leaves)
-        who, leaves = who[order], leaves[order]
+        who, leaves, radii = who[order], leaves[order], self._stopping_radii()
         bar = self.scores[:, -1] - _ROUNDING * self.lengths * index.longest
         hopefuls = []
         for start, stop in pairwise([*run_starts(leaves), len(leaves)]):
             asking, rows = who[start:stop], index.tree.leaves[leaves[start]]
-            products = self.queries[asking] @ index.vectors[rows].T
-            index.verified += products.size
-            query, member = np.nonzero(products >= bar[asking, None])
-            hopefuls.append([asking[query], rows[member]])
+            ours, theirs = self.points[asking], index.points[rows]
+            gaps = np.vecdot(ours, ours)[:, None] + np.vecdot(theirs, theirs) - 2 * ours @ theirs.T
+            query, member = np.nonzero(gaps <= radii[asking, None])
+            pairs = np.stack([asking[query], rows[member]])
+            hopefuls.append(pairs.compress(self._products(*pairs) >= bar[pairs[0]], axis=1))
         who, rows = np.concatenate(hopefuls, axis=1)
         others = self.ids[who] != index.ids[rows]
         self._keep_best(who[others], rows[others])
 
+    def _products(self, who: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        products, step = np.empty(len(who)), 1 + _VALUES_IN_CACHE // self.queries.shape[1]
+        for part in (slice(start, start + step) for start in range(0, len(who), step)):
+            asked, held = self.queries.take(who[part], 0), self.index.vectors.take(rows[part], 0)
+            products[part] = np.vecdot(asked, held)
+        self.index.verified += len(who)
+        return products
+
     def _keep_best(self, who: np.ndarray, rows: np.ndarray) -> None:
-        """Scores are summed again in a fixed order, since a matrix product may round ties apart."""
+        """Scores are summed again in a fixed order, so that rounding never splits a tie."""
         count, k = self.rows.shape
         scores = np.zeros(len(who))
         for asked, held in zip(self.queries.T, self.index.vectors.T):
