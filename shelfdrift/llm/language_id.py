@@ -40,10 +40,12 @@ class LanguageClassifier:
     """A fitted model.
 
     A text of n subwords has its logits scaled by ``sharpness * n / (n + half_length)``, because a
-    short text says less. Embeddings of buckets that training never met are zero.
+    short text says less. ``embeddings`` has a row for each of the ``buckets`` that training met;
+    all others are zero.
     """
 
     languages: tuple[str, ...]
+    buckets: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     sharpness: float = 1.0
@@ -56,8 +58,10 @@ class LanguageClassifier:
         Directions of the embeddings that the softmax layer ignores are left out.
         """
         basis, _ = np.linalg.qr(self.weights)
-        rows = np.vstack([self.embeddings.any(axis=1), (self.embeddings @ basis).T])
-        return np.ascontiguousarray(rows, np.float32)
+        table = np.zeros((1 + basis.shape[1], 1 << BUCKET_BITS), np.float32)
+        table[0, self.buckets] = 1
+        table[1:, self.buckets] = (self.embeddings @ basis).T
+        return table
 
     def probabilities(self, summaries: np.ndarray) -> np.ndarray:
         """Calibrated probabilities of the languages, from :func:`_summaries`."""
@@ -80,8 +84,8 @@ def fit_language_classifier(
 
     The sample holds at most ``max_documents`` distinct texts, in equal shares per language and
     chosen by their hashes. Subwords at no more than ``max_positions`` places, spread evenly over
-    the whole of each text, are collected for the descent. Rows with a null language or without a
-    letter teach nothing; if no row is left, the model knows no language.
+    the whole of each text, go to the one task that runs the descent. Rows with a null language or
+    without a letter teach nothing; if no row is left, the model knows no language.
     """
     sample = as_table(_sample(labelled, max_documents, seed))
     fitting, set_aside = sample.where("place % 5 != 0"), sample.where("place % 5 = 0")
@@ -95,21 +99,28 @@ def fit_language_classifier(
         buckets = _buckets([symbols[at + shift] for shift in range(LONGEST_SUBWORD)])
         return _as_lists(np.stack(buckets, axis=2).astype(np.int32).reshape(len(texts), -1))
 
-    examples = fitting.select("lang", "place", spread("text").alias("buckets")).toArrow()
-    examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])
-    languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    random = np.random.default_rng(seed)
-    embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
-    weights = random.normal(0, dimensions**-0.5, (dimensions, max(1, len(languages))))
-    model = LanguageClassifier(tuple(languages), embeddings, weights.astype(np.float32))
-    if not model.languages:
-        return model
-    buckets = pc.list_flatten(examples["buckets"]).to_numpy().reshape(len(labels), per_text, -1)
-    for step in range(steps):
-        texts = random.integers(len(labels), size=(_BATCH_TEXTS, 1))
-        positions = random.integers(per_text, size=(_BATCH_TEXTS, _POSITIONS_PER_STEP))
-        batch = buckets[texts, positions].reshape(_BATCH_TEXTS, -1)
-        _descend(model, batch, labels[texts[:, 0]], learning_rate * (1 - step / steps))
+    def descend(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])
+        languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
+        buckets = pc.list_flatten(examples["buckets"]).to_numpy().reshape(len(labels), per_text, -1)
+        random = np.random.default_rng(seed)
+        embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
+        weights = random.normal(0, dimensions**-0.5, (dimensions, len(languages))).astype("f4")
+        for step in range(steps):
+            texts = random.integers(len(labels), size=(_BATCH_TEXTS, 1))
+            positions = random.integers(per_text, size=(_BATCH_TEXTS, _POSITIONS_PER_STEP))
+            batch, rate = buckets[texts, positions], learning_rate * (1 - step / steps)
+            _step(embeddings, weights, batch.reshape(_BATCH_TEXTS, -1), labels[texts[:, 0]], rate)
+        met = np.flatnonzero(embeddings.any(axis=1))
+        parts = {"languages": languages, "met": met, "rows": embeddings[met], "weights": weights}
+        return pa.table({name: [part.ravel()] for name, part in parts.items()})
+
+    examples = fitting.select("lang", "place", spread("text").alias("buckets"))
+    columns = "languages array<string>, met array<long>, rows array<float>, weights array<float>"
+    fitted = examples.groupBy().applyInArrow(descend, columns).toArrow()
+    languages, met, rows, weights = (pc.list_flatten(part).to_numpy() for part in fitted.columns)
+    weights = weights.reshape(dimensions, -1) if len(languages) else np.ones((dimensions, 1))
+    model = LanguageClassifier(tuple(languages), met, rows.reshape(-1, dimensions), weights)
     return _calibrated(model, set_aside)
 
 
@@ -125,7 +136,7 @@ def identify_languages(
     pass through unless they are named like a result. An empty table gives an empty result.
     """
     table = documents.sparkSession.sparkContext.broadcast(model.bucket_table())
-    head = replace(model, embeddings=model.embeddings[:0])
+    head = replace(model, buckets=model.buckets[:0], embeddings=model.embeddings[:0])
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def judged(texts: pa.Array) -> pa.Array:
@@ -210,9 +221,10 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _descend(model: LanguageClassifier, batch: np.ndarray, labels: np.ndarray, rate: float) -> None:
+def _step(
+    embeddings: np.ndarray, weights: np.ndarray, batch: np.ndarray, labels: np.ndarray, rate: float
+) -> None:
     """One step down the cross-entropy of texts given as rows of buckets."""
-    embeddings, weights = model.embeddings, model.weights
     subwords = np.maximum((batch != 0).sum(axis=1, keepdims=True), 1).astype(np.float32)
     means = embeddings[batch].sum(axis=1) / subwords
     errors = _softmax(means @ weights)
