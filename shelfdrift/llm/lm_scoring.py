@@ -35,9 +35,9 @@ MAX_BROADCAST_TOKEN_BYTES = 64
 # partitions agree on what the dimensions mean before they learn on their own for long.
 _PASSES = ((0, 1), (1, 4), (4, 16))
 _RANKED_PER_KEPT = 25
-_SLICE_BYTES = 2 << 20
-_COUNTING_BYTES = 16 << 20
-_TOKENS_AT_ONCE = 1 << 19
+_SLICE_BYTES = 1 << 20
+_COUNTING_BYTES = 8 << 20
+_TOKENS_AT_ONCE = 1 << 18
 _FIXED_POINT = 2.0**32
 
 
