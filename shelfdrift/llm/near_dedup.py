@@ -13,7 +13,9 @@ deviations below the threshold: a pair exactly at the threshold is lost about on
 2. *Tiles.* Canopies are cut into tiles of bounded size. In a tile, overlaps pass the union-sketch
    estimate and then the exact Jaccard test on full sets. Only a spanning forest comes out.
 3. *Crowded canopies* are first dealt into random tiles, which connects a large group of near copies
-   in linear time. Only members outside the largest group then meet all other members, tile by tile.
+   in linear time. Shingles that only one group holds then give an exact bound on its similarity to
+   all others, which settles documents that merely share a long passage without comparing them.
+   Whatever could still be linked meets tile by tile.
 """
 
 from collections.abc import Iterator
@@ -36,6 +38,9 @@ from shelfdrift.sources.workspace import as_table
 DEVIATIONS = 5
 _LEAST_WEIGHT = 1024
 _HASHING_BYTES = 64 * 1024
+# Members of a canopy that have one of these flags in common need not meet.
+_IN_LARGEST, _FRINGE = 1, 2
+_KINDS = 4
 
 
 @dataclass(frozen=True)
@@ -182,7 +187,7 @@ def _listed(sketches: DataFrame, sets: DataFrame) -> DataFrame:
         .select(
             *ROW_KEY,
             "node",
-            F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"),
+            "n_shingles",
             F.array_distinct(F.slice("shared.canopy", 1, prefix)).alias("canopies"),
         )
     )
@@ -203,15 +208,17 @@ def _blocks(weight: Column, likeness: Likeness) -> Column:
     return F.ceil(weight / likeness.block_shingles)
 
 
-def _block(blocks: str, deal: int = 0) -> Column:
-    return F.pmod(F.xxhash64("node", "canopy", F.lit(deal)), F.col(blocks))
+def _block(blocks: Column, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64("node", "canopy", F.lit(deal)), blocks)
 
 
 def _components(listed: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
     members = listed.select(
         "node",
-        F.least("weight", F.lit(likeness.block_shingles)).alias("weight"),
+        "n_shingles",
+        F.least(weight, F.lit(likeness.block_shingles)).alias("weight"),
         "text",
         F.explode("canopies").alias("canopy"),
     )
@@ -219,7 +226,7 @@ def _components(listed: DataFrame, likeness: Likeness) -> DataFrame:
         _blocks(F.sum("weight"), likeness).alias("blocks"), F.count("*").alias("members")
     )
     canopies = as_table(canopies.where("members > 1").drop("members"))
-    two_deals = F.array_distinct(F.array(_block("blocks", 1), _block("blocks", 2)))
+    two_deals = F.array_distinct(F.array(*(_block(F.col("blocks"), deal) for deal in (1, 2))))
     dealt = members.join(large(canopies), "canopy").withColumn("group", F.col("node"))
     components = as_table(connected_components(_links(dealt, two_deals, likeness)))
 
@@ -227,32 +234,108 @@ def _components(listed: DataFrame, likeness: Likeness) -> DataFrame:
     if crowded.isEmpty():
         return components
     members = members.drop("text").join(large(crowded), "canopy", "left_semi")
-    unsettled = _across_blocks(as_table(_with_groups(members, components)), likeness)
-    unsettled = unsettled.join(large(listed.select("node", "text")), "node")
+    members = _in_divided_canopies(as_table(_with_groups(members, components)))
+    if members.isEmpty():
+        return components
+    texts = listed.select("node", "text")
+    unsettled = _across_blocks(_contenders(members, texts, likeness), likeness)
+    unsettled = unsettled.join(large(texts), "node")
     further = as_table(_links(unsettled, F.col("tiles"), likeness))
     if further.isEmpty():
         return components
     return connected_components(components.toDF("a", "b").union(further))
 
 
+def _in_divided_canopies(members: DataFrame) -> DataFrame:
+    canopies = members.groupBy("canopy").agg((F.min("group") < F.max("group")).alias("divided"))
+    return as_table(members.join(large(as_table(canopies.where("divided"))), "canopy", "left_semi"))
+
+
+def _contenders(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that could still be linked to another group of their canopy.
+
+    For sets of different groups, the private shingles of both lie in the union and outside the
+    intersection. A member is out if even the canopy's fewest are too many in a partner. It is on
+    the ``fringe`` if a partner must have fewer than itself, so no two fringe members are linked.
+    """
+    private, percent = F.col("private"), likeness.percent
+
+    def tolerates(partners: Column) -> Column:
+        return (100 - percent) * (F.col("n_shingles") - private) >= percent * (private + partners)
+
+    nodes = members.select("node", "group").distinct().join(large(texts), "node")
+    counted = members.join(large(_private_counts(nodes, likeness)), "node", "left")
+    counted = as_table(counted.fillna({"private": 0}))
+    fewest = as_table(counted.groupBy("canopy").agg(F.min(private).alias("fewest")))
+    hopeful = counted.join(large(fewest), "canopy").where(tolerates(F.col("fewest")))
+    fringe = (~tolerates(private)).alias("fringe")
+    return as_table(hopeful.select("node", "canopy", "group", "weight", fringe))
+
+
+def _private_counts(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """How many of a node's shingles are ``private``: held by no other group among these nodes.
+
+    A shingle leaves each batch of texts as one row, so the shared passage is no hot key.
+    """
+
+    def invert(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches.small_batches(parts, "text"):
+            sets = likeness.shingle_sets(batch["text"])
+            shingles = np.concatenate(sets).view(np.int64)
+            order = np.argsort(shingles, kind="stable")
+            rows = np.repeat(np.arange(len(sets)), [len(held) for held in sets])[order]
+            starts, groups = batches.run_starts(shingles[order]), batch["group"].to_numpy()[rows]
+            bounds = np.append(starts, len(rows))
+            yield pa.record_batch(
+                {
+                    "shingle": shingles[order[starts]],
+                    "low": np.minimum.reduceat(groups, starts),
+                    "high": np.maximum.reduceat(groups, starts),
+                    "nodes": pa.ListArray.from_arrays(bounds, batch["node"].take(rows)),
+                }
+            )
+
+    columns = "shingle long, low long, high long, nodes array<long>"
+    lists = as_table(nodes.mapInArrow(invert, columns))
+    shingles = lists.groupBy("shingle").agg((F.min("low") < F.max("high")).alias("shared"))
+    return (
+        lists.where("low = high")
+        .join(large(as_table(shingles.where("shared"))), "shingle", "left_anti")
+        .select(F.explode("nodes").alias("node"))
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
+
+
 def _across_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``tiles`` in which all members of a canopy meet, unless both are of its largest group.
+    """The ``tiles`` in which all members of a canopy meet, unless they have a flag in common.
 
-    The members outside that group fill the first blocks, and a tile is a pair of blocks.
+    A member's kind is the sum of its flags. Each kind fills its own blocks, and a tile is a pair of
+    blocks.
     """
-    groups = members.groupBy("canopy", "group").agg(F.sum("weight").alias("weight"))
-    layout = groups.groupBy("canopy").agg(
-        F.max_by("group", "weight").alias("largest"),
-        _blocks(F.sum("weight") - F.max("weight"), likeness).alias("outer"),
-        _blocks(F.max("weight"), likeness).alias("inner"),
+    weight, fringe = F.col("weight"), F.col("fringe")
+    groups = members.groupBy("canopy", "group").agg(
+        F.sum(F.when(fringe, 0).otherwise(weight)).alias("core"),
+        F.sum(F.when(fringe, weight).otherwise(0)).alias("rim"),
     )
-    inside, outer = F.col("group") == F.col("largest"), F.col("outer")
-    own = F.when(inside, outer + _block("inner")).otherwise(_block("outer"))
-    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + F.col("inner")) - 1)
-    tiles = F.transform(
-        F.array_remove(partners, own), lambda other: F.sort_array(F.array(own, other))
+    top = F.max(F.struct(F.col("core") + F.col("rim"), "group", "core", "rim"))
+    by_kind = F.sum("core") - top["core"], top["core"], F.sum("rim") - top["rim"], top["rim"]
+    layout = groups.groupBy("canopy").agg(
+        top["group"].alias("largest"),
+        F.array(*(_blocks(total, likeness).cast("int") for total in by_kind)).alias("blocks"),
     )
-    placed = members.join(large(as_table(layout.where(outer > 0))), "canopy")
+
+    inside = F.col("group") == F.col("largest")
+    kind = _IN_LARGEST * inside.cast("int") + _FRINGE * fringe.cast("int")
+
+    def blocks_met(other: int) -> Column:
+        count = F.when(kind.bitwiseAND(other) == 0, F.col("blocks")[other]).otherwise(0)
+        return F.transform(F.array_repeat(F.lit(other), count), lambda low, at: low + _KINDS * at)
+
+    own = (kind + _KINDS * _block(F.get("blocks", kind))).cast("int")
+    partners = F.array_remove(F.concat(*map(blocks_met, range(_KINDS))), own)
+    tiles = F.transform(partners, lambda other: F.sort_array(F.array(own, other)))
+    placed = members.join(large(as_table(layout)), "canopy").where(F.size(partners) > 0)
     return placed.select("node", "canopy", "group", tiles.alias("tiles"))
 
 

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from shelfdrift.llm import near_dedup
 from shelfdrift.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import documents, odd_rows, prose, words_of
@@ -65,14 +67,49 @@ def test_crowded_canopies_lose_no_link_between_their_blocks(spark):
     assert grouped(spark, rows, Likeness(block_shingles=6 * 1024)) == expected
 
 
-def test_a_large_group_of_near_copies_travels_a_few_times_only(spark, monkeypatch):
-    shipped, links = [], near_dedup._links
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """How many texts are sent to tiles, for each pass over the canopies."""
+    passes, links = [], near_dedup._links
 
     def watched(members, tiles, likeness):
-        shipped.extend(len(row[0]) for row in members.select(tiles).collect())
+        passes.append(sum(len(row[0]) for row in members.select(tiles).collect()))
         return links(members, tiles, likeness)
 
     monkeypatch.setattr(near_dedup, "_links", watched)
+    return passes
+
+
+def with_tails(passage: str, lengths: list[int]) -> list[str]:
+    """The passage followed by so many words that occur nowhere else."""
+    mark = "".join(passage.split()[:3])
+    tails = ([f"{mark}-{n}-{at}" for at in range(length)] for n, length in enumerate(lengths))
+    return [" ".join([passage, *tail]) for tail in tails]
+
+
+def test_links_exactly_at_the_bound_of_private_shingles_are_found(spark):
+    # With 60 shingles in common, two texts are linked if their tails have 20 words together.
+    chance = random.Random(5)
+    texts = with_tails(prose(chance, 64), [3] + [17] * 40 + [18] * 20)
+    texts += with_tails(prose(chance, 64), [10] * 3 + [11] * 60)
+    texts += with_tails(prose(chance, 64), [0] + [20] * 5 + [21] * 50)
+    rows = list(enumerate(texts))
+    expected = brute_force(rows)
+    assert sum(kept for *_, kept in expected) == 21 + 61 + 51
+    assert grouped(spark, rows, Likeness(block_shingles=4 * 1024)) == expected
+
+
+def test_documents_that_only_share_a_passage_do_not_all_meet(spark, shipped):
+    chance = random.Random(6)
+    texts = with_tails(prose(chance, 84), [chance.randint(15, 26) for _ in range(900)])
+    texts += [f"{text} twin" for text in texts[:300]]
+    result = grouped(spark, list(enumerate(texts)), Likeness(block_shingles=20 * 1024))
+    assert {row[0]: row[2] for row in result} == {n: n % 900 for n in range(1200)}
+    # The texts fill 60 blocks, so each would travel 59 times if all blocks met.
+    assert sum(shipped[1:]) < 3 * 1200
+
+
+def test_a_large_group_of_near_copies_travels_a_few_times_only(spark, shipped):
     chance = random.Random(2)
     original = prose(chance, 200)
     rows = [(n, edited(chance, original, 1) if n % 3 else original) for n in range(1500)]
