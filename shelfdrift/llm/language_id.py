@@ -14,11 +14,12 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfdrift.llm.batches import bytes_of, segment_sums
 from shelfdrift.llm.rows import unpacked
+from shelfdrift.llm.saved import load_arrays, save_arrays
 from shelfdrift.operators.rows import computed_once
 from shelfdrift.sources.workspace import as_table
 
@@ -52,6 +53,31 @@ class LanguageClassifier:
     half_length: float = 0.0
     min_familiar: float = 0.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageClassifier":
+        """The model that :meth:`save` wrote."""
+        saved = load_arrays(spark, folder)
+        dimensions = saved["dimensions"][0].as_py()
+        return cls(
+            tuple(saved["languages"].to_pylist()),
+            saved["buckets"].to_numpy(),
+            saved["embeddings"].to_numpy().reshape(-1, dimensions),
+            saved["weights"].to_numpy().reshape(dimensions, -1),
+            *saved["calibration"].to_pylist(),
+        )
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, so that later corpora are judged without labels."""
+        save_arrays(
+            folder,
+            languages=pa.array(self.languages, pa.string()),
+            buckets=self.buckets,
+            embeddings=self.embeddings.ravel(),
+            weights=self.weights.ravel(),
+            dimensions=[len(self.weights)],
+            calibration=np.array([self.sharpness, self.half_length, self.min_familiar], float),
+        )
+
     def bucket_table(self) -> np.ndarray:
         """One row per thing to average over a text: a bucket's familiarity, then its embedding.
 

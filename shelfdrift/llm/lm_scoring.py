@@ -19,15 +19,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfdrift.llm import batches
 from shelfdrift.llm.log_bilinear import LogBilinear, Trainer
+from shelfdrift.llm.saved import load_arrays, save_arrays
 from shelfdrift.operators.joins import large
 from shelfdrift.sources.workspace import as_table
 
 END = ""
+COUNT_COLUMNS = "token string, count long"
 SMOOTHING = 0.1
 MAX_BROADCAST_TOKEN_BYTES = 64
 
@@ -74,6 +76,32 @@ class LanguageModel:
     class_types: np.ndarray
     network: LogBilinear
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that :meth:`save` wrote; its counts are read from there when it scores."""
+        saved = load_arrays(spark, folder)
+        classes, context, width = saved["shape"].to_pylist()
+        return cls(
+            spark.read.schema(COUNT_COLUMNS).parquet(f"{folder}/counts"),
+            Lexicon(saved["tokens"], saved["counts"].to_numpy(), classes),
+            saved["class_tokens"].to_numpy(),
+            saved["class_types"].to_numpy(),
+            LogBilinear(saved["parameters"].to_numpy(), classes, context, width),
+        )
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder; it cannot be loaded until it is complete."""
+        self.counts.write.parquet(f"{folder}/counts")
+        save_arrays(
+            folder,
+            tokens=self.lexicon.tokens,
+            counts=self.lexicon.counts,
+            class_tokens=self.class_tokens,
+            class_types=self.class_types,
+            parameters=self.network.parameters,
+            shape=list(self.network.shape),
+        )
+
 
 def fit_language_model(
     training: DataFrame,
@@ -90,7 +118,7 @@ def fit_language_model(
     same rows in the same partitions give the same model. Without rows, nothing is known.
     """
     texts = training.select(F.col("text").cast("string"))
-    counted = texts.mapInArrow(_count, "token string, count long").groupBy("token")
+    counted = texts.mapInArrow(_count, COUNT_COLUMNS).groupBy("token")
     counts = as_table(counted.agg(F.sum("count").alias("count")))
 
     common = _commonest(counts, max(broadcast_tokens, classes // 2))

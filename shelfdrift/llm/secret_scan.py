@@ -19,11 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfdrift.llm.batches import small_batches
+from shelfdrift.llm.saved import load_arrays, save_arrays
 from shelfdrift.operators.rows import computed_once
 from shelfdrift.sources.workspace import as_table
 
@@ -67,6 +68,29 @@ class SecretFilter:
     dictionary: frozenset[str] = frozenset()
     cues: tuple[str, ...] = ()
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SecretFilter":
+        """The filter that :meth:`save` wrote."""
+        saved = {name: values.to_pylist() for name, values in load_arrays(spark, folder).items()}
+        if not saved["has_forest"][0]:
+            return cls(None)
+        forest = RandomForestClassificationModel.load(f"{folder}/forest")
+        return cls(forest, frozenset(saved["dictionary"]), tuple(saved["cues"]))
+
+    def save(self, folder: str) -> None:
+        """Write the filter to a new folder, so that scans need no access to the labelled secrets.
+
+        It cannot be loaded until it is complete.
+        """
+        if self.forest is not None:
+            self.forest.save(f"{folder}/forest")
+        save_arrays(
+            folder,
+            has_forest=[self.forest is not None],
+            dictionary=pa.array(sorted(self.dictionary), pa.string()),
+            cues=pa.array(self.cues, pa.string()),
+        )
+
 
 def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """Everything in the whole texts that might be a secret, one row each.

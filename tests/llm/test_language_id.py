@@ -4,8 +4,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
-from shelfdrift.llm.language_id import fit_language_classifier, identify_languages
+from shelfdrift.llm.language_id import (
+    LanguageClassifier,
+    fit_language_classifier,
+    identify_languages,
+)
 from tests.llm.corpus import documents, odd_rows
 
 LABELLED = "doc_id long, text string, lang string"
@@ -72,6 +77,17 @@ def test_odd_rows_each_get_a_verdict(spark, model):
         assert row.row == row["a.b"] == "mine"
 
 
+def test_a_saved_model_judges_alike_and_is_not_overwritten(spark, training, model, tmp_path):
+    texts = documents(spark, labelled(5, 50, [1, 12]), LABELLED)
+    for name, fitted in ("full", model), ("blank", fit_language_classifier(training.limit(0))):
+        fitted.save(f"{tmp_path}/{name}")
+        loaded = LanguageClassifier.load(spark, f"{tmp_path}/{name}")
+        before, after = (identify_languages(texts, one).collect() for one in (fitted, loaded))
+        assert before == after
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(f"{tmp_path}/blank")
+
+
 def test_the_model_does_not_depend_on_partitions_or_copies(training):
     one = fit_language_classifier(training, max_documents=90, steps=20)
     other = fit_language_classifier(training.union(training).repartition(3), 90, steps=20)

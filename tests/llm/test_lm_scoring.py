@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfdrift.llm.lm_scoring import fit_language_model, score_documents
+from shelfdrift.llm.lm_scoring import LanguageModel, fit_language_model, score_documents
 from shelfdrift.llm.log_bilinear import NOISE_SAMPLES, TOKENS_PER_NOISE_DRAW, LogBilinear
 from tests.llm.corpus import documents, odd_rows, words_of
 
@@ -84,6 +84,15 @@ def test_held_out_text_beats_the_unigram_model_and_its_own_words_in_disorder(spa
     assert shuffled.score < ordered.base_score < 2 * ordered.score
 
 
+def test_a_saved_model_scores_alike(spark, training, model, tmp_path):
+    texts = documents(spark, training[595:610])
+    for name, fitted in ("full", model), ("blank", fit_language_model(texts.limit(0))):
+        fitted.save(f"{tmp_path}/{name}")
+        loaded = LanguageModel.load(spark, f"{tmp_path}/{name}")
+        before, after = (score_documents(texts, one).collect() for one in (fitted, loaded))
+        assert Counter(before) == Counter(after)
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     model = fit_language_model(nothing)
