@@ -41,6 +41,8 @@ _HASHING_BYTES = 64 * 1024
 # Members of a canopy that have one of these flags in common need not meet.
 _IN_LARGEST, _FRINGE = 1, 2
 _KINDS = 4
+# Meeting so few blocks costs no more than the first deals did, and less than a bound would.
+_FEW_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -234,23 +236,21 @@ def _components(listed: DataFrame, likeness: Likeness) -> DataFrame:
     if crowded.isEmpty():
         return components
     members = members.drop("text").join(large(crowded), "canopy", "left_semi")
-    members = _in_divided_canopies(as_table(_with_groups(members, components)))
-    if members.isEmpty():
+    members = as_table(_with_groups(members, components).withColumn("fringe", F.lit(False)))
+    texts, layout = listed.select("node", "text"), _layout(members, likeness)
+    most_outside = layout.agg(F.max(F.col("blocks")[0])).first()[0]
+    if not most_outside:
         return components
-    texts = listed.select("node", "text")
-    unsettled = _across_blocks(_contenders(members, texts, likeness), likeness)
-    unsettled = unsettled.join(large(texts), "node")
+    if most_outside > _FEW_BLOCKS:
+        members = _contenders(members.join(large(layout), "canopy", "left_semi"), texts, likeness)
+        layout = _layout(members, likeness)
+    unsettled = _across_blocks(members, layout).join(large(texts), "node")
     further = as_table(_links(unsettled, F.col("tiles"), likeness))
     if further.isEmpty():
         return components
     return connected_components(components.toDF("a", "b").union(further))
 
 
-def _in_divided_canopies(members: DataFrame) -> DataFrame:
-    canopies = members.groupBy("canopy").agg((F.min("group") < F.max("group")).alias("divided"))
-    return as_table(members.join(large(as_table(canopies.where("divided"))), "canopy", "left_semi"))
-
-
 def _contenders(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The members that could still be linked to another group of their canopy.
 
@@ -307,11 +307,10 @@ def _private_counts(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _across_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``tiles`` in which all members of a canopy meet, unless they have a flag in common.
+def _layout(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each canopy of several groups, the ``largest`` and the ``blocks`` that each kind fills.
 
-    A member's kind is the sum of its flags. Each kind fills its own blocks, and a tile is a pair of
-    blocks.
+    A member's kind is the sum of its flags.
     """
     weight, fringe = F.col("weight"), F.col("fringe")
     groups = members.groupBy("canopy", "group").agg(
@@ -321,12 +320,17 @@ def _across_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
     top = F.max(F.struct(F.col("core") + F.col("rim"), "group", "core", "rim"))
     by_kind = F.sum("core") - top["core"], top["core"], F.sum("rim") - top["rim"], top["rim"]
     layout = groups.groupBy("canopy").agg(
+        F.count("*").alias("groups"),
         top["group"].alias("largest"),
         F.array(*(_blocks(total, likeness).cast("int") for total in by_kind)).alias("blocks"),
     )
+    return as_table(layout.where("groups > 1"))
+
 
+def _across_blocks(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """The ``tiles``, pairs of blocks, in which a canopy's members meet unless they share a flag."""
     inside = F.col("group") == F.col("largest")
-    kind = _IN_LARGEST * inside.cast("int") + _FRINGE * fringe.cast("int")
+    kind = _IN_LARGEST * inside.cast("int") + _FRINGE * F.col("fringe").cast("int")
 
     def blocks_met(other: int) -> Column:
         count = F.when(kind.bitwiseAND(other) == 0, F.col("blocks")[other]).otherwise(0)
@@ -335,7 +339,7 @@ def _across_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
     own = (kind + _KINDS * _block(F.get("blocks", kind))).cast("int")
     partners = F.array_remove(F.concat(*map(blocks_met, range(_KINDS))), own)
     tiles = F.transform(partners, lambda other: F.sort_array(F.array(own, other)))
-    placed = members.join(large(as_table(layout)), "canopy").where(F.size(partners) > 0)
+    placed = members.join(large(layout), "canopy").where(F.size(partners) > 0)
     return placed.select("node", "canopy", "group", tiles.alias("tiles"))
 
 

@@ -99,6 +99,13 @@ def test_links_exactly_at_the_bound_of_private_shingles_are_found(spark):
     assert grouped(spark, rows, Likeness(block_shingles=4 * 1024)) == expected
 
 
+def test_a_few_outsiders_find_their_one_partner_in_a_large_group(spark):
+    rows = list(enumerate(with_tails(prose(random.Random(7), 64), [0] + [2] * 80 + [20, 20, 21])))
+    expected = brute_force(rows)
+    assert sum(kept for *_, kept in expected) == 2
+    assert grouped(spark, rows, Likeness(block_shingles=8 * 1024)) == expected
+
+
 def test_documents_that_only_share_a_passage_do_not_all_meet(spark, shipped):
     chance = random.Random(6)
     texts = with_tails(prose(chance, 84), [chance.randint(15, 26) for _ in range(900)])
