@@ -9,19 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfdrift.llm import (
+    collocations,
     decontamination,
     language_id,
     line_dedup,
     lm_scoring,
+    merkle_manifest,
     mixing,
     near_dedup,
     substring_dedup,
+    token_counts,
     vector_search,
 )
 from shelfdrift.llm.tables import read_corpus_table
+from shelfdrift.operators.rows import computed_once
 from shelfdrift.sources.workspace import as_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def statement(name: str) -> str:
@@ -119,3 +124,36 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.dedup_lines(documents).select(
         "doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256")
     )
+
+
+def document_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each document's number of tokens; the tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    tokenizer = token_counts.WordTokenizer.load(spark, TOKENIZER_FILE, folder)
+    return token_counts.count_tokens(documents, tokenizer, limit=2048).drop("text")
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 closest-knit phrases of two or three words that occur ten times."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    counts = collocations.count_phrases(documents, max_words=3, min_count=10)
+    return collocations.top_collocations(collocations.score_collocations(counts), size=2000)
+
+
+def manifest_proofs(documents: DataFrame, **presented: Column) -> DataFrame:
+    """Each document's place in the dataset's manifest, and whether its proof holds.
+
+    The proof is tried on the row with the ``presented`` values in place of the fields they name.
+    """
+    fields = [presented.get(name, name) for name in merkle_manifest.DOCUMENT_FIELDS]
+    manifest = merkle_manifest.build_manifest(documents, shown=merkle_manifest.leaf_digest(fields))
+    proven = manifest.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle_manifest.proof_digest().alias("proof_sha256"),
+        merkle_manifest.folded_root("shown").alias("folded_root"),
+    )
+    verified = F.col("folded_root") == F.col("root")
+    return computed_once(proven, "folded_root").withColumn("verified", verified)
