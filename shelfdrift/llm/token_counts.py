@@ -80,7 +80,8 @@ class WordTokenizer:
             or any(token[option] for token in added for option in matching)
         ):
             raise ValueError("only lower-casing byte-pair tokenizers with word ends are supported")
-        symbols = [byte + end for end in ("", model["end_of_word_suffix"]) for byte in _byte_names()]
+        ends = "", model["end_of_word_suffix"]
+        symbols = [byte + end for end in ends for byte in _byte_names()]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         numbers = {name: number for number, name in enumerate([*symbols, *map("".join, pairs)])}
         merges = np.array([[numbers[part] for part in pair] for pair in pairs], np.int32)
@@ -165,7 +166,7 @@ class TokenCounter:
         return counts
 
     def _pieces(self, text: str) -> Iterator[str]:
-        """The normalised text, cut at white space, where the transducers are back at their start."""
+        """The normalised text, cut at white space, where both transducers start afresh."""
         # Like a special token, a lone digit is one token and parts its neighbours.
         text = self._special.sub(" 0 ", text)
         for piece in re.findall(f"(?s).{{1,{BLOCK_BYTES}}}[^ \n]*", text):
