@@ -1,11 +1,15 @@
 """Placing costly per-row work in a plan, and carrying equal rows as one row with a count."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 10_000
+# A task sorts at most about this size. While cores are idle, far fewer rows are worth a task.
+SORT_TASK_BYTES = 128 * 1024 * 1024
+_WORTHWHILE_SORT_ROWS = 20_000
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
@@ -31,29 +35,36 @@ def across_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
-def repeat_rows(
-    counted: DataFrame, order_by: Sequence[str] = (), counting: str | None = None
-) -> DataFrame:
-    """Emit each row as often as its ``copies`` says, sorted by ``order_by`` if that is given.
+def repeat_rows(counted: DataFrame, counting: str | None = None) -> DataFrame:
+    """Emit each row as often as its ``copies`` says.
 
     A large count is cut into chunks, which go to different tasks before they multiply. The column
     named by ``counting`` rises by one from each copy to the next.
     """
-    columns = [name for name in counted.columns if name != "copies"]
-    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_CHUNK))
-    chunks = counted.withColumn("_start", F.explode(starts))
-    if order_by:
-        order = list(dict.fromkeys([*order_by, *columns, "_start"]))
-        cores = chunks.sparkSession.sparkContext.defaultParallelism
-        ranges = min(_shuffle_partitions(chunks), 2 * cores)
-        chunks = chunks.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-    else:
-        chunks = across_tasks(chunks, *columns, "_start")
-    size = F.least(F.col("copies") - F.col("_start"), F.lit(COPIES_PER_CHUNK)).cast("int")
-    rows = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(0), size - 1)))
+    rows = _numbered_copies(counted, _shuffle_partitions(counted))
     if counting:
-        rows = rows.withColumn(counting, F.col(counting) + F.col("_start") + F.col("_copy"))
-    return rows.select(*columns)
+        rows = rows.withColumn(counting, F.col(counting) + F.col("_copy"))
+    return rows.drop("_copy")
+
+
+def repeat_in_order(counted: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """:func:`repeat_rows`, sorted by some columns and then by all others.
+
+    The rows are read more than once, since they are measured first: the sort gets as many ranges as
+    their size calls for, whatever the cores and shuffle settings. Ranges are cut after the rows
+    have multiplied, so even the copies of a single row are sorted by many tasks.
+    """
+    texts = [name for name, kind in counted.dtypes if kind == "string"]
+    width = F.octet_length(F.concat_ws("", *texts)) + 8 * len(counted.columns)
+    totals = counted.agg(F.sum("copies"), F.sum(width), F.sum(width * F.col("copies").cast("long")))
+    count, distinct_size, size = (total or 0 for total in totals.first())
+    cores = counted.sparkSession.sparkContext.defaultParallelism
+    for_idle_cores = min(2 * cores, count // _WORTHWHILE_SORT_ROWS)
+    ranges = max(1, for_idle_cores, math.ceil(size / SORT_TASK_BYTES))
+
+    rows = _numbered_copies(counted, ranges if size - distinct_size > SORT_TASK_BYTES else None)
+    order = list(dict.fromkeys([*order_by, *rows.columns]))
+    return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order).drop("_copy")
 
 
 def fingerprint(*columns: str) -> Column:
@@ -63,5 +74,16 @@ def fingerprint(*columns: str) -> Column:
     return F.concat_ws(" ", *sums).alias("fingerprint")
 
 
+def _numbered_copies(counted: DataFrame, tasks: int | None) -> DataFrame:
+    """Each copy with its number as ``_copy``, made in so many tasks or else where its row is."""
+    columns = [name for name in counted.columns if name != "copies"]
+    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_CHUNK))
+    chunks = counted.withColumn("_start", F.explode(starts))
+    if tasks:
+        chunks = chunks.repartition(tasks, *columns, "_start")
+    last = F.least("copies", F.col("_start") + COPIES_PER_CHUNK) - 1
+    return chunks.select(*columns, F.explode(F.sequence("_start", last)).alias("_copy"))
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfdrift.operators import joins
 from shelfdrift.operators.changes import DROPPED, NEW, change_log
 from shelfdrift.operators.joins import ROWS_PER_SLICE
-from shelfdrift.operators.rows import COPIES_PER_CHUNK, repeat_rows
+from shelfdrift.operators.rows import COPIES_PER_CHUNK, repeat_in_order, repeat_rows
 from shelfdrift.operators.snapshots import count_copies
 from shelfdrift.plans.listings import novelty_cutoff
 from shelfdrift.sources.versions import VersionedFolder
@@ -111,7 +111,8 @@ def test_crowded_names_give_the_same_changes_and_the_same_counts(spark, monkeypa
 def test_a_large_count_is_repeated_exactly_by_several_tasks(spark):
     copies = 8 * COPIES_PER_CHUNK + 1
     counted = spark.createDataFrame([("b", copies), ("a", 2)], "name string, copies bigint")
-    repeated = repeat_rows(counted, ["name"]).withColumn("task", F.spark_partition_id()).collect()
+    repeated = repeat_in_order(counted, ["name"]).withColumn("task", F.spark_partition_id())
+    repeated = repeated.collect()
     assert [row.name for row in repeated] == ["a"] * 2 + ["b"] * copies
     assert len({row.task for row in repeated}) > 2
 
