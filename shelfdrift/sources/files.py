@@ -1,5 +1,8 @@
 """Small file operations on any file system that the cluster can reach."""
 
+from collections.abc import Iterator
+
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +32,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def data_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The relative paths of all files under a folder, but for those that Spark hides."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location) if file_system.exists(location) else ():
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            yield from (f"{name}/{inner}" for inner in data_files(spark, f"{folder}/{name}"))
+        else:
+            yield name
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -39,19 +55,50 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that readers see either whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
-    stream = file_system.create(draft, False)
+    stream = _without_checksums(spark, file_system).create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not publish {path}")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file that readers see either whole or not at all."""
+    write_bytes(spark, f"{path}.draft", text.encode())
+    move(spark, f"{path}.draft", path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Put a file at another path, where it takes the place of its predecessor in one step."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system = _without_checksums(spark, file_system)
+    file_system.mkdirs(new.getParent())
+    if file_system.getUri().getScheme() != "file" and file_system.exists(new):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(old, new, options)
+    elif not file_system.rename(old, new):
+        raise OSError(f"could not publish {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Jobs call :func:`shelfdrift.sources.workspace.retire` instead."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _without_checksums(spark: SparkSession, file_system):
+    """A local checksum is a file of its own, which could not be replaced in the same step."""
+    checked = "org.apache.hadoop.fs.ChecksumFileSystem"
+    is_checked = is_instance_of(spark.sparkContext._gateway, file_system, checked)
+    return file_system.getRawFileSystem() if is_checked else file_system

@@ -1,7 +1,7 @@
-"""CSV files per shop that open safely in a spreadsheet.
+"""CSV files that open safely in a spreadsheet.
 
-A shop's rows lie under ``profile=…/shop=…/sheet=1``, in one file with a line of headings. Only rows
-beyond what a spreadsheet can hold go on in ``sheet=2`` and so on.
+A shop's rows lie in ``shops/<shop>/<name>.csv``, in one file with a line of headings. Only rows
+beyond what a spreadsheet can hold go on in ``<name>-2.csv`` and so on.
 """
 
 from collections.abc import Sequence
@@ -9,61 +9,73 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfdrift.operators.joins import broadcast_if_small
+from shelfdrift.operators.joins import large
 from shelfdrift.operators.ranking import with_running_total
-from shelfdrift.operators.rows import repeat_rows
+from shelfdrift.operators.rows import across_tasks, repeat_rows
 from shelfdrift.operators.snapshots import SHOP
-from shelfdrift.sources.tables import CSV_OPTIONS
+from shelfdrift.sources.published import FILE_NAME
 from shelfdrift.sources.versions import Output
 
 # A spreadsheet holds 1,048,576 lines, and the headings take one.
 ROWS_PER_SHEET = 1_048_575
 
-_FILE = ["profile", "shop", "sheet"]
 
+def shop_folder() -> Column:
+    """A folder that any file system takes; the digest keeps shops with similar names apart."""
+    readable = F.regexp_replace(F.left(F.concat_ws("-", *SHOP), F.lit(70)), "[^A-Za-z0-9-]", "_")
+    digest = F.left(F.sha2(F.to_json(F.struct(*SHOP)), 256), F.lit(16))
+    return F.format_string("shops/%s-%s", readable, digest)
+
+
+def shop_sheets(name: str, counted: DataFrame, shops: DataFrame, order: Sequence[str]) -> Output:
+    """The sheets of counted rows in the given order; any of ``shops`` without rows gets one too."""
+    stem = F.concat(shop_folder(), F.lit(f"/{name}")).alias("stem")
+    return _sheets(counted.select("*", stem).drop(*SHOP), shops.select(stem), order)
+
+
+def single_sheet(name: str, rows: DataFrame, order: Sequence[str]) -> Output:
+    """All rows in the given order as ``<name>.csv``, which is there even without any."""
+    stems = rows.sparkSession.range(1).select(F.lit(name).alias("stem"))
+    return _sheets(rows.withColumns({"stem": F.lit(name), "copies": F.lit(1)}), stems, order)
 
-def shop_sheets(counted: DataFrame, shops: DataFrame, order: Sequence[str]) -> Output:
-    """The sheets of counted rows in the given order; any of ``shops`` without rows gets one too.
 
-    Headings are written as rows, since Spark makes no file for a folder without any.
-    """
-    headings = counted.drop(*SHOP, "copies").columns
-    ranked = with_running_total(counted, SHOP, list(dict.fromkeys([*order, *headings])), "copies")
+def with_row_numbers(cells: DataFrame, shops: DataFrame) -> DataFrame:
+    """Give cells read from :func:`shop_sheets` their shop and their ``row_no`` in its files."""
+    place = r"(shops/[^/]+)/[a-z]+-?([0-9]*)\.csv$"
+    folder, number = (F.regexp_extract("_metadata.file_path", place, group) for group in (1, 2))
+    sheet = F.coalesce(number.try_cast("long"), F.lit(1))
+    # A file is read from start to end by one task, so these ids rise with its lines.
+    lines = cells.withColumns(
+        {"folder": folder, "sheet": sheet, "line": F.monotonically_increasing_id()}
+    )
+    in_file = F.row_number().over(Window.partitionBy("folder", "sheet").orderBy("line"))
+    numbered = lines.withColumn("row_no", (F.col("sheet") - 1) * ROWS_PER_SHEET + in_file)
+    names = large(shops.select(*SHOP, shop_folder().alias("folder")))
+    return numbered.join(names, "folder").select(*SHOP, "row_no", *cells.columns)
+
+
+def _sheets(counted: DataFrame, stems: DataFrame, order: Sequence[str]) -> Output:
+    """Headings are written as rows, since Spark makes no file for a folder without any."""
+    headings = counted.drop("stem", "copies").columns
+    order = list(dict.fromkeys([*order, *headings]))
+    ranked = with_running_total(counted, ["stem"], order, "copies")
     cells = [_harmless(F.col(name).cast("string")).alias(name) for name in headings]
     first = (F.col("rank") - F.col("copies")).alias("place")
-    rows = repeat_rows(ranked.select("profile", _shop(), first, *cells, "copies"), counting="place")
+    rows = repeat_rows(ranked.select("stem", first, *cells, "copies"), counting="place")
     rows = rows.withColumn("sheet", F.floor(F.col("place") / ROWS_PER_SHEET) + 1)
 
-    sizes = ranked.select(*SHOP, "size").union(shops.select(*SHOP, F.lit(1)))
-    sheets = sizes.groupBy(*SHOP).agg(F.ceil(F.max("size") / ROWS_PER_SHEET).alias("sheets"))
+    sizes = ranked.select("stem", "size").union(stems.select("stem", F.lit(1)))
+    sheets = sizes.groupBy("stem").agg(F.ceil(F.max("size") / ROWS_PER_SHEET).alias("sheets"))
     heads = sheets.select(
-        "profile",
-        _shop(),
+        "stem",
         F.lit(-1).alias("place"),
         *(F.lit(name).alias(name) for name in headings),
         F.explode(F.sequence(F.lit(1), "sheets")).alias("sheet"),
     )
-    lines = rows.unionByName(heads).repartition(*_FILE).sortWithinPartitions(*_FILE, "place")
-    return Output(lines.drop("place"), "csv", _FILE, {"header": "false", "maxRecordsPerFile": "0"})
-
-
-def read_sheets(path: str, shops: DataFrame, headings: Sequence[str]) -> DataFrame:
-    """The cells of :func:`shop_sheets` as text, with each row's ``row_no`` in its shop's files."""
-    schema = ", ".join(f"{name} string" for name in [*headings, "profile", "shop"])
-    reader = shops.sparkSession.read.options(**CSV_OPTIONS).schema(f"{schema}, sheet bigint")
-    # A file is read from start to end by one task, so these ids rise with its lines.
-    lines = reader.csv(path).withColumn("line", F.monotonically_increasing_id())
-    in_file = F.row_number().over(Window.partitionBy(*_FILE).orderBy("line"))
-    numbered = lines.withColumn("row_no", (F.col("sheet") - 1) * ROWS_PER_SHEET + in_file)
-    names = broadcast_if_small(shops.select(*SHOP, _shop()))
-    return numbered.drop("profile").join(names, "shop").select(*SHOP, "row_no", *headings)
-
-
-def _shop() -> Column:
-    """A folder name that any file system takes; the digest keeps similar names apart."""
-    readable = F.regexp_replace(F.left("source", F.lit(60)), "[^A-Za-z0-9-]", "_")
-    digest = F.left(F.sha2(F.to_json(F.struct(*SHOP)), 256), F.lit(16))
-    return F.concat_ws("-", readable, digest).alias("shop")
+    file_name = F.concat_ws("-", "stem", F.nullif("sheet", F.lit(1)))
+    lines = across_tasks(rows.unionByName(heads).withColumn(FILE_NAME, file_name), FILE_NAME)
+    lines = lines.sortWithinPartitions(FILE_NAME, "place").select(*headings, FILE_NAME)
+    return Output(lines, "csv", options={"header": "false", "maxRecordsPerFile": "0"})
 
 
 def _harmless(cell: Column) -> Column:

@@ -1,45 +1,51 @@
 """Outputs that readers never see half-written.
 
 Every write goes to a new numbered folder, and a manifest written last marks it complete. Nothing
-is overwritten or removed, so a job can read one version while it writes the next, and a stop
-loses only the unfinished one. A folder has one writer at a time.
+is overwritten, so a job can read one version while it writes the next, and a stop loses only the
+unfinished one. A folder has one writer at a time.
 """
 
 import json
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import Any
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfdrift.sources import files
 from shelfdrift.sources.tables import CSV_OPTIONS
-from shelfdrift.sources.workspace import output_folder, side_by_side
+from shelfdrift.sources.workspace import claim, output_folder, retire, side_by_side
 
 MANIFEST = "_MANIFEST.json"
+# Where a stacked row is stored: the number of its version, of its file and in that file.
+PLACE = ["version", "part", "row_index"]
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
 
 @dataclass(frozen=True)
 class Output:
-    """Rows to store in another layout than plain Parquet files."""
+    """Rows to store in another layout than plain Parquet files, or with ``totals`` to take."""
 
     rows: DataFrame
     format: str = "parquet"
     partition_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
+    totals: Sequence[Column] = ()
 
-    def write(self, path: str) -> None:
-        """Write the rows to a path that must not exist yet."""
-        writer = self.rows.write.format(self.format).options(**_FORMAT_OPTIONS[self.format])
+    def write(self, path: str) -> dict[str, Any]:
+        """Write to a path that must not exist yet; the totals are observed as the rows pass."""
+        seen = Observation()
+        rows = self.rows.observe(seen, *self.totals) if self.totals else self.rows
+        writer = rows.write.format(self.format).options(**_FORMAT_OPTIONS[self.format])
         writer.options(**self.options).partitionBy(*self.partition_by).save(path)
+        return seen.get if self.totals else {}
 
     def description(self) -> dict[str, Any]:
         """What the manifest records about the table."""
@@ -59,10 +65,7 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """Read a table with the schema that it was written with."""
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        file_format = self.tables[name]["format"]
-        reader = self.spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format])
-        return reader.schema(schema).load(f"{self.path}/{name}").select(*schema.names)
+        return read_described(self.spark, self.tables[name], [f"{self.path}/{name}"])
 
 
 @dataclass(frozen=True)
@@ -88,29 +91,44 @@ class VersionedFolder:
         """The number that the next version gets, which skips those of unfinished ones."""
         return max(self._numbers(), default=0) + 1
 
-    def publish(self, tables: Mapping[str, DataFrame | Output], **labels: Any) -> Version:
-        """Store tables as the next version; they become visible together."""
+    def publish(
+        self,
+        tables: Mapping[str, DataFrame | Output],
+        confirm: Callable[[Version], None] | None = None,
+        **labels: Any,
+    ) -> Version:
+        """Store tables as the next version, with their totals among its labels.
+
+        They become visible together, unless ``confirm`` raises an error over what was written.
+        """
         number = self.next_number()
-        path = self._path(number)
-        outputs = {
-            name: table if isinstance(table, Output) else Output(table)
-            for name, table in tables.items()
-        }
+        path = claim(self.spark, self._path(number))
+        outputs = {name: as_output(table) for name, table in tables.items()}
         writes = [partial(output.write, f"{path}/{name}") for name, output in outputs.items()]
-        side_by_side(self.spark, writes)
+        for totals in side_by_side(self.spark, writes):
+            labels |= totals
         described = {name: output.description() for name, output in outputs.items()}
-        return self._complete(number, tables=described, labels=labels)
+        version = Version(self.spark, path, number, described, labels)
+        if confirm:
+            confirm(version)
+        return self._complete(version)
 
     def publish_model(self, model: MLWritable) -> str:
         """Store a trained model as the next version and return the path to load it from."""
         number = self.next_number()
-        model.save(f"{self._path(number)}/model")
-        return f"{self._complete(number, tables={}, labels={}).path}/model"
+        version = Version(self.spark, self._path(number), number, tables={}, labels={})
+        model.save(f"{version.path}/model")
+        return f"{self._complete(version).path}/model"
+
+    def retire_all_but(self, needed: Iterable[Version]) -> None:
+        """:func:`~shelfdrift.sources.workspace.retire` every other version, complete or not."""
+        for number in set(self._numbers()) - {version.number for version in needed}:
+            retire(self.spark, self._path(number))
 
-    def _complete(self, number: int, **manifest: Any) -> Version:
-        path = self._path(number)
-        files.publish_text(self.spark, f"{path}/{MANIFEST}", json.dumps(manifest))
-        return Version(self.spark, path, number, **manifest)
+    def _complete(self, version: Version) -> Version:
+        manifest = json.dumps({"tables": version.tables, "labels": version.labels})
+        files.publish_text(self.spark, f"{version.path}/{MANIFEST}", manifest)
+        return version
 
     def _numbers(self) -> list[int]:
         names = files.child_names(self.spark, self.root)
@@ -120,13 +138,38 @@ class VersionedFolder:
         return f"{self.root}/v{number:06d}"
 
 
+def as_output(table: DataFrame | Output) -> Output:
+    """Plain rows as an output of Parquet files."""
+    return table if isinstance(table, Output) else Output(table)
+
+
+def read_described(
+    spark: SparkSession, description: Mapping[str, Any], paths: Sequence[str]
+) -> DataFrame:
+    """Read, in one scan, any number of paths that were written with one description."""
+    schema, file_format = StructType.fromJson(description["schema"]), description["format"]
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    reader = spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format])
+    # Spark would otherwise refuse partition folders that lie under several roots.
+    reader = reader.option("ignoreInvalidPartitionPaths", "true")
+    return reader.schema(schema).load(list(paths)).select(*schema.names)
+
+
 def stack_versions(versions: Iterable[Version], name: str) -> DataFrame:
-    """A table from all the given versions that have it, each row with its ``version`` number."""
-    frames = [
-        version.read(name).withColumn("version", F.lit(version.number))
-        for version in versions
-        if name in version.tables
-    ]
+    """A table of several versions, in one scan per layout, each row with its ``PLACE``."""
+    layouts = {}
+    for version in versions:
+        layouts.setdefault(tuple(version.tables[name]["partition_by"]), []).append(version)
+    frames = []
+    for folders, alike in layouts.items():
+        paths = [f"{version.path}/{name}" for version in alike]
+        rows = read_described(alike[0].spark, alike[0].tables[name], paths)
+        from_version = F.substring_index("_metadata.file_path", "/", -3 - len(folders))
+        number = F.substr(F.substring_index(from_version, "/", 1), F.lit(2))
+        part = F.substr(F.substring_index("_metadata.file_name", "-", 2), F.lit(len("part-") + 1))
+        place = number.cast("int"), part.cast("int"), F.col("_metadata.row_index")
+        frames.append(rows.withColumns(dict(zip(PLACE, place))))
     return reduce(DataFrame.unionByName, frames)
 
 

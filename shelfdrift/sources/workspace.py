@@ -1,21 +1,78 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, and the end of folders that have served.
+
+Intermediates outlive any executor, but not the :func:`one_run` in which they were made. A run only
+ever deletes folders that it made itself. What earlier runs made and no reader needs any more is
+marked with a file named ``_EXPIRED``, and may be deleted by whoever keeps the storage.
+"""
 
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from dataclasses import dataclass, field
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfdrift.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+EXPIRED = "_EXPIRED"
 
 Result = TypeVar("Result")
 
 
+@dataclass
+class _Scope:
+    """All folders that a run has made, and the intermediates of its innermost step."""
+
+    made: set[str] = field(default_factory=set)
+    intermediates: list[tuple[SparkSession, str]] = field(default_factory=list)
+
+
+_SCOPE: ContextVar[_Scope] = ContextVar("scope")
+
+
+@contextmanager
+def one_run(made: set[str] | None = None) -> Iterator[None]:
+    """Delete, even after a failure, the checkpoints and tables that the enclosed code makes.
+
+    What that code returns must therefore read only stored outputs. Inside another run, this is a
+    step of that run; steps in other threads, like a stream's batches, share one set as ``made``.
+    """
+    scope = _Scope(_SCOPE.get(_Scope()).made if made is None else made)
+    token = _SCOPE.set(scope)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for spark, folder in scope.intermediates:
+            files.remove(spark, folder)
+
+
+def claim(spark: SparkSession, folder: str) -> str:
+    """Note that this run is about to make a folder, which must not exist yet."""
+    if files.exists(spark, folder):
+        raise FileExistsError(folder)
+    _SCOPE.get(_Scope()).made.add(folder)
+    return folder
+
+
+def retire(spark: SparkSession, folder: str) -> None:
+    """Delete a folder if this run made it, or else mark it as expired."""
+    made = _SCOPE.get(_Scope()).made
+    if folder in made:
+        files.remove(spark, folder)
+        made.remove(folder)
+    elif not files.exists(spark, f"{folder}/{EXPIRED}"):
+        files.write_bytes(spark, f"{folder}/{EXPIRED}", b"")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
@@ -40,7 +97,10 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, so that several plans can read them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    folder = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _SCOPE.get(_Scope()).intermediates.append((rows.sparkSession, folder))
+    return saved
 
 
 def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
@@ -55,14 +115,26 @@ def as_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     Loops need this: a checkpoint inherits size estimates, which multiply with every join.
     """
-    spark = rows.sparkSession
+    return table_from(rows.sparkSession, lambda: rows, partition_by)
+
+
+def table_from(
+    spark: SparkSession, step: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """The result of a step :func:`as_table`; the step's own intermediates are then deleted."""
     path = output_folder(spark, None, "table")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    _SCOPE.get(_Scope()).intermediates.append((spark, path))
+    with one_run():
+        rows = step()
+        rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that none waits for another's last task."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
