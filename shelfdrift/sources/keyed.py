@@ -1,57 +1,75 @@
-"""Stored tables in which a write replaces only the keys that it covers.
+"""Stored tables that grow version by version, and are compacted before reading them gets dear.
 
-This is a dynamic partition overwrite without its three drawbacks: it needs no folder per key, a
-stop cannot leave a key missing, and a key whose new content is empty loses its old rows too.
+In a :class:`KeyedFolder` a write replaces only the keys that it covers. This is a dynamic partition
+overwrite without its three drawbacks: it needs no folder per key, a stop cannot leave a key
+missing, and a key whose new content is empty loses its old rows too.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfdrift.operators.rows import fingerprint
 from shelfdrift.sources import files
-from shelfdrift.sources.versions import Output, Version, VersionedFolder, stack_versions
+from shelfdrift.sources.versions import (
+    PLACE,
+    Output,
+    Version,
+    VersionedFolder,
+    as_output,
+    stack_versions,
+)
+from shelfdrift.sources.workspace import side_by_side
 
 ROWS = "rows"
+# A reader never has to combine more versions than this.
+MAX_LIVE_VERSIONS = 16
+COMPACTED_FILE_BYTES = 128 * 1024 * 1024
+
 _COVERED = "covered"
 # A compacted version is labelled with the number of the oldest version that it stands for.
 _REACHES = "reaches"
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
 
 
-class KeyedFolder:
-    """Versions that each hold the rows of some keys; for every key the newest one counts.
+class GrowingFolder:
+    """Versions that each add rows to some tables.
 
-    Key columns are never null. A filter on them is pushed down to the files of each version, and
-    one on those in ``folders`` opens no other file.
+    A table that has the columns in ``folders`` lies in a folder for each of their values, and a
+    filter on those opens no other file. Compacted files are sorted by the columns in ``key``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, key: Sequence[str], folders: Sequence[str] = ()
+        self, spark: SparkSession, root: str, key: Sequence[str] = (), folders: Sequence[str] = ()
     ):
         self.folder = VersionedFolder(spark, root)
         self.key, self.folders = list(key), list(folders)
 
-    def replace(
-        self, covered: DataFrame, tables: Mapping[str, DataFrame | Output], **labels: Any
-    ) -> Version:
-        """Make ``tables`` the whole content of every key that occurs in ``covered``."""
-        tables = {**tables, _COVERED: covered.select(*self.key).distinct()}
-        if self.folders:
-            tables = {
-                name: Output(rows.hint("rebalance", *self.folders), partition_by=self.folders)
-                for name, rows in tables.items()
-            }
-        return self.folder.publish(tables, **labels)
+    def append(self, tables: Mapping[str, DataFrame | Output], **labels: Any) -> Version:
+        """Add rows to all the tables at once.
+
+        Versions that a compaction supersedes stay until the next one, for readers still at work.
+        """
+        if len(self.live_versions()) >= MAX_LIVE_VERSIONS:
+            self.retire_superseded()
+            self.compact(max_ratio=2)
+        outputs = {name: as_output(table) for name, table in tables.items()}
+        for name, output in outputs.items():
+            if folders := _among(self.folders, output.rows):
+                rows = output.rows.hint("rebalance", *folders)
+                outputs[name] = replace(output, rows=rows, partition_by=folders)
+        return self.folder.publish(outputs, **labels)
 
     def read(self, name: str = ROWS) -> DataFrame:
         """The present content of a table."""
-        return self._content(self.live_versions(), name)
-
-    def keys(self) -> DataFrame:
-        """Every key that was ever written, even without rows."""
-        return self.read(_COVERED)
+        if not (versions := self.live_versions()):
+            raise FileNotFoundError(f"no complete version in {self.folder.root}")
+        return self._content(versions, name)
 
     def live_versions(self) -> list[Version]:
         """The versions that a reader needs, newest first: those not compacted into a later one."""
@@ -63,37 +81,80 @@ class KeyedFolder:
         return live
 
     def compact(self, max_ratio: float = math.inf) -> None:
-        """Rewrite the newest versions, at least two, as one; after that they are not read.
+        """Rewrite the newest versions as one, in as many files as their size needs.
 
-        An older version joins in unless it is over ``max_ratio`` times the size of all newer ones.
-        With a small ratio, a row is rewritten only logarithmically often as the table grows.
+        The newest two take part, and an older one unless it is over ``max_ratio`` times the size of
+        all newer ones. With a small ratio, a row is rewritten only logarithmically often as the
+        table grows. The result counts only once every key is found to have the rows that it had.
         """
-        versions = self.live_versions()
-        if len(versions) < 2:
+        spark, versions = self.folder.spark, self.live_versions()
+        if len(versions) < 2 and all(_REACHES in version.labels for version in versions):
             return
-        sizes = [files.size_in_bytes(self.folder.spark, version.path) for version in versions]
+        sizes = [files.size_in_bytes(spark, version.path) for version in versions]
         count = 2
         while count < len(versions) and sizes[count] <= max_ratio * sum(sizes[:count]):
             count += 1
-        tables, oldest = {}, versions[count - 1]
-        for name, described in versions[0].tables.items():
-            folders = described["partition_by"]
-            rows = self._content(versions[:count], name)
-            rows = rows.hint("rebalance", *self.folders or self.key)
-            rows = rows.sortWithinPartitions(*folders, *self.key)
-            tables[name] = Output(rows, partition_by=folders)
-        reach = {_REACHES: oldest.labels.get(_REACHES, oldest.number)}
-        self.folder.publish(tables, **{**versions[0].labels, **reach})
+        merged = versions[:count]
+
+        def confirm(compacted: Version) -> None:
+            checks = [partial(self._confirm, merged, compacted, name) for name in compacted.tables]
+            side_by_side(spark, checks)
+
+        tables = {name: self._compacted(merged, name) for name in merged[0].tables}
+        reach = {_REACHES: merged[-1].labels.get(_REACHES, merged[-1].number)}
+        self.folder.publish(tables, confirm, **{**merged[0].labels, **reach})
+
+    def retire_superseded(self) -> None:
+        """Give up the versions that no reader needs, and what stopped writes have left."""
+        self.folder.retire_all_but(self.live_versions())
+
+    def _current(self, versions: list[Version], name: str) -> DataFrame:
+        """Those rows of :func:`stack_versions` that still count."""
+        return stack_versions(versions, name)
 
     def _content(self, versions: list[Version], name: str) -> DataFrame:
-        if not versions:
-            raise FileNotFoundError(f"no complete version in {self.folder.root}")
-        newest, *older = versions
-        if not older:
-            return newest.read(name)
+        return self._current(versions, name).drop(*PLACE)
+
+    def _compacted(self, versions: list[Version], name: str) -> Output:
+        rows = self._current(versions, name)
+        size = sum(files.size_in_bytes(rows.sparkSession, f"{v.path}/{name}") for v in versions)
+        # Their old places keep a key's rows in order, and let even copies go on in the next file.
+        order = [*_among([*self.folders, *self.key], rows), *PLACE]
+        ranged = rows.repartitionByRange(size // COMPACTED_FILE_BYTES + 1, *order)
+        ordered = ranged.sortWithinPartitions(*order).drop(*PLACE)
+        return Output(ordered, partition_by=_among(self.folders, rows), options=_SMALL_ROW_GROUPS)
+
+    def _confirm(self, merged: list[Version], compacted: Version, name: str) -> None:
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(_among(self.key, rows)).agg(fingerprint(*rows.columns))
+
+        both = summed(self._content(merged, name)).union(summed(compacted.read(name)))
+        if lost := both.groupBy(both.columns).count().where("count != 2").first():
+            raise RuntimeError(f"{compacted.path}/{name} would change the rows of {lost}")
+
+
+class KeyedFolder(GrowingFolder):
+    """Versions that each hold the rows of some keys; for every key the newest one counts."""
+
+    def replace(
+        self, covered: DataFrame, tables: Mapping[str, DataFrame | Output], **labels: Any
+    ) -> Version:
+        """Make ``tables`` the whole content of every key that occurs in ``covered``."""
+        return self.append({**tables, _COVERED: covered.select(*self.key).distinct()}, **labels)
+
+    def keys(self) -> DataFrame:
+        """Every key that was ever written, even without rows; a rewritten one may recur."""
+        return stack_versions(self.live_versions(), _COVERED).drop(*PLACE)
+
+    def _current(self, versions: list[Version], name: str) -> DataFrame:
+        stored = stack_versions(versions, name)
+        if len(versions) == 1:
+            return stored
         replacements = stack_versions(versions[:-1], _COVERED).alias("later")
-        stored = stack_versions(older, name).alias("stored")
-        replaced = [F.col(f"stored.{column}") == F.col(f"later.{column}") for column in self.key]
+        replaced = [F.expr(f"stored.{column} <=> later.{column}") for column in self.key]
         replaced.append(F.col("stored.version") < F.col("later.version"))
-        kept = stored.join(replacements, replaced, "left_anti").drop("version")
-        return newest.read(name).unionByName(kept)
+        return stored.alias("stored").join(replacements, replaced, "left_anti")
+
+
+def _among(names: Sequence[str], rows: DataFrame) -> list[str]:
+    return [name for name in dict.fromkeys(names) if name in rows.columns]
