@@ -17,7 +17,8 @@ from shelfdrift.plans.inputs import (
     read_listings,
     shared_snapshots,
 )
-from shelfdrift.sources.tables import read_for_parsing, read_ledger, read_sheet
+from shelfdrift.sources.ledgers import read_ledger
+from shelfdrift.sources.tables import read_for_parsing, read_sheet
 from shelfdrift.sources.workspace import checkpoint, output_folder
 
 

@@ -1,5 +1,6 @@
 """Input tables. A data folder holds each one as ``<name>.parquet``, a file or a folder of files."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,14 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
 }
+CSV_TASK_BYTES = 64 * 1024 * 1024
 
 # Spark cuts no file finer than the first size. Compressed pages and titles hold so much parsing
 # work per byte that the second size is already worth a task.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _WORTHWHILE_TASK_BYTES = 64 * 1024
+# CSV takes about this many times the bytes of the same rows in Parquet.
+_CSV_EXPANSION = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -62,24 +66,33 @@ def worthwhile_tasks(spark: SparkSession, size_in_bytes: int) -> int:
     return max(1, min(cores, size_in_bytes // _WORTHWHILE_TASK_BYTES))
 
 
-def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV exports of last week's sheet, every cell as text.
+def input_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where a data folder has a table: as Parquet or, failing that, as ``<name>.csv``."""
+    paths = table_path(data_dir, name), f"{data_dir}/{name}.csv"
+    return next((path for path in paths if files.exists(spark, path)), None)
 
-    Others keep that sheet, so columns are found by their headings and further ones are ignored.
+
+def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the columns of a table from a spreadsheet's CSV export, every cell as text.
+
+    Others keep such sheets, so columns are found by their headings, further ones are ignored and a
+    missing one raises ``ValueError``. Spark cannot split a file whose cells may hold line breaks,
+    so its rows are dealt out to as many tasks as its size calls for before any is cleaned.
     """
-    return _read_csv(spark, path).select(*StructType.fromDDL(SCHEMAS["previous_listings"]).names)
+    cells, columns = _read_csv(spark, path), StructType.fromDDL(SCHEMAS[name]).names
+    if missing := [column for column in columns if column not in cells.columns]:
+        raise ValueError(f"unexpected input: {path} has no column {', '.join(missing)}")
+    size = files.size_in_bytes(spark, path)
+    tasks = max(worthwhile_tasks(spark, size // _CSV_EXPANSION), math.ceil(size / CSV_TASK_BYTES))
+    return cells.select(*columns).repartition(tasks) if tasks > 1 else cells.select(*columns)
 
 
 def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read last week's sheet from Parquet or, failing that, from ``previous_listings.csv``."""
-    if files.exists(spark, table_path(data_dir, "previous_listings")):
-        return read_for_parsing(spark, data_dir, "previous_listings")
-    return read_sheet_csv(spark, _sheet_csv_path(data_dir))
-
-
-def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the history of posts, which is empty before the first scan."""
-    return read_if_present(spark, data_dir, "post_ledger")
+    path = input_path(spark, data_dir, "previous_listings")
+    if path and path.endswith(".csv"):
+        return read_csv(spark, path, "previous_listings")
+    return read_for_parsing(spark, data_dir, "previous_listings")
 
 
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
@@ -99,12 +112,12 @@ def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> N
 
 
 def _stored_types(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
-    path = table_path(data_dir, name)
-    if files.exists(spark, path):
+    path = input_path(spark, data_dir, name)
+    if path == table_path(data_dir, name):
         return dict(spark.read.parquet(path).dtypes)
-    if name == "previous_listings" and files.exists(spark, _sheet_csv_path(data_dir)):
-        return dict(_read_csv(spark, _sheet_csv_path(data_dir)).dtypes)
-    raise ValueError(f"unexpected input: {path} does not exist")
+    if path and name == "previous_listings":
+        return dict(_read_csv(spark, path).dtypes)
+    raise ValueError(f"unexpected input: {table_path(data_dir, name)} does not exist")
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -114,7 +127,3 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     if not last.endswith("\r"):
         return cells
     return cells.withColumn(last[:-1], F.regexp_replace(cells[-1], r"\r\z", "")).drop(last)
-
-
-def _sheet_csv_path(data_dir: str) -> str:
-    return f"{data_dir}/previous_listings.csv"

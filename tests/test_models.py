@@ -16,7 +16,8 @@ from shelfdrift.models.price_tiers import with_tiers
 from shelfdrift.models.relevance import relevance_scores, with_relevance_terms
 from shelfdrift.models.training import Fitting
 from shelfdrift.plans import learning
-from shelfdrift.sources.tables import read_ledger, read_sheet
+from shelfdrift.sources.ledgers import read_ledger
+from shelfdrift.sources.tables import read_sheet
 from tests.support.compare import area_under_curve, assert_same_rows, rows_of, tuples
 from tests.support.expected import sql_result
 from tests.support.marks import on

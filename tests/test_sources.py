@@ -3,7 +3,6 @@
 import csv
 import json
 from datetime import date, datetime
-from pathlib import Path
 from unittest import mock
 
 import pyarrow as pa
@@ -12,22 +11,15 @@ import pytest
 
 from shelfdrift.plans.weekly import ingest_captures, load_previous_snapshot
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
+from shelfdrift.sources.ledgers import read_ledger
 from shelfdrift.sources.settings import SiteSettings
-from shelfdrift.sources.tables import check_schemas, read_ledger, read_sheet
+from shelfdrift.sources.tables import check_schemas, read_sheet
 from shelfdrift.sources.versions import Output, VersionedFolder
 from shelfdrift.sources.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.plain_jobs import previous_snapshot
 from tests.support.stops import stopped_at
-from tests.support.tables import card, read_rows, write_tables
-
-
-def write_csv(path: Path, rows: list[dict], columns: list[str] | None = None, **style) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("w", newline="", encoding="utf-8") as sheet:
-        writer = csv.DictWriter(sheet, columns or list(rows[0]), **style)
-        writer.writeheader()
-        writer.writerows(rows)
+from tests.support.tables import card, read_rows, write_csv, write_tables
 
 
 def test_a_sheet_in_csv_files_gives_the_same_snapshot(spark, folders, tmp_path):
