@@ -26,7 +26,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Adaptive execution would find that out too, but only after shuffling the other side.
     """
-    return _marked(*_measured(rows))
+    return marked_by_size(*_measured(rows))
+
+
+def marked_by_size(rows: DataFrame, size: int) -> DataFrame:
+    """Mark a lookup table of a measured size for broadcast if it fits, or else as large."""
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else large(rows)
 
 
 def matched_around(
@@ -73,7 +78,7 @@ def crowded_groups(
         slices.cast("int").alias("slices"), (left >= right).alias("cuts_left")
     )
     crowded, size = _measured(sized.where("slices > 1"))
-    return _marked(crowded, size) if size else None
+    return marked_by_size(crowded, size) if size else None
 
 
 def sliced_join(
@@ -108,7 +113,3 @@ def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """A checkpoint of the rows and their size as JSON, which is about what they take in memory."""
     rows = checkpoint(rows)
     return rows, rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-
-
-def _marked(rows: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else large(rows)

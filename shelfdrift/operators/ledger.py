@@ -4,11 +4,11 @@ Applying scans one after another has a closed form, so any number of them is mer
 an unknown post is added by the first scan that shows it, and stays flagged if no scan follows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfdrift.operators.joins import broadcast_if_small, join_on, large
-from shelfdrift.sources.workspace import checkpoint
+from shelfdrift.functions.dates import week_of
+from shelfdrift.operators.joins import broadcast_if_small, join_on, large, matched_around
 
 SCAN = ["page_url", "captured_at"]
 # A post's link is no part of its identity, so an edited post is announced again.
@@ -25,39 +25,103 @@ LEDGER = [
 ]
 
 
+def with_digests(rows: DataFrame) -> DataFrame:
+    """Add a 256-bit ``digest`` of each identity, and a null ``captured_at`` to rows of no scan."""
+    added = {
+        "captured_at": F.lit(None).cast("timestamp_ntz"),
+        "digest": F.unhex(F.sha2(F.to_json(F.struct(*IDENTITY)), 256)),
+    }
+    return rows.withColumns({name: added[name] for name in added if name not in rows.columns})
+
+
+def known_digests(ledger: DataFrame, posts: DataFrame) -> DataFrame:
+    """The scan and ``digest`` of each ledger row on the pages of some posts.
+
+    Rows of other pages are left behind where they are read, and no text goes any further.
+    """
+
+    def digests(rows: DataFrame) -> DataFrame:
+        return with_digests(rows).select(*SCAN, "digest")
+
+    return matched_around(digests, ledger, posts.select("page_url").distinct())
+
+
 def unseen_posts(posts: DataFrame, ledger: DataFrame) -> DataFrame:
     """The posts whose identity is not in the ledger."""
-    return join_on(posts, large(ledger.select(*IDENTITY).distinct()), IDENTITY, "left_anti")
+    known = known_digests(ledger, posts).select("digest").distinct()
+    return with_digests(posts).join(large(known), "digest", "left_anti").select(*posts.columns)
 
 
-def added_posts(posts: DataFrame, ledger: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def added_posts(posts: DataFrame, ledger: DataFrame) -> DataFrame:
     """The sightings that enter the ledger: all those of an unseen post in its earliest scan.
 
-    ``earlier`` is the result for scans that arrived before. It is included, except where a late
-    scan turns out to have shown a post first.
+    A ledger row may have the ``captured_at`` of the scan that added it. A scan from before that
+    time has arrived late and enters the post instead, which ``was_known`` tells.
     """
-    unseen = unseen_posts(posts, ledger).distinct()
-    if earlier is not None:
-        unseen = unseen.unionByName(earlier, allowMissingColumns=True)
-    unseen = checkpoint(unseen)
-    first_scans = unseen.groupBy(*IDENTITY).agg(F.min("captured_at").alias("captured_at"))
-    return join_on(unseen, large(first_scans), [*IDENTITY, "captured_at"], "left_semi")
+    posts = with_digests(posts)
+    sightings = posts.selectExpr("digest", "captured_at", "true AS is_fresh").union(
+        known_digests(ledger, posts).selectExpr("digest", "captured_at", "false")
+    )
+    firsts = sightings.groupBy("digest").agg(
+        F.min(F.struct("captured_at", "is_fresh")).alias("first"),
+        F.bool_or(~F.col("is_fresh")).alias("was_known"),
+    )
+    fresh = firsts.where("first.is_fresh").select("digest", "first.captured_at", "was_known")
+    added = posts.join(large(fresh), ["digest", "captured_at"]).distinct()
+    return added.withColumn("if_new", F.lit(1))
 
 
-def merge_ledger(ledger: DataFrame, added: DataFrame, scans: DataFrame) -> DataFrame:
-    """The ledger after ``scans``, given their :func:`added_posts`.
+def last_scans(scans: DataFrame) -> DataFrame:
+    """Each scanned page with the time of its ``last_scan``."""
+    return scans.groupBy("page_url").agg(F.max("captured_at").alias("last_scan"))
+
 
-    A scan clears its page's flags even if it found no post; unscanned pages keep theirs. So that
-    the merge can be redone, added rows keep the ``captured_at`` of their scan, and the others have
-    their old flag as ``was_new``.
+def with_flags(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ledger that rows with their scans' ``captured_at`` make after the :func:`last_scans`.
+
+    A scan clears its page's flags even if it found no post; unscanned pages keep theirs.
     """
-    last_scans = scans.groupBy("page_url").agg(F.max("captured_at").alias("last_scan"))
+    stands = F.col("captured_at").eqNullSafe(F.col("last_scan"))
+    if_new = F.when(stands, F.col("if_new")).otherwise(0)
+    return join_on(rows, pages, ["page_url"], "left").withColumn("if_new", if_new).select(*LEDGER)
+
+
+def merge_ledger(ledger: DataFrame, added: DataFrame, scans: DataFrame) -> DataFrame:
+    """The ledger after ``scans``, given their :func:`added_posts`."""
     rows = ledger.unionByName(added, allowMissingColumns=True)
-    from_last_scan = F.col("captured_at").eqNullSafe(F.col("last_scan")).cast("int")
-    if_new = F.when(F.col("last_scan").isNull(), F.col("if_new")).otherwise(from_last_scan)
-    rows = join_on(rows, broadcast_if_small(last_scans), ["page_url"], "left")
-    flagged = rows.withColumns({"if_new": if_new, "was_new": F.col("if_new")})
-    return flagged.select(*LEDGER, "captured_at", "was_new")
+    return with_flags(rows, broadcast_if_small(last_scans(scans)))
+
+
+def weekly_totals(rows: DataFrame, scans: DataFrame) -> DataFrame:
+    """For each week of distinct scans: what they ``added``, and the ledger's size and flags then.
+
+    The rows have the flags that they came with. A page's flags at the end of a week are those of
+    its last scan so far, so only their changes from week to week are added up.
+    """
+    events = scans.selectExpr(*SCAN, "1 AS scans", "0 AS added", "0 AS flags").union(
+        rows.selectExpr(*SCAN, "0", "1", "if(if_new = 1, 1, 0)")
+    )
+    sums = {name: F.sum(name).alias(name) for name in ("scans", "added", "flags")}
+    last_flags = F.max_by("flags", F.struct("captured_at")).alias("flags")
+    flags_before = F.lag("flags", 1, 0).over(Window.partitionBy("page_url").orderBy("week"))
+    so_far = Window.orderBy("week")
+    return (
+        events.groupBy(*SCAN)
+        .agg(*sums.values())
+        .groupBy("page_url", week_of(F.col("captured_at").cast("date")).alias("week"))
+        .agg(sums["scans"], sums["added"], last_flags)
+        .withColumn("flags", F.col("flags") - flags_before)
+        .groupBy("week")
+        .agg(*sums.values())
+        .select(
+            "week",
+            "scans",
+            "added",
+            F.sum("added").over(so_far).alias("ledger_rows"),
+            F.sum("flags").over(so_far).alias("flagged_new"),
+        )
+        .where("week IS NOT NULL")
+    )
 
 
 def select_new_posts(ledger: DataFrame, scans: DataFrame) -> DataFrame:

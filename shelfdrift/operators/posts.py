@@ -1,5 +1,7 @@
 """From articles on competitors' social pages to posts, and from new posts to messages."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,22 +9,28 @@ from shelfdrift.extraction import parse_pages
 from shelfdrift.functions.dates import cut_to_minute, local_time, resolve_date
 from shelfdrift.functions.posts import canonical_url, compose_post_text, headline, pick_date_label
 from shelfdrift.functions.text import escape_html, null_as_empty
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import matched_around
 from shelfdrift.operators.rows import computed_once
 from shelfdrift.sources.settings import SiteSettings
 
 # The watchlist lists social pages under this source.
 SOCIAL_SOURCE = "social"
+MESSAGE = (
+    "capture_id bigint, page_url string, page string, cover_url string, new_posts bigint, "
+    "items_html string"
+)
 
 
-def watched_social_pages(
-    captures: DataFrame, watchlist: DataFrame, sites: SiteSettings
-) -> DataFrame:
-    """Each capture of a watched page that has HTML, with its ``cards`` and ``cover_url``."""
+def watched_pages(watchlist: DataFrame) -> DataFrame:
+    """The ``page_url`` of each watched social page."""
     social = watchlist.where(F.col("source") == SOCIAL_SOURCE)
-    targets = social.select(F.col("target").alias("page_url")).distinct()
-    parsed = parse_pages(captures.where(F.col("html") != ""), sites.social_page)
-    return join_on(parsed, targets, ["page_url"], "left_semi")
+    return social.select(F.col("target").alias("page_url")).distinct()
+
+
+def parse_social_pages(captures: DataFrame, wanted: DataFrame, sites: SiteSettings) -> DataFrame:
+    """Each capture that has HTML and matches a ``wanted`` row, with ``cards`` and ``cover_url``."""
+    parse = partial(parse_pages, specs=sites.social_page)
+    return matched_around(parse, captures.where(F.col("html") != ""), wanted)
 
 
 def to_posts(articles: DataFrame, sites: SiteSettings, *carried: str) -> DataFrame:

@@ -1,91 +1,231 @@
-"""The stored ledger of posts.
+"""The stored ledger of posts, to which a run adds only what it has found.
 
-Each version holds the whole ledger, all scans so far and, on every added row, the time of its scan.
-Scans may therefore arrive in any order over any number of runs, and give the ledger of one run.
+Rows are kept by the scan that added them, in a folder for each bucket of pages, and carry a digest
+of their identity. A run reads the digests of the scanned pages, and writes the new rows and one row
+of totals for each page. Flags are not rewritten: they follow from each page's last scan when the
+ledger is read. Scans may arrive in any order over any number of runs, and give the ledger of one
+run; a late scan rewrites just those scans from which it takes a post.
 """
 
 import logging
-from typing import NamedTuple
+import uuid
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfdrift.operators.joins import broadcast_if_small
-from shelfdrift.operators.ledger import LEDGER, SCAN, added_posts, merge_ledger, unseen_posts
-from shelfdrift.sources.tables import read_ledger
-from shelfdrift.sources.versions import stack_versions, versioned_output
-from shelfdrift.sources.workspace import checkpoint_all
-
+from shelfdrift.operators import ledger
+from shelfdrift.operators.joins import large, marked_by_size, matched_around
+from shelfdrift.operators.ledger import LEDGER, SCAN
+from shelfdrift.operators.posts import MESSAGE
+from shelfdrift.sources.keyed import ROWS, KeyedFolder
+from shelfdrift.sources.ledgers import read_ledger
+from shelfdrift.sources.schemas import SCHEMAS
+from shelfdrift.sources.versions import Output, Version, stack_versions
+from shelfdrift.sources.workspace import checkpoint, checkpoint_all, one_run, output_folder
+
+RUN_TOTALS = ["scans", "posts_seen", "new_posts", "messages"]
+PAGE_TOTALS = [*RUN_TOTALS, "ledger_before", "ledger_rows", "flagged_new"]
+# A new ledger gets a bucket for so many of its first rows, within these limits.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 4096
+
+_STORED = [*LEDGER, "captured_at", "digest"]
+_OUTBOX, _TOTALS = "outbox", "totals"
 _LOG = logging.getLogger(__name__)
 
 
-class Merge(NamedTuple):
-    """The rows from before any scan, those that all scans so far add, and those scans.
+class LedgerFolder(KeyedFolder):
+    """Rows by scan, which is null for inherited ones; messages add up; the last totals count."""
 
-    ``announced`` is the added posts that no earlier run knew of.
-    """
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, f"{output_dir}/ledger", ["bucket", *SCAN], ["bucket"])
 
-    inherited: DataFrame
-    added: DataFrame
-    scans: DataFrame
-    announced: DataFrame
+    def _current(self, versions: list[Version], name: str) -> DataFrame:
+        if name in (_OUTBOX, _TOTALS):
+            return stack_versions(versions if name == _OUTBOX else versions[:1], name)
+        return super()._current(versions, name)
 
 
 class LedgerStore:
-    """The versions in an output folder, which continue the ledger of a data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
-        self._initial = read_ledger(spark, data_dir)
-        self._folder = versioned_output(spark, output_dir, "ledger")
-
-    def ledger(self) -> DataFrame:
-        """The latest complete ledger."""
-        latest = self._folder.latest()
-        return latest.read("ledger").select(*LEDGER) if latest else self._initial
+    """The ledger in an output folder, which begins with that of a data folder, if one is given.
 
-    def pending(self, rows: DataFrame) -> DataFrame:
-        """The rows of scans that the store does not have."""
-        if not (latest := self._folder.latest()):
-            return rows
-        return rows.join(broadcast_if_small(latest.read("scans")), SCAN, "left_anti")
-
-    def merge(self, found: DataFrame, scanned: DataFrame) -> Merge:
-        """Combine what is stored with further scans and the posts found in them.
+    Steps that are stored under one name of a ``run`` add up in its totals.
+    """
 
-        Each scan comes with the first ``version`` that took it in, which is null for the new ones.
-        """
-        inherited, earlier = self._initial, None
-        scans = scanned.select(*SCAN, F.lit(None).cast("int").alias("version")).distinct()
-        if latest := self._folder.latest():
-            rows = latest.read("ledger").withColumn("if_new", F.col("was_new"))
-            if "deferred" in latest.tables:
-                rows = rows.unionByName(latest.read("deferred"), allowMissingColumns=True)
-            inherited, earlier = (rows.where(f"captured_at IS {x}") for x in ("NULL", "NOT NULL"))
-            scans = scans.unionByName(latest.read("scans"))
-        added, scans = checkpoint_all(added_posts(found, inherited, earlier), scans)
-        announced = added if earlier is None else unseen_posts(added, earlier)
-        return Merge(inherited, added, scans, announced)
-
-    def publish(self, merge: Merge, so_far: Column | None = None, **tables: DataFrame) -> Merge:
-        """Store the merged ledger together with any tables that belong to that step.
-
-        With ``so_far``, a test of ``captured_at``, it is the ledger after those scans only. The
-        others wait in the version, and in the merge that is returned.
+    def __init__(
+        self, spark: SparkSession, data_dir: str | None, output_dir: str | None, run: str = ""
+    ):
+        self._spark, self._data_dir, self._run = spark, data_dir, run or uuid.uuid4().hex
+        self._table = LedgerFolder(spark, output_folder(spark, output_dir, "ledger"))
+
+    def ledger(self, before: datetime | None = None) -> DataFrame:
+        """The latest complete ledger, or the one that the scans before a time in UTC give."""
+        if not (latest := self._latest()):
+            return self._initial()
+        if before is None:
+            last_scans = latest.read(_TOTALS).select("page_url", "last_scan")
+            last_scans = marked_by_size(last_scans, latest.labels["page_bytes"])
+            return ledger.with_flags(self.rows(), last_scans)
+        in_time = F.expr(f"captured_at IS NULL OR captured_at < TIMESTAMP_NTZ '{before}'")
+        last_scans = large(ledger.last_scans(self.scans().where(in_time)))
+        return ledger.with_flags(self.rows().where(in_time), last_scans)
+
+    def rows(self) -> DataFrame:
+        """The stored rows with the flags that they came with, and their scans' ``captured_at``."""
+        return self._table.read().select(*_STORED)
+
+    def scans(self) -> DataFrame:
+        """Each scan that has been applied."""
+        return self._table.keys().where("captured_at IS NOT NULL").select(*SCAN).distinct()
+
+    def outbox(self, after_step: int = 0) -> DataFrame:
+        """The messages, in one scan, each with the number of the ``step`` that wrote it."""
+        return self._table.read(_OUTBOX).where(F.col("step") > after_step)
+
+    def totals(self) -> DataFrame:
+        """Each known page's ``PAGE_TOTALS`` for this run so far; no ledger row is read for them."""
+        return self._totals(self._latest()).drop("last_scan")
+
+    def pending(self, scans: DataFrame) -> DataFrame:
+        """The distinct scans among some that have not been applied."""
+        scans = scans.select(*SCAN).distinct()
+        if not (latest := self._latest()):
+            return scans
+        scans = checkpoint(scans)
+        applied = self._table.keys().where(_in_buckets_of(scans, latest)).select(*SCAN)
+        return scans.join(large(matched_around(lambda kept: kept, applied, scans)), SCAN, "anti")
+
+    @one_run()
+    def apply(
+        self,
+        found: DataFrame,
+        scanned: DataFrame,
+        announce: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Enter :meth:`pending` scans with the posts found in them; without any, store nothing.
+
+        ``announce`` makes messages of the posts that no earlier step knew. They are stored in the
+        same step, so a restart neither loses nor repeats one.
         """
-        applied = F.lit(True) if so_far is None else so_far
-        if so_far is not None:
-            columns = [name for name in LEDGER if name != "if_new"]
-            tables["deferred"] = merge.added.where(~so_far).select(*columns, "captured_at")
-        taken_by = F.when(applied, F.coalesce("version", F.lit(self._folder.next_number())))
-        tables["scans"] = merge.scans.withColumn("version", taken_by).hint("rebalance")
-        tables["ledger"] = merge_ledger(
-            merge.inherited, merge.added.where(applied), merge.scans.where(applied)
-        )
-        version = self._folder.publish(tables)
-        if _LOG.isEnabledFor(logging.INFO):
-            _LOG.info("the ledger in %s has %d rows", version.path, version.read("ledger").count())
-        return merge._replace(scans=version.read("scans"))
-
-    def across_versions(self, name: str) -> DataFrame:
-        """A table from all the versions that have it, each row with its ``version``."""
-        return stack_versions(self._folder.versions(), name)
+        found, scans = checkpoint_all(ledger.with_digests(found), scanned.select(*SCAN).distinct())
+        latest = self._latest()
+        if latest and scans.isEmpty():
+            return
+        known = self._known(scans, latest)
+        added = checkpoint(ledger.added_posts(found, known))
+        outbox = announce and checkpoint(announce(added.where("NOT was_known")))
+        events = [
+            scans.withColumn("scans", F.lit(1)),
+            found.selectExpr(*SCAN, "capture_id", "pos_in_pg", "1 AS posts_seen").distinct(),
+        ]
+        self._store(latest, known, added, added.where("was_known"), scans, outbox, events)
+
+    @one_run()
+    def take_over(self, history: DataFrame) -> None:
+        """Enter rows from before any scan. They replace the stored rows of the same posts."""
+        rows, latest = checkpoint(ledger.with_digests(history)), self._latest()
+        self._store(latest, self._known(rows, latest), rows, rows, rows.select(*SCAN), None, [])
+
+    def _store(
+        self,
+        latest: Version | None,
+        known: DataFrame,
+        entering: DataFrame,
+        rivals: DataFrame,
+        covered: DataFrame,
+        outbox: DataFrame | None,
+        events: list[DataFrame],
+    ) -> None:
+        """Write ``entering``, of which the ``rivals`` may replace or join stored rows."""
+        written, replaced_rows = [entering], 0
+        events = [*events, _as_events(entering, 1), self._totals(latest, known)]
+        if not latest:
+            written.append(known)
+        elif not rivals.isEmpty():
+            posts = large(rivals.select("digest").distinct())
+            losers = ledger.known_digests(known, rivals).join(posts, "digest").select(*SCAN)
+            rewritten = losers.union(rivals.select(*SCAN)).distinct()
+            old = checkpoint(matched_around(lambda rows: rows, known, rewritten))
+            written.append(old.join(posts, "digest", "left_anti"))
+            events.append(_as_events(old.join(posts, "digest"), -1))
+            covered, replaced_rows = covered.union(old.select(*SCAN)), old.count()
+        if outbox is None:
+            outbox = self._spark.createDataFrame([], MESSAGE).limit(0)
+        events.append(outbox.selectExpr("page_url", "1 AS messages"))
+
+        rows = reduce(DataFrame.union, (part.select(*_STORED) for part in written))
+        before = latest.labels if latest else {"buckets": _buckets_for(rows), "ledger_rows": 0}
+        bucket = _bucket(before["buckets"])
+        sums = {"ledger_rows": "ledger_rows", "page_bytes": "octet_length(page_url) + 64"}
+        sums = [F.expr(f"nvl(sum({value}), 0)").alias(name) for name, value in sums.items()]
+        tables = {
+            ROWS: Output(rows.select("*", bucket), totals=[F.count("*").alias("rows_written")]),
+            _OUTBOX: outbox.withColumn("step", F.lit(self._table.folder.next_number())),
+            _TOTALS: Output(_summed(events), totals=sums),
+        }
+
+        def confirm(version: Version) -> None:
+            stored = before["ledger_rows"] - replaced_rows + version.labels["rows_written"]
+            if stored != version.labels["ledger_rows"]:
+                raise RuntimeError(f"the totals in {version.path} disagree with its {stored} rows")
+
+        keys, labels = covered.select("*", bucket), {"buckets": before["buckets"], "run": self._run}
+        version = self._table.replace(keys, tables, confirm=confirm, **labels)
+        _LOG.info("the ledger in %s has %d rows", version.path, version.labels["ledger_rows"])
+
+    def _known(self, pages: DataFrame, latest: Version | None) -> DataFrame:
+        """The rows in the buckets of some pages or, if none is stored yet, all inherited rows."""
+        if latest:
+            return self._table.read().where(_in_buckets_of(pages, latest))
+        return checkpoint(ledger.with_digests(self._initial()))
+
+    def _totals(self, latest: Version | None, inherited: DataFrame | None = None) -> DataFrame:
+        if not latest:
+            totals = _summed([_as_events(inherited or ledger.with_digests(self._initial()), 1)])
+        elif latest.labels["run"] == self._run:
+            return latest.read(_TOTALS)
+        else:
+            totals = latest.read(_TOTALS)
+        nothing_yet = dict.fromkeys(RUN_TOTALS, F.lit(0).cast("long"))
+        return totals.withColumns({**nothing_yet, "ledger_before": F.col("ledger_rows")})
+
+    def _initial(self) -> DataFrame:
+        if self._data_dir is None:
+            return self._spark.createDataFrame([], SCHEMAS["post_ledger"]).limit(0)
+        return read_ledger(self._spark, self._data_dir)
+
+    def _latest(self) -> Version | None:
+        return self._table.folder.latest()
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.hash("page_url"), F.lit(buckets)).alias("bucket")
+
+
+def _buckets_for(rows: DataFrame) -> int:
+    return min(max(rows.count() // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+
+
+def _in_buckets_of(pages: DataFrame, version: Version) -> Column:
+    touched = pages.select(_bucket(version.labels["buckets"])).distinct().collect()
+    return F.col("bucket").isin([row["bucket"] for row in touched])
+
+
+def _as_events(rows: DataFrame, sign: int) -> DataFrame:
+    """What rows do to their pages' totals as they enter the ledger or, negated, leave it."""
+    counts = f"{sign} AS new_posts", f"{sign} AS ledger_rows"
+    return rows.selectExpr(*SCAN, *counts, f"if(if_new = 1, {sign}, 0) AS flagged_new")
+
+
+def _summed(events: list[DataFrame]) -> DataFrame:
+    """Add up earlier totals and changes to them. Only the flags of a page's last scan stand."""
+    events = [part.withColumnRenamed("last_scan", "captured_at") for part in events]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events)
+    rows = rows.withColumns({name: F.lit(0) for name in PAGE_TOTALS if name not in rows.columns})
+    sums = {name: F.expr(f"nvl(sum({name}), 0)").alias(name) for name in PAGE_TOTALS}
+    by_scan = rows.groupBy(*SCAN).agg(*sums.values())
+    sums["flagged_new"] = F.max_by("flagged_new", F.struct("captured_at")).alias("flagged_new")
+    return by_scan.groupBy("page_url").agg(*sums.values(), F.max("captured_at").alias("last_scan"))

@@ -1,8 +1,6 @@
 """Jobs that follow competitors' social pages."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfdrift.analytics import matching, social
@@ -10,14 +8,33 @@ from shelfdrift.extraction import explode_cards
 from shelfdrift.functions.dates import week_of
 from shelfdrift.functions.posts import headline
 from shelfdrift.operators import ledger, posts
-from shelfdrift.plans.inputs import prices_by_date
-from shelfdrift.plans.ledger_store import LedgerStore, Merge
+from shelfdrift.operators.joins import broadcast_if_small, large
+from shelfdrift.plans.inputs import prices_by_date, read_watchlist
+from shelfdrift.plans.ledger_store import PAGE_TOTALS, LedgerStore
+from shelfdrift.sources.ledgers import read_ledger
+from shelfdrift.sources.published import PublishedFolder
 from shelfdrift.sources.settings import read_settings
-from shelfdrift.sources.tables import read_for_parsing, read_ledger, read_table
-from shelfdrift.sources.versions import versioned_output
-from shelfdrift.sources.workspace import checkpoint
+from shelfdrift.sources.tables import read_for_parsing, read_table
+from shelfdrift.sources.workspace import as_table, checkpoint, one_run, output_folder
 
-_WEEKLY_TOTALS = "week date, scans bigint, added bigint, ledger_rows bigint, flagged_new bigint"
+
+def social_monitor_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the monitor, and store and return its totals for each page and, with a null page, in all.
+
+    A run lasts until its totals are published under ``ledger_totals/``, so one that is stopped and
+    started again reports what an undisturbed one would.
+    """
+    output_dir = output_folder(spark, output_dir, "ledger")
+    report = PublishedFolder(spark, output_dir, "ledger_totals")
+    store = _monitor(spark, data_dir, output_dir, run=f"after {report.edition()}")
+    watched = posts.watched_pages(read_watchlist(spark, data_dir))
+    pages = store.totals().unionByName(watched, allowMissingColumns=True)
+    sums = [F.expr(f"nvl(sum({name}), 0)").alias(name) for name in PAGE_TOTALS]
+    overall = pages.agg(F.lit(None).cast("string"), *sums)
+    totals = pages.groupBy("page_url").agg(*sums).union(overall)
+    return report.publish({"totals": totals}).read("totals")
 
 
 def social_post_monitor(
@@ -32,7 +49,7 @@ def social_post_monitor(
 
 def post_digest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the monitor and return its outbox: a message for each scan that found new posts."""
-    return _monitor(spark, data_dir, output_dir).across_versions("outbox").drop("version")
+    return _monitor(spark, data_dir, output_dir).outbox().drop("step")
 
 
 def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +63,11 @@ def resolve_post_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _posts(spark, data_dir).select(*dates).distinct()
 
 
+@one_run()
 def merge_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge scanned articles into the stored ledger, flagging posts never seen before."""
     store = LedgerStore(spark, data_dir, output_dir)
-    store.publish(_merge_articles(spark, data_dir, store))
+    store.apply(*_pending_posts(spark, data_dir, store))
     return store.ledger()
 
 
@@ -61,42 +79,32 @@ def unseen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each scanned page's last scan would announce, with a headline for each post."""
     known, scans = read_ledger(spark, data_dir), read_table(spark, data_dir, "raw_posts")
-    merged = ledger.merge_ledger(known, ledger.added_posts(_posts(spark, data_dir), known), scans)
-    announced = ledger.select_new_posts(merged, scans)
+    added = ledger.added_posts(checkpoint(_posts(spark, data_dir)), known)
+    announced = ledger.select_new_posts(ledger.merge_ledger(known, added, scans), scans)
     return announced.withColumn("headline", headline(F.col("post_text")))
 
 
+@one_run()
 def ledger_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a complete ledger version for each week of scans, and report every week's totals.
+    """Store a version of the ledger for each week of scans, and report every week's totals.
 
-    A late scan makes its week and all later ones be stored again.
+    A late scan corrects the totals of its week and all later ones. ``LedgerStore.ledger(before)``
+    gives the complete ledger as of the end of any week.
     """
     store = LedgerStore(spark, data_dir, output_dir)
-    merge = _merge_articles(spark, data_dir, store)
-    scan_week = week_of(F.col("captured_at").cast("date")).alias("week")
-    complete = F.when(F.count("version") == F.count("*"), F.max("version")).alias("version")
-    weeks = sorted(merge.scans.groupBy(scan_week).agg(complete).collect())
-    if not weeks:
-        return spark.createDataFrame([], _WEEKLY_TOTALS)
-    if due := _weeks_to_store(weeks):
-        settled = F.when(scan_week < due[0], F.col("version"))
-        merge = merge._replace(scans=merge.scans.withColumn("version", settled))
-    for week in due:
-        merge = store.publish(merge, so_far=scan_week <= week)
-    totals = merge.scans.groupBy(scan_week).agg(F.count("*").alias("scans"), complete)
-    added = merge.added.groupBy(scan_week).agg(F.count("*").alias("added"))
-    sizes = store.across_versions("ledger").groupBy("version")
-    sizes = sizes.agg(
-        F.count("*").alias("ledger_rows"), F.count_if(F.col("if_new") == 1).alias("flagged_new")
-    )
-    totals = totals.join(added, "week", "left").join(sizes, "version", "left")
-    return totals.drop("version").fillna(0)
+    week = week_of(F.col("captured_at").cast("date"))
+    pending = _pending_posts(spark, data_dir, store)
+    found, scans = (rows.withColumn("week", week) for rows in pending)
+    found = as_table(found.hint("rebalance", "week"), ["week"])
+    for (monday,) in sorted(scans.select("week").distinct().collect()) or [(None,)]:
+        store.apply(*(rows.where(F.col("week") == F.lit(monday)) for rows in (found, scans)))
+    return ledger.weekly_totals(store.rows(), store.scans())
 
 
 def compact_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a copy of the ledger with one row per post and text; the ledger stays as it is."""
     compacted = ledger.compact_ledger(LedgerStore(spark, data_dir, output_dir).ledger())
-    folder = versioned_output(spark, output_dir, "compacted_ledger")
+    folder = PublishedFolder(spark, output_dir, "compacted_ledger")
     return folder.publish({"posts": compacted}).read("posts")
 
 
@@ -123,7 +131,7 @@ def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_and_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each competitor's weekly social activity beside its offers on the shelf."""
     known = read_ledger(spark, data_dir)
-    added = checkpoint(ledger.added_posts(_posts(spark, data_dir), known))
+    added = checkpoint(ledger.added_posts(checkpoint(_posts(spark, data_dir)), known))
     every_post = known.unionByName(added, allowMissingColumns=True)
     return social.posts_and_promotions(every_post, prices_by_date(spark, data_dir))
 
@@ -136,26 +144,25 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.to_posts(_articles(spark, data_dir), read_settings(spark, data_dir))
 
 
-def _monitor(spark: SparkSession, data_dir: str, output_dir: str | None) -> LedgerStore:
-    store = LedgerStore(spark, data_dir, output_dir)
+@one_run()
+def _monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None, run: str = ""
+) -> LedgerStore:
+    store, sites = LedgerStore(spark, data_dir, output_dir, run), read_settings(spark, data_dir)
+    watched = large(posts.watched_pages(read_watchlist(spark, data_dir)))
+    wanted = store.pending(read_table(spark, data_dir, "social_captures")).join(watched, "page_url")
     captures = read_for_parsing(spark, data_dir, "social_captures")
-    watchlist, sites = read_table(spark, data_dir, "watchlist"), read_settings(spark, data_dir)
-    pages = posts.watched_social_pages(store.pending(captures), watchlist, sites)
+    pages = posts.parse_social_pages(captures, wanted, sites)
     pages = checkpoint(pages.dropDuplicates(["capture_id"]))
-    merge = store.merge(posts.to_posts(explode_cards(pages), sites), scanned=pages)
-    store.publish(merge, outbox=posts.post_digest(merge.announced, pages))
+    found = posts.to_posts(explode_cards(pages), sites)
+    store.apply(found, pages, announce=lambda new: posts.post_digest(new, pages))
     return store
 
 
-def _merge_articles(spark: SparkSession, data_dir: str, store: LedgerStore) -> Merge:
-    articles = store.pending(_articles(spark, data_dir))
-    return store.merge(posts.to_posts(articles, read_settings(spark, data_dir)), scanned=articles)
-
-
-def _weeks_to_store(weeks: list[Row]) -> list[date]:
-    """The weeks from the first one on that has no complete version of its own."""
-    versions = [row["version"] for row in weeks]
-    for place, version in enumerate(versions):
-        if version is None or any(later and later <= version for later in versions[place + 1 :]):
-            return [row["week"] for row in weeks[place:]]
-    return []
+def _pending_posts(
+    spark: SparkSession, data_dir: str, store: LedgerStore
+) -> tuple[DataFrame, DataFrame]:
+    """The posts of the scans that the store lacks, and those scans."""
+    scans = broadcast_if_small(store.pending(read_table(spark, data_dir, "raw_posts")))
+    articles = _articles(spark, data_dir).join(scans, ledger.SCAN, "left_semi")
+    return posts.to_posts(articles, read_settings(spark, data_dir)), scans
