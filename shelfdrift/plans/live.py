@@ -2,16 +2,18 @@
 
 Given ``arrivals``, a job takes in the files that have landed in that folder since it last ran with
 the same ``output_dir``; with ``every``, such as ``5 minutes``, it keeps running. Without
-``arrivals`` it builds its table by replaying the data folder's stored table.
+``arrivals`` it builds its table by replaying the data folder's stored table, or its archive.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfdrift.operators.listings import pool_listings
-from shelfdrift.plans.inputs import read_brands
+from shelfdrift.plans.inputs import read_brands, read_watchlist
+from shelfdrift.plans.ledger_store import LedgerStore
+from shelfdrift.plans.outputs import listing_archive
+from shelfdrift.sources import files
 from shelfdrift.sources.settings import read_settings
-from shelfdrift.sources.tables import read_ledger, read_table
-from shelfdrift.sources.workspace import output_folder
+from shelfdrift.sources.workspace import one_run, output_folder
 from shelfdrift.streaming import new_posts, runtime
 from shelfdrift.streaming.capture_ingest import follow_cards, read_cards
 from shelfdrift.streaming.offer_share import follow_offer_share, read_offer_share
@@ -29,11 +31,13 @@ def stream_new_posts(
     """Announce each competitor post once, the first time it is seen, across restarts."""
     output_dir = output_folder(spark, output_dir, "new-posts")
     articles = _stream(spark, data_dir, "raw_posts", output_dir, arrivals)
-    ledger, sites = read_ledger(spark, data_dir), read_settings(spark, data_dir)
+    ledger = LedgerStore(spark, data_dir, output_dir).ledger()
+    sites = read_settings(spark, data_dir)
     new_posts.follow_new_posts(articles, ledger, sites, output_dir, every).awaitTermination()
     return new_posts.read_new_posts(spark, output_dir)
 
 
+@one_run()
 def stream_post_messages(
     spark: SparkSession,
     data_dir: str,
@@ -44,8 +48,8 @@ def stream_post_messages(
     """Turn arriving social pages into messages that announce each new post once; list the posts."""
     output_dir = output_folder(spark, output_dir, "post-messages")
     captures = _stream(spark, data_dir, "social_captures", output_dir, arrivals)
-    watchlist, ledger = read_table(spark, data_dir, "watchlist"), read_ledger(spark, data_dir)
-    sites = read_settings(spark, data_dir)
+    ledger = LedgerStore(spark, data_dir, output_dir).ledger()
+    watchlist, sites = read_watchlist(spark, data_dir), read_settings(spark, data_dir)
     query = new_posts.follow_post_messages(captures, watchlist, ledger, sites, output_dir, every)
     query.awaitTermination()
     return new_posts.read_message_items(spark, output_dir)
@@ -61,7 +65,7 @@ def stream_capture_ingest(
     """Turn shop pages into priced, brand-tagged cards as they arrive, each exactly once."""
     output_dir = output_folder(spark, output_dir, "cards")
     captures = _stream(spark, data_dir, "shop_captures", output_dir, arrivals)
-    watchlist, brands = read_table(spark, data_dir, "watchlist"), read_brands(spark, data_dir)
+    watchlist, brands = read_watchlist(spark, data_dir), read_brands(spark, data_dir)
     sites = read_settings(spark, data_dir)
     follow_cards(captures, watchlist, brands, sites, output_dir, every).awaitTermination()
     return read_cards(spark, output_dir)
@@ -115,4 +119,10 @@ def _stream(
 ) -> DataFrame:
     if arrivals:
         return runtime.arriving_files(spark, arrivals, table)
-    return runtime.replay_table(spark, data_dir, table, f"{output_dir}/replay")
+    archive = listing_archive(spark, data_dir, table.removesuffix("_listings"))
+    parts_dir = f"{output_dir}/replay"
+    if versions := archive.live_versions():
+        size = sum(files.size_in_bytes(spark, version.path) for version in versions)
+        fetch = ["source", "snapshot_date", "capture_id"]
+        return runtime.replay_rows(archive.read(), fetch, size, table, parts_dir)
+    return runtime.replay_table(spark, data_dir, table, parts_dir)

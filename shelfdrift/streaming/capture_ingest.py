@@ -34,7 +34,7 @@ def follow_cards(
     """
     columns = StructType.fromDDL(_SCHEMA).names
 
-    def priced_cards(parsed: DataFrame, _: int) -> dict[str, DataFrame]:
+    def priced_cards(parsed: DataFrame) -> dict[str, DataFrame]:
         cards = explode_cards(watched(checkpoint(parsed), watchlist))
         return {"cards": tag_brands(with_prices(cards), brands).select(*columns)}
 

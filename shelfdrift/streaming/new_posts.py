@@ -5,28 +5,25 @@ first batch, so no later batch reads the ledger; posts that others add to the le
 seen.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfdrift.extraction import explode_cards
 from shelfdrift.operators import posts as social
 from shelfdrift.operators.joins import large
-from shelfdrift.operators.ledger import IDENTITY, LEDGER
+from shelfdrift.operators.ledger import IDENTITY, LEDGER, with_digests
 from shelfdrift.sources.settings import SiteSettings
 from shelfdrift.sources.versions import VersionedFolder
 from shelfdrift.sources.workspace import checkpoint
 from shelfdrift.streaming.repeats import thin_repeats
-from shelfdrift.streaming.runtime import append_rows, read_appended
+from shelfdrift.streaming.runtime import append_rows, has_begun, read_appended, write_files
 
 _POST = (
     "page_url string, post_text string, post_date_refined date, post_url string, "
     "post_date string, report_time timestamp_ntz"
 )
-_MESSAGE = (
-    "capture_id bigint, page_url string, page string, cover_url string, new_posts bigint, "
-    "items_html string"
-)
+_KNOWN = "digest binary, captured_at timestamp_ntz"
 
 
 def follow_new_posts(
@@ -42,13 +39,24 @@ def follow_new_posts(
     The state grows for ever. ``forget_after``, such as ``90 days``, bounds it at a price: older
     scans are ignored, and a post that is still shown by then is announced again.
     """
-    known = _KnownPosts(ledger, output_dir)
-
-    def new_posts(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        return {"posts": _as_ledger_rows(known.unseen(checkpoint(batch), batch_id))}
-
-    first = known.first_sightings(social.to_posts(articles, sites), forget_after)
-    return append_rows(first, output_dir, new_posts, every)
+    spark, digests = articles.sparkSession, _stored_digests(ledger, output_dir)
+
+    def start(sightings: DataFrame, interval: str | None) -> StreamingQuery:
+        known = spark.readStream.schema(_KNOWN).parquet(digests)
+        rows = sightings.unionByName(known, allowMissingColumns=True)
+        if forget_after:
+            rows = rows.withColumn("seen_at", F.col("captured_at").cast("timestamp"))
+            rows = rows.withWatermark("seen_at", forget_after)
+        once = rows.dropDuplicatesWithinWatermark if forget_after else rows.dropDuplicates
+        new = once(["digest"]).where("post_text IS NOT NULL")
+        return write_files(_as_ledger_rows(new), output_dir, "posts", interval)
+
+    posts = with_digests(social.to_posts(articles, sites))
+    if not has_begun(spark, output_dir):
+        # Which of a batch's equal rows survives is open, so the ledger gets a batch to itself.
+        no_posts = spark.readStream.schema(posts.schema).parquet(f"{digests}/none-*")
+        start(no_posts, None).awaitTermination()
+    return start(thin_repeats(posts, ["digest"]), every)
 
 
 def follow_post_messages(
@@ -61,37 +69,42 @@ def follow_post_messages(
 ) -> StreamingQuery:
     """Store the new posts of captured pages, and a message for each capture that announces some.
 
-    Of the captures in one batch, the earliest announces a post. The state only tells which posts
-    are new, so the batch also brings all its sightings to choose from.
+    Each watched page is parsed once. One aggregation keeps a post's earliest sighting with the
+    first and last batch that had it; the post is new if those are the same. Its partial step runs
+    before the shuffle, so a post that is seen very often burdens no task.
     """
-    known = _KnownPosts(ledger, output_dir)
-
-    def messages(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        batch = checkpoint(batch)
-        new = known.unseen(batch.where("post_text IS NULL"), batch_id)
-        sightings = batch.where("post_text IS NOT NULL").join(large(new), "digest", "left_semi")
-        first = F.min_by(F.struct("*"), F.struct("captured_at", "capture_id", "pos_in_pg"))
-        announced = checkpoint(sightings.groupBy("digest").agg(first.alias("one")).select("one.*"))
+
+    def messages(batch: DataFrame) -> dict[str, DataFrame]:
+        announced = checkpoint(batch)
         head = ["capture_id", "page_url", F.col("page_name").alias("page"), "cover_url"]
         outbox = announced.groupBy(*head).agg(*social.message_content())
         return {"posts": _as_ledger_rows(announced), "outbox": outbox}
 
-    pages = social.watched_social_pages(captures, watchlist, sites)
+    pages = social.parse_social_pages(captures, social.watched_pages(watchlist), sites)
     articles = explode_cards(pages.withColumn("page_name", social.page_name()))
     posts = social.to_posts(articles, sites, "page_name", "cover_url")
-    first = known.first_sightings(posts).select("digest", "capture_id")
-    both = posts.select("*", _digest()).unionByName(first, allowMissingColumns=True)
-    return append_rows(both, output_dir, messages, every)
+    sightings = with_digests(posts).select(
+        "digest", F.current_timestamp().alias("batch"), F.struct(*posts.columns).alias("post")
+    )
+    reader = captures.sparkSession.readStream.schema(_KNOWN)
+    known = reader.parquet(_stored_digests(ledger, output_dir))
+    rows = sightings.union(known.select("digest", F.timestamp_seconds(F.lit(0)), F.lit(None)))
+    order = F.struct("post.captured_at", "post.capture_id", "post.pos_in_pg")
+    firsts = rows.groupBy("digest").agg(
+        F.min_by("post", order).alias("post"), (F.min("batch") == F.max("batch")).alias("is_new")
+    )
+    new = firsts.where("is_new AND post IS NOT NULL").select("post.*")
+    return append_rows(new, output_dir, messages, every)
 
 
 def read_new_posts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The posts announced so far."""
-    return read_appended(spark, output_dir, "posts", _POST)
+    """The posts that :func:`follow_new_posts` has announced so far."""
+    return spark.read.schema(_POST).parquet(f"{output_dir}/posts")
 
 
 def read_outbox(spark: SparkSession, output_dir: str) -> DataFrame:
     """The messages of :func:`follow_post_messages` so far."""
-    return read_appended(spark, output_dir, "outbox", _MESSAGE)
+    return read_appended(spark, output_dir, "outbox", social.MESSAGE)
 
 
 def read_message_items(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -103,36 +116,11 @@ def read_message_items(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-class _KnownPosts:
-    """The digests of the ledger as it was when the stream first started."""
-
-    def __init__(self, ledger: DataFrame, output_dir: str):
-        folder = VersionedFolder(ledger.sparkSession, f"{output_dir}/known")
-        digests = ledger.groupBy(_digest()).agg(F.max("report_time").alias("captured_at"))
-        self._stored = folder.latest() or folder.publish({"digests": digests})
-        self._schema = digests.schema
-
-    def first_sightings(self, posts: DataFrame, forget_after: str | None = None) -> DataFrame:
-        """A stream with one row per ``digest``, the ledger's included; see :meth:`unseen`."""
-        reader = posts.sparkSession.readStream.schema(self._schema)
-        rows = thin_repeats(posts.select("*", _digest()), ["digest"]).unionByName(
-            reader.parquet(f"{self._stored.path}/digests"), allowMissingColumns=True
-        )
-        if not forget_after:
-            return rows.dropDuplicates(["digest"])
-        timed = rows.withColumn("seen_at", F.col("captured_at").cast("timestamp"))
-        timed = timed.withWatermark("seen_at", forget_after)
-        return timed.dropDuplicatesWithinWatermark(["digest"])
-
-    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The first sightings that are not the ledger's, which only the first batch can have."""
-        if batch_id:
-            return batch
-        return batch.join(large(self._stored.read("digests")), "digest", "left_anti")
-
-
-def _digest() -> Column:
-    return F.unhex(F.sha2(F.to_json(F.struct(*IDENTITY)), 256)).alias("digest")
+def _stored_digests(ledger: DataFrame, output_dir: str) -> str:
+    """The folder with the digests of the ledger as it was when the stream first started."""
+    folder = VersionedFolder(ledger.sparkSession, f"{output_dir}/known")
+    digests = with_digests(ledger).groupBy("digest").agg(F.max("report_time").alias("captured_at"))
+    return f"{(folder.latest() or folder.publish({'digests': digests})).path}/digests"
 
 
 def _as_ledger_rows(posts: DataFrame) -> DataFrame:

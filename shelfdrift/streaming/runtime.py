@@ -1,31 +1,30 @@
-"""File sources and the two kinds of exactly-once sink that the streaming jobs use."""
+"""File sources and the exactly-once sinks that the streaming jobs use."""
 
 import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfdrift.operators.joins import broadcast_if_small
 from shelfdrift.sources import files
-from shelfdrift.sources.keyed import KeyedFolder
+from shelfdrift.sources.keyed import GrowingFolder, KeyedFolder
 from shelfdrift.sources.schemas import SCHEMAS
 from shelfdrift.sources.tables import read_table, table_path, worthwhile_tasks
 from shelfdrift.sources.versions import Output, VersionedFolder, stack_versions
+from shelfdrift.sources.workspace import one_run
 
 # Bounds a batch, and with it the rows that any one key can send to one task.
 FILES_PER_BATCH = 1000
-# An updated table's newest versions are compacted when a reader would have to combine this many.
-MAX_LIVE_VERSIONS = 16
 # An updated table whose key starts with this column lies in a folder for each of its values.
 BUCKET = "bucket"
 BUCKETS = 256
 _BYTES_PER_STATE_PARTITION = 4 * 1024 * 1024
 _BYTES_PER_FILE = 128 * 1024 * 1024
 
-# Takes a batch and its number; returns the rows to append by table name.
-Append = Callable[[DataFrame, int], dict[str, DataFrame]]
+# Takes a batch; returns the rows to append by table name.
+Append = Callable[[DataFrame], dict[str, DataFrame]]
 # Takes a batch and the stored table; returns the keys it touched and their new rows by table name.
 Update = Callable[[DataFrame, KeyedFolder], tuple[DataFrame, dict[str, DataFrame]]]
 
@@ -46,37 +45,61 @@ def replay_table(
     The table's files are cut into even parts in ``parts_dir``, which records them. A later run cuts
     only the files that were added or changed since, and the stream goes on with those.
     """
-    rows, parts = read_table(spark, data_dir, table), VersionedFolder(spark, parts_dir)
     size = files.size_in_bytes(spark, table_path(data_dir, table))
+    marks = [f"_metadata.file_{mark}" for mark in ("path", "size", "modification_time")]
+    return replay_rows(read_table(spark, data_dir, table), marks, size, table, parts_dir, batches)
+
+
+@one_run()
+def replay_rows(
+    rows: DataFrame, origin: Sequence[str], size: int, table: str, parts_dir: str, batches: int = 3
+) -> DataFrame:
+    """Stream rows of about ``size`` stored bytes, but for those whose ``origin`` was cut before."""
+    spark = rows.sparkSession
+    parts = VersionedFolder(spark, parts_dir)
     per_batch = max(worthwhile_tasks(spark, size // batches), size // batches // _BYTES_PER_FILE)
-    marks = (f"_metadata.file_{mark}" for mark in ("path", "size", "modification_time"))
-    uncut = rows.select("*", F.struct(*marks).alias("file"))
+    uncut = rows.select("*", F.to_json(F.struct(*origin), {"timeZone": "UTC"}).alias("origin"))
     if started := parts.latest():
-        cut = broadcast_if_small(stack_versions(parts.versions(), "files"))
-        uncut = uncut.join(cut, "file", "left_anti")
+        cut = broadcast_if_small(stack_versions(parts.versions(), "origins").select("origin"))
+        uncut = uncut.join(cut, "origin", "left_anti")
     if (count := uncut.count()) or not started:
         even = {"maxRecordsPerFile": str(math.ceil(count / batches / per_batch))}
-        cut = uncut.select("file").distinct()
-        parts.publish({table: Output(uncut.drop("file"), options=even), "files": cut})
+        cut = uncut.select("origin").distinct()
+        parts.publish({table: Output(uncut.drop("origin"), options=even), "origins": cut})
     session, per_batch = _sized_for(spark, size), min(per_batch, FILES_PER_BATCH)
     return arriving_files(session, f"{parts_dir}/v*/{table}", table, per_batch)
 
 
+def write_files(rows: DataFrame, output_dir: str, name: str, every: str | None) -> StreamingQuery:
+    """Append the rows to a Parquet folder through Spark's file sink.
+
+    Its log of committed files compacts itself, so any Spark job can read the folder as it is, and
+    opens only a few log files however many batches there have been.
+    """
+    writer = rows.writeStream.format("parquet")
+    return _triggered(writer, output_dir, every).start(f"{output_dir}/{name}")
+
+
+def has_begun(spark: SparkSession, output_dir: str) -> bool:
+    """Whether the stream of an output folder has completed a batch."""
+    return any(map(str.isdigit, files.child_names(spark, f"{output_dir}/progress/commits")))
+
+
 def append_rows(
     rows: DataFrame, output_dir: str, append: Append, every: str | None
 ) -> StreamingQuery:
     """After every batch, add to the tables that :func:`read_appended` reads, to all at once."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _batches(batch.sparkSession, output_dir).publish(append(batch, batch_id), batch=batch_id)
+        _batches(batch.sparkSession, output_dir).append(append(batch), batch=batch_id)
 
     return _start(rows, output_dir, store, every)
 
 
 def read_appended(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
     """Some columns of what :func:`append_rows` has stored in complete batches."""
-    paths = [f"{version.path}/{name}" for version in _batches(spark, output_dir).versions()]
-    return spark.read.schema(schema).parquet(*paths)
+    table, nothing = _batches(spark, output_dir), spark.createDataFrame([], schema)
+    return table.read(name).select(*nothing.columns) if table.folder.latest() else nothing
 
 
 def update_rows(
@@ -87,8 +110,6 @@ def update_rows(
     def store(batch: DataFrame, batch_id: int) -> None:
         table = _updated_table(batch.sparkSession, output_dir, key)
         table.replace(*update(batch, table), batch=batch_id)
-        if len(table.live_versions()) >= MAX_LIVE_VERSIONS:
-            table.compact(max_ratio=2)
 
     return _start(rows, output_dir, store, every)
 
@@ -111,8 +132,8 @@ def in_buckets_of(rows: DataFrame) -> Column:
     return F.col(BUCKET).isin([row[BUCKET] for row in rows.select(BUCKET).distinct().collect()])
 
 
-def _batches(spark: SparkSession, output_dir: str) -> VersionedFolder:
-    return VersionedFolder(spark, f"{output_dir}/table")
+def _batches(spark: SparkSession, output_dir: str) -> GrowingFolder:
+    return GrowingFolder(spark, f"{output_dir}/table")
 
 
 def _updated_table(spark: SparkSession, output_dir: str, key: Sequence[str]) -> KeyedFolder:
@@ -122,25 +143,28 @@ def _updated_table(spark: SparkSession, output_dir: str, key: Sequence[str]) ->
 def _start(
     rows: DataFrame, output_dir: str, store: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Run at the interval ``every``, or without one until the files at hand are done.
-
-    Each version records its batch, so a batch that Spark repeats after a stop is stored only once.
-    """
+    """Each version records its batch, so one that Spark repeats after a stop is stored once."""
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
-        latest = _batches(batch.sparkSession, output_dir).latest()
+        latest = _batches(batch.sparkSession, output_dir).folder.latest()
         if latest and latest.labels["batch"] == batch_id:
             # The batch must still run, since that is what saves the stream's own state.
             batch.write.format("noop").mode("append").save()
         else:
             # A stateful stream turns this off for its own plan, which its batches would inherit.
             batch.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
-            store(batch, batch_id)
+            with one_run(made):
+                store(batch, batch_id)
+
+    adaptive, made = rows.sparkSession.conf.get("spark.sql.adaptive.enabled"), set()
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_once)
+    return _triggered(writer, output_dir, every).start()
+
 
-    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled")
+def _triggered(writer: DataStreamWriter, output_dir: str, every: str | None) -> DataStreamWriter:
+    """Run at the interval ``every``, or without one until the files at hand are done."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(store_once).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{output_dir}/progress").start()
+    return writer.trigger(**trigger).option("checkpointLocation", f"{output_dir}/progress")
 
 
 def _sized_for(spark: SparkSession, size_in_bytes: int) -> SparkSession:
