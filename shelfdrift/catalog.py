@@ -1,7 +1,8 @@
-"""All jobs by name."""
+"""All jobs, and all commands that look after an output folder, by name."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,14 +16,21 @@ from shelfdrift.plans import (
     pricing,
     quality,
     social,
+    upkeep,
     weekly,
 )
 
 _AREAS = (weekly, captures, listings, history, quality, pricing, assortment, social, live, learning)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for area in _AREAS
-    for name, job in vars(area).items()
-    if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = _public_functions(*_AREAS)
+UPKEEP = _public_functions(upkeep)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from shelfdrift.catalog import JOBS
+from shelfdrift.catalog import JOBS, UPKEEP
 from shelfdrift.extraction import PageSpec
 from shelfdrift.profiles import ALL_PROFILES
 from shelfdrift.session import get_session
@@ -22,6 +22,13 @@ def page_spec(path: str) -> PageSpec:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+_COMMANDS = JOBS | UPKEEP
+# What a command's first parameter after the session stands for.
+_SUBJECTS = {
+    "data_dir": "folder that holds the input tables",
+    "output_dir": "folder that holds the stored tables",
+    "sheet": "CSV file, or folder of such files",
+}
 # A job offers the options that are among its parameters.
 _OPTIONS = {
     "output_dir": {"required": True, "help": "folder for stored tables; reuse it to continue"},
@@ -39,12 +46,13 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="shelfdrift", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="folder that holds the input tables")
+        _, subject, *options = inspect.signature(job).parameters
+        command.add_argument(subject, help=_SUBJECTS[subject])
         command.add_argument("--result", help="write the result to this new Parquet folder")
-        for option in list(inspect.signature(job).parameters)[2:]:
+        for option in options:
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[option])
     return parser
@@ -53,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job, and write its result or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, destination = JOBS[options.pop("job")], options.pop("result")
+    job, destination = _COMMANDS[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfdrift").setLevel(logging.INFO)
     result = job(get_session(), **options)

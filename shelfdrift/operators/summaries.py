@@ -32,6 +32,18 @@ DIGEST_HEADINGS = {
 }
 
 
+def tally(changes: DataFrame, scope: Sequence[str] = SHOP) -> DataFrame:
+    """A much shorter change log with the same summaries: two rows per keyword and kind at most."""
+    kept = (F.max(name).alias(name) for name in ("own_brand", "report_time_from", "report_time_to"))
+    groups = changes.groupBy(*scope, *REPORT_ORDER, F.isnull("own_brand").alias("is_other"))
+    return groups.agg(*kept, F.sum("copies").alias("copies")).drop("is_other")
+
+
+def change_counts(changes: DataFrame) -> DataFrame:
+    """Own-brand and competitor changes per shop."""
+    return changes.groupBy(*SHOP).agg(*_own_and_other())
+
+
 def changes_by_keyword(changes: DataFrame) -> DataFrame:
     """Own-brand and competitor changes per shop, keyword and kind."""
     return changes.groupBy(*SHOP, *REPORT_ORDER).agg(*_own_and_other())

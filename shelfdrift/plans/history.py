@@ -16,9 +16,10 @@ from shelfdrift.plans.inputs import all_changes, listings_to_parse, read_brands,
 from shelfdrift.plans.outputs import by_run, change_log_table, store_snapshots
 from shelfdrift.sources.keyed import ROWS
 from shelfdrift.sources.versions import versioned_output
-from shelfdrift.sources.workspace import as_table, checkpoint, output_folder
+from shelfdrift.sources.workspace import as_table, checkpoint, one_run, output_folder
 
 
+@one_run()
 def build_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -36,6 +37,7 @@ def build_snapshots(
     return store_snapshots(output_dir, cards.runs, cards).read(ROWS)
 
 
+@one_run()
 def change_log_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -47,7 +49,7 @@ def change_log_backfill(
 
     Only the runs from ``since`` to ``until`` are compared, returned and replaced.
     """
-    changes = all_changes(spark, data_dir, since, until)
+    changes = checkpoint(all_changes(spark, data_dir, since, until))
     runs = read_listings(spark, data_dir).select(*SHOP_RUN).where(dated_between(since, until))
     table = change_log_table(spark, output_folder(spark, output_dir, "history"))
     return table.replace(runs, {ROWS: by_run(changes)}).read(ROWS)
@@ -58,6 +60,7 @@ def change_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.change_rollup(checkpoint(all_changes(spark, data_dir, itemised=False)))
 
 
+@one_run()
 def current_shelf_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -80,9 +83,11 @@ def current_shelf_upsert(
             merged = shelf.merge_into_shelf(stored, staged.where(F.col("week") == day))
             merged_weeks = merged_weeks | {day: due.get(day)}
             version = folder.publish({"shelf": merged}, weeks=merged_weeks)
+            folder.retire_all_but([version])
     return shelf.with_listed(version.read("shelf"))
 
 
+@one_run()
 def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each product's prices as stored validity periods.
 
@@ -105,4 +110,6 @@ def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
         runs = runs.unionByName(known.join(due, RUN, "left_anti"))
     else:
         periods = price_periods.price_periods(products.with_runs(prices))
-    return folder.publish({"periods": periods, "runs": runs}).read("periods")
+    version = folder.publish({"periods": periods, "runs": runs})
+    folder.retire_all_but([version])
+    return version.read("periods")

@@ -11,9 +11,10 @@ from shelfdrift.operators.changes import change_history
 from shelfdrift.operators.listings import pool_listings
 from shelfdrift.operators.runs import dated_between
 from shelfdrift.operators.snapshots import SHOP, clean_listings, count_copies
-from shelfdrift.plans.outputs import listing_archive
+from shelfdrift.plans.outputs import archived_lookups, listing_archive
 from shelfdrift.profiles import ALL_PROFILES
-from shelfdrift.sources.tables import read_for_parsing, read_table
+from shelfdrift.sources import files
+from shelfdrift.sources.tables import read_for_parsing, read_table, table_path
 from shelfdrift.sources.workspace import checkpoint
 
 
@@ -34,7 +35,12 @@ def listings_to_parse(
 
 def read_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The own-brand dictionary."""
-    return read_table(spark, data_dir, "brands")
+    return _lookup(spark, data_dir, "brands")
+
+
+def read_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keywords and social pages to watch."""
+    return _lookup(spark, data_dir, "watchlist")
 
 
 def snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +92,11 @@ def _history(
     if archive.live_versions():
         return archive.read()
     return read(spark, data_dir, f"{profile}_listings")
+
+
+def _lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The folder's own table or, without one, the copy that came with its archive."""
+    archived = archived_lookups(spark, data_dir)
+    if not files.exists(spark, table_path(data_dir, name)) and archived.has(f"{name}/"):
+        return archived.read(name)
+    return read_table(spark, data_dir, name)

@@ -15,7 +15,7 @@ from shelfdrift.operators.listings import (
 )
 from shelfdrift.plans.inputs import listings_to_parse, read_brands, read_listings
 from shelfdrift.profiles import GROCER, MARKETPLACE
-from shelfdrift.sources.versions import versioned_output
+from shelfdrift.sources.published import PublishedFolder
 from shelfdrift.sources.workspace import checkpoint
 
 
@@ -70,7 +70,7 @@ def novelty_cutoff(spark: SparkSession, data_dir: str, output_dir: str | None =
     """End each marketplace search at its first stale page, and store the cards before it."""
     listings = read_listings(spark, data_dir, ["marketplace"])
     novelty = checkpoint(paging.page_novelty(listings))
-    folder = versioned_output(spark, output_dir, "kept_cards")
+    folder = PublishedFolder(spark, output_dir, "kept_cards")
     folder.publish({"cards": paging.on_kept_pages(listings.distinct(), novelty)})
     return paging.novelty_report(listings, novelty)
 

@@ -2,18 +2,25 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfdrift.operators import summaries
-from shelfdrift.operators.rows import repeat_rows
-from shelfdrift.operators.runs import RUN
+from shelfdrift.operators.rows import repeat_in_order
 from shelfdrift.operators.snapshots import SHOP, SHOP_RUN, SortedCards
+from shelfdrift.profiles import ALL_PROFILES
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
-from shelfdrift.sources.versions import Output, Version, VersionedFolder
+from shelfdrift.sources.published import FILE_NAME, PARTS, PublishedFolder
+from shelfdrift.sources.sheets import shop_sheets
+from shelfdrift.sources.versions import Output, Version
+from shelfdrift.sources.workspace import checkpoint, side_by_side
 
 REJECTED = "rejected"
+# Rows lie in this order, so that reading one shop's run skips all other row groups.
+_RUN_ORDER = ["snapshot_date", "source", "profile"]
+_UNKNOWN_PROFILE = "unknown"
 _SNAPSHOT = (
     "profile string, source string, snapshot_date date, keyword string, sku string, "
     "basepack string, grammage string, list_price decimal(18,2), offer_price decimal(18,2), "
@@ -23,33 +30,38 @@ _SNAPSHOT = (
 
 def snapshot_table(spark: SparkSession, output_dir: str) -> KeyedFolder:
     """Snapshots by shop and run, with the cards that were set aside as ``rejected``."""
-    return KeyedFolder(spark, f"{output_dir}/snapshots", SHOP_RUN)
+    return KeyedFolder(spark, f"{output_dir}/snapshots", _RUN_ORDER)
 
 
 def change_log_table(spark: SparkSession, output_dir: str) -> KeyedFolder:
     """The history of changes by shop and run."""
-    return KeyedFolder(spark, f"{output_dir}/change_log", SHOP_RUN)
+    return KeyedFolder(spark, f"{output_dir}/change_log", _RUN_ORDER)
 
 
 def run_report_table(spark: SparkSession, output_dir: str) -> KeyedFolder:
     """Each run's ``detail``, ``summary`` and ``outbox``, by shop and run."""
-    return KeyedFolder(spark, f"{output_dir}/run_reports", SHOP_RUN)
+    return KeyedFolder(spark, f"{output_dir}/run_reports", _RUN_ORDER)
 
 
 def listing_archive(spark: SparkSession, folder: str, profile: str) -> KeyedFolder:
     """A profile's raw listings by run, with the columns of its listing table."""
-    return KeyedFolder(spark, f"{folder}/archive/{profile}_listings", RUN)
+    return KeyedFolder(spark, f"{folder}/archive/{profile}_listings", _RUN_ORDER[:2])
+
+
+def archived_lookups(spark: SparkSession, folder: str) -> PublishedFolder:
+    """The ``brands`` and ``watchlist`` of the latest archived week."""
+    return PublishedFolder(spark, folder, "archive_lookups")
 
 
 def by_run(counted: DataFrame) -> Output:
-    """A folder per date, sorted by shop: reading one shop's run skips all other row groups."""
-    rows = repeat_rows(counted, ["snapshot_date", "source"])
-    return Output(rows, partition_by=["snapshot_date"])
+    """Counted rows in a folder per date, sorted by shop."""
+    return Output(repeat_in_order(counted, _RUN_ORDER), partition_by=["snapshot_date"])
 
 
 def store_snapshots(output_dir: str, runs: DataFrame, cards: SortedCards) -> Version:
     """Replace ``runs`` by their snapshots, and set their unusable cards aside."""
-    tables = {ROWS: by_run(cards.snapshots), REJECTED: repeat_rows(cards.rejected, SHOP_RUN)}
+    sorts = partial(by_run, cards.snapshots), partial(repeat_in_order, cards.rejected, SHOP_RUN)
+    tables = dict(zip((ROWS, REJECTED), side_by_side(runs.sparkSession, sorts)))
     return snapshot_table(runs.sparkSession, output_dir).replace(runs, tables)
 
 
@@ -66,29 +78,67 @@ def load_snapshot(spark: SparkSession, output_dir: str, source: str, day: date)
 
 
 def store_report(
-    output_dir: str, profiles: Sequence[str], changes: DataFrame, pages: DataFrame
-) -> Version:
-    """Publish the ``detail``, the ``summary`` sheet and the ``outbox`` of some profiles at once."""
-    tables = {
-        "detail": repeat_rows(changes, [*SHOP, *summaries.REPORT_ORDER]),
-        "summary": summary_sheet(changes),
-        "outbox": summaries.change_digest(summaries.change_summary(changes), pages),
+    output_dir: str,
+    profiles: Sequence[str],
+    changes: DataFrame,
+    pages: DataFrame,
+    counts: Sequence[DataFrame] = (),
+) -> None:
+    """Replace the ``detail``, the ``summary`` sheet and the ``outbox`` of some profiles at once.
+
+    With ``counts``, which are numbers by shop, ``totals`` has their sums and that of the changes.
+    """
+    spark, order = changes.sparkSession, [FILE_NAME, *SHOP, *summaries.REPORT_ORDER]
+    detail, tally = side_by_side(
+        spark,
+        [
+            partial(repeat_in_order, _filed(changes, "detail"), order),
+            partial(checkpoint, summaries.tally(changes)),
+        ],
+    )
+    pivot = _filed(summaries.change_pivot(tally), "summary").orderBy(FILE_NAME, *SHOP, "keyword")
+    outbox = _filed(summaries.change_digest(summaries.change_summary(tally), pages), "outbox")
+    tables = {"detail": detail, "summary": Output(pivot, "csv"), "outbox": outbox}
+    if counts:
+        counts = [*counts, tally.selectExpr(*SHOP, "copies AS changes")]
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts).fillna(0)
+        sums = (F.sum(name).alias(name) for name in rows.drop(*SHOP).columns)
+        tables["totals"] = _filed(rows.groupBy(*SHOP).agg(*sums), "totals")
+    _reports(spark, output_dir).publish(tables, replaces=_folders_of(profiles))
+
+
+def load_report(
+    spark: SparkSession, output_dir: str, profiles: str | Sequence[str], table: str
+) -> DataFrame:
+    """One table of the latest complete report of a profile, or of several."""
+    reports = _reports(spark, output_dir)
+    folders = _folders_of([profiles] if isinstance(profiles, str) else profiles)
+    if not all(map(reports.has, set(folders) - {f"{_UNKNOWN_PROFILE}/"})):
+        raise FileNotFoundError(f"no complete {profiles} report in {output_dir}")
+    return reports.read(table, folders)
+
+
+def report_sheets(changes: DataFrame, shops: DataFrame) -> dict[str, Output]:
+    """The ``detail`` and ``summary`` sheets of some shops, from their counted changes."""
+    pivot = summaries.change_pivot(changes).withColumn("copies", F.lit(1))
+    sheets = {
+        "detail": partial(shop_sheets, "detail", changes, shops, summaries.REPORT_ORDER),
+        "summary": partial(shop_sheets, "summary", pivot, shops, ["keyword"]),
     }
-    return _reports(changes.sparkSession, output_dir).publish(tables, profiles=list(profiles))
+    return dict(zip(sheets, side_by_side(changes.sparkSession, sheets.values())))
 
 
-def summary_sheet(changes: DataFrame) -> Output:
-    """The keyword-by-kind summary as CSV, for people who open it in a spreadsheet."""
-    return Output(summaries.change_pivot(changes).orderBy(*SHOP, "keyword"), format="csv")
+def _reports(spark: SparkSession, output_dir: str) -> PublishedFolder:
+    return PublishedFolder(spark, output_dir, "reports")
 
 
-def load_report(spark: SparkSession, output_dir: str, profile: str, table: str) -> DataFrame:
-    """One table of a profile's latest complete report."""
-    for version in _reports(spark, output_dir).versions():
-        if profile in version.labels["profiles"]:
-            return version.read(table).where(F.col("profile") == profile)
-    raise FileNotFoundError(f"no complete {profile} report in {output_dir}")
+def _filed(rows: DataFrame, table: str) -> DataFrame:
+    profile = F.col("profile")
+    folder = F.when(profile.isin(*ALL_PROFILES), profile).otherwise(_UNKNOWN_PROFILE)
+    return rows.withColumn(FILE_NAME, F.concat(folder, F.lit(f"/{table}/{PARTS}")))
 
 
-def _reports(spark: SparkSession, output_dir: str) -> VersionedFolder:
-    return VersionedFolder(spark, f"{output_dir}/reports")
+def _folders_of(profiles: Sequence[str]) -> list[str]:
+    """A run for all profiles also reports on the shops whose profile is not known."""
+    unknown = [_UNKNOWN_PROFILE] if set(profiles) == set(ALL_PROFILES) else []
+    return [f"{profile}/" for profile in [*profiles, *unknown]]

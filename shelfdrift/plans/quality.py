@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfdrift.analytics import quality
-from shelfdrift.plans.inputs import listings_to_parse, read_brands, read_listings, snapshot_rows
-from shelfdrift.sources.tables import read_table
+from shelfdrift.plans.inputs import (
+    listings_to_parse,
+    read_brands,
+    read_listings,
+    read_watchlist,
+    snapshot_rows,
+)
 
 
 def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +19,7 @@ def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each run for missed keywords, unwatched keywords and holes in the paging."""
-    watchlist = read_table(spark, data_dir, "watchlist")
+    watchlist = read_watchlist(spark, data_dir)
     return quality.watchlist_coverage(read_listings(spark, data_dir), watchlist)
 
 

@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfdrift.extraction import explode_cards
 from shelfdrift.operators import changes, summaries, triage
-from shelfdrift.operators.captures import select_parsed_pages
-from shelfdrift.operators.joins import broadcast_if_small, join_on
-from shelfdrift.operators.listings import normalize_missing, pool_listings
-from shelfdrift.operators.rows import repeat_rows
+from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.listings import normalize_missing
+from shelfdrift.operators.rows import repeat_in_order, repeat_rows
 from shelfdrift.operators.snapshots import (
     SHOP,
     SHOP_RUN,
@@ -25,23 +24,31 @@ from shelfdrift.operators.snapshots import (
     normalize_sheet,
     sort_cards,
 )
-from shelfdrift.plans import outputs
+from shelfdrift.plans import outputs, stored_runs
 from shelfdrift.plans.inputs import read_brands
+from shelfdrift.plans.latest_reports import LatestReports
 from shelfdrift.plans.listings import accumulate_listings
-from shelfdrift.plans.outputs import store_report, store_snapshots, stored_snapshots, summary_sheet
+from shelfdrift.plans.outputs import load_report, store_report, store_snapshots, stored_snapshots
+from shelfdrift.plans.stored_runs import of_profiles, selected_pages
 from shelfdrift.profiles import ALL_PROFILES, shop_profiles
 from shelfdrift.sources import sheets
 from shelfdrift.sources.keyed import ROWS
-from shelfdrift.sources.settings import read_settings
+from shelfdrift.sources.published import PublishedFolder
 from shelfdrift.sources.tables import (
     check_schemas,
-    read_for_parsing,
+    input_path,
     read_if_present,
     read_sheet,
     read_table,
 )
-from shelfdrift.sources.versions import Output, versioned_output
-from shelfdrift.sources.workspace import checkpoint, checkpoint_all, output_folder, side_by_side
+from shelfdrift.sources.versions import Output
+from shelfdrift.sources.workspace import (
+    checkpoint,
+    checkpoint_all,
+    one_run,
+    output_folder,
+    side_by_side,
+)
 
 
 @dataclass(frozen=True)
@@ -65,6 +72,7 @@ class _Week:
         return changes.change_log(*self.sides(), itemised=False)
 
 
+@one_run()
 def weekly_shelf_run(
     spark: SparkSession,
     data_dir: str,
@@ -82,32 +90,29 @@ def weekly_shelf_run(
     sheet = [] if against_stored else ["previous_listings"]
     check_schemas(spark, data_dir, ["shop_captures", "watchlist", "brands", *sheet])
     output_dir = output_folder(spark, output_dir, "weekly")
-    captured = _of(profiles, read_table(spark, data_dir, "shop_captures"))
+    captured = of_profiles(profiles, read_table(spark, data_dir, "shop_captures"))
     if against_stored:
         last_week = previous = _stored_before(captured, output_dir)
     else:
-        last_week = _of(profiles, read_sheet(spark, data_dir))
+        last_week = of_profiles(profiles, read_sheet(spark, data_dir))
         previous = clean_sheet(last_week)
     week = _read_week(spark, data_dir, profiles, previous)
-    _, report = side_by_side(
-        spark,
-        [
-            partial(store_snapshots, output_dir, captured, week.cards),
-            lambda: store_report(output_dir, profiles, checkpoint(week.changes()), week.pages),
-        ],
-    )
-    counted = [
+    counts = [
         week.pages.select(*SHOP, F.lit(1).alias("pages")),
         week.previous.select(*SHOP, F.col("copies").alias("previous_rows")),
         week.cards.snapshots.select(*SHOP, F.col("copies").alias("present_rows")),
-        report.read("detail").select(*SHOP, F.lit(1).alias("changes")),
         captured.select(*SHOP),
         last_week.select(*SHOP),
     ]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted).fillna(0)
-    return rows.groupBy(*SHOP).agg(*(F.sum(name).alias(name) for name in rows.drop(*SHOP).columns))
 
+    def report() -> None:
+        store_report(output_dir, profiles, checkpoint(week.changes()), week.pages, counts)
+
+    side_by_side(spark, [partial(store_snapshots, output_dir, captured, week.cards), report])
+    return load_report(spark, output_dir, profiles, "totals")
 
+
+@one_run()
 def weekly_run_from_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -117,36 +122,45 @@ def weekly_run_from_history(
     ``output_dir`` has them. A shop's first run is all new. Reports are kept by run, so a rerun
     replaces only its own.
     """
-    output_dir, brands = output_folder(spark, output_dir, "weekly"), read_brands(spark, data_dir)
-    _store_history(spark, data_dir, output_dir)
-    pages = checkpoint(_selected_pages(spark, data_dir, ALL_PROFILES))
-    cards = sort_cards(cards_until_search_ends(pages), brands)
-    # A scrape that gave no usable card is no run, and must not wipe out a stored one.
-    runs = broadcast_if_small(cards.snapshots.select(*SHOP_RUN).distinct())
-    pages, rejected = (rows.join(runs, SHOP_RUN, "left_semi") for rows in (pages, cards.rejected))
-    store_snapshots(output_dir, runs, cards._replace(rejected=rejected))
-
-    found = checkpoint(changes.changes_of_runs(stored_snapshots(spark, output_dir), runs))
-    summary = summaries.change_summary(found, SHOP_RUN)
-    report = {
-        "detail": repeat_rows(found, [*SHOP_RUN, *summaries.REPORT_ORDER]),
-        "summary": summaries.change_pivot(found, SHOP_RUN),
-        "outbox": summaries.change_digest(summary, pages, SHOP_RUN),
-    }
-    return outputs.run_report_table(spark, output_dir).replace(runs, report).read("detail")
+    output_dir = output_folder(spark, output_dir, "weekly")
+    stored_runs.store_history(spark, data_dir, output_dir)
+    return stored_runs.report_captured_runs(spark, data_dir, output_dir).version.read("detail")
+
 
+@one_run()
+def publish_latest_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep each shop's newest report as sheets under ``latest/``, and return their index.
 
+    This is ``weekly_run_from_history`` for people who open the same files every week. Stored runs
+    that are newer than what is published come first, and a shop's first run among those has an
+    empty report. The captured runs follow; a late one never replaces a newer report.
+    """
+    output_dir = output_folder(spark, output_dir, "weekly")
+    stored_runs.store_history(spark, data_dir, output_dir)
+    latest, history = LatestReports(spark, output_dir), stored_snapshots(spark, output_dir)
+    unpublished = checkpoint(latest.due(history, on_equal_dates=False))
+    if not unpublished.isEmpty():
+        found = changes.changes_of_runs(history, unpublished)
+        latest.publish(unpublished, found.where("previous_date IS NOT NULL"))
+    captured = stored_runs.report_captured_runs(spark, data_dir, output_dir)
+    latest.publish(captured.runs, captured.changes)
+    return latest.index()
+
+
+@one_run()
 def archive_captured_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the captured week's full cards to an archive of listings, and return the whole archive.
 
     The archive starts as a copy of the listing tables, if there are any, and a captured run
-    replaces its stored rows. Jobs over listings read the archive when given ``output_dir`` as their
-    data.
+    replaces its stored rows. It also keeps the brands and the watchlist, so every job over
+    listings, streams included, takes ``output_dir`` as its data.
     """
     output_dir = output_folder(spark, output_dir, "archive")
-    cards = explode_cards(checkpoint(_selected_pages(spark, data_dir, ALL_PROFILES)))
+    cards = explode_cards(checkpoint(selected_pages(spark, data_dir)))
 
     def extend(profile: str) -> None:
         archive = outputs.listing_archive(spark, output_dir, profile)
@@ -155,29 +169,31 @@ def archive_captured_listings(
         for rows in [captured] if archive.live_versions() else [history, captured]:
             archive.replace(rows, {ROWS: Output(rows, partition_by=["snapshot_date"])})
 
-    side_by_side(spark, [partial(extend, profile) for profile in ALL_PROFILES])
+    names = [name for name in ("brands", "watchlist") if input_path(spark, data_dir, name)]
+    lookups = {name: read_table(spark, data_dir, name) for name in names}
+    keep_lookups = partial(outputs.archived_lookups(spark, output_dir).publish, lookups, ())
+    side_by_side(spark, [keep_lookups, *(partial(extend, profile) for profile in ALL_PROFILES)])
     return accumulate_listings(spark, output_dir)
 
 
+@one_run()
 def export_change_sheets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each shop's detail and summary as CSV for spreadsheets, and read the detail back.
 
-    A scanned shop without changes gets files with only the headings.
+    The files under ``sheets/`` keep their names from run to run. A scanned shop without changes
+    gets files with only the headings.
     """
     week = _read_week(spark, data_dir)
     found = checkpoint(week.changes())
     shops = checkpoint(found.select(*SHOP).union(week.pages.select(*SHOP)).distinct())
-    pivot = summaries.change_pivot(found).withColumn("copies", F.lit(1))
-    export = {
-        "detail": sheets.shop_sheets(found, shops, summaries.REPORT_ORDER),
-        "summary": sheets.shop_sheets(pivot, shops, ["keyword"]),
-    }
-    version = versioned_output(spark, output_dir, "sheets").publish(export)
-    return sheets.read_sheets(f"{version.path}/detail", shops, found.drop(*SHOP, "copies").columns)
+    export = PublishedFolder(spark, output_dir, "sheets")
+    export.publish(outputs.report_sheets(found, shops) | {"entries": shops})
+    return sheets.with_row_numbers(export.read("detail"), export.read("entries"))
 
 
+@one_run()
 def change_triage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each of the week's changes a verdict, and store real ones apart from artefacts."""
     week = _read_week(spark, data_dir)
@@ -187,11 +203,11 @@ def change_triage(spark: SparkSession, data_dir: str, output_dir: str | None = N
     judged = checkpoint(judged)
     stands, order = F.col("verdict") == triage.STANDS, [*SHOP, *summaries.REPORT_ORDER]
     tables = {
-        "standing": repeat_rows(judged.where(stands), order),
-        "set_aside": repeat_rows(judged.where(~stands), order),
+        "standing": repeat_in_order(judged.where(stands), order),
+        "set_aside": repeat_in_order(judged.where(~stands), order),
     }
-    version = versioned_output(spark, output_dir, "triage").publish(tables)
-    return version.read("standing").union(version.read("set_aside"))
+    stored = PublishedFolder(spark, output_dir, "triage").publish(tables)
+    return stored.read("standing").union(stored.read("set_aside"))
 
 
 def grocer_change_report(
@@ -215,9 +231,10 @@ def darkstore_change_report(
     return _change_report(spark, data_dir, output_dir, "darkstore")
 
 
+@one_run()
 def ingest_captures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return every shop's present snapshot, setting unusable cards aside."""
-    cards = cards_until_search_ends(checkpoint(_selected_pages(spark, data_dir, ALL_PROFILES)))
+    cards = cards_until_search_ends(checkpoint(selected_pages(spark, data_dir)))
     cards = sort_cards(cards, read_brands(spark, data_dir))
     runs = read_table(spark, data_dir, "shop_captures")
     output_dir = output_folder(spark, output_dir, "ingest")
@@ -229,12 +246,12 @@ def load_previous_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_rows(count_copies(clean_sheet(read_sheet(spark, data_dir))))
 
 
+@one_run()
 def change_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count own-brand and competitor changes per keyword and kind, and store the sheet as CSV."""
-    counted = checkpoint(_read_week(spark, data_dir).tallies())
-    folder = versioned_output(spark, output_dir, "summaries")
-    folder.publish({"summary": summary_sheet(counted)})
-    return summaries.change_pivot(counted)
+    pivot = checkpoint(summaries.change_pivot(_read_week(spark, data_dir).tallies()))
+    tables = {"summary": Output(pivot.orderBy(*SHOP, "keyword"), "csv"), "counts": pivot}
+    return PublishedFolder(spark, output_dir, "summaries").publish(tables).read("counts")
 
 
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,11 +259,12 @@ def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.change_summary(_read_week(spark, data_dir).tallies())
 
 
+@one_run()
 def change_digest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each shop's weekly message to an outbox table. Nothing is sent."""
     week = _read_week(spark, data_dir)
     digest = summaries.change_digest(summaries.change_summary(week.tallies()), week.pages)
-    folder = versioned_output(spark, output_dir, "digests")
+    folder = PublishedFolder(spark, output_dir, "digests")
     return folder.publish({"outbox": digest}).read("outbox")
 
 
@@ -263,7 +281,8 @@ def changes_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the week's changes at all shops in report order, without storing anything."""
-    return repeat_rows(_read_week(spark, data_dir).changes(), [*SHOP, *summaries.REPORT_ORDER])
+    found = checkpoint(_read_week(spark, data_dir).changes())
+    return repeat_in_order(found, [*SHOP, *summaries.REPORT_ORDER])
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,13 +314,14 @@ def _one_kind(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     return repeat_rows(_read_week(spark, data_dir).changes().where(F.col("attr_changed") == label))
 
 
+@one_run()
 def _change_report(
     spark: SparkSession, data_dir: str, output_dir: str | None, profile: str
 ) -> DataFrame:
     week = _read_week(spark, data_dir, [profile])
     output_dir = output_folder(spark, output_dir, profile)
-    report = store_report(output_dir, [profile], checkpoint(week.changes()), week.pages)
-    return report.read("detail").drop("profile")
+    store_report(output_dir, [profile], checkpoint(week.changes()), week.pages)
+    return load_report(spark, output_dir, profile, "detail").drop("profile")
 
 
 def _read_week(
@@ -311,30 +331,13 @@ def _read_week(
     previous: DataFrame | None = None,
 ) -> _Week:
     if previous is None:
-        previous = clean_sheet(_of(profiles, read_sheet(spark, data_dir)))
-    pages = _selected_pages(spark, data_dir, profiles)
+        previous = clean_sheet(of_profiles(profiles, read_sheet(spark, data_dir)))
+    pages = selected_pages(spark, data_dir, profiles)
     pages, previous = checkpoint_all(pages, count_copies(previous))
     cards = sort_cards(cards_until_search_ends(pages), read_brands(spark, data_dir))
     return _Week(pages, cards, previous)
 
 
-def _selected_pages(spark: SparkSession, data_dir: str, profiles: Sequence[str]) -> DataFrame:
-    captures = _of(profiles, read_for_parsing(spark, data_dir, "shop_captures"))
-    watchlist = read_table(spark, data_dir, "watchlist")
-    return select_parsed_pages(captures, watchlist, read_settings(spark, data_dir))
-
-
-def _store_history(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Store the snapshots of those runs in the listing tables that ``output_dir`` lacks."""
-    tables = {name: read_if_present(spark, data_dir, f"{name}_listings") for name in ALL_PROFILES}
-    history, stored = pool_listings(tables), outputs.snapshot_table(spark, output_dir)
-    if stored.live_versions():
-        history = history.join(broadcast_if_small(stored.keys()), SHOP_RUN, "left_anti")
-    if not history.isEmpty():
-        cards = sort_cards(history, read_brands(spark, data_dir))
-        store_snapshots(output_dir, cards.runs, cards)
-
-
 def _stored_before(captures: DataFrame, output_dir: str) -> DataFrame:
     """Each captured shop's latest stored snapshot from before its captures."""
     stored = stored_snapshots(captures.sparkSession, output_dir)
@@ -348,10 +351,3 @@ def _stored_before(captures: DataFrame, output_dir: str) -> DataFrame:
         .agg(F.max("snapshot_date").alias("snapshot_date"))
     )
     return join_on(stored, latest, SHOP_RUN, "left_semi")
-
-
-def _of(profiles: Sequence[str], rows: DataFrame) -> DataFrame:
-    """With all profiles chosen, rows of unknown ones stay too, so that the totals reveal them."""
-    if set(profiles) == set(ALL_PROFILES):
-        return rows
-    return rows.where(F.col("profile").isin(*profiles))
