@@ -83,3 +83,15 @@ def rows(result_of, job, folder) -> list[dict]:
 def data_dir(folders, folder) -> str:
     """The path of the test's ``folder``."""
     return folders[folder]
+
+
+@pytest.fixture
+def odd(folders) -> str:
+    """The path of the odd tables."""
+    return folders["odd"]
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "out")

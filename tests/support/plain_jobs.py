@@ -121,6 +121,26 @@ def changes_against_history(data_dir: str) -> list[dict]:
     return _repeats_for_grocers_only(changes)
 
 
+def latest_reports(data_dir: str) -> list[dict]:
+    """The index after publishing every run of the history and then every captured one."""
+    kept = {}
+    for snapshots, changes in [
+        (sql_result(data_dir, "build_snapshots"), sql_result(data_dir, "change_log_backfill")),
+        (present_snapshot(data_dir), changes_against_history(data_dir)),
+    ]:
+        reports = grouped(changes, *SHOP, "snapshot_date")
+        for run in grouped(snapshots, *SHOP, "snapshot_date"):
+            own = sum(change["own_brand"] is not None for change in reports[run])
+            if run[2] >= kept.get(run[:2], run)[2]:
+                kept[run[:2]] = *run, own, len(reports[run]) - own
+    last_week = max(entry[2].isocalendar()[:2] for entry in kept.values())
+    columns = *SHOP, "snapshot_date", "changes_own", "changes_other"
+    return [
+        dict(zip(columns, entry), stale=entry[2].isocalendar()[:2] < last_week)
+        for entry in kept.values()
+    ]
+
+
 def triaged_changes(data_dir: str) -> list[dict]:
     """The week's changes, each checked against all rows of its shop."""
     sheet = [row for row in map(_nulled, read_rows(data_dir, "previous_listings")) if row["sku"]]
@@ -198,6 +218,30 @@ def social_monitor(data_dir: str) -> tuple[list[dict], list[dict]]:
     return ledger, messages
 
 
+def social_totals(data_dir: str) -> list[dict]:
+    """The totals of a first run of the monitor, by page and in all."""
+    watchlist = grouped(read_rows(data_dir, "watchlist"), "source")
+    watched = {row["target"] for row in watchlist[("social",)]}
+    captures = distinct(read_rows(data_dir, "social_captures"))
+    captures = [row for row in captures if row["html"] and row["page_url"] in watched]
+    articles = [article for capture in captures for article in cards_of(capture, SOCIAL_PAGE)]
+    before, (ledger, messages) = read_rows(data_dir, "post_ledger"), social_monitor(data_dir)
+    parts = {
+        "scans": distinct(pick(captures, "page_url", "captured_at")),
+        "posts_seen": list(filter(as_post, articles)),
+        "new_posts": ledger[len(before) :],
+        "messages": messages,
+        "ledger_before": before,
+        "ledger_rows": ledger,
+        "flagged_new": [row for row in ledger if row["if_new"] == 1],
+    }
+    return [
+        {"page_url": url}
+        | {name: sum(url in (None, row["page_url"]) for row in parts[name]) for name in parts}
+        for url in {None, *watched, *(row["page_url"] for row in before)}
+    ]
+
+
 def _message_item(post: dict) -> str:
     headline = re.sub(r"(?s)\A(.{65}).*", r"\1 ...", post["post_text"])
     shown = [headline, post["post_url"], post["post_date"]]

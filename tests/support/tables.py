@@ -1,6 +1,8 @@
 """Writing and reading small data folders without Spark."""
 
-from collections.abc import Iterable
+import csv
+import shutil
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
@@ -30,9 +32,20 @@ def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
-def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write a complete data folder, in which the tables not given are empty."""
-    for name in SCHEMAS:
+def write_csv(
+    path: Path, rows: list[dict], columns: list[str] | None = None, encoding: str = "utf-8", **style
+) -> None:
+    """Write rows as a spreadsheet would export them."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding=encoding) as sheet:
+        writer = csv.DictWriter(sheet, columns or list(rows[0]), **style)
+        writer.writeheader()
+        writer.writerows(rows)
+
+
+def write_tables(folder: Path, without: Sequence[str] = (), **tables: Iterable[dict]) -> str:
+    """Write a data folder, in which the tables not given are empty."""
+    for name in SCHEMAS.keys() - without:
         write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -42,6 +55,14 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def part_of(data_dir: str, folder: Path, tables: list[str], keep) -> str:
+    """A copy of a data folder in which some tables hold only the rows that ``keep`` accepts."""
+    shutil.copytree(data_dir, folder)
+    for table in tables:
+        write_rows(folder / f"{table}.parquet", table, filter(keep, read_rows(data_dir, table)))
+    return str(folder)
+
+
 def card(sku: str | None = "Lumo Soap 100g", day: date = MONDAY, **fields) -> dict:
     """A listing row on a page of its own, with every required column filled."""
     return {

@@ -172,6 +172,11 @@ def test_monitored_ledger(rows, data_dir):
     assert_same_rows(rows, plain.social_monitor(data_dir)[0])
 
 
+@on("social_monitor_run")
+def test_totals_of_every_page(rows, data_dir):
+    assert_same_rows(rows, plain.social_totals(data_dir))
+
+
 @on("post_digest")
 def test_post_messages(rows, data_dir):
     assert rows
@@ -220,6 +225,13 @@ def test_changes_against_the_stored_history(rows, data_dir):
     assert_same_rows(rows, plain.changes_against_history(data_dir))
 
 
+@on("publish_latest_reports")
+def test_index_of_the_latest_reports(rows, data_dir):
+    expected = plain.latest_reports(data_dir)
+    assert_same_rows(pick(rows, *expected[0]), expected)
+    assert len({row["path"] for row in rows}) == len(rows)
+
+
 @on("change_triage")
 def test_verdicts(rows, data_dir):
     assert len({row["verdict"] for row in rows}) > 2

@@ -16,6 +16,11 @@ def test_job_matches_its_statement(job, rows, data_dir):
     assert_same_rows(rows, expected)
 
 
-@on(*JOBS, folders=("empty",))
+@on(*(job for job in JOBS if job != "social_monitor_run"), folders=("empty",))
 def test_empty_tables_give_no_rows(rows):
     assert rows == []
+
+
+@on("social_monitor_run", folders=("empty",))
+def test_empty_tables_give_overall_totals_of_zero(rows):
+    assert [tuple(row.values()) for row in rows] == [(None, 0, 0, 0, 0, 0, 0, 0)]

@@ -1,7 +1,6 @@
 """Jobs that store results can be stopped, repeated and continued."""
 
 import logging
-import shutil
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -9,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfdrift.plans import assortment, history, outputs, quality, social, weekly
+from shelfdrift.plans import assortment, history, live, outputs, pricing, quality, social, weekly
 from shelfdrift.plans.ledger_store import LedgerStore
 from shelfdrift.profiles import ALL_PROFILES
 from tests.support import plain_jobs as plain
@@ -17,37 +16,19 @@ from tests.support.compare import assert_same_rows, rows_of, tuples
 from tests.support.expected import sql_result
 from tests.support.odd_tables import THIS_WEEK
 from tests.support.stops import stopped_at
-from tests.support.tables import MONDAY, card, read_rows, write_rows, write_tables
+from tests.support.tables import MONDAY, card, part_of, read_rows, write_rows, write_tables
 
 LISTINGS = [f"{profile}_listings" for profile in ALL_PROFILES]
 WEEKS = [MONDAY + timedelta(weeks=number) for number in range(4)]
 
 
-@pytest.fixture
-def odd(folders) -> str:
-    return folders["odd"]
-
-
-@pytest.fixture
-def out(tmp_path) -> str:
-    return str(tmp_path / "out")
-
-
-def part_of(data_dir: str, folder: Path, tables: list[str], keep) -> str:
-    """A copy of a data folder in which some tables hold only the rows that ``keep`` accepts."""
-    shutil.copytree(data_dir, folder)
-    for table in tables:
-        write_rows(folder / f"{table}.parquet", table, filter(keep, read_rows(data_dir, table)))
-    return str(folder)
-
-
 def stored_detail(spark, out: str) -> list[dict]:
     reports = [outputs.load_report(spark, out, profile, "detail") for profile in ALL_PROFILES]
     return [row for report in reports for row in rows_of(report)]
 
 
 def test_the_weekly_job_completes_after_a_stop_and_a_rerun_replaces_it(spark, odd, out, tmp_path):
-    with stopped_at("reports/v000001"):
+    with stopped_at("/reports"):
         weekly.weekly_shelf_run(spark, odd, out)
     with pytest.raises(FileNotFoundError):
         outputs.load_report(spark, out, "grocer", "detail")
@@ -59,7 +40,7 @@ def test_the_weekly_job_completes_after_a_stop_and_a_rerun_replaces_it(spark, od
         # An empty keyword is an empty cell, which is read back as null.
         expected = job(spark, odd).where("profile = 'grocer'").replace("", None)
         assert_same_rows(outputs.load_report(spark, out, "grocer", table), expected)
-    parts = sorted(Path(out).glob("reports/v000002/detail/*.parquet"))
+    parts = sorted(Path(out).glob("reports/*/detail/*.parquet"))
     order = ["profile", "source", "keyword", "attr_changed"]
     stored = [row for part in parts for row in pq.read_table(part, columns=order).to_pylist()]
     assert [tuple(row.values()) for row in stored] == tuples(plain.weekly_changes(odd), *order)
@@ -206,8 +187,8 @@ def test_scans_out_of_order_give_the_ledger_and_totals_of_one_run(spark, odd, ou
 
     social.ledger_versions(spark, later, out)
     earlier = part_of(odd, tmp_path / "late", ["raw_posts"], lambda r: r["captured_at"] < middle)
-    second_new_version = len(list(Path(out, "ledger").iterdir())) + 2
-    with stopped_at(f"ledger/v{second_new_version:06d}"):
+    next_version = len(list(Path(out, "ledger").iterdir())) + 1
+    with stopped_at(f"ledger/v{next_version:06d}"):
         social.ledger_versions(spark, earlier, out)
     totals = social.ledger_versions(spark, earlier, out)
     assert_same_rows(totals, sql_result(odd, "ledger_versions"))
@@ -279,3 +260,9 @@ def test_two_weeks_go_from_pages_into_an_empty_folder(spark, out, tmp_path):
     assert tuples(assortment.review_growth(spark, out), "gained") == [(None,), (14,)]
     health = quality.selector_health(spark, out)
     assert tuples(health, "snapshot_date") == [(WEEKS[0],), (WEEKS[2],)]
+    assert tuples(pricing.product_prices(spark, out), "price") == [(50,), (60,)]
+    assert tuples(quality.watchlist_coverage(spark, out), "status") == [("ok",), ("ok",)]
+    assert assortment.share_of_search(spark, out).count() == 2
+    for _ in range(2):
+        sessions = live.stream_scrape_sessions(spark, out, f"{tmp_path}/live")
+        assert tuples(sessions, "cards") == [(1,), (1,)]

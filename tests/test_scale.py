@@ -7,17 +7,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfdrift.operators import changes, joins
+from shelfdrift.operators import changes, joins, rows
 from shelfdrift.operators.changes import change_log
 from shelfdrift.operators.paging import with_position
 from shelfdrift.operators.ranking import exact_medians, top_per_group, with_running_total
-from shelfdrift.operators.rows import repeat_rows
-from shelfdrift.operators.snapshots import count_copies
+from shelfdrift.operators.rows import repeat_in_order, repeat_rows
+from shelfdrift.operators.snapshots import clean_sheet, count_copies
 from shelfdrift.plans import captures, history, inputs, outputs
+from shelfdrift.sources import tables
 from shelfdrift.sources.tables import read_for_parsing
 from shelfdrift.streaming.repeats import thin_repeats
 from tests.support.compare import tuples
-from tests.support.tables import MONDAY, card, read_rows, write_rows, write_tables
+from tests.support.tables import MONDAY, card, read_rows, write_csv, write_rows, write_tables
 
 ROWS = 90_000
 
@@ -155,6 +156,28 @@ def test_millions_of_copies_of_one_row_are_made_by_many_tasks(cluster_like):
     assert repeated.count() == 3_000_001 and largest_task_share(repeated) < 0.2
 
 
+def test_sort_tasks_grow_with_the_rows_on_the_same_cores(spark, monkeypatch):
+    monkeypatch.setattr(rows, "SORT_TASK_BYTES", 50_000)
+    tasks = []
+    for size in (3_000, 12_000, 48_000):
+        copies = f"if(id = 7, {size // 2}, 1) AS copies"
+        counted = spark.range(size).selectExpr("string(xxhash64(id)) AS name", copies)
+        ordered = repeat_in_order(counted, ["name"])
+        found = ordered.withColumn("task", F.spark_partition_id()).toPandas()
+        assert found.name.is_monotonic_increasing and len(found) == 3 * size // 2 - 1
+        assert found.task.value_counts().max() < 3_000
+        tasks.append(found.task.nunique())
+    assert tasks[0] > 1 and 3 * tasks[0] < tasks[1] and 3 * tasks[1] < tasks[2]
+
+
+def test_one_large_sheet_is_cleaned_by_many_tasks(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "CSV_TASK_BYTES", 50_000)
+    write_csv(tmp_path / "previous_listings.csv", read_rows(folders["larger"], "previous_listings"))
+    cleaned = clean_sheet(tables.read_sheet(spark, str(tmp_path)))
+    assert largest_task_share(cleaned) < 0.2
+    assert tuples(cleaned) == tuples(clean_sheet(tables.read_sheet(spark, folders["larger"])))
+
+
 def test_a_hot_group_of_distinct_values_is_ranked_by_many_tasks(skewed):
     ranked = with_running_total(skewed.withColumn("rows", F.lit(1)), ["key"], ["id"], "rows")
     assert ranked.where(f"key = 'hot' AND (rank != id / 3 + 1 OR size != {ROWS // 3})").isEmpty()

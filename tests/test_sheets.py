@@ -5,6 +5,7 @@ from pathlib import Path
 
 from shelfdrift.plans import weekly
 from shelfdrift.sources import sheets
+from shelfdrift.sources.published import PublishedFolder
 from tests.support.compare import rows_of, tuples
 
 AWKWARD = ' "a", b\\"\r\nc\\ 😀\t'
@@ -21,23 +22,25 @@ def test_sheets_are_cut_when_full_and_keep_text_intact_and_harmless(spark, tmp_p
     schema = "profile string, source string, keyword string, title string, copies long"
     counted = spark.createDataFrame([("grocer", "a/b", *row) for row in reversed(titles)], schema)
     shops = spark.createDataFrame([("grocer", "a/b"), ("grocer", "quiet")], ["profile", "source"])
-    sheets.shop_sheets(counted, shops, ["keyword"]).write(f"{tmp_path}/out")
+    export = PublishedFolder(spark, str(tmp_path), "sheets")
+    export.publish({"detail": sheets.shop_sheets("detail", counted, shops, ["keyword"])})
 
     headings = ["keyword", "title"]
-    assert [cells_in(path) for path in sorted(tmp_path.rglob("*.csv"))] == [
-        [headings, ["", "'=1+1"], ["a", "-"], ["b", AWKWARD], ["b", AWKWARD]],
-        [headings, ["b", AWKWARD], ["c", ""], ["d", "'-5"]],
-        [headings],
+    assert [(path.name, cells_in(path)) for path in sorted(tmp_path.rglob("*.csv"))] == [
+        ("detail-2.csv", [headings, ["b", AWKWARD], ["c", ""], ["d", "'-5"]]),
+        ("detail.csv", [headings, ["", "'=1+1"], ["a", "-"], ["b", AWKWARD], ["b", AWKWARD]]),
+        ("detail.csv", [headings]),
     ]
-    read = tuples(sheets.read_sheets(f"{tmp_path}/out", shops, headings), "row_no", "title")
+    read = tuples(sheets.with_row_numbers(export.read("detail"), shops), "row_no", "title")
     assert read == list(enumerate(["'=1+1", "-", AWKWARD, AWKWARD, AWKWARD, None, "'-5"], 1))
 
 
-def test_the_stored_summaries_hold_the_counts_that_are_returned(spark, folders, tmp_path):
-    pivot = rows_of(weekly.change_pivot(spark, folders["odd"], str(tmp_path)))
+def test_after_a_rerun_the_summaries_hold_just_the_returned_counts(spark, folders, tmp_path):
+    for _ in range(2):
+        pivot = rows_of(weekly.change_pivot(spark, folders["odd"], str(tmp_path)))
+        weekly.export_change_sheets(spark, folders["odd"], str(tmp_path))
     expected = [["" if cell is None else str(cell) for cell in row.values()] for row in pivot]
-    weekly.export_change_sheets(spark, folders["odd"], str(tmp_path))
-    for pattern, first_column in [("summaries/**/*.csv", 0), ("sheets/*/summary/**/*.csv", 2)]:
+    for pattern, first_column in [("summaries/**/*.csv", 0), ("sheets/**/summary.csv", 2)]:
         files = [cells_in(path) for path in tmp_path.glob(pattern)]
         assert all(file[0] == list(pivot[0])[first_column:] for file in files)
         stored = [row for file in files for row in file[1:]]

@@ -8,10 +8,12 @@ from pathlib import Path
 import pytest
 
 from shelfdrift.plans import live
+from shelfdrift.sources import keyed
+from shelfdrift.sources.ledgers import read_ledger
 from shelfdrift.sources.settings import read_settings
-from shelfdrift.sources.tables import read_ledger
 from shelfdrift.streaming import new_posts, runtime
 from tests.support.compare import tuples
+from tests.support.plans import contents, spoilt
 from tests.support.stops import stopped_at
 from tests.support.tables import MONDAY, card, write_rows, write_tables
 
@@ -48,15 +50,6 @@ def article(caption: str, days_later: int = 0) -> dict:
     return card() | {"page_url": "page", "href": "/1", "caption": caption, "captured_at": seen}
 
 
-def spoil(folder: str, pattern: str) -> dict[Path, bytes]:
-    """Make Parquet files unreadable, to show that they are not read; return what they held."""
-    contents = {path: path.read_bytes() for path in Path(folder).glob(pattern)}
-    assert contents
-    for path in contents:
-        path.write_bytes(b"spoilt by the test")
-    return contents
-
-
 def test_a_post_is_announced_once_however_late_it_recurs(site):
     site.deliver("raw_posts", article("a"), article("a"), article("known"))
     assert site.run(live.stream_new_posts, "post_text") == [("a\n",)]
@@ -86,7 +79,7 @@ def test_a_capture_counts_once_and_a_new_fetch_again(site):
 
 
 def test_late_prices_correct_and_withdraw_changes(site, monkeypatch):
-    monkeypatch.setattr(runtime, "MAX_LIVE_VERSIONS", 2)
+    monkeypatch.setattr(keyed, "MAX_LIVE_VERSIONS", 2)
 
     def changes_after(*prices: tuple[int, int]) -> list[tuple]:
         cards = [card(day=MONDAY + timedelta(d), current_price=f"Tk {p}") for d, p in prices]
@@ -139,7 +132,7 @@ def test_a_replay_takes_several_batches_and_can_be_repeated(spark, folders, tmp_
         tuples(live.stream_new_posts(spark, folders["odd"], str(tmp_path))) for _ in range(2)
     )
     assert first == second
-    assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 3
+    assert len(list((tmp_path / "progress" / "commits").glob("[1-9]*"))) == 3
 
 
 def test_a_small_replay_uses_few_partitions_and_leaves_the_session_alone(spark, folders, tmp_path):
@@ -186,12 +179,51 @@ def test_streams_tag_with_a_dictionary_of_a_thousand_brands(site):
 def test_only_the_first_batch_reads_the_ledger(site):
     site.deliver("raw_posts", article("a"))
     site.run(live.stream_new_posts)
-    spoil(site.data_dir, "post_ledger.parquet")
-    spoil(site.out, "known/**/*.parquet")
     site.deliver("raw_posts", article("known"), article("b"))
+    with spoilt(contents(site.data_dir, "post_ledger.parquet") | contents(f"{site.out}/known")):
+        assert site.run(live.stream_new_posts, "post_text") == [("a\n",), ("b\n",)]
+
+
+def test_a_reader_of_many_batches_opens_only_the_last_few_log_files(spark, site):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    for number in range(23):
+        site.deliver("raw_posts", article(str(number)), article("0"), article("known"))
+    ledger, sites = read_ledger(session, site.data_dir), read_settings(session, site.data_dir)
+    articles = runtime.arriving_files(session, site.arrivals, "raw_posts", files_per_batch=1)
+    new_posts.follow_new_posts(articles, ledger, sites, site.out).awaitTermination()
+    log = contents(site.out, "posts/_spark_metadata/[0-9]*")
+    last_few = "19.compact", "20", "21", "22", "23"
+    with spoilt({path: log[path] for path in log if path.name not in last_few}):
+        assert new_posts.read_new_posts(spark, site.out).count() == 23
+
+
+def test_a_batch_that_was_written_but_not_ticked_off_is_not_repeated(site):
+    site.deliver("raw_posts", article("a"))
+    site.run(live.stream_new_posts)
+    (site.folder / "out/progress/commits/1").unlink()
+    (site.folder / "out/progress/commits/.1.crc").unlink(missing_ok=True)
+    site.deliver("raw_posts", article("a"), article("b"), article("known"))
     assert site.run(live.stream_new_posts, "post_text") == [("a\n",), ("b\n",)]
 
 
+def test_messages_parse_only_watched_pages_and_those_once(spark, site, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LIVE_VERSIONS", 2)
+    html = '<div role="article"><a class="lk ts" href="/p">?</a><div class="tx cap">{}</div></div>'
+    for number in range(5):
+        pages = (card(page_url=url, captured_at=NINE, html=html.format(number)) for url in "pq")
+        site.deliver("social_captures", *pages)
+    captures = runtime.arriving_files(spark, site.arrivals, "social_captures", files_per_batch=1)
+    watchlist = spark.sql("SELECT 'social' AS source, 'p' AS target")
+    ledger, sites = read_ledger(spark, site.data_dir), read_settings(spark, site.data_dir)
+    query = new_posts.follow_post_messages(captures, watchlist, ledger, sites, site.out)
+    query.awaitTermination()
+    _, below_parsing = query._jsq.explainInternal(False).split("MapInArrow")
+    assert "LeftSemi" in below_parsing and query.lastProgress.numInputRows == 2
+    assert tuples(new_posts.read_outbox(spark, site.out), "page_url") == [("p",)] * 5
+    assert len(list(Path(site.out, "table").iterdir())) <= 4
+
+
 @pytest.mark.parametrize(
     "follow, table, expected",
     [
@@ -203,11 +235,9 @@ def test_a_batch_opens_no_stored_file_of_other_shops(site, follow, table, expect
     site.deliver(table, *(card(source=shop, current_price="Tk 5") for shop in ("busy", "quiet")))
     site.run(follow)
     (quiet,) = site.spark.sql("SELECT 'quiet' AS source").select(runtime.shop_bucket()).first()
-    contents = spoil(site.out, f"table/**/bucket={quiet}/*.parquet")
     site.deliver(table, card(day=MONDAY + timedelta(7), source="busy", current_price="Tk 6"))
-    follow(site.spark, site.data_dir, site.out, site.arrivals)
-    for path, content in contents.items():
-        path.write_bytes(content)
+    with spoilt(contents(site.out, f"table/**/bucket={quiet}/*.parquet")):
+        follow(site.spark, site.data_dir, site.out, site.arrivals)
     assert site.run(follow, "source") == [(shop,) for shop in expected]
 
 
