@@ -16,6 +16,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "lineSep": "\n",
     "escape": '"',
+    # Unless this is set, NUL stands in for it and vanishes from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
@@ -123,7 +125,7 @@ def _stored_types(spark: SparkSession, data_dir: str, name: str) -> dict[str, st
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Windows line ends are removed here, since Spark would also rewrite those inside cells."""
     cells = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=False)
-    last = cells.columns[-1]
+    last = "".join(cells.columns[-1:])
     if not last.endswith("\r"):
         return cells
     return cells.withColumn(last[:-1], F.regexp_replace(cells[-1], r"\r\z", "")).drop(last)

@@ -123,7 +123,7 @@ def test_a_ledger_in_a_sheet_announces_no_old_post(spark, folders, tmp_path):
     [("utf-8", {"lineterminator": "\n"}), ("utf-8-sig", {"quoting": csv.QUOTE_ALL})],
 )
 def test_an_import_keeps_every_cell_and_doubles_nothing(spark, out, tmp_path, encoding, style):
-    texts = ["\n", "", ' "a", b\\ ', "a\r\nb\r", "nan", "=1+1", "#x", "😀 ৳", "twice", "twice"]
+    texts = ["\n", "", ' "a", b\\ ', "a\r\nb\r", "nan", "=1+1", "#x", "😀,\0৳", "twice", "twice"]
     rows = [OLD_POST | {"post_text": text, "page": text, "notes": "ours"} for text in texts]
     write_csv(tmp_path / "sheet.csv", rows, sorted(rows[0]), encoding, **style)
     typed = {"post_date_refined": None, "if_new": 1, "report_time": datetime(2023, 12, 5, 9, 30)}
