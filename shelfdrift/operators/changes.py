@@ -22,7 +22,7 @@ from shelfdrift.operators.joins import (
     large,
     sliced_join,
 )
-from shelfdrift.operators.runs import run_calendar
+from shelfdrift.operators.runs import on_dates_of, run_calendar
 from shelfdrift.operators.snapshots import SHOP, SHOP_RUN, count_copies
 from shelfdrift.sources.workspace import checkpoint_all
 
@@ -100,9 +100,10 @@ def changes_of_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     calendar = run_calendar(snapshots, SHOP).join(runs, SHOP_RUN, "left_semi")
     pairs = broadcast_if_small(calendar.selectExpr(*SHOP_RUN, "previous_run AS previous_date"))
     earlier = snapshots.withColumnRenamed("snapshot_date", "previous_date")
+    earlier = earlier.where(on_dates_of(pairs, "previous_date"))
     previous, present = checkpoint_all(
         count_copies(earlier.join(pairs, [*SHOP, "previous_date"])),
-        count_copies(snapshots.join(pairs, SHOP_RUN)),
+        count_copies(snapshots.where(on_dates_of(pairs)).join(pairs, SHOP_RUN)),
     )
     return pairs.join(change_log(previous, present, SHOP_RUN), SHOP_RUN)
 

@@ -17,6 +17,11 @@ def dated_between(since: date | None, until: date | None) -> Column:
     return (day >= since if since else F.lit(True)) & (day <= until if until else F.lit(True))
 
 
+def on_dates_of(runs: DataFrame, column: str = "snapshot_date") -> Column:
+    """A filter for the dates of some runs, with which a scan skips the rest of a long history."""
+    return F.col(column).isin([row[column] for row in runs.select(column).distinct().collect()])
+
+
 def run_calendar(rows: DataFrame, series: Sequence[str] = ("source",)) -> DataFrame:
     """A lookup table that places each ``snapshot_date`` of a series among the series' runs.
 

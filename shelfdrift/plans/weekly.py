@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfdrift.extraction import explode_cards
 from shelfdrift.operators import changes, summaries, triage
-from shelfdrift.operators.joins import join_on
+from shelfdrift.operators.joins import broadcast_if_small
 from shelfdrift.operators.listings import normalize_missing
 from shelfdrift.operators.rows import repeat_in_order, repeat_rows
 from shelfdrift.operators.snapshots import (
@@ -342,7 +342,7 @@ def _stored_before(captures: DataFrame, output_dir: str) -> DataFrame:
     """Each captured shop's latest stored snapshot from before its captures."""
     stored = stored_snapshots(captures.sparkSession, output_dir)
     starts = captures.groupBy(*SHOP).agg(F.min("snapshot_date").alias("this_run"))
-    latest = (
+    latest = broadcast_if_small(
         stored.select(*SHOP_RUN)
         .distinct()
         .join(starts, SHOP)
@@ -350,4 +350,4 @@ def _stored_before(captures: DataFrame, output_dir: str) -> DataFrame:
         .groupBy(*SHOP)
         .agg(F.max("snapshot_date").alias("snapshot_date"))
     )
-    return join_on(stored, latest, SHOP_RUN, "left_semi")
+    return stored.where(on_dates_of(latest)).join(latest, SHOP_RUN, "left_semi")

@@ -90,6 +90,9 @@ def test_one_shops_run_is_read_from_its_own_files_and_row_groups(spark, tmp_path
     history.build_snapshots(spark, write_tables(tmp_path, grocer_listings=cards), str(tmp_path))
     plan = plan_of(outputs.load_snapshot(spark, str(tmp_path), "shop", MONDAY), capsys)
     assert re.search("PartitionFilters: .*2024-01-01", plan) and "EqualTo(source,shop)" in plan
+    outputs.snapshot_table(spark, str(tmp_path)).compact()
+    plan = plan_of(outputs.load_snapshot(spark, str(tmp_path), "shop", MONDAY), capsys)
+    assert "EqualTo(snapshot_date,2024-01-01)" in plan and "EqualTo(source,shop)" in plan
 
 
 def test_only_a_table_of_few_files_is_spread(spark, folders, tmp_path, capsys):
