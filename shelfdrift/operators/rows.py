@@ -3,8 +3,9 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COPIES_PER_CHUNK = 10_000
 # A task sorts at most about this size. While cores are idle, far fewer rows are worth a task.
@@ -12,6 +13,13 @@ SORT_TASK_BYTES = 128 * 1024 * 1024
 _WORTHWHILE_SORT_ROWS = 20_000
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table that the planner knows to be empty, and that starts no Python worker."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """Keep later filters from evaluating some costly columns again; they become the last columns.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfdrift.functions.dates import week_of
 from shelfdrift.operators import summaries
 from shelfdrift.operators.joins import broadcast_if_small, large
+from shelfdrift.operators.rows import no_rows
 from shelfdrift.operators.snapshots import SHOP, SHOP_RUN
 from shelfdrift.plans.outputs import report_sheets
 from shelfdrift.sources import sheets
@@ -38,7 +39,7 @@ class LatestReports:
         """
         if self._folder.has():
             return self._folder.read(_EXACT_INDEX)
-        return self._folder.spark.createDataFrame([], _ENTRY).limit(0)
+        return no_rows(self._folder.spark, _ENTRY)
 
     def due(self, runs: DataFrame, on_equal_dates: bool = True) -> DataFrame:
         """Each shop's newest among some runs, unless its published report is newer."""
@@ -65,5 +66,8 @@ class LatestReports:
                 "path": F.format_string(f"{FOLDER}/%s/detail.csv", sheets.shop_folder()),
             }
         )
-        index = {_EXACT_INDEX: entries, "index": sheets.single_sheet("index", entries, SHOP)}
+        index = {
+            _EXACT_INDEX: entries.hint("rebalance"),
+            "index": sheets.single_sheet("index", entries, SHOP),
+        }
         self._folder.publish(report_sheets(changes, due) | index, replaces=())

@@ -10,16 +10,18 @@ run; a late scan rewrites just those scans from which it takes a post.
 import logging
 import uuid
 from collections.abc import Callable
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfdrift.operators import ledger
-from shelfdrift.operators.joins import large, marked_by_size, matched_around
+from shelfdrift.operators.joins import broadcast_if_small, join_on, large, marked_by_size
 from shelfdrift.operators.ledger import LEDGER, SCAN
 from shelfdrift.operators.posts import MESSAGE
+from shelfdrift.operators.rows import no_rows
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.ledgers import read_ledger
 from shelfdrift.sources.schemas import SCHEMAS
@@ -32,20 +34,34 @@ PAGE_TOTALS = [*RUN_TOTALS, "ledger_before", "ledger_rows", "flagged_new"]
 ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 
+_SCAN = "page_url string, captured_at timestamp_ntz"
 _STORED = [*LEDGER, "captured_at", "digest"]
-_OUTBOX, _TOTALS = "outbox", "totals"
+_SCANS, _OUTBOX, _TOTALS = "scans", "outbox", "totals"
 _LOG = logging.getLogger(__name__)
 
 
+@dataclass
+class _Step:
+    """The rows to write, what goes into the totals, and the stored scans that are replaced."""
+
+    written: list[DataFrame]
+    events: list[DataFrame]
+    rewritten: DataFrame
+    rewritten_rows: int = 0
+
+
 class LedgerFolder(KeyedFolder):
-    """Rows by scan, which is null for inherited ones; messages add up; the last totals count."""
+    """Rows by scan, which is null for inherited ones; all scans and messages; the last totals.
+
+    A version covers only the scans that it rewrites, so reading hardly ever shuffles a row.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, f"{output_dir}/ledger", ["bucket", *SCAN], ["bucket"])
 
     def _current(self, versions: list[Version], name: str) -> DataFrame:
-        if name in (_OUTBOX, _TOTALS):
-            return stack_versions(versions if name == _OUTBOX else versions[:1], name)
+        if name in (_SCANS, _OUTBOX, _TOTALS):
+            return stack_versions(versions[:1] if name == _TOTALS else versions, name)
         return super()._current(versions, name)
 
 
@@ -61,7 +77,7 @@ class LedgerStore:
         self._spark, self._data_dir, self._run = spark, data_dir, run or uuid.uuid4().hex
         self._table = LedgerFolder(spark, output_folder(spark, output_dir, "ledger"))
 
-    def ledger(self, before: datetime | None = None) -> DataFrame:
+    def ledger(self, before: date | datetime | None = None) -> DataFrame:
         """The latest complete ledger, or the one that the scans before a time in UTC give."""
         if not (latest := self._latest()):
             return self._initial()
@@ -79,7 +95,7 @@ class LedgerStore:
 
     def scans(self) -> DataFrame:
         """Each scan that has been applied."""
-        return self._table.keys().where("captured_at IS NOT NULL").select(*SCAN).distinct()
+        return self._table.read(_SCANS).select(*SCAN)
 
     def outbox(self, after_step: int = 0) -> DataFrame:
         """The messages, in one scan, each with the number of the ``step`` that wrote it."""
@@ -87,7 +103,9 @@ class LedgerStore:
 
     def totals(self) -> DataFrame:
         """Each known page's ``PAGE_TOTALS`` for this run so far; no ledger row is read for them."""
-        return self._totals(self._latest()).drop("last_scan")
+        if latest := self._latest():
+            return self._totals_in(latest).drop("last_scan")
+        return _totals_of(ledger.with_digests(self._initial())).drop("last_scan")
 
     def pending(self, scans: DataFrame) -> DataFrame:
         """The distinct scans among some that have not been applied."""
@@ -95,8 +113,9 @@ class LedgerStore:
         if not (latest := self._latest()):
             return scans
         scans = checkpoint(scans)
-        applied = self._table.keys().where(_in_buckets_of(scans, latest)).select(*SCAN)
-        return scans.join(large(matched_around(lambda kept: kept, applied, scans)), SCAN, "anti")
+        applied = self._table.read(_SCANS).where(_in_buckets_of(scans, latest))
+        applied = applied.join(broadcast_if_small(scans), SCAN, "left_semi")
+        return scans.join(large(applied), SCAN, "left_anti")
 
     @one_run()
     def apply(
@@ -113,67 +132,69 @@ class LedgerStore:
         found, scans = checkpoint_all(ledger.with_digests(found), scanned.select(*SCAN).distinct())
         latest = self._latest()
         if latest and scans.isEmpty():
+            _LOG.info("no scan is new; the ledger has %d rows", latest.labels["ledger_rows"])
             return
         known = self._known(scans, latest)
         added = checkpoint(ledger.added_posts(found, known))
-        outbox = announce and checkpoint(announce(added.where("NOT was_known")))
-        events = [
+        step = self._entering(added, added.where("was_known"), known, latest)
+        step.events += [
             scans.withColumn("scans", F.lit(1)),
             found.selectExpr(*SCAN, "capture_id", "pos_in_pg", "1 AS posts_seen").distinct(),
         ]
-        self._store(latest, known, added, added.where("was_known"), scans, outbox, events)
+        outbox = self._no_rows(MESSAGE)
+        if announce:
+            outbox = checkpoint(announce(added.where("NOT was_known")))
+            step.events.append(outbox.selectExpr("page_url", "1 AS messages"))
+        self._store(step, scans, outbox, latest)
 
     @one_run()
     def take_over(self, history: DataFrame) -> None:
         """Enter rows from before any scan. They replace the stored rows of the same posts."""
         rows, latest = checkpoint(ledger.with_digests(history)), self._latest()
-        self._store(latest, self._known(rows, latest), rows, rows, rows.select(*SCAN), None, [])
-
-    def _store(
-        self,
-        latest: Version | None,
-        known: DataFrame,
-        entering: DataFrame,
-        rivals: DataFrame,
-        covered: DataFrame,
-        outbox: DataFrame | None,
-        events: list[DataFrame],
-    ) -> None:
-        """Write ``entering``, of which the ``rivals`` may replace or join stored rows."""
-        written, replaced_rows = [entering], 0
-        events = [*events, _as_events(entering, 1), self._totals(latest, known)]
+        step = self._entering(rows, rows, self._known(rows, latest), latest)
+        self._store(step, self._no_rows(_SCAN), self._no_rows(MESSAGE), latest)
+
+    def _entering(
+        self, rows: DataFrame, rivals: DataFrame, known: DataFrame, latest: Version | None
+    ) -> _Step:
+        """The step that enters rows, of which the ``rivals`` may replace or join stored ones."""
+        totals = self._totals_in(latest) if latest else _totals_of(known)
+        step = _Step([rows], [totals, _as_events(rows, 1)], self._no_rows(_SCAN))
         if not latest:
-            written.append(known)
+            step.written.append(known)
         elif not rivals.isEmpty():
             posts = large(rivals.select("digest").distinct())
             losers = ledger.known_digests(known, rivals).join(posts, "digest").select(*SCAN)
-            rewritten = losers.union(rivals.select(*SCAN)).distinct()
-            old = checkpoint(matched_around(lambda rows: rows, known, rewritten))
-            written.append(old.join(posts, "digest", "left_anti"))
-            events.append(_as_events(old.join(posts, "digest"), -1))
-            covered, replaced_rows = covered.union(old.select(*SCAN)), old.count()
-        if outbox is None:
-            outbox = self._spark.createDataFrame([], MESSAGE).limit(0)
-        events.append(outbox.selectExpr("page_url", "1 AS messages"))
-
-        rows = reduce(DataFrame.union, (part.select(*_STORED) for part in written))
+            affected = broadcast_if_small(losers.union(rivals.select(*SCAN)).distinct())
+            old = checkpoint(join_on(known, affected, SCAN, "left_semi"))
+            step.written.append(old.join(posts, "digest", "left_anti"))
+            step.events.append(_as_events(old.join(posts, "digest"), -1))
+            step.rewritten, step.rewritten_rows = old.select(*SCAN), old.count()
+        return step
+
+    def _store(
+        self, step: _Step, scans: DataFrame, outbox: DataFrame, latest: Version | None
+    ) -> None:
+        """Sizes are observed on the writes, and must agree before the step counts."""
+        rows = reduce(DataFrame.union, (part.select(*_STORED) for part in step.written))
         before = latest.labels if latest else {"buckets": _buckets_for(rows), "ledger_rows": 0}
         bucket = _bucket(before["buckets"])
         sums = {"ledger_rows": "ledger_rows", "page_bytes": "octet_length(page_url) + 64"}
         sums = [F.expr(f"nvl(sum({value}), 0)").alias(name) for name, value in sums.items()]
         tables = {
             ROWS: Output(rows.select("*", bucket), totals=[F.count("*").alias("rows_written")]),
+            _SCANS: scans.select("*", bucket),
             _OUTBOX: outbox.withColumn("step", F.lit(self._table.folder.next_number())),
-            _TOTALS: Output(_summed(events), totals=sums),
+            _TOTALS: Output(_summed(step.events), totals=sums),
         }
 
         def confirm(version: Version) -> None:
-            stored = before["ledger_rows"] - replaced_rows + version.labels["rows_written"]
+            stored = before["ledger_rows"] - step.rewritten_rows + version.labels["rows_written"]
             if stored != version.labels["ledger_rows"]:
                 raise RuntimeError(f"the totals in {version.path} disagree with its {stored} rows")
 
-        keys, labels = covered.select("*", bucket), {"buckets": before["buckets"], "run": self._run}
-        version = self._table.replace(keys, tables, confirm=confirm, **labels)
+        labels = {"buckets": before["buckets"], "run": self._run}
+        version = self._table.replace(step.rewritten.select("*", bucket), tables, confirm, **labels)
         _LOG.info("the ledger in %s has %d rows", version.path, version.labels["ledger_rows"])
 
     def _known(self, pages: DataFrame, latest: Version | None) -> DataFrame:
@@ -182,19 +203,16 @@ class LedgerStore:
             return self._table.read().where(_in_buckets_of(pages, latest))
         return checkpoint(ledger.with_digests(self._initial()))
 
-    def _totals(self, latest: Version | None, inherited: DataFrame | None = None) -> DataFrame:
-        if not latest:
-            totals = _summed([_as_events(inherited or ledger.with_digests(self._initial()), 1)])
-        elif latest.labels["run"] == self._run:
-            return latest.read(_TOTALS)
-        else:
-            totals = latest.read(_TOTALS)
-        nothing_yet = dict.fromkeys(RUN_TOTALS, F.lit(0).cast("long"))
-        return totals.withColumns({**nothing_yet, "ledger_before": F.col("ledger_rows")})
+    def _totals_in(self, version: Version) -> DataFrame:
+        totals = version.read(_TOTALS)
+        return totals if version.labels["run"] == self._run else _at_start(totals)
+
+    def _no_rows(self, schema: str) -> DataFrame:
+        return no_rows(self._spark, schema)
 
     def _initial(self) -> DataFrame:
         if self._data_dir is None:
-            return self._spark.createDataFrame([], SCHEMAS["post_ledger"]).limit(0)
+            return self._no_rows(SCHEMAS["post_ledger"])
         return read_ledger(self._spark, self._data_dir)
 
     def _latest(self) -> Version | None:
@@ -220,6 +238,15 @@ def _as_events(rows: DataFrame, sign: int) -> DataFrame:
     return rows.selectExpr(*SCAN, *counts, f"if(if_new = 1, {sign}, 0) AS flagged_new")
 
 
+def _totals_of(rows: DataFrame) -> DataFrame:
+    return _at_start(_summed([_as_events(rows, 1)]))
+
+
+def _at_start(totals: DataFrame) -> DataFrame:
+    nothing_yet = dict.fromkeys(RUN_TOTALS, F.lit(0).cast("long"))
+    return totals.withColumns({**nothing_yet, "ledger_before": F.col("ledger_rows")})
+
+
 def _summed(events: list[DataFrame]) -> DataFrame:
     """Add up earlier totals and changes to them. Only the flags of a page's last scan stand."""
     events = [part.withColumnRenamed("last_scan", "captured_at") for part in events]

@@ -70,7 +70,7 @@ def expired_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
     These are superseded or unfinished folders, and published files that were left without rows.
     """
     paths = list(_marked_folders(spark, output_dir, _DEEPEST_FOLDER))
-    for name in files.child_names(spark, output_dir):
+    for name in files.child_folders(spark, output_dir):
         paths += PublishedFolder(spark, output_dir, name).emptied()
     sizes = [(path, *files.count_and_size(spark, path)) for path in sorted(paths)]
     return spark.createDataFrame(sizes, "path string, files bigint, bytes bigint")
@@ -83,7 +83,7 @@ def _keyed_tables(spark: SparkSession, output_dir: str) -> list[KeyedFolder]:
 
 
 def _marked_folders(spark: SparkSession, folder: str, depth: int) -> Iterator[str]:
-    for name in files.child_names(spark, folder):
+    for name in files.child_folders(spark, folder):
         path = f"{folder}/{name}"
         if files.exists(spark, f"{path}/{EXPIRED}"):
             yield path

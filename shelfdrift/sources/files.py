@@ -32,6 +32,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def child_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in a folder; a missing folder has none."""
+    file_system, location = _locate(spark, folder)
+    children = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [status.getPath().getName() for status in children if status.isDirectory()]
+
+
 def data_files(spark: SparkSession, folder: str) -> Iterator[str]:
     """The relative paths of all files under a folder, but for those that Spark hides."""
     file_system, location = _locate(spark, folder)

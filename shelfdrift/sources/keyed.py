@@ -18,6 +18,7 @@ from shelfdrift.operators.rows import fingerprint
 from shelfdrift.sources import files
 from shelfdrift.sources.versions import (
     PLACE,
+    Confirm,
     Output,
     Version,
     VersionedFolder,
@@ -36,6 +37,8 @@ _COVERED = "covered"
 _REACHES = "reaches"
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
 
+_Tables = Mapping[str, DataFrame | Output]
+
 
 class GrowingFolder:
     """Versions that each add rows to some tables.
@@ -50,7 +53,7 @@ class GrowingFolder:
         self.folder = VersionedFolder(spark, root)
         self.key, self.folders = list(key), list(folders)
 
-    def append(self, tables: Mapping[str, DataFrame | Output], **labels: Any) -> Version:
+    def append(self, tables: _Tables, confirm: Confirm | None = None, **labels: Any) -> Version:
         """Add rows to all the tables at once.
 
         Versions that a compaction supersedes stay until the next one, for readers still at work.
@@ -63,7 +66,7 @@ class GrowingFolder:
             if folders := _among(self.folders, output.rows):
                 rows = output.rows.hint("rebalance", *folders)
                 outputs[name] = replace(output, rows=rows, partition_by=folders)
-        return self.folder.publish(outputs, **labels)
+        return self.folder.publish(outputs, confirm, **labels)
 
     def read(self, name: str = ROWS) -> DataFrame:
         """The present content of a table."""
@@ -137,10 +140,11 @@ class KeyedFolder(GrowingFolder):
     """Versions that each hold the rows of some keys; for every key the newest one counts."""
 
     def replace(
-        self, covered: DataFrame, tables: Mapping[str, DataFrame | Output], **labels: Any
+        self, covered: DataFrame, tables: _Tables, confirm: Confirm | None = None, **labels: Any
     ) -> Version:
         """Make ``tables`` the whole content of every key that occurs in ``covered``."""
-        return self.append({**tables, _COVERED: covered.select(*self.key).distinct()}, **labels)
+        keys = covered.select(*self.key).distinct()
+        return self.append({**tables, _COVERED: keys}, confirm, **labels)
 
     def keys(self) -> DataFrame:
         """Every key that was ever written, even without rows; a rewritten one may recur."""

@@ -137,7 +137,7 @@ class PublishedFolder:
         for _, names in groupby(waiting, manifest["files"].get):
             moves = [(waiting[name], f"{self.root}/{name}") for name in names]
             side_by_side(self.spark, [partial(files.move, self.spark, *move) for move in moves])
-        for attempt in files.child_names(self.spark, self._staging):
+        for attempt in files.child_folders(self.spark, self._staging):
             retire(self.spark, f"{self._staging}/{attempt}")
         return manifest
 

@@ -41,6 +41,8 @@ def single_sheet(name: str, rows: DataFrame, order: Sequence[str]) -> Output:
 
 def with_row_numbers(cells: DataFrame, shops: DataFrame) -> DataFrame:
     """Give cells read from :func:`shop_sheets` their shop and their ``row_no`` in its files."""
+    if not cells.inputFiles():
+        return cells.selectExpr(*(f"'' AS {name}" for name in SHOP), "0L AS row_no", "*")
     place = r"(shops/[^/]+)/[a-z]+-?([0-9]*)\.csv$"
     folder, number = (F.regexp_extract("_metadata.file_path", place, group) for group in (1, 2))
     sheet = F.coalesce(number.try_cast("long"), F.lit(1))

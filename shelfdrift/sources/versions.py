@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfdrift.operators.rows import no_rows
 from shelfdrift.sources import files
 from shelfdrift.sources.tables import CSV_OPTIONS
 from shelfdrift.sources.workspace import claim, output_folder, retire, side_by_side
@@ -68,6 +69,10 @@ class Version:
         return read_described(self.spark, self.tables[name], [f"{self.path}/{name}"])
 
 
+# Looks at a version that is written but does not count yet, and raises an error if it is wrong.
+Confirm = Callable[[Version], None]
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
     """A folder of versions ``v000001``, ``v000002`` and so on."""
@@ -94,7 +99,7 @@ class VersionedFolder:
     def publish(
         self,
         tables: Mapping[str, DataFrame | Output],
-        confirm: Callable[[Version], None] | None = None,
+        confirm: Confirm | None = None,
         **labels: Any,
     ) -> Version:
         """Store tables as the next version, with their totals among its labels.
@@ -149,7 +154,7 @@ def read_described(
     """Read, in one scan, any number of paths that were written with one description."""
     schema, file_format = StructType.fromJson(description["schema"]), description["format"]
     if not paths:
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     reader = spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format])
     # Spark would otherwise refuse partition folders that lie under several roots.
     reader = reader.option("ignoreInvalidPartitionPaths", "true")
