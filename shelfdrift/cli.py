@@ -12,6 +12,7 @@ from shelfdrift.catalog import JOBS, UPKEEP
 from shelfdrift.extraction import PageSpec
 from shelfdrift.profiles import ALL_PROFILES
 from shelfdrift.session import get_session
+from shelfdrift.sources.workspace import one_run
 
 
 def page_spec(path: str) -> PageSpec:
@@ -35,7 +36,7 @@ _OPTIONS = {
     "profiles": {"nargs": "+", "choices": ALL_PROFILES, "help": "kinds of shop to process"},
     "against_stored": {"action": "store_true", "help": "compare with the stored snapshots"},
     "since": {"type": date.fromisoformat, "help": "first run date to redo"},
-    "until": {"type": date.fromisoformat, "help": "last run date to redo"},
+    "until": {"type": date.fromisoformat, "help": "last date to cover"},
     "arrivals": {"help": "folder in which new Parquet files land"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
     "spec": {"type": page_spec, "help": "JSON file with the site's selectors"},
@@ -64,8 +65,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, destination = _COMMANDS[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfdrift").setLevel(logging.INFO)
-    result = job(get_session(), **options)
-    if destination:
-        result.write.parquet(destination)
-    else:
-        result.show(truncate=40)
+    with one_run():
+        result = job(get_session(), **options)
+        if destination:
+            result.write.parquet(destination)
+        else:
+            result.show(truncate=40)

@@ -9,7 +9,7 @@ from shelfdrift.extraction import parse_pages
 from shelfdrift.functions.dates import cut_to_minute, local_time, resolve_date
 from shelfdrift.functions.posts import canonical_url, compose_post_text, headline, pick_date_label
 from shelfdrift.functions.text import escape_html, null_as_empty
-from shelfdrift.operators.joins import matched_around
+from shelfdrift.operators.joins import large, matched_around
 from shelfdrift.operators.rows import computed_once
 from shelfdrift.sources.settings import SiteSettings
 
@@ -75,7 +75,20 @@ def message_content() -> list[Column]:
     return [F.count("*").alias("new_posts"), F.array_join(items["html"], "").alias("items_html")]
 
 
-def post_digest(added: DataFrame, pages: DataFrame) -> DataFrame:
+def heads_of_pages(pages: DataFrame) -> DataFrame:
+    """What heads the message of each parsed capture: its page's link, name and cover."""
+    return pages.select("capture_id", "page_url", page_name().alias("page"), "cover_url")
+
+
+def heads_of_articles(articles: DataFrame) -> DataFrame:
+    """:func:`heads_of_pages` for captures of which only the articles are known, so no cover."""
+    return articles.groupBy("capture_id").agg(
+        F.min_by("page_url", "pos_in_pg").alias("page_url"),
+        F.min_by(null_as_empty(F.col("page")), "pos_in_pg").alias("page"),
+        F.lit(None).cast("string").alias("cover_url"),
+    )
+
+
+def post_digest(added: DataFrame, heads: DataFrame) -> DataFrame:
     """One message per capture that added posts, listing them in page order."""
-    heads = pages.select("capture_id", "page_url", page_name().alias("page"), "cover_url")
-    return heads.join(added.groupBy("capture_id").agg(*message_content()), "capture_id")
+    return heads.join(large(added.groupBy("capture_id").agg(*message_content())), "capture_id")

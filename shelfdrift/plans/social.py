@@ -1,5 +1,8 @@
 """Jobs that follow competitors' social pages."""
 
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,12 +66,35 @@ def resolve_post_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _posts(spark, data_dir).select(*dates).distinct()
 
 
-@one_run()
 def merge_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge scanned articles into the stored ledger, flagging posts never seen before."""
-    store = LedgerStore(spark, data_dir, output_dir)
-    store.apply(*_pending_posts(spark, data_dir, store))
-    return store.ledger()
+    return _merged(spark, data_dir, output_dir).ledger()
+
+
+def ledger_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge scanned articles, and total each page's scans, new posts, ledger rows and flags."""
+    return _merged(spark, data_dir, output_dir).totals().drop("messages")
+
+
+def article_digest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge scanned articles, with a message for each scan that found new posts; return the outbox.
+
+    This is ``post_digest`` for a scraper that delivers articles instead of whole pages.
+    """
+    return _merged(spark, data_dir, output_dir, announcing=True).outbox().drop("cover_url", "step")
+
+
+def ledger_as_of(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, until: date | None = None
+) -> DataFrame:
+    """Merge scanned articles, and return the ledger as it stood at the end of a day in UTC.
+
+    By default that is the Sunday before the last scanned week. Late scans count as if in time.
+    """
+    store = _merged(spark, data_dir, output_dir)
+    if until:
+        return store.ledger(before=until + timedelta(days=1))
+    return store.ledger(store.scans().agg(week_of(F.max("captured_at").cast("date"))).first()[0])
 
 
 def unseen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +119,12 @@ def ledger_versions(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     store = LedgerStore(spark, data_dir, output_dir)
     week = week_of(F.col("captured_at").cast("date"))
-    pending = _pending_posts(spark, data_dir, store)
-    found, scans = (rows.withColumn("week", week) for rows in pending)
+    articles, scans = _pending_articles(spark, data_dir, store)
+    found = posts.to_posts(articles, read_settings(spark, data_dir)).withColumn("week", week)
     found = as_table(found.hint("rebalance", "week"), ["week"])
-    for (monday,) in sorted(scans.select("week").distinct().collect()) or [(None,)]:
-        store.apply(*(rows.where(F.col("week") == F.lit(monday)) for rows in (found, scans)))
+    # Even without a scan, one step stores the inherited ledger.
+    for (monday,) in sorted(scans.select(week).distinct().collect()) or [(None,)]:
+        store.apply(found.where(F.col("week") == F.lit(monday)), scans.where(week == F.lit(monday)))
     return ledger.weekly_totals(store.rows(), store.scans())
 
 
@@ -155,14 +182,25 @@ def _monitor(
     pages = posts.parse_social_pages(captures, wanted, sites)
     pages = checkpoint(pages.dropDuplicates(["capture_id"]))
     found = posts.to_posts(explode_cards(pages), sites)
-    store.apply(found, pages, announce=lambda new: posts.post_digest(new, pages))
+    store.apply(found, pages, partial(posts.post_digest, heads=posts.heads_of_pages(pages)))
+    return store
+
+
+@one_run()
+def _merged(
+    spark: SparkSession, data_dir: str, output_dir: str | None, announcing: bool = False
+) -> LedgerStore:
+    store = LedgerStore(spark, data_dir, output_dir)
+    articles, scans = _pending_articles(spark, data_dir, store)
+    announce = partial(posts.post_digest, heads=posts.heads_of_articles(articles))
+    found = posts.to_posts(articles, read_settings(spark, data_dir))
+    store.apply(found, scans, announce if announcing else None)
     return store
 
 
-def _pending_posts(
+def _pending_articles(
     spark: SparkSession, data_dir: str, store: LedgerStore
 ) -> tuple[DataFrame, DataFrame]:
-    """The posts of the scans that the store lacks, and those scans."""
+    """The articles of the scans that the store lacks, and those scans."""
     scans = broadcast_if_small(store.pending(read_table(spark, data_dir, "raw_posts")))
-    articles = _articles(spark, data_dir).join(scans, ledger.SCAN, "left_semi")
-    return posts.to_posts(articles, read_settings(spark, data_dir)), scans
+    return _articles(spark, data_dir).join(scans, ledger.SCAN, "left_semi"), scans
