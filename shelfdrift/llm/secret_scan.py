@@ -26,16 +26,22 @@ from pyspark.sql.pandas.types import from_arrow_type
 from shelfdrift.llm.batches import small_batches
 from shelfdrift.llm.saved import load_arrays, save_arrays
 from shelfdrift.operators.rows import computed_once
-from shelfdrift.sources.workspace import as_table
+from shelfdrift.sources.workspace import as_table, one_run
 
-# Each pattern's group is the candidate. Where two overlap, the earlier pattern wins. They keep to
-# the syntax that Python and RE2 share.
+# Stems of the words that may name a credential, and the words in a name that hardly leave a doubt.
+CREDENTIAL_STEMS = "pass|pwd|secret|token|key|auth|credential"
+_SURE_WORDS = (
+    r"\b(pass(word|wd|phrase)?|pwd|\w*secret\w*|credentials?|bearer|o?auth(orization)?|api\w*"
+    r"|access|private|session|refresh|signing|encryption)\b"
+)
+# Each pattern's group is the candidate. Where two overlap, the earlier pattern wins. But for an
+# atomic group, which keeps Python's search linear, they have the syntax that Python and RE2 share.
 PATTERNS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s{0,4}([\w+/=\r\n]{32,})",
-    "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{3,128})@",
+    "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([\w+/=\r\n]{32,})",
+    "url_password": r"://[^\s:/@]*:([^\s/@]+)@",
     "assignment": (
-        r"""(?i)(?:pass|pwd|secret|token|key|auth|credential)\w{0,24}["']?"""
-        r""" {0,3}[:=] {0,3}["']?([^\s"',;]{6,})"""
+        rf"(?i)\b(?>\w*?(?:{CREDENTIAL_STEMS}))\w*"
+        r"""["']?[ \t]*[:=][ \t]*["']?([^\s"',;]{6,})"""
     ),
     "token": r"([\w+/-]{16,}(?:\.ey[\w-]{8,}\.[\w-]{8,}|={0,2}))",
 }
@@ -97,13 +103,15 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
 
     A row has ``doc_id``, ``path``, the pattern's ``kind``, ``start`` and exclusive ``stop`` in code
     points, the ``value``, and the text ``before`` and ``after`` it. A null or empty text has none;
-    a null id or path stays null; repeated rows each have theirs; other columns are ignored.
+    a null id or path stays null; repeated rows each have theirs; other columns are ignored. Neither
+    a text nor a value has a limit; scanning a text takes a few times its size in memory.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             # RE2 rules out most texts for most patterns much faster than Python could.
-            matching = [pc.match_substring_regex(batch["text"], p) for p in PATTERNS.values()]
+            plain = (pattern.replace("(?>", "(?:") for pattern in PATTERNS.values())
+            matching = [pc.match_substring_regex(batch["text"], pattern) for pattern in plain]
             found = [
                 (row["doc_id"], row["path"], *candidate)
                 for row, kinds in zip(batch.to_pylist(), np.column_stack(matching).tolist())
@@ -119,19 +127,21 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     return texts.mapInArrow(scan, from_arrow_type(_CANDIDATE))
 
 
+@one_run()
 def fit_secret_filter(
     labelled: DataFrame,
     max_findings: int = 100_000,
     dictionary_words: int = 20_000,
-    max_cues: int = 128,
+    max_cues: int = 64,
     trees: int = 40,
-    max_depth: int = 12,
+    max_depth: int = 16,
     seed: int = 0,
 ) -> SecretFilter:
     """Learn ``is_secret`` from candidates; a null label teaches nothing, and repeats count once.
 
     At most ``max_findings`` are used, chosen by their hashes. The dictionary is the commonest words
-    around all of them and inside the false ones; the cues are their commonest as well.
+    around all of them and inside the false ones; the cues are those that say most about the labels.
+    No copy of a labelled value is left in the shared folder.
     """
     columns = "path", "kind", "value", "before", "after"
     rows = labelled.select(*columns, F.col("is_secret").cast("double").alias("label")).fillna("")
@@ -145,7 +155,7 @@ def fit_secret_filter(
         _words(harmless), lambda word: F.length(word).between(SHORTEST_WORD, LONGEST_WORD)
     )
     dictionary = frozenset(_commonest(sample, words, dictionary_words))
-    cues = _commonest(sample, _cues(), max_cues)
+    cues = _most_telling(sample, _cues(), max_cues)
     forest = RandomForestClassifier(
         numTrees=trees,
         maxDepth=max_depth,
@@ -163,7 +173,13 @@ def scan_secrets(
 
     A probability equal to the threshold counts as a secret. An empty table gives an empty result.
     """
-    candidates = find_candidates(documents, path)
+    return judge_candidates(find_candidates(documents, path), model, threshold)
+
+
+def judge_candidates(
+    candidates: DataFrame, model: SecretFilter, threshold: float = 0.5
+) -> DataFrame:
+    """Add the verdicts of :func:`scan_secrets` to candidates that were found earlier."""
     judged, probability = candidates, F.lit(1.0)
     if model.forest is not None:
         judged = model.forest.transform(_featured(candidates, model.dictionary, model.cues))
@@ -191,11 +207,19 @@ def _words(text: Column) -> Column:
 
 
 def _cues() -> Column:
-    """A candidate's kind, the parts of its path, the three words before it and the two after it."""
+    """A candidate's kind and start, its path's parts, three words before it and two after it.
+
+    How surely the two nearest words name a credential also covers names that no label has.
+    """
+    before = F.reverse(_words(F.col("before")))
+    name = F.array_join(F.slice(before, 1, 2), " ")
+    naming = F.when(name.rlike(_SURE_WORDS), "surely").when(name.rlike(CREDENTIAL_STEMS), "perhaps")
     sources = {
         "kind": F.array("kind"),
+        "start": F.array(F.left("value", F.lit(4))),
+        "named": F.array(naming.otherwise("not")),
         "path": _words(F.col("path")),
-        "before": F.slice(F.reverse(_words(F.col("before"))), 1, 3),
+        "before": F.slice(before, 1, 3),
         "after": F.slice(_words(F.col("after")), 1, 2),
     }
 
@@ -212,6 +236,16 @@ def _commonest(sample: DataFrame, items: Column, limit: int) -> tuple[str, ...]:
     return tuple(row.item for row in ranked.take(limit))
 
 
+def _most_telling(sample: DataFrame, items: Column, limit: int) -> tuple[str, ...]:
+    """The items whose share of secrets departs most surely from that of all findings."""
+    overall = sample.agg(F.avg("label")).first()[0]
+    having = sample.select("label", F.explode(F.array_distinct(items)).alias("item"))
+    departure = F.count("*") * (F.avg("label") - overall) ** 2
+    scored = having.groupBy("item").agg(F.count("*").alias("count"), departure.alias("departure"))
+    ranked = scored.where("count >= 3").orderBy(F.desc("departure"), "item")
+    return tuple(row.item for row in ranked.take(limit))
+
+
 def _featured(rows: DataFrame, dictionary: frozenset[str], cues: tuple[str, ...]) -> DataFrame:
     @F.arrow_udf("array<double>")
     def features(values: pa.Array, seen: pa.Array) -> pa.Array:
