@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, each over the whole of its table.
 
-Every function takes a session and a data folder. Texts are reported by their SHA-256 digests.
+A query takes a session and a data folder or, if no table there holds its input, that input. Texts
+are reported by their SHA-256 digests.
 """
 
 from pathlib import Path
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfdrift.llm import (
+    chat_format,
     collocations,
     decontamination,
     language_id,
@@ -17,6 +19,7 @@ from shelfdrift.llm import (
     merkle_manifest,
     mixing,
     near_dedup,
+    secret_scan,
     substring_dedup,
     token_counts,
     vector_search,
@@ -56,15 +59,51 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once."""
+    """What is left of each document without the 400-byte strings that occur more than once.
+
+    ``has_repeats`` also tells of repeated passages of over fifty words that are shorter than that.
+    """
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return substring_dedup.remove_repeats(documents).select(
+    return substring_dedup.remove_repeats(documents, report_words=51).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
+        ((F.size("spans") > 0) | (F.col("n_repeated_words") > 0)).alias("has_repeats"),
+    )
+
+
+def chat_digests(events: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and loss text, as read back from its formatted text.
+
+    One digest spans a whole conversation, so here alone its parts are put together.
+    """
+    rendered = chat_format.format_chats(events)
+    formatted = F.col("formatted")
+    read = rendered.withColumn("turns", chat_format.read_turns(formatted))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    part = F.struct(
+        F.col("part").isNull(),
+        "part",
+        F.array_join(lines, "").alias("turns"),
+        chat_format.read_loss_text(formatted, F.col("loss_spans")).alias("loss"),
+    )
+    whole = read.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
+    )
+    loss = F.array_join("parts.loss", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 
@@ -117,6 +156,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(documents: DataFrame, model: secret_scan.SecretFilter) -> DataFrame:
+    """Every candidate in the documents with the forest's verdict; values are given as digests."""
+    value = F.sha2("value", 256).alias("value_sha256")
+    findings = secret_scan.scan_secrets(documents, model)
+    return findings.select("doc_id", "kind", "start", "stop", value, "probability", "is_secret")
+
+
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the long lines that five or more documents share."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -13,14 +13,15 @@ many different pieces, as at the edge of a common passage, is first cut again wi
 in the end an anchor is the whole window and has one piece only, so no shard is hot.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -38,24 +39,29 @@ from shelfdrift.llm.rows import (
 from shelfdrift.llm.spill import Scratch, Spool
 from shelfdrift.operators.joins import large
 from shelfdrift.operators.rows import across_tasks
-from shelfdrift.sources.workspace import as_table, shared_folder
+from shelfdrift.sources.workspace import as_table, shared_folder, table_from
 
 MAX_VARIANTS = 512
 _NARROWING = 16
 _CHUNK_BYTES = 64 * 1024
 _BASE = 0x9E3779B97F4A7C15
 _SEPARATOR = 1
+_CODE_BYTES = 4
 _RANGE = [*ROW_KEY, "start", "stop"]
 _RANGE_TYPES = f"{ROW_KEY_TYPES}, start long, stop long"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _REMAINDER = pa.struct([("kept", pa.binary()), ("spans", _SPANS)])
 
+# Takes a shard's pieces and the size of a window; returns the ranges of the repeated windows.
+_Search = Callable[[Iterator[pa.RecordBatch], int], Iterator[pa.RecordBatch]]
+
 
 def remove_repeats(
     documents: DataFrame,
     min_bytes: int = 400,
     shard_bytes: int = 1 << 20,
     spill_dir: str | None = None,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Add the ``spans`` of bytes that lie in a repeated string, and the bytes that are ``kept``.
 
@@ -63,12 +69,17 @@ def remove_repeats(
     same text or overlapping itself; all its occurrences go. Spans are maximal, with a ``start`` and
     an exclusive ``stop``. ``kept`` is binary, since a span may end inside a character.
 
+    A passage of many short words may stay below ``min_bytes``. With ``report_words``, such passages
+    are reported without being removed: ``n_repeated_words`` counts the words that lie in a repeated
+    run of that many, whatever the case of A-Z and the white space between them.
+
     Suffix sorting spills to ``spill_dir``, a folder that every executor can open as a path. It
     defaults to the shared folder if that is a mounted one; if there is neither, each shard is
     sorted in about forty times ``shard_bytes`` of memory.
 
     A null text is empty. Every row counts, also one that is repeated or has no id. Other columns
-    pass through unless they are named like a result, and an empty table gives an empty result.
+    pass through unless they are named like a result, and an empty table gives an empty result. A
+    text of any length is cut in chunks, and takes a few times its own size in memory.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
@@ -76,9 +87,12 @@ def remove_repeats(
     fragments = keyed_texts(documents).select(
         *ROW_KEY, F.lit(0).cast("long").alias("origin"), F.col("text").cast("binary").alias("bytes")
     )
-    ranges = _repeated_ranges(fragments, min_bytes, 2 * min_bytes // 3, shard_bytes, scratch)
-    findings = reduce(DataFrame.union, ranges).groupBy(*ROW_KEY)
-    findings = findings.agg(F.sort_array(F.collect_set(F.array("start", "stop"))).alias("ranges"))
+    by_suffixes = partial(_repeats_in_shard, scratch=scratch)
+    findings, reported = _findings(fragments, min_bytes, shard_bytes, by_suffixes), {}
+    if report_words:
+        words = _repeated_words(fragments, report_words, shard_bytes)
+        findings = findings.join(large(words), ROW_KEY, "full")
+        reported["n_repeated_words"] = F.coalesce("words", F.lit(0))
 
     whole = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
     remainder = F.arrow_udf(_without_ranges, from_arrow_type(_REMAINDER))
@@ -87,6 +101,7 @@ def remove_repeats(
         with_findings(documents, findings).withColumn("rest", rest),
         spans=F.col("rest.spans"),
         kept=F.coalesce("rest.kept", whole),
+        **reported,
     )
 
 
@@ -96,8 +111,62 @@ def _mounted_shared_folder(spark: SparkSession) -> str | None:
     return unquote(address.path) if address.scheme == "file" else None
 
 
+def _findings(fragments: DataFrame, min_bytes: int, shard_bytes: int, search: _Search) -> DataFrame:
+    """The ordered ``ranges`` of repeated bytes in each text that has any."""
+
+    def gathered() -> DataFrame:
+        ranges = _repeated_ranges(fragments, min_bytes, 2 * min_bytes // 3, shard_bytes, search)
+        by_text = reduce(DataFrame.union, ranges).groupBy(*ROW_KEY)
+        return by_text.agg(F.sort_array(F.collect_set(F.array("start", "stop"))).alias("ranges"))
+
+    return table_from(fragments.sparkSession, gathered)
+
+
+def _repeated_words(texts: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
+    """The ``words`` in repeated runs, from the same search over a short hash code for each word."""
+    coded = texts.withColumn("bytes", F.arrow_udf(_word_codes, "binary")("bytes"))
+    findings = _findings(coded, _CODE_BYTES * min_words, shard_bytes, _repeated_code_runs)
+    counted = f"""aggregate(
+        transform(ranges, r -> array((r[0] + {_CODE_BYTES - 1}) div {_CODE_BYTES},
+                                     r[1] div {_CODE_BYTES})),
+        named_struct('words', 0L, 'done', 0L),
+        (seen, r) -> named_struct(
+            'words', seen.words + greatest(r[1] - greatest(r[0], seen.done), 0),
+            'done', greatest(r[1], seen.done)))"""
+    return findings.select(*ROW_KEY, F.expr(counted)["words"].alias("words"))
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Seven bits of a word's hash in each byte of its code; the top bit marks where one begins."""
+    coded = []
+    for part in batches.slices(texts, 4 * batches.SLICE_BYTES):
+        words, offsets = batches.words_of(texts[part].cast(pa.large_string(), safe=False))
+        known = words.dictionary_encode()
+        codes = (batches.hashes_of(known.dictionary) & 0x7F7F7F7F | 0x80).astype("<u4")
+        buffers = pa.py_buffer(offsets * _CODE_BYTES), pa.py_buffer(codes[known.indices.to_numpy()])
+        coded.append(pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *buffers]))
+    return pa.concat_arrays(coded).cast(pa.binary())
+
+
+def _repeated_code_runs(shard: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Only the suffixes that begin with a code matter, so their prefixes are sorted directly."""
+    pieces = pa.concat_batches(list(shard))
+    data, offsets = batches.bytes_of(pieces["bytes"])
+    at = np.flatnonzero(data >= 0x80)
+    at = at[at + size <= offsets[np.searchsorted(offsets, at, "right")]]
+    prefixes = sliding_window_view(data, size)[at].view(f"S{size}").ravel()
+    _, which, counts = np.unique(prefixes, return_inverse=True, return_counts=True)
+    at = at[counts[which] > 1]
+    piece = np.searchsorted(offsets, at, "right") - 1
+    runs = batches.run_starts(piece, at - _CODE_BYTES * np.arange(len(at)))
+    owners = pieces.drop_columns(["bytes"]).take(piece[runs])
+    start = at[runs] - offsets[piece[runs]] + owners["origin"].to_numpy()
+    stop = start + _CODE_BYTES * (np.diff(runs, append=len(at)) - 1) + size
+    yield pa.record_batch([*owners.select(ROW_KEY).columns, start, stop], _RANGE)
+
+
 def _repeated_ranges(
-    fragments: DataFrame, min_bytes: int, reach: int, shard_bytes: int, scratch: Scratch
+    fragments: DataFrame, min_bytes: int, reach: int, shard_bytes: int, search: _Search
 ) -> Iterator[DataFrame]:
     """Ranges that together cover just the repeated windows of the fragments.
 
@@ -125,10 +194,10 @@ def _repeated_ranges(
     if False in sizes:
         cores = fragments.sparkSession.sparkContext.defaultParallelism
         shards = max(cores, sizes[False] // shard_bytes + 1)
-        yield _sorted_repeats(fetched.where("NOT hot"), shards, min_bytes, scratch)
+        yield _sorted_repeats(fetched.where("NOT hot"), shards, min_bytes, search)
     if True in sizes:
         hot = fetched.where("hot").select(fragments.columns)
-        yield from _repeated_ranges(hot, min_bytes, reach // _NARROWING, shard_bytes, scratch)
+        yield from _repeated_ranges(hot, min_bytes, reach // _NARROWING, shard_bytes, search)
 
 
 def _pieces(fragments: DataFrame, min_bytes: int, reach: int) -> DataFrame:
@@ -222,14 +291,14 @@ def _fetched(variants: DataFrame, fragments: DataFrame) -> DataFrame:
     return sources.join(large(requests), fragment).select(*ROW_KEY, F.inline(pieces))
 
 
-def _sorted_repeats(pieces: DataFrame, shards: int, min_bytes: int, scratch: Scratch) -> DataFrame:
-    def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sorted_repeats(pieces: DataFrame, shards: int, min_bytes: int, search: _Search) -> DataFrame:
+    def each_shard(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in batches.groups(parts, "shard"):
-            yield from _repeats_in_shard(batches.small_batches(shard, "bytes"), min_bytes, scratch)
+            yield from search(batches.small_batches(shard, "bytes"), min_bytes)
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
     sharded = across_tasks(pieces.select(shard, *ROW_KEY, "origin", "bytes"), "shard")
-    return sharded.sortWithinPartitions("shard").mapInArrow(search, _RANGE_TYPES)
+    return sharded.sortWithinPartitions("shard").mapInArrow(each_shard, _RANGE_TYPES)
 
 
 def _repeats_in_shard(

@@ -16,7 +16,7 @@ from shelfdrift.llm import substring_dedup
 from shelfdrift.llm.induced_sort import COMMON, POSITION, sorted_suffixes
 from shelfdrift.llm.spill import Scratch
 from shelfdrift.llm.substring_dedup import remove_repeats
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 
 def brute_force(rows: list[tuple], size: int) -> Counter:
@@ -120,3 +120,18 @@ def test_a_common_passage_is_split_until_no_anchor_is_hot(spark, monkeypatch):
 
 def test_an_empty_table(spark):
     assert not removed(spark, [], 400)
+
+
+def test_runs_of_short_words_are_reported_but_not_removed(spark):
+    chance = random.Random(5)
+    passages = [prose(chance, size, "ab") for size in (11, 12, 13, 40)] + ["a " * 12, "b " * 13]
+    texts = [f"{prose(chance, 9)} {passage} {prose(chance, 5)}" for passage in passages]
+    texts += [f"{prose(chance, 3)}\n{text.upper()}  {prose(chance, 1)}" for text in passages[:4]]
+    rows = [*enumerate(texts), *odd_rows(chance)]
+    runs = [list(zip(*(words_of(text)[at:] for at in range(12)))) for _, text in rows]
+    seen = Counter(run for own in runs for run in own)
+    covered = [{i + n for i, r in enumerate(own) if seen[r] > 1 for n in range(12)} for own in runs]
+    found = remove_repeats(documents(spark, rows), report_words=12).collect()
+    expected = Counter((doc_id, len(words)) for (doc_id, _), words in zip(rows, covered))
+    assert Counter((row.doc_id, row.n_repeated_words) for row in found) == expected
+    assert {row.doc_id for row in found if row.spans} == {9005}
