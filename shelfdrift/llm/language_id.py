@@ -20,18 +20,17 @@ from pyspark.sql import functions as F
 from shelfdrift.llm.batches import bytes_of, segment_sums
 from shelfdrift.llm.rows import unpacked
 from shelfdrift.llm.saved import load_arrays, save_arrays
+from shelfdrift.operators.joins import broadcast_if_small
 from shelfdrift.operators.rows import computed_once
-from shelfdrift.sources.workspace import as_table
+from shelfdrift.sources.workspace import as_table, one_run
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1024
 BUCKET_BITS = 18
 LONGEST_SUBWORD = 4
 
 _CHUNK_BYTES = 128 * 1024
 _BATCH_TEXTS = 64
 _POSITIONS_PER_STEP = 24
-_MAX_POSITIONS_PER_TEXT = 2048
 # Lower-case ASCII letters and all bytes of other scripts stand for themselves; 0 is a boundary.
 _SYMBOLS = np.array([b * (chr(b).islower() or b > 0x7F) for b in range(256)], np.uint8)
 
@@ -97,6 +96,7 @@ class LanguageClassifier:
         return _softmax(scale * (summaries[:, 2:] @ weights))
 
 
+@one_run()
 def fit_language_classifier(
     labelled: DataFrame,
     max_documents: int = 20_000,
@@ -111,11 +111,14 @@ def fit_language_classifier(
     The sample holds at most ``max_documents`` distinct texts, in equal shares per language and
     chosen by their hashes. Subwords at no more than ``max_positions`` places, spread evenly over
     the whole of each text, go to the one task that runs the descent. Rows with a null language or
-    without a letter teach nothing; if no row is left, the model knows no language.
+    without a letter teach nothing; if no row is left, the model knows no language. There may be any
+    number of languages; if they outnumber ``max_documents``, the commonest get a text each.
     """
     sample = as_table(_sample(labelled, max_documents, seed))
     fitting, set_aside = sample.where("place % 5 != 0"), sample.where("place % 5 = 0")
-    per_text = min(_MAX_POSITIONS_PER_TEXT, max(1, max_positions // max(1, fitting.count())))
+    texts, longest = fitting.agg(F.count("*"), F.max(F.octet_length("text"))).first()
+    # With as many places as the longest text has, every place of every text is taken.
+    per_text = max(1, min(max_positions // texts, longest + 1)) if texts else 1
 
     @F.arrow_udf("array<int>")
     def spread(texts: pa.Array) -> pa.Array:
@@ -159,7 +162,8 @@ def identify_languages(
     still gets the likeliest language, and ties go to the first by name. A text that is null or has
     no letter is ``und``, scores 0 and is rejected. A model that knows no language calls every text
     ``und`` and rejects only those. Each row is judged alone, whatever its id, and other columns
-    pass through unless they are named like a result. An empty table gives an empty result.
+    pass through unless they are named like a result. An empty table gives an empty result. A text
+    of any length is read in chunks, and takes a few times its own size in memory.
     """
     table = documents.sparkSession.sparkContext.broadcast(model.bucket_table())
     head = replace(model, buckets=model.buckets[:0], embeddings=model.embeddings[:0])
@@ -193,12 +197,11 @@ def _sample(labelled: DataFrame, max_documents: int, seed: int) -> DataFrame:
     rows = computed_once(rows.where("lang IS NOT NULL"), "text").where(r"text RLIKE '\\p{L}'")
     rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1))
     counted = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
-    counts = counted.take(MAX_LANGUAGES + 1)
-    if len(counts) > min(MAX_LANGUAGES, max_documents):
-        raise ValueError(f"there are more than {min(MAX_LANGUAGES, max_documents)} languages")
-    share = max_documents // max(1, len(counts))
-    sizes = F.broadcast(labelled.sparkSession.createDataFrame(counts, counted.schema))
+    sizes = broadcast_if_small(counted)
+    share = max(1, max_documents // max(1, sizes.count()))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    if share == 1:
+        sizes = broadcast_if_small(sizes.orderBy(F.desc("texts"), "lang").limit(max_documents))
     return (
         rows.join(sizes, "lang")
         .where(F.col("draw") / 2.0**63 * F.col("texts") <= 1.2 * share + 20)

@@ -1,17 +1,19 @@
 """Language identification by held-out accuracy, on three made-up languages."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
+from shelfdrift.llm import language_id
 from shelfdrift.llm.language_id import (
     LanguageClassifier,
     fit_language_classifier,
     identify_languages,
 )
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 
 LABELLED = "doc_id long, text string, lang string"
 SYLLABLES = {
@@ -99,3 +101,33 @@ def test_without_labels_nothing_is_named_and_no_text_with_letters_is_rejected(sp
     (row,) = identify_languages(documents(spark, [(1, "ta ka")]), model).collect()
     assert (row.lang_pred, row.score, row.rejected) == ("und", 0, False)
     assert identify_languages(training.limit(0), model).isEmpty()
+
+
+@pytest.mark.parametrize("max_documents, learned", [(20_000, 1025), (100, 100)])
+def test_any_number_of_languages_is_learned(spark, max_documents, learned):
+    texts = spark.range(1025).selectExpr("string(id) AS lang", "md5(string(id)) AS text")
+    assert len(fit_language_classifier(texts, max_documents, steps=5).languages) == learned
+
+
+def test_only_max_positions_bounds_the_places_of_a_text(spark):
+    chance = random.Random(6)
+    rows = [(1, prose(chance, 30_000), "aa"), (2, prose(chance, 30_000), "bb")]
+    texts = documents(spark, rows, LABELLED)
+    few, many = (fit_language_classifier(texts, max_positions=n, steps=99) for n in (4096, 10**6))
+    assert len(few.buckets) <= 3 * 4096 < len(many.buckets) / 2
+
+
+def test_verdicts_are_those_of_the_plain_model_and_ties_go_to_the_first_name(spark, model):
+    embeddings = np.zeros((1 << language_id.BUCKET_BITS, len(model.weights)))
+    embeddings[model.buckets] = model.embeddings
+    texts = documents(spark, labelled(7, 20, [1, 5]), LABELLED)
+    for row in identify_languages(texts, model).collect():
+        words = [b"\0%s\0" % word.encode() for word in row.text.split()]
+        subwords = [w[i : i + n] for w in words for n in (2, 3, 4) for i in range(len(w) - n + 1)]
+        buckets = [language_id._buckets(np.frombuffer(s, "u1")[:, None])[-1][0] for s in subwords]
+        scale = model.sharpness * len(buckets) / (len(buckets) + model.half_length)
+        odds = np.exp(scale * embeddings[buckets].mean(axis=0) @ model.weights)
+        assert row.lang_pred == model.languages[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+    undecided = identify_languages(texts, replace(model, embeddings=0 * model.embeddings))
+    assert {(row.lang_pred, row.rejected) for row in undecided.collect()} == {("aa", True)}
