@@ -6,9 +6,10 @@ classes of their own, and the others are classed by their spelling, so the softm
 no word is folded into an "unknown" token. Each class keeps one share for a word never seen.
 
 Counts and weights both come from all training text. The counts stay a table: the commonest tokens,
-a bounded number, are broadcast, and all others are joined. The weights are trained in every
-partition and averaged (McDonald et al., "Distributed training strategies for the structured
-perceptron", 2010), in passes over growing, disjoint shares of the documents.
+a bounded number, are broadcast, and all others are joined. The weights are trained in many tasks
+and averaged (McDonald et al., "Distributed training strategies for the structured perceptron",
+2010), in passes over growing, disjoint shares of the documents. An average knows only about as much
+as each copy, so partitions are merged until each has ``TOKENS_PER_COPY`` to learn from.
 """
 
 import math
@@ -32,6 +33,7 @@ END = ""
 COUNT_COLUMNS = "token string, count long"
 SMOOTHING = 0.1
 MAX_BROADCAST_TOKEN_BYTES = 64
+TOKENS_PER_COPY = 1_000_000
 
 # Each pass trains on so many sixteenths of the documents. The short ones come first, so that the
 # partitions agree on what the dimensions mean before they learn on their own for long.
@@ -129,7 +131,8 @@ def fit_language_model(
     network = LogBilinear.initial(unigram, context, width, seed)
     share = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(_PASSES[-1][1]))
     for start, stop in _PASSES:
-        part = texts.where((share >= start) & (share < stop))
+        copies = max(1, int(tokens.sum()) * (stop - start) // _PASSES[-1][1] // TOKENS_PER_COPY)
+        part = texts.where((share >= start) & (share < stop)).coalesce(copies)
         network = _trained(network, part, lexicon, unigram, learning_rate, seed + start)
     return LanguageModel(counts, lexicon, tokens, types, network)
 
@@ -141,7 +144,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     of the smoothed unigram model, and ``n_known`` counts the tokens that training has seen.
 
     A null or empty text is just the end. Every row is scored, also one that is repeated or has no
-    id. Other columns are ignored, and an empty table gives an empty result.
+    id. Other columns are ignored, and an empty table gives an empty result. A text has no limit;
+    a task holds a few numbers for each token of its longest one.
     """
     lexicon, weights, shape = model.lexicon, model.network.parameters, model.network.shape
     log_class_sizes = np.log10(_smoothed(model.class_tokens, model.class_types))

@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfdrift.llm.lm_scoring import LanguageModel, fit_language_model, score_documents
+from shelfdrift.llm.lm_scoring import END, LanguageModel, fit_language_model, score_documents
 from shelfdrift.llm.log_bilinear import NOISE_SAMPLES, TOKENS_PER_NOISE_DRAW, LogBilinear
 from tests.llm.corpus import documents, odd_rows, words_of
 
@@ -75,6 +76,20 @@ def test_counts_and_base_scores_match_brute_force(spark, training, model):
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
+def test_a_score_is_the_plain_product_of_class_and_token_probabilities(spark, training, model):
+    counts = Counter(token for _, text in training for token in [*words_of(text), END])
+    tokens, network = ["w1", "w7", "never-seen", "x" * 500, END], model.network
+    before, expected = [0, 0], 0
+    for token, own in zip(tokens, model.lexicon.look_up(pa.array(tokens))[1]):
+        odds = np.exp(network.outputs @ (network.inputs[before].ravel() @ network.mixing))
+        odds *= np.exp(network.bias)
+        in_class = model.class_tokens[own] + 0.1 * (model.class_types[own] + 1)
+        expected += math.log10(odds[own] / odds.sum() * (counts[token] + 0.1) / in_class)
+        before = [own, before[0]]
+    found = score_documents(documents(spark, [(1, " ".join(tokens))]), model).first()
+    assert found.score == pytest.approx(expected, rel=1e-5)
+
+
 def test_held_out_text_beats_the_unigram_model_and_its_own_words_in_disorder(spark, model):
     chance = random.Random(1)
     text = sentence(chance)
@@ -99,3 +114,12 @@ def test_empty_tables(spark):
     assert score_documents(nothing, model).isEmpty()
     (row,) = score_documents(documents(spark, [(1, "two words")]), model).collect()
     assert row[:3] == (1, 3, 0) and row.base_score == pytest.approx(0) and row.score < 0
+
+
+def test_many_small_partitions_teach_as_much_as_one(spark, training):
+    held_out, gains = documents(spark, [(1, sentence(random.Random(2)))]), []
+    for partitions in (1, 48):
+        texts = documents(spark, training[:600]).repartition(partitions)
+        row = score_documents(held_out, fit_language_model(texts, classes=128)).first()
+        gains.append(row.score - row.base_score)
+    assert gains[1] == pytest.approx(gains[0], rel=0.1) and gains[0] > 0
