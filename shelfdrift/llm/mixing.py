@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfdrift.llm.rows import join_side, unpacked
 from shelfdrift.operators.joins import broadcast_if_small, join_on
+from shelfdrift.operators.ranking import with_running_total
 from shelfdrift.operators.rows import computed_once
 from shelfdrift.sources.workspace import as_table
 
@@ -50,18 +51,22 @@ def mix_sources(
     most half of one document, plus ``tolerance``, and do not depend on partitioning.
 
     A null source is a source of its own and comes last. A document without words, or with a null
-    text, gets no copy. Repeated rows each count; rows equal in ``doc_id`` (even null), source and
-    size are rounded alike, as one document. Other columns pass through unless they are named like a
-    result, and an empty table gives an empty result.
+    text, gets no copy. Repeated rows and rows without an id each count and are each rounded on
+    their own; only their texts are shuffled. A text may have any length. Other columns pass through
+    unless they are named like a result, and an empty table gives an empty result.
     """
     if budget <= 0 or max_copies < 1:
         raise ValueError("the budget must be positive and max_copies at least 1")
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     sized = documents.select(F.struct("*").alias("row"), "source", size.alias("size"))
-    bits = F.shiftrightunsigned(F.xxhash64("row.doc_id", "size", F.lit(seed)), 12)
-    sized = computed_once(sized, "size").withColumn("draw", (bits + 0.5) / 2.0**52)
-
+    draw = _draw("row.doc_id", "size", F.lit(seed))
+    sized = computed_once(sized, "size").withColumn("draw", draw)
     draws = as_table(sized.drop("row"))
+    shared = broadcast_if_small(draws.groupBy("draw").count().where("count > 1").select("draw"))
+    if not shared.isEmpty():
+        sized = _with_own_draws(sized, shared)
+        draws = as_table(sized.drop("row"))
+
     histogram = as_table(draws.groupBy("source", "size").agg(F.count("*").alias("documents")))
     sources = as_table(
         histogram.groupBy("source").agg(
@@ -91,6 +96,20 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
+def _draw(*seeds: Column | str) -> Column:
+    return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / 2.0**52
+
+
+def _with_own_draws(sized: DataFrame, shared: DataFrame) -> DataFrame:
+    """Number the rows that share a draw, and let each draw again with its number."""
+    order = "xxhash64(string(row)) AS content", "monotonically_increasing_id() AS place"
+    alike = sized.join(shared, "draw", "left_semi")
+    alike = as_table(alike.selectExpr("struct(row, source, size) AS own", "draw", *order, "1 AS n"))
+    numbered = with_running_total(alike, ["draw"], ["content", "place"], "n")
+    redrawn = numbered.select("own.*", _draw("draw", "rank").alias("draw"))
+    return sized.join(shared, "draw", "left_anti").unionByName(redrawn)
+
+
 def _with_weights(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
     if isinstance(weights, DataFrame):
         given = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))

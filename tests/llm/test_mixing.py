@@ -91,3 +91,9 @@ def test_odd_rows_with_a_table_of_weights(spark):
 
 def test_an_empty_table(spark):
     assert mix_sources(documents(spark, [], SOURCED), [5, 2, 1]).isEmpty()
+
+
+def test_equal_rows_are_rounded_one_by_one(spark):
+    rows = spark.createDataFrame([(1, 4, "web")] * 1000 + [(None, 4, "web")] * 200, SIZED)
+    mixed = mix_sources(rows, [1], F.col("tokens")).collect()
+    assert len(mixed) == 1200 and sum(row.copies for row in mixed) == 1800
