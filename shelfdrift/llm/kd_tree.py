@@ -14,21 +14,31 @@ class KdTree:
         self.depth = ((len(points) - 1) // leaf_size).bit_length()
         self._first_leaf = 2**self.depth - 1
         nodes, boxes = [np.arange(len(points))], []
+        self._axes, self._cuts = np.zeros(self._first_leaf, int), np.zeros(self._first_leaf)
         for node in range(2 * self._first_leaf + 1):
             held = points[nodes[node]]
             boxes.append((held.min(axis=0), held.max(axis=0)))
             if node < self._first_leaf:
                 widest = np.ptp(held, axis=0).argmax()
                 nodes += np.array_split(nodes[node][held[:, widest].argsort(kind="stable")], 2)
+                self._axes[node] = widest
+                self._cuts[node] = points[[nodes[-2][-1], nodes[-1][0]], widest].mean()
         self.leaves = nodes[self._first_leaf :]
         self._low, self._high = np.swapaxes(boxes, 0, 1)
 
+    def widen(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        """Let some leaves reach over further boxes too. No point's home changes."""
+        for corner, given, outer in (self._low, low, np.minimum), (self._high, high, np.maximum):
+            outer.at(corner, leaves + self._first_leaf, given)
+            for node in reversed(range(self._first_leaf)):
+                corner[node] = outer(corner[2 * node + 1], corner[2 * node + 2])
+
     def home_leaves(self, points: np.ndarray) -> np.ndarray:
-        """The leaf that each point reaches by always taking the nearer child."""
+        """The leaf that each point reaches by taking its side of every cut."""
         nodes = np.zeros(len(points), np.int64)
         for _ in range(self.depth):
-            left = 2 * nodes + 1
-            nodes = left + (self._gaps(points, left + 1) < self._gaps(points, left))
+            beyond = points[np.arange(len(points)), self._axes[nodes]] >= self._cuts[nodes]
+            nodes = 2 * nodes + 1 + beyond
         return nodes - self._first_leaf
 
     def leaves_within(

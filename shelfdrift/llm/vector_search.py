@@ -9,8 +9,10 @@ distance beyond which a vector nearer than its k-th best would lie only with a s
 space with a tiny index", 2014). The more the neighbours stand out from the rest, the earlier that
 is.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size. Each block searches
-each shard, and the shards' best are merged.
+The top levels of the tree are fitted on a sample and divide all vectors into *cells*; the lower
+levels are built in the task that searches a cell. A query searches its home cell first, and is then
+sent only to the cells whose boxes lie within its stopping radius. A cell with too many vectors or
+queries is cut into tiles of bounded size.
 """
 
 import math
@@ -20,30 +22,35 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfdrift.llm.batches import places, run_starts
+from shelfdrift.llm.batches import offsets_of, places, run_starts
 from shelfdrift.llm.kd_tree import KdTree
-from shelfdrift.operators.rows import across_tasks
+from shelfdrift.operators.joins import large
+from shelfdrift.operators.ranking import top_per_group
+from shelfdrift.operators.rows import across_tasks, no_rows
 from shelfdrift.sources.workspace import as_table
 
 _ROUNDING = 1e-12
 _PAIRS_AT_ONCE = 1 << 18
 _VALUES_IN_CACHE = 1 << 15
+_SAMPLES_PER_CELL = 32
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """Each true neighbour is found with at least the probability ``confidence``.
 
-    ``block_values`` bounds the numbers in one shard of vectors and in one block of queries.
+    ``block_values`` bounds the numbers in a tile's vectors and in its queries. The cells, at most
+    ``max_cells``, are fitted on about 32 sampled vectors each.
     """
 
     projections: int = 8
     confidence: float = 0.97
     leaf_size: int = 64
     block_values: int = 2_000_000
+    max_cells: int = 16_384
     seed: int = 0
 
 
@@ -59,72 +66,184 @@ def nearest_neighbours(
     take no part. A repeated id counts once, with its greatest vector. A vector that is shorter than
     others ends in zeros. An empty table on either side gives an empty result.
     """
-    queries, vectors = as_table(_usable(queries)), as_table(_usable(vectors))
-    sizes = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, vectors)]
-    width = max(longest or 1 for _, longest in sizes)
-    blocks, shards = (1 + count * width // settings.block_values for count, _ in sizes)
-    blocks = max(blocks, vectors.sparkSession.sparkContext.defaultParallelism // shards)
-
-    def dealt(rows: DataFrame, shard: Column, block: Column, is_query: bool) -> DataFrame:
-        tile = shard.alias("shard"), block.alias("block")
-        return rows.select("*", *tile, F.lit(is_query).alias("is_query"))
-
-    def one_of(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count))
-
-    def all_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    def search(tile: pa.Table) -> pa.Table:
-        asked, held = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
-        found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        if asked.num_rows and held.num_rows:
-            ids, matrix = _without_hopeless_copies(*_matrix(held, width), k)
-            found = ProjectionIndex(ids, matrix, settings).search(*_matrix(asked, width), k)
-        return pa.table(found, ["query_id", "vec_id", "score"])
-
-    tiles = dealt(vectors, one_of(shards), all_of(blocks), False)
-    tiles = tiles.union(dealt(queries, all_of(shards), one_of(blocks), True))
-    tiles = across_tasks(tiles, "shard", "block").groupBy("shard", "block")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        tiles.applyInArrow(search, "query_id long, vec_id long, score double")
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    # Of equal vectors, only the first ``k + 1`` can be among the k best of a query.
+    vectors = as_table(top_per_group(_usable(vectors), ["vector"], ["id"], k + 1, "copy"))
+    queries = as_table(_usable(queries))
+    if queries.isEmpty() or vectors.isEmpty():
+        return no_rows(vectors.sparkSession, "query_id long, rank int, vec_id long, score double")
+    width = queries.select("vector").union(vectors.select("vector")).agg(F.max(F.size("vector")))
+    cells = _Cells(vectors.drop("copy"), width.first()[0], settings)
+
+    def best(found: DataFrame) -> DataFrame:
+        ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+    queries = as_table(queries.withColumn("cells", F.array(cells.placed("vector")["cell"])))
+    near = as_table(best(cells.search(queries.withColumn("floor", F.lit(-math.inf)), k)))
+    floors = near.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+    queries = queries.join(large(floors), "id", "left").fillna({"floor": -math.inf})
+    others = F.array_except(cells.in_reach("vector", "floor"), "cells")
+    further = cells.search(as_table(queries.withColumn("cells", others)), k)
+    return best(near.drop("rank").union(further))
+
+
+class Projection:
+    """The map from vectors no longer than ``longest``, and from queries, to a few dimensions."""
+
+    def __init__(self, width: int, longest: float, settings: SearchSettings) -> None:
+        self.width, self.longest = width, longest
+        shape = width + 1, settings.projections
+        self._gaussian = np.random.default_rng(settings.seed).normal(size=shape)
+        self._stretch = chi_square_quantile(settings.projections, settings.confidence)
+
+    def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
+        """The points of vectors, each filled up to the same length."""
+        scaled = vectors / self.longest
+        filler = np.sqrt(np.maximum(1 - np.vecdot(scaled, scaled), 0))
+        return np.column_stack([filler, scaled]) @ self._gaussian
+
+    def of_queries(self, queries: np.ndarray) -> np.ndarray:
+        """The points of queries, each scaled to that length."""
+        return queries @ self._gaussian[1:] / np.linalg.norm(queries, axis=1, keepdims=True)
+
+    def stopping_radii(self, lengths: np.ndarray, kth_scores: np.ndarray) -> np.ndarray:
+        """The squared projected distance from which on the chi-square test holds for each query."""
+        return self._stretch * (2 - 2 * kth_scores / (lengths * self.longest) + _ROUNDING)
+
+
+class _Cells:
+    """All vectors, divided by the top levels of the tree."""
+
+    def __init__(self, vectors: DataFrame, width: int, settings: SearchSettings) -> None:
+        length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+        count, longest = vectors.agg(F.count("*"), F.max(length)).first()
+        self._projection, self._settings = Projection(width, longest, settings), settings
+        self._tile_rows = max(1, settings.block_values // width)
+        wanted = min(math.ceil(count / self._tile_rows), settings.max_cells) * _SAMPLES_PER_CELL
+        sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(count)) < wanted)
+
+        self._tree = KdTree(np.zeros((1, settings.projections)), _SAMPLES_PER_CELL)
+        if count > self._tile_rows:
+            sample = sample.select("id", self.placed("vector")["point"]).toArrow().sort_by("id")
+            points = _matrix(sample[1][:wanted], settings.projections)
+            self._tree = KdTree(points, _SAMPLES_PER_CELL)
+        placed = vectors.withColumn("at", self.placed("vector"))
+        self._rows = as_table(placed.select("*", "at.cell"))
+        axes = [F.col("at.point")[axis] for axis in range(settings.projections)]
+        corners = F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high")
+        slices = F.ceil(F.count("*") / self._tile_rows).alias("slices")
+        self._cells = as_table(self._rows.groupBy("cell").agg(slices, *corners))
+        boxes = self._cells.toArrow()
+        corners = (_matrix(boxes[name], settings.projections) for name in ("low", "high"))
+        self._tree.widen(boxes["cell"].to_numpy(), *corners)
+
+    def placed(self, vector: str) -> Column:
+        """A vector's ``point`` and its ``cell``, which is also its home as a query."""
+        projection, tree = self._projection, self._tree
+
+        @F.arrow_udf("point array<double>, cell long")
+        def place(vectors: pa.Array) -> pa.Array:
+            points = projection.of_vectors(_matrix(vectors, projection.width))
+            bounds = np.arange(len(points) + 1) * points.shape[1]
+            columns = pa.ListArray.from_arrays(bounds, points.ravel()), tree.home_leaves(points)
+            return pa.StructArray.from_arrays(columns, ["point", "cell"])
+
+        return place(vector)
+
+    def in_reach(self, query: str, floor: str) -> Column:
+        """The cells in which a query may find something above a score."""
+        projection, tree = self._projection, self._tree
+
+        @F.arrow_udf("array<long>")
+        def reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            reached, step = [], max(1, _PAIRS_AT_ONCE // len(tree.leaves))
+            for part in (slice(start, start + step) for start in range(0, len(vectors), step)):
+                queries = _matrix(vectors[part], projection.width)
+                lengths = np.linalg.norm(queries, axis=1)
+                radii = projection.stopping_radii(lengths, floors[part].to_numpy())
+                who, cells, _ = tree.leaves_within(projection.of_queries(queries), radii)
+                bounds = offsets_of(np.bincount(who, minlength=len(queries)))
+                reached.append(pa.ListArray.from_arrays(bounds, cells))
+            return pa.concat_arrays(reached)
+
+        return reach(query, floor)
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """For each query and each of its ``cells``, the best vectors that reach its ``floor``."""
+        projection, settings = self._projection, self._settings
+
+        def search_tile(tile: pa.Table) -> pa.Table:
+            asked = tile.filter(pc.is_valid(tile["floor"]))
+            held = tile.filter(pc.is_null(tile["floor"])).sort_by("id")
+            found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+            if asked.num_rows and held.num_rows:
+                ours, theirs = (_matrix(side["vector"], projection.width) for side in (asked, held))
+                index = ProjectionIndex(held["id"].to_numpy(), theirs, settings, projection)
+                found = index.search(asked["id"].to_numpy(), ours, k, asked["floor"].to_numpy())
+            return pa.table(found, ["query_id", "vec_id", "score"])
+
+        def one_of(count: str) -> Column:
+            return F.pmod(F.xxhash64("id", F.lit(count)), count)
+
+        def all_of(count: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+        visits = queries.withColumn("cell", F.explode("cells"))
+        idle = queries.sparkSession.sparkContext.defaultParallelism // len(self._tree.leaves)
+        blocks = F.greatest(F.ceil(F.count("*") / self._tile_rows), F.lit(idle)).alias("blocks")
+        plan = F.broadcast(as_table(visits.groupBy("cell").agg(blocks).join(self._cells, "cell")))
+        row = "id", "vector", "cell"
+        asked = visits.join(plan, "cell").select(*row, "floor", all_of("slices"), one_of("blocks"))
+        held = self._rows.join(plan, "cell")
+        held = held.select(*row, F.lit(None), one_of("slices"), all_of("blocks"))
+        tiles, tile = asked.union(held).toDF(*row, "floor", "slice", "block"), ("slice", "block")
+        tiles = across_tasks(tiles, "cell", *tile).groupBy("cell", *tile)
+        return tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
 
 
 class ProjectionIndex:
-    """One shard's vectors, in ascending order of id. ``verified`` counts the products computed."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: SearchSettings) -> None:
+    """One tile's vectors, in ascending order of id. ``verified`` counts the products computed."""
+
+    def __init__(
+        self,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        settings: SearchSettings,
+        projection: Projection | None = None,
+    ) -> None:
         self.ids, self.vectors, self.verified = ids, vectors, 0
-        lengths = np.linalg.norm(vectors, axis=1)
-        self.longest = lengths.max()
-        shape = vectors.shape[1] + 1, settings.projections
-        gaussian = np.random.default_rng(settings.seed).normal(size=shape)
-        self.projection = gaussian[1:]
-        filler = np.sqrt(1 - (lengths / self.longest) ** 2)
-        self.points = vectors @ self.projection / self.longest + np.outer(filler, gaussian[0])
+        longest = np.linalg.norm(vectors, axis=1).max()
+        self.projection = projection or Projection(vectors.shape[1], longest, settings)
+        self.points = self.projection.of_vectors(vectors)
         self.tree = KdTree(self.points, settings.leaf_size)
-        self.stretch = chi_square_quantile(settings.projections, settings.confidence)
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
-        """The query ids, vector ids and scores of what is found."""
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | float = -np.inf
+    ) -> list[np.ndarray]:
+        """The query ids, vector ids and scores of what is found, with no score below its floor."""
+        floors = np.broadcast_to(floors, len(ids))
         step = max(1, _PAIRS_AT_ONCE // max(len(self.tree.leaves), len(self.tree.leaves[0]), k))
         parts = (slice(start, start + step) for start in range(0, len(ids), step))
-        found = [_Search(self, ids[part], queries[part], k).run() for part in parts]
+        found = [_Search(self, ids[part], queries[part], floors[part], k).run() for part in parts]
         return [np.concatenate(column) for column in zip(*found)]
 
 
 class _Search:
     """Some queries' walk through one index, with the ``rows`` and ``scores`` of their k best."""
 
-    def __init__(self, index: ProjectionIndex, ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(
+        self,
+        index: ProjectionIndex,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        floors: np.ndarray,
+        k: int,
+    ) -> None:
         self.index, self.ids, self.queries = index, ids, queries
         self.lengths = np.linalg.norm(queries, axis=1)
-        self.points = queries @ index.projection / self.lengths[:, None]
-        self.rows, self.scores = np.full((len(ids), k), -1), np.full((len(ids), k), -np.inf)
+        self.points = index.projection.of_queries(queries)
+        self.rows = np.full((len(ids), k), -1)
+        self.scores = np.repeat(np.nextafter(floors, -np.inf)[:, None], k, axis=1)
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         tree, points = self.index.tree, self.points
@@ -142,15 +261,13 @@ class _Search:
         return self.ids[query], self.index.ids[self.rows[query, place]], self.scores[query, place]
 
     def _stopping_radii(self) -> np.ndarray:
-        """The squared projected distance from which on the chi-square test holds."""
-        kth_squared_distance = 2 - 2 * self.scores[:, -1] / (self.lengths * self.index.longest)
-        return self.index.stretch * (kth_squared_distance + _ROUNDING)
+        return self.index.projection.stopping_radii(self.lengths, self.scores[:, -1])
 
     def _verify(self, who: np.ndarray, leaves: np.ndarray) -> None:
         """Compute the products with those vectors of the leaves that the test does not rule out."""
         index, order = self.index, np.argsort(leaves)
         who, leaves, radii = who[order], leaves[order], self._stopping_radii()
-        bar = self.scores[:, -1] - _ROUNDING * self.lengths * index.longest
+        bar = self.scores[:, -1] - _ROUNDING * self.lengths * index.projection.longest
         hopefuls = []
         for start, stop in pairwise([*run_starts(leaves), len(leaves)]):
             asking, rows = who[start:stop], index.tree.leaves[leaves[start]]
@@ -206,18 +323,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.where("id IS NOT NULL").groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("id")
-    matrix = np.zeros((rows.num_rows, width))
-    filled = np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(rows["vector"]).to_numpy()
-    return rows["id"].to_numpy(), matrix
-
-
-def _without_hopeless_copies(
-    ids: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Of equal vectors, only the ``k + 1`` first can be among the k best of a query."""
-    _, kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
-    kept = np.sort(np.argsort(kinds, kind="stable")[places(np.bincount(kinds)) <= k])
-    return ids[kept], vectors[kept]
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width))
+    filled = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
+    matrix[filled] = pc.list_flatten(vectors).to_numpy()
+    return matrix

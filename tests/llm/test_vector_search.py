@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from shelfdrift.llm import vector_search
 from shelfdrift.llm.kd_tree import KdTree
 from shelfdrift.llm.vector_search import (
     ProjectionIndex,
@@ -75,6 +76,27 @@ def test_recall_over_many_shards_with_unequal_lengths_and_a_hot_vector(spark):
     assert hits >= 0.95 * 45 * 5
 
 
+def test_on_clustered_vectors_the_shuffle_grows_about_as_the_rows_do(spark, monkeypatch):
+    def watched(tiles, *keys):
+        shuffled[-1] += tiles.count()
+        return tiles.repartition(*keys)
+
+    monkeypatch.setattr(vector_search, "across_tasks", watched)
+    random, shuffled = np.random.default_rng(3), []
+    for clusters in (100, 400):
+        shuffled.append(0)
+        matrix = np.repeat(random.normal(size=(clusters, 16)), 30, axis=0)
+        matrix += random.normal(scale=0.05, size=matrix.shape)
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        vectors = spark.createDataFrame(enumerate(matrix.tolist()), VECTORS)
+        queries, settings = vectors.where("vec_id % 10 = 0"), SearchSettings(block_values=1600)
+        found = found_by_query(nearest_neighbours(queries, vectors, 5, settings))
+        best = {query: np.argsort(-matrix @ matrix[query])[1:6] for query in found}
+        hits = sum(vec_id in best[query] for query in found for vec_id, _ in found[query])
+        assert hits >= 0.95 * 5 * len(matrix) / 10
+    assert shuffled[1] < 6 * shuffled[0]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 1.0]), (3, [2.0]), (2, [-1.0, 5.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
