@@ -20,6 +20,7 @@ deviations below the threshold: a pair exactly at the threshold is lost about on
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -29,14 +30,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfdrift.llm import batches
-from shelfdrift.llm.rows import ROW_KEY, ROW_KEY_TYPES, keyed_texts, narrowed, with_findings
+from shelfdrift.llm.rows import (
+    ROW_KEY,
+    ROW_KEY_TYPES,
+    join_side,
+    keyed_texts,
+    narrowed,
+    with_findings,
+)
 from shelfdrift.operators.components import connected_components
 from shelfdrift.operators.joins import large
 from shelfdrift.operators.rows import across_tasks
-from shelfdrift.sources.workspace import as_table
+from shelfdrift.sources.workspace import as_table, table_from
 
 DEVIATIONS = 5
 _LEAST_WEIGHT = 1024
+_BYTES_PER_ID = 64
 _HASHING_BYTES = 64 * 1024
 # Members of a canopy that have one of these flags in common need not meet.
 _IN_LARGEST, _FRINGE = 1, 2
@@ -94,18 +103,29 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Each row is judged by its own text, so repeated rows get equal results. A row without an id is
     kept only if no row of its group has one. Other columns are ignored, and an empty table gives an
-    empty result.
+    empty result. A text has no limit; a task holds a few numbers for each word of its longest one.
     """
     return _verdicts(documents, likeness).drop(*ROW_KEY)
 
 
-def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, likeness: Likeness = Likeness(), uncut: DataFrame | None = None
+) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicates`, with all its columns.
 
     It is the row with the smallest id; of a row that is repeated, one copy stays.
+
+    Cutting out shared lines leaves of near copies only what differs. ``uncut`` may therefore give
+    the ``text`` that each ``doc_id`` had before. A document is then linked through both its texts,
+    and the one that lost the fewest shingles stays. An earlier text counts only if it has all the
+    present lines, and if the id has just one text on either side.
     """
-    verdicts = as_table(_verdicts(documents, likeness, "group").where("n_shingles > 0"))
-    order = F.struct(F.col("doc_id").isNull(), *ROW_KEY)
+    if uncut is None:
+        verdicts = _verdicts(documents, likeness, "group").withColumn("lost", F.lit(0))
+    else:
+        verdicts = _verdicts_with_uncut(documents, uncut, likeness)
+    verdicts = as_table(verdicts.where("group IS NOT NULL"))
+    order = F.struct("lost", F.col("doc_id").isNull(), *ROW_KEY)
     firsts = verdicts.groupBy("group").agg(F.min(order).alias("first"), F.count("*").alias("rows"))
     findings = (
         verdicts.join(large(as_table(firsts.where("rows > 1"))), "group")
@@ -147,6 +167,37 @@ def _verdicts(documents: DataFrame, likeness: Likeness, *more: str) -> DataFrame
     )
 
 
+def _verdicts_with_uncut(documents: DataFrame, uncut: DataFrame, likeness: Likeness) -> DataFrame:
+    def outlines(rows: DataFrame, name: str) -> DataFrame:
+        lines = F.transform(F.array_remove(F.split("text", "\n"), ""), lambda line: F.hash(line))
+        outlined = keyed_texts(rows.where("doc_id IS NOT NULL")).withColumn("lines", lines)
+        outline = F.struct(F.min("_version").alias("version"), F.first("lines").alias("lines"))
+        alone = F.min("_version") == F.max("_version")
+        return large(outlined.groupBy("_id").agg(F.when(alone, outline).alias(name)))
+
+    both = outlines(documents, "now").join(outlines(uncut, "before"), "_id")
+    shortened = "now.version != before.version AND size(array_except(now.lines, before.lines)) = 0"
+    cut = as_table(both.where(shortened).selectExpr("_id", "before.version AS earlier"))
+    cut = join_side(cut, cut.count() * _BYTES_PER_ID)
+    earlier = keyed_texts(uncut).join(cut, "_id", "left_semi").select("doc_id", "text")
+    texts = documents.select("doc_id", "text").union(earlier)
+    verdicts = table_from(texts.sparkSession, partial(_verdicts, texts, likeness, "group"))
+
+    is_earlier = F.col("_version") == F.col("earlier")
+    pairs = as_table(
+        verdicts.join(cut, "_id")
+        .groupBy("_id", "earlier")
+        .agg(
+            F.min("group").alias("a"),
+            F.max("group").alias("b"),
+            (F.max("n_shingles") - F.min("n_shingles")).alias("lost"),
+        )
+    )
+    present = verdicts.join(large(pairs), "_id", "left").where(~is_earlier.eqNullSafe(True))
+    present = present.withColumn("node", F.coalesce("a", "group")).fillna({"lost": 0})
+    return _with_groups(present.where("node IS NOT NULL"), connected_components(pairs))
+
+
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def sketch(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.small_batches(parts, "text"):
