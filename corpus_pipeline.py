@@ -14,7 +14,9 @@ from shelfdrift.llm import decontamination, language_id, line_dedup, mixing, nea
 from shelfdrift.llm.queries import SOURCE_WEIGHTS
 from shelfdrift.llm.rows import unpacked
 from shelfdrift.llm.tables import read_corpus_table
-from shelfdrift.sources.workspace import as_table
+from shelfdrift.sources import files
+from shelfdrift.sources.tables import table_path
+from shelfdrift.sources.workspace import table_from
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +40,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of exact and near copies."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep one document of each group of exact and near copies: the least cut, then the first.
+
+    The stage before leaves only stubs of five or more near copies, so documents are also compared
+    by the texts that they have in the data folder.
+    """
+    has_uncut = files.exists(spark, table_path(sf_dir, "documents"))
+    uncut = read_corpus_table(spark, sf_dir, "documents") if has_uncut else None
+    return near_dedup.drop_near_duplicates(docs, uncut=uncut)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +58,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its weight; ``copy`` counts from 1."""
+    """Repeat or leave out documents so that each source has its weight.
+
+    ``copy`` counts a document's copies from 1, and replaces a given column of that name.
+    """
     copies = mixing.repeat_copies(mixing.mix_sources(_wrapped(docs, "source"), SOURCE_WEIGHTS))
     return unpacked(copies, copy=F.col("copy"))
 
@@ -65,11 +76,18 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written to the shared folder and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = as_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``; each result is written to the shared folder and reread.
+
+    A stage's intermediates, and the result before it, are deleted once its own result is written.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return table_from(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
