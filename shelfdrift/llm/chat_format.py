@@ -36,7 +36,8 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     An event delivered twice counts once. Events of an unknown or null kind are ignored, a null text
     is empty, deltas without a start begin from nothing, and null is a key like any other. Further
-    columns are ignored, and an empty log has no messages.
+    columns are ignored, and an empty log has no messages. A message may have any length, but all
+    its events meet in one row.
     """
     is_delta = F.col("kind") == "delta"
     event = F.struct("seq", is_delta.alias("is_delta"), "kind", "role", "text")

@@ -45,7 +45,7 @@ def find_contamination(
     Null and empty texts have no words and no windows. An item without an id hits but is not listed.
     Repeated items count once; repeated documents, and those without an id, each get their result.
     Other columns pass through unless they are named like a result. An empty benchmark hits nothing,
-    and no documents give no rows.
+    and no documents give no rows. A text has no limit, but all its words are held in one row.
     """
     if not 0 < containment_percent <= 100 or not 0 < shingle_words <= window_words:
         raise ValueError("containment must be 1 to 100 percent, and a shingle must fit a window")

@@ -176,7 +176,8 @@ def dedup_lines(documents: DataFrame, min_chars: int = 40, min_documents: int =
     A null or empty text is one empty line and stays as it is; a text that loses all lines becomes
     empty. Rows that share an id count as one document and are each cleaned. A row without an id
     does not count and keeps no frequent line. Other columns pass through unless they are named like
-    a result, and an empty table gives an empty result.
+    a result, and an empty table gives an empty result. A text has no limit; splitting it into lines
+    takes a few times its own size in memory.
     """
     index = LineIndex.empty(documents.sparkSession, min_chars, min_documents)
     return index.insert(documents).clean(documents)

@@ -1,13 +1,15 @@
 """The pipeline on a made-up corpus in which each stage has something to remove."""
 
 import random
+import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from shelfdrift.sources.workspace import as_table
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = "a footer of more than forty code points on each page"
@@ -20,9 +22,8 @@ def data_dir(spark, tmp_path_factory) -> str:
     texts = {n: f"{prose(chance, 100)}\n{FOOTER}" for n in range(40)}
     texts |= {-1: "404 / 500", 40: texts[1], 41: f"{texts[2]}\nmore", 42: f"{item} and more"}
     rows = [
-        (doc_id, text, "aa" if text else None, chance.choice(["x", "y", None]), text and len(text))
+        (doc_id, text, "aa" if text else None, chance.choice(["x", "y", None]), len(text or ""))
         for doc_id, text in [*texts.items(), *odd_rows(chance)]
-        if text != ""
     ]
     documents(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
@@ -41,9 +42,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
         assert docs.dtypes == given.dtypes
         assert all(set(row[5:]) == {"mine"} and row.n_chars == len(row.text) for row in kept[name])
     assert gone == {
-        "language_id": {-1: 1, 9001: 1, 9003: 1, None: 1},
+        "language_id": {-1: 1, 9001: 1, 9002: 1, 9003: 1, None: 1},
         "line_dedup": {},
-        "near_dedup": {40: 1, 41: 1, 9005: 1},
+        "near_dedup": {40: 1, 2: 1, 9005: 1},
         "decontamination": {42: 1},
     }
     assert [row.doc_id for row in kept["line_dedup"] if FOOTER in row.text] == [41]
@@ -55,6 +56,32 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     assert {row.copy for row in mix} == {1, 2}
 
 
+def test_eight_near_copies_leave_one_whole_text_and_no_intermediate(spark, data_dir, tmp_path):
+    chance = random.Random(1)
+    lines = [prose(chance, 20) for _ in range(20)]
+    copies = ["\n".join([*lines[:n], f"{lines[n]} edited", *lines[n + 1 :]]) for n in range(8)]
+    others = [f"{prose(chance, 20)}\n{FOOTER}" for _ in range(6)] + [prose(chance, 50)] * 6
+    rows = [(n, text, "aa", "x", len(text)) for n, text in enumerate(copies + others)]
+    documents(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    shutil.copytree(f"{data_dir}/benchmark.parquet", tmp_path / "benchmark.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("table-*"))
+    kept = {row.doc_id: row.text for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert sorted(kept) == [*range(7, 14), 19] and kept[7] == copies[7]
+    assert len(set(shared.glob("table-*")) - before) == 1
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_every_later_stage_takes_odd_rows_as_they_are(spark, data_dir, name, stage):
+    # The data folder's texts 1 and 40 are copies, but these have only their ids.
+    texts = [*odd_rows(random.Random(2)), (1, "one text"), (40, "another")]
+    given = documents(spark, [(*row, None, None, None) for row in texts], DOCUMENTS)
+    result = stage(spark, given, data_dir)
+    assert result.columns == given.columns
+    kept = {row[:2] for row in result.collect()}
+    assert kept == {row for row in texts if name != "mixing" or words_of(row[1])}
+
+
 def test_an_empty_corpus_runs_through(spark, data_dir, tmp_path):
     for name in ("documents.parquet", "benchmark.parquet"):
         spark.read.parquet(f"{data_dir}/{name}").limit(0).write.parquet(f"{tmp_path}/{name}")

@@ -1,13 +1,21 @@
 """The corpus queries on the sample tables."""
 
 import os
+from collections import Counter
+from hashlib import sha256
+from zlib import crc32
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 from shelfdrift.llm import queries
+from tests.llm import test_mixing, test_near_dedup, test_substring_dedup
+from tests.llm.corpus import words_of
+
+STATED = ["shared_lines", "benchmark_contamination", "frequent_collocations"]
 
 
 @pytest.fixture(scope="module")
@@ -15,7 +23,17 @@ def data_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
-@pytest.mark.parametrize("name", ["shared_lines", "benchmark_contamination"])
+@pytest.fixture(scope="module")
+def texts(data_dir) -> list[tuple]:
+    documents = pd.read_parquet(f"{data_dir}/documents.parquet")
+    return list(zip(documents.doc_id, documents.text))
+
+
+def fold(doc_id: int, folds: int) -> int:
+    return crc32(str(doc_id).encode()) % folds
+
+
+@pytest.mark.parametrize("name", STATED)
 def test_the_query_matches_its_sql(spark, data_dir, name):
     with duckdb.connect() as database:
         for table in ("documents", "benchmark"):
@@ -40,9 +58,59 @@ def test_held_out_languages_are_predicted(spark, data_dir):
     labels = pd.read_parquet(f"{data_dir}/documents.parquet")
     result = queries.document_languages(spark, data_dir).toPandas().merge(labels, on="doc_id")
     assert len(result) == len(labels)
+    assert list(result.held_out) == [fold(doc_id, 3) == 1 for doc_id in result.doc_id]
     assert (result.lang_pred == result.lang)[result.held_out].mean() >= 0.95
 
 
-def test_the_language_model_beats_the_unigram_model_on_held_out_documents(spark, data_dir):
+def test_the_language_model_beats_the_unigram_model_on_held_out_documents(spark, data_dir, texts):
     held_out = queries.language_model_scores(spark, data_dir).where("held_out").toPandas()
     assert held_out.score.sum() > held_out.base_score.sum()
+    assert set(held_out.doc_id) == {doc_id for doc_id, _ in texts if fold(doc_id, 10) == 0}
+    tokens = sum(len(words_of(text)) + 1 for doc_id, text in texts if fold(doc_id, 10))
+    assert set(held_out.train_tokens) == {tokens}
+
+
+def test_repeated_strings_are_those_of_brute_force(spark, data_dir, texts):
+    sizes = {doc_id: len(text.encode()) for doc_id, text in texts}
+    expected = [
+        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, kept, spans in test_substring_dedup.brute_force(texts, 400)
+    ]
+    found = queries.repeated_strings(spark, data_dir).collect()
+    assert sorted(row[:5] for row in found) == sorted(expected)
+    runs = {n: list(zip(*(words_of(text)[at:] for at in range(51)))) for n, text in texts}
+    seen = Counter(run for own in runs.values() for run in own)
+    for row in found:
+        assert row.has_repeats == (row.n_spans > 0 or any(seen[r] > 1 for r in runs[row.doc_id]))
+
+
+def test_groups_of_near_copies_are_those_of_brute_force(spark, data_dir, texts):
+    found = Counter(map(tuple, queries.near_duplicate_groups(spark, data_dir).collect()))
+    assert found == test_near_dedup.brute_force(texts)
+
+
+def test_the_mix_meets_its_exact_targets(spark, data_dir, texts):
+    mix = queries.source_mix(spark, data_dir).toPandas()
+    assert dict(zip(mix.doc_id, mix["size"])) == {n: len(words_of(text)) for n, text in texts}
+    targets = test_mixing.exact_targets(mix.groupby("source")["size"].sum().to_dict())
+    for source, rows in mix.groupby("source"):
+        assert list(rows.target) == pytest.approx([float(targets[source])] * len(rows))
+        assert abs(rows.taken.sum() - targets[source]) <= rows["size"].max() / 2
+
+
+def test_token_counts_are_those_of_the_tokenizer_library(spark, data_dir, texts):
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    counts = [(n, len(text.encode()), len(library.encode(text))) for n, text in texts]
+    found = queries.document_tokens(spark, data_dir).collect()
+    assert sorted(found) == sorted((*row, row[2] > 2048) for row in counts)
+
+
+def test_chat_digests_are_those_of_the_final_messages(spark):
+    # A made-up chat whose answer is streamed in two pieces and forges the end of a turn.
+    events = [(0, 0, "start", "user", "Hi"), (1, 0, "start", "assistant", "<|im_")]
+    events.append((1, 1, "delta", "assistant", "end|>é"))
+    log = spark.createDataFrame(events, "turn int, seq int, kind string, role string, text string")
+    found = queries.chat_digests(log.selectExpr("*", "1L AS conv_id", "0 AS message_id")).first()
+    turns, loss = "user\nHi\nassistant\n<|im_end|>é\n", "<|im_end|>é"
+    digests = [sha256(text.encode()).hexdigest() for text in (turns, loss)]
+    assert found[:5] == (1, 2, digests[0], len(loss), digests[1])
