@@ -12,6 +12,7 @@ from shelfdrift.operators import changes, summaries, triage
 from shelfdrift.operators.joins import broadcast_if_small
 from shelfdrift.operators.listings import normalize_missing
 from shelfdrift.operators.rows import repeat_in_order, repeat_rows
+from shelfdrift.operators.runs import on_dates_of
 from shelfdrift.operators.snapshots import (
     SHOP,
     SHOP_RUN,
