@@ -39,15 +39,15 @@ PIECE_END = r"[.,;:!?\x0A-\x0D]"
 SCORE_SCALE = 1_000_000
 
 # These sizes bound the memory of a task and have no effect on the result.
-SHARD_WORDS = 500_000
-RANGE_BYTES = 4 * 1024 * 1024
+SHARD_WORDS = 250_000
+RANGE_BYTES = 2 * 1024 * 1024
 LOOKUPS_PER_TASK = 200_000
 MAX_BOUNDS = 8192
 
 _BYTES_PER_WORD = 6
 _EXCERPT_CHARS = 80
 _EXCERPTS_PER_BOUND = 32
-_RANKING_TIERS = (4096, 64, 1)
+_RANKING_TIERS = (4096, 64, 4, 1)
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,7 @@ class PrefixRanges:
         runs = math.ceil(size / RANGE_BYTES / parts)
         wanted, sample = _EXCERPTS_PER_BOUND * (runs - 1), []
         if wanted:
-            draws = F.floor(F.octet_length("text") * (wanted / size) + F.rand(0)).cast("int")
-            drawn = texts.select("*", F.explode(F.array_repeat(F.lit(0), draws)))
-            start = (F.rand(1) * F.length("text")).cast("int")
-            begun = F.substring_index(F.left("text", "start"), " ", -1)
-            excerpt = F.concat(begun, F.substr("text", F.col("start") + 1, F.lit(_EXCERPT_CHARS)))
-            phrase = F.left(F.concat_ws(" ", "tag", F.lower(excerpt)), F.lit(_EXCERPT_CHARS))
-            sample = drawn.withColumn("start", start).select(phrase).collect()
+            sample = _excerpts(texts, wanted / size).collect()
         phrases = sorted(tuple(row[0].split()[: 1 + max_words]) for row in sample)
         bounds = sorted(set(phrases[_EXCERPTS_PER_BOUND::_EXCERPTS_PER_BOUND][:MAX_BOUNDS]))
         return cls(pa.array(bounds, pa.list_(pa.string())), parts)
@@ -155,7 +149,7 @@ def count_phrases(documents: DataFrame, max_words: int = 3, min_count: int = 10)
     A-Z is lower-cased, words lie between spaces and tabs, and phrases end at ``PIECE_END``.
     Occurrences may overlap. A null text is empty and a null language is ``und``; repeated rows each
     count, and no other column is read. A text of any length is sorted ``SHARD_WORDS`` at a time;
-    splitting it into words takes about six times its own size.
+    splitting it into words takes a few times its own size in memory.
     """
     text = F.make_valid_utf8(F.col("text").cast("string"))
     texts = documents.where(F.col("text").isNotNull())
@@ -228,6 +222,19 @@ def _tag(lang: Column) -> Column:
     return F.concat(F.lit("#"), F.hex(F.coalesce(lang.cast("string"), F.lit(UNDETERMINED))))
 
 
+def _excerpts(texts: DataFrame, per_byte: float) -> DataFrame:
+    """A language and the text from the start of a word on, for words at random places."""
+    texts = texts.select("tag", F.col("text").cast("binary"))
+    draws = F.floor(F.length("text") * per_byte + F.rand(0)).cast("int")
+    drawn = texts.select("*", F.explode(F.array_repeat(F.lit(0), draws)))
+    drawn = drawn.withColumn("at", (F.rand(1) * F.length("text")).cast("int"))
+    at, reach = F.col("at"), F.lit(_EXCERPT_CHARS)
+    before = F.substr("text", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, reach))
+    begun = F.substring_index(before.cast("string"), " ", -1)
+    excerpt = F.make_valid_utf8(F.concat(begun, F.substr("text", at + 1, reach).cast("string")))
+    return drawn.select(F.left(F.concat_ws(" ", "tag", F.lower(excerpt)), reach))
+
+
 def _shards(batch: pa.RecordBatch, max_words: int, shard_words: int) -> Iterator[CountAutomaton]:
     """Automata of the longest phrase that starts at each word; it counts for its prefixes too."""
     pieces = pc.split_pattern_regex(batch["text"], PIECE_END)

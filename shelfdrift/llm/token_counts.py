@@ -99,7 +99,7 @@ def count_tokens(documents: DataFrame, tokenizer: WordTokenizer, limit: int = 20
     empty text has 0 of both, and exactly ``limit`` tokens are not over it. Each row is counted
     alone, whatever its id, and other columns pass through unless they are named like a result. An
     empty table gives an empty result. Nothing is shuffled. Long texts are worked on a megabyte at a
-    time; only a longer stretch without a space or line break needs about 40 times its own size.
+    time; only a longer stretch without a space or line break is expanded into arrays whole.
     """
     shared = documents.sparkSession.sparkContext.broadcast({"merges": tokenizer.merges})
     special_tokens = tokenizer.special_tokens
