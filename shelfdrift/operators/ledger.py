@@ -52,15 +52,15 @@ def unseen_posts(posts: DataFrame, ledger: DataFrame) -> DataFrame:
     return with_digests(posts).join(large(known), "digest", "left_anti").select(*posts.columns)
 
 
-def added_posts(posts: DataFrame, ledger: DataFrame) -> DataFrame:
+def added_posts(posts: DataFrame, known: DataFrame) -> DataFrame:
     """The sightings that enter the ledger: all those of an unseen post in its earliest scan.
 
-    A ledger row may have the ``captured_at`` of the scan that added it. A scan from before that
-    time has arrived late and enters the post instead, which ``was_known`` tells.
+    ``known`` is the :func:`known_digests`. A scan from before the one that added a post has arrived
+    late and enters the post instead, which ``was_known`` tells.
     """
     posts = with_digests(posts)
     sightings = posts.selectExpr("digest", "captured_at", "true AS is_fresh").union(
-        known_digests(ledger, posts).selectExpr("digest", "captured_at", "false")
+        known.selectExpr("digest", "captured_at", "false")
     )
     firsts = sightings.groupBy("digest").agg(
         F.min(F.struct("captured_at", "is_fresh")).alias("first"),

@@ -9,7 +9,7 @@ run; a late scan rewrites just those scans from which it takes a post.
 
 import logging
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial, reduce
@@ -20,19 +20,19 @@ from pyspark.sql import functions as F
 from shelfdrift.operators import ledger
 from shelfdrift.operators.joins import broadcast_if_small, join_on, large, marked_by_size
 from shelfdrift.operators.ledger import LEDGER, SCAN
-from shelfdrift.operators.posts import MESSAGE
+from shelfdrift.operators.posts import MESSAGE, post_digest
 from shelfdrift.operators.rows import no_rows
 from shelfdrift.sources.keyed import ROWS, KeyedFolder
 from shelfdrift.sources.ledgers import read_ledger
 from shelfdrift.sources.schemas import SCHEMAS
 from shelfdrift.sources.versions import Output, Version, stack_versions
-from shelfdrift.sources.workspace import checkpoint, checkpoint_all, one_run, output_folder
+from shelfdrift.sources.workspace import checkpoint, one_run, output_folder, side_by_side
 
 RUN_TOTALS = ["scans", "posts_seen", "new_posts", "messages"]
 PAGE_TOTALS = [*RUN_TOTALS, "ledger_before", "ledger_rows", "flagged_new"]
-# A new ledger gets a bucket for so many of its first rows, within these limits.
+# The number of buckets doubles as the ledger outgrows them; stored rows stay where they are.
 ROWS_PER_BUCKET = 2_000_000
-MIN_BUCKETS, MAX_BUCKETS = 8, 4096
+BUCKET_COUNTS = [2**power for power in range(3, 15)]
 
 _SCAN = "page_url string, captured_at timestamp_ntz"
 _STORED = [*LEDGER, "captured_at", "digest"]
@@ -57,7 +57,7 @@ class LedgerFolder(KeyedFolder):
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, f"{output_dir}/ledger", ["bucket", *SCAN], ["bucket"])
+        super().__init__(spark, f"{output_dir}/ledger", SCAN, folders=["bucket"])
 
     def _current(self, versions: list[Version], name: str) -> DataFrame:
         if name in (_SCANS, _OUTBOX, _TOTALS):
@@ -105,61 +105,64 @@ class LedgerStore:
         """Each known page's ``PAGE_TOTALS`` for this run so far; no ledger row is read for them."""
         if latest := self._latest():
             return self._totals_in(latest).drop("last_scan")
-        return _totals_of(ledger.with_digests(self._initial())).drop("last_scan")
-
-    def pending(self, scans: DataFrame) -> DataFrame:
-        """The distinct scans among some that have not been applied."""
-        scans = scans.select(*SCAN).distinct()
-        if not (latest := self._latest()):
-            return scans
-        scans = checkpoint(scans)
-        applied = self._table.read(_SCANS).where(_in_buckets_of(scans, latest))
-        applied = applied.join(broadcast_if_small(scans), SCAN, "left_semi")
-        return scans.join(large(applied), SCAN, "left_anti")
+        inherited = _as_events(ledger.with_digests(self._initial()), "ledger_before")
+        return _summed([inherited]).drop("last_scan")
+
+    def pending(self, rows: DataFrame) -> DataFrame:
+        """The rows of those scans that have not been applied."""
+        if not self._latest():
+            return rows
+        scans = broadcast_if_small(rows.select(*SCAN).distinct())
+        applied = self._table.read(_SCANS).where(_in_buckets_of(scans))
+        applied = applied.join(scans, SCAN, "left_semi").select(*SCAN)
+        return rows.join(broadcast_if_small(applied), SCAN, "left_anti")
 
     @one_run()
-    def apply(
-        self,
-        found: DataFrame,
-        scanned: DataFrame,
-        announce: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
+    def apply(self, found: DataFrame, scanned: DataFrame, heads: DataFrame | None = None) -> None:
         """Enter :meth:`pending` scans with the posts found in them; without any, store nothing.
 
-        ``announce`` makes messages of the posts that no earlier step knew. They are stored in the
-        same step, so a restart neither loses nor repeats one.
+        Given the ``heads`` of the captures, each one with posts that no earlier step knew gets a
+        message. It is stored in the same step, so a restart neither loses nor repeats it.
         """
-        found, scans = checkpoint_all(ledger.with_digests(found), scanned.select(*SCAN).distinct())
-        latest = self._latest()
+
+        def look_up() -> tuple[DataFrame, DataFrame, DataFrame, int]:
+            scans = checkpoint(scanned.select(*SCAN).distinct())
+            known, size = self._known(scans, latest)
+            return scans, known, ledger.known_digests(known, scans), size
+
+        latest, parse = self._latest(), partial(checkpoint, ledger.with_digests(found))
+        found, (scans, known, digests, size) = side_by_side(self._spark, [parse, look_up])
         if latest and scans.isEmpty():
-            _LOG.info("no scan is new; the ledger has %d rows", latest.labels["ledger_rows"])
+            _LOG.info("no scan is new; the ledger has %d rows", size)
             return
-        known = self._known(scans, latest)
-        added = checkpoint(ledger.added_posts(found, known))
+        added = checkpoint(ledger.added_posts(found, digests))
         step = self._entering(added, added.where("was_known"), known, latest)
         step.events += [
             scans.withColumn("scans", F.lit(1)),
             found.selectExpr(*SCAN, "capture_id", "pos_in_pg", "1 AS posts_seen").distinct(),
         ]
-        outbox = self._no_rows(MESSAGE)
-        if announce:
-            outbox = checkpoint(announce(added.where("NOT was_known")))
-            step.events.append(outbox.selectExpr("page_url", "1 AS messages"))
-        self._store(step, scans, outbox, latest)
+        if heads is None:
+            outbox = self._no_rows(MESSAGE)
+        else:
+            news = added.where("NOT was_known")
+            outbox = post_digest(news, heads)
+            step.events.append(news.selectExpr(*SCAN, "capture_id", "1 AS messages").distinct())
+        self._store(step, scans, outbox, size, latest)
 
     @one_run()
     def take_over(self, history: DataFrame) -> None:
         """Enter rows from before any scan. They replace the stored rows of the same posts."""
         rows, latest = checkpoint(ledger.with_digests(history)), self._latest()
-        step = self._entering(rows, rows, self._known(rows, latest), latest)
-        self._store(step, self._no_rows(_SCAN), self._no_rows(MESSAGE), latest)
+        known, size = self._known(rows, latest)
+        step = self._entering(rows, rows, known, latest)
+        self._store(step, self._no_rows(_SCAN), self._no_rows(MESSAGE), size + rows.count(), latest)
 
     def _entering(
         self, rows: DataFrame, rivals: DataFrame, known: DataFrame, latest: Version | None
     ) -> _Step:
         """The step that enters rows, of which the ``rivals`` may replace or join stored ones."""
-        totals = self._totals_in(latest) if latest else _totals_of(known)
-        step = _Step([rows], [totals, _as_events(rows, 1)], self._no_rows(_SCAN))
+        before = self._totals_in(latest) if latest else _as_events(known, "ledger_before")
+        step = _Step([rows], [before, _as_events(rows, "new_posts")], self._no_rows(_SCAN))
         if not latest:
             step.written.append(known)
         elif not rivals.isEmpty():
@@ -168,17 +171,18 @@ class LedgerStore:
             affected = broadcast_if_small(losers.union(rivals.select(*SCAN)).distinct())
             old = checkpoint(join_on(known, affected, SCAN, "left_semi"))
             step.written.append(old.join(posts, "digest", "left_anti"))
-            step.events.append(_as_events(old.join(posts, "digest"), -1))
+            step.events.append(_as_events(old.join(posts, "digest"), "new_posts", sign=-1))
             step.rewritten, step.rewritten_rows = old.select(*SCAN), old.count()
         return step
 
     def _store(
-        self, step: _Step, scans: DataFrame, outbox: DataFrame, latest: Version | None
+        self, step: _Step, scans: DataFrame, outbox: DataFrame, size: int, latest: Version | None
     ) -> None:
         """Sizes are observed on the writes, and must agree before the step counts."""
         rows = reduce(DataFrame.union, (part.select(*_STORED) for part in step.written))
-        before = latest.labels if latest else {"buckets": _buckets_for(rows), "ledger_rows": 0}
-        bucket = _bucket(before["buckets"])
+        staying = latest.labels["ledger_rows"] - step.rewritten_rows if latest else 0
+        enough = bisect_left(BUCKET_COUNTS, size / ROWS_PER_BUCKET)
+        bucket = _bucket(BUCKET_COUNTS[min(enough, len(BUCKET_COUNTS) - 1)])
         sums = {"ledger_rows": "ledger_rows", "page_bytes": "octet_length(page_url) + 64"}
         sums = [F.expr(f"nvl(sum({value}), 0)").alias(name) for name, value in sums.items()]
         tables = {
@@ -189,23 +193,26 @@ class LedgerStore:
         }
 
         def confirm(version: Version) -> None:
-            stored = before["ledger_rows"] - step.rewritten_rows + version.labels["rows_written"]
+            stored = staying + version.labels["rows_written"]
             if stored != version.labels["ledger_rows"]:
                 raise RuntimeError(f"the totals in {version.path} disagree with its {stored} rows")
 
-        labels = {"buckets": before["buckets"], "run": self._run}
-        version = self._table.replace(step.rewritten.select("*", bucket), tables, confirm, **labels)
+        version = self._table.replace(step.rewritten, tables, confirm, run=self._run)
         _LOG.info("the ledger in %s has %d rows", version.path, version.labels["ledger_rows"])
 
-    def _known(self, pages: DataFrame, latest: Version | None) -> DataFrame:
-        """The rows in the buckets of some pages or, if none is stored yet, all inherited rows."""
+    def _known(self, pages: DataFrame, latest: Version | None) -> tuple[DataFrame, int]:
+        """The rows in the buckets of some pages, or all inherited ones, and the ledger's size."""
         if latest:
-            return self._table.read().where(_in_buckets_of(pages, latest))
-        return checkpoint(ledger.with_digests(self._initial()))
+            return self._table.read().where(_in_buckets_of(pages)), latest.labels["ledger_rows"]
+        inherited = checkpoint(ledger.with_digests(self._initial()))
+        return inherited, inherited.count()
 
     def _totals_in(self, version: Version) -> DataFrame:
         totals = version.read(_TOTALS)
-        return totals if version.labels["run"] == self._run else _at_start(totals)
+        if version.labels["run"] == self._run:
+            return totals
+        nothing_yet = dict.fromkeys(RUN_TOTALS, F.lit(0).cast("long"))
+        return totals.withColumns({**nothing_yet, "ledger_before": F.col("ledger_rows")})
 
     def _no_rows(self, schema: str) -> DataFrame:
         return no_rows(self._spark, schema)
@@ -223,30 +230,19 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.hash("page_url"), F.lit(buckets)).alias("bucket")
 
 
-def _buckets_for(rows: DataFrame) -> int:
-    return min(max(rows.count() // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
-
+def _in_buckets_of(pages: DataFrame) -> Column:
+    """A filter that opens only the folders in which some pages have ever belonged."""
+    finest = pages.select(_bucket(BUCKET_COUNTS[-1])).distinct().collect()
+    touched = {row["bucket"] % count for row in finest for count in BUCKET_COUNTS}
+    return F.expr(f"bucket IN ({', '.join(map(str, [-1, *touched]))})")
 
-def _in_buckets_of(pages: DataFrame, version: Version) -> Column:
-    touched = pages.select(_bucket(version.labels["buckets"])).distinct().collect()
-    return F.col("bucket").isin([row["bucket"] for row in touched])
 
-
-def _as_events(rows: DataFrame, sign: int) -> DataFrame:
+def _as_events(rows: DataFrame, counted_as: str, sign: int = 1) -> DataFrame:
     """What rows do to their pages' totals as they enter the ledger or, negated, leave it."""
-    counts = f"{sign} AS new_posts", f"{sign} AS ledger_rows"
+    counts = f"{sign} AS {counted_as}", f"{sign} AS ledger_rows"
     return rows.selectExpr(*SCAN, *counts, f"if(if_new = 1, {sign}, 0) AS flagged_new")
 
 
-def _totals_of(rows: DataFrame) -> DataFrame:
-    return _at_start(_summed([_as_events(rows, 1)]))
-
-
-def _at_start(totals: DataFrame) -> DataFrame:
-    nothing_yet = dict.fromkeys(RUN_TOTALS, F.lit(0).cast("long"))
-    return totals.withColumns({**nothing_yet, "ledger_before": F.col("ledger_rows")})
-
-
 def _summed(events: list[DataFrame]) -> DataFrame:
     """Add up earlier totals and changes to them. Only the flags of a page's last scan stand."""
     events = [part.withColumnRenamed("last_scan", "captured_at") for part in events]

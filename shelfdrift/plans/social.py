@@ -1,7 +1,6 @@
 """Jobs that follow competitors' social pages."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from shelfdrift.extraction import explode_cards
 from shelfdrift.functions.dates import week_of
 from shelfdrift.functions.posts import headline
 from shelfdrift.operators import ledger, posts
-from shelfdrift.operators.joins import broadcast_if_small, large
+from shelfdrift.operators.joins import large
 from shelfdrift.plans.inputs import prices_by_date, read_watchlist
 from shelfdrift.plans.ledger_store import PAGE_TOTALS, LedgerStore
 from shelfdrift.sources.ledgers import read_ledger
@@ -105,8 +104,8 @@ def unseen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each scanned page's last scan would announce, with a headline for each post."""
     known, scans = read_ledger(spark, data_dir), read_table(spark, data_dir, "raw_posts")
-    added = ledger.added_posts(checkpoint(_posts(spark, data_dir)), known)
-    announced = ledger.select_new_posts(ledger.merge_ledger(known, added, scans), scans)
+    merged = ledger.merge_ledger(known, _added(spark, data_dir, known), scans)
+    announced = ledger.select_new_posts(merged, scans)
     return announced.withColumn("headline", headline(F.col("post_text")))
 
 
@@ -119,7 +118,8 @@ def ledger_versions(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     store = LedgerStore(spark, data_dir, output_dir)
     week = week_of(F.col("captured_at").cast("date"))
-    articles, scans = _pending_articles(spark, data_dir, store)
+    articles = store.pending(_articles(spark, data_dir))
+    scans = checkpoint(articles.select(*ledger.SCAN).distinct())
     found = posts.to_posts(articles, read_settings(spark, data_dir)).withColumn("week", week)
     found = as_table(found.hint("rebalance", "week"), ["week"])
     # Even without a scan, one step stores the inherited ledger.
@@ -158,7 +158,7 @@ def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_and_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each competitor's weekly social activity beside its offers on the shelf."""
     known = read_ledger(spark, data_dir)
-    added = checkpoint(ledger.added_posts(checkpoint(_posts(spark, data_dir)), known))
+    added = checkpoint(_added(spark, data_dir, known))
     every_post = known.unionByName(added, allowMissingColumns=True)
     return social.posts_and_promotions(every_post, prices_by_date(spark, data_dir))
 
@@ -176,13 +176,13 @@ def _monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None, run: str = ""
 ) -> LedgerStore:
     store, sites = LedgerStore(spark, data_dir, output_dir, run), read_settings(spark, data_dir)
-    watched = large(posts.watched_pages(read_watchlist(spark, data_dir)))
-    wanted = store.pending(read_table(spark, data_dir, "social_captures")).join(watched, "page_url")
+    watched = posts.watched_pages(read_watchlist(spark, data_dir))
+    scans = read_table(spark, data_dir, "social_captures").select(*ledger.SCAN)
+    wanted = store.pending(scans).distinct().join(large(watched), "page_url")
     captures = read_for_parsing(spark, data_dir, "social_captures")
     pages = posts.parse_social_pages(captures, wanted, sites)
     pages = checkpoint(pages.dropDuplicates(["capture_id"]))
-    found = posts.to_posts(explode_cards(pages), sites)
-    store.apply(found, pages, partial(posts.post_digest, heads=posts.heads_of_pages(pages)))
+    store.apply(posts.to_posts(explode_cards(pages), sites), pages, posts.heads_of_pages(pages))
     return store
 
 
@@ -191,16 +191,12 @@ def _merged(
     spark: SparkSession, data_dir: str, output_dir: str | None, announcing: bool = False
 ) -> LedgerStore:
     store = LedgerStore(spark, data_dir, output_dir)
-    articles, scans = _pending_articles(spark, data_dir, store)
-    announce = partial(posts.post_digest, heads=posts.heads_of_articles(articles))
-    found = posts.to_posts(articles, read_settings(spark, data_dir))
-    store.apply(found, scans, announce if announcing else None)
+    articles = store.pending(_articles(spark, data_dir))
+    heads = posts.heads_of_articles(articles) if announcing else None
+    store.apply(posts.to_posts(articles, read_settings(spark, data_dir)), articles, heads)
     return store
 
 
-def _pending_articles(
-    spark: SparkSession, data_dir: str, store: LedgerStore
-) -> tuple[DataFrame, DataFrame]:
-    """The articles of the scans that the store lacks, and those scans."""
-    scans = broadcast_if_small(store.pending(read_table(spark, data_dir, "raw_posts")))
-    return _articles(spark, data_dir).join(scans, ledger.SCAN, "left_semi"), scans
+def _added(spark: SparkSession, data_dir: str, known: DataFrame) -> DataFrame:
+    found = checkpoint(_posts(spark, data_dir))
+    return ledger.added_posts(found, ledger.known_digests(known, found))

@@ -53,7 +53,7 @@ def test_a_run_reads_and_writes_only_the_buckets_of_its_pages(spark, out, tmp_pa
     known = [card(page_url=f"p{n}", post_text="a\n", post_url="/p", if_new=1) for n in range(40)]
     social.social_post_monitor(spark, scanned(tmp_path / "1", ("p0", 0, "b"), known=known), out)
     before = contents(out, "ledger/*/rows/**/*.parquet")
-    (bucket,) = spark.sql(f"SELECT pmod(hash('p1'), {ledger_store.MIN_BUCKETS})").first()
+    (bucket,) = spark.sql(f"SELECT pmod(hash('p1'), {ledger_store.BUCKET_COUNTS[0]})").first()
     second = scanned(tmp_path / "2", ("p1", 1, "ac"))
     with spoilt({path: before[path] for path in before if f"bucket={bucket}" not in path.parts}):
         totals = social.social_monitor_run(spark, second, out)
@@ -70,6 +70,7 @@ def test_a_run_reads_and_writes_only_the_buckets_of_its_pages(spark, out, tmp_pa
 
 def test_outbox_and_ledger_keep_their_plans_over_many_runs(spark, out, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_LIVE_VERSIONS", 3)
+    monkeypatch.setattr(ledger_store, "ROWS_PER_BUCKET", 0.01)
     scans = [("p", 4, "ab"), ("q", 0, "a"), ("p", 6, "bcc"), ("p", 5, "c"), ("p", 1, "db")]
     for number, scan in enumerate(scans):
         outbox = social.post_digest(spark, scanned(tmp_path / str(number), scan), out)
@@ -79,6 +80,7 @@ def test_outbox_and_ledger_keep_their_plans_over_many_runs(spark, out, tmp_path,
     assert tuples(store.outbox(after_step=3), "new_posts") == [(1,)]
     expected = plain.social_monitor(scanned(tmp_path / "all", *scans))[0]
     assert_same_rows(store.ledger(), expected)
+    assert len({path.name for path in Path(out).glob("ledger/*/rows/bucket=*")}) > 2
     upkeep.compact_stores(spark, out)
     assert_same_rows(store.ledger(), expected)
     assert store.outbox().count() == 4
