@@ -116,9 +116,10 @@ def drop_near_duplicates(
     It is the row with the smallest id; of a row that is repeated, one copy stays.
 
     Cutting out shared lines leaves of near copies only what differs. ``uncut`` may therefore give
-    the ``text`` that each ``doc_id`` had before. A document is then linked through both its texts,
-    and the one that lost the fewest shingles stays. An earlier text counts only if it has all the
-    present lines, and if the id has just one text on either side.
+    the ``text`` that each ``doc_id`` had before. A document that has less than ``percent`` of that
+    left is no near copy of itself any more, and is linked through both its texts; of a group, the
+    one that lost the fewest shingles in this way stays. An earlier text counts only if it has all
+    the present lines, and if the id has just one text on either side.
     """
     if uncut is None:
         verdicts = _verdicts(documents, likeness, "group").withColumn("lost", F.lit(0))
@@ -171,12 +172,17 @@ def _verdicts_with_uncut(documents: DataFrame, uncut: DataFrame, likeness: Liken
     def outlines(rows: DataFrame, name: str) -> DataFrame:
         lines = F.transform(F.array_remove(F.split("text", "\n"), ""), lambda line: F.hash(line))
         outlined = keyed_texts(rows.where("doc_id IS NOT NULL")).withColumn("lines", lines)
-        outline = F.struct(F.min("_version").alias("version"), F.first("lines").alias("lines"))
+        outline = F.struct(
+            F.min("_version").alias("version"),
+            F.min(F.octet_length("text").cast("long")).alias("size"),
+            F.first("lines").alias("lines"),
+        )
         alone = F.min("_version") == F.max("_version")
         return large(outlined.groupBy("_id").agg(F.when(alone, outline).alias(name)))
 
     both = outlines(documents, "now").join(outlines(uncut, "before"), "_id")
-    shortened = "now.version != before.version AND size(array_except(now.lines, before.lines)) = 0"
+    shortened = F.expr(f"100 * now.size < {likeness.percent} * before.size")
+    shortened &= F.size(F.array_except("now.lines", "before.lines")) == 0
     cut = as_table(both.where(shortened).selectExpr("_id", "before.version AS earlier"))
     cut = join_side(cut, cut.count() * _BYTES_PER_ID)
     earlier = keyed_texts(uncut).join(cut, "_id", "left_semi").select("doc_id", "text")
