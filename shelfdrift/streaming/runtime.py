@@ -34,7 +34,8 @@ def arriving_files(
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the declared schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # By default Spark ignores a file that is dated over a week before the newest one.
+    return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
 def replay_table(

@@ -1,5 +1,6 @@
 """Streams across restarts, with late and repeated files."""
 
+import os
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -54,6 +55,7 @@ def test_a_post_is_announced_once_however_late_it_recurs(site):
     site.deliver("raw_posts", article("a"), article("a"), article("known"))
     assert site.run(live.stream_new_posts, "post_text") == [("a\n",)]
     site.deliver("raw_posts", article("a", days_later=900), article("b", days_later=-900))
+    os.utime(f"{site.arrivals}/1.parquet", (10**9, 10**9))
     assert site.run(live.stream_new_posts, "post_text") == [("a\n",), ("b\n",)]
 
 
