@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfdrift.llm.batches import bytes_of, segment_sums
+from shelfdrift.llm.batches import bytes_of, segment_sums, slices
 from shelfdrift.llm.rows import unpacked
 from shelfdrift.llm.saved import load_arrays, save_arrays
 from shelfdrift.operators.joins import broadcast_if_small
@@ -122,6 +122,9 @@ def fit_language_classifier(
 
     @F.arrow_udf("array<int>")
     def spread(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(spread_over(texts[part]) for part in slices(texts))
+
+    def spread_over(texts: pa.Array) -> pa.Array:
         symbols, offsets = _symbols(texts)
         shares = (np.arange(per_text) + 0.5) / per_text
         at = offsets[:-1, None] + (shares * (np.diff(offsets)[:, None] - 1)).astype(np.int64)
@@ -231,6 +234,10 @@ def _buckets(shifted: Sequence[np.ndarray]) -> list[np.ndarray]:
 
 def _summaries(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     """For each text, its number of subwords and their mean in each row of the bucket table."""
+    return np.concatenate([_slice_summaries(texts[part], table) for part in slices(texts)])
+
+
+def _slice_summaries(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     symbols, offsets = _symbols(texts)
     sums = np.zeros((len(texts), 1 + len(table)))
     for start in range(0, offsets[-1], _CHUNK_BYTES):
