@@ -90,8 +90,8 @@ def remove_repeats(
     by_suffixes = partial(_repeats_in_shard, scratch=scratch)
     findings, reported = _findings(fragments, min_bytes, shard_bytes, by_suffixes), {}
     if report_words:
-        words = _repeated_words(fragments, report_words, shard_bytes)
-        findings = findings.join(large(words), ROW_KEY, "full")
+        words = partial(_repeated_words, fragments, report_words, shard_bytes)
+        findings = findings.join(large(table_from(documents.sparkSession, words)), ROW_KEY, "full")
         reported["n_repeated_words"] = F.coalesce("words", F.lit(0))
 
     whole = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
@@ -124,7 +124,8 @@ def _findings(fragments: DataFrame, min_bytes: int, shard_bytes: int, search: _S
 
 def _repeated_words(texts: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
     """The ``words`` in repeated runs, from the same search over a short hash code for each word."""
-    coded = texts.withColumn("bytes", F.arrow_udf(_word_codes, "binary")("bytes"))
+    # Stored, the codes are made once, and no task needs a second Python worker for them.
+    coded = as_table(texts.withColumn("bytes", F.arrow_udf(_word_codes, "binary")("bytes")))
     findings = _findings(coded, _CODE_BYTES * min_words, shard_bytes, _repeated_code_runs)
     counted = f"""aggregate(
         transform(ranges, r -> array((r[0] + {_CODE_BYTES - 1}) div {_CODE_BYTES},
@@ -138,9 +139,10 @@ def _repeated_words(texts: DataFrame, min_words: int, shard_bytes: int) -> DataF
 
 def _word_codes(texts: pa.Array) -> pa.Array:
     """Seven bits of a word's hash in each byte of its code; the top bit marks where one begins."""
-    coded = []
+    # Arrow garbles a slice that is cast from binary to large strings, so the type is only renamed.
+    coded, texts = [], texts.view(pa.string() if texts.type == pa.binary() else pa.large_string())
     for part in batches.slices(texts, 4 * batches.SLICE_BYTES):
-        words, offsets = batches.words_of(texts[part].cast(pa.large_string(), safe=False))
+        words, offsets = batches.words_of(texts[part])
         known = words.dictionary_encode()
         codes = (batches.hashes_of(known.dictionary) & 0x7F7F7F7F | 0x80).astype("<u4")
         buffers = pa.py_buffer(offsets * _CODE_BYTES), pa.py_buffer(codes[known.indices.to_numpy()])

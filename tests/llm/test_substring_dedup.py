@@ -7,6 +7,7 @@ from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -135,3 +136,10 @@ def test_runs_of_short_words_are_reported_but_not_removed(spark):
     expected = Counter((doc_id, len(words)) for (doc_id, _), words in zip(rows, covered))
     assert Counter((row.doc_id, row.n_repeated_words) for row in found) == expected
     assert {row.doc_id for row in found if row.spans} == {9005}
+
+
+def test_a_text_has_the_same_word_codes_anywhere_in_a_large_batch():
+    texts = [prose(random.Random(size), size).encode() for size in (300, 7, 900)]
+    alone = [substring_dedup._word_codes(pa.array([text]))[0].as_py() for text in texts]
+    assert [len(codes) for codes in alone] == [4 * 300, 4 * 7, 4 * 900]
+    assert substring_dedup._word_codes(pa.array(texts * 1000)).to_pylist() == alone * 1000
