@@ -220,8 +220,9 @@ class _Level:
 
     def _extensible(self, positions: np.ndarray, rising: bool) -> tuple[np.ndarray, np.ndarray]:
         """Which suffixes come after one of this direction, and the symbols before them."""
-        sources = np.flatnonzero((self.rising[positions - 1] == rising) & (positions > 0))
-        return sources, self.text[positions[sources] - 1].astype(np.int64)
+        before = positions - 1
+        sources = np.flatnonzero((self.rising.take(before) == rising) & (before >= 0))
+        return sources, self.text.take(before.take(sources)).astype(np.int64)
 
     def _tuples(self, positions: np.ndarray) -> np.ndarray:
         return np.stack([positions, self.text[positions], np.zeros(len(positions), np.int64)])
@@ -267,7 +268,9 @@ class _Level:
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort; sorting keys with their index attached is several times faster."""
+    """A stable argsort: by radix if the keys lie close, or else with their index attached."""
+    if len(keys) and np.ptp(keys) < 1 << 16:
+        return np.argsort((keys - keys.min()).astype(np.uint16), kind="stable")
     bits = len(keys).bit_length()
     return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
 
