@@ -24,7 +24,7 @@ from shelfdrift.llm import (
     token_counts,
     vector_search,
 )
-from shelfdrift.llm.tables import read_corpus_table
+from shelfdrift.llm.tables import read_corpus_table, use_small_batches
 from shelfdrift.operators.rows import computed_once
 from shelfdrift.sources.workspace import as_table
 
@@ -63,6 +63,7 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``has_repeats`` also tells of repeated passages of over fifty words that are shorter than that.
     """
+    use_small_batches(spark)
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return substring_dedup.remove_repeats(documents, report_words=51).select(

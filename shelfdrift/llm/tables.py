@@ -4,6 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfdrift.sources.tables import table_path
 
+ARROW_BATCH_BYTES = 4 * 1024 * 1024
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let texts go to Python in small batches, unless the session has chosen their size.
+
+    The JVM and the worker each hold several copies of a batch, all outside the executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``benchmark``, ``embeddings`` or ``conversations`` with all columns."""
