@@ -165,7 +165,10 @@ def count_phrases(documents: DataFrame, max_words: int = 3, min_count: int = 10)
         for rows in groups(small_batches(batches, "labels"), "prefix_range"):
             yield _summed(rows, min_count, 4 * shard_words)
 
-    pieces = across_tasks(texts.mapInArrow(shard_automata, PACKED), "prefix_range")
+    # Ranges are of about one size, so dealing them in turn is more even than hashing them.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = (F.col("prefix_range") % tasks).cast("int")
+    pieces = texts.mapInArrow(shard_automata, PACKED).repartitionById(tasks, turn)
     summed = pieces.sortWithinPartitions("prefix_range").mapInArrow(unions, PACKED)
     return PhraseCounts(as_table(summed), ranges)
 
@@ -230,9 +233,12 @@ def _excerpts(texts: DataFrame, per_byte: float) -> DataFrame:
     drawn = drawn.withColumn("at", (F.rand(1) * F.length("text")).cast("int"))
     at, reach = F.col("at"), F.lit(_EXCERPT_CHARS)
     before = F.substr("text", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, reach))
-    begun = F.substring_index(before.cast("string"), " ", -1)
-    excerpt = F.make_valid_utf8(F.concat(begun, F.substr("text", at + 1, reach).cast("string")))
-    return drawn.select(F.left(F.concat_ws(" ", "tag", F.lower(excerpt)), reach))
+    before, after = (
+        F.regexp_replace(F.make_valid_utf8(side.cast("string")), rf"{PIECE_END}|\t", " ")
+        for side in (before, F.substr("text", at + 1, reach))
+    )
+    excerpt = F.lower(F.concat(F.substring_index(before, " ", -1), after))
+    return drawn.select(F.left(F.concat_ws(" ", "tag", excerpt), reach))
 
 
 def _shards(batch: pa.RecordBatch, max_words: int, shard_words: int) -> Iterator[CountAutomaton]:
