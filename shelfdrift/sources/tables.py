@@ -1,5 +1,6 @@
 """Input tables. A data folder holds each one as ``<name>.parquet``, a file or a folder of files."""
 
+import logging
 import math
 from collections.abc import Iterable
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfdrift.sources import files
+from shelfdrift.sources.csv_records import split_records
 from shelfdrift.sources.schemas import SCHEMAS
 
 # CSV as spreadsheets write it: doubled quotes, line breaks inside cells and untrimmed values.
@@ -23,6 +25,8 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
 }
 CSV_TASK_BYTES = 64 * 1024 * 1024
+# Beyond this size, even the reading of a single file is shared among tasks.
+CSV_SPLIT_BYTES = 1024 * 1024 * 1024
 
 # Spark cuts no file finer than the first size. Compressed pages and titles hold so much parsing
 # work per byte that the second size is already worth a task.
@@ -30,6 +34,8 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _WORTHWHILE_TASK_BYTES = 64 * 1024
 # CSV takes about this many times the bytes of the same rows in Parquet.
 _CSV_EXPANSION = 8
+_FILE_OPTIONS = ("header", "multiLine", "lineSep", "enforceSchema")
+_LOG = logging.getLogger(__name__)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -78,13 +84,18 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the columns of a table from a spreadsheet's CSV export, every cell as text.
 
     Others keep such sheets, so columns are found by their headings, further ones are ignored and a
-    missing one raises ``ValueError``. Spark cannot split a file whose cells may hold line breaks,
-    so its rows are dealt out to as many tasks as its size calls for before any is cleaned.
+    missing one raises ``ValueError``. Spark cannot split a file whose cells may hold line breaks.
+    A large sheet is therefore cut into records by :func:`split_records`; the rows of any other are
+    dealt out to as many tasks as its size calls for before any is cleaned.
     """
     cells, columns = _read_csv(spark, path), StructType.fromDDL(SCHEMAS[name]).names
     if missing := [column for column in columns if column not in cells.columns]:
         raise ValueError(f"unexpected input: {path} has no column {', '.join(missing)}")
     size = files.size_in_bytes(spark, path)
+    if size > CSV_SPLIT_BYTES:
+        if (records := split_records(spark, path)) is not None:
+            return _cells_of(records, cells.columns, columns)
+        _LOG.warning("%s has irregular quotes or headers; each file is read by one task", path)
     tasks = max(worthwhile_tasks(spark, size // _CSV_EXPANSION), math.ceil(size / CSV_TASK_BYTES))
     return cells.select(*columns).repartition(tasks) if tasks > 1 else cells.select(*columns)
 
@@ -129,3 +140,10 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     if not last.endswith("\r"):
         return cells
     return cells.withColumn(last[:-1], F.regexp_replace(cells[-1], r"\r\z", "")).drop(last)
+
+
+def _cells_of(records: DataFrame, headings: list[str], wanted: list[str]) -> DataFrame:
+    options = {name: value for name, value in CSV_OPTIONS.items() if name not in _FILE_OPTIONS}
+    schema = ", ".join(f"cell{at} string" for at in range(len(headings)))
+    cells = records.select(F.inline(F.array(F.from_csv("record", schema, options))))
+    return cells.select(*(cells[headings.index(name)].alias(name) for name in wanted))
