@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfdrift.llm import batches
-from shelfdrift.llm.log_bilinear import LogBilinear, Trainer
+from shelfdrift.llm.log_bilinear import LogBilinear, Normalisers, Trainer
 from shelfdrift.llm.saved import load_arrays, save_arrays
 from shelfdrift.operators.joins import large
 from shelfdrift.sources.workspace import as_table
@@ -58,14 +58,19 @@ class Lexicon:
 
         A class by spelling stands for a first byte, a last byte and a rough length.
         """
-        places = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
-        data, offsets = batches.bytes_of(tokens)
+        coded = tokens.dictionary_encode()
+        distinct, which = coded.dictionary, coded.indices.to_numpy()
+        # The hash table is built anew in each call, so it is made of the smaller side.
+        found = pc.index_in(self.tokens, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        data, offsets = batches.bytes_of(distinct)
         data = np.append(data, np.uint8(0))
         length = np.minimum(np.diff(offsets) // 4, 3)
         spelling = (length << 8 | data[offsets[:-1]]) << 8 | data[offsets[1:] - 1]
         own = self.classes // 2
         shared = own + (spelling * 0x9E3779B1 >> 16) % (self.classes - own)
-        return places, np.where((places >= 0) & (places < own), places, shared)
+        return places[which], np.where((places >= 0) & (places < own), places, shared)[which]
 
 
 @dataclass(frozen=True)
@@ -152,12 +157,13 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = LogBilinear(weights, *shape)
+        known = Normalisers(network)
         log_counts = np.append(np.log10(lexicon.counts + SMOOTHING), 0)
         for batch in batches.small_batches(parts, "text", _SLICE_BYTES):
             tokens, offsets = _tokens(batch["text"])
             places, classes = lexicon.look_up(tokens)
             runs = _examples(classes, offsets, shape[1])
-            logs = [network.log_probabilities(*run) for run in runs]
+            logs = [network.log_probabilities(*run, known) for run in runs]
             per_share = np.concatenate(logs) / math.log(10) - log_class_sizes[classes]
             rare = np.flatnonzero(places < 0)
             yield pa.record_batch(

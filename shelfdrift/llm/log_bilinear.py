@@ -10,7 +10,7 @@ import numpy as np
 BATCH = 2048
 NOISE_SAMPLES = 16
 TOKENS_PER_NOISE_DRAW = 16
-_CONTEXTS_AT_ONCE = 512
+_CONTEXTS_AT_ONCE = 256
 
 
 class LogBilinear:
@@ -37,25 +37,27 @@ class LogBilinear:
         model.bias[:] = np.log(unigram)
         return model
 
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, contexts: np.ndarray, targets: np.ndarray, known: "Normalisers | None" = None
+    ) -> np.ndarray:
         """The natural log-probability of each target, normalised over all symbols.
 
-        Each distinct context is multiplied with all output vectors once.
+        Calls between which the weights do not change may share the normalisers that are ``known``.
         """
-        symbols, context, _ = self.shape
-        codes = np.ravel_multi_index(contexts.T, (symbols,) * context)
-        distinct, which = np.unique(codes, return_inverse=True)
-        distinct = np.column_stack(np.unravel_index(distinct, (symbols,) * context))
-        predicted = self._features(distinct) @ self.mixing
-        totals = np.zeros(len(distinct))
-        for start in range(0, len(distinct), _CONTEXTS_AT_ONCE):
+        predicted = self._features(contexts) @ self.mixing
+        scores = np.einsum("ij,ij->i", predicted, self.outputs.take(targets, 0))
+        return scores + self.bias[targets] - (known or Normalisers(self)).of(contexts)
+
+    def log_totals(self, contexts: np.ndarray) -> np.ndarray:
+        """For each context, the logarithm of the sum of all symbols' exponentiated scores."""
+        predicted, totals = self._features(contexts) @ self.mixing, np.zeros(len(contexts))
+        for start in range(0, len(contexts), _CONTEXTS_AT_ONCE):
             part = slice(start, start + _CONTEXTS_AT_ONCE)
             scores = self.outputs @ predicted[part].T
             scores += self.bias[:, None]
             scores -= (top := scores.max(axis=0))
             totals[part] = top + np.log(np.exp(scores, out=scores).sum(axis=0))
-        scores = np.einsum("ij,ij->i", predicted.take(which, 0), self.outputs.take(targets, 0))
-        return scores + self.bias[targets] - totals[which]
+        return totals
 
     def gradient(
         self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray, log_expected: np.ndarray
@@ -91,6 +93,27 @@ class LogBilinear:
         return self.inputs.take(contexts, 0).reshape(len(contexts), len(self.mixing))
 
 
+class Normalisers:
+    """A model's log totals by context, kept in a table of fixed size as they are computed."""
+
+    def __init__(self, model: LogBilinear, slots: int = 1 << 18) -> None:
+        self.model, self.codes, self.totals = model, np.full(slots, -1), np.zeros(slots)
+
+    def of(self, contexts: np.ndarray) -> np.ndarray:
+        """Only the distinct contexts that are not in the table meet all output vectors."""
+        symbols, context, _ = self.model.shape
+        codes = np.ravel_multi_index(contexts.T, (symbols,) * context)
+        slots = codes % len(self.codes)
+        totals, missed = self.totals[slots], np.flatnonzero(self.codes[slots] != codes)
+        _, first, which = np.unique(codes[missed], return_index=True, return_inverse=True)
+        new = missed[first]
+        totals[missed] = self.model.log_totals(contexts[new])[which]
+        self.codes[slots[new]] = codes[new]
+        placed = new[self.codes[slots[new]] == codes[new]]
+        self.totals[slots[placed]] = totals[placed]
+        return totals
+
+
 class Trainer:
     """Adagrad on a model, in place, with noise drawn from the unigram distribution."""
 

@@ -9,7 +9,12 @@ import pyarrow as pa
 import pytest
 
 from shelfdrift.llm.lm_scoring import END, LanguageModel, fit_language_model, score_documents
-from shelfdrift.llm.log_bilinear import NOISE_SAMPLES, TOKENS_PER_NOISE_DRAW, LogBilinear
+from shelfdrift.llm.log_bilinear import (
+    NOISE_SAMPLES,
+    TOKENS_PER_NOISE_DRAW,
+    LogBilinear,
+    Normalisers,
+)
 from tests.llm.corpus import documents, odd_rows, words_of
 
 
@@ -43,6 +48,15 @@ def test_probabilities_add_up_to_one_in_every_context():
     assert np.exp(logs).reshape(3, 6).sum(axis=1) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("slots", [1, 7, 36])
+def test_kept_normalisers_are_right_even_if_contexts_share_a_slot(slots):
+    network, chance = random_network(), np.random.default_rng(slots)
+    known = Normalisers(network, slots)
+    for size in (20, 0, 200, 200):
+        contexts = chance.integers(6, size=(size, 2))
+        assert known.of(contexts) == pytest.approx(network.log_totals(contexts))
+
+
 def test_the_gradient_is_that_of_the_noise_contrastive_loss():
     network, chance = random_network(), np.random.default_rng(1)
     contexts, targets = chance.integers(6, size=(20, 2)), chance.integers(6, size=20)
