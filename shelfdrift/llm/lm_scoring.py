@@ -33,6 +33,7 @@ END = ""
 COUNT_COLUMNS = "token string, count long"
 SMOOTHING = 0.1
 MAX_BROADCAST_TOKEN_BYTES = 64
+MAX_BROADCAST_DIGESTS = 200_000
 TOKENS_PER_COPY = 1_000_000
 
 # Each pass trains on so many sixteenths of the documents. The short ones come first, so that the
@@ -182,12 +183,13 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scored = as_table(scored)
 
     # Whole numbers add up to the same in any order.
-    log_count = F.rint(F.log10(F.col("count") + SMOOTHING) * _FIXED_POINT).cast("long")
+    count = F.coalesce("long_count", "count")
+    log_count = F.rint(F.log10(count + SMOOTHING) * _FIXED_POINT).cast("long")
     looked_up = (
-        scored.select("row", F.explode("rare").alias("token"))
-        .join(large(model.counts), "token")
+        _without_hot_keys(scored.select("row", F.explode("rare").alias("token")), model)
+        .join(large(model.counts), "token", "left")
         .groupBy("row")
-        .agg(F.count("*").alias("found"), (F.sum(log_count) / _FIXED_POINT).alias("log_rare"))
+        .agg(F.count(count).alias("found"), (F.sum(log_count) / _FIXED_POINT).alias("log_rare"))
     )
     rows = scored.withColumn("rare", F.size("rare")).join(large(looked_up), "row", "left")
     unseen = F.col("rare") - F.coalesce("found", F.lit(0))
@@ -202,6 +204,21 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _without_hot_keys(occurrences: DataFrame, model: LanguageModel) -> DataFrame:
+    """Give common tokens that are too long for the lexicon their ``long_count`` before the join.
+
+    They are broadcast as digests, and each has a least share of the text, which bounds their
+    number. Their ``token`` becomes a key that spreads as the rows do and, by its space, meets none.
+    """
+    is_long = F.octet_length("token") > MAX_BROADCAST_TOKEN_BYTES
+    digest = F.when(is_long, F.unhex(F.sha2("token", 256))).alias("digest")
+    is_common = F.col("count") > int(model.class_tokens.sum()) // MAX_BROADCAST_DIGESTS
+    hot = model.counts.where(is_long & is_common).select(digest, F.col("count").alias("long_count"))
+    marked = occurrences.select("*", digest).join(F.broadcast(hot), "digest", "left")
+    key = F.nvl2("long_count", F.concat(F.lit(" "), F.col("row").cast("string")), "token")
+    return marked.select("row", key.alias("token"), "long_count")
+
+
 def _smoothed(tokens: np.ndarray, types: np.ndarray) -> np.ndarray:
     """The sum of smoothed counts over the known tokens and one unknown."""
     return tokens + SMOOTHING * (types + 1)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfdrift.llm import lm_scoring
 from shelfdrift.llm.lm_scoring import END, LanguageModel, fit_language_model, score_documents
 from shelfdrift.llm.log_bilinear import (
     NOISE_SAMPLES,
@@ -137,3 +138,17 @@ def test_many_small_partitions_teach_as_much_as_one(spark, training):
         row = score_documents(held_out, fit_language_model(texts, classes=128)).first()
         gains.append(row.score - row.base_score)
     assert gains[1] == pytest.approx(gains[0], rel=0.1) and gains[0] > 0
+
+
+def test_a_common_long_token_is_counted_without_becoming_one_join_key(spark):
+    rule = "=" * 200
+    rows = documents(spark, [(n, f"{rule} w{n}") for n in range(50)])
+    model = fit_language_model(rows, classes=8)
+    total = 150 + 0.1 * 53
+    base = 2 * math.log10(50.1 / total) + math.log10(1.1 / total)
+    scored = score_documents(rows, model).collect()
+    assert [(row.n_known, row.base_score) for row in scored] == [(3, pytest.approx(base))] * 50
+
+    occurrences = spark.range(50).selectExpr("id AS row", f"'{rule}' AS token")
+    keyed = lm_scoring._without_hot_keys(occurrences, model).collect()
+    assert len({row.token for row in keyed}) == 50
