@@ -85,14 +85,14 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     Others keep such sheets, so columns are found by their headings, further ones are ignored and a
     missing one raises ``ValueError``. Spark cannot split a file whose cells may hold line breaks.
-    A large sheet is therefore cut into records by :func:`split_records`; the rows of any other are
-    dealt out to as many tasks as its size calls for before any is cleaned.
+    Very large files are therefore cut into records by :func:`split_records`, which takes several
+    passes; the rows of others are dealt out to as many tasks as their size calls for.
     """
     cells, columns = _read_csv(spark, path), StructType.fromDDL(SCHEMAS[name]).names
     if missing := [column for column in columns if column not in cells.columns]:
         raise ValueError(f"unexpected input: {path} has no column {', '.join(missing)}")
     size = files.size_in_bytes(spark, path)
-    if size > CSV_SPLIT_BYTES:
+    if size > CSV_SPLIT_BYTES and _largest_file_bytes(spark, path) > CSV_SPLIT_BYTES:
         if (records := split_records(spark, path)) is not None:
             return _cells_of(records, cells.columns, columns)
         _LOG.warning("%s has irregular quotes or headers; each file is read by one task", path)
@@ -142,6 +142,10 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     return cells.withColumn(last[:-1], F.regexp_replace(cells[-1], r"\r\z", "")).drop(last)
 
 
+def _largest_file_bytes(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+
+
 def _cells_of(records: DataFrame, headings: list[str], wanted: list[str]) -> DataFrame:
     options = {name: value for name, value in CSV_OPTIONS.items() if name not in _FILE_OPTIONS}
     schema = ", ".join(f"cell{at} string" for at in range(len(headings)))

@@ -73,3 +73,11 @@ def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
     write_sheet(tmp_path / "a.csv", awkward_rows(2))
     write_sheet(tmp_path / "b.csv", awkward_rows(3), COLUMNS[::-1])
     assert csv_records.split_records(spark, str(tmp_path)) is None
+
+
+def test_many_small_files_are_read_in_one_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "CSV_SPLIT_BYTES", 1000)
+    for number in range(20):
+        write_sheet(tmp_path / f"{number}.csv", [COLUMNS])
+    cells = tables.read_csv(spark, str(tmp_path), "previous_listings")
+    assert [name.endswith(".csv") for name in cells.inputFiles()] == [True] * 20
