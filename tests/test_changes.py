@@ -14,7 +14,7 @@ from shelfdrift.operators.joins import ROWS_PER_SLICE
 from shelfdrift.operators.rows import COPIES_PER_CHUNK, repeat_in_order, repeat_rows
 from shelfdrift.operators.snapshots import count_copies
 from shelfdrift.plans.listings import novelty_cutoff
-from shelfdrift.sources.versions import VersionedFolder
+from shelfdrift.sources.published import PublishedFolder
 from tests.support.compare import tuples
 from tests.support.tables import card, write_tables
 
@@ -132,5 +132,5 @@ def test_a_search_ends_at_its_first_stale_or_missing_page(spark, tmp_path):
         ("tea", 1, 1, True),
         ("tea", 3, 1, False),
     ]
-    stored = VersionedFolder(spark, f"{tmp_path}/out/kept_cards").latest().read("cards")
+    stored = PublishedFolder(spark, f"{tmp_path}/out", "kept_cards").read("cards")
     assert sorted(row.sku for row in stored.collect()) == sorted([*pages[1], *pages[2], "tea 1"])
