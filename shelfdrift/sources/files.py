@@ -1,5 +1,11 @@
-"""Small file operations on any file system that the cluster can reach."""
+"""Small file operations on any file system that the cluster can reach.
 
+A call into the JVM costs far more than listing or renaming a file on a mounted file system, so the
+operations that are needed once per published file go to such a file system directly.
+"""
+
+import os
+import re
 from collections.abc import Iterator
 
 from py4j.java_gateway import is_instance_of
@@ -41,6 +47,9 @@ def child_folders(spark: SparkSession, folder: str) -> list[str]:
 
 def data_files(spark: SparkSession, folder: str) -> Iterator[str]:
     """The relative paths of all files under a folder, but for those that Spark hides."""
+    if mounted := mounted_path(spark, folder):
+        yield from _mounted_data_files(mounted) if os.path.exists(mounted) else ()
+        return
     file_system, location = _locate(spark, folder)
     for status in file_system.listStatus(location) if file_system.exists(location) else ():
         name = status.getPath().getName()
@@ -80,6 +89,10 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Put a file at another path, where it takes the place of its predecessor in one step."""
+    if (old := mounted_path(spark, source)) and (new := mounted_path(spark, target)):
+        os.makedirs(os.path.dirname(new), exist_ok=True)
+        os.replace(old, new)
+        return
     (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
     file_system = _without_checksums(spark, file_system)
     file_system.mkdirs(new.getParent())
@@ -99,6 +112,29 @@ def remove(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """An absolute path that names its file system, which then need not be looked up again."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path, if it lies on a mounted file system."""
+    named = path if re.match(r"[\w+.-]+:/", path) else qualified(spark, path)
+    found = re.fullmatch(r"file:(?://)?(/(?!/).*)", named, re.DOTALL)
+    return found[1] if found and os.name == "posix" else None
+
+
+def _mounted_data_files(folder: str) -> Iterator[str]:
+    for entry in list(os.scandir(folder)):
+        if entry.name.startswith(("_", ".")):
+            continue
+        if entry.is_dir():
+            yield from (f"{entry.name}/{inner}" for inner in _mounted_data_files(entry.path))
+        else:
+            yield entry.name
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -31,6 +31,7 @@ FILE_NAME = "file_name"
 PARTS = "part-{:06}"
 
 _STAGING = "_staging"
+_MOVING_THREADS = 16
 
 
 class PublishedFolder:
@@ -132,11 +133,17 @@ class PublishedFolder:
     def _finish(self) -> dict[str, Any]:
         """Move the files of the last publication that are still staged; return its manifest."""
         manifest = self._manifest()
-        waiting = self._waiting(manifest)
+        waiting, root = self._waiting(manifest), files.qualified(self.spark, self.root)
+
+        def move(names: Sequence[str]) -> None:
+            for name in names:
+                files.move(self.spark, waiting[name], f"{root}/{name}")
+
         # Tables go in the order in which they were given, so that an index can come last.
-        for _, names in groupby(waiting, manifest["files"].get):
-            moves = [(waiting[name], f"{self.root}/{name}") for name in names]
-            side_by_side(self.spark, [partial(files.move, self.spark, *move) for move in moves])
+        for _, of_table in groupby(waiting, manifest["files"].get):
+            names = list(of_table)
+            shares = (names[first::_MOVING_THREADS] for first in range(_MOVING_THREADS))
+            side_by_side(self.spark, [partial(move, share) for share in shares if share])
         for attempt in files.child_folders(self.spark, self._staging):
             retire(self.spark, f"{self._staging}/{attempt}")
         return manifest
@@ -144,7 +151,7 @@ class PublishedFolder:
     def _waiting(self, manifest: dict[str, Any]) -> dict[str, str]:
         if not manifest["moves"]:
             return {}
-        staged = f"{self._staging}/{manifest['attempt']}"
+        staged = files.qualified(self.spark, f"{self._staging}/{manifest['attempt']}")
         left = set(files.data_files(self.spark, staged))
         return {name: f"{staged}/{old}" for name, old in manifest["moves"].items() if old in left}
 
