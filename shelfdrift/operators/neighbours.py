@@ -9,9 +9,10 @@ sets and so prunes well. Candidates per query therefore do not grow with a bucke
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfdrift.operators.joins import join_on, large
+from shelfdrift.operators.joins import large
 from shelfdrift.operators.ranking import top_per_group
-from shelfdrift.operators.similarity import similar_across, with_similarity
+from shelfdrift.operators.rows import computed_once
+from shelfdrift.operators.similarity import similar_across, spread_sets, with_similarity
 from shelfdrift.sources.workspace import checkpoint
 
 # A neighbour of similarity 0.6 shares a shallow bucket with probability 1 - (1 - 0.6 ** 3) ** 20,
@@ -27,17 +28,18 @@ def nearest_neighbours(sets: DataFrame, threshold: float) -> DataFrame:
     minima = ", ".join(f"min(hash(token, {seed}))" for seed in range(TREES * DEPTHS[0]))
     content = F.xxhash64("tokens").alias("content")
     signatures = checkpoint(
-        sets.select("set_id", "is_query", content, F.explode("tokens").alias("token"))
+        computed_once(spread_sets(sets).select("*", content), "content")
+        .select("set_id", "is_query", "content", F.explode("tokens").alias("token"))
         .groupBy("set_id", "is_query", "content")
         .agg(F.expr(f"array({minima})").alias("signature"))
     )
     members = _buckets(signatures.where("NOT is_query"), "b_id")
     chosen = members.groupBy("bucket").agg(F.min_by("b_id", "content").alias("b_id"))
-    probes = join_on(_buckets(signatures.where("is_query"), "a_id"), large(chosen), ["bucket"])
+    probes = _buckets(signatures.where("is_query"), "a_id").join(large(chosen), "bucket")
     deepest = probes.groupBy("a_id", "tree").agg(F.max_by("b_id", "depth").alias("b_id"))
-    found = checkpoint(_most_similar(_as_ids(with_similarity(deepest, sets))))
+    found = checkpoint(_most_similar(_as_ids(with_similarity(deepest, sets, F.col("is_query")))))
     found = _improve_exactly(found, sets, threshold)
-    return with_similarity(found.where(F.col("similarity") >= threshold), sets)
+    return with_similarity(found.where(F.col("similarity") >= threshold), sets, F.col("is_query"))
 
 
 def _buckets(signatures: DataFrame, id_name: str) -> DataFrame:

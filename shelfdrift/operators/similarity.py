@@ -11,12 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfdrift.functions.text import jaccard
-from shelfdrift.operators.joins import crowded_groups, join_on, large, sliced_join
+from shelfdrift.operators.joins import (
+    broadcast_if_small,
+    crowded_groups,
+    join_on,
+    large,
+    sliced_join,
+)
 from shelfdrift.operators.rows import computed_once
 from shelfdrift.sources.workspace import checkpoint
 
 # Filters give way by this much, so that floating point cannot cost a pair right at the threshold.
 _LEEWAY = 1e-9
+# Each set becomes dozens of rows, which a task should be able to sort in memory.
+SETS_PER_TASK = 25_000
 
 
 def token_sets(rows: DataFrame, tokens: Column) -> DataFrame:
@@ -25,6 +33,12 @@ def token_sets(rows: DataFrame, tokens: Column) -> DataFrame:
     return checkpoint(numbered.withColumn("size", F.size("tokens")))
 
 
+def spread_sets(sets: DataFrame) -> DataFrame:
+    """Deal sets out to as many tasks as their number calls for, ahead of a row per token."""
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    return sets.repartition(max(cores, sets.count() // SETS_PER_TASK + 1), "set_id")
+
+
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Each pair ``a``, ``b`` of :func:`token_sets` whose ``similarity`` reaches the threshold."""
     sets = sets.withColumn("threshold", F.lit(threshold))
@@ -41,7 +55,8 @@ def similar_across(
     """
     sets = sets.withColumn("threshold", F.lit(threshold))
     prefixes = _prefixes(sets, is_left.alias("is_left"), within=within)
-    pairs = _verify(_candidates(prefixes.where("is_left"), prefixes.where("NOT is_left")), sets)
+    candidates = _candidates(prefixes.where("is_left"), prefixes.where("NOT is_left"))
+    pairs = _verify(candidates, sets, is_left)
     return pairs.where(" AND ".join(f"a.{name} <=> b.{name}" for name in within) or "true")
 
 
@@ -77,11 +92,17 @@ def connecting_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     return to_hubs.union(links(rest))
 
 
-def with_similarity(id_pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Turn ``a_id`` and ``b_id`` into the rows ``a`` and ``b`` with their exact ``similarity``."""
+def with_similarity(
+    id_pairs: DataFrame, sets: DataFrame, is_left: Column | None = None
+) -> DataFrame:
+    """Turn ``a_id`` and ``b_id`` into the rows ``a`` and ``b`` with their exact ``similarity``.
+
+    If ``is_left`` holds for every ``a`` and for no ``b``, each set is shuffled for one side only.
+    """
     pairs = id_pairs.select("a_id", "b_id").distinct()
-    for side in "ab":
-        rows = sets.select(F.col("set_id").alias(f"{side}_id"), F.struct("*").alias(side))
+    sources = [sets] * 2 if is_left is None else [sets.where(is_left), sets.where(~is_left)]
+    for side, source in zip("ab", sources):
+        rows = source.select(F.col("set_id").alias(f"{side}_id"), F.struct("*").alias(side))
         pairs = pairs.join(large(rows), f"{side}_id")
     similarity = jaccard(F.col("a.tokens"), F.col("b.tokens")).alias("similarity")
     return computed_once(pairs.select("a", "b", similarity), "similarity")
@@ -96,15 +117,17 @@ def _prefixes(sets: DataFrame, *carried: Column, within: Sequence[str] = ()) ->
     bits = F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, hash(token) & 63))")
     token = F.xxhash64(*within, "token").alias("token")
     postings = (
-        sets.withColumn("bits", bits)
+        spread_sets(sets)
+        .withColumn("bits", bits)
         .withColumn("token", F.explode("tokens"))
         .select("set_id", "size", "threshold", "bits", token, *carried)
     )
-    shared = postings.groupBy("token").count().where(F.col("count") > 1)
+    uses = sets.withColumn("token", F.explode("tokens")).groupBy(token).count()
+    shared = broadcast_if_small(uses.where(F.col("count") > 1))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "token")
     remaining = F.col("remaining")
     return checkpoint(
-        join_on(postings, large(shared), ["token"])
+        postings.join(shared, "token")
         .withColumn("remaining", F.row_number().over(commonest_first))
         .where(_can_reach(remaining, both_sizes=F.col("size") + remaining))
         .drop("count")
@@ -127,19 +150,29 @@ def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
     left, right = left.selectExpr(*entry("a"), "threshold"), right.selectExpr(*entry("b"))
     both_sizes = F.col("a_size") + F.col("b_size")
     early_enough = _can_reach(F.least("a_remaining", "b_remaining"), both_sizes)
-    keys, crowded = ["token"], crowded_groups(left, ["token"], right)
-    if crowded is not None:
-        # Ruling out whole classes of sets first keeps a crowded token from pairing their members.
-        keys = ["token", "b_size", "b_remaining"]
-        classes = right.select(*keys).distinct()
-        left = sliced_join(left, classes, ["token"], crowded).where(early_enough)
+    if crowded_groups(left, ["token"], right) is None:
+        pairs = sliced_join(left, right, ["token"], None).where(early_enough)
+    else:
+        # Ruling out whole blocks of sets first keeps a crowded token from pairing their members.
+        blocks = _in_blocks(right)
+        met = sliced_join(left, blocks, ["token"], crowded_groups(left, ["token"], blocks))
+        pairs = met.where(early_enough).select("*", F.inline("members")).drop("members")
     differing = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
-    alike_enough = _can_reach((both_sizes - differing) / 2, both_sizes)
-    return sliced_join(left, right, keys, crowded).where(early_enough & alike_enough)
+    return pairs.where(_can_reach((both_sizes - differing) / 2, both_sizes))
+
+
+def _in_blocks(right: DataFrame) -> DataFrame:
+    """Pack a token's sets of one size and place into rows with a bounded number of ``members``."""
+    keys, block = ["token", "b_size", "b_remaining"], F.lit(0)
+    if (crowded := crowded_groups(right, keys)) is not None:
+        right, block = join_on(right, crowded, keys, "left"), F.pmod(F.hash("b_id"), "slices")
+    members = F.collect_list(F.struct("b_id", "b_bits")).alias("members")
+    return checkpoint(right.groupBy(*keys, block.alias("block")).agg(members).drop("block"))
 
 
-def _verify(id_pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    return with_similarity(id_pairs, sets).where(F.col("similarity") >= F.col("a.threshold"))
+def _verify(id_pairs: DataFrame, sets: DataFrame, is_left: Column | None = None) -> DataFrame:
+    pairs = with_similarity(id_pairs, sets, is_left)
+    return pairs.where(F.col("similarity") >= F.col("a.threshold"))
 
 
 def _can_reach(most_shared: Column, both_sizes: Column) -> Column:
