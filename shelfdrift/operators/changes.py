@@ -12,7 +12,7 @@ side is compared by joins that spread it over many tasks, with the same result.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfdrift.operators.joins import (
@@ -24,7 +24,7 @@ from shelfdrift.operators.joins import (
 )
 from shelfdrift.operators.runs import on_dates_of, run_calendar
 from shelfdrift.operators.snapshots import SHOP, SHOP_RUN, count_copies
-from shelfdrift.sources.workspace import checkpoint_all
+from shelfdrift.sources.workspace import checkpoint, checkpoint_all
 
 
 class ValueChange(NamedTuple):
@@ -75,24 +75,35 @@ def change_log(
         )
         spread = _compared_by_joins(*checkpoint_all(*many), scope, itemised)
         changes = _compared_in_place(*few, name).unionByName(spread)
-    # A change that no page showed ends with the period.
-    stamped = (
-        join_on(changes, _periods(previous, present, scope), scope)
-        .withColumn("report_time_to", F.coalesce("report_time", "report_time_to"))
-        .select(*scope, *CHANGE, "report_time_from", "report_time_to", "copies")
-    )
-    return stamped if itemised else stamped.drop("attr_previous", "attr_now")
+    return _stamped(changes, _periods(previous, present, scope), scope, itemised)
 
 
 def change_history(snapshots: DataFrame, itemised: bool = True) -> DataFrame:
-    """The :func:`change_log` of every run against its shop's run before, all in one plan."""
-    calendar = run_calendar(snapshots, SHOP).select(*SHOP_RUN, "previous_run", "next_run")
-    dated = snapshots.join(calendar, SHOP_RUN)
-    present = dated.where(F.col("previous_run").isNotNull())
-    previous = dated.where(F.col("next_run").isNotNull()).withColumn(
-        "snapshot_date", F.col("next_run")
-    )
-    return change_log(previous, present, SHOP_RUN, itemised)
+    """The :func:`change_log` of every run against its shop's run before, all in one plan.
+
+    A listing takes part in two comparisons but is shuffled once, with all runs of its name. Equal
+    listings are counted there too, so the snapshots need not have ``copies``.
+    """
+    span = F.array(F.min("report_time"), F.max("report_time")).alias("span")
+    runs = checkpoint(snapshots.groupBy(*SHOP_RUN).agg(span))
+    calendar = run_calendar(runs, SHOP).select(*SHOP_RUN, "previous_run", "next_run")
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        dated = rows.join(calendar, SHOP_RUN)
+        moved_on = dated.withColumn("snapshot_date", F.col("next_run"))
+        return moved_on.where("next_run IS NOT NULL"), dated.where("previous_run IS NOT NULL")
+
+    name = [*SHOP, "basepack"]
+    crowded = crowded_groups(snapshots, [*name, "snapshot_date"])
+    if crowded is None:
+        changes = _compared_run_by_run(snapshots, calendar, name)
+    else:
+        crowded = broadcast_if_small(crowded.select(*name).distinct())
+        few, many = (join_on(snapshots, crowded, name, how) for how in ("left_anti", "left_semi"))
+        spread = _compared_by_joins(*checkpoint_all(*sides(count_copies(many))), SHOP_RUN, itemised)
+        changes = _compared_run_by_run(few, calendar, name).unionByName(spread)
+    periods = _periods(*sides(runs.withColumn("report_time", F.explode("span"))), SHOP_RUN)
+    return _stamped(changes, broadcast_if_small(periods), SHOP_RUN, itemised)
 
 
 def changes_of_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
@@ -115,6 +126,45 @@ def facets(kinds: Sequence[ValueChange] = VALUE_CHANGES) -> Column:
 
 
 def _compared_in_place(previous: DataFrame, present: DataFrame, name: list[str]) -> DataFrame:
+    tagged = previous.select(*name, F.struct(*_LISTING).alias("before")).unionByName(
+        present.select(*name, F.struct(*_LISTING).alias("now")), allowMissingColumns=True
+    )
+    names = tagged.repartition(*name).groupBy(*name)
+    names = names.agg(*(F.collect_list(side).alias(side) for side in ("before", "now")))
+    return _differences(names, name)
+
+
+def _compared_run_by_run(snapshots: DataFrame, calendar: DataFrame, name: list[str]) -> DataFrame:
+    """Set a name's listings beside those of the run before, and beside none if it then vanishes."""
+    by_date, nothing = Window.partitionBy(*name).orderBy("snapshot_date"), F.array()
+    follows = F.lag("snapshot_date").over(by_date) == F.col("previous_run")
+    stays = F.lead("snapshot_date").over(by_date).eqNullSafe(F.col("next_run"))
+    days = F.array(
+        F.when(F.col("previous_run").isNotNull(), F.col("snapshot_date")),
+        F.when(~stays, F.col("next_run")),
+    )
+    listed = (
+        count_copies(snapshots.repartition(*name))
+        .groupBy(*name, "snapshot_date")
+        .agg(F.collect_list(F.struct(*_LISTING)).alias("now"))
+        .join(calendar, SHOP_RUN)
+        .withColumns({"before": F.when(follows, F.lag("now").over(by_date)), "days": days})
+        .withColumn("day", F.explode("days"))
+        .where("day IS NOT NULL")
+    )
+    gone = F.col("day") != F.col("snapshot_date")
+    names = listed.select(
+        *name,
+        F.col("day").alias("snapshot_date"),
+        F.when(gone, F.col("now")).otherwise(F.coalesce("before", nothing)).alias("before"),
+        F.when(gone, nothing).otherwise(F.col("now")).alias("now"),
+    )
+    return _differences(names, [*name, "snapshot_date"])
+
+
+def _differences(names: DataFrame, name: list[str]) -> DataFrame:
+    """The counted changes between each name's listings ``before`` and ``now``."""
+
     def described(listing: Column, label: str, values: list[Column], copies: Column) -> Column:
         seen_at = F.lit(None).cast("timestamp_ntz") if label == DROPPED else listing["report_time"]
         return F.struct(
@@ -152,11 +202,6 @@ def _compared_in_place(previous: DataFrame, present: DataFrame, name: list[str])
             lambda listing: described(listing, label, [F.lit(NO_VALUE)] * 2, listing["copies"]),
         )
 
-    tagged = previous.select(*name, F.struct(*_LISTING).alias("before")).unionByName(
-        present.select(*name, F.struct(*_LISTING).alias("now")), allowMissingColumns=True
-    )
-    names = tagged.repartition(*name).groupBy(*name)
-    names = names.agg(*(F.collect_list(side).alias(side) for side in ("before", "now")))
     found = F.concat(
         *map(revalued, VALUE_CHANGES),
         only_in("now", "before", NEW),
@@ -224,6 +269,18 @@ def _only_in(rows: DataFrame, other: DataFrame, scope: Sequence[str], label: str
     )
 
 
+def _stamped(
+    changes: DataFrame, periods: DataFrame, scope: Sequence[str], itemised: bool
+) -> DataFrame:
+    # A change that no page showed ends with the period.
+    stamped = (
+        join_on(changes, periods, scope)
+        .withColumn("report_time_to", F.coalesce("report_time", "report_time_to"))
+        .select(*scope, *CHANGE, "report_time_from", "report_time_to", "copies")
+    )
+    return stamped if itemised else stamped.drop("attr_previous", "attr_now")
+
+
 def _periods(previous: DataFrame, present: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Per scope, the period from its earliest previous listing to its latest present one."""
     starts = previous.select(*scope, F.col("report_time").alias("start"))

@@ -68,14 +68,22 @@ def crowded_groups(
     """The groups too large to be paired up in one task, if any, with the ``slices`` for each.
 
     A group is as crowded as its larger side, and ``cuts_left`` tells whether ``rows`` is that side.
+    Rows are first counted by a short hash, so only the keys that may be crowded are shuffled.
     """
     sides = rows.select(*keys, F.lit(True).alias("_is_left"))
     if partners is not None:
         sides = sides.union(partners.select(*keys, F.lit(False)))
     left, right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
     slices = F.least(F.ceil(F.greatest(left, right) / ROWS_PER_SLICE), F.lit(MAX_SLICES))
-    sized = sides.groupBy(*keys).agg(
-        slices.cast("int").alias("slices"), (left >= right).alias("cuts_left")
+    sides = sides.withColumn("_hash", F.hash(*keys))
+    by_hash = sides.groupBy("_hash").agg(slices.alias("slices"))
+    suspects, size = _measured(by_hash.where("slices > 1").select("_hash"))
+    if not size:
+        return None
+    sized = (
+        sides.join(marked_by_size(suspects, size), "_hash", "left_semi")
+        .groupBy(*keys)
+        .agg(slices.cast("int").alias("slices"), (left >= right).alias("cuts_left"))
     )
     crowded, size = _measured(sized.where("slices > 1"))
     return marked_by_size(crowded, size) if size else None

@@ -97,24 +97,29 @@ def preview_changes(changes: DataFrame, size: int = 5) -> DataFrame:
 def change_rollup(history: DataFrame) -> DataFrame:
     """Changes, products and shops for every combination of week, kind and keyword; null is all."""
     levels = ["week", "attr_changed", "keyword"]
-    weekly = history.withColumn("week", week_of("snapshot_date"))
-
-    def cubed(member: Sequence[str], name: str, *totals: Column) -> DataFrame:
-        # Reducing to one row per member first keeps the eightfold expansion small.
-        members = weekly.groupBy(*levels, *member).agg(*_own_and_other())
-        subsets = [[c for i, c in enumerate(levels) if mask >> i & 1] for mask in range(8)]
-        return (
-            members.groupingSets([[*subset, *member] for subset in subsets], *levels, *member)
-            .agg(*(F.sum(side).alias(side) for side in ("changes_own", "changes_other")))
-            .groupBy(*levels)
-            .agg(*totals, F.count("*").alias(name))
-        )
-
-    totals = [F.sum(side).alias(side) for side in ("changes_own", "changes_other")]
-    products = cubed(["basepack", "grammage"], "products")
-    return join_on(cubed(["source"], "shops", *totals), products, levels).select(
-        *levels, "changes_own", "changes_other", "products", "shops"
-    )
+    weekly = _with_subtotals(history.withColumn("week", week_of("snapshot_date")), "keyword")
+
+    def counted(member: Sequence[str], name: str) -> DataFrame:
+        # A member is shuffled with its few weeks and kinds, and multiplies only afterwards.
+        cells = F.collect_set(F.struct("week", "attr_changed")).alias("cells")
+        members = weekly.groupBy(*member, "keyword", "all_keyword").agg(cells)
+        members = members.select("*", F.inline("cells")).drop("cells")
+        members = _with_subtotals(members, "week", "attr_changed").distinct()
+        return members.groupBy(*levels).agg(F.count("*").alias(name))
+
+    sums = [F.sum(side).alias(side) for side in ("changes_own", "changes_other")]
+    finest = weekly.groupBy(*levels).agg(*_own_and_other())
+    totals = _with_subtotals(finest, "week", "attr_changed").groupBy(*levels).agg(*sums)
+    totals = join_on(totals, counted(["basepack", "grammage"], "products"), levels)
+    return join_on(totals, counted(["source"], "shops"), levels)
+
+
+def _with_subtotals(rows: DataFrame, *levels: str) -> DataFrame:
+    """For each level, every row once more with null in that column and ``all_<level>`` set."""
+    for level in levels:
+        rows = rows.withColumn(f"all_{level}", F.explode(F.lit([False, True])))
+        rows = rows.withColumn(level, F.when(~F.col(f"all_{level}"), F.col(level)))
+    return rows
 
 
 def _own_and_other(prefix: str = "changes", among: Column | None = None) -> list[Column]:

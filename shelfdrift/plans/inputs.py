@@ -10,7 +10,7 @@ from shelfdrift.analytics import products
 from shelfdrift.operators.changes import change_history
 from shelfdrift.operators.listings import pool_listings
 from shelfdrift.operators.runs import dated_between
-from shelfdrift.operators.snapshots import SHOP, clean_listings, count_copies
+from shelfdrift.operators.snapshots import SHOP, clean_listings
 from shelfdrift.plans.outputs import archived_lookups, listing_archive
 from shelfdrift.profiles import ALL_PROFILES
 from shelfdrift.sources import files
@@ -67,7 +67,7 @@ def all_changes(
         older = snapshots.where(F.col("snapshot_date") < since)
         last_runs = older.groupBy(*SHOP).agg(F.max("snapshot_date").alias("day"))
         earliest = last_runs.agg(F.min("day")).first()[0] or since
-    needed = checkpoint(count_copies(snapshots.where(dated_between(earliest, until))))
+    needed = checkpoint(snapshots.where(dated_between(earliest, until)))
     return change_history(needed, itemised).where(dated_between(since, until))
 
 
