@@ -26,7 +26,7 @@ from shelfdrift.operators.listings import (
 from shelfdrift.operators.paging import RESULT_PAGE, on_kept_pages, page_novelty
 from shelfdrift.operators.rows import across_tasks, computed_once, filter_here
 from shelfdrift.profiles import profile_has
-from shelfdrift.sources.workspace import checkpoint
+from shelfdrift.sources.workspace import as_table, checkpoint
 
 SHOP = ["profile", "source"]
 SHOP_RUN = [*SHOP, "snapshot_date"]
@@ -67,8 +67,11 @@ def clean_listings(listings: DataFrame, brands: DataFrame) -> DataFrame:
     return tag_brands(name_cards(usable), brands).select(*SHOP_RUN, *LISTING)
 
 
-def sort_cards(listings: DataFrame, brands: DataFrame) -> SortedCards:
-    """Parse each card once, for a job that stores both its snapshots and what they leave out."""
+def sort_cards(listings: DataFrame, brands: DataFrame, by_date: bool = False) -> SortedCards:
+    """Parse each card once, for a job that stores both its snapshots and what they leave out.
+
+    A job that takes a few dates at a time passes ``by_date``, and then reads only their cards.
+    """
     reason = F.when(F.col("sku").isNull(), "no title").when(~has_price(), "no readable price")
     price_texts = [name for name in PRICE_TEXTS if name in listings.columns]
     card = ["capture_id", "pos_in_pg", "keyword", "sku", *price_texts, reason.alias("reason")]
@@ -79,9 +82,8 @@ def sort_cards(listings: DataFrame, brands: DataFrame) -> SortedCards:
         }
     )
     tagged = tag_brands(name_cards(computed_once(judged, "sku")), brands)
-    cards = checkpoint(
-        tagged.groupBy(*SHOP_RUN, *LISTING, "rejected").agg(F.count("*").alias("copies"))
-    )
+    cards = tagged.groupBy(*SHOP_RUN, *LISTING, "rejected").agg(F.count("*").alias("copies"))
+    cards = as_table(cards, ["snapshot_date"]) if by_date else checkpoint(cards)
     copies = F.when(profile_has("keeps_repeats"), F.col("copies")).otherwise(1).alias("copies")
     rejected = cards.where("rejected IS NOT NULL").select(*SHOP_RUN, "rejected.*", "copies")
     return SortedCards(
