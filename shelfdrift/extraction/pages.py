@@ -4,7 +4,7 @@ Pages are parsed where they are read, in Arrow batches. Only the extracted field
 the HTML, are shuffled afterwards, and all cleaning is left to column expressions.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +14,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from shelfdrift.extraction.scanner import PageScanner
 from shelfdrift.extraction.selectors import Field, PageSpec
+from shelfdrift.session import set_unless_chosen
+
+# A worker is sent about the first size of pages at once, and holds the cards of the second.
+BATCH_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 512 * 1024
 
 
 def parse_pages(pages: DataFrame, specs: PageSpec | Mapping[str, PageSpec]) -> DataFrame:
@@ -32,7 +37,7 @@ def parse_pages(pages: DataFrame, specs: PageSpec | Mapping[str, PageSpec]) -> D
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanners = {profile: PageScanner(spec) for profile, spec in specs.items()}
-        for batch in batches:
+        for batch in _slices(batches):
             profiles = batch["profile"].to_pylist() if by_profile else [None] * len(batch)
             parsed = []
             for profile, html in zip(profiles, batch["html"]):
@@ -45,6 +50,7 @@ def parse_pages(pages: DataFrame, specs: PageSpec | Mapping[str, PageSpec]) -> D
                 result = result.append_column(name, column)
             yield result
 
+    set_unless_chosen(pages.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     carried = [field for field in pages.schema if field.name != "html"]
     return pages.mapInArrow(parse, StructType(carried + added))
 
@@ -61,6 +67,17 @@ def extract_cards(pages: DataFrame, spec: PageSpec) -> DataFrame:
     return explode_cards(parse_pages(pages, spec)).distinct()
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of whole pages, each ending with the page that fills ``SLICE_BYTES``."""
+    for batch in batches:
+        start = size = 0
+        for end, html in enumerate(batch["html"], 1):
+            size += html.as_buffer().size if html.is_valid else 0
+            if size >= SLICE_BYTES or end == len(batch):
+                yield batch[start:end]
+                start, size = end, 0
+
+
 def _columns(sections: list[Mapping[str, Field]]) -> list[StructField]:
     fields = {name: field for section in sections for name, field in section.items()}
     return [

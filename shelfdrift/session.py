@@ -36,3 +36,9 @@ def get_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def set_unless_chosen(spark: SparkSession, setting: str, value: int) -> None:
+    """Replace Spark's default for a setting, also in a session that the caller has started."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
