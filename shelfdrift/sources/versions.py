@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfdrift.operators.rows import no_rows
+from shelfdrift.session import set_unless_chosen
 from shelfdrift.sources import files
 from shelfdrift.sources.tables import CSV_OPTIONS
 from shelfdrift.sources.workspace import claim, output_folder, retire, side_by_side
@@ -28,6 +29,7 @@ MANIFEST = "_MANIFEST.json"
 PLACE = ["version", "part", "row_index"]
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -155,6 +157,8 @@ def read_described(
     schema, file_format = StructType.fromJson(description["schema"]), description["format"]
     if not paths:
         return no_rows(spark, schema)
+    # Spark would otherwise start a task for each path, only to look it up.
+    set_unless_chosen(spark, _LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
     reader = spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format])
     # Spark would otherwise refuse partition folders that lie under several roots.
     reader = reader.option("ignoreInvalidPartitionPaths", "true")

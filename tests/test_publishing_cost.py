@@ -38,3 +38,16 @@ def test_only_mounted_paths_go_to_the_operating_system(spark):
         assert files.mounted_path(spark, path) == "/a b/c%2F"
     for path in ("hdfs:///a", "s3a://bucket/a", "viewfs://store/a", "file://host/a"):
         assert files.mounted_path(spark, path) is None
+
+
+def test_reading_many_files_does_not_start_a_task_to_find_each(spark, out):
+    folder = PublishedFolder(spark.newSession(), out, "sheets").publish(many_files(spark))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", out)
+    try:
+        assert len(folder.read("detail").inputFiles()) == FILES
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(out))
+    assert sum(tracker.getStageInfo(s).numTasks for job in jobs for s in job.stageIds) < FILES / 2
