@@ -90,7 +90,10 @@ def extract_grammage(title: Column) -> Column:
 
 def derive_basepack(title: Column, grammage: Column) -> Column:
     """The product name: the title without its pack size and without surplus spaces."""
-    return trim(F.regexp_replace(F.replace(title, grammage), "  +", " "))
+    name = F.replace(title, grammage)
+    # Looking for two spaces costs far less than a regular expression that finds none.
+    closed_up = F.when(name.contains("  "), F.regexp_replace(name, "  +", " "))
+    return trim(closed_up.otherwise(name))
 
 
 def strip_quantity(title: Column, quantity: Column) -> Column:

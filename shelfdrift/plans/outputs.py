@@ -60,7 +60,12 @@ def by_run(counted: DataFrame) -> Output:
 
 def store_snapshots(output_dir: str, runs: DataFrame, cards: SortedCards) -> Version:
     """Replace ``runs`` by their snapshots, and set their unusable cards aside."""
-    sorts = partial(by_run, cards.snapshots), partial(repeat_in_order, cards.rejected, SHOP_RUN)
+
+    def set_aside() -> DataFrame:
+        # The sort reads these few cards three times, so they are picked out only once.
+        return repeat_in_order(checkpoint(cards.rejected), SHOP_RUN)
+
+    sorts = partial(by_run, cards.snapshots), set_aside
     tables = dict(zip((ROWS, REJECTED), side_by_side(runs.sparkSession, sorts)))
     return snapshot_table(runs.sparkSession, output_dir).replace(runs, tables)
 

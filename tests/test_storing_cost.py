@@ -29,3 +29,16 @@ def test_one_week_is_stored_without_reading_the_others(spark, out, tmp_path, mon
         stored = outputs.store_snapshots(out, week.runs, week)
     assert tuples(stored.read("rows"), "snapshot_date", "list_price") == [(MONDAY, 5)]
     assert tuples(stored.read("rejected"), "snapshot_date", "price") == [(MONDAY, "ask")]
+
+
+def test_rejected_cards_are_picked_out_once(spark, out, tmp_path):
+    cards, picked = two_weeks(spark, tmp_path / "in"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            picked.add(len(batch))
+            yield batch
+
+    rejected = cards.rejected.mapInArrow(counted, cards.rejected.schema)
+    stored = outputs.store_snapshots(out, cards.runs, cards._replace(rejected=rejected))
+    assert picked.value == stored.read("rejected").count() == 2
