@@ -163,7 +163,9 @@ def fit_secret_filter(
         maxMemoryInMB=64,
         seed=seed,
     )
-    return SecretFilter(forest.fit(as_table(_featured(sample, dictionary, cues))), dictionary, cues)
+    fitted = forest.fit(as_table(_featured(sample, dictionary, cues)))
+    # A copy lacks the training summary, which holds the session and cannot always go to tasks.
+    return SecretFilter(fitted.copy(), dictionary, cues)
 
 
 def scan_secrets(
