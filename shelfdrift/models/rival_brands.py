@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfdrift.functions.dates import week_of
 from shelfdrift.operators.brands import tag_brands
-from shelfdrift.operators.joins import join_on, large
+from shelfdrift.operators.joins import broadcast_if_small, join_on, large
 from shelfdrift.operators.spelling import within_one_edit
-from shelfdrift.sources.workspace import checkpoint
+from shelfdrift.sources.workspace import as_table, checkpoint
 
 # A word is generic if own-brand titles use it at least this share as often as other titles do.
 GENERIC_RATE = 0.1
@@ -47,7 +47,7 @@ def rival_spellings(listings: DataFrame, brands: DataFrame) -> DataFrame:
     inseparable = F.max("count") >= TWO_WORD_SHARE * F.sum("count")
     companion = F.when(inseparable, F.max_by("before", "count"))
     leads = checkpoint(
-        join_on(uses.where(~F.col("is_own")), telling, ["word"])
+        join_on(uses.where(~F.col("is_own")), broadcast_if_small(telling), ["word"])
         .groupBy("sku")
         .agg(F.min(F.struct("place", "word", "titles", "before")).alias("lead"))
         .groupBy("lead.word", "lead.titles", "lead.before")
@@ -79,7 +79,8 @@ def rival_spellings(listings: DataFrame, brands: DataFrame) -> DataFrame:
 def tag_rivals(rows: DataFrame, title: str, spellings: DataFrame) -> DataFrame:
     """Add the ``rival_brand`` that the column ``title`` mentions first, if any."""
     words = F.posexplode(_brand_words(F.col(title))).alias("place", "word")
-    mentions = join_on(rows.select(title).distinct().select(title, words), spellings, ["word"])
+    uses = rows.select(title).distinct().select(title, words)
+    mentions = join_on(uses, broadcast_if_small(spellings), ["word"])
     first = mentions.groupBy(title).agg(F.min_by("rival_brand", "place").alias("rival_brand"))
     return join_on(rows, large(first), [title], "left")
 
@@ -103,9 +104,11 @@ def rival_brands(listings: DataFrame, brands: DataFrame) -> DataFrame:
 
 def changes_by_rival(history: DataFrame, spellings: DataFrame) -> DataFrame:
     """Competitors' changes per week, brand and kind; a null brand stands for the unrecognised."""
+    needed = [week_of("snapshot_date").alias("week"), "source", "basepack", "attr_changed"]
+    changes = as_table(history.where(F.col("own_brand").isNull()).select(*needed, "copies"))
     return (
-        tag_rivals(history.where(F.col("own_brand").isNull()), "basepack", spellings)
-        .groupBy(week_of("snapshot_date").alias("week"), "rival_brand", "attr_changed")
+        tag_rivals(changes, "basepack", spellings)
+        .groupBy("week", "rival_brand", "attr_changed")
         .agg(F.sum("copies").alias("changes"), F.count_distinct("source").alias("shops"))
     )
 

@@ -22,6 +22,7 @@ from shelfdrift.operators.joins import (
     large,
     sliced_join,
 )
+from shelfdrift.operators.rows import row_bytes, sorting_tasks
 from shelfdrift.operators.runs import on_dates_of, run_calendar
 from shelfdrift.operators.snapshots import SHOP, SHOP_RUN, count_copies
 from shelfdrift.sources.workspace import checkpoint, checkpoint_all
@@ -53,6 +54,13 @@ CHANGE = [
     "own_brand",
 ]
 _LISTING = "keyword grammage list_price offer_price own_brand report_time copies".split()
+_NEIGHBOURS = ["previous_run", "next_run"]
+_PERIOD = ["report_time_from", "report_time_to"]
+_SHOP_PART = [*SHOP, "_part"]
+# Counting, collecting and ordering a history hold each listing about this often at once.
+_TIMES_HELD = 4
+# Parts fall to tasks by their hash, so it takes several per task to even the tasks out.
+_PARTS_PER_TASK = 16
 
 
 def change_log(
@@ -75,7 +83,7 @@ def change_log(
         )
         spread = _compared_by_joins(*checkpoint_all(*many), scope, itemised)
         changes = _compared_in_place(*few, name).unionByName(spread)
-    return _stamped(changes, _periods(previous, present, scope), scope, itemised)
+    return _stamped(join_on(changes, _periods(previous, present, scope), scope), scope, itemised)
 
 
 def change_history(snapshots: DataFrame, itemised: bool = True) -> DataFrame:
@@ -84,26 +92,22 @@ def change_history(snapshots: DataFrame, itemised: bool = True) -> DataFrame:
     A listing takes part in two comparisons but is shuffled once, with all runs of its name. Equal
     listings are counted there too, so the snapshots need not have ``copies``.
     """
-    span = F.array(F.min("report_time"), F.max("report_time")).alias("span")
-    runs = checkpoint(snapshots.groupBy(*SHOP_RUN).agg(span))
-    calendar = run_calendar(runs, SHOP).select(*SHOP_RUN, "previous_run", "next_run")
-
-    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        dated = rows.join(calendar, SHOP_RUN)
-        moved_on = dated.withColumn("snapshot_date", F.col("next_run"))
-        return moved_on.where("next_run IS NOT NULL"), dated.where("previous_run IS NOT NULL")
-
-    name = [*SHOP, "basepack"]
+    snapshots = snapshots.dropna(subset=SHOP_RUN)
+    runs, name = checkpoint(_measured_runs(snapshots)), [*SHOP, "basepack"]
     crowded = crowded_groups(snapshots, [*name, "snapshot_date"])
     if crowded is None:
-        changes = _compared_run_by_run(snapshots, calendar, name)
-    else:
-        crowded = broadcast_if_small(crowded.select(*name).distinct())
-        few, many = (join_on(snapshots, crowded, name, how) for how in ("left_anti", "left_semi"))
-        spread = _compared_by_joins(*checkpoint_all(*sides(count_copies(many))), SHOP_RUN, itemised)
-        changes = _compared_run_by_run(few, calendar, name).unionByName(spread)
-    periods = _periods(*sides(runs.withColumn("report_time", F.explode("span"))), SHOP_RUN)
-    return _stamped(changes, broadcast_if_small(periods), SHOP_RUN, itemised)
+        return _stamped(_compared_run_by_run(snapshots, runs), SHOP_RUN, itemised)
+
+    crowded = broadcast_if_small(crowded.select(*name).distinct())
+    few, many = (join_on(snapshots, crowded, name, how) for how in ("left_anti", "left_semi"))
+    calendar = broadcast_if_small(runs.select(*SHOP_RUN, *_NEIGHBOURS))
+    dated = count_copies(many).join(calendar, SHOP_RUN)
+    moved_on = dated.withColumn("snapshot_date", F.col("next_run"))
+    sides = moved_on.where("next_run IS NOT NULL"), dated.where("previous_run IS NOT NULL")
+    spread = _compared_by_joins(*checkpoint_all(*sides), SHOP_RUN, itemised)
+    periods = broadcast_if_small(runs.select(*SHOP_RUN, *_PERIOD))
+    changes = _compared_run_by_run(few, runs).unionByName(spread.join(periods, SHOP_RUN))
+    return _stamped(changes, SHOP_RUN, itemised)
 
 
 def changes_of_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
@@ -134,8 +138,48 @@ def _compared_in_place(previous: DataFrame, present: DataFrame, name: list[str])
     return _differences(names, name)
 
 
-def _compared_run_by_run(snapshots: DataFrame, calendar: DataFrame, name: list[str]) -> DataFrame:
+def _measured_runs(snapshots: DataFrame) -> DataFrame:
+    """Each run with its size, its neighbours and the period since the start of the run before."""
+    by_date = Window.partitionBy(*SHOP).orderBy("snapshot_date")
+    return snapshots.groupBy(*SHOP_RUN).agg(
+        F.count("*").alias("listings"),
+        F.sum(row_bytes(snapshots)).alias("bytes"),
+        F.lag("snapshot_date").over(by_date).alias("previous_run"),
+        F.lead("snapshot_date").over(by_date).alias("next_run"),
+        F.lag(F.min("report_time")).over(by_date).alias("report_time_from"),
+        F.max("report_time").alias("report_time_to"),
+    )
+
+
+def _in_parts(snapshots: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listings in as many tasks as their size calls for, and each shop part's ``calendar``.
+
+    A large shop is cut into parts by product name. Its calendar, a map from date to run, is sent to
+    each part, so the listings stay where they are even if the runs are too many to broadcast.
+    """
+    count, size = (total or 1 for total in runs.agg(F.sum("listings"), F.sum("bytes")).first())
+    # Spark would shuffle a single partition again to join it.
+    tasks = max(2, sorting_tasks(runs.sparkSession, count, _TIMES_HELD * size))
+    parts = F.ceil(F.sum("bytes") / size * tasks * _PARTS_PER_TASK).alias("parts")
+    cut = broadcast_if_small(runs.groupBy(*SHOP).agg(parts).where("parts > 1"))
+    part = F.pmod(F.xxhash64("basepack"), F.coalesce("parts", F.lit(1))).alias("_part")
+    listings = snapshots.join(cut, SHOP, "left").select(*snapshots.columns, part)
+    entries = F.collect_list(F.struct("snapshot_date", F.struct(*_NEIGHBOURS, *_PERIOD)))
+    shops = runs.groupBy(*SHOP).agg(parts, F.map_from_entries(entries).alias("calendar"))
+    calendars = shops.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return listings.repartition(tasks, *_SHOP_PART), calendars.hint("shuffle_hash")
+
+
+def _compared_run_by_run(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     """Set a name's listings beside those of the run before, and beside none if it then vanishes."""
+    listings, calendars = _in_parts(snapshots, runs)
+
+    def dated(rows: DataFrame, fields: list[str]) -> DataFrame:
+        run = F.try_element_at("calendar", "snapshot_date")
+        added = (run[field].alias(field) for field in fields)
+        return rows.join(calendars, _SHOP_PART).select(*rows.columns, *added)
+
+    name = [*_SHOP_PART, "basepack"]
     by_date, nothing = Window.partitionBy(*name).orderBy("snapshot_date"), F.array()
     follows = F.lag("snapshot_date").over(by_date) == F.col("previous_run")
     stays = F.lead("snapshot_date").over(by_date).eqNullSafe(F.col("next_run"))
@@ -144,10 +188,10 @@ def _compared_run_by_run(snapshots: DataFrame, calendar: DataFrame, name: list[s
         F.when(~stays, F.col("next_run")),
     )
     listed = (
-        count_copies(snapshots.repartition(*name))
+        count_copies(listings)
         .groupBy(*name, "snapshot_date")
         .agg(F.collect_list(F.struct(*_LISTING)).alias("now"))
-        .join(calendar, SHOP_RUN)
+        .transform(dated, _NEIGHBOURS)
         .withColumns({"before": F.when(follows, F.lag("now").over(by_date)), "days": days})
         .withColumn("day", F.explode("days"))
         .where("day IS NOT NULL")
@@ -159,7 +203,7 @@ def _compared_run_by_run(snapshots: DataFrame, calendar: DataFrame, name: list[s
         F.when(gone, F.col("now")).otherwise(F.coalesce("before", nothing)).alias("before"),
         F.when(gone, nothing).otherwise(F.col("now")).alias("now"),
     )
-    return _differences(names, [*name, "snapshot_date"])
+    return dated(_differences(names, [*name, "snapshot_date"]), _PERIOD).drop("_part")
 
 
 def _differences(names: DataFrame, name: list[str]) -> DataFrame:
@@ -269,15 +313,10 @@ def _only_in(rows: DataFrame, other: DataFrame, scope: Sequence[str], label: str
     )
 
 
-def _stamped(
-    changes: DataFrame, periods: DataFrame, scope: Sequence[str], itemised: bool
-) -> DataFrame:
+def _stamped(changes: DataFrame, scope: Sequence[str], itemised: bool) -> DataFrame:
     # A change that no page showed ends with the period.
-    stamped = (
-        join_on(changes, periods, scope)
-        .withColumn("report_time_to", F.coalesce("report_time", "report_time_to"))
-        .select(*scope, *CHANGE, "report_time_from", "report_time_to", "copies")
-    )
+    end = F.coalesce("report_time", "report_time_to").alias("report_time_to")
+    stamped = changes.select(*scope, *CHANGE, "report_time_from", end, "copies")
     return stamped if itemised else stamped.drop("attr_previous", "attr_now")
 
 

@@ -62,19 +62,28 @@ def repeat_in_order(counted: DataFrame, order_by: Sequence[str]) -> DataFrame:
     their size calls for, whatever the cores and shuffle settings. Ranges are cut after the rows
     have multiplied, so even the copies of a single row are sorted by many tasks.
     """
-    texts = [name for name, kind in counted.dtypes if kind == "string"]
-    width = F.octet_length(F.concat_ws("", *texts)) + 8 * len(counted.columns)
+    width = row_bytes(counted)
     totals = counted.agg(F.sum("copies"), F.sum(width), F.sum(width * F.col("copies").cast("long")))
     count, distinct_size, size = (total or 0 for total in totals.first())
-    cores = counted.sparkSession.sparkContext.defaultParallelism
-    for_idle_cores = min(2 * cores, count // _WORTHWHILE_SORT_ROWS)
-    ranges = max(1, for_idle_cores, math.ceil(size / SORT_TASK_BYTES))
+    ranges = sorting_tasks(counted.sparkSession, count, size)
 
     rows = _numbered_copies(counted, ranges if size - distinct_size > SORT_TASK_BYTES else None)
     order = list(dict.fromkeys([*order_by, *rows.columns]))
     return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order).drop("_copy")
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About the size of each row in memory."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return F.octet_length(F.concat_ws("", *texts)) + 8 * len(rows.columns)
+
+
+def sorting_tasks(spark: SparkSession, count: int, size: int) -> int:
+    """How many tasks can sort so many rows, of this size in all, without spilling them."""
+    for_idle_cores = min(2 * spark.sparkContext.defaultParallelism, count // _WORTHWHILE_SORT_ROWS)
+    return max(1, for_idle_cores, math.ceil(size / SORT_TASK_BYTES))
+
+
 def fingerprint(*columns: str) -> Column:
     """An aggregate that tells bags of rows apart by two 64-bit sums, whatever their order."""
     values = [*columns, *(F.isnull(name) for name in columns)]

@@ -15,7 +15,7 @@ from shelfdrift.plans.outputs import archived_lookups, listing_archive
 from shelfdrift.profiles import ALL_PROFILES
 from shelfdrift.sources import files
 from shelfdrift.sources.tables import read_for_parsing, read_table, table_path
-from shelfdrift.sources.workspace import checkpoint
+from shelfdrift.sources.workspace import as_table, checkpoint
 
 
 def read_listings(
@@ -67,7 +67,7 @@ def all_changes(
         older = snapshots.where(F.col("snapshot_date") < since)
         last_runs = older.groupBy(*SHOP).agg(F.max("snapshot_date").alias("day"))
         earliest = last_runs.agg(F.min("day")).first()[0] or since
-    needed = checkpoint(snapshots.where(dated_between(earliest, until)))
+    needed = as_table(snapshots.where(dated_between(earliest, until)))
     return change_history(needed, itemised).where(dated_between(since, until))
 
 

@@ -19,7 +19,7 @@ from shelfdrift.plans.inputs import (
 )
 from shelfdrift.sources.ledgers import read_ledger
 from shelfdrift.sources.tables import read_for_parsing, read_sheet
-from shelfdrift.sources.workspace import checkpoint, output_folder
+from shelfdrift.sources.workspace import output_folder
 
 
 def relevance_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,8 +75,7 @@ def changes_by_rival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break competitors' weekly changes down by the brands that were discovered."""
     listings, brands = read_listings(spark, data_dir), read_brands(spark, data_dir)
     spellings = rival_brands.rival_spellings(listings, brands)
-    changes = checkpoint(all_changes(spark, data_dir, itemised=False))
-    return rival_brands.changes_by_rival(changes, spellings)
+    return rival_brands.changes_by_rival(all_changes(spark, data_dir, itemised=False), spellings)
 
 
 def _model_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:

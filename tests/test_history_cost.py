@@ -55,6 +55,22 @@ def test_a_listing_is_shuffled_once_for_both_of_its_comparisons(snapshots):
     assert sum(rows for columns, rows in shuffles if "basepack" in columns) == counted.count()
 
 
+def test_a_listing_is_shuffled_once_if_the_runs_are_too_many_to_broadcast(snapshots, monkeypatch):
+    expected = tuples(change_history(snapshots))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 500)
+    shuffles = all_shuffles_of(lambda: change_history(snapshots))
+    assert sum(rows for columns, rows in shuffles if "basepack" in columns) == snapshots.count()
+    assert tuples(change_history(snapshots)) == expected
+
+
+def test_a_large_shop_is_compared_in_as_many_tasks_as_its_size_needs(snapshots, monkeypatch):
+    expected = tuples(change_history(snapshots))
+    monkeypatch.setattr("shelfdrift.operators.rows.SORT_TASK_BYTES", 10_000)
+    changes = change_history(snapshots).withColumn("task", F.spark_partition_id()).checkpoint()
+    assert len(set(tuples(changes, "task"))) > 10
+    assert tuples(changes.drop("task")) == expected
+
+
 def test_products_are_not_shuffled_once_per_subtotal(spark):
     history = spark.range(1000).selectExpr(
         *("'shop' AS source", "DATE '2024-01-01' AS snapshot_date", "'soap' AS keyword"),
