@@ -16,7 +16,7 @@ from shelfdrift.plans.inputs import all_changes, listings_to_parse, read_brands,
 from shelfdrift.plans.outputs import by_run, change_log_table, store_snapshots
 from shelfdrift.sources.keyed import ROWS
 from shelfdrift.sources.versions import versioned_output
-from shelfdrift.sources.workspace import as_table, checkpoint, one_run, output_folder
+from shelfdrift.sources.workspace import as_table, checkpoint, one_run, output_folder, table_from
 
 
 @one_run()
@@ -49,7 +49,7 @@ def change_log_backfill(
 
     Only the runs from ``since`` to ``until`` are compared, returned and replaced.
     """
-    changes = checkpoint(all_changes(spark, data_dir, since, until))
+    changes = table_from(spark, lambda: all_changes(spark, data_dir, since, until))
     runs = read_listings(spark, data_dir).select(*SHOP_RUN).where(dated_between(since, until))
     table = change_log_table(spark, output_folder(spark, output_dir, "history"))
     return table.replace(runs, {ROWS: by_run(changes)}).read(ROWS)
