@@ -67,6 +67,7 @@ def illustrated(tmp_path_factory) -> str:
         ("change_pivot", 400),
         ("price_changes", 400),
         ("change_report", 800),
+        ("offer_changes", 400),
     ],
 )
 def test_workers_do_not_pile_up_the_tags_of_pages(spark, illustrated, monkeypatch, name, count):
